@@ -1,25 +1,22 @@
 """Strict reading and lossless writing of JSON."""
 
+from pulseward.functions.sql import literal
 
-def parse_strictly(text: str) -> str:
-    """Parse ``text`` for :func:`sole_value`. Repeated property names count as an error.
-
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
-    as the first element of a list whose second element is the text's hash.
-    """
-    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 
 
-def sole_value(parsed: str, text: str) -> str:
-    """The variant that ``text`` holds; null unless the text is exactly one JSON value."""
-    intact = f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})"
-    return f"IF({intact}, try_variant_get({parsed}, '$[0]'), NULL)"
+def sole_object(text: str, fields: str) -> str:
+    """``text`` as a struct of ``fields``; null unless it is exactly one JSON object whose properties fit.
 
-
-def has_property(document: str, name: str) -> str:
-    """Whether the variant ``document`` has the property, with a value other than null."""
-    found = f"try_variant_get({document}, '$.{name}')"
-    return f"({found} IS NOT NULL AND NOT is_variant_null({found}))"
+    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as
+    the first element of a list, and the second element must turn out to be the text's own hash.
+    """
+    wrapped = f"""concat('{{"_list":[', {text}, ',{{"_hash":', string(xxhash64({text})), '}}]}}')"""
+    schema = literal(f"_list array<struct<{fields}, _hash bigint>>, _error string")
+    intact = f"parsed._error IS NULL AND get(parsed._list, 1)._hash = xxhash64({text})"
+    # Passing the result through a lambda names it, so that the text is parsed only once.
+    return f"""transform(array(from_json({wrapped}, {schema}, {_STRICT})),
+                         parsed -> IF({intact}, get(parsed._list, 0), NULL))[0]"""
 
 
 def is_number(value: str) -> str:

@@ -9,9 +9,8 @@ from pulseward.functions.times import MINUTE, floor_to, shift, utc_date
 from pulseward.operators import silencing
 from pulseward.operators.points import POINT_KEY, SERIES, current_points
 from pulseward.operators.summaries import with_ward
-from pulseward.operators.timeline import reusable
 from pulseward.relational import aggregate, derive, project, stack
-from pulseward.sources.scratch import materialize
+from pulseward.sources.scratch import materialize, reusable
 from pulseward.vocabulary import HEART_RATE, SPO2, URGENT_LEVELS, Vital
 
 _IS_URGENT = one_of("severity", URGENT_LEVELS)

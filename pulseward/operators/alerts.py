@@ -6,8 +6,8 @@ from pulseward.functions.clinical import risk_band
 from pulseward.functions.sql import array_of, literal, lookup, stable_id, struct
 from pulseward.operators import fusion, silencing
 from pulseward.operators.records import EVENT_ORDER
-from pulseward.operators.timeline import reusable
 from pulseward.relational import derive, project
+from pulseward.sources.scratch import reusable
 from pulseward.vocabulary import DRIFT_PERCENT, HEART_RATE, LEVEL_FROM_SCORE, REPORT_ORDER, SPO2, SYS_BP, VITAL_COLUMNS
 
 # What staff are asked to do: resuscitate at once, examine at once, watch closely.

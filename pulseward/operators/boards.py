@@ -8,6 +8,7 @@ from pulseward.functions.times import Period, utc_text
 from pulseward.operators.history import newest_points
 from pulseward.operators.points import SCORE_DEFAULTS, current_scores, interleave, measured
 from pulseward.relational import aggregate, derive, project, stack
+from pulseward.sources.scratch import reusable
 from pulseward.vocabulary import RISK_LEVELS, VITAL_COLUMNS
 
 _NEWEST_SCORE = "max(struct(ts, write_id, total_score, risk_level))"
@@ -79,26 +80,26 @@ def ward_summary(overview: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def wall_display(
-    vital_points: DataFrame, mews_points: DataFrame, period: Period, trend_scores: int = 10, trend_delay: int = 0
+    vital_points: DataFrame, mews_points: DataFrame, period: Period, trend_scores: int = 10, trend_reach: int = 10
 ) -> DataFrame:
     """The board of all patients with a score trend each, and the totals of beds and levels.
 
-    The trend shows the newest ``trend_scores`` scores, after leaving out the very newest ``trend_delay``.
+    The trend goes back ``trend_reach`` scores and shows ``trend_scores`` from there, oldest first.
     """
     # Spark applies a limit on a row number before the shuffle too, so a hot patient arrives cut down.
     ranked = derive(
         current_scores(_shown(mews_points, period)), age="row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC)"
-    ).where(f"age <= {trend_delay + trend_scores}")
+    ).where(f"age <= {trend_reach}")
     step = f"concat(right({utc_text('ts')}, 8), '=', total_score)"
     scores = aggregate(
         ranked,
         ["patient_id"],
         total_score="min_by(total_score, age)",
         risk_level="min_by(risk_level, age)",
-        steps=f"sort_array(collect_list(struct(ts, {step} AS step)) FILTER (WHERE age > {trend_delay}))",
+        steps=f"slice(sort_array(collect_list(struct(ts, {step} AS step))), 1, {trend_scores})",
     )
     vitals = aggregate(_shown(measured(vital_points), period), ["patient_id"], **newest_points())
-    board = derive(scores.join(vitals, "patient_id", "full"), **SCORE_DEFAULTS)
+    board = reusable(derive(scores.join(vitals, "patient_id", "full"), **SCORE_DEFAULTS), "board")
     levels = aggregate(board, ["risk_level"], patients="count(*)")
     totals = project(levels, totals="map_from_entries(collect_list(struct(risk_level, patients)))")
     return project(

@@ -13,6 +13,7 @@ from pulseward.functions.times import MILLISECOND, MINUTE, SECOND, floor_to, mic
 from pulseward.operators.messages import MESSAGE_TYPES
 from pulseward.operators.timeline import Timeline, latest, previous, running_sum, upcoming
 from pulseward.relational import aggregate, derive, project
+from pulseward.sources.scratch import reusable
 from pulseward.vocabulary import IDLE_SECONDS, UNKNOWN
 
 EVENT_ORDER = ("ts", "event_id")
@@ -44,7 +45,7 @@ def bindings(events: DataFrame) -> DataFrame:
 def devices_by_patient(events: DataFrame) -> DataFrame:
     """The devices that are now bound to each patient, with the totals over all patients."""
     devices = aggregate(usable(events, _CONTROL_KINDS), ["device_id"], binding=f"max_by({_BINDING}, {_POSITION})")
-    bound = project(devices, "device_id", "binding.patient_id").where("patient_id IS NOT NULL")
+    bound = reusable(project(devices, "device_id", "binding.patient_id").where("patient_id IS NOT NULL"), "bound")
     totals = project(bound, totals=struct(total_devices="count(*)", total_patients="count(DISTINCT patient_id)"))
     listed = aggregate(
         bound, ["patient_id"], device_ids="array_join(sort_array(collect_list(device_id)), ',')", device_count="count(*)"
@@ -145,6 +146,7 @@ def connections_by_minute(events: DataFrame) -> DataFrame:
         opened=f"count_if({_IS_LOGIN})",
         closed=f"count_if(NOT {_IS_LOGIN})",
     )
+    minutes = reusable(minutes, "minutes")
     # The running total is kept per day, and starts from the balance of the days before.
     days = aggregate(minutes, ["day"], balance="sum(opened - closed)")
     balances = project(days, balances="collect_list(struct(day, balance))")

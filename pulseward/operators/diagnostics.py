@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pulseward.functions.clinical import deviates, is_rapid, next_level, risk_band, trend_name
 from pulseward.functions.sql import array_of, literal, struct
 from pulseward.operators import fusion, scoring, tracking
-from pulseward.operators.timeline import Timeline, reusable
+from pulseward.operators.timeline import Timeline
 from pulseward.relational import derive, project
+from pulseward.sources.scratch import reusable
 from pulseward.vocabulary import HISTORY_SIZE, REPORT_ORDER, VITAL_COLUMNS
 
 # A baseline deviation raises the escalated level only from this score.

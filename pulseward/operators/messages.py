@@ -6,15 +6,17 @@ Every step works row by row, so none of it shuffles.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseward import schemas
 from pulseward.functions.clinical import plausible_range
-from pulseward.functions.json_text import has_property, is_number, parse_strictly, sole_value
+from pulseward.functions.json_text import is_number, sole_object
 from pulseward.functions.numbers import parse_decimal
 from pulseward.functions.sql import array_of, literal, lookup, matches, one_of, stable_id, struct
 from pulseward.functions.times import MILLISECOND, floor_to, iso_text, parse_iso
-from pulseward.operators.timeline import Timeline, earlier_max, reusable
+from pulseward.operators.timeline import Timeline, earlier_max
 from pulseward.relational import aggregate, derive, derive_once, project
+from pulseward.sources.scratch import reusable
 from pulseward.sources.tables import spread
 from pulseward.vocabulary import SPO2, UNKNOWN, VITALS
 
@@ -31,10 +33,8 @@ UNIT_SPELLINGS = {
 
 
 def read_payloads(frames: DataFrame) -> DataFrame:
-    """Add ``message``, the typed content of ``payload``; null unless that is exactly one JSON object."""
-    parsed = derive(spread(frames), _parsed=parse_strictly("payload"), _document=sole_value("_parsed", "payload"))
-    typed = derive_once(parsed, "message", f"try_cast(_document AS {schemas.DEVICE_MESSAGE})")
-    return project(typed, "* EXCEPT (_parsed, _document)", has_observations=has_property("_document", "observations"))
+    """Add ``message``, the header of ``payload``; null unless that is exactly one JSON object."""
+    return derive_once(spread(frames), "message", sole_object("payload", schemas.MESSAGE_HEADER))
 
 
 def parse(frames: DataFrame) -> DataFrame:
@@ -55,18 +55,22 @@ def parse(frames: DataFrame) -> DataFrame:
         unit=_standard_unit("o.unit"),
         device_text="nullif(o.deviceTimestamp, '')",
     )
+    whole = sole_object("payload", f"{schemas.MESSAGE_HEADER}, {schemas.MESSAGE_OBSERVATIONS}")
+    # Any JSON value fits a header property. So where the header alone can be read, but the whole
+    # message can't, it is the observations that have the wrong shape.
+    header = F.coalesce(F.col("_whole").dropFields("observations"), F.expr(sole_object("payload", schemas.MESSAGE_HEADER)))
     listed = derive(
-        read_payloads(frames), observations=f"transform(coalesce(message.observations, array()), o -> {observation})"
+        derive_once(spread(frames), "_whole", whole).withColumn("message", header),
+        observations=f"transform(coalesce(_whole.observations, array()), o -> {observation})",
     )
     verdict = """CASE
         WHEN message IS NULL THEN 'invalid_json'
         WHEN NOT message.type <=> 'vitals' THEN 'unsupported_type'
         WHEN (message.deviceId <> '' AND message.deviceType <> '' AND message.patientId <> '') IS NOT TRUE
             THEN 'missing_field'
-        WHEN has_observations AND message.observations IS NULL THEN 'bad_value'
-        WHEN exists(observations, o -> o.value IS NULL) THEN 'bad_value'
+        WHEN _whole IS NULL OR exists(observations, o -> o.value IS NULL) THEN 'bad_value'
         ELSE 'ok' END"""
-    return derive_once(listed, "verdict", verdict).drop("has_observations")
+    return derive_once(listed, "verdict", verdict).drop("_whole")
 
 
 def accepted(frames: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from pulseward import schemas
-from pulseward.functions.json_text import has_property, is_number, parse_strictly, sole_value
+from pulseward.functions.json_text import sole_object
 from pulseward.functions.numbers import is_finite
 from pulseward.functions.sql import array_of, literal, one_of, struct
 from pulseward.functions.times import parse_iso
-from pulseward.operators.timeline import Timeline, reusable, running_sum
+from pulseward.operators.timeline import Timeline, running_sum
 from pulseward.relational import aggregate, derive, derive_once, project
+from pulseward.sources.scratch import reusable
 from pulseward.sources.tables import spread
 from pulseward.vocabulary import UNKNOWN, VITALS
 
@@ -33,20 +34,16 @@ def read_entries(entries: DataFrame) -> DataFrame:
     An entry is ``empty`` without text, and ``malformed`` unless it is one JSON object with a message
     id, objects and lists where the schema has them, and numbers as values. Neither stops the job.
     """
-    shape = schemas.RECORD_DOCUMENT.replace("value double", "value variant")
-    parsed = derive(spread(entries), _parsed=parse_strictly("msg_value"), _document=sole_value("_parsed", "msg_value"))
-    typed = derive(parsed, _record=f"try_cast(_document AS {shape})")
-    misshapen = " OR ".join(
-        f"(_record.{name} IS NULL AND {has_property('_document', name)})"
-        for name in ("source", "patient", "observations", "processing")
+    # The processing details are read as text first, so that an ill-typed one doesn't spoil the record.
+    details = "processing struct<receivedAt string, processingLatencyMs string, validationStatus string, dataQuality string>"
+    parsed = derive_once(spread(entries), "_record", sole_object("msg_value", f"{schemas.RECORD_CORE}, {details}"))
+    fits = "_record.messageId IS NOT NULL AND exists(_record.observations, o -> o IS NULL) IS NOT TRUE"
+    judged = derive(
+        parsed,
+        read_state=f"CASE WHEN {fits} THEN 'ok' WHEN msg_value <> '' THEN 'malformed' ELSE 'empty' END",
+        r="IF(read_state = 'ok', _record, NULL)",
     )
-    bad_observation = f"o IS NULL OR NOT (is_variant_null(o.value) OR {is_number('o.value')})"
-    state = f"""CASE WHEN coalesce(msg_value, '') = '' THEN 'empty'
-                     WHEN _record.messageId IS NULL OR {misshapen} THEN 'malformed'
-                     WHEN exists(_record.observations, o -> {bad_observation}) THEN 'malformed'
-                     ELSE 'ok' END"""
-    judged = derive(derive_once(typed, "read_state", state), r="IF(read_state = 'ok', _record, NULL)")
-    return project(judged, "* EXCEPT (_parsed, _document, _record, r)", **_record_columns())
+    return project(judged, "* EXCEPT (_record, r)", **_record_columns())
 
 
 def _record_columns() -> dict[str, str]:
@@ -62,7 +59,7 @@ def _record_columns() -> dict[str, str]:
     observation = struct(
         loinc_code="o.loincCode",
         display_name="o.displayName",
-        value="try_cast(o.value AS double)",
+        value="o.value",
         unit="o.unit",
         effective_ts=parse_iso("o.effectiveTimestamp"),
         device_ts=parse_iso("o.deviceTimestamp"),
@@ -70,16 +67,12 @@ def _record_columns() -> dict[str, str]:
         body_site="o.bodySite",
         method="o.method",
     )
-    quality = struct(
-        signal_quality="r.processing.dataQuality.signalQuality",
-        artifacts_detected="r.processing.dataQuality.artifactsDetected",
-        signal_lost="r.processing.dataQuality.signalLost",
-    )
+    quality = "struct<signal_quality string, artifacts_detected boolean, signal_lost boolean>"
     processing = struct(
         received_at=parse_iso("r.processing.receivedAt"),
-        latency_ms="r.processing.processingLatencyMs",
+        latency_ms="try_cast(r.processing.processingLatencyMs AS double)",
         validation_status="r.processing.validationStatus",
-        data_quality=f"IF(r.processing.dataQuality IS NULL, NULL, {quality})",
+        data_quality=f"CAST(from_json(r.processing.dataQuality, '{schemas.DATA_QUALITY}') AS {quality})",
     )
     return {
         "message_id": "r.messageId",

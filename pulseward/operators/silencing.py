@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import SECOND
-from pulseward.operators.timeline import OPENS, SLICE, Timeline, previous
+from pulseward.operators.timeline import OPENS, SLICE, Batch, Timeline, previous
 from pulseward.relational import aggregate, attach, project
 from pulseward.vocabulary import SILENCE_SECONDS
 
 BY_TYPE = ("patient_id", "alert_type")
 ALERT_ORDER = ("ts", "alert_id")
 
+_DECISION = "sent boolean, sent_micros bigint"
+
 
 def arrange(
     alerts: DataFrame,
@@ -45,8 +47,8 @@ def mark(line: Timeline, seconds: int = SILENCE_SECONDS) -> DataFrame:
     if line.is_sliced:
         seeded = line.rows.join(F.broadcast(_slice_seeds(line, silence)), SLICE, "left")
         line = line.with_rows(seeded).derive(_seed="coalesce(_slice_seed, _seed)")
-    helpers = ["_at", "_seed", "_slice_seed", "last_sent_micros"]
-    return line.fold(partial(_thin, silence, "_at"), "sent boolean, sent_micros bigint", dropped=helpers).result()
+    decided = line.fold(partial(_thin, silence, "_at"), ["_seed", "_at"], _DECISION)
+    return decided.result().drop("_at", "_seed", "_slice_seed", "last_sent_micros")
 
 
 def mark_reminders(line: Timeline, seconds: int = SILENCE_SECONDS) -> DataFrame:
@@ -81,7 +83,7 @@ def _stored(line: Timeline, column: str) -> str:
     return column if column in line.rows.columns else "bigint(NULL)"
 
 
-def _thin(silence: int, outcome: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin(silence: int, outcome: str, batches: Iterator[Batch]) -> Iterator[list[pa.Array]]:
     """Take each row whose ``_at`` is a silence past the last one sent, which then becomes ``outcome``."""
     last_sent = None
     for batch in batches:
@@ -94,9 +96,7 @@ def _thin(silence: int, outcome: str, batches: Iterator[pa.RecordBatch]) -> Iter
                 last_sent = result
             taken.append(due)
             times.append(last_sent)
-        yield batch.append_column("sent", pa.array(taken, pa.bool_())).append_column(
-            "sent_micros", pa.array(times, pa.int64())
-        )
+        yield [pa.array(taken, pa.bool_()), pa.array(times, pa.int64())]
 
 
 def _slice_seeds(line: Timeline, silence: int) -> DataFrame:
@@ -109,7 +109,7 @@ def _slice_seeds(line: Timeline, silence: int) -> DataFrame:
     times = open_times.select(*line.keys, SLICE, "_seed", "_at").distinct()
     links = times.groupBy(SLICE).applyInArrow(outcomes, project(times, "*", _outcome="_at").schema)
     followed = Timeline(links, line.keys, (SLICE, "_at")).fold(
-        partial(_thin, silence, "_outcome"), "sent boolean, sent_micros bigint"
+        partial(_thin, silence, "_outcome"), ["_seed", "_at", "_outcome"], _DECISION
     )
     ends = aggregate(followed.rows, [*line.keys, SLICE], last_sent="max(sent_micros)")
     return project(ends, SLICE, _slice_seed=f"lag(last_sent) OVER (PARTITION BY {', '.join(line.keys)} ORDER BY {SLICE})")

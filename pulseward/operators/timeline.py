@@ -32,7 +32,8 @@ _SLICES_PER_PARTITION = 4
 # There are at most this many hot keys and as many cuts, which bounds what is collected or broadcast.
 MAX_SLICES = 32_768
 
-Fold = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Batch = dict[str, pa.Array]
+Fold = Callable[[Iterator[Batch]], Iterator[list[pa.Array]]]
 
 
 @dataclass(frozen=True)
@@ -118,8 +119,8 @@ class Timeline:
         """Arrange ``rows``, slicing hot keys.
 
         ``keys`` and ``order`` must identify a row. If the input repeats rows, pass ``distinct``; if
-        it rewrites them, name the ``version`` column, whose greatest value wins. For ordinary keys
-        either is done in the timeline's own shuffle.
+        it rewrites them, name the non-null ``version`` column, whose greatest value wins. For
+        ordinary keys either is done in the timeline's own shuffle.
         """
         line = cls(rows, tuple(keys), tuple(order))
         hot = None if is_small(rows) else _find_hot_keys(rows, line.keys)
@@ -183,26 +184,30 @@ class Timeline:
         }
         return aggregate(self._scanned_within(self.hot_rows, scans), self._groups, **summaries)
 
-    def fold(self, function: Fold, added: str, dropped: Sequence[str] = ()) -> "Timeline":
-        """Pass the ordered rows through an Arrow function, for state that feeds back into itself.
+    def fold(self, function: Fold, inputs: Sequence[str], added: str) -> "Timeline":
+        """Add columns from an Arrow function over the ordered rows, for state that feeds back into itself.
 
-        The function gets a partition batch by batch, so its memory doesn't grow with a key. It must
-        start afresh at each row marked :data:`OPENS`, and yield its batches with the ``added``
-        columns (a DDL string) appended. A sliced timeline needs each slice's starting state in its rows.
+        The function gets a partition's ``inputs`` batch by batch, so its memory doesn't grow with a
+        key. It must start afresh at each row marked :data:`OPENS`, and yield for each batch the
+        arrays of the ``added`` columns (a DDL string). The other columns never leave the JVM. In a
+        sliced timeline, the inputs must bring each slice's starting state.
         """
         marks = {
             OPENS: f"lag(true) OVER ({self._window}) IS NULL",
             CLOSES: f"lead(true) OVER ({self._window}) IS NULL",
         }
         ordered = derive(self.rows, **marks).sortWithinPartitions(*self._groups, *self.order)
-        kept = [field for field in self.rows.schema if field.name not in dropped]
-        schema = StructType(kept + StructType.fromDDL(added).fields)
-        names = schema.fieldNames()
+        schema = StructType.fromDDL(added)
+        given, returned = [*marks, *inputs], schema.fieldNames()
 
-        def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch.select(names) for batch in function(batches))
+        def folded(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for arrays in function(dict(zip(given, batch)) for batch in batches):
+                yield pa.StructArray.from_arrays(arrays, returned)
 
-        return self.with_rows(ordered.mapInArrow(folded, schema))
+        # A result depends on the rows before it, so no filter may be moved below the function.
+        figures = F.arrow_udf(folded, schema).asNondeterministic()(*given)
+        kept = f"* EXCEPT ({OPENS}, {CLOSES}, _folded)"
+        return self.with_rows(project(ordered.withColumn("_folded", figures), kept, "_folded.*"))
 
     def _within(self, scan: Scan) -> str:
         return scan.within.format(value=scan.value, window=self._window)
@@ -246,8 +251,3 @@ def _find_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, i
     numbered = [(*key[:-1], number) for number, key in enumerate(hot, start=1)]
     schema = StructType(sizes.schema.fields[:-1]).add("_hot_no", "integer")
     return spark.createDataFrame(numbered, schema), int(sum(key["_size"] for key in hot) / slice_rows) + 1
-
-
-def reusable(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store rows that were costly to compute and will be read again, unless the input is small."""
-    return rows if is_small(rows) else materialize(rows, purpose)

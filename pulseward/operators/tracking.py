@@ -8,6 +8,7 @@ rounded numbers any more, and the least and greatest value of a slice prove it.
 such a slice is known without reading it; only the other slices have to be folded in turn.
 """
 
+import json
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from pulseward.functions.sql import one_of
-from pulseward.operators.timeline import CLOSES, OPENS, SLICE, Timeline, earlier_max, latest, recent, running_sum
+from pulseward.operators.timeline import CLOSES, OPENS, SLICE, Batch, Timeline, earlier_max, latest, recent, running_sum
 from pulseward.relational import aggregate, project, stack
 from pulseward.vocabulary import HISTORY_SIZE, TREND_MIN_VALUES
 
@@ -28,6 +29,9 @@ _ARROW_STATE = pa.struct(
     {"sample_count": pa.int64(), "mean": pa.float64(), "stddev": pa.float64(), "recent": pa.list_(pa.float64())}
 )
 
+# The states from which a key's series continue, as JSON: Spark is slow to put nested columns into Arrow.
+_SEED = "_seed"
+
 # Rounding moves a number only from a step of 0.05. The gap to this leaves room for float error,
 # as long as the numbers stay below the magnitude given.
 _HARMLESS_STEP = 0.04
@@ -51,12 +55,12 @@ def track(line: Timeline, values: Sequence[str], *, keep_state: bool = False) ->
     and ``v_stddev``, all null where ``v`` is. Series continue from the seed rows that
     :func:`with_seeds` added. ``keep_state`` prepares the result for :func:`final_states`.
     """
-    missing = {f"{value}_seed": f"CAST(NULL AS {STATE_TYPE})" for value in values}
-    if f"{values[0]}_seed" not in line.rows.columns:
-        line = line.derive(**missing)
+    if _SEED not in line.rows.columns:
+        line = line.derive(**{_SEED: "string(NULL)"})
     if line.is_sliced:
-        line = _with_slice_seeds(line, values, _slice_starts(line, values))
-    return _fold(line, values, keep_state).where(f"{line.order[0]} IS NOT NULL")
+        line = _with_slice_seeds(line, _slice_starts(line, values))
+    tracked = _fold(line, values, keep_state).where(f"{line.order[0]} IS NOT NULL")
+    return tracked.with_rows(tracked.rows.drop(_SEED))
 
 
 def with_seeds(rows: DataFrame, states: DataFrame | None, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -64,7 +68,8 @@ def with_seeds(rows: DataFrame, states: DataFrame | None, keys: Sequence[str], v
     if states is None:
         return rows
     needed = states.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    return stack(rows, project(needed, *keys, **{f"{value}_seed": f"{value}_state" for value in values}))
+    seed = f"to_json(array({', '.join(f'{value}_state' for value in values)}))"
+    return stack(rows, project(needed, *keys, **{_SEED: seed}))
 
 
 def final_states(tracked: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -78,41 +83,38 @@ def _fold(line: Timeline, values: Sequence[str], keep_state: bool) -> Timeline:
     if keep_state:
         columns["state"] = STATE_TYPE
     added = ", ".join(f"{value}_{name} {kind}" for value in values for name, kind in columns.items())
-    seeds = [f"{value}_seed" for value in values]
-    return line.fold(partial(_track_batches, tuple(values), keep_state), added, dropped=seeds)
+    return line.fold(partial(_track_batches, tuple(values), keep_state), [_SEED, *values], added)
+
 
+def _read_seed(seed: str | None, series: int) -> list[State]:
+    if seed is None:
+        return [State()] * series
+    return [State(s["sample_count"], float(s["mean"]), float(s["stddev"]), s["recent"]) for s in json.loads(seed)]
 
-def _track_batches(
-    values: Sequence[str], keep_state: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    carried = dict.fromkeys(values, State())
+
+def _track_batches(values: Sequence[str], keep_state: bool, batches: Iterator[Batch]) -> Iterator[list[pa.Array]]:
+    states = []
     for batch in batches:
-        for value in values:
-            batch, carried[value] = _track_column(batch, value, carried[value], keep_state)
-        yield batch
-
-
-def _track_column(batch: pa.RecordBatch, value: str, state: State, keep_state: bool) -> tuple[pa.RecordBatch, State]:
-    """Append one column's figures to a batch. ``state`` continues a series from the batch before."""
-    opens, closes, numbers = (batch[name].to_numpy(zero_copy_only=False) for name in (OPENS, CLOSES, value))
-    absent = np.isnan(numbers)
-    starts = np.union1d([0], np.flatnonzero(opens))
-    seeds = batch[f"{value}_seed"].take(starts).to_pylist()
-    figures = np.zeros((4, len(batch)))
-    states = [None] * len(batch)
-    for start, stop, seed in zip(starts, [*starts[1:], len(batch)], seeds):
-        if opens[start]:
-            state = State(**seed) if seed else State()
-        present = start + np.flatnonzero(~absent[start:stop])
-        if len(present):
-            figures[:, present], state = _advance(state, numbers[present])
-        if closes[stop - 1]:
-            states[stop - 1] = state
-    for name, column in zip(("count", "rate", "mean", "stddev"), (figures[0].astype(np.int64), *figures[1:])):
-        batch = batch.append_column(f"{value}_{name}", pa.array(column, mask=absent))
-    if keep_state:
-        batch = batch.append_column(f"{value}_state", pa.array(states, _ARROW_STATE))
-    return batch, state
+        opens, closes, *columns = (batch[name].to_numpy(zero_copy_only=False) for name in (OPENS, CLOSES, *values))
+        absent = np.isnan(columns)
+        figures = np.zeros((len(values), 4, len(opens)))
+        closing = [[None] * len(opens) for _ in values]
+        starts = np.union1d([0], np.flatnonzero(opens)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(opens)]):
+            if opens[start]:
+                states = _read_seed(batch[_SEED][start].as_py(), len(values))
+            for series, numbers in enumerate(columns):
+                present = start + np.flatnonzero(~absent[series, start:stop])
+                if len(present):
+                    figures[series][:, present], states[series] = _advance(states[series], numbers[present])
+                if closes[stop - 1]:
+                    closing[series][stop - 1] = states[series]
+        arrays = []
+        for (counts, *others), nulls, last_states in zip(figures, absent, closing):
+            arrays += [pa.array(figure, mask=nulls) for figure in (counts.astype(np.int64), *others)]
+            if keep_state:
+                arrays.append(pa.array(last_states, _ARROW_STATE))
+        yield arrays
 
 
 def _advance(state: State, values: np.ndarray) -> tuple[tuple, State]:
@@ -183,13 +185,13 @@ def _is_settled(state: State, low: float, high: float) -> bool:
 
 
 def _slice_starts(line: Timeline, values: Sequence[str]) -> dict[int, tuple]:
-    """For each slice of a hot key, the key and the states at its start. Reads one row per slice."""
+    """For each slice of a hot key, the key and the seed at its start. Reads one row per slice."""
     waiting: dict[tuple, deque[int]] = defaultdict(deque)
     states: dict[tuple, list[State]] = {}
-    slices = line.summarize(**{value: latest(f"{value}_seed") for value in values}).collect()
+    slices = line.summarize(stored=latest(_SEED)).collect()
     for row in sorted(slices, key=lambda row: row[SLICE]):
         key = tuple(row[name] for name in line.keys)
-        states.setdefault(key, [State(*(row[value] or ())) for value in values])
+        states.setdefault(key, _read_seed(row["stored"], len(values)))
         waiting[key].append(row[SLICE])
     outlines = _slice_outlines(line, values)
 
@@ -199,13 +201,13 @@ def _slice_starts(line: Timeline, values: Sequence[str]) -> dict[int, tuple]:
         for key, numbers in waiting.items():
             while numbers and key not in unsettled:
                 number = numbers.popleft()
-                starts[number] = (*key, *states[key])
+                starts[number] = (*key, json.dumps([state._asdict() for state in states[key]]))
                 states[key] = [_skip(state, outlines.get((number, value))) for value, state in zip(values, states[key])]
                 if numbers and None in states[key]:
                     unsettled[key] = number
         if unsettled:
             chosen = {number: starts[number] for number in unsettled.values()}
-            folded = _fold(_with_slice_seeds(line.where(one_of(SLICE, chosen)), values, chosen), values, True)
+            folded = _fold(_with_slice_seeds(line.where(one_of(SLICE, chosen)), chosen), values, True)
             for row in final_states(folded.rows, line.keys, values).collect():
                 states[tuple(row[name] for name in line.keys)] = [State(*row[f"{value}_state"]) for value in values]
     return starts
@@ -234,8 +236,8 @@ def _skip(state: State, outline: Row | None) -> State | None:
     return state._replace(sample_count=state.sample_count + outline["size"], recent=history)
 
 
-def _with_slice_seeds(line: Timeline, values: Sequence[str], starts: dict[int, tuple]) -> Timeline:
+def _with_slice_seeds(line: Timeline, starts: dict[int, tuple]) -> Timeline:
     """Replace the seed rows of hot keys by one for each slice."""
-    schema = line.rows.select(SLICE, *line.keys, *(f"{value}_seed" for value in values)).schema
+    schema = line.rows.select(SLICE, *line.keys, _SEED).schema
     seeds = line.rows.sparkSession.createDataFrame([(number, *start) for number, start in starts.items()], schema)
     return line.with_rows(stack(line.rows.where(f"{SLICE} = 0 OR {line.order[0]} IS NOT NULL"), seeds))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from pulseward.functions.sql import struct
 from pulseward.operators import messages
-from pulseward.operators.timeline import OPENS, SLICE, Timeline, running_sum
+from pulseward.operators.timeline import OPENS, SLICE, Batch, Timeline, running_sum
 from pulseward.relational import aggregate, derive, project, stack
 from pulseward.sources.scratch import materialize
 
@@ -84,10 +84,10 @@ def _frames_by_chunk(chunks: DataFrame, max_frame_bytes: int) -> DataFrame:
     if line.is_sliced:
         line = _sliced_at_frame_borders(line, max_frame_bytes)
     added = "frames array<binary>, frames_before bigint, oversize boolean"
-    return line.fold(partial(_read_frames, max_frame_bytes), added, dropped=["chunk"]).result()
+    return line.fold(partial(_read_frames, max_frame_bytes), ["first_frame_no", "chunk"], added).result()
 
 
-def _read_frames(max_frame_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_frames(max_frame_bytes: int, batches: Iterator[Batch]) -> Iterator[list[pa.Array]]:
     unread, frame_no, oversize = bytearray(), 0, False
     for batch in batches:
         completed, numbers, stopped = [], [], []
@@ -103,11 +103,7 @@ def _read_frames(max_frame_bytes: int, batches: Iterator[pa.RecordBatch]) -> Ite
             numbers.append(frame_no)
             stopped.append(oversize)
             frame_no += len(frames)
-        yield (
-            batch.append_column("frames", pa.array(completed, pa.list_(pa.binary())))
-            .append_column("frames_before", pa.array(numbers, pa.int64()))
-            .append_column("oversize", pa.array(stopped, pa.bool_()))
-        )
+        yield [pa.array(completed, pa.list_(pa.binary())), pa.array(numbers, pa.int64()), pa.array(stopped, pa.bool_())]
 
 
 def _take_frames(unread: bytearray, frames: list[bytes], max_frame_bytes: int) -> bool:
@@ -175,7 +171,8 @@ def _block_entries(pieces: DataFrame, size: int, max_frame_bytes: int) -> DataFr
     # A link matters only if another leads to it, which leaves a handful for each block.
     exits = project(links, "conn_id", entry="exit").distinct()
     reachable = stack(links.where("entry = 0"), links.join(exits, ["conn_id", "entry"], "left_semi"))
-    path = Timeline(reachable, ("conn_id",), ("entry",)).fold(_follow_links, "frames_before bigint").result()
+    line = Timeline(reachable, ("conn_id",), ("entry",))
+    path = line.fold(_follow_links, ["entry", "exit", "frames"], "frames_before bigint").result()
     return project(
         path.where("frames_before IS NOT NULL"), "conn_id", "frames_before", block=f"exit div {size}", entry="exit"
     )
@@ -207,7 +204,7 @@ def _block_links(block: pa.Table, size: int, max_frame_bytes: int) -> pa.Table:
     })
 
 
-def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow_links(batches: Iterator[Batch]) -> Iterator[list[pa.Array]]:
     """Walk a connection's links from byte 0. Links on the way get the frame count at their exit."""
     position = frames_seen = 0
     for batch in batches:
@@ -221,4 +218,4 @@ def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 counts.append(frames_seen)
             else:
                 counts.append(None)
-        yield batch.append_column("frames_before", pa.array(counts, pa.int64()))
+        yield [pa.array(counts, pa.int64())]

@@ -26,7 +26,7 @@ class SeriesState:
         writes = project(measured(vital_points), *POINT_KEY, "value", "write_id")
         with scratch_scope():
             seeded = tracking.with_seeds(writes, self._table.before(run), SERIES, ["value"])
-            line = Timeline.of(seeded, SERIES, ["ts"], version="write_id")
+            line = Timeline.of(derive(seeded, write_id="coalesce(write_id, 0)"), SERIES, ["ts"], version="write_id")
             states = aggregate(
                 tracking.track(line, ["value"], keep_state=True).rows,
                 SERIES,

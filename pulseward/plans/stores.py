@@ -44,30 +44,30 @@ def wide_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["row_key"], merge=last_cell)
 
 
-def load_points(spark: SparkSession, vital_points: str, table: str) -> DataFrame:
+def load_points(spark: SparkSession, vital_points: str, table: str) -> KeyedTable:
     """Upsert a log of time-series writes into a point table. Returns the table."""
     stored = points.current_points(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
     return _upsert(point_table(spark, table), _by_day(stored, from_record=False), vital_points)
 
 
-def upsert_readings(spark: SparkSession, archive: str, table: str) -> DataFrame:
+def upsert_readings(spark: SparkSession, archive: str, table: str) -> KeyedTable:
     """Upsert the readings of records into a point table, touching only their days. Returns the table."""
     snapshots = records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS), units=True)
     return _upsert(point_table(spark, table), _by_day(points.reading_points(snapshots), from_record=True), archive)
 
 
-def load_wide_rows(spark: SparkSession, wide_rows: str, table: str) -> DataFrame:
+def load_wide_rows(spark: SparkSession, wide_rows: str, table: str) -> KeyedTable:
     """Upsert stored wide rows into a wide vitals table. Returns the table."""
     return _upsert(wide_table(spark, table), read_parquet(spark, wide_rows, schemas.WIDE_ROWS), wide_rows)
 
 
-def upsert_wide_vitals(spark: SparkSession, archive: str, table: str) -> DataFrame:
+def upsert_wide_vitals(spark: SparkSession, archive: str, table: str) -> KeyedTable:
     """Upsert the readings and scores of records into a wide vitals table. Returns the table."""
     scored = scoring.score(records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS)))
     return _upsert(wide_table(spark, table), wide.vitals_cells(scored), archive)
 
 
-def upsert_wide_alerts(spark: SparkSession, alert_events: str, table: str) -> DataFrame:
+def upsert_wide_alerts(spark: SparkSession, alert_events: str, table: str) -> KeyedTable:
     """Silence raised alerts, and upsert the sent ones into a wide alert table. Returns the table."""
     with scratch_scope():
         sent = silencing.sent_alerts(read_parquet(spark, alert_events, schemas.ALERT_EVENTS))
@@ -125,6 +125,6 @@ def _by_day(point_rows: DataFrame, *, from_record: bool) -> DataFrame:
     return dated.hint("rebalance", "point_date")
 
 
-def _upsert(table: KeyedTable, rows: DataFrame, source: str) -> DataFrame:
+def _upsert(table: KeyedTable, rows: DataFrame, source: str) -> KeyedTable:
     table.upsert(rows, run_number(rows.sparkSession, table.changes.path, [source]))
-    return table.read()
+    return table

@@ -5,7 +5,24 @@ in a new folder below ``spark.checkpoint.dir``; call the job itself to choose th
 each module, a ``_sql`` module states the same results in plain DuckDB SQL, for the tests.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 # The moment that reports look back from, unless they are given another.
 REPORT_TIME = datetime(2026, 4, 10, tzinfo=UTC)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    names = (module.name for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql"))
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.models import deterioration, personal_ranges, profiles
-from pulseward.operators.timeline import reusable
 from pulseward.relational import project
 from pulseward.sources.outputs import Feed
-from pulseward.sources.scratch import new_path
+from pulseward.sources.scratch import new_path, reusable
 from pulseward.sources.tables import read_table
 
 # Whole patients are held out, so that no history is on both sides.

@@ -21,7 +21,7 @@ def vital_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_path(spark, "point-table")
     stores.load_points(spark, table_path(data_dir, "vital_points"), table)
     return aggregate(
-        stores.upsert_readings(spark, table_path(data_dir, "vital_records"), table),
+        stores.upsert_readings(spark, table_path(data_dir, "vital_records"), table).read(),
         [*SERIES, "point_date"],
         points="count(*)",
         new_points="count_if(from_record)",
@@ -43,13 +43,13 @@ def wide_vitals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide vitals table after the archive's readings and scores have been upserted into it."""
     table = new_path(spark, "wide-vitals")
     stores.load_wide_rows(spark, table_path(data_dir, "wide_rows"), table)
-    return stores.upsert_wide_vitals(spark, table_path(data_dir, "vital_records"), table)
+    return stores.upsert_wide_vitals(spark, table_path(data_dir, "vital_records"), table).read()
 
 
 def wide_alerts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide alert table after the sent alerts have been upserted into an empty one."""
     table = stores.upsert_wide_alerts(spark, table_path(data_dir, "alert_events"), new_path(spark, "wide-alerts"))
-    return table.drop("a_alert_id")
+    return table.read().drop("a_alert_id")
 
 
 def wide_alerts_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,25 +77,31 @@ TABLES = {
     "device_types": DEVICE_TYPES,
 }
 
-# Properties whose JSON type decides a verdict stay variants. The login secret is never read.
-DEVICE_MESSAGE = """struct<
+# The documents, as lists of their properties. Those whose JSON type decides a verdict are read as
+# variants. The login secret is never read.
+MESSAGE_HEADER = """
     type string, deviceId string, deviceType string, deviceModel string, patientId string,
-    timestamp string, sequence variant, reason string,
+    timestamp string, sequence variant, reason string"""
+
+MESSAGE_OBSERVATIONS = """
     observations array<struct<code string, name string, value variant, unit string,
-                              deviceTimestamp string>>>"""
+                              deviceTimestamp string>>"""
 
-RECORD_DOCUMENT = """struct<
+RECORD_CORE = """
     schemaVersion string, messageId string, traceId string,
     source struct<deviceId string, deviceType string, deviceModel string, bedId string, wardId string>,
     patient struct<patientId string, assignedBedId string, mrn string>,
     observations array<struct<loincCode string, displayName string, value double, unit string,
                               effectiveTimestamp string, deviceTimestamp string, status string,
-                              bodySite string, method string>>,
+                              bodySite string, method string>>"""
+
+DATA_QUALITY = "signalQuality string, artifactsDetected boolean, signalLost boolean"
+
+RECORD_DOCUMENT = f"""{RECORD_CORE},
     processing struct<receivedAt string, processingLatencyMs double, validationStatus string,
-                      dataQuality struct<signalQuality string, artifactsDetected boolean,
-                                         signalLost boolean>>>"""
+                      dataQuality struct<{DATA_QUALITY}>>"""
 
-DIAGNOSTIC_DOCUMENT = """struct<
+DIAGNOSTIC_DOCUMENT = """
     schemaVersion string, messageId string, traceId string, patientId string, timestamp string,
     windowStart string, windowEnd string,
     vitals map<string, struct<value double, unit string, trend string, changeRate double,
@@ -104,9 +110,9 @@ DIAGNOSTIC_DOCUMENT = """struct<
     anomalies array<struct<parameter string, type string, severity string, description string,
                            details map<string, double>>>,
     activeDevices array<string>,
-    dataQuality struct<overall string, signalLost boolean, artifactsDetected boolean>>"""
+    dataQuality struct<overall string, signalLost boolean, artifactsDetected boolean>"""
 
-ALERT_DOCUMENT = """struct<
+ALERT_DOCUMENT = """
     alertId string, traceId string, patientId string, timestamp string, type string, severity string,
     mewsScore int, riskLevel string,
     trigger struct<
@@ -114,4 +120,4 @@ ALERT_DOCUMENT = """struct<
         contributing array<struct<parameter string, value double, trend string,
                                   deviationPercent double>>>,
     description string, suggestedAction string, vitalSnapshot map<string, double>,
-    windowStart string, windowEnd string>"""
+    windowStart string, windowEnd string"""

@@ -21,8 +21,13 @@ from pulseward.relational import project, stack
 from pulseward.sources.outputs import Feed, KeyedTable
 from pulseward.sources.scratch import materialize, scratch_scope
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB lets state outgrow memory, and with a changelog a commit uploads only what changed.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -56,9 +61,13 @@ class StreamJob(ABC):
         """Run until stopped, with a batch every ``interval``."""
         return self._start(streams, processingTime=interval or self.interval)
 
+    def catch_up(self, *streams: DataFrame) -> StreamingQuery:
+        """Process all that has arrived since the last run, then stop."""
+        return self._start(streams, availableNow=True)
+
     def drain(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, then stop and return the result."""
-        self._start(streams, availableNow=True).awaitTermination()
+        """Catch up, wait for that, and return the result."""
+        self.catch_up(*streams).awaitTermination()
         return self.result()
 
     def store(self, rows: DataFrame, purpose: str = "batch") -> DataFrame:
@@ -70,7 +79,7 @@ class StreamJob(ABC):
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger: object) -> StreamingQuery:
         writer = self._source(streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _state_off_heap(self.spark):
+        with _state_store_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.output}/_checkpoint").foreachBatch(self._run_batch).start()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
@@ -126,24 +135,24 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
 
-def first_deliveries(stream: DataFrame, remember: str | None) -> DataFrame:
+def first_deliveries(stream: DataFrame, identity: str, remember: str | None) -> DataFrame:
     """Drop redelivered messages from a stream.
 
     Ids are kept for good, or with ``remember`` (such as ``"7 days"``) for that much arrival time.
     """
     if remember is None:
-        return stream.dropDuplicates(["message_id"])
-    return stream.withWatermark("published_at", remember).dropDuplicatesWithinWatermark(["message_id"])
+        return stream.dropDuplicates([identity])
+    return stream.withWatermark("published_at", remember).dropDuplicatesWithinWatermark([identity])
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Let a query start with RocksDB, whose state can outgrow memory, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state store settings that the session leaves open. A query copies them as it starts."""
+    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

@@ -20,14 +20,17 @@ _ARRIVAL = ["event_ts", "entry_id"]
 
 
 def _arrivals(entries: DataFrame) -> DataFrame:
-    """Entries as snapshots at their arrival time. Malformed ones keep their text as ``unreadable``."""
+    """Entries as snapshots at their arrival time. Malformed ones keep their text as ``unreadable``.
+
+    Deliveries of one message share an ``identity``; a malformed entry has one of its own.
+    """
     snapshots = records.snapshots(
         records.read_entries(entries).where("read_state <> 'empty'"),
         "trace_id", "entry_id", "published_at",
         "IF(read_state = 'malformed', struct(msg_key, msg_value), NULL) AS unreadable",
         units=True,
     )
-    return derive(snapshots, event_ts="published_at")
+    return derive(snapshots, event_ts="published_at", identity="coalesce(concat('=', message_id), string(entry_id))")
 
 
 def _malformed(arrivals: DataFrame) -> DataFrame:
@@ -51,10 +54,10 @@ class MonitoringStream(StreamJob):
 
     def prepare(self, entries: DataFrame) -> DataFrame:
         # Deduplication keeps an arbitrary copy within a batch, and copies can differ. So it only
-        # reports which ids are new, and the batch picks their earliest entries.
-        arrivals = _arrivals(entries)
-        ids = arrivals.where("message_id IS NOT NULL").select("message_id", "published_at")
-        return stack(arrivals, project(first_deliveries(ids, self._remember), "message_id", is_new="true"))
+        # reports which ids are new, and the batch picks their earliest entries. Both sides of the
+        # union read the same shuffle, so the JSON is parsed once.
+        arrivals = _arrivals(entries).repartition("identity")
+        return stack(arrivals, derive(first_deliveries(arrivals, "identity", self._remember), is_new="true"))
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         arrivals = self.store(rows)
@@ -64,7 +67,7 @@ class MonitoringStream(StreamJob):
             lambda: self._alert(assessed, batch),
             *self.outputs.record_writes(assessed, batch, "entry_id"),
             lambda: self._series.upsert(tracking.final_states(assessed, _PATIENT, VITAL_COLUMNS), batch),
-            lambda: self.quarantine.write(_malformed(arrivals), batch),
+            lambda: self.quarantine.write(_malformed(arrivals.where("is_new IS NULL")), batch),
         ]
 
     def result(self) -> DataFrame:
@@ -97,7 +100,7 @@ class MonitoringStream(StreamJob):
 
 def _new_messages(arrivals: DataFrame) -> DataFrame:
     """The earliest entry of each message that the batch reports as new."""
-    columns = [name for name in arrivals.columns if name not in ("message_id", "published_at", "unreadable", "is_new")]
+    columns = arrivals.drop("message_id", "published_at", "unreadable", "identity", "is_new").columns
     earliest = f"min_by(struct({', '.join(columns)}), struct({', '.join(_ARRIVAL)})) FILTER (WHERE is_new IS NULL)"
     messages = aggregate(arrivals.where("message_id IS NOT NULL"), ["message_id"], entry=earliest, is_new="max(is_new)")
     return project(messages.where("is_new"), "message_id", "entry.*")

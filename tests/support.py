@@ -1,11 +1,9 @@
 """Finding the queries, running their SQL, and comparing results."""
 
 import importlib
-import inspect
 import math
 import os
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,25 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import queries, schemas
+from pulseward.operators.timeline import MIN_SLICE_SETTING
+from pulseward.sources.tables import SMALL_INPUT_SETTING
 
+QUERIES = queries.by_name()
 
-def _modules(with_sql: bool) -> list:
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__))
-    return [importlib.import_module(f"{queries.__name__}.{name}") for name in names if name.endswith("_sql") == with_sql]
-
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in _modules(with_sql=False)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+EXPECTED_SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-EXPECTED_SQL: dict[str, str] = {
-    name: getattr(module, name.upper())
-    for module in _modules(with_sql=True)
-    for name in QUERIES
-    if hasattr(module, name.upper())
+# Makes every key with more than a few rows hot, and every Arrow batch end in the middle of a key.
+TINY_SLICES = {
+    SMALL_INPUT_SETTING: "0",
+    MIN_SLICE_SETTING: "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
 

@@ -103,16 +103,22 @@ def snapshots(records: DataFrame, *kept: str, units: bool = False) -> DataFrame:
     The reading is the last observation with the vital's code and a finite value. With ``units``,
     each vital also gets a ``<column>_unit``. Copies are not dropped.
     """
-    usable_codes = f"zip_with(observations.loinc_code, observations.value, (code, v) -> IF({is_finite('v')}, code, NULL))"
-    searched = derive(with_patient_and_time(records), _newest_first=f"reverse({usable_codes})")
-    readings = {}
+    # Taking the fields out of the list in a step of their own lets the scan skip all the others.
+    lists = project(
+        with_patient_and_time(records),
+        "message_id", "patient_id", "event_ts", "source.device_id", *kept,
+        _codes=f"""reverse(zip_with(observations.loinc_code, observations.value,
+                                    (code, value) -> IF({is_finite("value")}, code, NULL)))""",
+        _values="reverse(observations.value)",
+        _units="reverse(observations.unit)",
+    )
+    columns = {}
     for vital in VITALS:
-        # Without a match the position is 0, which puts the index past the end and gives null.
-        index = f"size(_newest_first) - int(array_position(_newest_first, '{vital.loinc_code}'))"
-        readings[vital.column] = f"get(observations.value, {index})"
+        index = f"int(array_position(_codes, '{vital.loinc_code}')) - 1"
+        columns[vital.column] = f"get(_values, {index})"
         if units:
-            readings[f"{vital.column}_unit"] = f"get(observations.unit, {index})"
-    return project(searched, "message_id", "patient_id", "event_ts", "source.device_id", *kept, **readings)
+            columns[f"{vital.column}_unit"] = f"get(_units, {index})"
+    return project(lists, "* EXCEPT (_codes, _values, _units)", **columns)
 
 
 def in_event_order(records: DataFrame, *kept: str, units: bool = False) -> Timeline:

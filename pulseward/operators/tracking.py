@@ -143,7 +143,7 @@ def _baselines(state: State, values: list[float]) -> tuple[list[float], list[flo
     means, stddevs = [], []
     for first in range(0, len(values), _BLOCK_VALUES):
         block = values[first : first + _BLOCK_VALUES]
-        if _is_settled(State(count, mean, stddev), min(block), max(block)):
+        if is_settled(State(count, mean, stddev), min(block), max(block)):
             means += [mean] * len(block)
             stddevs += [stddev] * len(block)
             count += len(block)
@@ -166,7 +166,7 @@ def _nearest_tenth(number: float) -> float:
     return math.floor(scaled) / 10 if math.isfinite(scaled) else scaled
 
 
-def _is_settled(state: State, low: float, high: float) -> bool:
+def is_settled(state: State, low: float, high: float) -> bool:
     """Whether no number of values from ``low`` to ``high`` can change the rounded mean or deviation.
 
     One value moves the mean by at most its distance over the new count, raises the variance by at
@@ -230,7 +230,7 @@ def _skip(state: State, outline: Row | None) -> State | None:
     """The state behind a slice, or None if the slice may move the baseline and has to be folded."""
     if outline is None:
         return state
-    if not _is_settled(state, -outline["negated_low"], outline["high"]):
+    if not is_settled(state, -outline["negated_low"], outline["high"]):
         return None
     history = [*state.recent, *outline["recent"]][-HISTORY_SIZE:]
     return state._replace(sample_count=state.sample_count + outline["size"], recent=history)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 # Results never depend on these settings. Microsecond timestamps give Parquet files the min/max
 # statistics that time filters need, and adaptive execution splits the hot side of a join.
+# The jobs add no jars, so streams can share one class loader and with it their compiled code.
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -12,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

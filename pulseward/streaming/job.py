@@ -135,14 +135,14 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
 
-def first_deliveries(stream: DataFrame, identity: str, remember: str | None) -> DataFrame:
+def first_deliveries(stream: DataFrame, identity: str, arrival: str, remember: str | None) -> DataFrame:
     """Drop redelivered messages from a stream.
 
-    Ids are kept for good, or with ``remember`` (such as ``"7 days"``) for that much arrival time.
+    Ids are kept for good, or with ``remember`` (such as ``"7 days"``) for that much ``arrival`` time.
     """
     if remember is None:
         return stream.dropDuplicates([identity])
-    return stream.withWatermark("published_at", remember).dropDuplicatesWithinWatermark([identity])
+    return stream.withWatermark(arrival, remember).dropDuplicatesWithinWatermark([identity])
 
 
 @contextmanager

@@ -20,17 +20,18 @@ _ARRIVAL = ["event_ts", "entry_id"]
 
 
 def _arrivals(entries: DataFrame) -> DataFrame:
-    """Entries as snapshots at their arrival time. Malformed ones keep their text as ``unreadable``.
-
-    Deliveries of one message share an ``identity``; a malformed entry has one of its own.
-    """
+    """Entries as snapshots at their arrival time. Malformed ones keep their text as ``unreadable``."""
     snapshots = records.snapshots(
         records.read_entries(entries).where("read_state <> 'empty'"),
         "trace_id", "entry_id", "published_at",
         "IF(read_state = 'malformed', struct(msg_key, msg_value), NULL) AS unreadable",
         units=True,
     )
-    return derive(snapshots, event_ts="published_at", identity="coalesce(concat('=', message_id), string(entry_id))")
+    return derive(snapshots, event_ts="published_at")
+
+
+def _readable(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("unreadable IS NULL").drop("unreadable", "published_at")
 
 
 def _malformed(arrivals: DataFrame) -> DataFrame:
@@ -56,18 +57,23 @@ class MonitoringStream(StreamJob):
         # Deduplication keeps an arbitrary copy within a batch, and copies can differ. So it only
         # reports which ids are new, and the batch picks their earliest entries. Both sides of the
         # union read the same shuffle, so the JSON is parsed once.
-        arrivals = _arrivals(entries).repartition("identity")
-        return stack(arrivals, derive(first_deliveries(arrivals, "identity", self._remember), is_new="true"))
+        identity = "coalesce(concat('message ', message_id), concat('entry ', entry_id))"
+        keyed = project(_arrivals(entries), identity=identity, arrived_at="published_at", entry="struct(*)")
+        shuffled = keyed.repartition("identity")
+        new = first_deliveries(shuffled, "identity", "arrived_at", self._remember)
+        return stack(derive(shuffled, is_new="false"), derive(new, is_new="true"))
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        arrivals = self.store(rows)
-        seeded = tracking.with_seeds(_new_messages(arrivals), self._series.before(batch), _PATIENT, VITAL_COLUMNS)
+        earliest = "min_by(entry, struct(arrived_at, entry.entry_id))"
+        deliveries = aggregate(rows, ["identity"], entry=earliest, is_new="bool_or(is_new)")
+        arrivals = self.store(project(deliveries.where("is_new"), "entry.*"))
+        seeded = tracking.with_seeds(_readable(arrivals), self._series.before(batch), _PATIENT, VITAL_COLUMNS)
         assessed = self.store(diagnostics.assess(Timeline.of(seeded, _PATIENT, _ARRIVAL), keep_state=True), "assessed")
         return [
             lambda: self._alert(assessed, batch),
             *self.outputs.record_writes(assessed, batch, "entry_id"),
             lambda: self._series.upsert(tracking.final_states(assessed, _PATIENT, VITAL_COLUMNS), batch),
-            lambda: self.quarantine.write(_malformed(arrivals.where("is_new IS NULL")), batch),
+            lambda: self.quarantine.write(_malformed(arrivals), batch),
         ]
 
     def result(self) -> DataFrame:
@@ -98,14 +104,6 @@ class MonitoringStream(StreamJob):
         )
 
 
-def _new_messages(arrivals: DataFrame) -> DataFrame:
-    """The earliest entry of each message that the batch reports as new."""
-    columns = arrivals.drop("message_id", "published_at", "unreadable", "identity", "is_new").columns
-    earliest = f"min_by(struct({', '.join(columns)}), struct({', '.join(_ARRIVAL)})) FILTER (WHERE is_new IS NULL)"
-    messages = aggregate(arrivals.where("message_id IS NOT NULL"), ["message_id"], entry=earliest, is_new="max(is_new)")
-    return project(messages.where("is_new"), "message_id", "entry.*")
-
-
 class FallbackStream(StreamJob):
     """Keeps each patient's latest vitals and scores them once they suffice. No trends, no alerts."""
 
@@ -119,7 +117,7 @@ class FallbackStream(StreamJob):
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         arrivals = self.store(_arrivals(rows))
         # A patient's stored values join as a row without an arrival time, which sorts first.
-        known = stack(fusion.with_origins(arrivals.where("unreadable IS NULL")), self._current.before(batch))
+        known = stack(fusion.with_origins(_readable(arrivals)), self._current.before(batch))
         carried = fusion.carry_forward(Timeline.of(known, _PATIENT, _ARRIVAL), *fusion.ORIGIN_COLUMNS)
         fused = self.store(carried.where("entry_id IS NOT NULL").result(), "fused")
 

@@ -61,7 +61,7 @@ class LateRecordSplit(StreamJob):
         self._remember = remember
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return records.with_patient_and_time(first_deliveries(stream, "message_id", self._remember))
+        return records.with_patient_and_time(first_deliveries(stream, "message_id", "published_at", self._remember))
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         # A patient's stored newest time joins as a row without an arrival time, which sorts first.

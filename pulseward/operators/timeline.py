@@ -7,6 +7,7 @@ gets its own window, and what it needs from the other slices comes from a one-ro
 The results are the same either way.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,7 +28,8 @@ OPENS = "_opens"
 CLOSES = "_closes"
 
 MIN_SLICE_SETTING = "spark.pulseward.minSliceRows"
-_MIN_SLICE_ROWS = 100_000
+_MIN_SLICE_ROWS = "100000"
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SLICES_PER_PARTITION = 4
 # There are at most this many hot keys and as many cuts, which bounds what is collected or broadcast.
 MAX_SLICES = 32_768
@@ -123,9 +125,8 @@ class Timeline:
         ordinary keys either is done in the timeline's own shuffle.
         """
         line = cls(rows, tuple(keys), tuple(order))
-        hot = None if is_small(rows) else _find_hot_keys(rows, line.keys)
-        if hot is not None:
-            line = line._sliced(*hot, distinct=distinct, version=version)
+        if not is_small(rows) and (hot_keys := _find_hot_keys(rows, line.keys)).num_rows:
+            line = line._sliced(hot_keys, distinct=distinct, version=version)
         return line._without_repeats(version) if distinct or version else line
 
     @property
@@ -218,11 +219,17 @@ class Timeline:
     def _without_repeats(self, version: str | None) -> "Timeline":
         window = f"{self._window}, {version}" if version else self._window
         marked = derive(self.rows, _repeated=f"lead({self.position}) OVER ({window}) = {self.position}")
-        return self.with_rows(marked.where("_repeated IS NOT TRUE").drop("_repeated"))
-
-    def _sliced(self, hot_keys: DataFrame, cuts: int, *, distinct: bool, version: str | None) -> "Timeline":
-        tagged = attach(self.rows, F.broadcast(hot_keys), self.keys)
-        hot = tagged.where("_hot_no IS NOT NULL")
+        # Slices hold no repeats. Saying so lets Spark leave this window out of the slice summaries.
+        kept = f"{SLICE} > 0 OR _repeated IS NOT TRUE" if self.is_sliced else "_repeated IS NOT TRUE"
+        return self.with_rows(marked.where(kept).drop("_repeated"))
+
+    def _sliced(self, hot_keys: pa.Table, *, distinct: bool, version: str | None) -> "Timeline":
+        numbers = pa.array(range(1, hot_keys.num_rows + 1), pa.int32())
+        numbered = hot_keys.select(self.keys).append_column("_hot_no", numbers)
+        tagged = attach(self.rows, F.broadcast(self.rows.sparkSession.createDataFrame(numbered)), self.keys)
+        # The join decides which rows are hot; the plain filter before it reaches the scan.
+        leading = F.col(self.keys[0])
+        hot = tagged.where(leading.isin(hot_keys[0].unique().to_pylist()) | leading.isNull()).where("_hot_no > 0")
         identity = ["_hot_no", *self.keys, *self.order]
         if version:
             hot = newest_per_key(hot, identity, version)
@@ -230,24 +237,20 @@ class Timeline:
             hot = hot.dropDuplicates(identity)
         # Key number and partition number both only rise along the sorted rows, so their sum names a
         # slice. Range limits are sampled anew whenever they are computed, so the slices are stored.
-        ranged = hot.repartitionByRange(cuts, "_hot_no", *self.order)
+        ranged = hot.repartitionByRange(math.ceil(sum(hot_keys["_slices"].to_pylist())), "_hot_no", *self.order)
         slices = materialize(derive(ranged, **{SLICE: "_hot_no + spark_partition_id()"}), "slices")
         whole = derive(tagged.where("_hot_no IS NULL"), **{SLICE: "0"})
         return replace(self, rows=whole.unionByName(slices).drop("_hot_no"), is_sliced=True)
 
 
-def _find_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, int] | None:
-    """The keys that outgrow a slice, numbered from 1, and the number of ranges to cut them into."""
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS)))
-    most = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
-    sizes = aggregate(rows, keys, _size="count(*)").where(f"_size > {smallest}")
-    # Fewer than ``most`` keys can each hold more than one in ``most`` rows, so none is missed.
-    largest = sizes.orderBy(F.desc("_size")).limit(most).collect()
-    slice_rows = max(smallest, rows.count() / most) if largest else smallest
-    hot = [key for key in largest if key["_size"] > slice_rows]
-    if not hot:
-        return None
-    numbered = [(*key[:-1], number) for number, key in enumerate(hot, start=1)]
-    schema = StructType(sizes.schema.fields[:-1]).add("_hot_no", "integer")
-    return spark.createDataFrame(numbered, schema), int(sum(key["_size"] for key in hot) / slice_rows) + 1
+def _find_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> pa.Table:
+    """The keys that outgrow a slice, and how many ``_slices`` each fills.
+
+    A slice is a fixed share of all rows, so the number of such keys is bounded whatever the data.
+    """
+    setting = rows.sparkSession.conf.get
+    partitions = int(setting(_INITIAL_PARTITIONS_SETTING, None) or setting("spark.sql.shuffle.partitions"))
+    shares = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    sizes = aggregate(rows, keys, _size="count(*)")
+    slice_rows = project(sizes, f"greatest(sum(_size) / {shares}, {int(setting(MIN_SLICE_SETTING, _MIN_SLICE_ROWS))})")
+    return sizes.withColumn("_slices", F.col("_size") / slice_rows.scalar()).where("_slices > 1").toArrow()

@@ -48,6 +48,10 @@ class State(NamedTuple):
     recent: Sequence[float] = ()
 
 
+# For each slice of a hot key, the state of every series at its start.
+_SliceStarts = dict[int, list[State]]
+
+
 def track(line: Timeline, values: Sequence[str], *, keep_state: bool = False) -> Timeline:
     """Follow each of the ``values`` columns as a series of its own, skipping nulls.
 
@@ -57,9 +61,8 @@ def track(line: Timeline, values: Sequence[str], *, keep_state: bool = False) ->
     """
     if _SEED not in line.rows.columns:
         line = line.derive(**{_SEED: "string(NULL)"})
-    if line.is_sliced:
-        line = _with_slice_seeds(line, _slice_starts(line, values))
-    tracked = _fold(line, values, keep_state).where(f"{line.order[0]} IS NOT NULL")
+    starts = _slice_starts(line, values) if line.is_sliced else {}
+    tracked = _fold(line, values, starts, keep_state).where(f"{line.order[0]} IS NOT NULL")
     return tracked.with_rows(tracked.rows.drop(_SEED))
 
 
@@ -78,12 +81,13 @@ def final_states(tracked: DataFrame, keys: Sequence[str], values: Sequence[str])
     return aggregate(closing, keys, **{f"{value}_state": f"max({value}_state)" for value in values})
 
 
-def _fold(line: Timeline, values: Sequence[str], keep_state: bool) -> Timeline:
+def _fold(line: Timeline, values: Sequence[str], starts: _SliceStarts, keep_state: bool) -> Timeline:
     columns = {"count": "bigint", "rate": "double", "mean": "double", "stddev": "double"}
     if keep_state:
         columns["state"] = STATE_TYPE
     added = ", ".join(f"{value}_{name} {kind}" for value in values for name, kind in columns.items())
-    return line.fold(partial(_track_batches, tuple(values), keep_state), [_SEED, *values], added)
+    inputs = [_SEED, *values, SLICE] if starts else [_SEED, *values]
+    return line.fold(partial(_track_batches, tuple(values), starts, keep_state), inputs, added)
 
 
 def _read_seed(seed: str | None, series: int) -> list[State]:
@@ -92,7 +96,9 @@ def _read_seed(seed: str | None, series: int) -> list[State]:
     return [State(s["sample_count"], float(s["mean"]), float(s["stddev"]), s["recent"]) for s in json.loads(seed)]
 
 
-def _track_batches(values: Sequence[str], keep_state: bool, batches: Iterator[Batch]) -> Iterator[list[pa.Array]]:
+def _track_batches(
+    values: Sequence[str], slice_starts: _SliceStarts, keep_state: bool, batches: Iterator[Batch]
+) -> Iterator[list[pa.Array]]:
     states = []
     for batch in batches:
         opens, closes, *columns = (batch[name].to_numpy(zero_copy_only=False) for name in (OPENS, CLOSES, *values))
@@ -102,7 +108,8 @@ def _track_batches(values: Sequence[str], keep_state: bool, batches: Iterator[Ba
         starts = np.union1d([0], np.flatnonzero(opens)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(opens)]):
             if opens[start]:
-                states = _read_seed(batch[_SEED][start].as_py(), len(values))
+                known = slice_starts and slice_starts.get(batch[SLICE][start].as_py())
+                states = list(known or _read_seed(batch[_SEED][start].as_py(), len(values)))
             for series, numbers in enumerate(columns):
                 present = start + np.flatnonzero(~absent[series, start:stop])
                 if len(present):
@@ -184,8 +191,8 @@ def is_settled(state: State, low: float, high: float) -> bool:
     )
 
 
-def _slice_starts(line: Timeline, values: Sequence[str]) -> dict[int, tuple]:
-    """For each slice of a hot key, the key and the seed at its start. Reads one row per slice."""
+def _slice_starts(line: Timeline, values: Sequence[str]) -> _SliceStarts:
+    """Walk the slices of all hot keys side by side. Collects only summaries, a few per slice."""
     waiting: dict[tuple, deque[int]] = defaultdict(deque)
     states: dict[tuple, list[State]] = {}
     slices = line.summarize(stored=latest(_SEED)).collect()
@@ -201,13 +208,13 @@ def _slice_starts(line: Timeline, values: Sequence[str]) -> dict[int, tuple]:
         for key, numbers in waiting.items():
             while numbers and key not in unsettled:
                 number = numbers.popleft()
-                starts[number] = (*key, json.dumps([state._asdict() for state in states[key]]))
+                starts[number] = states[key]
                 states[key] = [_skip(state, outlines.get((number, value))) for value, state in zip(values, states[key])]
                 if numbers and None in states[key]:
                     unsettled[key] = number
         if unsettled:
             chosen = {number: starts[number] for number in unsettled.values()}
-            folded = _fold(_with_slice_seeds(line.where(one_of(SLICE, chosen)), chosen), values, True)
+            folded = _fold(line.with_rows(line.hot_rows).where(one_of(SLICE, chosen)), values, chosen, keep_state=True)
             for row in final_states(folded.rows, line.keys, values).collect():
                 states[tuple(row[name] for name in line.keys)] = [State(*row[f"{value}_state"]) for value in values]
     return starts
@@ -234,10 +241,3 @@ def _skip(state: State, outline: Row | None) -> State | None:
         return None
     history = [*state.recent, *outline["recent"]][-HISTORY_SIZE:]
     return state._replace(sample_count=state.sample_count + outline["size"], recent=history)
-
-
-def _with_slice_seeds(line: Timeline, starts: dict[int, tuple]) -> Timeline:
-    """Replace the seed rows of hot keys by one for each slice."""
-    schema = line.rows.select(SLICE, *line.keys, _SEED).schema
-    seeds = line.rows.sparkSession.createDataFrame([(number, *start) for number, start in starts.items()], schema)
-    return line.with_rows(stack(line.rows.where(f"{SLICE} = 0 OR {line.order[0]} IS NOT NULL"), seeds))

@@ -16,7 +16,7 @@ from pulseward.functions.sql import struct
 from pulseward.operators import messages
 from pulseward.operators.timeline import OPENS, SLICE, Batch, Timeline, running_sum
 from pulseward.relational import aggregate, derive, project, stack
-from pulseward.sources.scratch import materialize
+from pulseward.sources.scratch import materialize, reusable
 
 HEADER_BYTES = 4
 MAX_FRAME_BYTES = 1_048_576
@@ -72,8 +72,8 @@ def audit_connections(chunks: DataFrame, max_frame_bytes: int = MAX_FRAME_BYTES)
 def after_login(frames: DataFrame) -> DataFrame:
     """The frames that follow a login. A connection that opens with anything else is refused."""
     logins = messages.read_payloads(frames.where("frame_no = 0"))
-    # Refusals are the rare side, so the join seldom has to move the frames.
-    refused = logins.where("NOT message.type <=> 'auth'").select("conn_id")
+    # Refusals are rare. Once stored their size is known, and Spark broadcasts them if it is small.
+    refused = reusable(logins.where("NOT message.type <=> 'auth'").select("conn_id"), "refused")
     return frames.where("frame_no > 0").join(refused, "conn_id", "left_anti")
 
 

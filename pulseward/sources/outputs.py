@@ -109,18 +109,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:
         """Apply ``rows``, at most one per key, as the next batch. Repeating a batch does nothing."""
-        if batch and self._merge_every and batch % self._merge_every == 0:
-            earlier = self.changes.read(self._batches_up_to(batch - 1))
+        if batch and self._last_whole(batch) == batch:
+            earlier = self.changes.read(range(self._last_whole(batch - 1), batch))
             rows = self.combine(stack(derive(rows, **{BATCH: f"{batch}L"}), earlier))
         return self.changes.write(rows, batch)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._as_of(max(self.changes.batches(), default=0))
+        written = self.changes.batches() or [0]
+        return self._merged([batch for batch in written if batch >= self._last_whole(written[-1])])
 
     def before(self, batch: int) -> DataFrame | None:
         """The table as ``batch`` finds it, also when that batch runs again; None for the first."""
-        return self._as_of(batch - 1) if batch else None
+        return self._merged(range(self._last_whole(batch - 1), batch)) if batch else None
 
     def combine(self, writes: DataFrame) -> DataFrame:
         """Reduce writes to one row per key by the table's merge rule."""
@@ -128,12 +129,13 @@ class KeyedTable:
         merged = {name: self._merge_rule(name) for name in columns if name not in self.keys}
         return aggregate(writes, self.keys, **merged).selectExpr(columns)
 
-    def _batches_up_to(self, last: int) -> range:
-        return range(last - last % self._merge_every if self._merge_every else 0, last + 1)
+    def _last_whole(self, batch: int) -> int:
+        """The last batch up to ``batch`` that holds the whole table."""
+        return batch - batch % self._merge_every if self._merge_every else 0
 
-    def _as_of(self, last: int) -> DataFrame:
-        batches = self._batches_up_to(last)
-        return self.combine(self.changes.read(batches)) if len(batches) > 1 else self.changes.read_batch(last)
+    def _merged(self, batches: Sequence[int]) -> DataFrame:
+        writes = self.changes.read(batches)
+        return self.combine(writes) if len(batches) > 1 else writes.drop(BATCH)
 
 
 def state_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:

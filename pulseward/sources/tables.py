@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward import schemas
 
 SMALL_INPUT_SETTING = "spark.pulseward.smallInputBytes"
-_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -61,9 +61,9 @@ class PointsWithScore(StreamJob):
         return derive(points.interleave(vital_points, mews_points), is_score="parameter IS NULL")
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        writes = self.store(rows)
+        writes = self._journal.add(rows, batch)
         affected = self._journal.context(writes, batch).where("is_score OR NOT lead_in")
-        return [lambda: self.table.upsert(points.with_score_in_force(affected), batch), *self._journal.writes(writes, batch)]
+        return [lambda: self.table.upsert(points.with_score_in_force(affected), batch), *self._journal.index_writes(writes, batch)]
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -36,10 +36,10 @@ class DeviceStatus(StreamJob):
         return devices.usable(events).drop("device_type")
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events = self.store(rows)
+        events = self._journal.add(rows, batch)
         return [
             lambda: self.table.upsert(self._statuses(self._journal.context(events, batch), batch), batch),
-            *self._journal.writes(events, batch),
+            *self._journal.index_writes(events, batch),
         ]
 
     def result(self) -> DataFrame:
@@ -94,8 +94,8 @@ class _SilenceWatch(ClockedJob):
         return devices.usable(events, self.kinds)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events = self.store(rows)
-        return [lambda: self._report(events, batch), *self._journal.writes(events, batch)]
+        events = self._journal.add(rows, batch)
+        return [lambda: self._report(events, batch), *self._journal.index_writes(events, batch)]
 
     def _report(self, events: DataFrame, batch: int) -> None:
         context = self._journal.context(events, batch, every_key=True)

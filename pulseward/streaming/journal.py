@@ -29,11 +29,14 @@ class Journal:
         )
         self._reach = state_table(spark, f"{path}/reach", ["batch_no"])
 
-    def writes(self, rows: DataFrame, batch: int) -> list[Action]:
-        """The writes that add a batch to the journal."""
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and return it as read back."""
+        return self._rows.publish(rows, batch)
+
+    def index_writes(self, rows: DataFrame, batch: int) -> list[Action]:
+        """The writes by which later batches find an added batch."""
         marks = self._marks.combine(derive(rows, hour_start=floor_to("ts", HOUR)))
         return [
-            lambda: self._rows.write(rows, batch),
             lambda: self._marks.upsert(marks, batch),
             lambda: self._reach.upsert(project(rows, batch_no=str(batch), newest_ts="max(ts)"), batch),
         ]

@@ -12,6 +12,7 @@ from pulseward import queries, schemas
 from pulseward.plans import collector, exports, monitoring, stores
 from pulseward.session import get_session
 from pulseward.sources import kafka
+from pulseward.sources.scratch import scratch_scope
 from pulseward.sources.tables import read_parquet, stream_parquet
 from pulseward.streaming.boards import LiveBoard, PointsWithScore
 from pulseward.streaming.collector import CollectorCounters, CollectorStream
@@ -24,6 +25,7 @@ BATCH_JOBS = {
     "replay-dead-letters": collector.replay_dead_letters,
     "backfill": monitoring.backfill,
     "devices-to-alerts": monitoring.devices_to_alerts,
+    "archive-topic": exports.archive_topic,
     "export-records": exports.export_records,
     "export-alerts": exports.export_alerts,
     "export-diagnostics": exports.export_diagnostics,
@@ -91,11 +93,12 @@ def _open_stream(spark: SparkSession, location: str, table: str, files_per_batch
 
 
 def _run_query(spark: SparkSession, name: str, save_to: str | None, **options: object) -> None:
-    rows = queries.by_name()[name](spark, **options)
-    if save_to:
-        rows.write.parquet(save_to)
-    else:
-        rows.show(truncate=40)
+    with scratch_scope():
+        rows = queries.by_name()[name](spark, **options)
+        if save_to:
+            rows.write.parquet(save_to)
+        else:
+            rows.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -23,6 +23,8 @@ from pulseward.vocabulary import HISTORY_SIZE, LEVEL_FROM_SCORE
 
 HORIZON_SECONDS = 60
 _RAISED = LEVEL_FROM_SCORE["WARNING"]
+# A patient's examples are much alike, so there is less evidence than their number suggests.
+_REGULARIZATION = 0.2
 
 
 def _clamped(value: str, high: int) -> str:
@@ -83,7 +85,8 @@ def examples(mews_points: DataFrame) -> DataFrame:
     horizon = HORIZON_SECONDS * SECOND
     label = f"""CASE WHEN {micros_between("ts", "next_raised_ts")} <= {horizon} THEN 1
                      WHEN {micros_between("ts", "next_ts")} <= {horizon} THEN 0 END"""
-    return project(scanned.where(f"total_score < {_RAISED}").rows, "patient_id", "ts", "total_score", label=label, **FEATURES)
+    stable = scanned.where(f"total_score < {_RAISED}").rows
+    return project(stable, "patient_id", "ts", "total_score", label=label, **FEATURES)
 
 
 def fit(labelled: DataFrame) -> Model:
@@ -96,7 +99,7 @@ def fit(labelled: DataFrame) -> Model:
         positive, negative = project(training, "sum(weight * label)", "sum(weight * (1 - label))").first()
         if not positive or not negative:
             return Model(math.log(((positive or 0) + 1) / ((negative or 0) + 1)), dict.fromkeys(FEATURES, 0.0))
-        fitted = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+        fitted = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, maxIter=30, tol=1e-4).fit(training)
         return Model(float(fitted.intercept), dict(zip(FEATURES, map(float, fitted.coefficients))))
     finally:
         training.unpersist()

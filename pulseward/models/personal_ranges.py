@@ -16,7 +16,11 @@ RANGE_SIGMAS = 2
 def learn(vital_points: DataFrame) -> DataFrame:
     """The mean plus and minus two standard deviations, for each series with enough points."""
     figures = aggregate(
-        current_points(vital_points, PARAMETERS), SERIES, points="count(*)", mean="avg(value)", stddev="stddev_pop(value)"
+        current_points(vital_points, PARAMETERS),
+        SERIES,
+        points="count(*)",
+        mean="avg(value)",
+        stddev="stddev_pop(value)",
     )
     return project(
         figures.where(f"points > {BASELINE_MIN_SAMPLES}"),

@@ -29,26 +29,27 @@ def typical_vitals(vital_points: DataFrame) -> DataFrame:
     return means.dropna(subset=list(VITAL_COLUMNS))
 
 
-def group_patients(vital_points: DataFrame, profiles: int = 8, attempts: int = 2) -> DataFrame:
+def group_patients(vital_points: DataFrame, profiles: int = 8) -> DataFrame:
     """Each patient's ``profile`` by k-means on standardized means, and the ``distance`` from its centre."""
     patients, count = _standardized(materialize(typical_vitals(vital_points), "typical-vitals"))
-    centres = _fit_centres(patients, count, profiles, attempts) if count > 1 and profiles > 1 else [[0.0] * len(VITALS)]
+    centres = _fit_centres(patients, count, profiles) if count > 1 and profiles > 1 else [[0.0] * len(VITALS)]
     distances = ", ".join(
-        f"struct({_squared_distance(map(literal, centre))} AS d, {number} AS profile)" for number, centre in enumerate(centres)
+        f"struct({_squared_distance(map(literal, centre))} AS d, {number} AS profile)"
+        for number, centre in enumerate(centres)
     )
     grouped = derive(patients, profile=f"array_min(array({distances})).profile")
-    means = aggregate(grouped, ["profile"], **{f"{column}_mean": f"avg({column})" for column in _STANDARDIZED})
+    one_row_per_profile = aggregate(grouped, ["profile"], **{f"{name}_mean": f"avg({name})" for name in _STANDARDIZED})
     return project(
-        grouped.join(F.broadcast(means), "profile"),
+        grouped.join(F.broadcast(one_row_per_profile), "profile"),
         "patient_id", *VITAL_COLUMNS, "profile",
-        distance=f"sqrt({_squared_distance(f'{column}_mean' for column in _STANDARDIZED)})",
+        distance=f"sqrt({_squared_distance(f'{name}_mean' for name in _STANDARDIZED)})",
     )
 
 
 def _standardized(patients: DataFrame) -> tuple[DataFrame, int]:
-    moments = project(
-        patients, patients="count(*)", **{column: f"struct(avg({column}), stddev_pop({column}))" for column in VITAL_COLUMNS}
-    ).first()
+    """The patients with each mean in standard deviations from that of all, and their number."""
+    figures = {column: f"struct(avg({column}), stddev_pop({column}))" for column in VITAL_COLUMNS}
+    moments = project(patients, patients="count(*)", **figures).first()
     scaled = {}
     for column, name in zip(VITAL_COLUMNS, _STANDARDIZED):
         mean, stddev = moments[column]
@@ -57,17 +58,17 @@ def _standardized(patients: DataFrame) -> tuple[DataFrame, int]:
     return derive(patients, **scaled), moments["patients"]
 
 
-def _fit_centres(patients: DataFrame, count: int, profiles: int, attempts: int) -> list[list[float]]:
-    """The best of several seeded fits. Rounded values in a fixed layout make them repeatable."""
-    rounded = project(patients, "patient_id", point=f"array({', '.join(f'round({name}, 6)' for name in _STANDARDIZED)})")
-    laid_out = rounded.repartition(count // _PATIENTS_PER_PARTITION + 1, "patient_id").sortWithinPartitions("patient_id")
-    training = laid_out.select(array_to_vector("point").alias("features")).persist()
-    try:
-        fits = [KMeans(k=profiles, seed=seed, maxIter=20, tol=1e-2).fit(training) for seed in range(attempts)]
-        best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
-    finally:
-        training.unpersist()
-    return sorted(centre.round(6).tolist() for centre in best.clusterCenters())
+def _fit_centres(patients: DataFrame, count: int, profiles: int) -> list[list[float]]:
+    """The centres in sorted order. A seed and rounded values in a fixed layout make them repeatable."""
+    point = f"array({', '.join(f'round({name}, 6)' for name in _STANDARDIZED)})"
+    training = (
+        project(patients, "patient_id", point=point)
+        .repartition(count // _PATIENTS_PER_PARTITION + 1, "patient_id")
+        .sortWithinPartitions("patient_id")
+        .select(array_to_vector("point").alias("features"))
+    )
+    fitted = KMeans(k=profiles, seed=1, maxIter=20, tol=1e-2).fit(training)
+    return sorted(centre.round(6).tolist() for centre in fitted.clusterCenters())
 
 
 def _squared_distance(centre: Iterable[str]) -> str:

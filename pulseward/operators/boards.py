@@ -30,18 +30,24 @@ def discover_patients(vital_points: DataFrame, mews_points: DataFrame, period: P
 def compact_board(writes: DataFrame, period: Period) -> DataFrame:
     """Every patient's latest score, display band and vitals, from ``points.interleave``."""
     newest = aggregate(
-        _shown(writes, period), ["patient_id"], score=f"{_NEWEST_SCORE} FILTER (WHERE parameter IS NULL)", **newest_points()
+        _shown(writes, period),
+        ["patient_id"],
+        score=f"{_NEWEST_SCORE} FILTER (WHERE parameter IS NULL)",
+        **newest_points(),
     )
     scored = derive(project(newest, "patient_id", "score.total_score", "score.risk_level", **_VALUES), **SCORE_DEFAULTS)
     return project(
-        scored, "patient_id", "total_score", "risk_level", f"{display_band('total_score')} AS display_band", *VITAL_COLUMNS
+        scored, "patient_id", "total_score", "risk_level",
+        f"{display_band('total_score')} AS display_band", *VITAL_COLUMNS,
     )
 
 
 def level_counts(board: DataFrame) -> DataFrame:
     """The number of patients at each risk level. The four known levels always have a row."""
     levels = board.sparkSession.sql(f"SELECT explode(array{RISK_LEVELS}) AS risk_level")
-    counts = aggregate(stack(board.select("risk_level", "patient_id"), levels), ["risk_level"], patients="count(patient_id)")
+    counts = aggregate(
+        stack(board.select("risk_level", "patient_id"), levels), ["risk_level"], patients="count(patient_id)"
+    )
     rank = lookup("risk_level", {level: rank for rank, level in enumerate(RISK_LEVELS)})
     return project(counts, "risk_level", level_rank=rank, patient_count="patients")
 
@@ -54,12 +60,16 @@ def ward_overview(vital_points: DataFrame, mews_points: DataFrame, patients: Dat
     scores, writes = _shown(mews_points, period), _shown(measured(vital_points), period)
     if scores.select("patient_id").isEmpty():
         blanks = {"total_score": "0", "risk_level": "'STABLE'", "last_update": "CAST(NULL AS timestamp_ltz)"}
-        listed = derive(writes.select("patient_id").distinct(), **blanks, **dict.fromkeys(VITAL_COLUMNS, "double(NULL)"))
+        listed = derive(
+            writes.select("patient_id").distinct(), **blanks, **dict.fromkeys(VITAL_COLUMNS, "double(NULL)")
+        )
     else:
         newest = aggregate(scores, ["patient_id"], score=_NEWEST_SCORE).join(
             aggregate(writes, ["patient_id"], **newest_points()), "patient_id", "left"
         )
-        listed = project(newest, "patient_id", "score.total_score", "score.risk_level", last_update="score.ts", **_VALUES)
+        listed = project(
+            newest, "patient_id", "score.total_score", "score.risk_level", last_update="score.ts", **_VALUES
+        )
     return project(
         derive(listed.join(patients, "patient_id", "left"), **SCORE_DEFAULTS),
         "patient_id", "ward_id", "bed_id", "total_score", "risk_level", "last_update", *VITAL_COLUMNS,
@@ -70,7 +80,9 @@ def ward_summary(overview: DataFrame, patients: DataFrame) -> DataFrame:
     """Patients per ward and risk level, with a row for those without a ward and one for all."""
     no_ward = overview.sparkSession.sql("SELECT string(NULL) AS ward_id")
     rows = stack(overview.select("ward_id", "risk_level"), patients.select("ward_id"), no_ward)
-    scoped = project(rows, "ward_id", "risk_level", scope="explode(array(IF(ward_id IS NULL, 'unassigned', 'ward'), 'all'))")
+    scoped = project(
+        rows, "ward_id", "risk_level", scope="explode(array(IF(ward_id IS NULL, 'unassigned', 'ward'), 'all'))"
+    )
     return aggregate(
         scoped,
         ["scope", "IF(scope = 'ward', ward_id, '') AS ward_id"],

@@ -48,7 +48,10 @@ def devices_by_patient(events: DataFrame) -> DataFrame:
     bound = reusable(project(devices, "device_id", "binding.patient_id").where("patient_id IS NOT NULL"), "bound")
     totals = project(bound, totals=struct(total_devices="count(*)", total_patients="count(DISTINCT patient_id)"))
     listed = aggregate(
-        bound, ["patient_id"], device_ids="array_join(sort_array(collect_list(device_id)), ',')", device_count="count(*)"
+        bound,
+        ["patient_id"],
+        device_ids="array_join(sort_array(collect_list(device_id)), ',')",
+        device_count="count(*)",
     )
     return project(listed.withColumn("totals", totals.scalar()), "* EXCEPT (totals)", "totals.*")
 
@@ -105,7 +108,9 @@ def status_changes(events: DataFrame, as_of: datetime) -> DataFrame:
         ),
     ])
     counted = neighbours.derive(changes=changes).where("size(changes) > 0").scan(so_far=running_sum("size(changes)"))
-    listed = project(counted.rows, "device_id", "so_far - size(changes) AS earlier", "posexplode(changes) AS (place, change)")
+    listed = project(
+        counted.rows, "device_id", "so_far - size(changes) AS earlier", "posexplode(changes) AS (place, change)"
+    )
     return project(listed, "device_id", "earlier + place + 1 AS change_no", "change.*")
 
 
@@ -180,9 +185,9 @@ def idle_warnings(events: DataFrame, as_of: datetime) -> DataFrame:
 
 def signal_losses(events: DataFrame, device_types: DataFrame, as_of: datetime) -> DataFrame:
     """An alert for each data message after which a device stays silent for twice its reporting period."""
-    messages = _timeline(events, ("vitals", "disconnect")).scan(next_event_ts=upcoming("ts")).where("event_kind = 'vitals'")
+    followed = _timeline(events, ("vitals", "disconnect")).scan(next_event_ts=upcoming("ts"))
     deadlines = project(
-        messages.rows.join(device_types, "device_type"),
+        followed.rows.where("event_kind = 'vitals'").join(device_types, "device_type"),
         "event_id", "device_id", "device_type", "patient_id", "ts",
         alert_ts=shift("ts", f"period_ms * {2 * MILLISECOND}L"),
         next_event_ts="next_event_ts",

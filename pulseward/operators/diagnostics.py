@@ -31,7 +31,9 @@ def assess_fused(line: Timeline) -> DataFrame:
     tracked = tracking.track(line, VITAL_COLUMNS)
     if tracked.is_sliced:
         tracked = tracked.with_rows(reusable(tracked.rows, "tracked"))
-    rated = tracked.derive(**{current: f"{column}_rate" for column, current in zip(VITAL_COLUMNS, CURRENT_RATE_COLUMNS)})
+    rated = tracked.derive(
+        **{current: f"{column}_rate" for column, current in zip(VITAL_COLUMNS, CURRENT_RATE_COLUMNS)}
+    )
     return classify(fusion.carry_forward(rated, *CURRENT_RATE_COLUMNS).result())
 
 

@@ -38,7 +38,9 @@ def latest_vitals(vital_points: DataFrame, period: Period, vitals: Sequence[Vita
 
 def current_snapshot(patients: DataFrame, vital_points: DataFrame, period: Period) -> DataFrame:
     """Every registered patient's vitals within a short period; without data, the devices are offline."""
-    recent = aggregate(measured(vital_points.where(period.holds())), ["patient_id"], last_ts="max(ts)", **newest_points())
+    recent = aggregate(
+        measured(vital_points.where(period.holds())), ["patient_id"], last_ts="max(ts)", **newest_points()
+    )
     return project(
         patients.join(recent, "patient_id", "left"),
         "patient_id", "last_ts IS NOT NULL AS devices_online", "last_ts",
@@ -46,10 +48,14 @@ def current_snapshot(patients: DataFrame, vital_points: DataFrame, period: Perio
     )
 
 
-def vitals_series(vital_points: DataFrame, period: Period, vitals: Sequence[Vital] = VITALS, limit: int = 1000) -> DataFrame:
+def vitals_series(
+    vital_points: DataFrame, period: Period, vitals: Sequence[Vital] = VITALS, limit: int = 1000
+) -> DataFrame:
     """The earliest page of each patient's series, one row per time with the chosen vitals as columns."""
     writes = measured(vital_points.where(period.holds()), tuple(vital.parameter for vital in vitals))
-    values = {vital.column: f"max_by(value, write_id) FILTER (WHERE parameter = '{vital.parameter}')" for vital in vitals}
+    values = {
+        vital.column: f"max_by(value, write_id) FILTER (WHERE parameter = '{vital.parameter}')" for vital in vitals
+    }
     entries = aggregate(writes, ["patient_id", "ts"], **values)
     pages = first_page(entries, ["patient_id"], "ts", size=limit, row_id="ts", number="entry_no")
     return project(pages, "patient_id", "ts", "entry_no", *values, "total_entries")
@@ -72,7 +78,8 @@ def alert_history(alerts: DataFrame, period: Period, limit: int = 100, *, by_sev
     distinct = alerts.where(period.holds()).dropDuplicates(["alert_id"])
     return project(
         first_page(distinct, keys, "ts DESC, alert_id", size=limit, row_id="alert_id", number="recency"),
-        "alert_id", "patient_id", "severity", "recency", "ts", "alert_type", "mews_score", "description", "total_entries",
+        "alert_id", "patient_id", "severity", "recency", "ts", "alert_type",
+        "mews_score", "description", "total_entries",
     )
 
 

@@ -20,6 +20,7 @@ from pulseward.sources.scratch import reusable
 from pulseward.sources.tables import spread
 from pulseward.vocabulary import SPO2, UNKNOWN, VITALS
 
+# The names of the two output topics, the model of a device that names none, and the message types.
 RECORD_TOPIC = "standardized.vitals"
 DEAD_LETTER_TOPIC = "dead.letter.queue"
 DEFAULT_DEVICE_MODEL = "Simulator-v1.0"
@@ -58,7 +59,9 @@ def parse(frames: DataFrame) -> DataFrame:
     whole = sole_object("payload", f"{schemas.MESSAGE_HEADER}, {schemas.MESSAGE_OBSERVATIONS}")
     # Any JSON value fits a header property. So where the header alone can be read, but the whole
     # message can't, it is the observations that have the wrong shape.
-    header = F.coalesce(F.col("_whole").dropFields("observations"), F.expr(sole_object("payload", schemas.MESSAGE_HEADER)))
+    header = F.coalesce(
+        F.col("_whole").dropFields("observations"), F.expr(sole_object("payload", schemas.MESSAGE_HEADER))
+    )
     listed = derive(
         derive_once(spread(frames), "_whole", whole).withColumn("message", header),
         observations=f"transform(coalesce(_whole.observations, array()), o -> {observation})",

@@ -13,10 +13,10 @@ from pulseward.vocabulary import UNKNOWN
 LATENCY_BUCKETS_MS = (1, 2, 5, 10, 20, 50, 100, 200, 500)
 
 # The time that each stage of the way from a device to a published diagnostic may take.
+# Publishing is the collector's 5 ms of processing and 10 ms of sending.
 BUDGETS_MS = {
     "network": 10,
-    "collect": 5,
-    "send": 10,
+    "publish": 15,
     "queue": 50,
     "compute": 100,
     "output": 10,
@@ -55,16 +55,13 @@ def latency_histogram(records: DataFrame) -> DataFrame:
 
 def latency_against_budget(records: DataFrame) -> DataFrame:
     """Per ingest stage and device type: how often the budget was used up, and approximate percentiles."""
-    stages = (
-        ("network", "sent_at", "received_at", BUDGETS_MS["network"]),
-        ("publish", "received_at", "published_at", BUDGETS_MS["collect"] + BUDGETS_MS["send"]),
-    )
+    stages = (("network", "sent_at", "received_at"), ("publish", "received_at", "published_at"))
     durations = array_of(
         (
             f"{start} IS NOT NULL AND {end} IS NOT NULL",
-            struct(stage=literal(stage), budget_ms=str(budget), ms=elapsed_ms(start, end)),
+            struct(stage=literal(stage), budget_ms=str(BUDGETS_MS[stage]), ms=elapsed_ms(start, end)),
         )
-        for stage, start, end, budget in stages
+        for stage, start, end in stages
     )
     times = project(
         records,

@@ -88,17 +88,14 @@ def as_line_protocol(vital_points: DataFrame, mews_points: DataFrame) -> DataFra
     score_tags = _tags(patientId="patient_id", riskLevel="risk_level")
     score_fields = {"totalScore": SCORE_DEFAULTS["total_score"]} | SCORE_COMPONENTS
     integers = ", ".join(f"concat('{name}=', {value}, 'i')" for name, value in score_fields.items())
+
+    def lines(writes: DataFrame, measurement: str, tags: str, fields: str) -> DataFrame:
+        text = f"concat_ws(' ', concat_ws(',', '{measurement}', {tags}), concat_ws(',', {fields}), {nanoseconds})"
+        return project(writes, measurement=literal(measurement), write_id="write_id", line_text=text)
+
     return stack(
-        project(
-            measured(vital_points),
-            "'vitals' AS measurement", "write_id",
-            line_text=f"concat(concat_ws(',', 'vitals', {vital_tags}), ' value=', string(value), ' ', {nanoseconds})",
-        ),
-        project(
-            mews_points,
-            "'mews' AS measurement", "write_id",
-            line_text=f"concat_ws(' ', concat_ws(',', 'mews', {score_tags}), concat_ws(',', {integers}), {nanoseconds})",
-        ),
+        lines(measured(vital_points), "vitals", vital_tags, "concat('value=', string(value))"),
+        lines(mews_points, "mews", score_tags, integers),
     )
 
 

@@ -35,7 +35,8 @@ def read_entries(entries: DataFrame) -> DataFrame:
     id, objects and lists where the schema has them, and numbers as values. Neither stops the job.
     """
     # The processing details are read as text first, so that an ill-typed one doesn't spoil the record.
-    details = "processing struct<receivedAt string, processingLatencyMs string, validationStatus string, dataQuality string>"
+    details = """processing struct<receivedAt string, processingLatencyMs string, validationStatus string,
+                                   dataQuality string>"""
     parsed = derive_once(spread(entries), "_record", sole_object("msg_value", f"{schemas.RECORD_CORE}, {details}"))
     fits = "_record.messageId IS NOT NULL AND exists(_record.observations, o -> o IS NULL) IS NOT TRUE"
     judged = derive(

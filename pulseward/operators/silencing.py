@@ -112,7 +112,9 @@ def _slice_seeds(line: Timeline, silence: int) -> DataFrame:
         partial(_thin, silence, "_outcome"), ["_seed", "_at", "_outcome"], _DECISION
     )
     ends = aggregate(followed.rows, [*line.keys, SLICE], last_sent="max(sent_micros)")
-    return project(ends, SLICE, _slice_seed=f"lag(last_sent) OVER (PARTITION BY {', '.join(line.keys)} ORDER BY {SLICE})")
+    return project(
+        ends, SLICE, _slice_seed=f"lag(last_sent) OVER (PARTITION BY {', '.join(line.keys)} ORDER BY {SLICE})"
+    )
 
 
 def _slice_outcomes(times: pa.Table, silence: int) -> pa.Table:

@@ -129,11 +129,6 @@ class Timeline:
             line = line._sliced(hot_keys, distinct=distinct, version=version)
         return line._without_repeats(version) if distinct or version else line
 
-    @property
-    def position(self) -> str:
-        """An expression that sorts like the rows of a key."""
-        return self.order[0] if len(self.order) == 1 else f"struct({', '.join(self.order)})"
-
     @property
     def hot_rows(self) -> DataFrame:
         """The rows of the sliced keys."""
@@ -143,6 +138,10 @@ class Timeline:
     def _groups(self) -> tuple[str, ...]:
         return (*self.keys, SLICE) if self.is_sliced else self.keys
 
+    @property
+    def _position(self) -> str:
+        return f"struct({', '.join(self.order)})"
+
     @property
     def _window(self) -> str:
         return f"PARTITION BY {', '.join(self._groups)} ORDER BY {', '.join(self.order)}"
@@ -180,7 +179,7 @@ class Timeline:
     def summarize(self, **scans: Scan) -> DataFrame:
         """One row per slice of a hot key, with what each scan passes on to the other slices."""
         summaries = {
-            name: scan.summary.format(value=scan.value, within=f"_within_{name}", position=self.position)
+            name: scan.summary.format(value=scan.value, within=f"_within_{name}", position=self._position)
             for name, scan in scans.items()
         }
         return aggregate(self._scanned_within(self.hot_rows, scans), self._groups, **summaries)
@@ -218,7 +217,7 @@ class Timeline:
 
     def _without_repeats(self, version: str | None) -> "Timeline":
         window = f"{self._window}, {version}" if version else self._window
-        marked = derive(self.rows, _repeated=f"lead({self.position}) OVER ({window}) = {self.position}")
+        marked = derive(self.rows, _repeated=f"lead({self._position}) OVER ({window}) = {self._position}")
         # Slices hold no repeats. Saying so lets Spark leave this window out of the slice summaries.
         kept = f"{SLICE} > 0 OR _repeated IS NOT TRUE" if self.is_sliced else "_repeated IS NOT TRUE"
         return self.with_rows(marked.where(kept).drop("_repeated"))

@@ -37,7 +37,10 @@ def over_time(vital_points: DataFrame, seconds: int = 300) -> DataFrame:
     span = seconds * SECOND
     width = _SPANS_PER_BUCKET * span
     points = project(
-        current_points(vital_points), *POINT_KEY, "value", micros="unix_micros(ts)", home=f"micros - pmod(micros, {width})"
+        current_points(vital_points),
+        *POINT_KEY, "value",
+        micros="unix_micros(ts)",
+        home=f"micros - pmod(micros, {width})",
     )
     lent = f"IF(micros + {span} >= home + {width}, array(home, home + {width}), array(home))"
     ordered = f"PARTITION BY {', '.join(SERIES)}, bucket ORDER BY micros"

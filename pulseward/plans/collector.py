@@ -7,7 +7,7 @@ from pulseward.functions.json_text import json_line
 from pulseward.functions.sql import struct
 from pulseward.functions.times import iso_text
 from pulseward.operators import documents, messages, wire
-from pulseward.plans.runs import Action, concurrently, run_number
+from pulseward.plans.runs import concurrently, run_number
 from pulseward.relational import derive, project, stack
 from pulseward.sources.outputs import BATCH, Feed
 from pulseward.sources.scratch import materialize, scratch_scope
@@ -15,39 +15,44 @@ from pulseward.sources.tables import read_parquet
 
 
 class CollectorOutputs:
-    """The record topic and the dead-letter topic.
+    """The record topic and the dead-letter topic, as two folders of every batch.
 
-    Beside the columns of ``schemas.TOPIC``, entries carry headers that tell where they came from and
-    how they were judged, so that they can be traced without parsing the documents.
+    One write fills both, so they are always complete together. Beside the columns of ``schemas.TOPIC``,
+    entries carry headers that tell where they came from and how they were judged, so that they can be
+    traced without parsing the documents.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.records = Feed(spark, f"{root}/{messages.RECORD_TOPIC}")
-        self.dead_letters = Feed(spark, f"{root}/{messages.DEAD_LETTER_TOPIC}")
+        self.topics = Feed(spark, f"{root}/routed", partition_by=["topic"])
 
-    def writes(self, routed: DataFrame, identity: tuple[str, ...], batch: int) -> list[Action]:
-        """Compute the entries of ``messages.route`` rows; the writes send each to exactly one topic."""
+    def write(self, routed: DataFrame, identity: tuple[str, ...], batch: int) -> None:
+        """Send each row of ``messages.route`` to its topic."""
         unparsed = struct(rawPayload="payload", dlqReason="dlq_reason", routedAt=iso_text("received_at"))
         failed = documents.record_document(times_as_sent=True, dlqReason="dlq_reason")
         entries = project(
             routed,
-            *identity, "topic", "msg_key", "published_at", "outcome", "dlq_reason", "message_id", "trace_id", "event_ts",
-            "processing.validation_status", "processing.data_quality.signal_quality", "processing.latency_ms",
+            *identity, "topic", "msg_key", "published_at", "outcome", "dlq_reason", "message_id", "trace_id",
+            "event_ts", "processing.validation_status", "processing.latency_ms",
+            signal_quality="processing.data_quality.signal_quality",
             observation_count="array_size(observations)",
             entry_id=identity[0] if len(identity) == 1 else f"xxhash64({', '.join(identity)})",
             msg_value=f"""CASE WHEN verdict <> 'ok' THEN {json_line(unparsed)}
                                WHEN dlq_reason IS NOT NULL THEN {json_line(failed)}
                                ELSE {json_line(documents.record_document(times_as_sent=True))} END""",
         )
-        stored = materialize(entries, "routed")
-        return [
-            lambda: self.records.write(stored.where("dlq_reason IS NULL"), batch),
-            lambda: self.dead_letters.write(stored.where("dlq_reason IS NOT NULL"), batch),
-        ]
+        self.topics.write(entries, batch)
 
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """The entries of both topics."""
-        return stack(self.records.read(batches), self.dead_letters.read(batches)).drop(BATCH)
+    def records(self) -> DataFrame:
+        """The entries of the record topic."""
+        return self.topics.read().where(f"topic = '{messages.RECORD_TOPIC}'")
+
+    def dead_letters(self) -> DataFrame:
+        """The entries of the dead-letter topic."""
+        return self.topics.read().where(f"topic = '{messages.DEAD_LETTER_TOPIC}'")
+
+    def record_location(self) -> str:
+        """The path pattern under which another job follows the record topic."""
+        return f"{self.topics.path}/{BATCH}=*/topic={messages.RECORD_TOPIC}"
 
 
 def collect_capture(spark: SparkSession, chunks: str, output: str) -> DataFrame:
@@ -59,10 +64,10 @@ def collect_capture(spark: SparkSession, chunks: str, output: str) -> DataFrame:
         decoded = wire.decode_frames(read_parquet(spark, chunks, schemas.TCP_CHUNKS))
         frames = materialize(derive(decoded, raw="IF(payload IS NULL, raw, NULL)"), "frames")
         routed = messages.route(wire.after_login(frames), identity)
-        readable = derive(routed, payload="coalesce(payload, make_valid_utf8(string(raw)))")
-        concurrently(spark, *outputs.writes(readable, identity, run))
+        outputs.write(derive(routed, payload="coalesce(payload, make_valid_utf8(string(raw)))"), identity, run)
     return project(
-        outputs.read([run]), *identity, "published_at AS received_at", "msg_key", "outcome", "topic", "observation_count"
+        outputs.topics.read_batch(run),
+        *identity, "published_at AS received_at", "msg_key", "outcome", "topic", "observation_count",
     )
 
 
@@ -95,7 +100,9 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, output: str) ->
         )
         concurrently(spark, lambda: recovered.write(released, run), lambda: parked.write(again, run))
     fates = stack(
-        project(recovered.read_batch(run), "letter_id", "patient.patient_id", "outcome", "true AS recovered", "retries"),
+        project(
+            recovered.read_batch(run), "letter_id", "patient.patient_id", "outcome", "true AS recovered", "retries"
+        ),
         project(parked.read_batch(run), "letter_id", "patient_id", "outcome", "false AS recovered", "retries"),
     )
     return fates.withColumnRenamed("retries", "retry_count")

@@ -7,28 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward import schemas
 from pulseward.operators import alerts, devices, diagnostics, documents, messages, points, records, silencing
 from pulseward.plans.runs import run_number
+from pulseward.relational import derive
 from pulseward.sources.outputs import Feed
 from pulseward.sources.scratch import scratch_scope
 from pulseward.sources.tables import read_parquet
 from pulseward.vocabulary import UNKNOWN
 
 
-def read_topic(spark: SparkSession, topic: str, quarantine: str) -> DataFrame:
-    """Read the record topic, and write its malformed entries, as they came, to ``quarantine``."""
-    entries = read_parquet(spark, topic, schemas.TOPIC)
-    read = records.read_entries(entries)
-    _publish(read.where("read_state = 'malformed'").select(entries.columns), topic, quarantine)
-    return read
+def archive_topic(spark: SparkSession, topic: str, output: str) -> DataFrame:
+    """Read the record topic into one folder per ``read_state``.
+
+    The ``ok`` folder is an archive of typed records; the ``malformed`` one quarantines the raw text.
+    """
+    read = records.read_entries(read_parquet(spark, topic, schemas.TOPIC))
+    kept = derive(read, msg_value="IF(read_state = 'malformed', msg_value, NULL)")
+    return Feed(spark, output, partition_by=["read_state"]).publish(kept, run_number(spark, output, [topic]))
 
 
 def export_records(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Write each archived record once, as a JSON line with its key and its topic document."""
-    distinct = records.once(read_parquet(spark, archive, schemas.VITAL_RECORDS))
     entries = documents.entries(
-        distinct, documents.record_document(), key=records.PATIENT_ID, ts="published_at", entry_id="xxhash64(message_id)"
+        records.once(read_parquet(spark, archive, schemas.VITAL_RECORDS)),
+        documents.record_document(),
+        key=records.PATIENT_ID,
+        ts="published_at",
+        entry_id="xxhash64(message_id)",
     )
-    written = _publish_lines(entries, archive, output)
-    return documents.read(written, schemas.RECORD_DOCUMENT)
+    return documents.read(_publish_lines(entries, archive, output), schemas.RECORD_DOCUMENT)
 
 
 def export_alerts(spark: SparkSession, alert_events: str, output: str) -> DataFrame:

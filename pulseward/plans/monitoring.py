@@ -16,6 +16,7 @@ from pulseward.sources.scratch import materialize, scratch_scope
 from pulseward.sources.tables import read_parquet
 from pulseward.vocabulary import VITAL_COLUMNS
 
+# The names of the topics that downstream diagnosis systems read.
 DIAGNOSTIC_TOPIC = "ai.diagnostic.input"
 ALERT_TOPIC = "ai.alerts"
 
@@ -50,7 +51,9 @@ class MonitoringOutputs:
             lambda: self.write_diagnostics(assessed, batch, later),
             lambda: self.vital_points.write(series(points.reading_points(assessed, later)), batch),
             lambda: self.mews_points.write(scores(), batch),
-            lambda: self.wide_vitals.upsert(self._dated(wide.vitals_cells(assessed, later), key_time("row_key")), batch),
+            lambda: self.wide_vitals.upsert(
+                self._dated(wide.vitals_cells(assessed, later), key_time("row_key")), batch
+            ),
         ]
 
     def alert_writes(self, sent: DataFrame, batch: int, later: str) -> list[Action]:
@@ -122,7 +125,7 @@ def devices_to_alerts(spark: SparkSession, frames: str, output: str) -> DataFram
                 lambda: monitored.write_diagnostics(assessed, run, "frame_id"),
             )
 
-        concurrently(spark, monitor, lambda: concurrently(spark, *collected.writes(routed, ("frame_id",), run)))
+        concurrently(spark, monitor, lambda: collected.write(routed, ("frame_id",), run))
     return sent_alerts.read_batch(run)
 
 

@@ -83,7 +83,9 @@ def migrate_wide_keys(spark: SparkSession, wide_rows: str, output: str) -> DataF
     migrated, quarantine = Feed(spark, f"{output}/migrated"), Feed(spark, f"{output}/quarantine")
     run = run_number(spark, output, [wide_rows])
     concurrently(
-        spark, lambda: migrated.write(wide.migrate_keys(rows), run), lambda: quarantine.write(wide.malformed_rows(rows), run)
+        spark,
+        lambda: migrated.write(wide.migrate_keys(rows), run),
+        lambda: quarantine.write(wide.malformed_rows(rows), run),
     )
     return migrated.read_batch(run)
 
@@ -121,7 +123,9 @@ def apply_retention(spark: SparkSession, data_dir: str, output: str, as_of: date
 
 def _by_day(point_rows: DataFrame, *, from_record: bool) -> DataFrame:
     """Rebalancing gathers each day into few files, and splits a day that is too large for one task."""
-    dated = project(point_rows, *points.POINT_KEY, "unit", "value", from_record=str(from_record), point_date=utc_date("ts"))
+    dated = project(
+        point_rows, *points.POINT_KEY, "unit", "value", from_record=str(from_record), point_date=utc_date("ts")
+    )
     return dated.hint("rebalance", "point_date")
 
 

@@ -16,7 +16,9 @@ from pulseward.streaming.monitoring import AlertReminders
 
 def alert_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that are sent, at most one per patient and type in 30 seconds, and how many each hides."""
-    raised = project(read_table(spark, data_dir, "alert_events"), "alert_id", "patient_id", "alert_type", "ts", "severity")
+    raised = project(
+        read_table(spark, data_dir, "alert_events"), "alert_id", "patient_id", "alert_type", "ts", "severity"
+    )
     return silencing.with_suppressed_counts(raised)
 
 
@@ -50,9 +52,13 @@ def alert_store_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_alert_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarm load per ward, day and alert type, before and after silencing."""
-    return alert_review.ward_burden(read_table(spark, data_dir, "alert_events"), read_table(spark, data_dir, "patients"))
+    return alert_review.ward_burden(
+        read_table(spark, data_dir, "alert_events"), read_table(spark, data_dir, "patients")
+    )
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate and oxygen saturation in the hour before each urgent alert."""
-    return alert_review.urgent_context(read_table(spark, data_dir, "alert_events"), read_table(spark, data_dir, "vital_points"))
+    return alert_review.urgent_context(
+        read_table(spark, data_dir, "alert_events"), read_table(spark, data_dir, "vital_points")
+    )

@@ -7,7 +7,8 @@ _ALERTS = "SELECT DISTINCT ON (alert_id) * FROM alert_events"
 MARKED_ALERTS = with_sent(_ALERTS, "patient_id, alert_type", "ts", "alert_id")
 
 ALERT_SILENCE = f"""
-SELECT alert_id, patient_id, alert_type, ts, severity, count(*) OVER (PARTITION BY group_no, last_sent) - 1 AS suppressed
+SELECT alert_id, patient_id, alert_type, ts, severity,
+    count(*) OVER (PARTITION BY group_no, last_sent) - 1 AS suppressed
 FROM ({MARKED_ALERTS}) QUALIFY sent"""
 
 ALERT_RENOTIFY_STREAM = f"""

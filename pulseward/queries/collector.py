@@ -30,7 +30,9 @@ def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         "observation_count": "size(observations)",
     }
     parsed = messages.parse(read_table(spark, data_dir, "device_frames"))
-    return project(parsed, "frame_id", "verdict", **{name: f"IF(verdict = 'ok', {field}, NULL)" for name, field in fields.items()})
+    return project(
+        parsed, "frame_id", "verdict", **{name: f"IF(verdict = 'ok', {field}, NULL)" for name, field in fields.items()}
+    )
 
 
 def observations_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def _parsed(frames: str) -> str:
         FROM (
             SELECT *, json_extract(doc, '$.observations[*]') AS items
             FROM (
-                SELECT *, CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN TRY_CAST(payload AS JSON) END AS doc
+                SELECT *, CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT'
+                    THEN TRY_CAST(payload AS JSON) END AS doc
                 FROM ({frames}))))"""
 
 
@@ -34,7 +35,8 @@ def _observations(frames: str) -> str:
             CASE WHEN lower(o ->> 'unit') IN ('bpm', 'beats/min', 'beats per minute', 'breaths/min') THEN '/min'
                  WHEN lower(o ->> 'unit') = 'celsius' THEN '°C' ELSE coalesce(o ->> 'unit', '') END AS unit
         FROM (
-            SELECT frame_id, patient_id, unnest(items) AS o, unnest(numbers) AS value, generate_subscripts(items, 1) AS place
+            SELECT frame_id, patient_id, unnest(items) AS o, unnest(numbers) AS value,
+                generate_subscripts(items, 1) AS place
             FROM ({_parsed(frames)}) WHERE verdict = 'ok'))
     LEFT JOIN ({PARAMETERS}) USING (loinc_code)"""
 
@@ -45,10 +47,12 @@ def _judged(frames: str) -> str:
 
     return f"""
     SELECT *, coalesce(doc ->> 'timestamp', '') AS sent_text,
-        CASE WHEN sent_text = '' THEN date_trunc('millisecond', received_at) ELSE {instant("sent_text")} END AS event_ts,
+        CASE WHEN sent_text = '' THEN date_trunc('millisecond', received_at)
+            ELSE {instant("sent_text")} END AS event_ts,
         CAST(CASE WHEN event_ts IS NULL OR len(items) = 0 THEN 0
             ELSE greatest(epoch_us(received_at) // 1000 - epoch_us(event_ts) // 1000, 0) END AS DOUBLE) AS latency_ms,
-        CASE WHEN verdict <> 'ok' THEN verdict WHEN broken THEN 'failed' WHEN lost THEN 'warning' ELSE 'passed' END AS outcome,
+        CASE WHEN verdict <> 'ok' THEN verdict WHEN broken THEN 'failed' WHEN lost THEN 'warning'
+            ELSE 'passed' END AS outcome,
         coalesce(has_zero, false) AS poor,
         CASE WHEN poor THEN 'poor' ELSE 'good' END AS signal_quality,
         CASE WHEN verdict <> 'ok' THEN verdict WHEN broken THEN 'validation_failed' END AS dlq_reason,
@@ -68,21 +72,24 @@ MESSAGE_PARSE = f"""
 WITH parsed AS ({_parsed(_FRAMES)})
 SELECT frame_id, p.verdict, ok.device_id, ok.device_type, ok.patient_id, device_model, observation_count
 FROM parsed p LEFT JOIN (
-    SELECT *, coalesce(doc ->> 'deviceModel', 'Simulator-v1.0') AS device_model, CAST(len(items) AS INTEGER) AS observation_count
+    SELECT *, coalesce(doc ->> 'deviceModel', 'Simulator-v1.0') AS device_model,
+        CAST(len(items) AS INTEGER) AS observation_count
     FROM parsed WHERE verdict = 'ok') ok USING (frame_id)"""
 
 OBSERVATIONS_LONG = f"""
 SELECT frame_id, obs_no, patient_id, loinc_code, parameter, display_name, value, unit FROM ({_observations(_FRAMES)})"""
 
 NORMALIZE_TIMESTAMPS = f"""
-SELECT frame_id, CASE WHEN sent_text = '' THEN 'defaulted' WHEN event_ts IS NULL THEN 'unparsed' ELSE 'parsed' END AS ts_state,
+SELECT frame_id, CASE WHEN sent_text = '' THEN 'defaulted' WHEN event_ts IS NULL THEN 'unparsed'
+    ELSE 'parsed' END AS ts_state,
     event_ts, CASE WHEN event_ts IS NULL OR sent_text LIKE '%Z' THEN sent_text ELSE {iso("event_ts")} END AS normalized,
     latency_ms
 FROM ({JUDGED_FRAMES}) WHERE verdict = 'ok'"""
 
 VALIDATION_FINDINGS = f"""
 WITH observed AS ({_observations(_FRAMES)})
-SELECT frame_id, -1 AS obs_no, verdict AS finding, 'failed' AS severity, NULL AS patient_id, NULL AS loinc_code, NULL AS value
+SELECT frame_id, -1 AS obs_no, verdict AS finding, 'failed' AS severity, NULL AS patient_id, NULL AS loinc_code,
+    NULL AS value
 FROM ({_parsed(_FRAMES)}) WHERE verdict <> 'ok'
 UNION ALL
 SELECT frame_id, obs_no, 'out_of_range', 'failed', patient_id, loinc_code, value
@@ -109,7 +116,8 @@ SEQUENCE_GAPS = f"""
 WITH numbered AS MATERIALIZED (
     SELECT conn_id, received_at, frame_id, TRY_CAST(doc ->> 'sequence' AS BIGINT) AS n
     FROM ({_parsed(_FRAMES)})
-    WHERE verdict = 'ok' AND json_type(doc, '$.sequence') IN ('BIGINT', 'UBIGINT') AND n BETWEEN 0 AND 4611686018427387904)
+    WHERE verdict = 'ok' AND json_type(doc, '$.sequence') IN ('BIGINT', 'UBIGINT') AND n BETWEEN 0
+        AND 4611686018427387904)
 SELECT conn_id, count(*) AS messages, min(n) AS first_sequence, max(n) AS last_sequence,
     count(*) - count(DISTINCT n) AS resent, max(n) - min(n) + 1 - count(DISTINCT n) AS missing,
     count(*) FILTER (EXISTS (

@@ -12,9 +12,11 @@ def _board(interval: str) -> str:
     SELECT *, coalesce(newest_score, 0) AS total_score, coalesce(newest_level, 'STABLE') AS risk_level
     FROM (
         SELECT patient_id, arg_max(total_score, ts) AS newest_score, arg_max(risk_level, ts) AS newest_level,
-            max(ts) AS last_update, list(strftime({utc("ts")}, '%H:%M:%S=') || total_score ORDER BY ts DESC)[1:10] AS steps
+            max(ts) AS last_update, list(strftime({utc("ts")}, '%H:%M:%S=') || total_score ORDER BY ts DESC)[1:10]
+            AS steps
         FROM ({SCORES}) WHERE {shown} GROUP BY patient_id)
-    FULL JOIN (SELECT patient_id, {_LATEST_VALUES} FROM ({POINTS}) WHERE {shown} GROUP BY patient_id) USING (patient_id)"""
+    FULL JOIN (SELECT patient_id, {_LATEST_VALUES} FROM ({POINTS}) WHERE {shown} GROUP BY patient_id)
+        USING (patient_id)"""
 
 
 LATEST_VITALS = f"""
@@ -69,7 +71,8 @@ count(*) FILTER (risk_level = 'EMERGENCY') AS emergency"""
 WARD_SUMMARY = f"""
 WITH overview AS ({WARD_OVERVIEW})
 SELECT 'ward' AS scope, ward_id, {_LEVEL_COUNTS}
-FROM (SELECT DISTINCT ward_id FROM patients WHERE ward_id IS NOT NULL) LEFT JOIN overview USING (ward_id) GROUP BY ward_id
+FROM (SELECT DISTINCT ward_id FROM patients WHERE ward_id IS NOT NULL) LEFT JOIN overview USING (ward_id)
+GROUP BY ward_id
 UNION ALL SELECT 'unassigned', '', {_LEVEL_COUNTS} FROM overview WHERE ward_id IS NULL
 UNION ALL SELECT 'all', '', {_LEVEL_COUNTS} FROM overview"""
 

@@ -35,7 +35,9 @@ def device_activity(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
 
 def device_status_changes(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The published feed of devices going online and offline."""
-    feed = exports.export_status_changes(spark, table_path(data_dir, "device_events"), new_path(spark, "status-feed"), as_of)
+    feed = exports.export_status_changes(
+        spark, table_path(data_dir, "device_events"), new_path(spark, "status-feed"), as_of
+    )
     return project(feed, "device_id", "change_no", "new_status", "cause", "changed_at")
 
 

@@ -40,10 +40,12 @@ GROUP BY 1"""
 
 DEVICE_ACTIVITY = f"""{_EVENTS}
 SELECT device_id, patient AS patient_id, ts AS connected_at, last_activity_at,
-    (epoch_us({NOW}) - epoch_us(last_activity_at)) // 1000 AS silent_ms, last_activity_at < {NOW} - INTERVAL 30 SECOND AS idle
+    (epoch_us({NOW}) - epoch_us(last_activity_at)) // 1000 AS silent_ms,
+    last_activity_at < {NOW} - INTERVAL 30 SECOND AS idle
 FROM (SELECT * FROM controls WHERE ts <= {NOW} QUALIFY n = max(n) OVER (PARTITION BY device_id))
 JOIN (
-    SELECT device_id, max(ts) AS last_activity_at FROM events WHERE ts <= {NOW} AND event_kind <> 'disconnect' GROUP BY ALL
+    SELECT device_id, max(ts) AS last_activity_at FROM events WHERE ts <= {NOW} AND event_kind <> 'disconnect'
+    GROUP BY ALL
 ) USING (device_id)
 WHERE event_kind = 'auth'"""
 
@@ -51,7 +53,8 @@ DEVICE_STATUS_CHANGES = f"""{_EVENTS}
 SELECT device_id, row_number() OVER (PARTITION BY device_id ORDER BY step) AS change_no, new_status, cause, changed_at
 FROM (
     SELECT * FROM (
-        SELECT device_id, 2 * n AS step, CASE WHEN event_kind = 'disconnect' THEN 'offline' ELSE 'online' END AS new_status,
+        SELECT device_id, 2 * n AS step, CASE WHEN event_kind = 'disconnect' THEN 'offline'
+            ELSE 'online' END AS new_status,
             event_kind AS cause, ts AS changed_at
         FROM events
         UNION ALL
@@ -94,7 +97,8 @@ FROM (
 # Every single check of every silence is listed, and then counted.
 DEVICE_HEALTH_STREAM_JOB = f"""{_EVENTS},
 checks AS (
-    SELECT *, to_timestamp(10 * unnest(range(epoch_us(ts) // 10000000, epoch_us(least(next_ts, {NOW})) // 10000000 + 1))) AS check_ts
+    SELECT *, to_timestamp(10 * unnest(range(epoch_us(ts) // 10000000,
+        epoch_us(least(next_ts, {NOW})) // 10000000 + 1))) AS check_ts
     FROM (SELECT *, lead(ts) OVER (PARTITION BY device_id ORDER BY n) AS next_ts FROM events))
 SELECT k.device_id, k.ts AS last_activity_ts, c.patient_id, min(check_ts) AS first_warning_ts,
     max(check_ts) AS last_warning_ts, count(*) AS warnings
@@ -105,6 +109,7 @@ GROUP BY k.device_id, k.ts, c.patient_id, c.event_kind HAVING bool_and(c.event_k
 SIGNAL_LOSS_STREAM = f"""{_EVENTS}
 SELECT event_id, device_id, device_type, patient_id, ts + to_milliseconds(2 * CAST(period_ms AS BIGINT)) AS alert_ts,
     next_event_ts, 'WARNING' AS severity
-FROM (SELECT *, lead(ts) OVER (PARTITION BY device_id ORDER BY n) AS next_event_ts FROM events WHERE event_kind <> 'auth')
+FROM (SELECT *, lead(ts) OVER (PARTITION BY device_id ORDER BY n) AS next_event_ts FROM events
+WHERE event_kind <> 'auth')
 JOIN device_types USING (device_type)
 WHERE event_kind = 'vitals' AND (next_event_ts > alert_ts OR next_event_ts IS NULL AND alert_ts < {NOW})"""

@@ -101,5 +101,6 @@ def device_to_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the raw device messages, and give the alerts that reach staff."""
     return project(
         monitoring.devices_to_alerts(spark, table_path(data_dir, "device_frames"), new_path(spark, "end-to-end")),
-        "frame_id", "patient_id", "ts AS event_ts", "alert_type", "severity", "mews_score", "trigger_param", "trigger_value",
+        "frame_id", "patient_id", "ts AS event_ts", "alert_type", "severity",
+        "mews_score", "trigger_param", "trigger_value",
     )

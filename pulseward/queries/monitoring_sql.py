@@ -12,7 +12,8 @@ def _monitored(records: str, order: str) -> str:
     WITH records AS MATERIALIZED ({records}),
     tracked AS MATERIALIZED ({with_baseline(readings_of("FROM records", "message_id"), order)}),
     anomalies AS (
-        SELECT *, CAST(row_number() OVER (PARTITION BY message_id ORDER BY report_no, anomaly_type DESC) AS INTEGER) AS anomaly_no
+        SELECT *, CAST(row_number() OVER (PARTITION BY message_id ORDER BY report_no, anomaly_type DESC) AS INTEGER)
+            AS anomaly_no
         FROM (
             SELECT *, 'rapid_change' AS anomaly_type, 'WARNING' AS severity FROM tracked WHERE trend = 'rapid_change'
             UNION ALL SELECT *, 'baseline_deviation', 'CRITICAL' FROM tracked WHERE deviates)),
@@ -110,7 +111,8 @@ MONITORING_BACKFILL_JOB = f"""{_ARCHIVE}
 SELECT r.patient_id, CAST({utc("r.event_ts")} AS DATE) AS event_date, count(*) AS records,
     CAST(coalesce(sum(own_readings), 0) AS BIGINT) AS readings,
     count(DISTINCT date_trunc('second', r.event_ts)) AS wide_row_count, max(r.total_score) AS max_score,
-    CAST(sum(r.anomaly_count) AS BIGINT) AS anomalies, count(sent) AS alerts_raised, count(*) FILTER (sent) AS alerts_sent
+    CAST(sum(r.anomaly_count) AS BIGINT) AS anomalies, count(sent) AS alerts_raised,
+    count(*) FILTER (sent) AS alerts_sent
 FROM risks r
 LEFT JOIN (SELECT message_id, count(*) AS own_readings FROM tracked GROUP BY ALL) USING (message_id)
 LEFT JOIN ({with_sent("FROM candidates", "patient_id, alert_type", "event_ts", "message_id")}) USING (message_id)

@@ -13,7 +13,7 @@ from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge
 
 def record_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each topic entry reads. Malformed entries are set aside with their text."""
-    entries = exports.read_topic(spark, table_path(data_dir, "record_topic"), new_path(spark, "quarantine"))
+    entries = exports.archive_topic(spark, table_path(data_dir, "record_topic"), new_path(spark, "topic-archive"))
     return project(
         records.with_patient_and_time(entries),
         "entry_id", "read_state", "message_id", "trace_id",

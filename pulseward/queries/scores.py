@@ -29,7 +29,8 @@ def active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     fused = fusion.carry_forward(line.with_rows(fusion.with_origins(line.rows)), *fusion.ORIGIN_COLUMNS)
     return project(
         fusion.describe_origins(fused.rows),
-        *_RECORD, "array_join(device_ids, ',') AS active_devices", "size(device_ids) AS device_count", "oldest_value_ts",
+        *_RECORD, "array_join(device_ids, ',') AS active_devices",
+        "size(device_ids) AS device_count", "oldest_value_ts",
     )
 
 
@@ -59,7 +60,8 @@ def snapshot_previous_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's score beside the one that its patient had just before."""
     return project(
         scoring.with_previous_score(_timeline(spark, data_dir)),
-        "message_id", "patient_id", "total_score", "risk_level", "previous_message_id", "previous_score", "previous_level",
+        "message_id", "patient_id", "total_score", "risk_level",
+        "previous_message_id", "previous_score", "previous_level",
     )
 
 

@@ -13,12 +13,14 @@ _SUPPLIERS = each_vital(
 )
 
 FUSE_LATEST = f"""
-SELECT * FROM (SELECT message_id, patient_id, event_ts, {_CARRIED} FROM ({SNAPSHOTS}) WINDOW so_far AS ({IN_EVENT_ORDER}))
+SELECT * FROM (SELECT message_id, patient_id, event_ts, {_CARRIED} FROM ({SNAPSHOTS})
+    WINDOW so_far AS ({IN_EVENT_ORDER}))
 WHERE {_READY}"""
 
 ACTIVE_DEVICES = f"""
 SELECT message_id, patient_id, event_ts, coalesce(array_to_string(ids, ','), '') AS active_devices,
-    CAST(len(ids) AS INTEGER) AS device_count, list_min(list_transform(suppliers, lambda s: s.event_ts)) AS oldest_value_ts
+    CAST(len(ids) AS INTEGER) AS device_count,
+    list_min(list_transform(suppliers, lambda s: s.event_ts)) AS oldest_value_ts
 FROM (
     SELECT *, list_sort(list_distinct(list_transform(suppliers, lambda s: s.device_id))) AS ids
     FROM (SELECT *, [{_SUPPLIERS}] AS suppliers FROM ({SNAPSHOTS}) WINDOW so_far AS ({IN_EVENT_ORDER})))"""
@@ -37,7 +39,8 @@ FROM (SELECT *, to_timestamp(epoch_us(event_ts) // 2000000 * 2) AS window_start
 GROUP BY patient_id, window_start"""
 
 MEWS_PER_RECORD = f"""
-SELECT message_id, patient_id, event_ts, hr_score, sbp_score, rr_score, temp_score, 0 AS avpu_score, total_score, risk_level
+SELECT message_id, patient_id, event_ts, hr_score, sbp_score, rr_score, temp_score, 0 AS avpu_score, total_score,
+    risk_level
 FROM ({scored(SNAPSHOTS)})"""
 
 MEWS_FUSED = f"""

@@ -54,7 +54,9 @@ def vitals_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each parameter per ward."""
-    return summaries.ward_quantiles(read_table(spark, data_dir, "vital_points"), read_table(spark, data_dir, "patients"))
+    return summaries.ward_quantiles(
+        read_table(spark, data_dir, "vital_points"), read_table(spark, data_dir, "patients")
+    )
 
 
 def risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

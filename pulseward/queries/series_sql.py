@@ -10,11 +10,13 @@ FROM ({with_trend(POINTS, "ts")})"""
 TREND_FIVE_MINUTES = f"""
 SELECT patient_id, parameter, ts, value, window_points, start_ts,
     CASE WHEN a > 0 THEN ((value - a) / a) * 100 ELSE 0 END AS change_pct,
-    CASE WHEN ts = start_ts THEN 0 ELSE (value - a) / ((epoch_us(ts) - epoch_us(start_ts)) / 6e7) END AS change_per_minute,
+    CASE WHEN ts = start_ts THEN 0 ELSE (value - a) / ((epoch_us(ts) - epoch_us(start_ts)) / 6e7) END
+        AS change_per_minute,
     change_pct NOT BETWEEN -15 AND 15 AS abnormal
 FROM (
     SELECT *, count(*) OVER span AS window_points, min(ts) OVER span AS start_ts, first_value(value) OVER span AS a
-    FROM ({POINTS}) WINDOW span AS (PARTITION BY patient_id, parameter ORDER BY epoch_us(ts) RANGE 300000000 PRECEDING))"""
+    FROM ({POINTS}) WINDOW span AS (PARTITION BY patient_id,
+    parameter ORDER BY epoch_us(ts) RANGE 300000000 PRECEDING))"""
 
 BASELINE_ROUNDED = f"""
 SELECT patient_id, parameter, ts, value, sample_count, baseline_mean, baseline_stddev, deviates
@@ -44,7 +46,8 @@ WITH RECURSIVE passes(patient_id, parameter, points, rounds, remaining) AS (
         SELECT *, list_filter(remaining, lambda x: abs(x - mean) - 3 * stddev <= 0.000001) AS inliers
         FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS stddev FROM passes))
     WHERE len(remaining) > 5 AND stddev - 0.5 > 0.000001 AND len(inliers) < len(remaining))
-SELECT patient_id, parameter, len(remaining) AS kept, points - kept AS removed, rounds, list_avg(remaining) AS baseline_mean,
+SELECT patient_id, parameter, len(remaining) AS kept, points - kept AS removed, rounds,
+    list_avg(remaining) AS baseline_mean,
     CASE WHEN list_stddev_pop(remaining) < 0.000001 THEN 0 ELSE list_stddev_pop(remaining) END AS baseline_stddev
 FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY patient_id, parameter)"""
 

@@ -36,8 +36,10 @@ SELECT *, regexp_extract(row_key, '(?s)^(.*)_', 1) AS patient_id,
 FROM wide_rows"""
 
 VITAL_POINTS_UPSERT = f"""
-SELECT patient_id, parameter, CAST({utc("ts")} AS DATE) AS point_date, count(*) AS points, count(message_id) AS new_points,
-    sum(value) AS value_sum, max(ts) AS last_ts, last(value ORDER BY ts) AS latest_value, last(unit ORDER BY ts) AS latest_unit
+SELECT patient_id, parameter, CAST({utc("ts")} AS DATE) AS point_date, count(*) AS points,
+    count(message_id) AS new_points,
+    sum(value) AS value_sum, max(ts) AS last_ts, last(value ORDER BY ts) AS latest_value,
+    last(unit ORDER BY ts) AS latest_unit
 FROM (
     SELECT * FROM (
         SELECT patient_id, parameter, ts, unit, value, NULL AS message_id FROM ({POINTS})
@@ -53,7 +55,8 @@ FROM vital_points WHERE isfinite(value)
 UNION ALL
 SELECT 'mews', write_id,
     concat('mews', {_tag("patientId", "patient_id")}, {_tag("riskLevel", "risk_level")},
-           ' totalScore=', coalesce(total_score, 0), 'i', ',heartRate=' || hr_score || 'i', ',sysBP=' || sbp_score || 'i',
+           ' totalScore=', coalesce(total_score, 0), 'i', ',heartRate=' || hr_score || 'i',
+           ',sysBP=' || sbp_score || 'i',
            ',respiratoryRate=' || rr_score || 'i', ',temperature=' || temp_score || 'i', ',avpu=' || avpu_score || 'i',
            ' ', epoch_ns(ts))
 FROM mews_points"""
@@ -87,17 +90,21 @@ FROM (
         coalesce(suggested_action, '') AS a_suggested_action, {iso("ts")} AS a_timestamp, trace_id AS a_trace_id,
         trigger_param AS a_trigger_param,
         CASE WHEN isfinite(trigger_value) THEN CAST(trigger_value AS VARCHAR) END AS a_trigger_value,
-        CASE WHEN vital_snapshot IS NOT NULL THEN '{{' || concat_ws(',', {_SNAPSHOT_PAIRS}) || '}}' END AS a_vital_snapshot
+        CASE WHEN vital_snapshot IS NOT NULL THEN '{{' || concat_ws(',', {_SNAPSHOT_PAIRS}) || '}}' END
+            AS a_vital_snapshot
     FROM ({MARKED_ALERTS}) WHERE sent)
 GROUP BY row_key"""
 
 WIDE_ALERTS_PREVIEW = f"""
-SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS scan_no, split_part(row_key, '_', 1) AS key_prefix,
-    a_type AS alert_type, a_severity AS severity, CAST(a_mews_score AS INTEGER) AS mews_score, a_description AS description
+SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS scan_no,
+    split_part(row_key, '_', 1) AS key_prefix,
+    a_type AS alert_type, a_severity AS severity, CAST(a_mews_score AS INTEGER) AS mews_score,
+    a_description AS description
 FROM ({WIDE_ALERTS_UPSERT}) QUALIFY scan_no <= 20"""
 
 WIDE_LATEST_SCAN = f"""
-SELECT row_key, patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY row_ts DESC, row_key) AS INTEGER) AS recency,
+SELECT row_key, patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY row_ts DESC, row_key) AS INTEGER)
+    AS recency,
     row_ts, {each_vital("{column}")}, total_score, risk_level
 FROM ({_DECODED}) WHERE row_ts IS NOT NULL QUALIFY recency <= 5"""
 
@@ -108,7 +115,8 @@ FROM ({_DECODED})
 WHERE row_ts > {NOW} - INTERVAL 1 HOUR AND row_ts <= {NOW} AND coalesce({each_vital("v_{column}")}) IS NOT NULL"""
 
 WIDE_PREVIEW_SCAN = f"""
-SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS scan_no, split_part(row_key, '_', 1) AS key_prefix,
+SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS scan_no,
+    split_part(row_key, '_', 1) AS key_prefix,
     {each_vital("floor({column} * 10 + 0.5e0) / 10 AS {column}")}, total_score, risk_level
 FROM ({_DECODED}) QUALIFY scan_no <= 50"""
 

@@ -2,8 +2,8 @@
 
 An output is a folder with one ``batch=<n>`` partition for each micro-batch or job run. A batch is
 written under a hidden name and renamed when it is complete, and a batch that exists is never
-written again. Nothing is overwritten or deleted. As with Spark's own streaming checkpoints, the
-storage must rename atomically and each output has one writer.
+written again. As with Spark's own streaming checkpoints, the storage must rename atomically and
+each output has one writer.
 """
 
 import uuid
@@ -30,6 +30,7 @@ class Feed:
         self._partition_by = list(partition_by)
         self._file_format = file_format
         self._schema: StructType | None = None
+        self._written_here: list[int] = []
 
     def batch_path(self, batch: int) -> str:
         """The folder of one batch."""
@@ -50,8 +51,14 @@ class Feed:
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         rows.write.format(self._file_format).partitionBy(self._partition_by).save(draft)
         Folder(self.spark, draft).rename(target)
+        self._written_here.append(batch)
         return True
 
+    def discard_before(self, batch: int) -> None:
+        """Delete superseded batches, but only those that this very object wrote."""
+        while self._written_here and self._written_here[0] < batch:
+            Folder(self.spark, self.batch_path(self._written_here.pop(0))).discard()
+
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch`` number."""
         reader = self.spark.read.format(self._file_format).option("basePath", self.path)
@@ -88,8 +95,8 @@ class KeyedTable:
 
     An upsert appends only the changed rows, so it costs the same however large the table is.
     Reading combines the writes of a key with the aggregate that ``merge`` gives for each column.
-    With ``merge_every``, every n-th batch holds the whole table, which bounds what a reader opens;
-    that suits state, whose size follows the number of patients or devices.
+    With ``merge_every``, every n-th batch holds the whole table, which bounds what a reader opens and
+    what a running job keeps; that suits state, whose size follows the number of patients or devices.
     """
 
     def __init__(
@@ -112,6 +119,7 @@ class KeyedTable:
         if batch and self._last_whole(batch) == batch:
             earlier = self.changes.read(range(self._last_whole(batch - 1), batch))
             rows = self.combine(stack(derive(rows, **{BATCH: f"{batch}L"}), earlier))
+            self.changes.discard_before(self._last_whole(batch - 1))
         return self.changes.write(rows, batch)
 
     def read(self) -> DataFrame:

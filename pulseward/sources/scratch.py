@@ -29,7 +29,11 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{_shared_root(spark).rstrip('/')}/pulseward/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_root(spark).rstrip('/')}/pulseward/{purpose}-{uuid.uuid4().hex}"
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(Folder(spark, path))
+    return path
 
 
 def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
@@ -37,9 +41,6 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     spark = reader or rows.sparkSession
     path = new_path(spark, purpose)
     rows.write.parquet(path)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -50,7 +51,7 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving the block, delete the tables that :func:`materialize` made inside it."""
+    """On leaving the block, delete the scratch folders that were made inside it."""
     made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:

@@ -13,6 +13,9 @@ from pulseward.sources.outputs import Feed, KeyedTable
 from pulseward.streaming.job import ClockedJob, StreamJob
 from pulseward.streaming.journal import Journal
 
+# A replaced board stays for this many batches, for readers that are still at it.
+_BOARDS_KEPT = 20
+
 
 class LiveBoard(ClockedJob):
     """Publishes the compact board of all patients, and their number per risk level, with every batch.
@@ -35,8 +38,11 @@ class LiveBoard(ClockedJob):
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         period = Period.before(self.now(), hours=self._hours)
+        for feed in (self.board, self.levels, self._newest):
+            feed.discard_before(batch - _BOARDS_KEPT)
         known = stack(rows, self._newest.read_batch(batch - 1) if batch else None)
-        pending = derive(known.where(f"ts >= {literal(period.start)}"), due=f"IF(ts >= {literal(period.end)}, ts, NULL)")
+        current = known.where(f"ts >= {literal(period.start)}")
+        pending = derive(current, due=f"IF(ts >= {literal(period.end)}, ts, NULL)")
         newest = newest_per_key(pending, [*points.SERIES, "due"], "struct(ts, write_id)").drop("due")
         board = boards.compact_board(self._newest.publish(newest, batch), period)
         return [lambda: self.board.write(board, batch), lambda: self.levels.write(boards.level_counts(board), batch)]
@@ -63,7 +69,10 @@ class PointsWithScore(StreamJob):
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         writes = self._journal.add(rows, batch)
         affected = self._journal.context(writes, batch).where("is_score OR NOT lead_in")
-        return [lambda: self.table.upsert(points.with_score_in_force(affected), batch), *self._journal.index_writes(writes, batch)]
+        return [
+            lambda: self.table.upsert(points.with_score_in_force(affected), batch),
+            *self._journal.index_writes(writes, batch),
+        ]
 
     def result(self) -> DataFrame:
         return self.table.read()

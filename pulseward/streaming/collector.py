@@ -18,11 +18,11 @@ class CollectorStream(StreamJob):
         self.outputs = CollectorOutputs(spark, output)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        return self.outputs.writes(messages.route(rows, ["frame_id"]), ("frame_id",), batch)
+        return [lambda: self.outputs.write(messages.route(rows, ["frame_id"]), ("frame_id",), batch)]
 
     def result(self) -> DataFrame:
         return project(
-            self.outputs.read(),
+            self.outputs.topics.read(),
             "frame_id", "topic", "msg_key", "dlq_reason", "validation_status", "signal_quality", "event_ts",
             "latency_ms", "message_id",
         )

@@ -78,9 +78,15 @@ class StreamJob(ABC):
         return self.prepare(*streams)
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger: object) -> StreamingQuery:
-        writer = self._source(streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = (
+            self._source(streams)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.output}/_checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(self._run_batch)
+        )
         with _state_store_defaults(self.spark):
-            return writer.option("checkpointLocation", f"{self.output}/_checkpoint").foreachBatch(self._run_batch).start()
+            return writer.start()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         started = datetime.now(UTC)

@@ -122,7 +122,9 @@ class FallbackStream(StreamJob):
         fused = self.store(carried.where("entry_id IS NOT NULL").result(), "fused")
 
         assessed = diagnostics.assess_without_history(fusion.describe_origins(fused.where(fusion.READY)))
-        scores = project(assessed, "entry_id", "patient_id", "event_ts AS ts", *VITAL_COLUMNS, "total_score", "risk_level")
+        scores = project(
+            assessed, "entry_id", "patient_id", "event_ts AS ts", *VITAL_COLUMNS, "total_score", "risk_level"
+        )
         values = project(fused, *_PATIENT, *_ARRIVAL, *VITAL_COLUMNS, *fusion.ORIGIN_COLUMNS)
         current = newest_per_key(values, _PATIENT, f"struct({', '.join(_ARRIVAL)})").drop(*_ARRIVAL)
         return [

@@ -6,7 +6,6 @@ from pulseward import schemas
 from pulseward.functions.sql import array_of, literal
 from pulseward.operators.metrics import BUDGETS_MS, elapsed_ms
 from pulseward.relational import project
-from pulseward.sources.folders import Folder
 from pulseward.sources.outputs import BATCH
 from pulseward.sources.tables import stream_parquet
 from pulseward.streaming.collector import CollectorStream
@@ -15,22 +14,23 @@ from pulseward.streaming.monitoring import MonitoringStream
 
 # Where each stage starts and ends, among the clock times that the two jobs note for a batch.
 _STAGES = {
-    "collect": ("collector.started_at", "collector.computed_at"),
-    "send": ("collector.computed_at", "collector.written_at"),
+    "publish": ("collector.started_at", "collector.written_at"),
     "queue": ("collector.written_at", "monitor.started_at"),
     "compute": ("monitor.started_at", "monitor.computed_at"),
     "output": ("monitor.computed_at", "monitor.written_at"),
     "end_to_end": ("collector.started_at", "monitor.written_at"),
 }
+_LATENCIES = f"""
+    trace_id string, frame_id bigint, patient_id string, {", ".join(f"{stage}_ms double" for stage in _STAGES)},
+    stages_over_budget string, within_budget boolean"""
 
 
 def run_traced(spark: SparkSession, frames: DataFrame, output: str) -> DataFrame:
     """Run both jobs side by side until a stream of device messages is through. Returns the latencies."""
     collector = CollectorStream(spark, f"{output}/collector", timed=True)
     monitor = MonitoringStream(spark, f"{output}/monitor", timed=True)
-    topic = collector.outputs.records.path
-    Folder(spark, topic).create()
-    monitoring = monitor.start(stream_parquet(spark, topic, schemas.TOPIC), interval="50 milliseconds")
+    topic = stream_parquet(spark, collector.outputs.record_location(), schemas.TOPIC)
+    monitoring = monitor.start(topic, interval="50 milliseconds")
     try:
         collector.drain(frames)
         monitoring.processAllAvailable()
@@ -41,7 +41,9 @@ def run_traced(spark: SparkSession, frames: DataFrame, output: str) -> DataFrame
 
 def trace_latencies(collector: CollectorStream, monitor: MonitoringStream) -> DataFrame:
     """One row per trace that two timed jobs have passed on: its stage times, and the stages over budget."""
-    collected = _with_times(collector.outputs.records.read().select("trace_id", "frame_id", BATCH), collector, "collector")
+    if not monitor.timings.batches():
+        return monitor.spark.createDataFrame([], _LATENCIES)
+    collected = _with_times(collector.outputs.records().select("trace_id", "frame_id", BATCH), collector, "collector")
     monitored = _with_times(monitor.decisions.read().select("trace_id", "patient_id", BATCH), monitor, "monitor")
     exceeded = array_of((f"{stage}_ms >= {BUDGETS_MS[stage]}", literal(stage)) for stage in _STAGES)
     return project(

@@ -77,7 +77,9 @@ _UNITS = ["/min", "BPM", "Celsius", " bpm", "C", "mm Hg", "%,sat", "a\\b", "", N
 _LEVELS = ["STABLE", "WARNING", "CRITICAL", "EMERGENCY", "critical"]
 _TYPICAL = {"heartRate": 80, "sysBP": 120, "diaBP": 75, "spo2": 96, "respiratoryRate": 16, "temperature": 37}
 # Steps in microseconds that land on and just beside every time limit of the rules.
-_STEPS = [0, 1, 999, 500_000, 1_000_000, 1_000_000, 2_000_000, 2_000_001, 10_000_000, 29_999_999, 30_000_000, 30_000_001]
+_STEPS = [
+    0, 1, 999, 500_000, 1_000_000, 1_000_000, 2_000_000, 2_000_001, 10_000_000, 29_999_999, 30_000_000, 30_000_001
+]
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -110,7 +112,9 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
             {"patient_id": patient, "ward_id": ward, "bed_id": ward and "1"}
             for patient, ward in {"P0": "W1", "P1": "W1", "P2": None, "": "W2", "ER_4": "", "P9": "unassigned"}.items()
         ],
-        "device_types": [{"device_type": "Monitor", "period_ms": 1000}, {"device_type": "TempSensor", "period_ms": 15000}],
+        "device_types": [
+            {"device_type": "Monitor", "period_ms": 1000}, {"device_type": "TempSensor", "period_ms": 15000}
+        ],
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -243,7 +247,9 @@ class _Draw(random.Random):
             "trace_id": f"t{self.number()}",
             "schema_version": self.mostly("2.0", "1.0"),
             "published_at": ts + timedelta(milliseconds=self.choice([0, 0, 14, 15])),
-            "source": self.mostly({"device_id": self.mostly(self.choice(_DEVICES), None), "device_type": self.choice(_TYPES)}, None),
+            "source": self.mostly(
+                {"device_id": self.mostly(self.choice(_DEVICES), None), "device_type": self.choice(_TYPES)}, None
+            ),
             "patient": self.mostly({"patient_id": self.choice(_PATIENTS)}, None, {}),
             "observations": self.mostly(observations, None, [], [None, *observations]),
             "processing": self.mostly(processing, None),
@@ -283,8 +289,12 @@ class _Draw(random.Random):
     def wide_row(self, ts: datetime) -> dict:
         patient, millis = self.choice(_PATIENTS), int(ts.timestamp() * 1000)
         exact, whole = 2**63 - 1 - millis, 2**63 - 1 - millis // 1000 * 1000
-        suffix = self.mostly(self.choice([f"{whole:020}", whole, exact]), "latest", f"{exact}\n", 2**63, "1" * 19, f"00{exact}")
-        cells = {cell: self.choice(["72.0", "-3", "36.66", "7", "1e2", "@R?", "", None, None]) for cell in schemas.WIDE_CELLS}
+        suffix = self.mostly(
+            self.choice([f"{whole:020}", whole, exact]), "latest", f"{exact}\n", 2**63, "1" * 19, f"00{exact}"
+        )
+        cells = {
+            cell: self.choice(["72.0", "-3", "36.66", "7", "1e2", "@R?", "", None, None]) for cell in schemas.WIDE_CELLS
+        }
         return {"row_key": self.mostly(f"{patient}_{suffix}", str(suffix))} | self.mostly(cells, {})
 
     def alert(self, ts: datetime) -> dict:

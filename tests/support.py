@@ -50,7 +50,9 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows with instants as microseconds, sorted by their exact columns first."""
     columns = [
-        column.cast(pa.timestamp("us", column.type.tz)).cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        column.cast(
+            pa.timestamp("us", column.type.tz)
+        ).cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
     order = sorted(range(len(columns)), key=lambda index: pa.types.is_floating(columns[index].type))

@@ -4,7 +4,6 @@ import math
 import random
 from datetime import timedelta
 
-import pytest
 from hypothesis import assume, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -71,7 +70,9 @@ def test_long_series_match_a_loop_exactly(either_way, tmp_path):
             state = step(*state, value)
             expected.append((patient, *state))
     rows = baselines.rounded(points(either_way, tmp_path, **series))
-    assert sorted(map(tuple, rows.select("patient_id", "sample_count", "baseline_mean", "baseline_stddev").collect())) == expected
+    assert sorted(
+        map(tuple, rows.select("patient_id", "sample_count", "baseline_mean", "baseline_stddev").collect())
+    ) == expected
 
 
 @examples(database=None, deadline=None, derandomize=True, max_examples=500)

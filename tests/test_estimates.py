@@ -26,8 +26,11 @@ def assert_near_rank(found, values, fraction, error):
 
 
 def test_ward_quantiles(spark, folder):
-    sql = f"SELECT coalesce(ward_id, 'unassigned'), parameter, list(value) FROM ({POINTS}) LEFT JOIN patients USING (patient_id)"
-    groups = by_two_keys(f"{sql} GROUP BY ALL", folder)
+    groups = by_two_keys(
+        f"""SELECT coalesce(ward_id, 'unassigned'), parameter, list(value)
+            FROM ({POINTS}) LEFT JOIN patients USING (patient_id) GROUP BY ALL""",
+        folder,
+    )
     rows = vital_quantiles(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for row in rows:
@@ -42,7 +45,8 @@ def test_stage_latencies(spark, folder):
         """
         SELECT stage, coalesce(device_type, 'unknown'), list(greatest(micros, 0) / 1000) FROM (
             SELECT source.device_type AS device_type, unnest(['network', 'publish']) AS stage, unnest([
-                epoch_us(processing.received_at) - epoch_us(list_min(list_transform(observations, lambda o: o.device_ts))),
+                epoch_us(processing.received_at) - epoch_us(list_min(list_transform(observations,
+                lambda o: o.device_ts))),
                 epoch_us(published_at) - epoch_us(processing.received_at)]) AS micros
             FROM (SELECT DISTINCT ON (message_id) * FROM vital_records))
         WHERE micros IS NOT NULL GROUP BY ALL""",

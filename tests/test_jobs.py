@@ -27,6 +27,7 @@ INPUTS = {
     "replay-dead-letters": {"dead-letters": "dead_letters"},
     "backfill": {"archive": "vital_records"},
     "devices-to-alerts": {"frames": "device_frames"},
+    "archive-topic": {"topic": "record_topic"},
     "export-records": {"archive": "vital_records"},
     "export-alerts": {"alert-events": "alert_events"},
     "export-diagnostics": {"archive": "vital_records"},
@@ -89,10 +90,13 @@ def test_backfill_reports_what_it_wrote(spark, awkward, tmp_path):
 
 def test_one_trace_id_runs_from_message_to_alert(spark, awkward, tmp_path):
     sent = monitoring.devices_to_alerts(spark, table_path(awkward, "device_frames"), str(tmp_path))
-    collected, monitored = collector.CollectorOutputs(spark, str(tmp_path)), monitoring.MonitoringOutputs(spark, str(tmp_path))
+    collected = collector.CollectorOutputs(spark, str(tmp_path))
+    monitored = monitoring.MonitoringOutputs(spark, str(tmp_path))
     trace = "get_json_object(msg_value, '$.traceId')"
-    traces = dict(collected.records.read().selectExpr("frame_id", trace).collect())
-    assert column(collected.read(), "frame_id") == sorted(row["frame_id"] for row in stored(awkward, "device_frames"))
+    traces = dict(collected.records().selectExpr("frame_id", trace).collect())
+    assert column(collected.topics.read(), "frame_id") == sorted(
+        row["frame_id"] for row in stored(awkward, "device_frames")
+    )
     assert column(monitored.diagnostics.read(), trace) == sorted(traces.values())
     assert column(monitored.alerts.read(), trace) == sorted(traces[frame_id] for frame_id in column(sent, "frame_id"))
 
@@ -100,7 +104,9 @@ def test_one_trace_id_runs_from_message_to_alert(spark, awkward, tmp_path):
 def test_parked_letters_can_be_replayed_again(spark, awkward, tmp_path):
     first = collector.replay_dead_letters(spark, table_path(awkward, "dead_letters"), f"{tmp_path}/first")
     second = collector.replay_dead_letters(spark, f"{tmp_path}/first/parked", f"{tmp_path}/second")
-    expected = first.where("NOT recovered AND retry_count < 100").selectExpr("letter_id", "retry_count + 1 AS retry_count")
+    expected = first.where("NOT recovered AND retry_count < 100").selectExpr(
+        "letter_id", "retry_count + 1 AS retry_count"
+    )
     assert_same_rows(second.where("retry_count < 100").select("letter_id", "retry_count"), expected)
     assert second.where("recovered").isEmpty() and not first.where("recovered").isEmpty()
 
@@ -123,7 +129,9 @@ def test_exported_records_read_back_without_loss(spark, awkward):
 
 
 def test_exported_alerts_read_back_without_loss(spark, awkward):
-    expected = {alert["alert_id"]: alert for alert in run_sql(f"FROM ({MARKED_ALERTS}) WHERE sent", awkward).to_pylist()}
+    expected = {
+        alert["alert_id"]: alert for alert in run_sql(f"FROM ({MARKED_ALERTS}) WHERE sent", awkward).to_pylist()
+    }
     rows = alert_queries.alert_json_export(spark, awkward).collect()
     assert sorted(row.alert_id for row in rows) == sorted(expected)
     for row in rows:
@@ -194,8 +202,12 @@ def test_retention_clears_only_the_values_of_expired_wide_rows(spark, awkward, t
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, awkward, tmp_path):
-    cli.main(["query", "risk_summary", "--data-dir", awkward, "--as-of", "2020-01-01", "--save-to", f"{tmp_path}/q"], spark)
+    cli.main(
+        ["query", "risk_summary", "--data-dir", awkward, "--as-of", "2020-01-01", "--save-to", f"{tmp_path}/q"], spark
+    )
     assert column(spark.read.parquet(f"{tmp_path}/q"), "patient_count") == [0, 0, 0, 0]
     tables = [f"--{name.replace('_', '-')}={table_path(awkward, name)}" for name in ("device_events", "device_types")]
     cli.main(["stream-signal-loss", *tables, "--output", f"{tmp_path}/s", "--once"], spark)
-    assert set(column(Feed(spark, f"{tmp_path}/s/alerts").read(), "get_json_object(msg_value, '$.alertType')")) == {"SIGNAL_LOSS"}
+    assert set(
+        column(Feed(spark, f"{tmp_path}/s/alerts").read(), "get_json_object(msg_value, '$.alertType')")
+    ) == {"SIGNAL_LOSS"}

@@ -5,7 +5,6 @@ import json
 from pulseward import schemas
 from pulseward.operators import messages, records
 from pulseward.plans.collector import CollectorOutputs
-from pulseward.plans.runs import concurrently
 from pulseward.queries import REPORT_TIME
 from pulseward.sources import kafka
 from pulseward.sources.tables import read_table
@@ -27,16 +26,18 @@ def test_each_topic_gets_its_document(spark, tmp_path):
     good = HEADER | {"timestamp": "2026-04-10T07:59:59.75+08:00", "observations": observations}
     failed, unparsed = HEADER | {"observations": [{"code": "8867-4", "value": 300.1}]}, {"type": "ping"}
     outputs = CollectorOutputs(spark, str(tmp_path))
-    concurrently(spark, *outputs.writes(messages.route(frames(spark, good, failed, unparsed), ["frame_id"]), ("frame_id",), 0))
+    outputs.write(messages.route(frames(spark, good, failed, unparsed), ["frame_id"]), ("frame_id",), 0)
 
-    (entry,) = outputs.records.read().collect()
+    (entry,) = outputs.records().collect()
     defaults = {"effectiveTimestamp": "2026-04-09T23:59:59.750Z", "status": "final", "bodySite": None, "method": None}
     assert entry.msg_key == "P1"
     assert json.loads(entry.msg_value) == {
         "schemaVersion": "2.0",
         "messageId": entry.message_id,
         "traceId": entry.trace_id,
-        "source": {"deviceId": "d1", "deviceType": "Monitor", "deviceModel": "Simulator-v1.0", "bedId": None, "wardId": None},
+        "source": {
+            "deviceId": "d1", "deviceType": "Monitor", "deviceModel": "Simulator-v1.0", "bedId": None, "wardId": None
+        },
         "patient": {"patientId": "P1", "assignedBedId": None, "mrn": None},
         "observations": [
             {"loincCode": "8867-4", "displayName": "Pulse", "value": 72, "unit": "/min"}
@@ -50,11 +51,13 @@ def test_each_topic_gets_its_document(spark, tmp_path):
             "dataQuality": {"signalQuality": "poor", "artifactsDetected": True, "signalLost": True},
         },
     }
-    whole, raw = map(json.loads, column(outputs.dead_letters.read(), "msg_value", by="frame_id"))
+    whole, raw = map(json.loads, column(outputs.dead_letters(), "msg_value", by="frame_id"))
     assert (whole["dlqReason"], whole["observations"][0]["value"]) == ("validation_failed", 300.1)
-    assert raw == {"rawPayload": '{"type": "ping"}', "dlqReason": "unsupported_type", "routedAt": "2026-04-10T00:00:00.000Z"}
+    assert raw == {
+        "rawPayload": '{"type": "ping"}', "dlqReason": "unsupported_type", "routedAt": "2026-04-10T00:00:00.000Z"
+    }
 
-    (read,) = records.read_entries(outputs.records.read().select("msg_value")).collect()
+    (read,) = records.read_entries(outputs.records().select("msg_value")).collect()
     assert (read.read_state, read.processing.latency_ms, read.processing.data_quality.signal_lost) == ("ok", 250, True)
 
 
@@ -86,7 +89,9 @@ def test_no_secret_reaches_the_activity_log(spark, awkward):
 
 def test_kafka_rows_become_entries_and_back(spark):
     rows = [(b"P1", "é".encode(), partition, offset, REPORT_TIME) for partition in (0, 1) for offset in (0, 1)]
-    entries = kafka.as_entries(spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, timestamp timestamp"))
+    entries = kafka.as_entries(
+        spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, timestamp timestamp")
+    )
     assert entries.dtypes == spark.createDataFrame([], schemas.TOPIC).dtypes
     assert len(set(column(entries, "entry_id"))) == 4
     assert kafka.as_messages(entries).first().asDict() == {"key": "P1", "value": "é"}

@@ -43,11 +43,14 @@ def test_upserts_replace_rows_or_cells(spark, tmp_path):
 
 
 def test_state_is_read_as_of_a_batch_and_from_few_folders(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"], merge_every=3).upsert(cells(spark, ("k0", 0, 0)), 0)
     table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=3)
-    for batch in range(8):
+    for batch in range(1, 8):
         table.upsert(cells(spark, ("last", batch, 0), (f"k{batch}", 0, 0)), batch)
+    # Batch 0 is superseded too, but an earlier run wrote it.
+    assert table.changes.batches() == [0, 3, 4, 5, 6, 7]
     assert table.before(0) is None
-    for batch in (3, 4, 8):
+    for batch in (4, 6, 7, 8):
         assert contents(table.before(batch)) == {"last": (batch - 1, 0)} | {f"k{seen}": (0, 0) for seen in range(batch)}
     assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"batch=6", "batch=7"}
 
@@ -72,6 +75,8 @@ def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert scratch.new_path(cluster({scratch.CHECKPOINT_SETTING: "hdfs:///shared"}), "test").startswith("hdfs:///shared/")
+    assert scratch.new_path(
+        cluster({scratch.CHECKPOINT_SETTING: "hdfs:///shared"}), "test"
+    ).startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.new_path(cluster({}), "test")

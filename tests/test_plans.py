@@ -7,7 +7,8 @@ import pytest
 from pulseward.functions.times import Period
 from pulseward.operators import history, wide
 from pulseward.queries import REPORT_TIME
-from pulseward.sources.tables import SMALL_INPUT_SETTING, read_table
+from pulseward.sources.tables import SMALL_INPUT_SETTING, read_table, stream_table
+from pulseward.streaming.monitoring import MonitoringStream
 from pulseward.vocabulary import SPO2
 from tests.support import QUERIES, column, settings
 
@@ -18,7 +19,8 @@ AS_IF_LARGE = {
 }
 
 SHUFFLES = {
-    0: "message_parse observations_long normalize_timestamps standardize_messages device_event_extract wide_preview_scan",
+    0: """message_parse observations_long normalize_timestamps standardize_messages device_event_extract
+          wide_preview_scan""",
     1: """frame_decode record_snapshots fuse_latest active_devices fuse_sessions mews_fused risk_levels alert_candidates
           trend_change_rate baseline_rounded baseline_exact risk_episodes device_binding binding_history
           binding_mismatches latest_vitals discover_patients""",
@@ -30,7 +32,9 @@ def plan_of(rows):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize(("name", "shuffles"), [(name, count) for count, names in SHUFFLES.items() for name in names.split()])
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [(name, count) for count, names in SHUFFLES.items() for name in names.split()]
+)
 def test_shuffle_count(spark, awkward, name, shuffles):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(QUERIES[name](spark, awkward))
@@ -47,7 +51,9 @@ def test_snapshots_read_only_the_fields_that_they_use(spark, awkward):
 
 def test_a_filter_on_the_verdict_does_not_parse_again(spark, awkward):
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
-        unfiltered, filtered = (plan_of(QUERIES[name](spark, awkward)) for name in ("message_parse", "observations_long"))
+        unfiltered, filtered = (
+            plan_of(QUERIES[name](spark, awkward)) for name in ("message_parse", "observations_long")
+        )
     assert filtered.count("from_json") == unfiltered.count("from_json")
 
 
@@ -66,3 +72,10 @@ def test_a_key_prefix_reaches_the_scan_and_does_not_catch_longer_ids(spark, awkw
         assert "StringStartsWith(row_key,ER_4_)" in plan_of(wide.of_patient(rows, "ER_4"))
     assert column(wide.newest_rows(wide.of_patient(rows, "ER_4"), limit=3), "patient_id") == ["ER_4"] * 3
     assert wide.of_patient(rows, "ER").isEmpty()
+
+
+def test_monitoring_parses_a_batch_once(spark, awkward, tmp_path):
+    rows = MonitoringStream(spark, str(tmp_path)).prepare(stream_table(spark, awkward, "record_topic"))
+    query = rows.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path))
+    query.awaitTermination()
+    assert "ReusedExchange" in query._jsq.explainInternal(False)

@@ -77,7 +77,9 @@ class Replay:
         return self.case.job(self.spark, str(self.workdir / "output"), **self.options)
 
     def run(self, job=None):
-        streams = (stream_parquet(self.spark, str(self.workdir / name), schemas.TABLES[name], 1) for name in self.tables)
+        streams = (
+            stream_parquet(self.spark, str(self.workdir / name), schemas.TABLES[name], 1) for name in self.tables
+        )
         return (job or self.job()).drain(*streams)
 
     def run_all(self):
@@ -205,6 +207,6 @@ def test_every_trace_is_timed_through_both_jobs(spark, awkward):
     passed = run_sql(f"FROM ({STANDARDIZE_MESSAGES}) WHERE validation_status <> 'failed'", awkward)
     assert sorted(trace.trace_id for trace in traces) == sorted(passed["trace_id"].to_pylist())
     for trace in traces:
-        assert min(trace.queue_ms, trace.send_ms) >= 0 and min(trace.collect_ms, trace.compute_ms, trace.output_ms) > 0
-        assert trace.end_to_end_ms >= trace.collect_ms + trace.queue_ms + trace.compute_ms + trace.output_ms
+        assert trace.queue_ms >= 0 and min(trace.publish_ms, trace.compute_ms, trace.output_ms) > 0
+        assert trace.end_to_end_ms > trace.queue_ms + trace.compute_ms + trace.output_ms
         assert trace.within_budget == ("end_to_end" not in trace.stages_over_budget)

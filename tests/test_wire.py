@@ -12,9 +12,9 @@ import pytest
 from pulseward.operators import wire
 from pulseward.queries import REPORT_TIME, collector
 from pulseward.queries.collector_sql import JUDGED_FRAMES
-from pulseward.sources.tables import read_table
+from pulseward.sources.tables import read_capture_files, read_table
 from tests import awkward_tables
-from tests.support import TINY_SLICES, assert_same_rows, data_dir, run_sql, settings
+from tests.support import TINY_SLICES, assert_same_rows, column, data_dir, run_sql, settings
 
 
 def text_of(raw):
@@ -115,3 +115,9 @@ def test_the_largest_frame_is_one_mebibyte(spark):
     chunks = spark.createDataFrame(sent, "conn_id long, chunk_no int, received_at timestamp, chunk binary")
     ends = {row.conn_id: row.end_state for row in wire.audit_connections(chunks).collect()}
     assert ends == {1_048_576: "clean", 1_048_577: "oversize"}
+
+
+def test_capture_files_are_decoded_like_chunks(spark, tmp_path):
+    (tmp_path / "connection.bin").write_bytes(awkward_tables.framed(b"first", b"", "zweité".encode()))
+    frames = wire.decode_frames(read_capture_files(spark, str(tmp_path), chunk_bytes=3))
+    assert column(frames, "payload", by="frame_no") == ["first", "", "zweité"]

@@ -3,7 +3,8 @@
 Every step works row by row, so none of it shuffles.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def read_payloads(frames: DataFrame) -> DataFrame:
     return derive_once(spread(frames), "message", sole_object("payload", schemas.MESSAGE_HEADER))
 
 
-def parse(frames: DataFrame) -> DataFrame:
+def parse(frames: DataFrame, unit_spellings: Mapping[str, Sequence[str]] = UNIT_SPELLINGS) -> DataFrame:
     """Add each message's ``verdict``, and its ``observations`` with defaults and standard units.
 
     The verdict is the first that applies of ``invalid_json``, ``unsupported_type``,
@@ -53,7 +54,7 @@ def parse(frames: DataFrame) -> DataFrame:
         loinc_code="coalesce(o.code, '')",
         display_name="coalesce(o.name, '')",
         value=value,
-        unit=_standard_unit("o.unit"),
+        unit=_standard_unit("o.unit", unit_spellings),
         device_text="nullif(o.deviceTimestamp, '')",
     )
     whole = sole_object("payload", f"{schemas.MESSAGE_HEADER}, {schemas.MESSAGE_OBSERVATIONS}")
@@ -248,10 +249,10 @@ def _rules(observation: str) -> tuple[str, str]:
     )
 
 
-def _standard_unit(unit: str) -> str:
+def _standard_unit(unit: str, unit_spellings: Mapping[str, Sequence[str]]) -> str:
     cases = " ".join(
-        f"WHEN {matches(unit, '(?i)' + '|'.join(spellings))} THEN {literal(standard)}"
-        for standard, spellings in UNIT_SPELLINGS.items()
+        f"WHEN {matches(unit, '(?i)' + '|'.join(map(re.escape, spellings)))} THEN {literal(standard)}"
+        for standard, spellings in unit_spellings.items()
     )
     return f"CASE {cases} ELSE coalesce({unit}, '') END"
 

@@ -2,24 +2,38 @@
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings. Microsecond timestamps give Parquet files the min/max
-# statistics that time filters need, and adaptive execution splits the hot side of a join.
-# The jobs add no jars, so streams can share one class loader and with it their compiled code.
-DEFAULTS = {
+# The jobs add no jars, so all their streams can share one class loader and its compiled code.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Microsecond timestamps give Parquet files the min/max statistics that time filters need, and the
+# hot side of a join is split even where that costs another shuffle.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("pulseward").config(map=DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    Any other session gives the same results; these settings only affect speed and display.
+    """
+    builder = SparkSession.builder.appName("pulseward").config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -1,6 +1,7 @@
 """Reading the stored tables, as a whole or as a stream, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pulseward import schemas
 
@@ -14,8 +15,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder."""
-    return spark.read.schema(schema).parquet(path)
+    """Read the declared columns of a Parquet file, folder or path pattern."""
+    return spark.read.schema(schema).parquet(path).selectExpr(StructType.fromDDL(schema).names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,8 +8,6 @@ again after a failure gives the same output.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseward.functions.sql import literal
 from pulseward.plans.runs import Action, concurrently
 from pulseward.relational import project, stack
+from pulseward.session import set_defaults
 from pulseward.sources.outputs import Feed, KeyedTable
 from pulseward.sources.scratch import materialize, scratch_scope
 
 # RocksDB lets state outgrow memory, and with a changelog a commit uploads only what changed.
-_STATE_STORE_DEFAULTS = {
+# No job emits rows when a watermark moves, so that needs no batch of its own.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -85,8 +86,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
-        with _state_store_defaults(self.spark):
+        # A query copies the session's settings as it starts, so they need to hold only until then.
+        applied = set_defaults(self.spark, _STREAM_DEFAULTS)
+        try:
             return writer.start()
+        finally:
+            for key in applied:
+                self.spark.conf.unset(key)
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         started = datetime.now(UTC)
@@ -149,16 +155,3 @@ def first_deliveries(stream: DataFrame, identity: str, arrival: str, remember: s
     if remember is None:
         return stream.dropDuplicates([identity])
     return stream.withWatermark(arrival, remember).dropDuplicatesWithinWatermark([identity])
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state store settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

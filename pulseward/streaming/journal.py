@@ -2,8 +2,8 @@
 
 A watermark would drop late rows, and a state store that never forgets would hold a key's whole
 history in one value. A journal keeps the rows in a table, together with each key's last row of every
-kind and hour. A batch reads the rows only back to the hour of its own oldest one; for all earlier
-time those hourly marks stand in.
+kind and hour. For rows that come in order those marks are enough. Only late rows make a batch read
+the table, and only back to their own hour.
 """
 
 from collections.abc import Sequence
@@ -53,22 +53,23 @@ class Journal:
             return new
         touched = aggregate(rows, [self._key], oldest_new="min(ts)")
         known = derive(
-            self._known(rows, batch).join(touched, self._key, "left" if every_key else "inner"),
+            self._known(touched, batch).join(touched, self._key, "left" if every_key else "inner"),
             seen="true",
             lead_in="(ts >= oldest_new) IS NOT TRUE",
         ).drop("oldest_new")
         lead_in = newest_per_key(known.where("lead_in"), [self._key, self._kind], self._position)
         return materialize(stack(new, known.where("NOT lead_in"), lead_in), "context")
 
-    def _known(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Earlier batches' rows from the hour in which ``rows`` begin, and their marks before it."""
+    def _known(self, touched: DataFrame, batch: int) -> DataFrame:
+        """The marks of earlier batches, and their rows from the hour of the oldest late row on."""
         marks = self._marks.before(batch).drop("hour_start")
-        (oldest,) = project(rows, f"unix_micros({floor_to('min(ts)', HOUR)})").first()
-        if oldest is None:
+        overtaken = marks.join(touched, self._key).where("ts >= oldest_new")
+        (micros,) = project(overtaken, f"unix_micros({floor_to('min(oldest_new)', HOUR)})").first()
+        if micros is None:
             return marks
-        start = f"timestamp_micros({oldest}L)"
-        overlapping = [row.batch_no for row in self._reach.before(batch).where(f"newest_ts >= {start}").collect()]
-        recent = self._rows.read(overlapping).where(f"ts >= {start}").drop(BATCH) if overlapping else None
+        start = f"timestamp_micros({micros}L)"
+        overlapping = self._reach.before(batch).where(f"newest_ts >= {start}").collect()
+        recent = self._rows.read(row.batch_no for row in overlapping).where(f"ts >= {start}").drop(BATCH)
         return stack(marks.where(f"ts < {start}"), recent)
 
     def _of_last_row(self, column: str) -> str:

@@ -67,6 +67,15 @@ def test_offsets_can_be_ignored(spark):
     assert messages.with_times(parsed, ignore_offsets=True).first().normalized == "2026-07-21T18:00:00.000Z"
 
 
+def test_more_unit_spellings_can_be_given(spark):
+    sent = frames(
+        spark, HEADER | {"observations": [{"unit": unit} for unit in ("C", "deg.", "degr", "Beats Per Minute")]}
+    )
+    assert column(messages.parse(sent), "observations.unit") == [["C", "deg.", "degr", "/min"]]
+    more = messages.UNIT_SPELLINGS | {"°C": ("c", "deg.")}
+    assert column(messages.parse(sent, more), "observations.unit") == [["°C", "°C", "degr", "/min"]]
+
+
 def test_a_number_may_have_an_exponent_but_a_text_may_not(spark):
     sent = (HEADER | {"observations": [{"value": value}]} for value in (1e-7, "1e-07", "NaN"))
     assert column(messages.parse(frames(spark, *sent)), "verdict", by="frame_id") == ["ok", "bad_value", "bad_value"]

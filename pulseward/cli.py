@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_args
@@ -9,7 +10,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import queries, schemas
-from pulseward.plans import collector, exports, monitoring, stores
+from pulseward.plans import collector, exports, incremental, learning, monitoring, stores
 from pulseward.session import get_session
 from pulseward.sources import kafka
 from pulseward.sources.scratch import scratch_scope
@@ -41,6 +42,10 @@ BATCH_JOBS = {
     "upsert-wide-alerts": stores.upsert_wide_alerts,
     "migrate-wide-keys": stores.migrate_wide_keys,
     "apply-retention": stores.apply_retention,
+    "advance-series": incremental.advance_series,
+    "learn-ranges": learning.learn_ranges,
+    "train-deterioration": learning.train_deterioration,
+    "predict-deterioration": learning.predict_deterioration,
 }
 
 # Each streaming job, and the kinds of table that it follows.
@@ -60,12 +65,30 @@ STREAM_JOBS = {
     "stream-scored-points": (PointsWithScore, ["vital_points", "mews_points"]),
 }
 
+_OPTION_HELP = {name: f"Parquet file or folder of {name.replace('_', ' ')}" for name in schemas.TABLES} | {
+    "archive": "Parquet file or folder of standardized records",
+    "chunks": "Parquet file or folder of connection bytes",
+    "frames": "Parquet file or folder of raw device messages",
+    "topic": "Parquet file or folder of record topic entries",
+    "data_dir": "folder that holds each table as <name>.parquet",
+    "output": "folder that the job writes below",
+    "table": "folder of the table to upsert into",
+    "model": "output folder of train-deterioration",
+    "as_of": "ISO time that counts as now; UTC unless it names a zone",
+    "remember": "how long message ids are kept, such as '7 days'; else for good",
+    "max_lateness": "how long windows stay open, such as '6 hours'; else for good",
+    "timed": "note when each batch starts and ends",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Its options are the parameters of the job behind it."""
     options = vars(_parser().parse_args(argv))
     command, master = options.pop("command"), options.pop("master")
-    spark = spark or get_session(master)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("pulseward").setLevel(logging.INFO)
+        spark = get_session(master)
     if command in BATCH_JOBS:
         BATCH_JOBS[command](spark, **options)
     elif command in STREAM_JOBS:
@@ -114,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(command, job_class)
         command.add_argument("--once", action="store_true", help="stop when the input so far is processed")
         command.add_argument("--interval", help=f"time between batches (default: {job_class.interval})")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
     names = commands.add_parser("query", help="Run a query over a folder of tables.")
     names = names.add_subparsers(dest="name", required=True, metavar="name")
     for name, query in queries.by_name().items():
@@ -128,11 +151,11 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is bool:
-            command.add_argument(_flag(name), action="store_true")
+            reading = {"action": "store_true"}
         else:
-            read = {int: int, float: float, datetime: _instant}.get(kind, str)
-            required = parameter.default is parameter.empty
-            command.add_argument(_flag(name), type=read, required=required, default=argparse.SUPPRESS)
+            convert = {int: int, float: float, datetime: _instant}.get(kind, str)
+            reading = {"type": convert, "required": parameter.default is parameter.empty}
+        command.add_argument(_flag(name), default=argparse.SUPPRESS, help=_OPTION_HELP.get(name), **reading)
 
 
 def _help(function: Callable) -> dict[str, str]:

@@ -65,7 +65,7 @@ def trend_name(change: str) -> str:
 
 
 def deviates(value: str, count: str, mean: str, stddev: str) -> str:
-    """Whether ``value`` lies far from a baseline that has enough samples and spread to judge it."""
+    """Whether ``value`` lies far from a baseline that has enough samples and spread to tell."""
     established = f"{stddev} > {literal(BASELINE_MIN_STDDEV)} AND {count} > {BASELINE_MIN_SAMPLES}"
     return f"IF({established}, abs({value} - {mean}) / {stddev} > {DEVIATION_SIGMAS}, false)"
 

@@ -1,6 +1,6 @@
 """Strict reading and lossless writing of JSON."""
 
-from pulseward.functions.sql import literal
+from pulseward.functions.sql import let, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 
@@ -14,9 +14,7 @@ def sole_object(text: str, fields: str) -> str:
     wrapped = f"""concat('{{"_list":[', {text}, ',{{"_hash":', string(xxhash64({text})), '}}]}}')"""
     schema = literal(f"_list array<struct<{fields}, _hash bigint>>, _error string")
     intact = f"parsed._error IS NULL AND get(parsed._list, 1)._hash = xxhash64({text})"
-    # Passing the result through a lambda names it, so that the text is parsed only once.
-    return f"""transform(array(from_json({wrapped}, {schema}, {_STRICT})),
-                         parsed -> IF({intact}, get(parsed._list, 0), NULL))[0]"""
+    return let("parsed", f"from_json({wrapped}, {schema}, {_STRICT})", f"IF({intact}, get(parsed._list, 0), NULL)")
 
 
 def is_number(value: str) -> str:

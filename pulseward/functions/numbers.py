@@ -1,6 +1,6 @@
 """Checking, rounding, reading and writing measured values."""
 
-from pulseward.functions.sql import matches
+from pulseward.functions.sql import let, matches
 
 
 def is_finite(value: str) -> str:
@@ -34,7 +34,6 @@ def decimal_text(value: str) -> str:
     An exponent remains only where 20 digits before and 18 after the point don't hold the number.
     """
     padded = f"string(try_cast(string({value}) AS decimal(38, 18)))"
-    plain = rf"regexp_replace({padded}, r'(\.\d+?)0*\z', '$1')"
-    return f"""CASE WHEN abs({value}) >= 1e-3D AND abs({value}) < 1e7D OR {value} = 0 THEN string({value})
-                    WHEN try_cast({padded} AS double) = {value} THEN {plain}
-                    ELSE string({value}) END"""
+    trimmed = r"regexp_replace(padded, r'(\.\d+?)0*\z', '$1')"
+    expanded = let("padded", padded, f"IF(try_cast(padded AS double) = {value}, {trimmed}, string({value}))")
+    return f"IF(abs({value}) >= 1e7D OR abs({value}) < 1e-3D AND {value} <> 0, {expanded}, string({value}))"

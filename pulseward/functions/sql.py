@@ -44,6 +44,11 @@ def array_of(items: Iterable[tuple[str, str]]) -> str:
     return "array_compact(array(" + ", ".join(f"IF({when}, {then}, NULL)" for when, then in items) + "))"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def last_known(value: str, order: str) -> str:
     """Aggregate: the non-null ``value`` with the greatest ``order``."""
     return f"max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"

@@ -1,4 +1,4 @@
-"""Judging each record: score, trends, anomalies and the final risk level."""
+"""Assessing each record: score, trends, anomalies and the final risk level."""
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +17,12 @@ CURRENT_RATE_COLUMNS = tuple(f"{column}_current_rate" for column in VITAL_COLUMN
 
 
 def assess(line: Timeline, *, keep_state: bool = False) -> DataFrame:
-    """Judge each snapshot on its own readings, against the patient's earlier ones."""
+    """Assess each snapshot on its own readings, against the patient's earlier ones."""
     return classify(tracking.track(line, VITAL_COLUMNS, keep_state=keep_state).result())
 
 
 def assess_fused(line: Timeline) -> DataFrame:
-    """Judge the patient's fused state at each record.
+    """Assess the patient's fused state at each record.
 
     The score uses the latest value of every vital, and ``<column>_current_rate`` is the change rate
     of that value. Anomalies still come from the record's own readings, so a carried-over value
@@ -38,7 +38,7 @@ def assess_fused(line: Timeline) -> DataFrame:
 
 
 def assess_without_history(snapshots: DataFrame) -> DataFrame:
-    """Judge snapshots by their score alone: every trend is stable and nothing is anomalous."""
+    """Assess snapshots by their score alone: every trend is stable and nothing is anomalous."""
     figures = {"rate": "0D", "count": "0L", "mean": "0D", "stddev": "0D"}
     return classify(
         derive(snapshots, **{f"{column}_{name}": zero for column in VITAL_COLUMNS for name, zero in figures.items()})
@@ -59,8 +59,8 @@ def classify(tracked: DataFrame) -> DataFrame:
     counted = derive(
         scoring.score(tracked).drop("risk_level"),
         **signs,
-        rapid_changes=" + ".join(f"int({column}_rapid)" for column in VITAL_COLUMNS),
-        deviations=" + ".join(f"int({column}_deviates)" for column in VITAL_COLUMNS),
+        rapid_changes=_vitals_with("rapid"),
+        deviations=_vitals_with("deviates"),
     )
     escalates = f"deviations > 0 AND total_score >= {ESCALATION_MIN_SCORE}"
     return derive(
@@ -99,3 +99,12 @@ def anomalies(assessed: DataFrame) -> DataFrame:
     """One row per anomaly, numbered within its record from 1."""
     listed = project(assessed, "message_id", "patient_id", f"posexplode({anomaly_list()}) AS (place, anomaly)")
     return project(listed, "message_id", "place + 1 AS anomaly_no", "patient_id", "anomaly.*")
+
+
+def _vitals_with(sign: str) -> str:
+    """How many vitals show a sign.
+
+    The lambda also ends whole-stage code generation here. Fused with the steps around it, this
+    projection becomes one method that is too large for the JIT compiler.
+    """
+    return f"size(filter(array({', '.join(f'{column}_{sign}' for column in VITAL_COLUMNS)}), shown -> shown))"

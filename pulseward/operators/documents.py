@@ -8,7 +8,7 @@ from pulseward.functions.numbers import finite_or_null, is_finite
 from pulseward.functions.sql import array_of, literal, struct
 from pulseward.functions.times import iso_text
 from pulseward.operators.diagnostics import anomaly_list
-from pulseward.relational import derive, project
+from pulseward.relational import derive, derive_once, project
 from pulseward.vocabulary import SCORE_COMPONENTS, VITALS
 
 
@@ -29,7 +29,7 @@ def with_entry(rows: DataFrame, *, key: str, ts: str, identity: tuple[str, ...])
 
 def read(entry_rows: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: each entry's value, parsed with one of the document schemas."""
-    return derive(entry_rows, document=f"from_json(msg_value, {literal(schema)})")
+    return derive_once(entry_rows, "document", f"from_json(msg_value, {literal(schema)})")
 
 
 def record_document(*, times_as_sent: bool = False, **extra: str) -> str:

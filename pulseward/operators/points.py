@@ -16,6 +16,9 @@ SCORE_KEY = ("patient_id", "ts")
 # How a stored score reads where its number or level is missing.
 SCORE_DEFAULTS = {"total_score": "coalesce(total_score, 0)", "risk_level": "coalesce(risk_level, 'STABLE')"}
 
+# What the line protocol needs done to the characters in a tag value.
+_TAG_ESCAPES = {"\r": "", "\n": "", ",": r"\,", " ": r"\ ", "=": r"\="}
+
 
 def measured(vital_points: DataFrame, parameters: tuple[str, ...] | None = None) -> DataFrame:
     """The writes with a finite value, of all parameters or the given ones."""
@@ -83,7 +86,7 @@ def with_score_in_force(writes: DataFrame) -> DataFrame:
 
 def as_line_protocol(vital_points: DataFrame, mews_points: DataFrame) -> DataFrame:
     """Every write as a ``line_text`` of measurement, tags, fields and time in nanoseconds."""
-    nanoseconds = "string(CAST(unix_micros(ts) AS decimal(20, 0)) * 1000)"
+    nanoseconds = "concat(unix_micros(ts), IF(unix_micros(ts) = 0, '', '000'))"
     vital_tags = _tags(patientId="patient_id", parameter="parameter", unit="unit")
     score_tags = _tags(patientId="patient_id", riskLevel="risk_level")
     score_fields = {"totalScore": SCORE_DEFAULTS["total_score"]} | SCORE_COMPONENTS
@@ -101,8 +104,9 @@ def as_line_protocol(vital_points: DataFrame, mews_points: DataFrame) -> DataFra
 
 def _tags(**columns: str) -> str:
     """``name=value`` expressions with the separators escaped; null for an empty value."""
-    line_breaks = literal("\r\n")
-    return ", ".join(
-        rf"concat('{name}=', regexp_replace(nullif(translate({column}, {line_breaks}, ''), ''), '([, =])', r'\\$1'))"
-        for name, column in columns.items()
-    )
+    tags = []
+    for name, value in columns.items():
+        for character, replacement in _TAG_ESCAPES.items():
+            value = f"replace({value}, {literal(character)}, {literal(replacement)})"
+        tags.append(f"nullif(concat('{name}=', {value}), '{name}=')")
+    return ", ".join(tags)

@@ -7,6 +7,7 @@ gets its own window, and what it needs from the other slices comes from a one-ro
 The results are the same either way.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -34,6 +35,8 @@ _SLICES_PER_PARTITION = 4
 # There are at most this many hot keys and as many cuts, which bounds what is collected or broadcast.
 MAX_SLICES = 32_768
 
+_log = logging.getLogger(__name__)
+
 Batch = dict[str, pa.Array]
 Fold = Callable[[Iterator[Batch]], Iterator[list[pa.Array]]]
 
@@ -43,7 +46,7 @@ class Scan:
     """A window function, and how to continue it from one slice into the next.
 
     ``within`` runs over the rows of a slice, ``summary`` condenses a slice to one value, ``across``
-    runs over those values, and ``combine`` joins the two results.
+    runs over those values, and ``combine`` joins the two results. All four are SQL templates.
     """
 
     value: str
@@ -168,7 +171,7 @@ class Timeline:
             return self.derive(**{name: self._within(scan) for name, scan in scans.items()})
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}"
         across = {f"_across_{name}": scan.across.format(value=name, window=window) for name, scan in scans.items()}
-        carried = project(self.summarize(**scans), SLICE, **across)
+        carried = project(self._summaries(scans), SLICE, **across)
         joined = self._scanned_within(self.rows, scans).join(F.broadcast(carried), SLICE, "left")
         combined = {
             name: scan.combine.format(within=f"_within_{name}", across=f"_across_{name}")
@@ -176,14 +179,6 @@ class Timeline:
         }
         return self.with_rows(derive(joined, **combined).drop(*across, *(f"_within_{name}" for name in scans)))
 
-    def summarize(self, **scans: Scan) -> DataFrame:
-        """One row per slice of a hot key, with what each scan passes on to the other slices."""
-        summaries = {
-            name: scan.summary.format(value=scan.value, within=f"_within_{name}", position=self._position)
-            for name, scan in scans.items()
-        }
-        return aggregate(self._scanned_within(self.hot_rows, scans), self._groups, **summaries)
-
     def fold(self, function: Fold, inputs: Sequence[str], added: str) -> "Timeline":
         """Add columns from an Arrow function over the ordered rows, for state that feeds back into itself.
 
@@ -209,6 +204,14 @@ class Timeline:
         kept = f"* EXCEPT ({OPENS}, {CLOSES}, _folded)"
         return self.with_rows(project(ordered.withColumn("_folded", figures), kept, "_folded.*"))
 
+    def _summaries(self, scans: dict[str, Scan]) -> DataFrame:
+        """One row per slice of a hot key, with what each scan passes on to the other slices."""
+        summaries = {
+            name: scan.summary.format(value=scan.value, within=f"_within_{name}", position=self._position)
+            for name, scan in scans.items()
+        }
+        return aggregate(self._scanned_within(self.hot_rows, scans), self._groups, **summaries)
+
     def _within(self, scan: Scan) -> str:
         return scan.within.format(value=scan.value, window=self._window)
 
@@ -223,6 +226,8 @@ class Timeline:
         return self.with_rows(marked.where(kept).drop("_repeated"))
 
     def _sliced(self, hot_keys: pa.Table, *, distinct: bool, version: str | None) -> "Timeline":
+        ranges = math.ceil(sum(hot_keys["_slices"].to_pylist()))
+        _log.info("cutting %d hot values of %s into %d ranges", hot_keys.num_rows, ", ".join(self.keys), ranges)
         numbers = pa.array(range(1, hot_keys.num_rows + 1), pa.int32())
         numbered = hot_keys.select(self.keys).append_column("_hot_no", numbers)
         tagged = attach(self.rows, F.broadcast(self.rows.sparkSession.createDataFrame(numbered)), self.keys)
@@ -236,7 +241,7 @@ class Timeline:
             hot = hot.dropDuplicates(identity)
         # Key number and partition number both only rise along the sorted rows, so their sum names a
         # slice. Range limits are sampled anew whenever they are computed, so the slices are stored.
-        ranged = hot.repartitionByRange(math.ceil(sum(hot_keys["_slices"].to_pylist())), "_hot_no", *self.order)
+        ranged = hot.repartitionByRange(ranges, "_hot_no", *self.order)
         slices = materialize(derive(ranged, **{SLICE: "_hot_no + spark_partition_id()"}), "slices")
         whole = derive(tagged.where("_hot_no IS NULL"), **{SLICE: "0"})
         return replace(self, rows=whole.unionByName(slices).drop("_hot_no"), is_sliced=True)

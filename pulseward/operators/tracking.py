@@ -9,22 +9,21 @@ such a slice is known without reading it; only the other slices have to be folde
 """
 
 import json
-import math
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from pulseward.functions.sql import one_of
-from pulseward.operators.timeline import CLOSES, OPENS, SLICE, Batch, Timeline, earlier_max, latest, recent, running_sum
-from pulseward.relational import aggregate, project, stack
-from pulseward.vocabulary import HISTORY_SIZE, TREND_MIN_VALUES
+from pulseward.operators.recurrence import Figures, State, advance, is_settled
+from pulseward.operators.timeline import CLOSES, OPENS, SLICE, Batch, Timeline
+from pulseward.relational import aggregate, derive, project, stack
+from pulseward.vocabulary import HISTORY_SIZE
 
-STATE_TYPE = "struct<sample_count bigint, mean double, stddev double, recent array<double>>"
+_STATE_TYPE = "struct<sample_count bigint, mean double, stddev double, recent array<double>>"
 _ARROW_STATE = pa.struct(
     {"sample_count": pa.int64(), "mean": pa.float64(), "stddev": pa.float64(), "recent": pa.list_(pa.float64())}
 )
@@ -32,22 +31,6 @@ _ARROW_STATE = pa.struct(
 # The states from which a key's series continue, as JSON: Spark is slow to put nested columns into Arrow.
 _SEED = "_seed"
 
-# Rounding moves a number only from a step of 0.05. The gap to this leaves room for float error,
-# as long as the numbers stay below the magnitude given.
-_HARMLESS_STEP = 0.04
-_EXACT_MAGNITUDE = 1e9
-_BLOCK_VALUES = 256
-
-
-class State(NamedTuple):
-    """All that a series has to remember."""
-
-    sample_count: int = 0
-    mean: float = 0.0
-    stddev: float = 0.0
-    recent: Sequence[float] = ()
-
-
 # For each slice of a hot key, the state of every series at its start.
 _SliceStarts = dict[int, list[State]]
 
@@ -84,7 +67,7 @@ def final_states(tracked: DataFrame, keys: Sequence[str], values: Sequence[str])
 def _fold(line: Timeline, values: Sequence[str], starts: _SliceStarts, keep_state: bool) -> Timeline:
     columns = {"count": "bigint", "rate": "double", "mean": "double", "stddev": "double"}
     if keep_state:
-        columns["state"] = STATE_TYPE
+        columns["state"] = _STATE_TYPE
     added = ", ".join(f"{value}_{name} {kind}" for value in values for name, kind in columns.items())
     inputs = [_SEED, *values, SLICE] if starts else [_SEED, *values]
     return line.fold(partial(_track_batches, tuple(values), starts, keep_state), inputs, added)
@@ -99,11 +82,12 @@ def _read_seed(seed: str | None, series: int) -> list[State]:
 def _track_batches(
     values: Sequence[str], slice_starts: _SliceStarts, keep_state: bool, batches: Iterator[Batch]
 ) -> Iterator[list[pa.Array]]:
+    """Advance every series over each key's stretch of a batch. A key can go on in the next batch."""
     states = []
     for batch in batches:
         opens, closes, *columns = (batch[name].to_numpy(zero_copy_only=False) for name in (OPENS, CLOSES, *values))
         absent = np.isnan(columns)
-        figures = np.zeros((len(values), 4, len(opens)))
+        figures = np.zeros((len(values), len(Figures._fields), len(opens)))
         closing = [[None] * len(opens) for _ in values]
         starts = np.union1d([0], np.flatnonzero(opens)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(opens)]):
@@ -113,7 +97,7 @@ def _track_batches(
             for series, numbers in enumerate(columns):
                 present = start + np.flatnonzero(~absent[series, start:stop])
                 if len(present):
-                    figures[series][:, present], states[series] = _advance(states[series], numbers[present])
+                    figures[series][:, present], states[series] = advance(states[series], numbers[present])
                 if closes[stop - 1]:
                     closing[series][stop - 1] = states[series]
         arrays = []
@@ -124,78 +108,11 @@ def _track_batches(
         yield arrays
 
 
-def _advance(state: State, values: np.ndarray) -> tuple[tuple, State]:
-    """The counts, change rates, means and deviations at ``values``, and the state after them."""
-    history = np.concatenate([state.recent, values])
-    counts = state.sample_count + np.arange(1, len(values) + 1)
-    means, stddevs = _baselines(state, values.tolist())
-    after = State(int(counts[-1]), means[-1], stddevs[-1], history[-HISTORY_SIZE:].tolist())
-    return (counts, _change_rates(history, len(state.recent)), means, stddevs), after
-
-
-def _change_rates(history: np.ndarray, first: int) -> np.ndarray:
-    """The rounded change at each value from ``first`` on; the array form of ``history_change``."""
-    newest = np.arange(first, len(history))
-    oldest = np.maximum(newest - (HISTORY_SIZE - 1), 0)
-    with np.errstate(all="ignore"):
-        opening = (history[oldest] + history[np.minimum(oldest + 1, newest)]) / 2
-        closing = (history[newest - 1] + history[newest]) / 2
-        judged = (newest - oldest + 1 >= TREND_MIN_VALUES) & (opening > 0)
-        change = np.where(judged, ((closing - opening) / opening) * 100, 0.0)
-        return np.floor(change * 10 + 0.5) / 10
-
-
-def _baselines(state: State, values: list[float]) -> tuple[list[float], list[float]]:
-    count, mean, stddev, _ = state
-    means, stddevs = [], []
-    for first in range(0, len(values), _BLOCK_VALUES):
-        block = values[first : first + _BLOCK_VALUES]
-        if is_settled(State(count, mean, stddev), min(block), max(block)):
-            means += [mean] * len(block)
-            stddevs += [stddev] * len(block)
-            count += len(block)
-            continue
-        for value in block:
-            if count:
-                exact = (mean * count + value) / (count + 1)
-                spread = (stddev * stddev * count + (value - exact) * (value - exact)) / (count + 1)
-                mean, stddev = _nearest_tenth(exact), _nearest_tenth(math.sqrt(spread))
-            else:
-                mean = value
-            count += 1
-            means.append(mean)
-            stddevs.append(stddev)
-    return means, stddevs
-
-
-def _nearest_tenth(number: float) -> float:
-    scaled = number * 10 + 0.5
-    return math.floor(scaled) / 10 if math.isfinite(scaled) else scaled
-
-
-def is_settled(state: State, low: float, high: float) -> bool:
-    """Whether no number of values from ``low`` to ``high`` can change the rounded mean or deviation.
-
-    One value moves the mean by at most its distance over the new count, raises the variance by at
-    most that distance squared over the count, and lowers the deviation by at most itself over the
-    count. All three only shrink as the count grows.
-    """
-    count, mean, stddev, _ = state
-    reach = max(abs(low - mean), abs(high - mean))
-    budget = _HARMLESS_STEP * (count + 1)
-    return (
-        count > 1
-        and abs(mean) + stddev < _EXACT_MAGNITUDE
-        and max(reach, stddev) < budget
-        and reach * reach < budget * (2 * stddev + _HARMLESS_STEP)
-    )
-
-
 def _slice_starts(line: Timeline, values: Sequence[str]) -> _SliceStarts:
     """Walk the slices of all hot keys side by side. Collects only summaries, a few per slice."""
     waiting: dict[tuple, deque[int]] = defaultdict(deque)
     states: dict[tuple, list[State]] = {}
-    slices = line.summarize(stored=latest(_SEED)).collect()
+    slices = aggregate(line.hot_rows, [*line.keys, SLICE], stored=f"max({_SEED})").collect()
     for row in sorted(slices, key=lambda row: row[SLICE]):
         key = tuple(row[name] for name in line.keys)
         states.setdefault(key, _read_seed(row["stored"], len(values)))
@@ -222,22 +139,23 @@ def _slice_starts(line: Timeline, values: Sequence[str]) -> _SliceStarts:
 
 def _slice_outlines(line: Timeline, values: Sequence[str]) -> dict[tuple[int, str], Row]:
     """The size, extremes and last values of each series in each slice."""
-    long = line.hot_rows.unpivot([*line.keys, SLICE, *line.order], list(values), "_series", "_value")
-    series = Timeline(long.where("_value IS NOT NULL"), ("_series",), line.order, is_sliced=True)
-    outlines = series.summarize(
-        size=running_sum("1"),
-        negated_low=earlier_max("-_value"),
-        high=earlier_max("_value"),
-        recent=recent("_value", HISTORY_SIZE),
+    series = [SLICE, "_series"]
+    long = line.hot_rows.unpivot([SLICE, *line.order], list(values), "_series", "_value").where("_value IS NOT NULL")
+    extremes = aggregate(long, series, size="count(*)", low="min(_value)", high="max(_value)")
+    newest_first = ", ".join(f"{column} DESC" for column in line.order)
+    aged = derive(long, age=f"row_number() OVER (PARTITION BY {', '.join(series)} ORDER BY {newest_first})")
+    tails = aggregate(
+        aged.where(f"age <= {HISTORY_SIZE}"), series,
+        recent="sort_array(collect_list(struct(age, _value)), false)._value",
     )
-    return {(row[SLICE], row["_series"]): row for row in outlines.collect()}
+    return {(row[SLICE], row["_series"]): row for row in extremes.join(tails, series).collect()}
 
 
 def _skip(state: State, outline: Row | None) -> State | None:
     """The state behind a slice, or None if the slice may move the baseline and has to be folded."""
     if outline is None:
         return state
-    if not is_settled(state, -outline["negated_low"], outline["high"]):
+    if not is_settled(state, outline["low"], outline["high"]):
         return None
     history = [*state.recent, *outline["recent"]][-HISTORY_SIZE:]
     return state._replace(sample_count=state.sample_count + outline["size"], recent=history)

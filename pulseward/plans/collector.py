@@ -72,7 +72,7 @@ def collect_capture(spark: SparkSession, chunks: str, output: str) -> DataFrame:
 
 
 def replay_dead_letters(spark: SparkSession, dead_letters: str, output: str) -> DataFrame:
-    """Judge parked messages afresh: release the good ones, and park the rest with one more retry.
+    """Check parked messages afresh: release the good ones, and park the rest with one more retry.
 
     Writes ``recovered`` as standardized records and ``parked`` in the shape of the input, ready for
     the next replay. Returns each letter's fate, as read back.

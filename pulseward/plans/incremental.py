@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseward import schemas
 from pulseward.functions.clinical import history_change, trend_name
 from pulseward.functions.numbers import nearest_tenth
 from pulseward.operators import tracking
 from pulseward.operators.points import POINT_KEY, SERIES, measured
 from pulseward.operators.timeline import Timeline
+from pulseward.plans.runs import run_number
 from pulseward.relational import aggregate, derive, project
 from pulseward.sources.outputs import state_table
 from pulseward.sources.scratch import scratch_scope
+from pulseward.sources.tables import read_parquet
 
 
 class SeriesState:
@@ -50,3 +53,10 @@ class SeriesState:
             trend=trend_name("change_rate"),
             new_points=f"IF(run = {last_run}, run_points, 0)",
         )
+
+
+def advance_series(spark: SparkSession, vital_points: str, output: str) -> DataFrame:
+    """Advance the stored trends and baselines by the next delivery of points. Returns the state."""
+    state = SeriesState(spark, output)
+    state.advance(read_parquet(spark, vital_points, schemas.VITAL_POINTS), run_number(spark, output, [vital_points]))
+    return state.read()

@@ -6,6 +6,7 @@ written again. As with Spark's own streaming checkpoints, the storage must renam
 each output has one writer.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -18,6 +19,8 @@ from pulseward.sources.folders import Folder
 
 BATCH = "batch"
 
+_log = logging.getLogger(__name__)
+
 
 class Feed:
     """An append-only output."""
@@ -47,11 +50,13 @@ class Feed:
         self._schema = rows.schema
         target = Folder(self.spark, self.batch_path(batch))
         if target.exists():
+            _log.info("%s is already complete", target.path)
             return False
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         rows.write.format(self._file_format).partitionBy(self._partition_by).save(draft)
         Folder(self.spark, draft).rename(target)
         self._written_here.append(batch)
+        _log.info("wrote %s", target.path)
         return True
 
     def discard_before(self, batch: int) -> None:

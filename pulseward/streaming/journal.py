@@ -42,7 +42,7 @@ class Journal:
         ]
 
     def context(self, rows: DataFrame, batch: int, *, every_key: bool = False) -> DataFrame:
-        """A batch together with the earlier rows that are needed to judge it.
+        """A batch together with the earlier rows that are needed to make sense of it.
 
         For each key these are all rows from its oldest new one on, and as ``lead_in`` the last row
         of each kind before that. ``seen`` marks rows of earlier batches. With ``every_key``, keys

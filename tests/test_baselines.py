@@ -8,7 +8,7 @@ from hypothesis import assume, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from pulseward.operators import baselines, tracking, trends
+from pulseward.operators import baselines, recurrence, trends
 from pulseward.plans.incremental import SeriesState
 from pulseward.queries import REPORT_TIME
 from pulseward.sources.tables import read_table
@@ -80,7 +80,7 @@ def test_long_series_match_a_loop_exactly(either_way, tmp_path):
 def test_a_settled_baseline_does_not_move(count, mean_tenths, stddev_tenths, share):
     mean, stddev = mean_tenths / 10, stddev_tenths / 10
     value = mean + share * min(0.05 * count, math.sqrt(0.05 * count * (2 * stddev + 0.05)))
-    assume(tracking.is_settled(tracking.State(count, mean, stddev), value, value))
+    assume(recurrence.is_settled(recurrence.State(count, mean, stddev), value, value))
     assert step(count, mean, stddev, value) == (count + 1, mean, stddev)
 
 

@@ -43,6 +43,9 @@ INPUTS = {
     "upsert-wide-alerts": {"alert-events": "alert_events"},
     "migrate-wide-keys": {"wide-rows": "wide_rows"},
     "apply-retention": {},
+    "advance-series": {"vital-points": "vital_points"},
+    "learn-ranges": {"vital-points": "vital_points"},
+    "train-deterioration": {"mews-points": "mews_points"},
 }
 
 

@@ -7,10 +7,11 @@ import pytest
 
 from pulseward.functions.sql import literal
 from pulseward.models import deterioration
+from pulseward.plans import learning
 from pulseward.queries import REPORT_TIME
 from pulseward.queries.common_sql import POINTS, SCORES, each_vital
 from pulseward.queries.models import deterioration_model, patient_profiles
-from pulseward.sources.tables import read_table
+from pulseward.sources.tables import read_table, table_path
 from pulseward.vocabulary import PARAMETERS, VITAL_COLUMNS
 from tests import awkward_tables
 from tests.support import assert_same_rows, column, data_dir, run_sql, settings
@@ -62,6 +63,14 @@ def test_a_model_without_both_labels_still_predicts_and_can_be_stored(spark, awk
     assert deterioration.Model.load(spark, str(tmp_path)) == model
 
 
+def test_a_stored_model_scores_later_data(spark, awkward, tmp_path):
+    scores = table_path(awkward, "mews_points")
+    model = learning.train_deterioration(spark, scores, f"{tmp_path}/model")
+    written = learning.predict_deterioration(spark, scores, f"{tmp_path}/model", f"{tmp_path}/predictions")
+    expected = model.predict(deterioration.examples(read_table(spark, awkward, "mews_points")))
+    assert_same_rows(written, expected.select(written.columns))
+
+
 def test_profiles_explain_most_of_the_spread_and_are_repeatable(spark):
     folder = data_dir("sf0.01")
     grouped = patient_profiles(spark, folder).toArrow()

@@ -122,6 +122,12 @@ def test_rows_that_come_in_time_order_need_only_their_lead_in(spark, awkward, tm
     assert_matches_sql(Replay(spark, awkward, tmp_path, CASES[name]._replace(order=("ts",))).run_all(), name, awkward)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", ["device_status_stream", "collector_counters_stream", "alert_renotify_stream"])
+def test_state_survives_being_compacted(spark, awkward, tmp_path, name):
+    assert_matches_sql(Replay(spark, awkward, tmp_path, CASES[name], parts=10).run_all(), name, awkward)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("name", [name for name, case in CASES.items() if case.order])
 def test_stored_state_continues_into_sliced_batches(spark, awkward, tmp_path, name):

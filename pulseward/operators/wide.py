@@ -1,4 +1,7 @@
-"""The wide tables: one row per patient and second, with every cell stored as text."""
+"""The wide tables: one row per patient and second, with every cell stored as text.
+
+Files are written in key order, which keeps a patient's rows together and the newest first.
+"""
 
 from datetime import datetime
 
@@ -50,7 +53,7 @@ def vitals_cells(scored: DataFrame, later: str = "message_id") -> DataFrame:
         d_timestamp=f"IF(device_id IS NULL, NULL, {iso_text('row_ts')})",
         d_data_quality="IF(device_id IS NULL, NULL, 'good')",
     )
-    return project(cells, "row_key", *schemas.WIDE_CELLS)
+    return project(cells, "row_key", *schemas.WIDE_CELLS).sortWithinPartitions("row_key")
 
 
 def alert_cells(alerts: DataFrame, later: str = "alert_id") -> DataFrame:
@@ -71,7 +74,8 @@ def alert_cells(alerts: DataFrame, later: str = "alert_id") -> DataFrame:
     }
     usable = derive(alerts, trigger_value=finite_or_null("trigger_value"))
     writes = project(usable, row_key=row_key("patient_id", "ts"), position=f"struct(ts, {later})", **texts)
-    return aggregate(writes, ["row_key"], **{cell: last_known(cell, "position") for cell in texts})
+    cells = aggregate(writes, ["row_key"], **{cell: last_known(cell, "position") for cell in texts})
+    return cells.sortWithinPartitions("row_key")
 
 
 def with_key_parts(rows: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def with_key_parts(rows: DataFrame) -> DataFrame:
 
 
 def of_patient(rows: DataFrame, patient_id: str) -> DataFrame:
-    """One patient's rows of a wide table. The key prefix reaches the scan and skips other files."""
+    """One patient's rows of a wide table. The key prefix reaches the scan, which skips the others."""
     candidates = rows.where(f"startswith(row_key, {literal(patient_id + '_')})")
     return with_key_parts(candidates).where(f"patient_id = {literal(patient_id)}").select(rows.columns)
 

@@ -122,11 +122,11 @@ def apply_retention(spark: SparkSession, data_dir: str, output: str, as_of: date
 
 
 def _by_day(point_rows: DataFrame, *, from_record: bool) -> DataFrame:
-    """Rebalancing gathers each day into few files, and splits a day that is too large for one task."""
+    """Sorting gathers a small day into one file and splits a large one, and lets patient filters skip files."""
     dated = project(
         point_rows, *points.POINT_KEY, "unit", "value", from_record=str(from_record), point_date=utc_date("ts")
     )
-    return dated.hint("rebalance", "point_date")
+    return dated.orderBy("point_date", *points.POINT_KEY)
 
 
 def _upsert(table: KeyedTable, rows: DataFrame, source: str) -> KeyedTable:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseward.functions.sql import last_known
@@ -30,7 +31,7 @@ class Feed:
     ):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
+        self.partition_by = list(partition_by)
         self._file_format = file_format
         self._schema: StructType | None = None
         self._written_here: list[int] = []
@@ -53,7 +54,7 @@ class Feed:
             _log.info("%s is already complete", target.path)
             return False
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        rows.write.format(self._file_format).partitionBy(self._partition_by).save(draft)
+        rows.write.format(self._file_format).partitionBy(self.partition_by).save(draft)
         Folder(self.spark, draft).rename(target)
         self._written_here.append(batch)
         _log.info("wrote %s", target.path)
@@ -148,7 +149,15 @@ class KeyedTable:
 
     def _merged(self, batches: Sequence[int]) -> DataFrame:
         writes = self.changes.read(batches)
-        return self.combine(writes) if len(batches) > 1 else writes.drop(BATCH)
+        if len(batches) == 1:
+            return writes.drop(BATCH)
+        if not self.changes.partition_by:
+            return self.combine(writes)
+        # A key stays in one partition, so the partitions that no later batch touched need no shuffle.
+        partition = f"to_json(struct({', '.join(self.changes.partition_by)}))"
+        later = writes.where(f"{BATCH} > {batches[0]}").selectExpr(partition).distinct().collect()
+        touched = F.expr(partition).isin([row[0] for row in later])
+        return stack(writes.where(~touched).drop(BATCH), self.combine(writes.where(touched)))
 
 
 def state_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:

@@ -13,19 +13,32 @@ from pulseward.sources.folders import Folder
 Action = Callable[[], object]
 
 
+def ledger_path(spark: SparkSession, output: str, name: str) -> str:
+    """The folder below ``output`` in which a job keeps count of its batches.
+
+    Batches that it doesn't know of would be taken for the job's own, and new data would be skipped.
+    So a folder with content but without that ledger is refused.
+    """
+    present = Folder(spark, output).names()
+    if present and name not in present:
+        raise ValueError(f"{output} is not empty and has no {name} to continue from; choose a new output folder")
+    return f"{output}/{name}"
+
+
 def run_number(spark: SparkSession, output: str, inputs: Sequence[str], *settings: object) -> int:
     """The batch number under which a job writes its outputs below ``output``.
 
     The same input files and settings get the same number again, so a rerun only completes what a
     failed run left out. Anything else gets the next number, and earlier batches stay as they are.
     """
+    ledger = ledger_path(spark, output, "_runs")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(inputs))
     listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     fingerprint = hashlib.sha256(repr((*listing, *settings)).encode()).hexdigest()[:32]
-    runs = dict(reversed(name.split("-")) for name in Folder(spark, f"{output}/_runs").names())
+    runs = dict(reversed(name.split("-")) for name in Folder(spark, ledger).names())
     if fingerprint in runs:
         return int(runs[fingerprint])
-    Folder(spark, f"{output}/_runs/{len(runs)}-{fingerprint}").create()
+    Folder(spark, f"{ledger}/{len(runs)}-{fingerprint}").create()
     return len(runs)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseward.functions.sql import literal
-from pulseward.plans.runs import Action, concurrently
+from pulseward.plans.runs import Action, concurrently, ledger_path
 from pulseward.relational import project, stack
 from pulseward.session import set_defaults
 from pulseward.sources.outputs import Feed, KeyedTable
@@ -82,7 +82,7 @@ class StreamJob(ABC):
         writer = (
             self._source(streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/_checkpoint")
+            .option("checkpointLocation", ledger_path(self.spark, self.output, "_checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
@@ -118,7 +118,7 @@ class ClockedJob(StreamJob):
         self._as_of = as_of
 
     def now(self) -> datetime:
-        """The time at which the current batch judges the data."""
+        """The time at which the current batch looks at the data."""
         return self._as_of or datetime.now(UTC)
 
     def _source(self, streams: tuple[DataFrame, ...]) -> DataFrame:
@@ -151,6 +151,7 @@ def first_deliveries(stream: DataFrame, identity: str, arrival: str, remember: s
     """Drop redelivered messages from a stream.
 
     Ids are kept for good, or with ``remember`` (such as ``"7 days"``) for that much ``arrival`` time.
+    Then a row whose arrival lies further than that behind the newest one is dropped as well.
     """
     if remember is None:
         return stream.dropDuplicates([identity])

@@ -208,6 +208,31 @@ def test_on_the_wall_clock_a_silence_is_noticed_without_new_data(spark, awkward,
     assert column(job.result(), "event_id") == [1]
 
 
+def test_a_job_on_the_wall_clock_resumes_after_a_crash(spark, awkward, tmp_path):
+    replay = Replay(spark, awkward, tmp_path, CASES["live_board_stream"])
+    replay.options["as_of"] = None
+
+    def job():
+        board = replay.job()
+        board.now = lambda: REPORT_TIME
+        return board
+
+    replay.deliver(0)
+    replay.run(job())
+    replay.deliver(1)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay.run(crashing(job()))
+    replay.deliver(2)
+    assert_matches_sql(replay.run(job()), "live_board_stream", awkward)
+
+
+def test_output_without_its_checkpoint_is_refused(spark, awkward, tmp_path):
+    job = CollectorStream(spark, str(tmp_path))
+    job.outputs.topics.write(spark.range(1).selectExpr("id", "'earlier' AS topic"), 0)
+    with pytest.raises(ValueError, match="_checkpoint"):
+        job.drain(stream_table(spark, awkward, "device_frames"))
+
+
 def test_every_trace_is_timed_through_both_jobs(spark, awkward):
     traces = trace_latency_stream(spark, awkward).collect()
     passed = run_sql(f"FROM ({STANDARDIZE_MESSAGES}) WHERE validation_status <> 'failed'", awkward)

@@ -1,5 +1,6 @@
 """The Spark session and the folders of tables that the tests share."""
 
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,9 +9,8 @@ from pyspark.sql import SparkSession
 
 from pulseward.sources.scratch import CHECKPOINT_SETTING
 from tests import awkward_tables
-from tests.support import TINY_SLICES, settings
 
-_threads = ThreadPoolExecutor(5)
+_threads = ThreadPoolExecutor(6)
 _cases: dict[str, Future] = {}
 
 
@@ -37,13 +37,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[SparkSession]:
-    """The session, once as it is and once treating even tiny keys as hot."""
-    with settings(spark, TINY_SLICES if request.param == "sliced" else {}):
-        yield spark
-
-
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of small tables that are full of nulls, copies, ties and values on the limits."""
@@ -58,18 +51,23 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Start all cases of a ``side_by_side`` test with its first. On tiny tables Spark mostly plans, on one core."""
+    """Start a module's ``side_by_side`` tests with its first. On tiny tables Spark mostly plans, on one core."""
     if not pyfuncitem.get_closest_marker("side_by_side"):
         return None
     if pyfuncitem.nodeid not in _cases:
-        wanted = pyfuncitem.function.__code__.co_varnames[: pyfuncitem.function.__code__.co_argcount]
         for case in pyfuncitem.session.items:
-            if case.function is pyfuncitem.function:
-                own = {
-                    "spark": pyfuncitem.funcargs["spark"].newSession(),
-                    "tmp_path": pyfuncitem.funcargs["tmp_path_factory"].mktemp("case"),
-                }
-                arguments = pyfuncitem.funcargs | case.callspec.params | own
-                _cases[case.nodeid] = _threads.submit(case.function, **{name: arguments[name] for name in wanted})
+            if case.module is pyfuncitem.module and case.get_closest_marker("side_by_side"):
+                _cases[case.nodeid] = _threads.submit(case.function, **_arguments(case, pyfuncitem.funcargs["request"]))
     _cases[pyfuncitem.nodeid].result()
     return True
+
+
+def _arguments(case: pytest.Function, request: pytest.FixtureRequest) -> dict[str, object]:
+    """A test's parameters, a session and a folder of its own, and the session-wide fixtures that it names."""
+    parameters = case.callspec.params if hasattr(case, "callspec") else {}
+    own = parameters | {
+        "spark": request.getfixturevalue("spark").newSession(),
+        "tmp_path": request.getfixturevalue("tmp_path_factory").mktemp("case"),
+    }
+    wanted = inspect.signature(case.function).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in wanted}

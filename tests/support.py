@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import queries, schemas
@@ -30,6 +31,9 @@ TINY_SLICES = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
+# Runs a test once as it is and once with tiny slices, passing the settings as ``slicing``.
+either_way = pytest.mark.parametrize("slicing", [{}, TINY_SLICES], ids=["whole", "sliced"])
+
 
 def data_dir(scale: str) -> str:
     """One of the folders of tables below ``TEST_DATA_DIR``."""
@@ -90,12 +94,17 @@ def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def apply_settings(spark: SparkSession, changed: dict[str, str]) -> None:
+    """Change the settings of a session that the test has to itself."""
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings inside a block."""
     before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
+    apply_settings(spark, changed)
     try:
         yield
     finally:

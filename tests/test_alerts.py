@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
+
 from pulseward.operators import alerts, diagnostics, history, records, scoring, silencing
 from pulseward.operators.timeline import Timeline
 from pulseward.vocabulary import VITAL_COLUMNS
-from tests.support import column
+from tests.support import apply_settings, column, either_way
+
+pytestmark = pytest.mark.side_by_side
 
 HEALTHY = {"heart_rate": 70.0, "sys_bp": 120.0, "dia_bp": 80.0, "spo2": 98.0, "resp_rate": 16.0, "temperature": 36.8}
 
@@ -62,11 +66,13 @@ def test_dropped_alerts_do_not_extend_the_silence(spark):
     assert {row.millis: row.suppressed for row in sent.collect()} == {0: 1, 30_000: 2}
 
 
-def test_storms_match_a_loop_also_when_continued_from_state(either_way):
+@either_way
+def test_storms_match_a_loop_also_when_continued_from_state(spark, slicing):
     """Dense stretches give slices shorter than one silence, and sparse ones slices of many."""
+    apply_settings(spark, slicing)
     draw = random.Random(8)
     millis = [draw.randrange(span) // 50 * 50 for span in (100_000, 1_000_000, 20_000_000) for _ in range(400)]
-    raised = raised_at(either_way, millis)
+    raised = raised_at(spark, millis)
     first = silencing.mark(silencing.arrange(raised.where("millis < 41000")))
     second = silencing.mark(silencing.arrange(raised.where("millis >= 41000"), state=silencing.final_state(first)))
     assert column(first.where("sent"), "millis") + column(second.where("sent"), "millis") == sent_by_loop(millis)

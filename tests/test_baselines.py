@@ -1,19 +1,27 @@
 """Baselines and trends on worked examples, and on series long enough to settle."""
 
-import math
 import random
 from datetime import timedelta
 
-from hypothesis import assume, given
-from hypothesis import settings as examples
-from hypothesis import strategies as st
+import pytest
 
-from pulseward.operators import baselines, recurrence, trends
+from pulseward.operators import baselines, trends
 from pulseward.plans.incremental import SeriesState
 from pulseward.queries import REPORT_TIME
 from pulseward.sources.tables import read_table
 from tests import awkward_tables
-from tests.support import EXPECTED_SQL, assert_matches_sql, assert_same_rows, file_states, run_sql
+from tests.support import (
+    EXPECTED_SQL,
+    apply_settings,
+    assert_matches_sql,
+    assert_same_rows,
+    either_way,
+    file_states,
+    run_sql,
+)
+from tests.test_recurrence import step
+
+pytestmark = pytest.mark.side_by_side
 
 
 def points(spark, folder, **series):
@@ -26,14 +34,6 @@ def points(spark, folder, **series):
     return read_table(spark, awkward_tables.write(folder, {"vital_points": rows}), "vital_points")
 
 
-def step(n, m, s, x):
-    if n == 0:
-        return 1, x, 0.0
-    mean = (m * n + x) / (n + 1)
-    stddev = math.sqrt((s * s * n + (x - mean) * (x - mean)) / (n + 1))
-    return n + 1, math.floor(mean * 10 + 0.5) / 10, math.floor(stddev * 10 + 0.5) / 10
-
-
 def last_rows(rows, *columns):
     return {row[0]: row[1:] for row in rows.orderBy("ts").select("patient_id", *columns).collect()}
 
@@ -58,8 +58,10 @@ def test_overflowing_values_do_not_stop_the_job(spark, tmp_path):
     assert len(baselines.clipped(table).collect()) == 2
 
 
-def test_long_series_match_a_loop_exactly(either_way, tmp_path):
+@either_way
+def test_long_series_match_a_loop_exactly(spark, slicing, tmp_path):
     """The calm series settles, so its slices are skipped. Spikes unsettle the other one again."""
+    apply_settings(spark, slicing)
     draw = random.Random(5)
     calm = [round(draw.gauss(70, 3), 1) for _ in range(6000)]
     series = {"calm": calm, "spiky": [9000.0 if place in (2500, 4100) else value for place, value in enumerate(calm)]}
@@ -69,21 +71,12 @@ def test_long_series_match_a_loop_exactly(either_way, tmp_path):
         for value in values:
             state = step(*state, value)
             expected.append((patient, *state))
-    rows = baselines.rounded(points(either_way, tmp_path, **series))
+    rows = baselines.rounded(points(spark, tmp_path, **series))
     assert sorted(
         map(tuple, rows.select("patient_id", "sample_count", "baseline_mean", "baseline_stddev").collect())
     ) == expected
 
 
-@examples(database=None, deadline=None, derandomize=True, max_examples=500)
-@given(st.integers(2, 10**7), st.integers(-3000, 3000), st.integers(0, 500), st.floats(-1.2, 1.2))
-def test_a_settled_baseline_does_not_move(count, mean_tenths, stddev_tenths, share):
-    mean, stddev = mean_tenths / 10, stddev_tenths / 10
-    value = mean + share * min(0.05 * count, math.sqrt(0.05 * count * (2 * stddev + 0.05)))
-    assume(recurrence.is_settled(recurrence.State(count, mean, stddev), value, value))
-    assert step(count, mean, stddev, value) == (count + 1, mean, stddev)
-
-
 def test_clipping_by_jobs_equals_clipping_in_tasks(spark, awkward):
     clipped = baselines.clipped(read_table(spark, awkward, "vital_points"), max_values_in_task=25)
     assert_matches_sql(clipped, "clipped_baseline", awkward)

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from pulseward.functions.times import Period
 from pulseward.operators import boards, history
 from pulseward.queries import REPORT_TIME
@@ -9,6 +11,8 @@ from pulseward.sources.tables import read_table
 from tests import awkward_tables
 from tests.support import QUERIES, assert_matches_sql, column
 
+pytestmark = pytest.mark.side_by_side
+
 LAST_DAY = Period.before(REPORT_TIME, hours=24)
 
 

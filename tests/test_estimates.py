@@ -9,10 +9,8 @@ from pulseward.queries.records import latency_budget
 from pulseward.queries.series import vital_quantiles
 from tests.support import data_dir, run_sql
 
-
-@pytest.fixture(params=["given", "awkward"])
-def folder(request, awkward):
-    return awkward if request.param == "awkward" else data_dir("sf0.01")
+pytestmark = pytest.mark.side_by_side
+both_folders = pytest.mark.parametrize("scale", ["sf0.01", None], ids=["given", "awkward"])
 
 
 def by_two_keys(sql, folder):
@@ -25,7 +23,9 @@ def assert_near_rank(found, values, fraction, error):
     assert any(abs(place - fraction * len(values)) <= error * len(values) + 1 for place in places)
 
 
-def test_ward_quantiles(spark, folder):
+@both_folders
+def test_ward_quantiles(spark, awkward, scale):
+    folder = data_dir(scale) if scale else awkward
     groups = by_two_keys(
         f"""SELECT coalesce(ward_id, 'unassigned'), parameter, list(value)
             FROM ({POINTS}) LEFT JOIN patients USING (patient_id) GROUP BY ALL""",
@@ -40,7 +40,9 @@ def test_ward_quantiles(spark, folder):
             assert_near_rank(found, values, fraction, 0.01)
 
 
-def test_stage_latencies(spark, folder):
+@both_folders
+def test_stage_latencies(spark, awkward, scale):
+    folder = data_dir(scale) if scale else awkward
     groups = by_two_keys(
         """
         SELECT stage, coalesce(device_type, 'unknown'), list(greatest(micros, 0) / 1000) FROM (
@@ -62,7 +64,9 @@ def test_stage_latencies(spark, folder):
             assert_near_rank(found, durations, fraction, 0.005)
 
 
-def test_active_counts(spark, folder):
+@both_folders
+def test_active_counts(spark, awkward, scale):
+    folder = data_dir(scale) if scale else awkward
     periods = by_two_keys(
         f"""
         SELECT grain, period, count(DISTINCT event_id), count(DISTINCT device_id), count(DISTINCT patient_id) FROM (

@@ -19,7 +19,9 @@ from pulseward.sources.outputs import Feed
 from pulseward.sources.tables import read_table, table_path
 from pulseward.vocabulary import VITALS
 from tests.awkward_tables import as_document, iso
-from tests.support import assert_same_rows, column, file_states, run_sql
+from tests.support import apply_settings, assert_same_rows, column, either_way, file_states, run_sql
+
+pytestmark = pytest.mark.side_by_side
 
 # The option through which each job takes each table.
 INPUTS = {
@@ -53,7 +55,6 @@ def stored(folder, table):
     return pq.read_table(table_path(folder, table)).to_pylist()
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("command", INPUTS)
 def test_a_rerun_from_the_command_line_touches_no_file(spark, awkward, tmp_path, command):
     argv = [command, "--table" if command.startswith(("load", "upsert")) else "--output", str(tmp_path)]
@@ -162,8 +163,10 @@ def test_line_files_hold_the_returned_lines(spark, awkward, tmp_path):
         assert sorted(written) == sorted(row.line_text for row in lines if row.measurement == measurement)
 
 
-def test_the_ordered_log_keeps_patients_together_and_in_order(either_way, awkward, tmp_path):
-    exports.export_ordered_log(either_way, table_path(awkward, "vital_records"), str(tmp_path), partitions=3)
+@either_way
+def test_the_ordered_log_keeps_patients_together_and_in_order(spark, slicing, awkward, tmp_path):
+    apply_settings(spark, slicing)
+    exports.export_ordered_log(spark, table_path(awkward, "vital_records"), str(tmp_path), partitions=3)
     patients, homes = defaultdict(list), defaultdict(set)
     for folder in tmp_path.glob("batch=0/partition_no=[012]"):
         rows = [row for file in sorted(folder.glob("part-*")) for row in pq.ParquetFile(file).read().to_pylist()]

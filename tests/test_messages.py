@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from pulseward import schemas
 from pulseward.operators import messages, records
 from pulseward.plans.collector import CollectorOutputs
@@ -10,6 +12,8 @@ from pulseward.sources import kafka
 from pulseward.sources.tables import read_table
 from tests.support import column
 
+pytestmark = pytest.mark.side_by_side
+
 HEADER = {"type": "vitals", "deviceId": "d1", "deviceType": "Monitor", "patientId": "P1"}
 
 

@@ -3,12 +3,18 @@
 import random
 from itertools import groupby
 
+import pytest
+
 from pulseward.operators.paging import first_page
 from pulseward.operators.timeline import SLICE, Timeline, earlier_max, latest, previous, recent, running_sum, upcoming
-from tests.support import TINY_SLICES, settings
+from tests.support import TINY_SLICES, apply_settings, either_way, settings
+
+pytestmark = pytest.mark.side_by_side
 
 
-def test_scans_match_a_loop(either_way):
+@either_way
+def test_scans_match_a_loop(spark, slicing):
+    apply_settings(spark, slicing)
     draw = random.Random(3)
     # The sparse column is null for several slices in a row.
     rows = [
@@ -33,7 +39,7 @@ def test_scans_match_a_loop(either_way):
                 list(dense[: place + 1][-30:]),
             )
 
-    table = either_way.createDataFrame(rows + rows[:50], "key string, time int, id int, dense int, sparse int")
+    table = spark.createDataFrame(rows + rows[:50], "key string, time int, id int, dense int, sparse int")
     scans = {
         "a": latest("sparse"), "b": previous("sparse"), "c": upcoming("sparse"), "d": earlier_max("sparse"),
         "e": running_sum("dense"), "f": recent("dense", 30),
@@ -42,8 +48,10 @@ def test_scans_match_a_loop(either_way):
     assert sorted((row[0], row[1:]) for row in scanned.select("id", *scans).collect()) == sorted(expected.items())
 
 
-def test_the_greatest_version_wins(either_way):
-    writes = either_way.range(300).selectExpr("'hot' AS key", "id % 100 AS time", "id AS version", "-id AS value")
+@either_way
+def test_the_greatest_version_wins(spark, slicing):
+    apply_settings(spark, slicing)
+    writes = spark.range(300).selectExpr("'hot' AS key", "id % 100 AS time", "id AS version", "-id AS value")
     kept = Timeline.of(writes, ["key"], ["time"], version="version").result()
     assert sorted(row.value for row in kept.collect()) == list(range(-299, -199))
 

@@ -5,13 +5,15 @@ from datetime import timedelta
 
 import pytest
 
-from pulseward.operators import baselines, trends
+from pulseward.operators import baselines, tracking, trends
+from pulseward.operators.points import point_timeline
 from pulseward.plans.incremental import SeriesState
 from pulseward.queries import REPORT_TIME
 from pulseward.sources.tables import read_table
 from tests import awkward_tables
 from tests.support import (
     EXPECTED_SQL,
+    TINY_SLICES,
     apply_settings,
     assert_matches_sql,
     assert_same_rows,
@@ -77,6 +79,14 @@ def test_long_series_match_a_loop_exactly(spark, slicing, tmp_path):
     ) == expected
 
 
+def test_the_last_ten_values_are_carried_past_skipped_slices(spark, tmp_path):
+    apply_settings(spark, TINY_SLICES)
+    draw = random.Random(6)
+    table = points(spark, tmp_path, calm=[round(draw.gauss(70, 2), 1) for _ in range(8000)])
+    rates = tracking.track(point_timeline(table), ["value"]).rows.selectExpr("ts", "value_rate AS change_rate")
+    assert_same_rows(rates, run_sql(EXPECTED_SQL["trend_change_rate"], tmp_path).select(rates.columns))
+
+
 def test_clipping_by_jobs_equals_clipping_in_tasks(spark, awkward):
     clipped = baselines.clipped(read_table(spark, awkward, "vital_points"), max_values_in_task=25)
     assert_matches_sql(clipped, "clipped_baseline", awkward)

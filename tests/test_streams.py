@@ -181,6 +181,22 @@ def test_a_late_event_withdraws_the_alert_for_the_silence_that_it_fills(spark, a
     assert column(replay.job().alerts.read(), "(event_id, withdrawn)", by="batch") == [(4, False), (4, True)]
 
 
+def test_a_late_login_recounts_the_data_that_follows_it(spark, tmp_path):
+    batches = [
+        [("auth", 9000), ("vitals", 8000), ("vitals", 5000), ("vitals", 4900), ("vitals", 10)],
+        [("auth", 6000), ("vitals", 10), ("disconnect", 7000), ("vitals", 5), ("vitals", 5)],
+        [("vitals", 20), ("auth", 6000), ("vitals", 6500), ("vitals", 8000)],
+    ]
+    events = [
+        {"event_id": back, "device_id": "d", "event_kind": kind, "ts": REPORT_TIME - timedelta(seconds=back)}
+        for batch in batches
+        for kind, back in batch
+    ]
+    source = awkward_tables.write(tmp_path / "source", {"device_events": events})
+    status = Replay(spark, source, tmp_path, CASES["device_status_stream"]).run_all()
+    assert column(status, "(online, data_count)") == [(True, 5)]
+
+
 def test_on_the_wall_clock_a_silence_is_noticed_without_new_data(spark, awkward, tmp_path):
     job = SignalLoss(spark, f"{tmp_path}/output", read_table(spark, awkward, "device_types"))
     clock = [datetime.now(UTC)]

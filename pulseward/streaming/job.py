@@ -145,14 +145,3 @@ class AggregateJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-def first_deliveries(stream: DataFrame, identity: str, arrival: str, remember: str | None) -> DataFrame:
-    """Drop redelivered messages from a stream.
-
-    Ids are kept for good, or with ``remember`` (such as ``"7 days"``) for that much ``arrival`` time.
-    Then a row whose arrival lies further than that behind the newest one is dropped as well.
-    """
-    if remember is None:
-        return stream.dropDuplicates([identity])
-    return stream.withWatermark(arrival, remember).dropDuplicatesWithinWatermark([identity])

@@ -12,7 +12,7 @@ from pulseward.plans.monitoring import MonitoringOutputs
 from pulseward.plans.runs import Action, concurrently
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
 from pulseward.sources.outputs import BATCH, Feed, state_table
-from pulseward.streaming.job import StreamJob, first_deliveries
+from pulseward.streaming.job import StreamJob
 from pulseward.vocabulary import VITAL_COLUMNS
 
 _PATIENT = ["patient_id"]
@@ -41,7 +41,8 @@ def _malformed(arrivals: DataFrame) -> DataFrame:
 class MonitoringStream(StreamJob):
     """Scores each record, follows trends and baselines, and publishes diagnostics and silenced alerts.
 
-    Only the first delivery of a message counts. ``remember`` limits how long ids are kept for that.
+    Only the first delivery of a message counts. Ids are kept for good, or with ``remember`` (such as
+    ``"7 days"``) for that long; then an entry that arrives further behind the newest is dropped too.
     """
 
     def __init__(self, spark: SparkSession, output: str, remember: str | None = None, *, timed: bool = False):
@@ -60,7 +61,10 @@ class MonitoringStream(StreamJob):
         identity = "coalesce(concat('message ', message_id), concat('entry ', entry_id))"
         keyed = project(_arrivals(entries), identity=identity, arrived_at="published_at", entry="struct(*)")
         shuffled = keyed.repartition("identity")
-        new = first_deliveries(shuffled, "identity", "arrived_at", self._remember)
+        if self._remember:
+            new = shuffled.withWatermark("arrived_at", self._remember).dropDuplicatesWithinWatermark(["identity"])
+        else:
+            new = shuffled.dropDuplicates(["identity"])
         return stack(derive(shuffled, is_new="false"), derive(new, is_new="true"))
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:

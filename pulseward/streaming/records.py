@@ -9,7 +9,8 @@ from pulseward.operators.timeline import Timeline, earlier_max
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, project, stack
 from pulseward.sources.outputs import Feed, KeyedTable, state_table
-from pulseward.streaming.job import AggregateJob, StreamJob, first_deliveries
+from pulseward.sources.scratch import reusable
+from pulseward.streaming.job import AggregateJob, StreamJob
 
 
 class RedeliveryMerge(StreamJob):
@@ -50,8 +51,13 @@ class LateRecordSplit(StreamJob):
 
     Lateness is judged against the patient's own newest record, not against a global watermark, so
     one device whose clock runs ahead doesn't make the whole hospital late.
+
+    Redelivered copies count once. Ids are kept for good, or with ``remember`` (such as ``"7 days"``)
+    for that much arrival time.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output: str, tolerance_seconds: int = 10, remember: str | None = None):
         super().__init__(spark, output)
         self.in_time = Feed(spark, f"{output}/in_time")
@@ -61,11 +67,15 @@ class LateRecordSplit(StreamJob):
         self._remember = remember
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return records.with_patient_and_time(first_deliveries(stream, "message_id", "published_at", self._remember))
+        # Unlike dropping duplicates, counting combines copies before its shuffle and moves only ids.
+        watched = stream.withWatermark("published_at", self._remember) if self._remember else stream
+        counts = aggregate(watched, records.ARRIVAL_ORDER, deliveries="count(*)")
+        return stack(records.with_patient_and_time(stream), counts)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         # A patient's stored newest time joins as a row without an arrival time, which sorts first.
-        line = Timeline.of(stack(self.store(rows), self._newest.before(batch)), ["patient_id"], records.ARRIVAL_ORDER)
+        known = stack(_not_delivered_before(self.store(rows)), self._newest.before(batch))
+        line = Timeline.of(known, ["patient_id"], records.ARRIVAL_ORDER, distinct=True)
         behind = micros_between("event_ts", "newest_seen_ts")
         compared = line.scan(newest_seen_ts=earlier_max("event_ts")).where("message_id IS NOT NULL")
         judged = self.store(compared.derive(is_late=f"({behind} > {self._tolerance}) IS TRUE").result(), "judged")
@@ -81,6 +91,13 @@ class LateRecordSplit(StreamJob):
         return project(self.late.read(), "message_id", "patient_id", "event_ts", "newest_seen_ts", "behind_ms")
 
 
+def _not_delivered_before(counted: DataFrame) -> DataFrame:
+    """Of a batch's records and running delivery counts, the records whose deliveries are all in the batch."""
+    messages = aggregate(counted, ["message_id"], earlier="max(deliveries) - count_if(deliveries IS NULL)")
+    repeats = reusable(messages.where("earlier > 0"), "repeats")
+    return counted.where("deliveries IS NULL").drop("deliveries").join(repeats, "message_id", "left_anti")
+
+
 class WindowFusion(AggregateJob):
     """Keeps one fused snapshot per patient and two-second window, corrected when a late record comes.
 

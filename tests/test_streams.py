@@ -5,6 +5,7 @@ import time
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -181,6 +182,15 @@ def test_a_late_event_withdraws_the_alert_for_the_silence_that_it_fills(spark, a
     assert column(replay.job().alerts.read(), "(event_id, withdrawn)", by="batch") == [(4, False), (4, True)]
 
 
+def test_a_record_that_comes_again_in_a_later_batch_is_stored_once(spark, awkward, tmp_path):
+    replay = Replay(spark, awkward, tmp_path, CASES["late_records_stream"], parts=2)
+    archive = replay.tables["vital_records"]
+    replay.tables["vital_records"] = pa.concat_tables([archive, archive])
+    assert_matches_sql(replay.run_all(), "late_records_stream", awkward)
+    stored = column(replay.job().in_time.read(), "message_id") + column(replay.job().late.read(), "message_id")
+    assert sorted(stored) == sorted(set(archive["message_id"].to_pylist()))
+
+
 def test_a_late_login_recounts_the_data_that_follows_it(spark, tmp_path):
     batches = [
         [("auth", 9000), ("vitals", 8000), ("vitals", 5000), ("vitals", 4900), ("vitals", 10)],

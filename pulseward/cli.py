@@ -42,6 +42,7 @@ BATCH_JOBS = {
     "upsert-wide-alerts": stores.upsert_wide_alerts,
     "migrate-wide-keys": stores.migrate_wide_keys,
     "apply-retention": stores.apply_retention,
+    "expire-topic": stores.expire_topic,
     "advance-series": incremental.advance_series,
     "learn-ranges": learning.learn_ranges,
     "train-deterioration": learning.train_deterioration,
@@ -69,7 +70,8 @@ _OPTION_HELP = {name: f"Parquet file or folder of {name.replace('_', ' ')}" for
     "archive": "Parquet file or folder of standardized records",
     "chunks": "Parquet file or folder of connection bytes",
     "frames": "Parquet file or folder of raw device messages",
-    "topic": "Parquet file or folder of record topic entries",
+    "topic": "Parquet file or folder of topic entries",
+    "name": f"which topic it is: {', '.join(stores.TOPIC_RETENTION_DAYS)}",
     "data_dir": "folder that holds each table as <name>.parquet",
     "output": "folder that the job writes below",
     "table": "folder of the table to upsert into",

@@ -33,6 +33,16 @@ RETENTION = {
     "vital_records": Retention(7, "published_at"),
 }
 
+# The days for which each topic keeps an entry.
+TOPIC_RETENTION_DAYS = {
+    "standardized.vitals": 7,
+    "device.status": 3,
+    "validation.alert": 3,
+    "dead.letter.queue": 30,
+    "ai.diagnostic.input": 7,
+    "ai.alerts": 30,
+}
+
 
 def point_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of measurements: one point per patient, parameter and time, split by day."""
@@ -121,6 +131,15 @@ def apply_retention(spark: SparkSession, data_dir: str, output: str, as_of: date
     return project(counts, "store", f"coalesce(string(day), '{UNKNOWN}') AS row_day", "* EXCEPT (store, day)")
 
 
+def expire_topic(spark: SparkSession, topic: str, name: str, output: str, as_of: datetime) -> DataFrame:
+    """Write the entries of a topic that are still within the time to live for its ``name``. Returns them."""
+    if name not in TOPIC_RETENTION_DAYS:
+        raise ValueError(f"unknown topic {name}; known are {', '.join(TOPIC_RETENTION_DAYS)}")
+    oldest = as_of - timedelta(days=TOPIC_RETENTION_DAYS[name])
+    remaining = read_parquet(spark, topic, schemas.TOPIC).where(f"published_at >= {literal(oldest)}")
+    return Feed(spark, output).publish(remaining, run_number(spark, output, [topic], oldest))
+
+
 def _by_day(point_rows: DataFrame, *, from_record: bool) -> DataFrame:
     """Sorting gathers a small day into one file and splits a large one, and lets patient filters skip files."""
     dated = project(

@@ -207,6 +207,17 @@ def test_retention_clears_only_the_values_of_expired_wide_rows(spark, awkward, t
     assert {cell for row in after.where(expired).select(*schemas.VALUE_CELLS).collect() for cell in row} == {None}
 
 
+def test_a_topic_entry_stays_until_just_after_its_time_to_live(spark, awkward, tmp_path):
+    options = ["--topic", table_path(awkward, "record_topic"), "--output", str(tmp_path), "--as-of", "2026-04-17"]
+    cli.main(["expire-topic", "--name", "standardized.vitals", *options], spark)
+    limit = datetime(2026, 4, 10, tzinfo=UTC)
+    kept = [entry for entry in stored(awkward, "record_topic") if entry["published_at"] >= limit]
+    assert min(entry["published_at"] for entry in kept) == limit
+    assert column(Feed(spark, str(tmp_path)).read(), "entry_id") == sorted(entry["entry_id"] for entry in kept)
+    with pytest.raises(ValueError, match="unknown topic"):
+        cli.main(["expire-topic", "--name", "other", *options], spark)
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, awkward, tmp_path):
     cli.main(
         ["query", "risk_summary", "--data-dir", awkward, "--as-of", "2020-01-01", "--save-to", f"{tmp_path}/q"], spark

@@ -172,7 +172,8 @@ class Codec:
         pieces = as_lists(pieces.drop_null(), known[offsets_from(lists.value_lengths().fill_null(0).to_numpy())])
         if not self._restores_bytes:
             return pc.binary_join(pieces, b" ").view(pa.string())
-        return pa.array([data.decode(errors="replace") for data in pc.binary_join(pieces, b"").to_pylist()], pa.string())
+        joined = pc.binary_join(pieces, b"").to_pylist()
+        return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
     def _forget(self) -> None:
         self._memo_chunks = pa.array([], pa.string())
@@ -276,7 +277,8 @@ def _require_supported(spec: dict, path: str) -> None:
     options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     if model.get("type") != "BPE" or any(map(model.get, options)) or "ByteLevel" not in str(spec["pre_tokenizer"]):
         raise ValueError(f"{path}: only plain byte-level BPE is supported")
-    if any(symbol + end not in model["vocab"] for symbol in _BYTE_OF for end in ("", model["end_of_word_suffix"] or "")):
+    endings = ("", model.get("end_of_word_suffix") or "")
+    if any(symbol + ending not in model["vocab"] for symbol in _BYTE_OF for ending in endings):
         raise ValueError(f"{path}: some bytes have no token")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         raise ValueError(f"{path}: its decoder is not supported")

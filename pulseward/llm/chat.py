@@ -53,7 +53,9 @@ class Messages:
             role = named = _string_at(message, self.role)
             for name, canonical in self.role_names.items():
                 role = F.when(named == name, canonical).otherwise(role)
-            parts = F.transform(F.try_variant_get(message, f"$.{self.text}", _ARRAY), lambda part: _string_at(part, "text"))
+            parts = F.transform(
+                F.try_variant_get(message, f"$.{self.text}", _ARRAY), lambda part: _string_at(part, "text")
+            )
             return _turn(role, F.coalesce(F.array_join(parts, ""), _string_at(message, self.text)))
 
         messages = F.try_variant_get(record, f"$.{self.path}", _ARRAY) if self.path else F.array(record)
@@ -197,7 +199,7 @@ def field_paths(value: Column, depth: int) -> Column:
 
 
 def canonical_turns(recognized: DataFrame, *keys: str) -> DataFrame:
-    """One row for each turn of the recognized records: the ``keys``, its ``position`` in the record, ``role``, ``text``."""
+    """One row per turn of the recognized records: the ``keys``, ``position`` in the record, ``role`` and ``text``."""
     rows = recognized.select(*keys, F.posexplode("turns").alias("position", "said"))
     return rows.select(*keys, "position", "said.role", "said.text")
 
@@ -218,12 +220,13 @@ def format_turns(
     endless one add a key such as ``turn div 1000``.
     """
     role, text = text_of("role"), text_of()
+    head = F.concat(F.lit(template.opening), template.escape(role, template.separator), F.lit(template.separator))
     ranks = [rank for name in order for rank in (F.col(name).isNull(), F.col(name))]
     written = F.struct(
         *(rank.alias(f"rank_{index}") for index, rank in enumerate(ranks)),
         role.alias("role"),
         template.escape(text).alias("text"),
-        F.concat(F.lit(template.opening), template.escape(role, template.separator), F.lit(template.separator)).alias("head"),
+        head.alias("head"),
     )
     gathered = unused_name(turns, "turns")
     conversations = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(written)).alias(gathered))

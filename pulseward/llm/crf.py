@@ -4,7 +4,7 @@ A step of a chain has named features, whose weights count for label 1, and one o
 to the step before it. Each kind has its own weights for the four transitions.
 """
 
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -49,7 +49,7 @@ def fit_chains(
 ) -> ChainModel:
     """Maximize the likelihood of the labels, less ``penalty`` times half the squared weights."""
     steps = [step for chain in chains for step in chain]
-    names = sorted(Counter(name for step in steps for name in step.features))
+    names = sorted({name for step in steps for name in step.features})
     numbers = {name: number for number, name in enumerate(names)}
     features = np.array([numbers[name] for step in steps for name in step.features], np.int64)
     owners = row_numbers(offsets_from(np.array([len(step.features) for step in steps], np.int64)))
@@ -76,7 +76,9 @@ def fit_chains(
         totals = np.logaddexp(*(forward + backward).T)
         on = np.exp(forward[:, 1] + backward[:, 1] - totals)
         pairs = forward[linked - 1, :, None] + moves[linked] + backward[linked, None, :] - totals[linked, None, None]
-        expected = np.append(np.bincount(features, on[owners], len(names)), np.bincount(cells, np.exp(pairs).ravel(), 4 * links))
+        expected = np.append(
+            np.bincount(features, on[owners], len(names)), np.bincount(cells, np.exp(pairs).ravel(), 4 * links)
+        )
         value = totals[starts].sum() - observed @ weights + penalty / 2 * weights @ weights
         return value, expected - observed + penalty * weights
 
@@ -93,7 +95,11 @@ def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
         for move, change in reversed(history):
             shares.append(move @ direction / (move @ change))
             direction = direction - shares[-1] * change
-        direction *= history[-1][0] @ history[-1][1] / (history[-1][1] ** 2).sum() if history else 1 / np.linalg.norm(gradient)
+        if history:
+            move, change = history[-1]
+            direction *= move @ change / (change @ change)
+        else:
+            direction /= np.linalg.norm(gradient)
         for (move, change), share in zip(history, reversed(shares)):
             direction += (share - change @ direction / (move @ change)) * move
 

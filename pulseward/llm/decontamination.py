@@ -90,7 +90,9 @@ def _search(
             searched = checkpoint(searched.withColumn(earlier, matches).drop(found), "overlaps")
         in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         searched = searched.withColumn(found, _block_search(in_block, window, shard_bytes))
-        searched = searched.withColumn(found, F.col(found).withField("matches", F.sort_array(F.concat(earlier, matches))))
+        searched = searched.withColumn(
+            found, F.col(found).withField("matches", F.sort_array(F.concat(earlier, matches)))
+        )
     return searched.drop(earlier), found
 
 
@@ -160,7 +162,8 @@ def _search_shard(shard: _Numbered, item_ids: pa.Array, items: _Numbered, window
 
     matches = np.hstack([np.empty((3, 0), np.int64), *found])
     places, origins, lengths = matches[:, np.argsort(matches[0])]
-    docs, matched = np.searchsorted(shard.starts, places, "right") - 1, np.searchsorted(items.starts, origins, "right") - 1
+    docs = np.searchsorted(shard.starts, places, "right") - 1
+    matched = np.searchsorted(items.starts, origins, "right") - 1
     described = as_structs(
         start=places - shard.starts[docs],
         length=lengths,

@@ -172,8 +172,7 @@ class Page(HTMLParser):
                 f"copyright={'©' in text}",
                 f"container size={bisect((20, 60, 150), container.prose / container.blocks)}",
             ]
-            related = previous is not None and previous.parent in (container, container.parent) or container.parent is previous
-            steps.append(Step(features, 0 if container is previous else 1 if related else 2))
+            steps.append(Step(features, _link(previous, container)))
             previous = container
         return steps
 
@@ -193,8 +192,9 @@ class Page(HTMLParser):
         """The longest heading that the title repeats, or else the first of the highest rank that isn't a link."""
         headings = [block for block in self.blocks if block.element.tag in ("h1", "h2")]
         title = " ".join(self._title.split())
-        in_title = max((block for block in headings if block.text in title), key=lambda block: len(block.text), default=None)
-        return in_title or min((block for block in headings if block.prose), key=lambda block: block.element.tag, default=None)
+        if in_title := [block for block in headings if block.text in title]:
+            return max(in_title, key=lambda block: len(block.text))
+        return min((block for block in headings if block.prose), key=lambda block: block.element.tag, default=None)
 
     def _survey(self) -> None:
         """Sum the text from the leaves up, then hand each element what its ancestors say about it."""
@@ -210,7 +210,11 @@ class Page(HTMLParser):
 
         # The story is the innermost element that has the headline and is more than its header.
         around = [element for element in self._elements if element.has_headline and element.blocks > 1]
-        bodies = [e for e in around if e.landmark != "header" and (e.landmark == CONTENT or e.prose > self._headline.prose + 60)]
+        bodies = [
+            e
+            for e in around
+            if e.landmark != "header" and (e.landmark == CONTENT or e.prose > self._headline.prose + 60)
+        ]
         story = (bodies or around or [None])[-1]
         root.container, root.below_story = root, 0 if root is story else None
         for element in inner:
@@ -228,6 +232,12 @@ class Page(HTMLParser):
                 element.below_story = min(parent.below_story + (element.container is element), 3)
 
 
+def _link(previous: Element | None, container: Element) -> int:
+    if previous is None or previous is container:
+        return 0
+    return 1 if previous.parent in (container, container.parent) or container.parent is previous else 2
+
+
 def _landmark(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
     """What an element calls itself. Furniture outranks content, as in ``post-comments``."""
     if not attrs or tag in ("html", "body"):

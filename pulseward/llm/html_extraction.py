@@ -22,7 +22,9 @@ BLOCK_SEPARATOR = "\n\n"
 # For training, longer pages are cut into chains of this many blocks.
 CHAIN_BLOCKS = 64
 _CHAIN = "features array<array<string>>, links array<int>, labels array<boolean>"
-_CHAIN_TYPES = {"features": pa.list_(pa.list_(pa.string())), "links": pa.list_(pa.int32()), "labels": pa.list_(pa.bool_())}
+_CHAIN_TYPES = {
+    "features": pa.list_(pa.list_(pa.string())), "links": pa.list_(pa.int32()), "labels": pa.list_(pa.bool_())
+}
 
 
 def extract(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -58,7 +60,9 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
     def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
             parsed = map(Page, htmls.to_pylist())
-            yield pa.array([_joined(page, [block.is_marked_as_content() for block in page.blocks]) for page in parsed], pa.string())
+            yield pa.array(
+                [_joined(page, [block.is_marked_as_content() for block in page.blocks]) for page in parsed], pa.string()
+            )
 
     candidates = pages.select(text_of("html").alias("html")).where(F.col("html").rlike(r"<(?i:article|main)[\s>]"))
     sample = candidates.orderBy(F.xxhash64("html")).limit(max_pages).distinct()
@@ -68,7 +72,9 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
 def without_landmarks(labelled: DataFrame) -> DataFrame:
     """The same labelled pages with plain ``div`` elements and no names. They teach a model to do without markup."""
     plain = F.regexp_replace("html", r"<(/?)(?i:article|aside|footer|header|main|nav|section)(?=[\s>])", "<$1div")
-    return labelled.withColumn("html", F.regexp_replace(plain, r"""\s(?i:class|id|itemprop|role)=("[^"<>]*"|'[^'<>]*')""", ""))
+    return labelled.withColumn(
+        "html", F.regexp_replace(plain, r"""\s(?i:class|id|itemprop|role)=("[^"<>]*"|'[^'<>]*')""", "")
+    )
 
 
 def _joined(page: Page, chosen: list[bool]) -> str:
@@ -87,5 +93,8 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "labels": [block.text in article for block in page.blocks],
             }
             yield pa.record_batch(
-                {name: pa.array([own[at : at + CHAIN_BLOCKS] for at in cuts], _CHAIN_TYPES[name]) for name, own in whole.items()}
+                {
+                    name: pa.array([own[at : at + CHAIN_BLOCKS] for at in cuts], _CHAIN_TYPES[name])
+                    for name, own in whole.items()
+                }
             )

@@ -62,7 +62,9 @@ class CrossPolytopeHash:
                 turned = pseudo_rotate(points, signs)[:, :axes]
                 vertices, nearness = _greatest(np.hstack([turned, -turned]), count)
                 # The i-th best bucket with the j-th best vertex has i * j combinations at least as good.
-                old, new = np.nonzero(np.outer(1 + np.arange(buckets.shape[1]), 1 + np.arange(vertices.shape[1])) <= count)
+                old, new = np.nonzero(
+                    np.outer(1 + np.arange(buckets.shape[1]), 1 + np.arange(vertices.shape[1])) <= count
+                )
                 best, closeness = _greatest(closeness[:, old] + nearness[:, new], count)
                 buckets = np.take_along_axis(buckets[:, old] * (2 * axes) + vertices[:, new], best, axis=1)
             found.append(buckets)
@@ -107,7 +109,8 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     # Of the copies of a vector, only the first k + 1 can be anyone's neighbours.
     copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
-    rows = checkpoint(_usable(vectors).withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy"), "rows")
+    numbered = _usable(vectors).withColumn("copy", copy_number)
+    rows = checkpoint(numbered.where(F.col("copy") <= k + 1).drop("copy"), "rows")
     asking = checkpoint(_usable(queries), "queries")
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     n_rows, dimension, radius = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
@@ -124,7 +127,8 @@ def nearest_neighbours(
 
     answers = []
     while True:
-        found = checkpoint(_ranked(_meet(_file_in_buckets(asking, space, hashing, probes), index, space, k), k), "found")
+        visiting = _file_in_buckets(asking, space, hashing, probes)
+        found = checkpoint(_ranked(_meet(visiting, index, space, k), k), "found")
         satisfied = found.where(F.col("rank") == k).select("query_id")
         asking = asking.join(satisfied.toDF("id"), "id", "anti")
         if probes == hashing.buckets_per_table or asking.isEmpty():
@@ -168,7 +172,7 @@ def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 def _probes_for_recall(
     rows: DataFrame, sample: pa.Table, space: _Space, hashing: CrossPolytopeHash, k: int, recall: float
 ) -> tuple[int, float]:
-    """The fewest probes per table that find the share ``recall`` of the sample's true neighbours, and the share found."""
+    """The fewest probes per table that reach ``recall`` on the sample's true neighbours, and the recall reached."""
     sample_ids, sample_vectors = sample["id"].to_numpy(), space.matrix(sample["embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +207,9 @@ def _file_in_buckets(rows: DataFrame, space: _Space, hashing: CrossPolytopeHash,
                 matrix = space.matrix(part["embedding"])
                 buckets = (hashing.probes(matrix, probes) if probes else hashing.buckets(matrix)).ravel()
                 vectors = pack(np.repeat(matrix, copies, axis=0), space.dimension * np.arange(len(buckets) + 1))
-                yield pa.record_batch({"bucket": buckets, "id": np.repeat(part["id"].to_numpy(), copies), "vector": vectors})
+                yield pa.record_batch(
+                    {"bucket": buckets, "id": np.repeat(part["id"].to_numpy(), copies), "vector": vectors}
+                )
 
     tile_rows = min(max(_TILE_BYTES // (space.dimension * space.dtype.itemsize), 64), 1024)
     return pack_tiles(rows.mapInArrow(file, "bucket long, id long, vector binary"), "bucket", "id", tile_rows)
@@ -217,7 +223,8 @@ def _meet(asking: DataFrame, index: DataFrame, space: _Space, k: int) -> DataFra
             for queries, rows in zip(*batch.columns):
                 yield _best_of(*space.tile(queries), *space.tile(rows), k)
 
-    pairs = asking.selectExpr("bucket", "tile AS left_tile").join(index.selectExpr("bucket", "tile AS right_tile"), "bucket")
+    visits = asking.selectExpr("bucket", "tile AS left_tile")
+    pairs = visits.join(index.selectExpr("bucket", "tile AS right_tile"), "bucket")
     return load_pairs(pairs, asking, index).mapInArrow(score, _SCORED)
 
 

@@ -48,7 +48,9 @@ def _is_address(value: Column) -> Column:
 def _is_card(value: Column) -> Column:
     def passes_luhn(digits: Column) -> Column:
         from_right = F.split(F.reverse(digits), "").cast("array<int>")
-        terms = F.transform(from_right, lambda digit, at: F.when((at % 2 == 1) & (digit < 9), 2 * digit % 9).otherwise(digit))
+        terms = F.transform(
+            from_right, lambda digit, at: F.when((at % 2 == 1) & (digit < 9), 2 * digit % 9).otherwise(digit)
+        )
         return F.length(digits).between(14, 19) & (F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0)
 
     return let(_digits(value), passes_luhn)
@@ -174,7 +176,8 @@ def _terms_of(text: Column) -> Column:
 def _with_spans(docs: DataFrame, threshold: float, min_support: int) -> tuple[DataFrame, str]:
     """The documents with a working column of their spans, and that column's name."""
     spans, revealing = unused_name(docs, "spans"), unused_name(docs, "revealing")
-    by_text = revealing_terms(docs, threshold, min_support).groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
+    terms = revealing_terms(docs, threshold, min_support)
+    by_text = terms.groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
     by_text = checkpoint(by_text.select(F.struct("*").alias(revealing)), "revealing")
 
     def masked(entity: Column) -> Column:
@@ -185,7 +188,8 @@ def _with_spans(docs: DataFrame, threshold: float, min_support: int) -> tuple[Da
     carriers = marked.where(F.size(spans) > 0).join(by_text, text_hash() == F.col(revealing)["text_hash"], "left")
     added = _term_spans(text_of(), F.col(spans), F.col(revealing)["terms"])
     complete = F.when(F.col(revealing).isNull(), F.col(spans)).otherwise(F.concat(spans, added))
-    return marked.where(F.size(spans) == 0).union(carriers.withColumn(spans, _in_order(complete)).drop(revealing)), spans
+    carriers = carriers.withColumn(spans, _in_order(complete)).drop(revealing)
+    return marked.where(F.size(spans) == 0).union(carriers), spans
 
 
 def _term_spans(text: Column, entities: Column, revealing: Column) -> Column:
@@ -206,4 +210,6 @@ def _in_order(spans: Column) -> Column:
     def rank(part: Column) -> Column:
         return F.array_position(F.lit(list(KINDS)), part["kind"]).cast("int")
 
-    return F.array_sort(spans, lambda a, b: F.when(a["start"] == b["start"], rank(a) - rank(b)).otherwise(a["start"] - b["start"]))
+    return F.array_sort(
+        spans, lambda a, b: F.when(a["start"] == b["start"], rank(a) - rank(b)).otherwise(a["start"] - b["start"])
+    )

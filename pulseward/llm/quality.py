@@ -111,7 +111,12 @@ def drop_rejected(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
 
 def solve_dual(
-    features: np.ndarray, values: np.ndarray, offsets: np.ndarray, signs: np.ndarray, cost: float, tolerance: float = 0.05
+    features: np.ndarray,
+    values: np.ndarray,
+    offsets: np.ndarray,
+    signs: np.ndarray,
+    cost: float,
+    tolerance: float = 0.05,
 ) -> np.ndarray:
     """The weights, bias last, that minimize ``|w|² / 2 + cost * hinge loss`` on sparse rows with labels ±1.
 
@@ -182,7 +187,7 @@ def _ragged(examples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
 
 
 def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, int]:
-    """Per feature, the log ratio of the smoothed shares of good and bad rows that have it; and the sum of all counts."""
+    """Per feature, the log ratio of the smoothed shares of good and bad rows with it; and the sum of all counts."""
     indicators = examples.select("label", F.explode(F.array_append("features", _FEATURES)).alias("feature"))
     counted = indicators.groupBy("feature").agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).toArrow()
     counts = np.zeros((2, _FEATURES + 1))
@@ -197,7 +202,9 @@ def _averaged_machines(examples: DataFrame, ratios: np.ndarray, shards: int, cos
     def solve(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
         features, offsets = _ragged(shard)
-        weights = solve_dual(features, _scaled(features, offsets, ratios), offsets, 2 * shard["label"].to_numpy() - 1, cost)
+        weights = solve_dual(
+            features, _scaled(features, offsets, ratios), offsets, 2 * shard["label"].to_numpy() - 1, cost
+        )
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0] / shards})
 
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("lot"), F.lit(shards)))

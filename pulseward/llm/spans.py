@@ -22,7 +22,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(totals: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(totals, lambda own, at: F.when(at >= stride, combine(totals[at - stride], own)).otherwise(own))
+        return F.transform(
+            totals, lambda own, at: F.when(at >= stride, combine(totals[at - stride], own)).otherwise(own)
+        )
 
     def scan(bound: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int"))
@@ -65,4 +67,5 @@ def substitute(text: Column, spans: Column) -> Column:
         fillers = F.transform(spans, lambda part, at: F.when(part["end"] > reached[at], part["replacement"]))
         return F.array_join(F.zip_with(excerpts(text, gaps), fillers, lambda gap, new: F.concat_ws("", gap, new)), "")
 
-    return F.when(F.size(spans) > 0, let(running(F.array_prepend(spans["end"], 0), F.greatest), assemble)).otherwise(text)
+    reached = running(F.array_prepend(spans["end"], 0), F.greatest)
+    return F.when(F.size(spans) > 0, let(reached, assemble)).otherwise(text)

@@ -33,7 +33,9 @@ ODD_TEXTS = [
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
     """A table of ids and texts in several partitions."""
     ids, texts = ([row[index] for row in rows] for index in (0, 1))
-    return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})).repartition(2)
+    return spark.createDataFrame(
+        pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
+    ).repartition(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

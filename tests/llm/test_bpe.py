@@ -43,7 +43,12 @@ def test_any_text_is_encoded_as_by_the_package(name, texts):
 def test_ties_and_words_on_both_sides_of_the_short_limit(name):
     dice = random.Random(0)
     sizes = (1, 2, 3, bpe.SHORT_WORD - 1, bpe.SHORT_WORD, bpe.SHORT_WORD + 1, 5000)
-    assert_encodes_alike(name, ODD_TEXTS + ["".join(dice.choices(letters, k=size)) for size in sizes for letters in ("a", "=", "thein", "éß語")])
+    assert_encodes_alike(
+        name,
+        ODD_TEXTS + [
+            "".join(dice.choices(letters, k=size)) for size in sizes for letters in ("a", "=", "thein", "éß語")
+        ],
+    )
 
 
 def test_a_full_memo_is_forgotten(monkeypatch):
@@ -58,7 +63,9 @@ def test_special_strings_can_be_plain_text():
     assert len(encoded[0]) > 1 and codec.decode(encoded).to_pylist() == ["<|endoftext|>"]
 
 
-@pytest.mark.parametrize(("section", "option", "value"), [("model", "dropout", 0.1), ("pre_tokenizer", "add_prefix_space", True)])
+@pytest.mark.parametrize(
+    ("section", "option", "value"), [("model", "dropout", 0.1), ("pre_tokenizer", "add_prefix_space", True)]
+)
 def test_a_file_that_would_be_encoded_wrongly_is_refused(tmp_path, section, option, value):
     spec = json.loads(Path(bpe.tokenizer_path(BYTE_LEVEL)).read_text())
     spec[section][option] = value
@@ -70,7 +77,9 @@ def test_a_file_that_would_be_encoded_wrongly_is_refused(tmp_path, section, opti
 @pytest.mark.side_by_side
 def test_the_query_on_the_given_documents(spark):
     package = both(WORD_LEVEL)[1]
-    encoded = [(row["doc_id"], package.encode(row["text"], add_special_tokens=False).ids) for row in given_rows("documents")]
+    encoded = [
+        (row["doc_id"], package.encode(row["text"], add_special_tokens=False).ids) for row in given_rows("documents")
+    ]
     assert sorted(map(tuple, queries.token_round_trip(spark, data_dir("sf0.001")).collect())) == sorted(
         (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(package.decode(ids, skip_special_tokens=False)))
         for doc_id, ids in encoded
@@ -90,5 +99,7 @@ def test_odd_rows_make_an_exact_round_trip(spark):
 def test_null_unknown_and_cut_ids(spark):
     codec, package = both(BYTE_LEVEL)
     half_an_emoji = package.encode("😀").ids[0]
-    rows = spark.sql(f"FROM VALUES (NULL), (array(64, NULL, -1, 999999, 65)), (array({half_an_emoji})) AS t(token_ids) SELECT *")
+    rows = spark.sql(
+        f"FROM VALUES (NULL), (array(64, NULL, -1, 999999, 65)), (array({half_an_emoji})) AS t(token_ids) SELECT *"
+    )
     assert [row.decoded for row in bpe.decode(rows, codec).collect()] == ["", "ab", "�"]

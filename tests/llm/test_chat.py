@@ -20,7 +20,11 @@ RECORDS = [
     ({"instruction": "Q", "input": "I", "output": "A"}, "instruction", [("user", "Q\n\nI"), ("assistant", "A")]),
     ({"question": {"text": "Q"}, "answer": {"text": "A", "votes": 3}}, "question", PAIR),
     ({"conversations": [{"from": "human", "value": "Q"}, {"value": "A", "from": "gpt"}]}, "speakers", PAIR),
-    ({"messages": [{"role": "user", "content": [{"text": "Q"}, {"url": "u"}]}, {"content": "[1]"}]}, "messages", [PAIR[0], ("", "[1]")]),
+    (
+        {"messages": [{"role": "user", "content": [{"text": "Q"}, {"url": "u"}]}, {"content": "[1]"}]},
+        "messages",
+        [PAIR[0], ("", "[1]")],
+    ),
     ({"prompt": "Q", "completion": "A", "instruction": "Q", "output": "A"}, None, None),
     ({"question": "Q", "answer": "A"}, None, None),
     ({"messages": []}, None, None),
@@ -51,24 +55,50 @@ def test_fingerprints_select_the_layouts(spark):
     formatted = chat.format_turns(chat.canonical_turns(recognized, "number"), keys=["number"], order=["position"])
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
     row = formatted.where("number = 1").first()
-    assert (row.formatted, list(map(tuple, row.loss_spans))) == ("### user:\nQ</turn>\n### assistant:\nA</turn>\n", [(34, 35)])
+    assert (row.formatted, list(map(tuple, row.loss_spans))) == (
+        "### user:\nQ</turn>\n### assistant:\nA</turn>\n", [(34, 35)]
+    )
 
 
 @pytest.mark.parametrize("template", [chat.HEADINGS, chat.CHATML], ids=["headings", "chatml"])
 def test_control_strings_survive_the_round_trip(spark, template):
     dice = random.Random(0)
-    pieces = ["\\", "0", "1", "3", "#", "### ", ":", "\n", "</turn>", "</turn", ">", "<|im_end|>", "<|im_start|>", "﻿", *ODD_TEXTS]
+    pieces = [
+        "\\",
+        "0",
+        "1",
+        "3",
+        "#",
+        "### ",
+        ":",
+        "\n",
+        "</turn>",
+        "</turn",
+        ">",
+        "<|im_end|>",
+        "<|im_start|>",
+        "﻿",
+        *ODD_TEXTS,
+    ]
     expected, rows = {}, []
     for conv_id in range(300):
         noise = ["".join(dice.choices(pieces, k=dice.randrange(7))) for _ in range(10)]
         turns = [(dice.choice(["user", "assistant", noise.pop()]), noise.pop()) for _ in range(dice.randint(1, 5))]
         expected[conv_id] = (turns, "".join(text for role, text in turns if role == "assistant"))
         rows += [(conv_id, number, *turn) for number, turn in enumerate(turns)]
-    assert read_back(chat.format_turns(turns_table(spark, dice.sample(rows, len(rows))), template), template) == expected
+    assert read_back(
+        chat.format_turns(turns_table(spark, dice.sample(rows, len(rows))), template), template
+    ) == expected
 
 
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, 0, None, None), (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), *[(1, 5, "assistant", "x")] * 2]
+    rows = [
+        (None, 0, None, None),
+        (1, None, "user", "last"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        *[(1, 5, "assistant", "x")] * 2,
+    ]
     assert read_back(chat.format_turns(with_clashing_columns(turns_table(spark, rows)))) == {
         None: ([("", "")], ""),
         1: ([("user", "a"), ("user", "b"), ("assistant", "x"), ("assistant", "x"), ("user", "last")], "xx"),

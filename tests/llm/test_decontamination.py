@@ -35,7 +35,9 @@ def brute_force(rows, items, window):
             owners[words[start : start + window]].add(item_id)
     sizes = set(map(len, owners))
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
-        places = [(at, at + size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in owners]
+        places = [
+            (at, at + size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in owners
+        ]
         item_ids = {str(item_id) for start, end in places for item_id in owners[words[start:end]] - {None}}
         yield doc_id, len(words), len({at for place in places for at in range(*place)}), sorted(item_ids)
 
@@ -57,8 +59,12 @@ def test_the_suffix_array_sorts_all_suffixes(symbols):
 
 @pytest.mark.side_by_side
 def test_the_query_on_the_given_documents(spark):
-    rows, items = ([tuple(row.values())[:2] for row in given_rows(name, "sf0.01")] for name in ("documents", "benchmark"))
-    expected = [(*counts, len(ids), sha256(",".join(ids)), counts[2] > 0) for *counts, ids in brute_force(rows, items, 10)]
+    rows, items = (
+        [tuple(row.values())[:2] for row in given_rows(name, "sf0.01")] for name in ("documents", "benchmark")
+    )
+    expected = [
+        (*counts, len(ids), sha256(",".join(ids)), counts[2] > 0) for *counts, ids in brute_force(rows, items, 10)
+    ]
     assert sorted(row[:6] for row in queries.benchmark_overlap(spark, data_dir("sf0.01")).collect()) == sorted(expected)
     assert any(row[-1] for row in expected)
 
@@ -77,7 +83,14 @@ def test_dense_matches(spark, sizes):
 def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     dice = random.Random(1)
     question = prose(dice, 30)
-    items = [(1, None), (2, "..."), (None, "One"), *[(3, question)] * 2, (10, question.upper()), *enumerate(ODD_TEXTS[5:], 20)]
+    items = [
+        (1, None),
+        (2, "..."),
+        (None, "One"),
+        *[(3, question)] * 2,
+        (10, question.upper()),
+        *enumerate(ODD_TEXTS[5:], 20),
+    ]
     rows = [(None, question), (1, None), *[(2, f"{prose(dice, 80_000)}, {question}")] * 2, *enumerate(ODD_TEXTS, 3)]
     docs, expected = with_clashing_columns(documents(spark, rows)), in_any_order(brute_force(rows, items, 10))
     assert summary(collect_passed_through(decontamination.find_overlaps(docs, benchmark(spark, items)))) == expected

@@ -69,7 +69,9 @@ def test_training_learns_what_only_the_transitions_tell():
 @pytest.mark.side_by_side
 def test_held_out_pages_with_and_without_landmarks(spark):
     dice = random.Random(0)
-    training, unseen = (spark.createDataFrame(pa.Table.from_pylist([made_up_page(dice) for _ in range(40)])) for _ in range(2))
+    training, unseen = (
+        spark.createDataFrame(pa.Table.from_pylist([made_up_page(dice) for _ in range(40)])) for _ in range(2)
+    )
     model = html_extraction.fit(training.union(html_extraction.without_landmarks(training)))
     result = html_extraction.extract(unseen.union(html_extraction.without_landmarks(unseen)), model).collect()
     assert [row.text for row in result] == [row.main_text for row in result]
@@ -87,7 +89,10 @@ def test_the_given_pages_and_odd_rows(spark):
     sentence = "A sentence that is long enough to be taken for prose by any reader."
     long_page = f"<article><h1>Head</h1>{f'<p>{sentence}' * 20_000}</article>"
     odd = spark.createDataFrame(pa.table({"html": [None, "", "<", long_page, long_page], "text": ["old"] * 5}))
-    texts = {row["html"]: row["text"] for row in collect_passed_through(html_extraction.extract(with_clashing_columns(odd), model))}
+    texts = {
+        row["html"]: row["text"]
+        for row in collect_passed_through(html_extraction.extract(with_clashing_columns(odd), model))
+    }
     assert (texts[None], texts[""], texts[long_page]) == ("", "", "\n\n".join(["Head", *[sentence] * 20_000]))
 
 

@@ -54,7 +54,15 @@ def test_recall_beyond_the_sample_with_unequal_lengths_and_a_hot_vector(spark):
 
 def test_unusable_short_and_repeated_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [2.0]), (3, [0.0, 2.0]), (4, [-1.0, 0.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)]
+    rows = [
+        (1, [1.0, 1.0]),
+        (1, [1.0, 1.0]),
+        (2, [2.0]),
+        (3, [0.0, 2.0]),
+        (4, [-1.0, 0.0]),
+        (None, [9.0, 9.0]),
+        *enumerate(unusable, 10),
+    ]
     table = with_clashing_columns(embeddings(spark, rows))
     found = nearest_neighbours(table, table.where("vec_id = 1 OR vec_id >= 10")).collect()
     assert sorted(row[:4] for row in found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
@@ -69,7 +77,9 @@ def test_the_rotation_is_the_hadamard_product_and_probes_cover_all_buckets():
     dice = np.random.default_rng(0)
     points, signs = dice.normal(size=(5, 3)), dice.choice([-0.5, 0.5], size=(1, 4, 1))
     hadamard = np.kron([[1, 1], [1, -1]], [[1, 1], [1, -1]])
-    assert np.allclose(pseudo_rotate(points, signs), np.pad(points, ((0, 0), (0, 1))) * signs.ravel() @ hadamard, atol=1e-6)
+    assert np.allclose(
+        pseudo_rotate(points, signs), np.pad(points, ((0, 0), (0, 1))) * signs.ravel() @ hadamard, atol=1e-6
+    )
 
     hashing = CrossPolytopeHash(3, 1.0, tables=2, bits=8, seed=0)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)

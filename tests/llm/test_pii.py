@@ -30,7 +30,9 @@ def digits_of(value):
 
 def is_card(value):
     digits = digits_of(value)[::-1]
-    return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    return 14 <= len(digits) <= 19 and (
+        sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    ) % 10 == 0
 
 
 PLAIN_DETECTORS = {
@@ -65,7 +67,17 @@ def test_the_query_on_the_given_documents(spark):
 
 def test_entities_are_those_of_the_plain_patterns(spark):
     dice = random.Random(0)
-    pieces = [*"a_@.+- ()é😀0", "@b.c", "1.2.3.4", "255", "256", ".7", "0000000000001", "4111 1111 1111 1111", "+1 (555) 010-0000"]
+    pieces = [
+        *"a_@.+- ()é😀0",
+        "@b.c",
+        "1.2.3.4",
+        "255",
+        "256",
+        ".7",
+        "0000000000001",
+        "4111 1111 1111 1111",
+        "+1 (555) 010-0000",
+    ]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(4000)]
     found = documents(spark, list(enumerate(texts))).select("doc_id", pii.find_entities(F.col("text"))).collect()
     assert [[span[:3] for span in spans] for _, spans in sorted(found)] == list(map(plain_spans, texts))
@@ -76,7 +88,9 @@ def test_disclosure_is_that_of_a_plain_count(spark):
     for _ in range(300):
         people = dice.sample(range(12), dice.choice([0, 0, 1, 2]))
         words = [f"{person}x{dice.randrange(2)}name" for person in people + dice.sample(range(12), dice.random() < 0.2)]
-        texts.append(" ".join([*words, *(f"p{person}@example.org" for person in people), f"filler{dice.randrange(60)}"]))
+        texts.append(
+            " ".join([*words, *(f"p{person}@example.org" for person in people), f"filler{dice.randrange(60)}"])
+        )
     texts += texts[:40]
 
     def terms(text):
@@ -84,7 +98,9 @@ def test_disclosure_is_that_of_a_plain_count(spark):
 
     entity_docs = Counter(entity for text in texts for entity in set(re.findall(r"\S+@\S+", text)))
     term_docs = Counter(term for text in texts for term in terms(text))
-    pairs = {text: [(entity, term) for entity in re.findall(r"\S+@\S+", text) for term in terms(text)] for text in texts}
+    pairs = {
+        text: [(entity, term) for entity in re.findall(r"\S+@\S+", text) for term in terms(text)] for text in texts
+    }
     together, support = Counter(pair for text in texts for pair in pairs[text]), Counter(sum(pairs.values(), []))
     expected = {}
     for text, own in pairs.items():
@@ -95,7 +111,9 @@ def test_disclosure_is_that_of_a_plain_count(spark):
                 expected[text, term] = max(disclosure, expected.get((text, term), 0))
 
     docs = documents(spark, list(enumerate(texts)))
-    found = pii.revealing_terms(docs, threshold=0.88).join(docs.select(text_hash().alias("text_hash"), "text"), "text_hash")
+    found = pii.revealing_terms(docs, threshold=0.88).join(
+        docs.select(text_hash().alias("text_hash"), "text"), "text_hash"
+    )
     assert expected and {(row.text, row.term): row.disclosure for row in found.collect()} == pytest.approx(expected)
 
 

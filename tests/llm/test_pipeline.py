@@ -47,7 +47,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert row["token_ids"] == package.encode(row["text"], add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize(("docs", "kept"), [([], []), ([(1, None), (2, ""), (None, None)], [(1, None, 0)])], ids=["empty", "blank"])
+@pytest.mark.parametrize(
+    ("docs", "kept"), [([], []), ([(1, None), (2, ""), (None, None)], [(1, None, 0)])], ids=["empty", "blank"]
+)
 def test_a_corpus_without_words_labels_or_benchmark(spark, tmp_path, docs, kept):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, [], []))
     assert list(map(tuple, result.select("doc_id", "text", "n_tokens").collect())) == kept

@@ -29,7 +29,9 @@ def test_held_out_accuracy_on_the_given_documents(spark):
     assert len(rows) == len(given_rows("documents", "sf0.01"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        ) >= 0.9
 
 
 def test_held_out_labels_are_not_for_training(spark):
@@ -51,7 +53,9 @@ def test_the_solver_reaches_the_least_hinge_loss():
 def test_shards_odd_labels_and_odd_rows(spark):
     dice = random.Random(0)
     rows = [(doc_id, made_up_text(dice, doc_id % 3)) for doc_id in range(240)]
-    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(200)] + [(None, 1), (1, None), (2, 7), (3, 1), (4, 1), (999, 0)]
+    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(200)] + [
+        (None, 1), (1, None), (2, 7), (3, 1), (4, 1), (999, 0)
+    ]
     odd = [(None, None), rows[4], (500, prose(dice, 100_000)), *enumerate(ODD_TEXTS, 600)]
     docs = with_clashing_columns(documents(spark, rows + odd))
     model = quality.fit(docs, with_clashing_columns(labels_of(spark, labels)), max_rows=150, shard_features=2500)

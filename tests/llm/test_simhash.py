@@ -46,7 +46,9 @@ def smallest_reachable(nodes, links):
 
 def test_the_query_on_the_given_documents(spark):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in given_rows("documents")}
-    roots = smallest_reachable(prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2))
+    roots = smallest_reachable(
+        prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2)
+    )
     found = queries.near_duplicates(spark, data_dir("sf0.001")).collect()
     assert sorted(map(tuple, found)) == [(doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in sorted(prints)]
     assert len(set(roots.values())) < len(roots)
@@ -55,7 +57,9 @@ def test_the_query_on_the_given_documents(spark):
 @pytest.mark.parametrize(("distance", "tile_rows"), [(0, 8), (2, 512), (2, 2), (3, 16)])
 def test_skipping_tiles_loses_no_link(spark, distance, tile_rows):
     dice, values = random.Random(distance), set()
-    for centre, size in [(0, 30), (2**64 - 1, 30), (dice.getrandbits(64), 300), *((dice.getrandbits(64), 4) for _ in range(100))]:
+    for centre, size in [
+        (0, 30), (2**64 - 1, 30), (dice.getrandbits(64), 300), *((dice.getrandbits(64), 4) for _ in range(100))
+    ]:
         values |= {centre ^ sum(1 << bit for bit in dice.sample(range(64), dice.randrange(4))) for _ in range(size)}
     signed = np.array(sorted(values), np.uint64).view(np.int64).tolist()
     close = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
@@ -69,7 +73,9 @@ def test_components_of_chains_hubs_and_repeated_links(spark):
     expected = smallest_reachable({node for link in links for node in link}, links)
     expected = {node: root for node, root in expected.items() if node != root}
     assert dict(zip(*(side.tolist() for side in spanning_links(*np.array(links).T)))) == expected
-    assert dict(component_roots(spark.createDataFrame(pa.table(list(np.array(links).T), ["a", "b"]))).collect()) == expected
+    assert dict(
+        component_roots(spark.createDataFrame(pa.table(list(np.array(links).T), ["a", "b"]))).collect()
+    ) == expected
 
 
 def test_fingerprints_of_odd_texts(spark):

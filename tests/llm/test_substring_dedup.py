@@ -57,7 +57,9 @@ def test_the_query_on_the_given_documents(spark):
 def test_dense_repeats_over_many_blocks(spark, window, first_length):
     dice = random.Random(window)
     rows = [(doc_id, prose(dice, dice.randrange(40), vocabulary=3)) for doc_id in dice.sample(range(-50, 50), 60)]
-    result = remove_repeats(documents(spark, rows), window, first_length=first_length, max_length=window, block_bytes=150)
+    result = remove_repeats(
+        documents(spark, rows), window, first_length=first_length, max_length=window, block_bytes=150
+    )
     assert summary(result.toArrow().to_pylist()) == in_any_order(brute_force(rows, window))
 
 

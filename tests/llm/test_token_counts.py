@@ -12,7 +12,9 @@ from pulseward.llm.token_counts import SegmentTree, apply_edits, count_tokens, w
 from tests.llm.support import ODD_TEXTS, collect_passed_through, documents, given_rows, prose, with_clashing_columns
 
 pytestmark = pytest.mark.side_by_side
-LOG = pa.schema({"doc_id": pa.int64(), "edit_no": pa.int64(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
+LOG = pa.schema(
+    {"doc_id": pa.int64(), "edit_no": pa.int64(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}
+)
 
 
 def counters(name="byte_bpe_50k.json"):
@@ -24,10 +26,14 @@ def edit_log(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(LOG.names, row)) for row in rows], LOG))
 
 
-@pytest.mark.parametrize(("name", "leaf_words"), [("byte_bpe_50k.json", 1), ("byte_bpe_50k.json", 4), ("word_bpe_49k.json", 2)])
+@pytest.mark.parametrize(
+    ("name", "leaf_words"), [("byte_bpe_50k.json", 1), ("byte_bpe_50k.json", 4), ("word_bpe_49k.json", 2)]
+)
 def test_random_edits_of_stored_trees(spark, tmp_path, name, leaf_words):
     (codec, recount), dice = counters(name), random.Random(leaf_words)
-    pieces = [" ", "  ", "\n", " ", "'s", "the", "ing", "é", "́", "12", "😀", "<|endoftext|>", "<|endo", ".", " a b c d e f"]
+    pieces = [
+        " ", "  ", "\n", " ", "'s", "the", "ing", "é", "́", "12", "😀", "<|endoftext|>", "<|endo", ".", " a b c d e f"
+    ]
     texts = dict(enumerate(ODD_TEXTS * 5 + ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(400)]))
     counted = count_tokens(documents(spark, list(texts.items())), codec, leaf_words=leaf_words)
     for session in ("first", "second"):
@@ -35,10 +41,14 @@ def test_random_edits_of_stored_trees(spark, tmp_path, name, leaf_words):
         for doc_id in texts:
             for number in range(dice.randrange(6)):
                 start = dice.randint(0, len(texts[doc_id]))
-                end, new = start + dice.choice([0, 0, 1, 3, 20, 500]), "".join(dice.choices(pieces, k=dice.choice([0, 1, 1, 9])))
+                end, new = start + dice.choice([0, 0, 1, 3, 20, 500]), "".join(
+                    dice.choices(pieces, k=dice.choice([0, 1, 1, 9]))
+                )
                 texts[doc_id] = texts[doc_id][:start] + new + texts[doc_id][end:]
                 log.append((doc_id, number, start, end, new))
-        apply_edits(with_edits(counted, edit_log(spark, log)), codec, leaf_words=leaf_words).write.parquet(str(tmp_path / session))
+        apply_edits(
+            with_edits(counted, edit_log(spark, log)), codec, leaf_words=leaf_words
+        ).write.parquet(str(tmp_path / session))
         counted = spark.read.parquet(str(tmp_path / session))
         found = {row.doc_id: (row.text, row.n_tokens) for row in counted.select("doc_id", "text", "n_tokens").collect()}
         assert found == {doc_id: (text, recount(text)) for doc_id, text in texts.items()}
@@ -59,15 +69,21 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(spark):
 
 def test_odd_edits_nulls_repeated_rows_and_clashing_columns(spark):
     codec, recount = counters()
-    rows = [(None, "no id"), (1, None), (2, "two words"), (2, "two words"), (3, "all goes"), (4, "a b c"), (5, "lost tree")]
+    rows = [
+        (None, "no id"), (1, None), (2, "two words"), (2, "two words"), (3, "all goes"), (4, "a b c"), (5, "lost tree")
+    ]
     log = [(None, 0, 0, 1, "x"), (1, 0, 99, None, "new"), *[(2, 0, -5, 3, "three")] * 2, (3, 0, 0, 99, None)]
     log += [(4, 0, None, 3, "ignored"), (4, 1, 3, 1, "!"), (4, 1, 0, 1, "tie"), (5, None, 0, 0, "A ")]
     counted = count_tokens(with_clashing_columns(documents(spark, rows)), codec)
     counted = counted.withColumn("token_tree", F.when(~F.col("doc_id").eqNullSafe(5), F.col("token_tree")))
     result = collect_passed_through(apply_edits(with_edits(counted, edit_log(spark, log)), codec))
-    assert sorted(row["text"] for row in result) == ["", "A lost tree", "new", "no id", "three words", "three words", "tie! b c"]
+    assert sorted(row["text"] for row in result) == [
+        "", "A lost tree", "new", "no id", "three words", "three words", "tie! b c"
+    ]
     assert all(row["n_tokens"] == recount(row["text"]) for row in result)
-    assert apply_edits(with_edits(count_tokens(documents(spark, []), codec), edit_log(spark, log)), codec).collect() == []
+    assert apply_edits(
+        with_edits(count_tokens(documents(spark, []), codec), edit_log(spark, log)), codec
+    ).collect() == []
 
 
 def test_an_edit_changes_only_the_sums_above_its_leaf():

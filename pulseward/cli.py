@@ -10,7 +10,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import queries, schemas
-from pulseward.plans import collector, exports, incremental, learning, monitoring, stores
+from pulseward.plans import audit, collector, exports, incremental, learning, lookups, monitoring, stores
 from pulseward.session import get_session
 from pulseward.sources import kafka
 from pulseward.sources.scratch import scratch_scope
@@ -20,17 +20,22 @@ from pulseward.streaming.collector import CollectorCounters, CollectorStream
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
 from pulseward.streaming.monitoring import AlertReminders, FallbackStream, MonitoringStream
 from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge, WindowFusion
+from pulseward.vocabulary import Limits
 
 BATCH_JOBS = {
     "collect-capture": collector.collect_capture,
     "replay-dead-letters": collector.replay_dead_letters,
+    "replay-collector": collector.replay_collector,
     "backfill": monitoring.backfill,
     "devices-to-alerts": monitoring.devices_to_alerts,
+    "audit-traces": audit.audit_traces,
     "archive-topic": exports.archive_topic,
     "export-records": exports.export_records,
     "export-alerts": exports.export_alerts,
     "export-diagnostics": exports.export_diagnostics,
     "export-typed-alerts": exports.export_typed_alerts,
+    "export-alert-topic": exports.export_alert_topic,
+    "export-ward-displays": exports.export_ward_displays,
     "export-findings": exports.export_findings,
     "export-status-changes": exports.export_status_changes,
     "export-line-protocol": exports.export_line_protocol,
@@ -42,7 +47,10 @@ BATCH_JOBS = {
     "upsert-wide-alerts": stores.upsert_wide_alerts,
     "migrate-wide-keys": stores.migrate_wide_keys,
     "apply-retention": stores.apply_retention,
-    "expire-topic": stores.expire_topic,
+    "load-topics": stores.load_topics,
+    "expire-topics": stores.expire_topics,
+    "expire-wide-vitals": stores.expire_wide_vitals,
+    "expire-wide-alerts": stores.expire_wide_alerts,
     "advance-series": incremental.advance_series,
     "learn-ranges": learning.learn_ranges,
     "train-deterioration": learning.train_deterioration,
@@ -71,14 +79,16 @@ _OPTION_HELP = {name: f"Parquet file or folder of {name.replace('_', ' ')}" for
     "chunks": "Parquet file or folder of connection bytes",
     "frames": "Parquet file or folder of raw device messages",
     "topic": "Parquet file or folder of topic entries",
-    "name": f"which topic it is: {', '.join(stores.TOPIC_RETENTION_DAYS)}",
     "data_dir": "folder that holds each table as <name>.parquet",
     "output": "folder that the job writes below",
-    "table": "folder of the table to upsert into",
+    "table": "folder of the table to change",
     "model": "output folder of train-deterioration",
     "as_of": "ISO time that counts as now; UTC unless it names a zone",
     "remember": "how long message ids are kept, such as '7 days'; else for good",
-    "max_lateness": "how long windows stay open, such as '6 hours'; else for good",
+    "limits": "plausible ranges in place of the usual ones, like 8867-4=0:250,8310-5=25:45",
+    "redact_secrets": "blank login secrets in the dead letters",
+    "buckets": "key buckets of the journal; fixed once the job has run",
+    "parameters": "vital signs to show, like heartRate,spo2; else all",
     "timed": "note when each batch starts and ends",
 }
 
@@ -95,8 +105,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         BATCH_JOBS[command](spark, **options)
     elif command in STREAM_JOBS:
         _run_stream(spark, command, **options)
+    elif command == "patient":
+        _run_query(spark, lookups.ask_about_patient, **options)
     else:
-        _run_query(spark, **options)
+        _run_query(spark, queries.by_name()[options.pop("name")], **options)
 
 
 def _run_stream(
@@ -117,9 +129,9 @@ def _open_stream(spark: SparkSession, location: str, table: str, files_per_batch
     return stream_parquet(spark, location, schemas.TABLES[table], files_per_batch)
 
 
-def _run_query(spark: SparkSession, name: str, save_to: str | None, **options: object) -> None:
+def _run_query(spark: SparkSession, query: Callable[..., DataFrame], save_to: str | None, **options: object) -> None:
     with scratch_scope():
-        rows = queries.by_name()[name](spark, **options)
+        rows = query(spark, **options)
         if save_to:
             rows.write.parquet(save_to)
         else:
@@ -140,22 +152,26 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--once", action="store_true", help="stop when the input so far is processed")
         command.add_argument("--interval", help=f"time between batches (default: {job_class.interval})")
         command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
+    _add_query_options(commands.add_parser("patient", **_help(lookups.ask_about_patient)), lookups.ask_about_patient)
     names = commands.add_parser("query", help="Run a query over a folder of tables.")
     names = names.add_subparsers(dest="name", required=True, metavar="name")
     for name, query in queries.by_name().items():
-        command = names.add_parser(name, **_help(query))
-        _add_options(command, query)
-        command.add_argument("--save-to", help="new folder for the result as Parquet; else its first rows are shown")
+        _add_query_options(names.add_parser(name, **_help(query)), query)
     return parser
 
 
+def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> None:
+    _add_options(command, query)
+    command.add_argument("--save-to", help="new folder for the result as Parquet; else its first rows are shown")
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is bool:
             reading = {"action": "store_true"}
         else:
-            convert = {int: int, float: float, datetime: _instant}.get(kind, str)
+            convert = {int: int, float: float, datetime: _instant, Limits: _limits}.get(kind, str)
             reading = {"type": convert, "required": parameter.default is parameter.empty}
         command.add_argument(_flag(name), default=argparse.SUPPRESS, help=_OPTION_HELP.get(name), **reading)
 
@@ -169,6 +185,12 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _limits(text: str) -> Limits:
+    """Ranges like ``code=low:high``, with commas between."""
+    parts = (item.replace("=", ":").split(":") for item in text.split(","))
+    return {code: (float(low), float(high)) for code, low, high in parts}
+
+
 def _instant(text: str) -> datetime:
     """An ISO time; without a zone it is UTC."""
     time = datetime.fromisoformat(text)

@@ -11,6 +11,7 @@ from pulseward.vocabulary import (
     RISK_LEVELS,
     TREND_MIN_VALUES,
     VITALS,
+    Limits,
     ScoreTerm,
 )
 
@@ -77,8 +78,8 @@ def normal_range(parameter: str) -> tuple[str, str]:
     return low, high
 
 
-def plausible_range(loinc_code: str) -> tuple[str, str]:
-    """The lower and upper limit of what a sensor can measure; null for unknown codes."""
-    low = lookup(loinc_code, {vital.loinc_code: vital.plausible[0] for vital in VITALS})
-    high = lookup(loinc_code, {vital.loinc_code: vital.plausible[1] for vital in VITALS})
+def plausible_range(loinc_code: str, limits: Limits | None = None) -> tuple[str, str]:
+    """The lower and upper limit of what a sensor can measure, unless ``limits`` has others; null for unknown codes."""
+    ranges = {vital.loinc_code: vital.plausible for vital in VITALS} | (limits or {})
+    low, high = (lookup(loinc_code, {code: float(both[side]) for code, both in ranges.items()}) for side in (0, 1))
     return low, high

@@ -10,13 +10,20 @@ def sole_object(text: str, fields: str) -> str:
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as
     the first element of a list, and the second element must turn out to be the text's own hash.
+    That is read as a string, which any value fits, in case the text has a property of the same name.
     """
     wrapped = f"""concat('{{"_list":[', {text}, ',{{"_hash":', string(xxhash64({text})), '}}]}}')"""
-    schema = literal(f"_list array<struct<{fields}, _hash bigint>>, _error string")
-    intact = f"parsed._error IS NULL AND get(parsed._list, 1)._hash = xxhash64({text})"
+    schema = literal(f"_list array<struct<{fields}, _hash string>>, _error string")
+    intact = f"parsed._error IS NULL AND get(parsed._list, 1)._hash = string(xxhash64({text}))"
     return let("parsed", f"from_json({wrapped}, {schema}, {_STRICT})", f"IF({intact}, get(parsed._list, 0), NULL)")
 
 
+def without_secrets(text: str) -> str:
+    """``text`` with the value of every ``secret`` property blanked, even if it is cut short or not strict JSON."""
+    pattern = r"""((["'])secret\2\s*:\s*)(?:"(?:[^"\\]|\\.)*+"?|'[^']*+'?|[^\s,}]*+)"""
+    return f"""regexp_replace({text}, {literal(pattern)}, '$1$2$2')"""
+
+
 def is_number(value: str) -> str:
     """Whether the variant ``value`` is a JSON number."""
     return f"(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)')"

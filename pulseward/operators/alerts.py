@@ -2,13 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from pulseward.functions.clinical import risk_band
-from pulseward.functions.sql import array_of, literal, lookup, stable_id, struct
-from pulseward.operators import fusion, silencing
+from pulseward.functions.clinical import history_change, risk_band, trend_name
+from pulseward.functions.numbers import nearest_tenth
+from pulseward.functions.sql import array_of, literal, lookup, one_of, stable_id, struct
+from pulseward.operators import fusion, records, silencing
 from pulseward.operators.records import EVENT_ORDER
-from pulseward.relational import derive, project
+from pulseward.operators.timeline import SLICE, Timeline, latest, recent
+from pulseward.relational import aggregate, derive, project
 from pulseward.sources.scratch import reusable
-from pulseward.vocabulary import DRIFT_PERCENT, HEART_RATE, LEVEL_FROM_SCORE, REPORT_ORDER, SPO2, SYS_BP, VITAL_COLUMNS
+from pulseward.vocabulary import (
+    DEVIATION_SIGMAS,
+    DRIFT_PERCENT,
+    HEART_RATE,
+    HISTORY_SIZE,
+    LEVEL_FROM_SCORE,
+    RAPID_PERCENT,
+    REPORT_ORDER,
+    SPO2,
+    SYS_BP,
+    UNKNOWN,
+    VITAL_COLUMNS,
+)
 
 # What staff are asked to do: resuscitate at once, examine at once, watch closely.
 SUGGESTED_ACTIONS = {"EMERGENCY": "立即抢救！", "CRITICAL": "立即检查！", "WARNING": "密切观察。"}
@@ -16,6 +30,20 @@ SUGGESTED_ACTIONS = {"EMERGENCY": "立即抢救！", "CRITICAL": "立即检查
 # Dangerous joint movements: the direction of the heart rate, and the vital that falls with it.
 CROSS_PATTERNS = {"hr_down_sbp_down": (-1, SYS_BP), "hr_up_spo2_down": (1, SPO2)}
 
+# The limit that each family's rule applies: score points, percent, standard deviations and percent.
+_THRESHOLDS = {
+    "MEWS_THRESHOLD": LEVEL_FROM_SCORE["WARNING"],
+    "TREND_ABNORMAL": RAPID_PERCENT,
+    "BASELINE_DEVIATION": DEVIATION_SIGMAS,
+    "CROSS_PARAMETER": DRIFT_PERCENT,
+}
+_FINDINGS = {
+    "MEWS_THRESHOLD": " is at a raised level",
+    "TREND_ABNORMAL": " is changing rapidly",
+    "BASELINE_DEVIATION": " is far from the patient's baseline",
+    "CROSS_PARAMETER": ": two vital signs are moving together dangerously",
+}
+
 
 def raise_alerts(assessed: DataFrame, *kept: str, type_by_score: bool = False) -> DataFrame:
     """One alert, in the columns of ``schemas.ALERT_EVENTS``, for every record that isn't stable.
@@ -75,8 +103,22 @@ def contributors(alerts: DataFrame) -> DataFrame:
     )
 
 
-def joint_movements(fused: DataFrame) -> DataFrame:
-    """One row per record and cross-parameter pattern that holds, from ``diagnostics.assess_fused``."""
+def joint_movements(line: Timeline) -> DataFrame:
+    """One row per snapshot and cross-parameter pattern that holds. It needs three change rates and no baseline."""
+    vitals = (HEART_RATE, *(other for _, other in CROSS_PATTERNS.values()))
+    place = (*EVENT_ORDER, SLICE) if line.is_sliced else EVENT_ORDER
+    readings = records.readings(line.rows, *place).where(one_of("parameter", (vital.parameter for vital in vitals)))
+    histories = line.with_rows(readings).split_by("parameter").scan(history=recent("value", HISTORY_SIZE))
+    rates = aggregate(
+        histories.derive(change=history_change("history")).rows,
+        ["patient_id", *place],
+        **{
+            f"{v.column}_rate": f"max({nearest_tenth('change')}) FILTER (WHERE parameter = '{v.parameter}')"
+            for v in vitals
+        },
+    )
+    rated = line.with_rows(reusable(rates, "rates") if line.is_sliced else rates)
+    fused = rated.scan(**{f"{vital.column}_current_rate": latest(f"{vital.column}_rate") for vital in vitals}).rows
     patterns = array_of(
         (
             _pattern_holds(name),
@@ -93,7 +135,8 @@ def joint_movements(fused: DataFrame) -> DataFrame:
 def typed_alerts(fused: DataFrame) -> DataFrame:
     """Score, trend, baseline and cross-parameter alerts, each silenced per patient, type and cause.
 
-    All four families come out of one pass over the rows of ``diagnostics.assess_fused``.
+    All four families come out of one pass over the rows of ``diagnostics.assess_fused``. The alerts
+    have the columns of ``schemas.ALERT_EVENTS``, with the patient's latest vitals.
     """
     scored_high = f"{fusion.READY} AND total_score >= {LEVEL_FROM_SCORE['WARNING']}"
     families = [
@@ -106,8 +149,51 @@ def typed_alerts(fused: DataFrame) -> DataFrame:
         (condition, struct(alert_type=literal(alert_type), cause=literal(cause), severity=severity))
         for condition, alert_type, cause, severity in families
     )
-    candidates = reusable(project(fused, "message_id", "patient_id", "event_ts", f"inline({raised})"), "typed-alerts")
-    return silencing.sent_alerts(candidates, (*silencing.BY_TYPE, "cause"), EVENT_ORDER)
+    anomalous = " ".join(f"WHEN {v.column}_rapid OR {v.column}_deviates THEN '{v.parameter}'" for v in REPORT_ORDER)
+    candidates = project(
+        fused,
+        "message_id", "trace_id", "patient_id", "event_ts", f"inline({raised})",
+        mews_score=f"IF({fusion.READY}, total_score, NULL)",
+        first_anomaly=f"CASE {anomalous} ELSE '{HEART_RATE.parameter}' END",
+        vital_snapshot=f"struct({', '.join(VITAL_COLUMNS)})",
+        rates=struct(**{column: f"{column}_current_rate" for column in VITAL_COLUMNS}),
+    )
+
+    def of_trigger(values: str) -> str:
+        cases = " ".join(f"WHEN '{vital.parameter}' THEN {values}.{vital.column}" for vital in REPORT_ORDER)
+        return f"CASE trigger_param {cases} END"
+
+    return derive(
+        silencing.sent_alerts(reusable(candidates, "typed-alerts"), (*silencing.BY_TYPE, "cause"), EVENT_ORDER),
+        alert_id=stable_id("alert", "message_id", "alert_type", "cause"),
+        ts="event_ts",
+        risk_level=f"IF(mews_score IS NULL, NULL, {risk_band('mews_score')})",
+        trigger_param=f"""CASE alert_type WHEN 'MEWS_THRESHOLD' THEN first_anomaly
+                                          WHEN 'CROSS_PARAMETER' THEN '{HEART_RATE.parameter}' ELSE cause END""",
+        trigger_value=of_trigger("vital_snapshot"),
+        trigger_rate=of_trigger("rates"),
+        trigger_trend=trend_name("trigger_rate"),
+        trigger_threshold=f"double({lookup('alert_type', _THRESHOLDS)})",
+        description=f"concat(cause, {lookup('alert_type', _FINDINGS)})",
+        suggested_action=lookup("severity", SUGGESTED_ACTIONS),
+    ).drop("first_anomaly", "rates", "trigger_rate")
+
+
+def signal_loss_alerts(losses: DataFrame) -> DataFrame:
+    """Give the rows of ``devices.signal_losses`` the columns of ``schemas.ALERT_EVENTS``, at their deadline."""
+    no_vitals = struct(**dict.fromkeys(VITAL_COLUMNS, "double(NULL)"))
+    return derive(
+        losses,
+        alert_id=stable_id("alert", "event_id", "alert_type"),
+        patient_id=f"coalesce(patient_id, '{UNKNOWN}')",
+        ts="alert_ts",
+        description="concat('Device ', device_id, ' has been silent for twice its reporting period')",
+        suggested_action="'Check the device, its sensors and its connection.'",
+        vital_snapshot=no_vitals,
+        mews_score="int(NULL)",
+        **dict.fromkeys(("trace_id", "risk_level", "trigger_param", "trigger_trend"), "string(NULL)"),
+        **dict.fromkeys(("trigger_value", "trigger_threshold"), "double(NULL)"),
+    )
 
 
 def _cause(parameter: str, column: str, threshold: int) -> str:

@@ -114,6 +114,10 @@ def _clip_by_jobs(histogram: DataFrame) -> DataFrame:
     state = aggregate(histogram, SERIES, low="min(value)", high="max(value)", points="sum(weight)", rounds="0")
     tolerance = literal(TOLERANCE)
     judged = f"kept > {BASELINE_MIN_SAMPLES} AND baseline_stddev - {literal(BASELINE_MIN_STDDEV)} > {tolerance}"
+
+    def is_outlier(value: str) -> str:
+        return f"({judged} AND abs({value} - baseline_mean) - {DEVIATION_SIGMAS} * baseline_stddev > {tolerance})"
+
     while True:
         inside = histogram.join(state, list(SERIES)).where("value BETWEEN low AND high")
         means = aggregate(inside, SERIES, baseline_mean="sum(weight * value) / sum(weight)")
@@ -125,20 +129,13 @@ def _clip_by_jobs(histogram: DataFrame) -> DataFrame:
             low="min(value)",
             high="max(value)",
         )
-        figures = materialize(
-            derive(
-                figures,
-                reach=f"IF({judged}, {DEVIATION_SIGMAS} * baseline_stddev + {tolerance}, double('inf'))",
-                shrinks="greatest(high - baseline_mean, baseline_mean - low) > reach",
-            ),
-            "clipping",
-        )
+        figures = materialize(derive(figures, shrinks=f"{is_outlier('low')} OR {is_outlier('high')}"), "clipping")
         if figures.where("shrinks").isEmpty():
             return project(
                 figures, *SERIES, "kept", "points - kept AS removed", "rounds", "baseline_mean", "baseline_stddev"
             )
         survivors = histogram.join(figures, list(SERIES)).where(
-            "value BETWEEN low AND high AND NOT abs(value - baseline_mean) > reach"
+            f"value BETWEEN low AND high AND NOT {is_outlier('value')}"
         )
         state = aggregate(
             survivors, [*SERIES, "points", "rounds + int(shrinks) AS rounds"], low="min(value)", high="max(value)"

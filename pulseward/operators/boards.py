@@ -91,10 +91,10 @@ def ward_summary(overview: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def wall_display(
+def wall_board(
     vital_points: DataFrame, mews_points: DataFrame, period: Period, trend_scores: int = 10, trend_reach: int = 10
 ) -> DataFrame:
-    """The board of all patients with a score trend each, and the totals of beds and levels.
+    """Every patient's latest score and vitals, and the ``steps`` of a score trend.
 
     The trend goes back ``trend_reach`` scores and shows ``trend_scores`` from there, oldest first.
     """
@@ -102,23 +102,30 @@ def wall_display(
     ranked = derive(
         current_scores(_shown(mews_points, period)), age="row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC)"
     ).where(f"age <= {trend_reach}")
-    step = f"concat(right({utc_text('ts')}, 8), '=', total_score)"
+    step = f"struct(ts, right({utc_text('ts')}, 8) AS clock, total_score)"
     scores = aggregate(
         ranked,
         ["patient_id"],
         total_score="min_by(total_score, age)",
         risk_level="min_by(risk_level, age)",
-        steps=f"slice(sort_array(collect_list(struct(ts, {step} AS step))), 1, {trend_scores})",
+        steps=f"slice(sort_array(collect_list({step})), 1, {trend_scores})",
     )
     vitals = aggregate(_shown(measured(vital_points), period), ["patient_id"], **newest_points())
-    board = reusable(derive(scores.join(vitals, "patient_id", "full"), **SCORE_DEFAULTS), "board")
+    joined = scores.join(vitals, "patient_id", "full")
+    return project(joined, "patient_id", **SCORE_DEFAULTS, **_VALUES, steps="coalesce(steps, array())")
+
+
+def wall_display(
+    vital_points: DataFrame, mews_points: DataFrame, period: Period, trend_scores: int = 10, trend_reach: int = 10
+) -> DataFrame:
+    """The :func:`wall_board` with each trend as text, and the totals of beds and levels."""
+    board = reusable(wall_board(vital_points, mews_points, period, trend_scores, trend_reach), "board")
     levels = aggregate(board, ["risk_level"], patients="count(*)")
     totals = project(levels, totals="map_from_entries(collect_list(struct(risk_level, patients)))")
     return project(
         board.withColumn("totals", totals.scalar()),
-        "patient_id", "total_score", "risk_level",
-        **_VALUES,
-        score_trend="coalesce(array_join(steps.step, ','), '')",
+        "patient_id", "total_score", "risk_level", *VITAL_COLUMNS,
+        score_trend="array_join(transform(steps, step -> concat(step.clock, '=', step.total_score)), ',')",
         level_patients="totals[risk_level]",
         occupied_beds="aggregate(map_values(totals), 0L, (beds, patients) -> beds + patients)",
     )

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 
 from pulseward.functions.clinical import deviates, is_rapid, next_level, risk_band, trend_name
 from pulseward.functions.sql import array_of, literal, struct
-from pulseward.operators import fusion, scoring, tracking
+from pulseward.operators import scoring, tracking
 from pulseward.operators.timeline import Timeline
 from pulseward.relational import derive, project
-from pulseward.sources.scratch import reusable
 from pulseward.vocabulary import HISTORY_SIZE, REPORT_ORDER, VITAL_COLUMNS
 
 # A baseline deviation raises the escalated level only from this score.
 ESCALATION_MIN_SCORE = 3
 
-CURRENT_RATE_COLUMNS = tuple(f"{column}_current_rate" for column in VITAL_COLUMNS)
-
 
 def assess(line: Timeline, *, keep_state: bool = False) -> DataFrame:
     """Assess each snapshot on its own readings, against the patient's earlier ones."""
@@ -28,13 +25,8 @@ def assess_fused(line: Timeline) -> DataFrame:
     of that value. Anomalies still come from the record's own readings, so a carried-over value
     never counts twice. Rows before the patient is ``fusion.READY`` are included.
     """
-    tracked = tracking.track(line, VITAL_COLUMNS)
-    if tracked.is_sliced:
-        tracked = tracked.with_rows(reusable(tracked.rows, "tracked"))
-    rated = tracked.derive(
-        **{current: f"{column}_rate" for column, current in zip(VITAL_COLUMNS, CURRENT_RATE_COLUMNS)}
-    )
-    return classify(fusion.carry_forward(rated, *CURRENT_RATE_COLUMNS).result())
+    tracked = tracking.track(line, VITAL_COLUMNS, carry=True).result().drop(*VITAL_COLUMNS)
+    return classify(tracked.withColumnsRenamed({f"{column}_current": column for column in VITAL_COLUMNS}))
 
 
 def assess_without_history(snapshots: DataFrame) -> DataFrame:

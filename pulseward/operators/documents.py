@@ -1,5 +1,7 @@
 """The JSON documents that the jobs publish, as expressions, and the keyed entries that carry them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from pulseward import schemas
@@ -8,8 +10,8 @@ from pulseward.functions.numbers import finite_or_null, is_finite
 from pulseward.functions.sql import array_of, literal, struct
 from pulseward.functions.times import iso_text
 from pulseward.operators.diagnostics import anomaly_list
-from pulseward.relational import derive, derive_once, project
-from pulseward.vocabulary import SCORE_COMPONENTS, VITALS
+from pulseward.relational import aggregate, derive, derive_once, project
+from pulseward.vocabulary import RISK_LEVELS, SCORE_COMPONENTS, VITALS
 
 
 def entries(rows: DataFrame, document: str, *headers: str, key: str, ts: str, entry_id: str) -> DataFrame:
@@ -124,7 +126,7 @@ def diagnostic_entries(assessed: DataFrame, entry_id: str = "xxhash64(message_id
 
 
 def alert_entries(alerts: DataFrame, *headers: str) -> DataFrame:
-    """The document of each alert, keyed by patient. It has ``updated`` if the alerts have that column."""
+    """The document of each alert, keyed by patient. It has ``updated`` or ``withdrawn`` if the alerts do."""
     primary = struct(
         parameter="trigger_param",
         value=finite_or_null("trigger_value"),
@@ -148,12 +150,40 @@ def alert_entries(alerts: DataFrame, *headers: str) -> DataFrame:
         vitalSnapshot=snapshot_map(),
         windowStart="_time",
         windowEnd="_time",
-        **({"updated": "updated"} if "updated" in alerts.columns else {}),
+        **{mark: mark for mark in ("updated", "withdrawn") if mark in alerts.columns},
     )
     timed = derive(alerts, _time=iso_text("ts"))
     return entries(timed, document, *headers, key="patient_id", ts="ts", entry_id="xxhash64(alert_id)")
 
 
+def ward_entries(board: DataFrame, patients: DataFrame, as_of: datetime, total_beds: int) -> DataFrame:
+    """The display document of each ward on the register, keyed by ward, from the rows of ``boards.wall_board``."""
+    card = struct(
+        patientId="patient_id",
+        bedId="bed_id",
+        riskLevel="risk_level",
+        mewsScore="total_score",
+        vitals=struct(**{vital.parameter: vital.column for vital in VITALS}),
+        mewsTrend=f"transform(steps, step -> {struct(t='step.clock', s='step.total_score')})",
+    )
+    wards = aggregate(
+        patients.join(board, "patient_id", "left"),
+        ["ward_id"],
+        cards=f"sort_array(collect_list({card}) FILTER (WHERE risk_level IS NOT NULL))",
+        summary=struct(**{level: f"count_if(risk_level = '{level}')" for level in RISK_LEVELS}),
+    )
+    now = literal(as_of)
+    document = struct(
+        wardId="ward_id",
+        timestamp=iso_text(now),
+        totalBeds=literal(total_beds),
+        occupiedBeds="size(cards)",
+        summary="summary",
+        patients="cards",
+    )
+    return entries(wards, document, key="ward_id", ts=now, entry_id=f"xxhash64(ward_id, {now})")
+
+
 def snapshot_map() -> str:
     """An alert's ``vital_snapshot`` as a map from parameter to finite value."""
     values = array_of(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pulseward.functions.sql import last_known, struct
-from pulseward.functions.times import SECOND, micros_between, shift
+from pulseward.functions.times import SECOND, floor_to, micros_between, shift
 from pulseward.operators.records import EVENT_ORDER
 from pulseward.operators.timeline import Timeline, latest, previous
 from pulseward.relational import aggregate, derive, project
@@ -66,13 +66,28 @@ def sessions(line: Timeline, gap_seconds: int = FUSION_SECONDS) -> DataFrame:
     )
 
 
-def windows(snapshots: DataFrame, seconds: int = FUSION_SECONDS) -> DataFrame:
-    """One row per patient and tumbling window, with its last readings. Also works on a stream."""
-    fused = aggregate(
-        snapshots, ["patient_id", f"window(event_ts, '{seconds} seconds')"], records="count(*)", **_last_readings()
+def window_shares(snapshots: DataFrame) -> DataFrame:
+    """What each snapshot adds to its patient's tumbling window. A reading keeps its place in event order."""
+    return project(
+        snapshots,
+        "patient_id",
+        window_start=floor_to("event_ts", FUSION_SECONDS * SECOND),
+        records="1L",
+        **{c: f"IF({c} IS NULL, NULL, struct({', '.join(EVENT_ORDER)}, {c} AS value))" for c in VITAL_COLUMNS},
     )
+
+
+def merge_shares(column: str) -> str:
+    """The aggregate that joins shares of a window, in any order and in any number of steps."""
+    return "sum(records)" if column == "records" else f"max({column})"
+
+
+def windows(merged: DataFrame) -> DataFrame:
+    """Merged shares as windows with their last readings."""
     return project(
-        fused, "patient_id", "window.start AS window_start", "window.end AS window_end", "records", *VITAL_COLUMNS
+        merged,
+        "patient_id", "window_start", f"{shift('window_start', FUSION_SECONDS * SECOND)} AS window_end", "records",
+        **{column: f"{column}.value" for column in VITAL_COLUMNS},
     )
 
 

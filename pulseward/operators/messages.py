@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseward import schemas
 from pulseward.functions.clinical import plausible_range
-from pulseward.functions.json_text import is_number, sole_object
+from pulseward.functions.json_text import is_number, json_line, sole_object
 from pulseward.functions.numbers import parse_decimal
 from pulseward.functions.sql import array_of, literal, lookup, matches, one_of, stable_id, struct
 from pulseward.functions.times import MILLISECOND, floor_to, iso_text, parse_iso
@@ -19,7 +19,7 @@ from pulseward.operators.timeline import Timeline, earlier_max
 from pulseward.relational import aggregate, derive, derive_once, project
 from pulseward.sources.scratch import reusable
 from pulseward.sources.tables import spread
-from pulseward.vocabulary import SPO2, UNKNOWN, VITALS
+from pulseward.vocabulary import SPO2, UNKNOWN, VITALS, Limits
 
 # The names of the two output topics, the model of a device that names none, and the message types.
 RECORD_TOPIC = "standardized.vitals"
@@ -108,13 +108,15 @@ def with_times(parsed: DataFrame, *, ignore_offsets: bool = False) -> DataFrame:
     )
 
 
-def standardize(parsed: DataFrame, identity: Sequence[str], *, ignore_offsets: bool = False) -> DataFrame:
+def standardize(
+    parsed: DataFrame, identity: Sequence[str], limits: Limits | None = None, *, ignore_offsets: bool = False
+) -> DataFrame:
     """Add the columns of a standardized record (``schemas.VITAL_RECORDS``) to parsed messages.
 
     Ids derive from the ``identity`` columns and the arrival time, so a rerun gives the same ones.
     Observations also keep their times as text. Rejected messages get no ids, time or processing.
     """
-    out_of_range, signal_lost = _rules("o")
+    out_of_range, signal_lost = _rules("o", limits)
     checked = derive(
         with_times(parsed, ignore_offsets=ignore_offsets),
         _status=f"""CASE WHEN exists(observations, o -> {out_of_range}) THEN 'failed'
@@ -162,10 +164,10 @@ def standardize(parsed: DataFrame, identity: Sequence[str], *, ignore_offsets: b
     ).drop("_status", "_poor", "_device_times", "latency_ms", "ts_state", "normalized")
 
 
-def route(frames: DataFrame, identity: Sequence[str]) -> DataFrame:
+def route(frames: DataFrame, identity: Sequence[str], limits: Limits | None = None) -> DataFrame:
     """Run all the rules, and add each message's ``outcome``, ``topic``, ``dlq_reason`` and ``msg_key``."""
     return derive(
-        standardize(parse(frames), identity),
+        standardize(parse(frames), identity, limits),
         outcome="coalesce(processing.validation_status, verdict)",
         dlq_reason="CASE WHEN verdict <> 'ok' THEN verdict WHEN outcome = 'failed' THEN 'validation_failed' END",
         topic=f"IF(dlq_reason IS NULL, '{RECORD_TOPIC}', '{DEAD_LETTER_TOPIC}')",
@@ -175,6 +177,29 @@ def route(frames: DataFrame, identity: Sequence[str]) -> DataFrame:
     ).drop("message")
 
 
+def restore_payloads(letters: DataFrame) -> DataFrame:
+    """Add the ``payload`` of each entry of the dead-letter topic, whether that holds it raw or as a failed record.
+
+    A record becomes a message that the rules turn into the same record again.
+    """
+    # A document has null where the number was too large for a double.
+    value = "coalesce(CAST(o.value AS variant), CAST(repeat('9', 400) AS variant))"
+    observation = struct(
+        code="o.loincCode", name="o.displayName", value=value, unit="o.unit", deviceTimestamp="o.deviceTimestamp"
+    )
+    message = struct(
+        type="'vitals'",
+        **{name: f"_letter.source.{name}" for name in ("deviceId", "deviceType", "deviceModel")},
+        patientId="_letter.patient.patientId",
+        timestamp="get(_letter.observations, 0).effectiveTimestamp",
+        observations=f"transform(_letter.observations, o -> {observation})",
+    )
+    either_shape = literal(f"{schemas.RECORD_CORE}, rawPayload string")
+    read = derive_once(letters, "_letter", f"from_json(msg_value, {either_shape})")
+    payload = f"IF(_letter.messageId IS NULL, _letter.rawPayload, {json_line(message)})"
+    return derive(read, payload=payload).drop("_letter")
+
+
 def findings(frames: DataFrame) -> DataFrame:
     """One row for each rejected message and for each rule that an observation breaks."""
     rows = project(
@@ -223,9 +248,11 @@ def activity(frames: DataFrame) -> DataFrame:
 
 def sequence_gaps(frames: DataFrame) -> DataFrame:
     """Count the lost, resent and reordered messages of each connection from their sequence numbers."""
-    number = "try_cast(message.sequence AS bigint)"
-    whole = f"{is_number('message.sequence')} AND {number} = try_cast(message.sequence AS double)"
-    numbered = accepted(frames).where(f"{whole} AND {number} BETWEEN 0 AND {2**62}")
+    number = "try_cast(sent AS bigint)"
+    whole = f"{is_number('sent')} AND {number} = try_cast(sent AS double)"
+    # Not every JSON value fits a variant, so the number is read apart from what decides the verdict.
+    sent = derive_once(accepted(frames), "sent", "from_json(payload, 'sequence variant').sequence")
+    numbered = sent.where(f"{whole} AND {number} BETWEEN 0 AND {2**62}")
     narrow = reusable(project(numbered, "conn_id", "received_at", "frame_id", number=number), "sequences")
     line = Timeline.of(narrow, ["conn_id"], ["received_at", "frame_id"]).scan(highest=earlier_max("number"))
     return aggregate(
@@ -240,9 +267,9 @@ def sequence_gaps(frames: DataFrame) -> DataFrame:
     )
 
 
-def _rules(observation: str) -> tuple[str, str]:
+def _rules(observation: str, limits: Limits | None = None) -> tuple[str, str]:
     """The conditions under which an observation is out of range, and under which its signal is lost."""
-    low, high = plausible_range(f"{observation}.loinc_code")
+    low, high = plausible_range(f"{observation}.loinc_code", limits)
     return (
         f"{observation}.value < {low} OR {observation}.value > {high}",
         f"{observation}.loinc_code = '{SPO2.loinc_code}' AND {observation}.value = 0",

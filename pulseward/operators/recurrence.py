@@ -13,6 +13,7 @@ from pulseward.vocabulary import HISTORY_SIZE, TREND_MIN_VALUES
 _HARMLESS_STEP = 0.04
 _EXACT_MAGNITUDE = 1e9
 _BLOCK_VALUES = 256
+_OUTLINED_VALUES = 128
 
 
 class State(NamedTuple):
@@ -33,6 +34,45 @@ class Figures(NamedTuple):
     stddevs: Sequence[float]
 
 
+class Outline(NamedTuple):
+    """A stretch of a series in brief: its most unusual values with their places, and the range of the others."""
+
+    size: int
+    places: Sequence[int]
+    unusual: Sequence[float]
+    calm_range: Sequence[float]
+    recent: Sequence[float]
+
+
+def outline(values: np.ndarray) -> Outline:
+    """The outline of any number of values."""
+    distances = np.abs(values - np.median(values)) if len(values) else values
+    places = np.sort(np.argsort(distances)[-_OUTLINED_VALUES:])
+    calm = np.delete(values, places)
+    calm_range = [float(calm.min()), float(calm.max())] if len(calm) else []
+    return Outline(len(values), places.tolist(), values[places].tolist(), calm_range, values[-HISTORY_SIZE:].tolist())
+
+
+def skip(state: State, stretch: Outline) -> State | None:
+    """The state behind an outlined stretch, or None if one of its calm values might move the baseline."""
+    first = state.sample_count
+    for place, value in zip([*stretch.places, stretch.size], [*stretch.unusual, None]):
+        if state.sample_count < first + place and not is_settled(state, *stretch.calm_range):
+            return None
+        state = state._replace(sample_count=first + place)
+        if value is not None:
+            (mean,), (stddev,) = _baselines(state, [value])
+            state = State(state.sample_count + 1, mean, stddev, state.recent)
+    return state._replace(recent=[*state.recent, *stretch.recent][-HISTORY_SIZE:])
+
+
+def current(state: State) -> tuple[float, float]:
+    """The last value of a series and its rate; NaN before the first."""
+    if not state.recent:
+        return math.nan, math.nan
+    return state.recent[-1], _change_rates(np.array(state.recent), len(state.recent) - 1)[0]
+
+
 def advance(state: State, values: np.ndarray) -> tuple[Figures, State]:
     """The figures at ``values``, and the state after them."""
     history = np.concatenate([state.recent, values])

@@ -59,12 +59,12 @@ def mark_reminders(line: Timeline, seconds: int = SILENCE_SECONDS) -> DataFrame:
     return mark(lasting, seconds).drop("_before")
 
 
-def final_state(marked: DataFrame, keys: Sequence[str] = BY_TYPE, ts: str = "ts") -> DataFrame:
-    """For each key of marked alerts, when the last one was sent and when the last one was raised."""
+def final_state(marked: DataFrame, keys: Sequence[str] = BY_TYPE, ts: str = "ts", **more: str) -> DataFrame:
+    """For each key of marked alerts, when the last one was sent and raised, and any ``more`` aggregates."""
     raised = f"unix_micros({ts})"
     if "last_raised_micros" in marked.columns:
         raised = f"greatest({raised}, last_raised_micros)"
-    return aggregate(marked, keys, last_sent_micros="max(sent_micros)", last_raised_micros=f"max({raised})")
+    return aggregate(marked, keys, last_sent_micros="max(sent_micros)", last_raised_micros=f"max({raised})", **more)
 
 
 def sent_alerts(alerts: DataFrame, keys: Sequence[str] = BY_TYPE, order: Sequence[str] = ALERT_ORDER) -> DataFrame:

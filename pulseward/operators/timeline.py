@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pulseward.functions.sql import last_known
 from pulseward.relational import aggregate, attach, derive, newest_per_key, project
-from pulseward.sources.scratch import materialize
+from pulseward.sources.scratch import materialize, shared_root
 from pulseward.sources.tables import is_small
 
 # 0 for keys that are kept whole; else unique, and ascending along a key's rows.
@@ -125,8 +125,10 @@ class Timeline:
 
         ``keys`` and ``order`` must identify a row. If the input repeats rows, pass ``distinct``; if
         it rewrites them, name the non-null ``version`` column, whose greatest value wins. For
-        ordinary keys either is done in the timeline's own shuffle.
+        ordinary keys either is done in the timeline's own shuffle. Slices are stored in the shared
+        folder, which is required at any size, so that a job doesn't start to fail when a key grows.
         """
+        shared_root(rows.sparkSession)
         line = cls(rows, tuple(keys), tuple(order))
         if not is_small(rows) and (hot_keys := _find_hot_keys(rows, line.keys)).num_rows:
             line = line._sliced(hot_keys, distinct=distinct, version=version)
@@ -157,6 +159,10 @@ class Timeline:
         """The same arrangement over changed rows, which must keep the key, order and slice columns."""
         return replace(self, rows=rows)
 
+    def split_by(self, *more_keys: str) -> "Timeline":
+        """The same slices with finer keys, which needs no further shuffle."""
+        return replace(self, keys=(*self.keys, *more_keys))
+
     def derive(self, **expressions: str) -> "Timeline":
         """Add or replace columns."""
         return self.with_rows(derive(self.rows, **expressions))
@@ -171,8 +177,8 @@ class Timeline:
             return self.derive(**{name: self._within(scan) for name, scan in scans.items()})
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}"
         across = {f"_across_{name}": scan.across.format(value=name, window=window) for name, scan in scans.items()}
-        carried = project(self._summaries(scans), SLICE, **across)
-        joined = self._scanned_within(self.rows, scans).join(F.broadcast(carried), SLICE, "left")
+        carried = project(self._summaries(scans), *self._groups, **across)
+        joined = attach(self._scanned_within(self.rows, scans), F.broadcast(carried), self._groups)
         combined = {
             name: scan.combine.format(within=f"_within_{name}", across=f"_across_{name}")
             for name, scan in scans.items()

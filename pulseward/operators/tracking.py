@@ -4,24 +4,25 @@ The baseline's mean and deviation are rounded to one decimal after every value a
 step. No window function can express that, so it is a fold over Arrow batches.
 
 The rounding also makes hot series parallel. Once a series is long, no ordinary value can move the
-rounded numbers any more, and the least and greatest value of a slice prove it. The state behind
-such a slice is known without reading it; only the other slices have to be folded in turn.
+rounded numbers any more. So each slice is reduced to an outline, which lists its few unusual values
+and the range of the rest, and one task follows a key's outlines to find the state at the start of
+every slice. Only a slice with more unusual values than an outline holds has to be folded for that.
 """
 
 import json
-from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseward.functions.sql import one_of
-from pulseward.operators.recurrence import Figures, State, advance, is_settled
+from pulseward.operators.recurrence import Figures, Outline, State, advance, current, outline, skip
 from pulseward.operators.timeline import CLOSES, OPENS, SLICE, Batch, Timeline
-from pulseward.relational import aggregate, derive, project, stack
-from pulseward.vocabulary import HISTORY_SIZE
+from pulseward.relational import aggregate, project, stack
+from pulseward.sources.scratch import materialize
 
 _STATE_TYPE = "struct<sample_count bigint, mean double, stddev double, recent array<double>>"
 _ARROW_STATE = pa.struct(
@@ -31,21 +32,20 @@ _ARROW_STATE = pa.struct(
 # The states from which a key's series continue, as JSON: Spark is slow to put nested columns into Arrow.
 _SEED = "_seed"
 
-# For each slice of a hot key, the state of every series at its start.
-_SliceStarts = dict[int, list[State]]
 
-
-def track(line: Timeline, values: Sequence[str], *, keep_state: bool = False) -> Timeline:
+def track(line: Timeline, values: Sequence[str], *, keep_state: bool = False, carry: bool = False) -> Timeline:
     """Follow each of the ``values`` columns as a series of its own, skipping nulls.
 
     For a column ``v`` this adds ``v_rate`` (the rounded percent change), ``v_count``, ``v_mean``
     and ``v_stddev``, all null where ``v`` is. Series continue from the seed rows that
     :func:`with_seeds` added. ``keep_state`` prepares the result for :func:`final_states`.
+    ``carry`` adds the series' latest value and its rate to every row, as ``v_current`` and ``v_current_rate``.
     """
     if _SEED not in line.rows.columns:
         line = line.derive(**{_SEED: "string(NULL)"})
-    starts = _slice_starts(line, values) if line.is_sliced else {}
-    tracked = _fold(line, values, starts, keep_state).where(f"{line.order[0]} IS NOT NULL")
+    if line.is_sliced:
+        line = _seeded(line, _slice_starts(line, values))
+    tracked = _fold(line, values, keep_state=keep_state, carry=carry).where(f"{line.order[0]} IS NOT NULL")
     return tracked.with_rows(tracked.rows.drop(_SEED))
 
 
@@ -54,23 +54,27 @@ def with_seeds(rows: DataFrame, states: DataFrame | None, keys: Sequence[str], v
     if states is None:
         return rows
     needed = states.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    seed = f"to_json(array({', '.join(f'{value}_state' for value in values)}))"
-    return stack(rows, project(needed, *keys, **{_SEED: seed}))
+    return stack(rows, project(needed, *keys, **{_SEED: _as_seed(values)}))
 
 
-def final_states(tracked: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key, with a ``<v>_state`` from which each series can be continued."""
+def final_states(tracked: DataFrame, keys: Sequence[str], values: Sequence[str], **more: str) -> DataFrame:
+    """One row per key, with a ``<v>_state`` from which each series can go on, and ``more`` aggregates of last rows."""
     closing = tracked.where(f"{values[0]}_state IS NOT NULL")
-    return aggregate(closing, keys, **{f"{value}_state": f"max({value}_state)" for value in values})
+    return aggregate(closing, keys, **{f"{value}_state": f"max({value}_state)" for value in values}, **more)
 
 
-def _fold(line: Timeline, values: Sequence[str], starts: _SliceStarts, keep_state: bool) -> Timeline:
+def _fold(line: Timeline, values: Sequence[str], *, keep_state: bool, carry: bool = False) -> Timeline:
     columns = {"count": "bigint", "rate": "double", "mean": "double", "stddev": "double"}
+    if carry:
+        columns |= {"current": "double", "current_rate": "double"}
     if keep_state:
         columns["state"] = _STATE_TYPE
     added = ", ".join(f"{value}_{name} {kind}" for value in values for name, kind in columns.items())
-    inputs = [_SEED, *values, SLICE] if starts else [_SEED, *values]
-    return line.fold(partial(_track_batches, tuple(values), starts, keep_state), inputs, added)
+    return line.fold(partial(_track_batches, tuple(values), keep_state, carry), [_SEED, *values], added)
+
+
+def _as_seed(values: Sequence[str]) -> str:
+    return f"to_json(array({', '.join(f'{value}_state' for value in values)}))"
 
 
 def _read_seed(seed: str | None, series: int) -> list[State]:
@@ -80,7 +84,7 @@ def _read_seed(seed: str | None, series: int) -> list[State]:
 
 
 def _track_batches(
-    values: Sequence[str], slice_starts: _SliceStarts, keep_state: bool, batches: Iterator[Batch]
+    values: Sequence[str], keep_state: bool, carry: bool, batches: Iterator[Batch]
 ) -> Iterator[list[pa.Array]]:
     """Advance every series over each key's stretch of a batch. A key can go on in the next batch."""
     states = []
@@ -89,11 +93,12 @@ def _track_batches(
         absent = np.isnan(columns)
         figures = np.zeros((len(values), len(Figures._fields), len(opens)))
         closing = [[None] * len(opens) for _ in values]
-        starts = np.union1d([0], np.flatnonzero(opens)).tolist()
+        starts, inherited = np.union1d([0], np.flatnonzero(opens)).tolist(), []
         for start, stop in zip(starts, [*starts[1:], len(opens)]):
             if opens[start]:
-                known = slice_starts and slice_starts.get(batch[SLICE][start].as_py())
-                states = list(known or _read_seed(batch[_SEED][start].as_py(), len(values)))
+                states = _read_seed(batch[_SEED][start].as_py(), len(values))
+            if carry:
+                inherited.append([current(state) for state in states])
             for series, numbers in enumerate(columns):
                 present = start + np.flatnonzero(~absent[series, start:stop])
                 if len(present):
@@ -101,61 +106,84 @@ def _track_batches(
                 if closes[stop - 1]:
                     closing[series][stop - 1] = states[series]
         arrays = []
-        for (counts, *others), nulls, last_states in zip(figures, absent, closing):
+        for series, ((counts, *others), nulls) in enumerate(zip(figures, absent)):
             arrays += [pa.array(figure, mask=nulls) for figure in (counts.astype(np.int64), *others)]
+            if carry:
+                arrays += _carried(columns[series], others[0], starts, np.array(inherited)[:, series])
             if keep_state:
-                arrays.append(pa.array(last_states, _ARROW_STATE))
+                arrays.append(pa.array(closing[series], _ARROW_STATE))
         yield arrays
 
 
-def _slice_starts(line: Timeline, values: Sequence[str]) -> _SliceStarts:
-    """Walk the slices of all hot keys side by side. Collects only summaries, a few per slice."""
-    waiting: dict[tuple, deque[int]] = defaultdict(deque)
-    states: dict[tuple, list[State]] = {}
-    slices = aggregate(line.hot_rows, [*line.keys, SLICE], stored=f"max({_SEED})").collect()
-    for row in sorted(slices, key=lambda row: row[SLICE]):
-        key = tuple(row[name] for name in line.keys)
-        states.setdefault(key, _read_seed(row["stored"], len(values)))
-        waiting[key].append(row[SLICE])
-    outlines = _slice_outlines(line, values)
-
-    starts = {}
-    while any(waiting.values()):
-        unsettled = {}
-        for key, numbers in waiting.items():
-            while numbers and key not in unsettled:
-                number = numbers.popleft()
-                starts[number] = states[key]
-                states[key] = [_skip(state, outlines.get((number, value))) for value, state in zip(values, states[key])]
-                if numbers and None in states[key]:
-                    unsettled[key] = number
-        if unsettled:
-            chosen = {number: starts[number] for number in unsettled.values()}
-            folded = _fold(line.with_rows(line.hot_rows).where(one_of(SLICE, chosen)), values, chosen, keep_state=True)
-            for row in final_states(folded.rows, line.keys, values).collect():
-                states[tuple(row[name] for name in line.keys)] = [State(*row[f"{value}_state"]) for value in values]
-    return starts
-
-
-def _slice_outlines(line: Timeline, values: Sequence[str]) -> dict[tuple[int, str], Row]:
-    """The size, extremes and last values of each series in each slice."""
-    series = [SLICE, "_series"]
-    long = line.hot_rows.unpivot([SLICE, *line.order], list(values), "_series", "_value").where("_value IS NOT NULL")
-    extremes = aggregate(long, series, size="count(*)", low="min(_value)", high="max(_value)")
-    newest_first = ", ".join(f"{column} DESC" for column in line.order)
-    aged = derive(long, age=f"row_number() OVER (PARTITION BY {', '.join(series)} ORDER BY {newest_first})")
-    tails = aggregate(
-        aged.where(f"age <= {HISTORY_SIZE}"), series,
-        recent="sort_array(collect_list(struct(age, _value)), false)._value",
-    )
-    return {(row[SLICE], row["_series"]): row for row in extremes.join(tails, series).collect()}
-
-
-def _skip(state: State, outline: Row | None) -> State | None:
-    """The state behind a slice, or None if the slice may move the baseline and has to be folded."""
-    if outline is None:
-        return state
-    if not is_settled(state, outline["low"], outline["high"]):
-        return None
-    history = [*state.recent, *outline["recent"]][-HISTORY_SIZE:]
-    return state._replace(sample_count=state.sample_count + outline["size"], recent=history)
+def _carried(numbers: np.ndarray, rates: np.ndarray, starts: list[int], inherited: np.ndarray) -> list[pa.Array]:
+    """Fill the gaps in a series and its rates, each key's stretch beginning with what it inherited."""
+    pairs, is_source = np.column_stack([numbers, rates]), ~np.isnan(numbers)
+    pairs[starts] = np.where(is_source[starts, None], pairs[starts], inherited)
+    is_source[starts] = True
+    latest, rate = pairs[np.maximum.accumulate(np.where(is_source, np.arange(len(pairs)), 0))].T
+    return [pa.array(column, mask=np.isnan(latest)) for column in (latest, rate)]
+
+
+def _seeded(line: Timeline, starts: DataFrame) -> Timeline:
+    joined = line.rows.join(F.broadcast(starts.select(SLICE, "_start")), SLICE, "left")
+    seeded = line.with_rows(joined).derive(**{_SEED: f"coalesce(_start, {_SEED})"})
+    return seeded.with_rows(seeded.rows.drop("_start"))
+
+
+def _slice_starts(line: Timeline, values: Sequence[str]) -> DataFrame:
+    """One row per slice, with the seed from which it starts as ``_start``."""
+    keys, order = list(line.keys), [(name, "ascending") for name in line.order]
+    folded_ends: dict[int, str] = {}
+
+    def summarize(rows: pa.Table) -> pa.Table:
+        return _summarize(rows.sort_by(order), keys, values)
+
+    def follow(summaries: pa.Table) -> pa.Table:
+        return _follow(summaries.sort_by(SLICE), len(values), folded_ends)
+
+    narrow = line.hot_rows.select(*keys, SLICE, *line.order, _SEED, *values)
+    schema = project(narrow, *keys, SLICE, _SEED, _outlines=_SEED, _end_if_first=_SEED).schema
+    summaries = materialize(narrow.groupBy(SLICE).applyInArrow(summarize, schema), "outlines")
+    while True:
+        followed = summaries.groupBy(*keys).applyInArrow(follow, f"{SLICE} long, _start string, _stuck boolean")
+        starts = materialize(followed, "starts")
+        stuck = [row[SLICE] for row in starts.where("_stuck").collect()]
+        if not stuck:
+            return starts
+        unclear = _seeded(line.with_rows(line.hot_rows).where(one_of(SLICE, stuck)), starts)
+        ends = final_states(_fold(unclear, values, keep_state=True).rows, [SLICE], values)
+        folded_ends.update(project(ends, SLICE, _as_seed(values)).collect())
+
+
+def _write_seed(states: Sequence[State]) -> str:
+    return json.dumps([state._asdict() for state in states])
+
+
+def _summarize(rows: pa.Table, keys: list[str], values: Sequence[str]) -> pa.Table:
+    """A slice's outlines, and how it would end if it were its key's first, where no baseline is settled yet."""
+    stored = next(iter(rows[_SEED].drop_null().to_pylist()), None)
+    series = [rows[value].drop_null().to_numpy() for value in values]
+    seeds = _read_seed(stored, len(values))
+    ends = [advance(seed, numbers)[1] if len(numbers) else seed for seed, numbers in zip(seeds, series)]
+    summary = rows.select([*keys, SLICE]).slice(0, 1)
+    described = {_SEED: stored, "_outlines": json.dumps(list(map(outline, series))), "_end_if_first": _write_seed(ends)}
+    for name, text in described.items():
+        summary = summary.append_column(name, pa.array([text], pa.string()))
+    return summary
+
+
+def _follow(summaries: pa.Table, series: int, folded_ends: dict[int, str]) -> pa.Table:
+    """The start of each slice of one key, up to the first whose end neither its outlines nor a fold tell."""
+    numbers = summaries[SLICE].to_pylist()
+    ends = {numbers[0]: summaries["_end_if_first"][0].as_py()} | folded_ends
+    starts = [summaries[_SEED][0].as_py()]
+    for number, outlines in zip(numbers[:-1], summaries["_outlines"]):
+        if number not in ends:
+            stretches = (Outline(*fields) for fields in json.loads(outlines.as_py()))
+            states = list(map(skip, _read_seed(starts[-1], series), stretches))
+            if None in states:
+                break
+            ends[number] = _write_seed(states)
+        starts.append(ends[number])
+    stuck = [False] * (len(starts) - 1) + [len(starts) < len(numbers)]
+    return pa.table({SLICE: numbers[: len(starts)], "_start": pa.array(starts, pa.string()), "_stuck": stuck})

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame
 from pulseward.functions.clinical import history_change, is_rapid, percent_change, trend_name
 from pulseward.functions.numbers import nearest_tenth
 from pulseward.functions.times import MINUTE, SECOND, micros_between
-from pulseward.operators.points import POINT_KEY, SERIES, current_points, point_timeline
-from pulseward.operators.timeline import recent
-from pulseward.relational import derive, project
+from pulseward.operators.points import POINT_KEY, SERIES, measured, point_timeline
+from pulseward.operators.timeline import Timeline, recent, running_sum, upcoming
+from pulseward.relational import aggregate, project
 from pulseward.vocabulary import HISTORY_SIZE
 
-_SPANS_PER_BUCKET = 4
-
 
 def short_term(vital_points: DataFrame) -> DataFrame:
     """The change over each point's last ten values, and its trend after and before rounding."""
@@ -29,35 +27,27 @@ def short_term(vital_points: DataFrame) -> DataFrame:
 def over_time(vital_points: DataFrame, seconds: int = 300) -> DataFrame:
     """The change of each point from the oldest point of its series that is at most ``seconds`` old.
 
-    A series has one point per instant, so cutting it into time buckets bounds a task's work however
-    hot the series is. The points at the end of a bucket are lent to the next one. Spark evaluates a
-    sliding frame afresh for every row, so the window is found from the points that have *left* it,
-    whose frame only grows.
+    Each point has a probe at the start of its window. On a timeline of both, the next point after the
+    probe is the oldest in the window, and the points between probe and point are the window's. So a
+    dense series is sliced by its number of rows, and no window is ever gathered.
     """
-    span = seconds * SECOND
-    width = _SPANS_PER_BUCKET * span
-    points = project(
-        current_points(vital_points),
-        *POINT_KEY, "value",
-        micros="unix_micros(ts)",
-        home=f"micros - pmod(micros, {width})",
+    both = f"array(struct(0, unix_micros(ts) - {seconds * SECOND}L), struct(1, unix_micros(ts)))"
+    rows = project(measured(vital_points), *POINT_KEY, "value", "write_id", f"inline({both}) AS (is_point, micros)")
+    line = Timeline.of(rows, SERIES, ["micros", "is_point"], version="write_id").scan(
+        number=running_sum("is_point"), next_point=upcoming("IF(is_point = 1, struct(ts, value), NULL)")
     )
-    lent = f"IF(micros + {span} >= home + {width}, array(home, home + {width}), array(home))"
-    ordered = f"PARTITION BY {', '.join(SERIES)}, bucket ORDER BY micros"
-    so_far = f"OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
-    departed = f"OVER ({ordered} RANGE BETWEEN UNBOUNDED PRECEDING AND {span + 1} PRECEDING)"
-    linked = derive(derive(points, bucket=f"explode({lent})"), successor=f"lead(struct(ts, value)) OVER ({ordered})")
-    windowed = derive(
-        linked,
-        window_points=f"count(*) {so_far} - count(*) {departed}",
-        oldest=f"coalesce(last(successor) {departed}, first(struct(ts, value)) {so_far})",
+    windowed = aggregate(
+        line.rows,
+        [*POINT_KEY, "value"],
+        window_points="max(number) - min(number)",
+        start_ts="max(next_point.ts) FILTER (WHERE is_point = 0)",
+        start_value="max(next_point.value) FILTER (WHERE is_point = 0)",
     )
-    minutes = f"({micros_between('oldest.ts', 'ts')} / {MINUTE}D)"
+    minutes = f"({micros_between('start_ts', 'ts')} / {MINUTE}D)"
     return project(
-        windowed.where("bucket = home"),
-        *POINT_KEY, "value", "window_points",
-        start_ts="oldest.ts",
-        change_pct=percent_change("oldest.value", "value"),
-        change_per_minute=f"IF(window_points > 1, (value - oldest.value) / {minutes}, 0D)",
+        windowed,
+        *POINT_KEY, "value", "window_points", "start_ts",
+        change_pct=percent_change("start_value", "value"),
+        change_per_minute=f"IF(window_points > 1, (value - start_value) / {minutes}, 0D)",
         abnormal=is_rapid("change_pct"),
     )

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
-from pulseward.functions.json_text import json_line
+from pulseward.functions.json_text import json_line, without_secrets
 from pulseward.functions.sql import struct
 from pulseward.functions.times import iso_text
 from pulseward.operators import documents, messages, wire
-from pulseward.plans.runs import concurrently, run_number
+from pulseward.plans.runs import concurrently, is_recomputed, run_number
 from pulseward.relational import derive, project, stack
-from pulseward.sources.outputs import BATCH, Feed
+from pulseward.sources.outputs import BATCH, Feed, Snapshot
 from pulseward.sources.scratch import materialize, scratch_scope
 from pulseward.sources.tables import read_parquet
+from pulseward.vocabulary import Limits
+
+# What a replay needs to know of an entry. The ``origin`` is what its ids derive from.
+_PARKED = f"{schemas.TOPIC}, origin string, first_reason string, retry_count bigint, topic string"
+_IS_RECORD, _IS_LETTER = f"topic = '{messages.RECORD_TOPIC}'", f"topic = '{messages.DEAD_LETTER_TOPIC}'"
 
 
 class CollectorOutputs:
@@ -19,65 +24,93 @@ class CollectorOutputs:
 
     One write fills both, so they are always complete together. Beside the columns of ``schemas.TOPIC``,
     entries carry headers that tell where they came from and how they were judged, so that they can be
-    traced without parsing the documents.
+    traced without parsing the documents. The collector writes ``topics``, and replays write ``replayed``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.topics = Feed(spark, f"{root}/routed", partition_by=["topic"])
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+        kind = Snapshot if is_recomputed(spark, root) else Feed
+        self.topics = kind(spark, f"{root}/routed", partition_by=["topic"], schema=schema)
+        self.replayed = Feed(spark, f"{root}/replayed", partition_by=["topic"], schema=schema)
+        self._root = root
 
-    def write(self, routed: DataFrame, identity: tuple[str, ...], batch: int) -> None:
+    def write(self, routed: DataFrame, identity: tuple[str, ...], batch: int, *, redact_secrets: bool = False) -> None:
         """Send each row of ``messages.route`` to its topic."""
-        unparsed = struct(rawPayload="payload", dlqReason="dlq_reason", routedAt=iso_text("received_at"))
-        failed = documents.record_document(times_as_sent=True, dlqReason="dlq_reason")
-        entries = project(
+        described = derive(
             routed,
-            *identity, "topic", "msg_key", "published_at", "outcome", "dlq_reason", "message_id", "trace_id",
-            "event_ts", "processing.validation_status", "processing.latency_ms",
-            signal_quality="processing.data_quality.signal_quality",
-            observation_count="array_size(observations)",
             entry_id=identity[0] if len(identity) == 1 else f"xxhash64({', '.join(identity)})",
-            msg_value=f"""CASE WHEN verdict <> 'ok' THEN {json_line(unparsed)}
-                               WHEN dlq_reason IS NOT NULL THEN {json_line(failed)}
-                               ELSE {json_line(documents.record_document(times_as_sent=True))} END""",
+            origin=f"concat_ws('|', {', '.join(identity)})",
+            first_reason="dlq_reason",
+            retry_count="0L",
+            payload=without_secrets("payload") if redact_secrets else "payload",
         )
-        self.topics.write(entries, batch)
+        self.topics.write(_entries(described, *identity), batch)
 
     def records(self) -> DataFrame:
-        """The entries of the record topic."""
-        return self.topics.read().where(f"topic = '{messages.RECORD_TOPIC}'")
+        """The entries of the record topic, with those that replays have released."""
+        routed = self.topics.read()
+        if not self.replayed.batches():
+            return routed.where(_IS_RECORD)
+        released = self.replayed.read().where(_IS_RECORD).join(routed.where(_IS_LETTER), "entry_id", "semi")
+        return stack(routed.where(_IS_RECORD), released)
 
     def dead_letters(self) -> DataFrame:
-        """The entries of the dead-letter topic."""
-        return self.topics.read().where(f"topic = '{messages.DEAD_LETTER_TOPIC}'")
+        """The entries that are parked now, each once, as the last replay left it."""
+        parked, replays = self.topics.read().where(_IS_LETTER), self.replayed.batches()
+        if not replays:
+            return parked
+        handled = self.replayed.read().where(f"{_IS_RECORD} OR {BATCH} = {replays[-1]}")
+        return stack(
+            parked.join(handled, "entry_id", "anti"), handled.where(_IS_LETTER).join(parked, "entry_id", "semi")
+        )
 
     def record_location(self) -> str:
-        """The path pattern under which another job follows the record topic."""
-        return f"{self.topics.path}/{BATCH}=*/topic={messages.RECORD_TOPIC}"
+        """The path pattern under which another job follows the record topic of a running collector."""
+        return f"{self._root}/*/{BATCH}=*/topic={messages.RECORD_TOPIC}"
 
 
-def collect_capture(spark: SparkSession, chunks: str, output: str) -> DataFrame:
+def collect_capture(spark: SparkSession, chunks: str, output: str, redact_secrets: bool = False) -> DataFrame:
     """Run the collector over captured bytes. Returns where each message went, as read back."""
+    run = run_number(spark, output, [chunks], redact_secrets)
     outputs = CollectorOutputs(spark, output)
-    run = run_number(spark, output, [chunks])
     identity = ("conn_id", "frame_no")
     with scratch_scope():
         decoded = wire.decode_frames(read_parquet(spark, chunks, schemas.TCP_CHUNKS))
         frames = materialize(derive(decoded, raw="IF(payload IS NULL, raw, NULL)"), "frames")
         routed = messages.route(wire.after_login(frames), identity)
-        outputs.write(derive(routed, payload="coalesce(payload, make_valid_utf8(string(raw)))"), identity, run)
+        readable = derive(routed, payload="coalesce(payload, make_valid_utf8(string(raw)))")
+        outputs.write(readable, identity, run, redact_secrets=redact_secrets)
     return project(
         outputs.topics.read_batch(run),
         *identity, "published_at AS received_at", "msg_key", "outcome", "topic", "observation_count",
     )
 
 
+def replay_collector(spark: SparkSession, output: str, limits: Limits | None = None) -> DataFrame:
+    """Judge afresh what the collector parked below ``output``, for example after a limit was corrected.
+
+    Good messages join its record topic, once, with the ids and times that they had. The others are
+    parked again with one more retry. Returns the entries that this replay wrote.
+    """
+    outputs = CollectorOutputs(spark, output, _PARKED)
+    if not outputs.topics.batches():
+        raise ValueError(f"no collector has written to {output}")
+    letters = project(
+        messages.restore_payloads(outputs.dead_letters()),
+        "entry_id", "origin", "first_reason", "retry_count", "payload", "published_at AS received_at",
+    )
+    routed = derive(
+        messages.route(letters, ["origin"], limits), retry_count="retry_count + int(dlq_reason IS NOT NULL)"
+    )
+    return outputs.replayed.publish(_entries(routed), len(outputs.replayed.batches()))
+
+
 def replay_dead_letters(spark: SparkSession, dead_letters: str, output: str) -> DataFrame:
     """Check parked messages afresh: release the good ones, and park the rest with one more retry.
 
-    Writes ``recovered`` as standardized records and ``parked`` in the shape of the input, ready for
-    the next replay. Returns each letter's fate, as read back.
+    Adds to ``recovered``, as standardized records, the letters that no earlier run has released. Writes
+    ``parked`` in the shape of the input, ready for the next replay. Returns each letter's fate, as read back.
     """
-    recovered, parked = Feed(spark, f"{output}/recovered"), Feed(spark, f"{output}/parked")
+    recovered, parked = Feed(spark, f"{output}/recovered"), Snapshot(spark, f"{output}/parked")
     run = run_number(spark, output, [dead_letters])
     letters = project(
         read_parquet(spark, dead_letters, schemas.DEAD_LETTERS),
@@ -89,6 +122,8 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, output: str) ->
         released = project(
             routed.where("dlq_reason IS NULL"), *schemas.RECORD_COLUMNS, "letter_id", "outcome", "retries"
         )
+        if recovered.batches():
+            released = released.join(recovered.read(), "letter_id", "anti").select(released.columns)
         again = project(
             derive(routed.where("dlq_reason IS NOT NULL"), retries="retries + 1"),
             "letter_id", "payload", "outcome", "retries",
@@ -99,10 +134,24 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, output: str) ->
             retry_count=f"int(least(retries, {2**31 - 1}))",
         )
         concurrently(spark, lambda: recovered.write(released, run), lambda: parked.write(again, run))
+    of_input = recovered.read().join(letters, "letter_id", "semi")
     fates = stack(
-        project(
-            recovered.read_batch(run), "letter_id", "patient.patient_id", "outcome", "true AS recovered", "retries"
-        ),
-        project(parked.read_batch(run), "letter_id", "patient_id", "outcome", "false AS recovered", "retries"),
+        project(of_input, "letter_id", "patient.patient_id", "outcome", "true AS recovered", "retries"),
+        project(parked.read(), "letter_id", "patient_id", "outcome", "false AS recovered", "retries"),
     )
     return fates.withColumnRenamed("retries", "retry_count")
+
+
+def _entries(routed: DataFrame, *identity: str) -> DataFrame:
+    unparsed = struct(rawPayload="payload", dlqReason="dlq_reason", routedAt=iso_text("received_at"))
+    failed = documents.record_document(times_as_sent=True, dlqReason="dlq_reason")
+    return project(
+        routed,
+        *identity, "entry_id", "origin", "topic", "msg_key", "published_at", "outcome", "dlq_reason", "first_reason",
+        "retry_count", "message_id", "trace_id", "event_ts", "processing.validation_status", "processing.latency_ms",
+        signal_quality="processing.data_quality.signal_quality",
+        observation_count="array_size(observations)",
+        msg_value=f"""CASE WHEN verdict <> 'ok' THEN {json_line(unparsed)}
+                           WHEN dlq_reason IS NOT NULL THEN {json_line(failed)}
+                           ELSE {json_line(documents.record_document(times_as_sent=True))} END""",
+    )

@@ -1,15 +1,17 @@
-"""Jobs that publish stored data for other systems. Each returns what it wrote."""
+"""Jobs that publish stored data for other systems. Each replaces its output, and returns what it wrote."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
-from pulseward.operators import alerts, devices, diagnostics, documents, messages, points, records, silencing
+from pulseward.functions.sql import literal
+from pulseward.functions.times import Period
+from pulseward.operators import alerts, boards, devices, diagnostics, documents, messages, points, records, silencing
 from pulseward.plans.runs import run_number
-from pulseward.relational import derive
-from pulseward.sources.outputs import Feed
-from pulseward.sources.scratch import scratch_scope
+from pulseward.relational import derive, stack
+from pulseward.sources.outputs import Snapshot
+from pulseward.sources.scratch import materialize, scratch_scope
 from pulseward.sources.tables import read_parquet
 from pulseward.vocabulary import UNKNOWN
 
@@ -21,7 +23,7 @@ def archive_topic(spark: SparkSession, topic: str, output: str) -> DataFrame:
     """
     read = records.read_entries(read_parquet(spark, topic, schemas.TOPIC))
     kept = derive(read, msg_value="IF(read_state = 'malformed', msg_value, NULL)")
-    return Feed(spark, output, partition_by=["read_state"]).publish(kept, run_number(spark, output, [topic]))
+    return Snapshot(spark, output, partition_by=["read_state"]).publish(kept, run_number(spark, output, [topic]))
 
 
 def export_records(spark: SparkSession, archive: str, output: str) -> DataFrame:
@@ -55,11 +57,52 @@ def export_diagnostics(spark: SparkSession, archive: str, output: str) -> DataFr
 def export_typed_alerts(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Write the silenced alerts of all four families as one topic keyed by patient."""
     with scratch_scope():
-        fused = diagnostics.assess_fused(records.in_event_order(read_parquet(spark, archive, schemas.VITAL_RECORDS)))
-        feed = documents.with_entry(
-            alerts.typed_alerts(fused), key="patient_id", ts="event_ts", identity=("message_id", "alert_type", "cause")
+        headers = ("message_id", "alert_type", "cause", "patient_id", "event_ts", "severity")
+        return _publish(documents.alert_entries(_typed_alerts(spark, archive), *headers), archive, output)
+
+
+def export_alert_topic(
+    spark: SparkSession, archive: str, device_events: str, device_types: str, output: str, as_of: datetime
+) -> DataFrame:
+    """Write the silenced alerts of all five types, from records and from silent devices, as one topic.
+
+    Beside each document, ``source_id`` and ``cause`` tell which record or event raised it, and why.
+    """
+    run = run_number(spark, output, [archive, device_events, device_types], as_of)
+    with scratch_scope():
+        events = read_parquet(spark, device_events, schemas.DEVICE_EVENTS)
+        losses = devices.signal_losses(events, read_parquet(spark, device_types, schemas.DEVICE_TYPES), as_of)
+        lost = silencing.sent_alerts(
+            materialize(alerts.signal_loss_alerts(losses), "losses"), order=devices.EVENT_ORDER
         )
-        return _publish(feed, archive, output)
+        sent = stack(
+            documents.alert_entries(_typed_alerts(spark, archive), "message_id AS source_id", "cause"),
+            documents.alert_entries(lost, "string(event_id) AS source_id", "device_id AS cause"),
+        )
+        return documents.read(Snapshot(spark, output).publish(sent, run), schemas.ALERT_DOCUMENT)
+
+
+def export_ward_displays(
+    spark: SparkSession,
+    vital_points: str,
+    mews_points: str,
+    patients: str,
+    output: str,
+    as_of: datetime,
+    total_beds: int = 50,
+    ward_id: str | None = None,
+) -> DataFrame:
+    """Write the wall display of the last six hours as one JSON document per ward, for all wards or for one."""
+    run = run_number(spark, output, [vital_points, mews_points, patients], as_of, total_beds, ward_id)
+    register = read_parquet(spark, patients, schemas.PATIENTS)
+    register = register.where("ward_id IS NOT NULL" if ward_id is None else f"ward_id = {literal(ward_id)}")
+    board = boards.wall_board(
+        read_parquet(spark, vital_points, schemas.VITAL_POINTS),
+        read_parquet(spark, mews_points, schemas.MEWS_POINTS),
+        Period.before(as_of, hours=6),
+    )
+    written = Snapshot(spark, output).publish(documents.ward_entries(board, register, as_of, total_beds), run)
+    return documents.read(written, schemas.WARD_DOCUMENT)
 
 
 def export_findings(spark: SparkSession, frames: str, output: str) -> DataFrame:
@@ -85,7 +128,7 @@ def export_line_protocol(spark: SparkSession, vital_points: str, mews_points: st
         read_parquet(spark, vital_points, schemas.VITAL_POINTS), read_parquet(spark, mews_points, schemas.MEWS_POINTS)
     )
     run = run_number(spark, output, [vital_points, mews_points])
-    Feed(spark, output, partition_by=["measurement"], file_format="text").write(lines.drop("write_id"), run)
+    Snapshot(spark, output, partition_by=["measurement"], file_format="text").write(lines.drop("write_id"), run)
     return lines
 
 
@@ -100,15 +143,20 @@ def export_ordered_log(spark: SparkSession, archive: str, output: str, partition
         log = records.as_ordered_log(read_parquet(spark, archive, schemas.VITAL_RECORDS), partitions)
         ordered = log.orderBy("partition_no", "log_offset")
         run = run_number(spark, output, [archive], partitions)
-        return Feed(spark, output, partition_by=["partition_no"]).publish(ordered, run)
+        return Snapshot(spark, output, partition_by=["partition_no"]).publish(ordered, run)
+
+
+def _typed_alerts(spark: SparkSession, archive: str) -> DataFrame:
+    line = records.in_event_order(read_parquet(spark, archive, schemas.VITAL_RECORDS), "trace_id")
+    return alerts.typed_alerts(diagnostics.assess_fused(line))
 
 
 def _publish(rows: DataFrame, source: str, output: str, *settings: object) -> DataFrame:
     spark = rows.sparkSession
-    return Feed(spark, output).publish(rows, run_number(spark, output, [source], *settings))
+    return Snapshot(spark, output).publish(rows, run_number(spark, output, [source], *settings))
 
 
 def _publish_lines(entries: DataFrame, source: str, output: str) -> DataFrame:
     spark = entries.sparkSession
-    lines = Feed(spark, output, file_format="json")
+    lines = Snapshot(spark, output, file_format="json")
     return lines.publish(entries.select("msg_key", "msg_value"), run_number(spark, output, [source]))

@@ -8,26 +8,40 @@ from pulseward.functions.numbers import nearest_tenth
 from pulseward.operators import tracking
 from pulseward.operators.points import POINT_KEY, SERIES, measured
 from pulseward.operators.timeline import Timeline
-from pulseward.plans.runs import run_number
+from pulseward.plans.runs import concurrently, ledger_path
 from pulseward.relational import aggregate, derive, project
-from pulseward.sources.outputs import state_table
-from pulseward.sources.scratch import scratch_scope
+from pulseward.sources.folders import Folder
+from pulseward.sources.outputs import Feed, state_table
+from pulseward.sources.scratch import reusable, scratch_scope
 from pulseward.sources.tables import read_parquet
 
 
 class SeriesState:
-    """A table with each series' baseline and last ten values, advanced by numbered runs."""
+    """A table with each series' baseline and last ten values, advanced by numbered runs.
+
+    A baseline can't take in a point from before its last one. Such a write is skipped if an earlier run
+    had it, and otherwise goes to ``late``, where it waits for its series to be recomputed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = state_table(spark, path, SERIES)
+        self.late = Feed(spark, f"{path}/late")
+        self._table = state_table(spark, f"{path}/series", SERIES)
+        self._write_ids = Feed(spark, f"{path}/write_ids")
 
-    def advance(self, vital_points: DataFrame, run: int) -> None:
-        """Continue from the state that run ``run - 1`` left, with points that follow those seen so far.
+    def next_run(self) -> int:
+        """The number after that of the last complete run."""
+        return max(self._table.changes.batches(), default=-1) + 1
+
+    def has_seen(self, vital_points: DataFrame) -> bool:
+        """Whether there have been runs, and they had all these writes."""
+        run = self.next_run()
+        return run > 0 and all(part.isEmpty() for part in self._unseen(vital_points, run))
 
-        Runs are numbered from 0, and repeating one changes nothing.
-        """
-        writes = project(measured(vital_points), *POINT_KEY, "value", "write_id")
+    def advance(self, vital_points: DataFrame, run: int) -> None:
+        """Continue from the state that run ``run - 1`` left. Runs count from 0, and repeating one changes nothing."""
         with scratch_scope():
+            writes, late = self._unseen(vital_points, run)
+            writes = reusable(project(writes, *POINT_KEY, "value", "write_id"), "new-points")
             seeded = tracking.with_seeds(writes, self._table.before(run), SERIES, ["value"])
             line = Timeline.of(derive(seeded, write_id="coalesce(write_id, 0)"), SERIES, ["ts"], version="write_id")
             states = aggregate(
@@ -37,11 +51,15 @@ class SeriesState:
                 last_ts="max(ts)",
                 run_points="count(*)",
             )
+            write_ids = writes.select("write_id").union(late.select("write_id"))
+            concurrently(
+                late.sparkSession, lambda: self.late.write(late, run), lambda: self._write_ids.write(write_ids, run)
+            )
             self._table.upsert(derive(states, run=str(run)), run)
 
     def read(self) -> DataFrame:
         """Each series' latest value, baseline and trend, and its ``new_points`` in the last run."""
-        last_run = max(self._table.changes.batches())
+        last_run = self.next_run() - 1
         return project(
             derive(self._table.read(), change=history_change("value_state.recent")),
             *SERIES, "last_ts",
@@ -54,9 +72,23 @@ class SeriesState:
             new_points=f"IF(run = {last_run}, run_points, 0)",
         )
 
+    def _unseen(self, vital_points: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
+        """The writes that continue their series, and the older ones that no run had. Only those need the ids."""
+        writes, state = measured(vital_points), self._table.before(run)
+        if state is not None:
+            ends = state.select(*SERIES, "last_ts")
+            starts = aggregate(writes, SERIES, first_ts="min(ts)")
+            if not starts.join(ends, list(SERIES)).where("first_ts <= last_ts").isEmpty():
+                judged = writes.join(ends, list(SERIES), "left")
+                late = judged.where("ts <= last_ts").join(self._write_ids.read(range(run)), "write_id", "anti")
+                return judged.where("(ts <= last_ts) IS NOT TRUE"), late.select(writes.columns)
+        return writes, writes.limit(0)
+
 
 def advance_series(spark: SparkSession, vital_points: str, output: str) -> DataFrame:
-    """Advance the stored trends and baselines by the next delivery of points. Returns the state."""
-    state = SeriesState(spark, output)
-    state.advance(read_parquet(spark, vital_points, schemas.VITAL_POINTS), run_number(spark, output, [vital_points]))
+    """Advance the stored trends and baselines by the points that they haven't seen. Returns the state."""
+    Folder(spark, ledger_path(spark, output, "series")).create()
+    state, writes = SeriesState(spark, output), read_parquet(spark, vital_points, schemas.VITAL_POINTS)
+    if not state.has_seen(writes):
+        state.advance(writes, state.next_run())
     return state.read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward import schemas
 from pulseward.models import deterioration, personal_ranges
 from pulseward.plans.runs import run_number
-from pulseward.sources.outputs import Feed
+from pulseward.sources.outputs import Snapshot
 from pulseward.sources.scratch import scratch_scope
 from pulseward.sources.tables import read_parquet
 
@@ -13,7 +13,7 @@ from pulseward.sources.tables import read_parquet
 def learn_ranges(spark: SparkSession, vital_points: str, output: str) -> DataFrame:
     """Write each patient's personal normal ranges. Returns them."""
     ranges = personal_ranges.learn(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
-    return Feed(spark, output).publish(ranges, run_number(spark, output, [vital_points]))
+    return Snapshot(spark, output).publish(ranges, run_number(spark, output, [vital_points]))
 
 
 def train_deterioration(spark: SparkSession, mews_points: str, output: str) -> deterioration.Model:
@@ -31,4 +31,4 @@ def predict_deterioration(spark: SparkSession, mews_points: str, model: str, out
     with scratch_scope():
         examples = deterioration.examples(read_parquet(spark, mews_points, schemas.MEWS_POINTS))
         predictions = stored.predict(examples).select("patient_id", "ts", "total_score", "probability")
-        return Feed(spark, output).publish(predictions, run_number(spark, output, [mews_points], stored))
+        return Snapshot(spark, output).publish(predictions, run_number(spark, output, [mews_points], stored))

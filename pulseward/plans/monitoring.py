@@ -9,10 +9,12 @@ from pulseward.functions.times import utc_date
 from pulseward.operators import alerts, diagnostics, documents, messages, points, records, silencing, wide
 from pulseward.operators.timeline import Timeline
 from pulseward.plans.collector import CollectorOutputs
-from pulseward.plans.runs import Action, concurrently, run_number
+from pulseward.plans.runs import Action, concurrently, is_recomputed, run_number
+from pulseward.plans.stores import wide_table
 from pulseward.relational import aggregate, derive, project
-from pulseward.sources.outputs import Feed, KeyedTable, last_cell
+from pulseward.sources.outputs import Feed, Snapshot
 from pulseward.sources.scratch import materialize, scratch_scope
+from pulseward.sources.stores import Store
 from pulseward.sources.tables import read_parquet
 from pulseward.vocabulary import VITAL_COLUMNS
 
@@ -26,17 +28,20 @@ class MonitoringOutputs:
 
     The time series have the columns of the stored tables, with the batch number as ``write_id``, so
     the history and board operators read them as they are. ``by_day`` splits every output by UTC day.
+    A stream adds to its outputs, and each run of a batch job replaces them.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, by_day: bool = False):
-        days = ["event_date"] if by_day else []
+        days, recomputed = ["event_date"] if by_day else [], is_recomputed(spark, root)
+        kind = Snapshot if recomputed else Feed
         self._by_day = by_day
-        self.diagnostics = Feed(spark, f"{root}/{DIAGNOSTIC_TOPIC}", partition_by=days)
-        self.alerts = Feed(spark, f"{root}/{ALERT_TOPIC}", partition_by=days)
-        self.vital_points = Feed(spark, f"{root}/vital_points", partition_by=days)
-        self.mews_points = Feed(spark, f"{root}/mews_points", partition_by=days)
-        self.wide_vitals = KeyedTable(spark, f"{root}/wide_vitals", ["row_key"], merge=last_cell, partition_by=days)
-        self.wide_alerts = KeyedTable(spark, f"{root}/wide_alerts", ["row_key"], merge=last_cell, partition_by=days)
+        self._write_cells = Store.overwrite if recomputed else Store.upsert
+        self.diagnostics = kind(spark, f"{root}/{DIAGNOSTIC_TOPIC}", partition_by=days)
+        self.alerts = kind(spark, f"{root}/{ALERT_TOPIC}", partition_by=days)
+        self.vital_points = kind(spark, f"{root}/vital_points", partition_by=days)
+        self.mews_points = kind(spark, f"{root}/mews_points", partition_by=days)
+        self.wide_vitals = wide_table(spark, f"{root}/wide_vitals", bulk=False)
+        self.wide_alerts = wide_table(spark, f"{root}/wide_alerts", bulk=False)
 
     def record_writes(self, assessed: DataFrame, batch: int, later: str) -> list[Action]:
         """The writes of diagnostics, points, scores and wide rows. ``later`` orders equal times."""
@@ -51,16 +56,14 @@ class MonitoringOutputs:
             lambda: self.write_diagnostics(assessed, batch, later),
             lambda: self.vital_points.write(series(points.reading_points(assessed, later)), batch),
             lambda: self.mews_points.write(scores(), batch),
-            lambda: self.wide_vitals.upsert(
-                self._dated(wide.vitals_cells(assessed, later), key_time("row_key")), batch
-            ),
+            lambda: self._write_wide(self.wide_vitals, wide.vitals_cells(assessed, later), batch),
         ]
 
     def alert_writes(self, sent: DataFrame, batch: int, later: str) -> list[Action]:
         """The writes of sent alerts as documents and as wide rows."""
         return [
             lambda: self.write_alerts(sent, batch),
-            lambda: self.wide_alerts.upsert(self._dated(wide.alert_cells(sent, later), key_time("row_key")), batch),
+            lambda: self._write_wide(self.wide_alerts, wide.alert_cells(sent, later), batch),
         ]
 
     def write_diagnostics(self, assessed: DataFrame, batch: int, identity: str) -> None:
@@ -72,6 +75,9 @@ class MonitoringOutputs:
         """Publish one document per sent alert."""
         self.alerts.write(self._dated(documents.alert_entries(sent), "published_at"), batch)
 
+    def _write_wide(self, table: Store, cells: DataFrame, batch: int) -> None:
+        self._write_cells(table, self._dated(cells, key_time("row_key")), batch)
+
     def _dated(self, rows: DataFrame, ts: str) -> DataFrame:
         return derive(rows, event_date=utc_date(ts)) if self._by_day else rows
 
@@ -81,8 +87,8 @@ def backfill(spark: SparkSession, archive: str, output: str) -> DataFrame:
 
     Returns, and writes as ``report``, what was written for each patient and day.
     """
-    outputs, report = MonitoringOutputs(spark, output, by_day=True), Feed(spark, f"{output}/report")
     run = run_number(spark, output, [archive])
+    outputs, report = MonitoringOutputs(spark, output, by_day=True), Snapshot(spark, f"{output}/report")
     with scratch_scope():
         line = records.in_event_order(read_parquet(spark, archive, schemas.VITAL_RECORDS), "trace_id", units=True)
         assessed = materialize(diagnostics.assess(line), "assessed")
@@ -105,9 +111,9 @@ def devices_to_alerts(spark: SparkSession, frames: str, output: str) -> DataFram
 
     Writes the record, dead-letter, diagnostic and alert topics, all carrying the message's trace id.
     """
-    collected, monitored = CollectorOutputs(spark, output), MonitoringOutputs(spark, output)
-    sent_alerts = Feed(spark, f"{output}/sent_alerts")
     run = run_number(spark, output, [frames])
+    collected, monitored = CollectorOutputs(spark, output), MonitoringOutputs(spark, output)
+    sent_alerts = Snapshot(spark, f"{output}/sent_alerts")
     with scratch_scope():
         routed = messages.route(read_parquet(spark, frames, schemas.DEVICE_FRAMES), ["frame_id"])
         routed = materialize(derive(routed, payload="IF(verdict = 'ok', NULL, payload)"), "standardized")

@@ -12,6 +12,8 @@ from pulseward.sources.folders import Folder
 
 Action = Callable[[], object]
 
+_RUNS = "_runs"
+
 
 def ledger_path(spark: SparkSession, output: str, name: str) -> str:
     """The folder below ``output`` in which a job keeps count of its batches.
@@ -25,19 +27,28 @@ def ledger_path(spark: SparkSession, output: str, name: str) -> str:
     return f"{output}/{name}"
 
 
-def run_number(spark: SparkSession, output: str, inputs: Sequence[str], *settings: object) -> int:
-    """The batch number under which a job writes its outputs below ``output``.
+def is_recomputed(spark: SparkSession, output: str) -> bool:
+    """Whether a batch job writes below ``output``, each run replacing the last, rather than a stream."""
+    return Folder(spark, f"{output}/{_RUNS}").exists()
+
+
+def run_number(
+    spark: SparkSession, output: str, inputs: Sequence[str], *settings: object, cumulative: bool = False
+) -> int:
+    """The number under which a job writes its outputs below ``output``.
 
-    The same input files and settings get the same number again, so a rerun only completes what a
-    failed run left out. Anything else gets the next number, and earlier batches stay as they are.
+    With the input files and settings of the last run it is the same number again, so a rerun only
+    completes what a failed run left out. Anything else gets the next number, whose outputs replace the
+    earlier ones. Where runs are ``cumulative`` instead, as upserts are, any earlier run counts as done.
     """
-    ledger = ledger_path(spark, output, "_runs")
+    ledger = ledger_path(spark, output, _RUNS)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(inputs))
     listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     fingerprint = hashlib.sha256(repr((*listing, *settings)).encode()).hexdigest()[:32]
-    runs = dict(reversed(name.split("-")) for name in Folder(spark, ledger).names())
-    if fingerprint in runs:
-        return int(runs[fingerprint])
+    runs = set(Folder(spark, ledger).names())
+    for number in range(0 if cumulative else len(runs) - 1, len(runs)):
+        if f"{number}-{fingerprint}" in runs:
+            return number
     Folder(spark, f"{ledger}/{len(runs)}-{fingerprint}").create()
     return len(runs)
 

@@ -1,5 +1,6 @@
 """Jobs that maintain the stores: upserts, key migration and retention."""
 
+import logging
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -7,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
 from pulseward.functions.row_keys import key_time
-from pulseward.functions.sql import literal
+from pulseward.functions.sql import literal, lookup
 from pulseward.functions.times import utc_date
 from pulseward.operators import points, records, scoring, silencing, wide
 from pulseward.plans.runs import concurrently, run_number
 from pulseward.relational import aggregate, derive, project, stack
-from pulseward.sources.outputs import Feed, KeyedTable, last_cell
+from pulseward.sources.outputs import Snapshot, last_cell
 from pulseward.sources.scratch import scratch_scope
+from pulseward.sources.stores import Store
 from pulseward.sources.tables import read_parquet, read_table, table_path
 from pulseward.vocabulary import UNKNOWN
 
+_log = logging.getLogger(__name__)
+
 
 class Retention(NamedTuple):
     """How many days a store keeps a row, by which time, and the cells that expire if the row stays."""
@@ -25,6 +29,17 @@ class Retention(NamedTuple):
     time: str
     cells: tuple[str, ...] = ()
 
+    def expired(self, as_of: datetime) -> str:
+        """Whether a row's time lies more than the limit back; null if it has none."""
+        return f"{self.time} < {literal(as_of - timedelta(days=self.days))}"
+
+    def apply(self, rows: DataFrame, as_of: datetime) -> DataFrame:
+        """The rows without what has expired."""
+        if not self.cells:
+            return rows.where(f"NOT {self.expired(as_of)} OR {self.time} IS NULL")
+        cleared = {cell: f"IF(_expired, NULL, {cell})" for cell in self.cells}
+        return derive(derive(rows, _expired=self.expired(as_of)), **cleared).select(rows.columns)
+
 
 RETENTION = {
     "wide_rows": Retention(30, key_time("row_key"), schemas.VALUE_CELLS),
@@ -33,6 +48,8 @@ RETENTION = {
     "vital_records": Retention(7, "published_at"),
 }
 
+WIDE_ALERT_RETENTION = Retention(90, key_time("row_key"))
+
 # The days for which each topic keeps an entry.
 TOPIC_RETENTION_DAYS = {
     "standardized.vitals": 7,
@@ -44,40 +61,52 @@ TOPIC_RETENTION_DAYS = {
 }
 
 
-def point_table(spark: SparkSession, path: str) -> KeyedTable:
+def point_table(spark: SparkSession, path: str) -> Store:
     """The table of measurements: one point per patient, parameter and time, split by day."""
-    return KeyedTable(spark, path, ["point_date", *points.POINT_KEY], partition_by=["point_date"])
+    return Store(spark, path, points.POINT_KEY, "point_date", merge_after=1, sort=True)
+
+
+def wide_table(spark: SparkSession, path: str, *, bulk: bool = True) -> Store:
+    """A wide table, split by day, in which the last write of each cell counts. Streams don't write in ``bulk``."""
+    options = {"merge_after": 1, "sort": True} if bulk else {}
+    return Store(spark, path, ["row_key"], utc_date(key_time("row_key")), merge=last_cell, **options)
 
 
-def wide_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A wide table, in which the last write of each cell counts."""
-    return KeyedTable(spark, path, ["row_key"], merge=last_cell)
+def topic_table(spark: SparkSession, path: str) -> Store:
+    """The entries of all topics, split by day and time to live, so that whole partitions expire together."""
+    partition = f"concat({utc_date('published_at')}, '_', {lookup('topic', TOPIC_RETENTION_DAYS, default='0')})"
+    return Store(spark, path, ["topic", "entry_id"], partition, merge_after=1, sort=True)
 
 
-def load_points(spark: SparkSession, vital_points: str, table: str) -> KeyedTable:
+def load_topics(spark: SparkSession, topic_entries: str, table: str) -> Store:
+    """Upsert the entries of any topics, whole, into a topic table. Returns the table."""
+    return _upsert(topic_table(spark, table), read_parquet(spark, topic_entries, schemas.TOPIC_ENTRIES), topic_entries)
+
+
+def load_points(spark: SparkSession, vital_points: str, table: str) -> Store:
     """Upsert a log of time-series writes into a point table. Returns the table."""
     stored = points.current_points(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
     return _upsert(point_table(spark, table), _by_day(stored, from_record=False), vital_points)
 
 
-def upsert_readings(spark: SparkSession, archive: str, table: str) -> KeyedTable:
+def upsert_readings(spark: SparkSession, archive: str, table: str) -> Store:
     """Upsert the readings of records into a point table, touching only their days. Returns the table."""
     snapshots = records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS), units=True)
     return _upsert(point_table(spark, table), _by_day(points.reading_points(snapshots), from_record=True), archive)
 
 
-def load_wide_rows(spark: SparkSession, wide_rows: str, table: str) -> KeyedTable:
+def load_wide_rows(spark: SparkSession, wide_rows: str, table: str) -> Store:
     """Upsert stored wide rows into a wide vitals table. Returns the table."""
     return _upsert(wide_table(spark, table), read_parquet(spark, wide_rows, schemas.WIDE_ROWS), wide_rows)
 
 
-def upsert_wide_vitals(spark: SparkSession, archive: str, table: str) -> KeyedTable:
+def upsert_wide_vitals(spark: SparkSession, archive: str, table: str) -> Store:
     """Upsert the readings and scores of records into a wide vitals table. Returns the table."""
     scored = scoring.score(records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS)))
     return _upsert(wide_table(spark, table), wide.vitals_cells(scored), archive)
 
 
-def upsert_wide_alerts(spark: SparkSession, alert_events: str, table: str) -> KeyedTable:
+def upsert_wide_alerts(spark: SparkSession, alert_events: str, table: str) -> Store:
     """Silence raised alerts, and upsert the sent ones into a wide alert table. Returns the table."""
     with scratch_scope():
         sent = silencing.sent_alerts(read_parquet(spark, alert_events, schemas.ALERT_EVENTS))
@@ -90,7 +119,7 @@ def migrate_wide_keys(spark: SparkSession, wide_rows: str, output: str) -> DataF
     Rows with malformed keys go to ``quarantine``.
     """
     rows = read_parquet(spark, wide_rows, schemas.WIDE_ROWS)
-    migrated, quarantine = Feed(spark, f"{output}/migrated"), Feed(spark, f"{output}/quarantine")
+    migrated, quarantine = Snapshot(spark, f"{output}/migrated"), Snapshot(spark, f"{output}/quarantine")
     run = run_number(spark, output, [wide_rows])
     concurrently(
         spark,
@@ -103,22 +132,18 @@ def migrate_wide_keys(spark: SparkSession, wide_rows: str, output: str) -> DataF
 def apply_retention(spark: SparkSession, data_dir: str, output: str, as_of: datetime) -> DataFrame:
     """Write each store of ``RETENTION`` without what has expired, and count that per store and day.
 
-    The stores in ``data_dir`` are only read.
+    The stores in ``data_dir`` are only read. Each output is split by ``row_day`` and replaces the last.
     """
     run = run_number(spark, output, [table_path(data_dir, store) for store in RETENTION], as_of, RETENTION)
     tallies = {}
 
     def retain(store: str, rule: Retention) -> None:
-        rows = read_table(spark, data_dir, store)
-        expired = f"({rule.time} < {literal(as_of - timedelta(days=rule.days))}) IS TRUE"
-        if rule.cells:
-            cleared = {cell: f"IF(expired, NULL, {cell})" for cell in rule.cells}
-            remaining = derive(derive(rows, expired=expired), **cleared).select(rows.columns)
-        else:
-            remaining = rows.where(f"NOT ({expired})")
-        written = Feed(spark, f"{output}/{store}").publish(remaining, run)
-        labels = {"store": literal(store), "day": utc_date(rule.time)}
-        tallies[store] = stack(project(rows, **labels, expired=expired), project(written, **labels, written="true"))
+        rows = derive(read_table(spark, data_dir, store), row_day=utc_date(rule.time))
+        remaining = rule.apply(rows, as_of).hint("rebalance", "row_day")
+        written = Snapshot(spark, f"{output}/{store}", partition_by=["row_day"]).publish(remaining, run)
+        labels = {"store": literal(store), "day": "row_day"}
+        before = project(rows, **labels, expired=f"({rule.expired(as_of)}) IS TRUE")
+        tallies[store] = stack(before, project(written, **labels, written="true"))
 
     concurrently(spark, *(lambda entry=entry: retain(*entry) for entry in RETENTION.items()))
     counts = aggregate(
@@ -131,23 +156,53 @@ def apply_retention(spark: SparkSession, data_dir: str, output: str, as_of: date
     return project(counts, "store", f"coalesce(string(day), '{UNKNOWN}') AS row_day", "* EXCEPT (store, day)")
 
 
-def expire_topic(spark: SparkSession, topic: str, name: str, output: str, as_of: datetime) -> DataFrame:
-    """Write the entries of a topic that are still within the time to live for its ``name``. Returns them."""
-    if name not in TOPIC_RETENTION_DAYS:
-        raise ValueError(f"unknown topic {name}; known are {', '.join(TOPIC_RETENTION_DAYS)}")
-    oldest = as_of - timedelta(days=TOPIC_RETENTION_DAYS[name])
-    remaining = read_parquet(spark, topic, schemas.TOPIC).where(f"published_at >= {literal(oldest)}")
-    return Feed(spark, output).publish(remaining, run_number(spark, output, [topic], oldest))
+def expire_rows(table: Store, rule: Retention, as_of: datetime) -> Store:
+    """Take what has expired out of a table, rewriting only the days that hold any. Returns the table."""
+    holds_any = " OR ".join(f"{cell} IS NOT NULL" for cell in rule.cells) or "true"
+    table.rewrite(f"{rule.expired(as_of)} AND ({holds_any})", lambda rows: rule.apply(rows, as_of))
+    return table
+
+
+def expire_entries(table: Store, as_of: datetime) -> Store:
+    """Take the expired entries out of a topic table. Topics without a time to live keep theirs. Returns the table."""
+    expired = " OR ".join(
+        f"topic = '{topic}' AND {Retention(days, 'published_at').expired(as_of)}"
+        for topic, days in TOPIC_RETENTION_DAYS.items()
+    )
+    table.rewrite(expired, lambda rows: rows.where(f"({expired}) IS NOT TRUE"))
+    return table
+
+
+def expire_topics(spark: SparkSession, table: str, as_of: datetime) -> Store:
+    """Apply each topic's time to live to a topic table."""
+    return _reported(expire_entries(topic_table(spark, table), as_of))
+
+
+def expire_wide_vitals(spark: SparkSession, table: str, as_of: datetime) -> Store:
+    """Clear the values that are over 30 days old in a wide vitals table."""
+    return _reported(expire_rows(wide_table(spark, table), RETENTION["wide_rows"], as_of))
+
+
+def expire_wide_alerts(spark: SparkSession, table: str, as_of: datetime) -> Store:
+    """Remove the rows that are over 90 days old from a wide alert table."""
+    return _reported(expire_rows(wide_table(spark, table), WIDE_ALERT_RETENTION, as_of))
+
+
+def _reported(table: Store) -> Store:
+    for path in table.superseded():
+        _log.info("%s is no longer part of the table and can be deleted", path)
+    return table
 
 
 def _by_day(point_rows: DataFrame, *, from_record: bool) -> DataFrame:
-    """Sorting gathers a small day into one file and splits a large one, and lets patient filters skip files."""
-    dated = project(
+    return project(
         point_rows, *points.POINT_KEY, "unit", "value", from_record=str(from_record), point_date=utc_date("ts")
     )
-    return dated.orderBy("point_date", *points.POINT_KEY)
 
 
-def _upsert(table: KeyedTable, rows: DataFrame, source: str) -> KeyedTable:
-    table.upsert(rows, run_number(rows.sparkSession, table.changes.path, [source]))
+def _upsert(table: Store, rows: DataFrame, source: str) -> Store:
+    """A run that failed and was then overtaken by another can't keep its number, and takes a new one."""
+    run = run_number(table.spark, table.path, [source], cumulative=True)
+    while not table.upsert(rows, run) and (run, 0) not in table.versions():
+        run = run_number(table.spark, table.path, [source], run, cumulative=True)
     return table

@@ -8,6 +8,7 @@ from pulseward.relational import project
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
 from pulseward.streaming.collector import CollectorCounters, CollectorStream
+from pulseward.vocabulary import HEART_RATE
 
 
 def frame_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,17 @@ def dead_letter_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.replay_dead_letters(spark, table_path(data_dir, "dead_letters"), new_path(spark, "replay"))
 
 
+def dead_letter_loop_job(spark: SparkSession, data_dir: str, heart_rate_limit: float = 100.0) -> DataFrame:
+    """Collect under too low a limit for the heart rate, replay under the right one, and give each letter's fate."""
+    job = CollectorStream(spark, new_path(spark, "collector"), {HEART_RATE.loinc_code: (0.0, heart_rate_limit)})
+    job.catch_up(stream_table(spark, data_dir, "device_frames")).awaitTermination()
+    return project(
+        collector.replay_collector(spark, job.output),
+        "entry_id AS frame_id", "msg_key", "first_reason", "outcome", "dlq_reason IS NULL AS recovered", "retry_count",
+        "event_ts", "observation_count", "message_id",
+    )
+
+
 def dead_letter_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 most recently parked messages, oldest first."""
     return history.newest_dead_letters(read_table(spark, data_dir, "dead_letters"))

@@ -147,6 +147,16 @@ SELECT letter_id, CASE WHEN verdict = 'ok' THEN j.patient_id ELSE l.patient_id E
     CAST(coalesce(l.retry_count, 0) AS BIGINT) + CASE WHEN recovered THEN 0 ELSE 1 END AS retry_count
 FROM dead_letters l JOIN ({_judged(_LETTERS)}) j ON frame_id = letter_id"""
 
+DEAD_LETTER_LOOP_JOB = f"""
+SELECT frame_id, coalesce(patient_id, 'unknown') AS msg_key, coalesce(dlq_reason, 'validation_failed') AS first_reason,
+    outcome, dlq_reason IS NULL AS recovered, CAST(NOT recovered AS BIGINT) AS retry_count,
+    CASE WHEN verdict = 'ok' THEN event_ts END AS event_ts,
+    CASE WHEN verdict = 'ok' THEN CAST(len(items) AS INTEGER) END AS observation_count,
+    CASE WHEN verdict = 'ok' THEN message_id END AS message_id
+FROM ({JUDGED_FRAMES})
+WHERE dlq_reason IS NOT NULL
+    OR frame_id IN (SELECT frame_id FROM ({_observations(_FRAMES)}) WHERE loinc_code = '8867-4' AND value > 100)"""
+
 DEAD_LETTER_BUFFER = """
 SELECT *, CAST(row_number() OVER (ORDER BY failed_at, letter_id) AS INTEGER) AS buffer_no
 FROM (SELECT * FROM dead_letters ORDER BY failed_at DESC, letter_id DESC LIMIT 1000)"""

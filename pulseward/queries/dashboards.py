@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.functions.times import Period
-from pulseward.operators import boards, history, points
+from pulseward.operators import boards, history, patient_pages, points
+from pulseward.plans import exports
 from pulseward.queries import REPORT_TIME
+from pulseward.relational import project
 from pulseward.sources.scratch import new_path
-from pulseward.sources.tables import read_table, stream_table
+from pulseward.sources.tables import read_table, stream_table, table_path
 from pulseward.streaming.boards import LiveBoard
-from pulseward.vocabulary import HEART_RATE, SPO2
+from pulseward.vocabulary import HEART_RATE, RISK_LEVELS, SPO2
 
 
 def _stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,6 +35,12 @@ def mews_history(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TI
     return history.score_history(read_table(spark, data_dir, "mews_points"), Period.before(as_of, hours=24))
 
 
+def patient_page(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The pages of vitals, scores and alerts that answer each request about a patient."""
+    tables = (read_table(spark, data_dir, name) for name in ("patient_requests", *patient_pages.SOURCES))
+    return patient_pages.answer(*tables, Period.before(as_of, hours=24))
+
+
 def current_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Each registered patient's vitals of the last ten seconds."""
     patients, writes = read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "vital_points")
@@ -50,10 +58,13 @@ def risk_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TI
     return boards.level_counts(boards.compact_board(writes, Period.before(as_of, hours=2)))
 
 
-def ward_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Each patient scored within the last two hours, with bed, score and latest vitals."""
+def ward_overview(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, ward_id: str | None = None
+) -> DataFrame:
+    """Each patient scored within the last two hours, in all wards or one, with bed, score and latest vitals."""
     patients = read_table(spark, data_dir, "patients")
-    return boards.ward_overview(*_stores(spark, data_dir), patients, Period.before(as_of, hours=2))
+    overview = boards.ward_overview(*_stores(spark, data_dir), patients, Period.before(as_of, hours=2))
+    return overview if ward_id is None else overview.where(overview.ward_id == ward_id)
 
 
 def ward_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -66,6 +77,24 @@ def bigscreen_overview(spark: SparkSession, data_dir: str, as_of: datetime = REP
     return boards.wall_display(*_stores(spark, data_dir), Period.before(as_of, hours=6))
 
 
+def ward_display_export(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, total_beds: int = 50, ward_id: str | None = None
+) -> DataFrame:
+    """Each ward's published wall display, with its total, occupied and free beds, as read back."""
+    inputs = (table_path(data_dir, name) for name in ("vital_points", "mews_points", "patients"))
+    written = exports.export_ward_displays(spark, *inputs, new_path(spark, "ward-displays"), as_of, total_beds, ward_id)
+    return project(
+        written.select("document.*", "msg_value"),
+        ward_id="wardId",
+        total_beds="totalBeds",
+        occupied_beds="occupiedBeds",
+        free_beds="greatest(totalBeds - occupiedBeds, 0)",
+        **{level.lower(): f"summary['{level}']" for level in RISK_LEVELS},
+        patient_scores="array_join(transform(patients, card -> concat(card.patientId, '=', card.mewsScore)), ',')",
+        document="msg_value",
+    )
+
+
 def live_board_stream(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The live board after streaming both stores."""
     job = LiveBoard(spark, new_path(spark, "live-board"), as_of)

@@ -1,6 +1,6 @@
 """The expected results of the dashboard queries, in DuckDB SQL."""
 
-from pulseward.queries.common_sql import PARAMETERS, POINTS, SCORES, each_vital, utc, within
+from pulseward.queries.common_sql import NOW, PARAMETERS, POINTS, SCORES, each_vital, utc, within
 
 _LATEST_VALUES = each_vital("arg_max(value, ts) FILTER (parameter = '{parameter}') AS {column}")
 
@@ -39,6 +39,38 @@ SELECT patient_id, ts, CAST(row_number() OVER (page ORDER BY ts DESC) AS INTEGER
     coalesce(temp_score, 0) AS temp_score, count(*) OVER page AS total_entries
 FROM ({SCORES}) WHERE {within("24 hours")} WINDOW page AS (PARTITION BY patient_id) QUALIFY recency <= 1000"""
 
+_ASKED_FOR = f"""
+JOIN patient_requests r USING (patient_id)
+WHERE ts >= coalesce(start_ts, {NOW} - INTERVAL '24 hours') AND ts < coalesce(end_ts, {NOW})"""
+
+PATIENT_PAGE = f"""
+WITH entries AS (
+    SELECT request_id, 'vitals' AS section, epoch_us(ts) AS place, ts,
+        {each_vital("max(value) FILTER (parameter = '{parameter}') AS {column}")}
+    FROM ({POINTS}) JOIN ({PARAMETERS}) USING (parameter) {_ASKED_FOR}
+        AND (coalesce(len(parameters), 0) = 0 OR list_contains(parameters, parameter))
+    GROUP BY request_id, ts
+    UNION ALL BY NAME
+    SELECT request_id, 'mews' AS section, -epoch_us(ts) AS place, ts, total_score, risk_level,
+        coalesce(hr_score, 0) AS hr_score, coalesce(sbp_score, 0) AS sbp_score, coalesce(rr_score, 0) AS rr_score,
+        coalesce(temp_score, 0) AS temp_score
+    FROM ({SCORES}) {_ASKED_FOR}
+    UNION ALL BY NAME
+    SELECT DISTINCT request_id, 'alerts' AS section, -epoch_us(ts) AS place, ts, alert_id, alert_type, a.severity,
+        mews_score, description
+    FROM alert_events a {_ASKED_FOR} AND coalesce(r.severity, '') IN ('', a.severity)),
+pages AS (
+    SELECT request_id, section, patient_id, coalesce(page_size, usual) AS size,
+        CASE WHEN size <= largest THEN coalesce(total, 0) END AS total_entries
+    FROM patient_requests
+    CROSS JOIN (VALUES ('vitals', 1000, 10000), ('mews', 1000, 10000), ('alerts', 100, 1000)) s(section, usual, largest)
+    LEFT JOIN (SELECT request_id, section, count(*) AS total FROM entries GROUP BY ALL) USING (request_id, section))
+SELECT p.request_id, p.section, CAST(coalesce(number, 0) AS INTEGER) AS entry_no, patient_id, total_entries,
+    e.* EXCLUDE (request_id, section, place, number)
+FROM pages p LEFT JOIN (
+    SELECT *, row_number() OVER (PARTITION BY request_id, section ORDER BY place, alert_id) AS number FROM entries) e
+    ON e.request_id = p.request_id AND e.section = p.section AND number <= size * sign(total_entries)"""
+
 CURRENT_SNAPSHOT = f"""
 SELECT patient_id, count(ts) > 0 AS devices_online, max(ts) AS last_ts, {_LATEST_VALUES}
 FROM patients LEFT JOIN (SELECT * FROM ({POINTS}) WHERE {within("10 seconds")}) USING (patient_id)

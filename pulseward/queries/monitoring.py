@@ -1,11 +1,14 @@
 """Anomalies, risk levels, diagnostics and the alerts that records raise."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.functions.clinical import trend_name
 from pulseward.operators import alerts, diagnostics, fusion, records
 from pulseward.operators.timeline import Timeline
 from pulseward.plans import exports, monitoring
+from pulseward.queries import REPORT_TIME
 from pulseward.relational import project
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
@@ -78,7 +81,7 @@ def alert_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_parameter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records at which two vital signs move together in a dangerous way."""
-    return alerts.joint_movements(diagnostics.assess_fused(_timeline(spark, data_dir)))
+    return alerts.joint_movements(_timeline(spark, data_dir))
 
 
 def typed_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,21 @@ def typed_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(feed, "message_id", "alert_type", "cause", "patient_id", "event_ts", "severity")
 
 
+def alert_topic_job(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The documents of all five alert types, read back from the one topic that they are published to."""
+    inputs = (table_path(data_dir, name) for name in ("vital_records", "device_events", "device_types"))
+    return project(
+        exports.export_alert_topic(spark, *inputs, new_path(spark, "alert-topic"), as_of),
+        "source_id", "document.type AS alert_type", "cause", "msg_key", "published_at AS ts", "document.severity",
+        trigger_param="document.trigger.primary.parameter",
+        trigger_value="document.trigger.primary.value",
+        trace_id="document.traceId",
+        mews_score="document.mewsScore",
+        alert_id="document.alertId",
+        description="document.description",
+    )
+
+
 def monitoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the record topic through monitoring, and give its decision on each message."""
     return MonitoringStream(spark, new_path(spark, "monitoring")).drain(stream_table(spark, data_dir, "record_topic"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators import metrics, records
-from pulseward.plans import exports
+from pulseward.plans import audit, exports
 from pulseward.relational import project
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
@@ -77,3 +77,8 @@ def latency_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured time that each trace spends in every stage of the running jobs."""
     return tracing.run_traced(spark, stream_table(spark, data_dir, "device_frames"), new_path(spark, "tracing"))
+
+
+def trace_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trace id in the topics: its records, diagnostics and alerts, what is missing, and its delay."""
+    return audit.audit_traces(spark, table_path(data_dir, "topic_entries"), new_path(spark, "trace-audit"))

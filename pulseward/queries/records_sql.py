@@ -93,3 +93,17 @@ FROM unnest(['1', '2', '5', '10', '20', '50', '100', '200', '500', '+Inf']) AS b
 LEFT JOIN (SELECT processing.latency_ms AS latency FROM ({_DISTINCT_RECORDS}) WHERE isfinite(latency))
     ON latency <= CAST(upper_ms AS DOUBLE)
 GROUP BY upper_ms"""
+
+TRACE_AUDIT_JOB = """
+SELECT doc ->> 'traceId' AS trace_id, count(*) FILTER (step = 1) AS records, count(*) FILTER (step = 2) AS diagnostics,
+    count(*) FILTER (step = 3) AS alerts, min(published_at) FILTER (step = 1) AS record_ts,
+    min(published_at) FILTER (step = 2) AS diagnostic_ts, min(published_at) FILTER (step = 3) AS alert_ts,
+    CASE WHEN records = 0 THEN 'no_record' WHEN diagnostics = 0 THEN 'no_diagnostic' ELSE 'complete' END AS chain_state,
+    CAST(floor((epoch_us(diagnostic_ts) - epoch_us(record_ts)) / 1000) AS BIGINT) AS delay_ms,
+    delay_ms >= 160 AS over_budget
+FROM (
+    SELECT published_at, TRY_CAST(msg_value AS JSON) AS doc,
+        list_position(['standardized.vitals', 'ai.diagnostic.input', 'ai.alerts'], topic) AS step
+    FROM topic_entries)
+WHERE step > 0 AND json_type(doc, '$.traceId') = 'VARCHAR' AND (doc ->> 'traceId') <> ''
+GROUP BY 1"""

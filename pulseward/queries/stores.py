@@ -1,19 +1,24 @@
 """Filling, scanning and maintaining the time-series and wide tables."""
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
+from pulseward.functions.times import utc_date
 from pulseward.operators import wide
 from pulseward.operators.points import SERIES
 from pulseward.plans import exports, stores
 from pulseward.queries import REPORT_TIME
 from pulseward.relational import aggregate, project
-from pulseward.sources.scratch import new_path
+from pulseward.sources.scratch import materialize, new_path
 from pulseward.sources.tables import read_table, table_path
+from pulseward.vocabulary import UNKNOWN
 
 RETENTION_TIME = datetime(2026, 4, 18, tzinfo=UTC)
+SECOND_TOPIC_EXPIRY = datetime(2026, 4, 11, 12, tzinfo=UTC)
+SECOND_ALERT_EXPIRY = datetime(2026, 7, 8, 12, tzinfo=UTC)
 
 
 def vital_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +88,70 @@ def wide_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_job(spark: SparkSession, data_dir: str, as_of: datetime = RETENTION_TIME) -> DataFrame:
     """Apply each store's time to live, and count per day what expired."""
     return stores.apply_retention(spark, data_dir, new_path(spark, "retained"), as_of)
+
+
+def topic_retention(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, then: datetime = SECOND_TOPIC_EXPIRY
+) -> DataFrame:
+    """Store all topics, expire that store at two times, and count per topic and day what went and what remains."""
+    table = stores.load_topics(spark, table_path(data_dir, "topic_entries"), new_path(spark, "topics"))
+
+    def census() -> DataFrame:
+        return aggregate(
+            table.read(),
+            ["topic", f"{utc_date('published_at')} AS entry_date"],
+            held="count(*)",
+            bytes="sum(octet_length(msg_value))",
+            oldest_kept_ts="min(published_at)",
+        )
+
+    report = _expire_twice(
+        census, ["topic", "entry_date"], lambda time: stores.expire_entries(table, time), as_of, then
+    )
+    return project(
+        report,
+        "topic", "entry_date", "before AS entries_before", "expired_first", "expired_second", "after AS entries_after",
+        "coalesce(bytes, 0) AS bytes_after", "oldest_kept_ts",
+    )
+
+
+def wide_alerts_retention(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, then: datetime = SECOND_ALERT_EXPIRY
+) -> DataFrame:
+    """Write the wide alert table, expire it at two times, and count per patient what went and what remains."""
+    table = stores.upsert_wide_alerts(spark, table_path(data_dir, "alert_events"), new_path(spark, "wide-alerts"))
+
+    def census() -> DataFrame:
+        patient = f"coalesce(patient_id, '{UNKNOWN}') AS patient_id"
+        oldest = "min_by(struct(row_key, a_type), row_ts)"
+        return aggregate(wide.with_key_parts(table.read()), [patient], held="count(*)", oldest=oldest)
+
+    def expire(time: datetime) -> None:
+        stores.expire_rows(table, stores.WIDE_ALERT_RETENTION, time)
+
+    return project(
+        _expire_twice(census, ["patient_id"], expire, as_of, then),
+        "patient_id", "before AS rows_before", "expired_first", "expired_second", "after AS rows_after",
+        "oldest.row_key AS oldest_row_key", "oldest.a_type AS oldest_type",
+    )
+
+
+def _expire_twice(
+    census: Callable[[], DataFrame],
+    keys: Sequence[str],
+    expire: Callable[[datetime], object],
+    first: datetime,
+    second: datetime,
+) -> DataFrame:
+    """Compare the rows ``held`` by a table before, between and after two runs. Keeps the last census's columns."""
+    before = materialize(project(census(), *keys, before="held"), "census")
+    expire(first)
+    midway = materialize(project(census(), *keys, midway="held"), "census")
+    expire(second)
+    return project(
+        before.join(midway, list(keys), "left").join(census(), list(keys), "left"),
+        "*",
+        after="coalesce(held, 0)",
+        expired_first="before - coalesce(midway, 0)",
+        expired_second="coalesce(midway, 0) - after",
+    )

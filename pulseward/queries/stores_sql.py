@@ -25,11 +25,14 @@ _OTHER_CELLS = """m_total_score m_risk_level m_heart_rate m_sys_bp m_resp_rate m
 _ALERT_CELLS = """a_type a_severity a_mews_score a_risk_level a_description a_suggested_action a_timestamp
                   a_trace_id a_trigger_param a_trigger_value a_vital_snapshot""".split()
 
-_DECODED = rf"""
-SELECT *, regexp_extract(row_key, '(?s)^(.*)_', 1) AS patient_id,
-    9223372036854775807 - TRY_CAST(regexp_extract(row_key, '_(\d{{19,20}})$', 1) AS HUGEINT) AS millis,
+_KEY_PARTS = r"""
+    regexp_extract(row_key, '(?s)^(.*)_', 1) AS patient_id,
+    9223372036854775807 - TRY_CAST(regexp_extract(row_key, '_(\d{19,20})$', 1) AS HUGEINT) AS millis,
     CASE WHEN millis BETWEEN 0 AND 253402300799999
-         THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(millis AS BIGINT)) END AS row_ts,
+         THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(millis AS BIGINT)) END AS row_ts"""
+
+_DECODED = rf"""
+SELECT *, {_KEY_PARTS},
     {each_vital(plain_decimal("v_{column}") + " AS {column}")},
     CASE WHEN regexp_full_match(m_total_score, '\d{{1,9}}') THEN TRY_CAST(m_total_score AS INTEGER) END AS total_score,
     m_risk_level AS risk_level
@@ -138,3 +141,31 @@ FROM (
     UNION ALL SELECT 'dead_letters', failed_at, 30 FROM dead_letters
     UNION ALL SELECT 'vital_records', published_at, 7 FROM vital_records)
 GROUP BY 1, 2"""
+
+TOPIC_RETENTION = f"""
+SELECT topic, CAST({utc("published_at")} AS DATE) AS entry_date, count(*) AS entries_before,
+    count(*) FILTER (fate = 1) AS expired_first, count(*) FILTER (fate = 2) AS expired_second,
+    count(*) FILTER (fate = 3) AS entries_after,
+    CAST(coalesce(sum(strlen(msg_value)) FILTER (fate = 3), 0) AS BIGINT) AS bytes_after,
+    min(published_at) FILTER (fate = 3) AS oldest_kept_ts
+FROM (
+    SELECT *, {utc("published_at")} + to_days(CASE
+            WHEN topic IN ('standardized.vitals', 'ai.diagnostic.input') THEN 7
+            WHEN topic IN ('device.status', 'validation.alert') THEN 3
+            WHEN topic IN ('ai.alerts', 'dead.letter.queue') THEN 30 END) AS kept_until,
+        CASE WHEN kept_until < TIMESTAMP '2026-04-10' THEN 1 WHEN kept_until < TIMESTAMP '2026-04-11 12:00' THEN 2
+            ELSE 3 END AS fate
+    FROM topic_entries)
+GROUP BY 1, 2"""
+
+WIDE_ALERTS_RETENTION = f"""
+SELECT CASE WHEN row_ts IS NULL THEN 'unknown' ELSE patient_id END AS patient_id, count(*) AS rows_before,
+    count(*) FILTER (fate = 1) AS expired_first, count(*) FILTER (fate = 2) AS expired_second,
+    count(*) FILTER (fate = 3) AS rows_after, arg_min(row_key, row_ts) FILTER (fate = 3) AS oldest_row_key,
+    arg_min(a_type, row_ts) FILTER (fate = 3) AS oldest_type
+FROM (
+    SELECT *, {_KEY_PARTS},
+        CASE WHEN {utc("row_ts")} < TIMESTAMP '2026-01-10' THEN 1
+             WHEN {utc("row_ts")} < TIMESTAMP '2026-04-09 12:00' THEN 2 ELSE 3 END AS fate
+    FROM ({WIDE_ALERTS_UPSERT}))
+GROUP BY 1"""

@@ -35,6 +35,8 @@ RECORD_COLUMNS = (
 
 TOPIC = "entry_id bigint, msg_key string, msg_value string, published_at timestamp"
 
+TOPIC_ENTRIES = "entry_id bigint, topic string, msg_key string, msg_value string, published_at timestamp"
+
 VITAL_POINTS = """
     write_id bigint, patient_id string, parameter string, unit string, value double, ts timestamp"""
 
@@ -62,6 +64,10 @@ PATIENTS = "patient_id string, ward_id string, bed_id string, mrn string"
 
 DEVICE_TYPES = "device_type string, period_ms int"
 
+PATIENT_REQUESTS = """
+    request_id bigint, patient_id string, start_ts timestamp, end_ts timestamp, parameters array<string>,
+    severity string, page_size int"""
+
 TABLES = {
     "tcp_chunks": TCP_CHUNKS,
     "device_frames": DEVICE_FRAMES,
@@ -75,13 +81,15 @@ TABLES = {
     "alert_events": ALERT_EVENTS,
     "patients": PATIENTS,
     "device_types": DEVICE_TYPES,
+    "topic_entries": TOPIC_ENTRIES,
+    "patient_requests": PATIENT_REQUESTS,
 }
 
 # The documents, as lists of their properties. Those whose JSON type decides a verdict are read as
 # variants. The login secret is never read.
 MESSAGE_HEADER = """
     type string, deviceId string, deviceType string, deviceModel string, patientId string,
-    timestamp string, sequence variant, reason string"""
+    timestamp string, reason string"""
 
 MESSAGE_OBSERVATIONS = """
     observations array<struct<code string, name string, value variant, unit string,
@@ -121,3 +129,8 @@ ALERT_DOCUMENT = """
                                   deviationPercent double>>>,
     description string, suggestedAction string, vitalSnapshot map<string, double>,
     windowStart string, windowEnd string"""
+
+WARD_DOCUMENT = """
+    wardId string, timestamp string, totalBeds int, occupiedBeds bigint, summary map<string, bigint>,
+    patients array<struct<patientId string, bedId string, riskLevel string, mewsScore int,
+                          vitals map<string, double>, mewsTrend array<struct<t string, s int>>>>"""

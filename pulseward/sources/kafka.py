@@ -8,9 +8,12 @@ from pulseward.relational import project
 _MAX_PARTITIONS = 65_536
 
 
-def subscribe(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """A topic as a stream of entries (``schemas.TOPIC``)."""
+def subscribe(
+    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", entries_per_batch: int = 5_000_000
+) -> DataFrame:
+    """A topic as a stream of entries (``schemas.TOPIC``). A backlog is worked off in batches of bounded size."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    options["maxOffsetsPerTrigger"] = str(entries_per_batch)
     return as_entries(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -1,17 +1,16 @@
 """Job outputs that can be written again after a failure without repeating or losing a row.
 
-An output is a folder with one ``batch=<n>`` partition for each micro-batch or job run. A batch is
-written under a hidden name and renamed when it is complete, and a batch that exists is never
-written again. As with Spark's own streaming checkpoints, the storage must rename atomically and
-each output has one writer.
+An output is a folder with one subfolder for each micro-batch or job run. That is written under a
+hidden name and renamed when it is complete, and one that exists is never written again. As with
+Spark's own streaming checkpoints, the storage must rename atomically and each output has one writer.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseward.functions.sql import last_known
@@ -23,41 +22,59 @@ BATCH = "batch"
 _log = logging.getLogger(__name__)
 
 
+@contextmanager
+def draft_for(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder beside ``path`` that takes its name after the block, or is deleted if that fails."""
+    draft = Folder(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    try:
+        yield draft.path
+        draft.rename(Folder(spark, path))
+    except Exception:
+        draft.discard()
+        raise
+    _log.info("wrote %s", path)
+
+
 class Feed:
-    """An append-only output."""
+    """An append-only output, with one ``batch=<n>`` partition for each write."""
+
+    _prefix = f"{BATCH}="
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        schema: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self._file_format = file_format
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(schema) if schema else None
         self._written_here: list[int] = []
 
-    def batch_path(self, batch: int) -> str:
+    def batch_path(self, batch: int | str) -> str:
         """The folder of one batch."""
-        return f"{self.path}/{BATCH}={batch}"
+        return f"{self.path}/{self._prefix}{batch}"
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        prefix = f"{BATCH}="
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        parts = (name.partition(self._prefix) for name in Folder(self.spark, self.path).names())
+        return sorted(int(number) for before, _, number in parts if not before and number.isdigit())
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Add ``rows`` as a batch. Returns false, and does nothing, if the batch is already there."""
         self._schema = rows.schema
-        target = Folder(self.spark, self.batch_path(batch))
-        if target.exists():
-            _log.info("%s is already complete", target.path)
+        target = self.batch_path(batch)
+        if Folder(self.spark, target).exists():
+            _log.info("%s is already complete", target)
             return False
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        rows.write.format(self._file_format).partitionBy(self.partition_by).save(draft)
-        Folder(self.spark, draft).rename(target)
+        with draft_for(self.spark, target) as draft:
+            rows.write.format(self._file_format).partitionBy(self.partition_by).save(draft)
         self._written_here.append(batch)
-        _log.info("wrote %s", target.path)
         return True
 
     def discard_before(self, batch: int) -> None:
@@ -86,6 +103,21 @@ class Feed:
         return self.read_batch(batch)
 
 
+class Snapshot(Feed):
+    """An output that each run of a job replaces: only the ``run-<n>`` folder with the greatest number counts.
+
+    The runs are not partitions, so no reader of the output's folder adds them up by accident. Earlier
+    runs are left for their owner to delete.
+    """
+
+    _prefix = "run-"
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the last of the given runs, or of all."""
+        runs = self.batches() if batches is None else batches
+        return self.spark.read.load(self.batch_path(max(runs, default=0)), self._file_format, self._schema)
+
+
 def last_write(column: str) -> str:
     """Merge rule: the last batch that wrote the key gives the whole row."""
     return f"max_by({column}, {BATCH})"
@@ -96,6 +128,12 @@ def last_cell(column: str) -> str:
     return last_known(column, BATCH)
 
 
+def merge_writes(writes: DataFrame, keys: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+    """Reduce writes to one row per key, with the aggregate that ``rule`` gives for each column."""
+    columns = [name for name in writes.columns if name != BATCH]
+    return aggregate(writes, keys, **{name: rule(name) for name in columns if name not in keys}).selectExpr(columns)
+
+
 class KeyedTable:
     """An output with one row per key, changed by upserts.
 
@@ -103,6 +141,7 @@ class KeyedTable:
     Reading combines the writes of a key with the aggregate that ``merge`` gives for each column.
     With ``merge_every``, every n-th batch holds the whole table, which bounds what a reader opens and
     what a running job keeps; that suits state, whose size follows the number of patients or devices.
+    Tables that grow with time are a ``Store`` instead.
     """
 
     def __init__(
@@ -113,9 +152,8 @@ class KeyedTable:
         *,
         merge: Callable[[str], str] = last_write,
         merge_every: int | None = None,
-        partition_by: Sequence[str] = (),
     ):
-        self.changes = Feed(spark, path, partition_by=partition_by)
+        self.changes = Feed(spark, path)
         self.keys = list(keys)
         self._merge_rule = merge
         self._merge_every = merge_every
@@ -139,9 +177,7 @@ class KeyedTable:
 
     def combine(self, writes: DataFrame) -> DataFrame:
         """Reduce writes to one row per key by the table's merge rule."""
-        columns = [name for name in writes.columns if name != BATCH]
-        merged = {name: self._merge_rule(name) for name in columns if name not in self.keys}
-        return aggregate(writes, self.keys, **merged).selectExpr(columns)
+        return merge_writes(writes, self.keys, self._merge_rule)
 
     def _last_whole(self, batch: int) -> int:
         """The last batch up to ``batch`` that holds the whole table."""
@@ -149,15 +185,7 @@ class KeyedTable:
 
     def _merged(self, batches: Sequence[int]) -> DataFrame:
         writes = self.changes.read(batches)
-        if len(batches) == 1:
-            return writes.drop(BATCH)
-        if not self.changes.partition_by:
-            return self.combine(writes)
-        # A key stays in one partition, so the partitions that no later batch touched need no shuffle.
-        partition = f"to_json(struct({', '.join(self.changes.partition_by)}))"
-        later = writes.where(f"{BATCH} > {batches[0]}").selectExpr(partition).distinct().collect()
-        touched = F.expr(partition).isin([row[0] for row in later])
-        return stack(writes.where(~touched).drop(BATCH), self.combine(writes.where(touched)))
+        return writes.drop(BATCH) if len(batches) == 1 else self.combine(writes)
 
 
 def state_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:

@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,20 +18,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables. A session on one machine that names none gets one until Python exits."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pulseward-"))
+    made = tempfile.mkdtemp(prefix="pulseward-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used."""
-    path = f"{_shared_root(spark).rstrip('/')}/pulseward/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark).rstrip('/')}/pulseward/{purpose}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(Folder(spark, path))
@@ -45,7 +50,11 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store rows that were costly to compute and will be read again, unless the input is small."""
+    """Store rows that were costly to compute and will be read again, unless the input is small.
+
+    The shared folder is required either way, so that a job doesn't start to fail when its input grows.
+    """
+    shared_root(rows.sparkSession)
     return rows if is_small(rows) else materialize(rows, purpose)
 
 

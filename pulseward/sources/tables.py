@@ -1,9 +1,12 @@
 """Reading the stored tables, as a whole or as a stream, with their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pulseward import schemas
+from pulseward.sources.folders import Folder
+from pulseward.sources.outputs import Snapshot
 
 SMALL_INPUT_SETTING = "spark.pulseward.smallInputBytes"
 _SMALL_INPUT_BYTES = 8 * 1024 * 1024
@@ -15,8 +18,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns of a Parquet file, folder or path pattern."""
-    return spark.read.schema(schema).parquet(path).selectExpr(StructType.fromDDL(schema).names)
+    """Read the declared columns of a Parquet file, folder or path pattern, or of a job's last run.
+
+    Input that lacks one of the columns is refused, where Spark would read it as nulls.
+    """
+    snapshot = Snapshot(spark, path)
+    if runs := snapshot.batches():
+        path = snapshot.batch_path(runs[-1])
+    names = StructType.fromDDL(schema).names
+    try:
+        present = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        # An output without rows may have no file to tell its columns.
+        holds_nothing = all("=" in name or name[0] in "._" for name in Folder(spark, path).names())
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not holds_nothing:
+            raise
+        present = names
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path).selectExpr(names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

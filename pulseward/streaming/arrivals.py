@@ -1,0 +1,44 @@
+"""What streams must check about arriving rows: that they are new, and that they come in order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from pulseward.operators.records import ARRIVAL_ORDER
+from pulseward.relational import aggregate, attach, derive, stack
+from pulseward.sources.scratch import reusable
+
+
+def with_delivery_counts(rows: DataFrame, records: DataFrame, remember: str | None) -> DataFrame:
+    """Add to ``rows``, which stem from the stream ``records``, a row with each message's ``deliveries`` so far.
+
+    Unlike dropping duplicates, counting combines copies before its shuffle and moves only ids. It needs
+    the update mode. ``remember`` bounds the counts by arrival time, which no device's clock affects, and
+    the rows themselves pass no watermark: one that is too old to be counted is taken as new.
+    """
+    watched = records.withWatermark("published_at", remember) if remember else records
+    return stack(rows, aggregate(watched, ARRIVAL_ORDER, deliveries="count(*)"))
+
+
+def not_delivered_before(counted: DataFrame) -> DataFrame:
+    """Of a batch from :func:`with_delivery_counts`, the rows whose deliveries are all in that batch."""
+    messages = aggregate(counted, ["message_id"], earlier="max(deliveries) - count_if(deliveries IS NULL)")
+    repeats = reusable(messages.where("earlier > 0"), "repeats")
+    return counted.where("deliveries IS NULL").drop("deliveries").join(repeats, "message_id", "left_anti")
+
+
+def split_by_order(
+    rows: DataFrame, state: DataFrame | None, keys: Sequence[str], position: str, reached: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that continue their key, and those whose ``position`` lies before what its state has ``reached``.
+
+    The latter can't take effect in order any more, so the caller sets them aside where they can be seen.
+    """
+    if state is not None:
+        starts = aggregate(rows, keys, _start=f"min({position})")
+        behind = attach(starts, derive(state, _reached=reached), keys).where("_start < _reached")
+        if not behind.isEmpty():
+            judged = attach(rows, behind.select(*keys, "_reached"), keys)
+            late = f"({position} < _reached) IS TRUE"
+            return judged.where(f"NOT {late}").drop("_reached"), judged.where(late).drop("_reached")
+    return rows, rows.limit(0)

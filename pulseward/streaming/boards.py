@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.functions.sql import literal
-from pulseward.functions.times import Period
+from pulseward.functions.times import Period, utc_date
 from pulseward.operators import boards, points
 from pulseward.plans.runs import Action
 from pulseward.relational import derive, newest_per_key, stack
-from pulseward.sources.outputs import Feed, KeyedTable
+from pulseward.sources.outputs import Feed
+from pulseward.sources.stores import Store
 from pulseward.streaming.job import ClockedJob, StreamJob
 from pulseward.streaming.journal import Journal
 
@@ -58,20 +59,20 @@ class PointsWithScore(StreamJob):
     none here: a late score rewrites the patient's points from its own time on.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = 4):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/points", points.POINT_KEY)
-        self._journal = Journal(spark, f"{output}/state/writes", "patient_id", "is_score", ["write_id"])
+        self.table = Store(spark, f"{output}/points", points.POINT_KEY, utc_date("ts"), sort=True)
+        self._journal = Journal(spark, f"{output}/state/writes", "patient_id", "is_score", ["write_id"], buckets)
 
     def prepare(self, vital_points: DataFrame, mews_points: DataFrame) -> DataFrame:
         return derive(points.interleave(vital_points, mews_points), is_score="parameter IS NULL")
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        writes = self._journal.add(rows, batch)
-        affected = self._journal.context(writes, batch).where("is_score OR NOT lead_in")
+        writes = self.store(rows)
+        affected = self._journal.context(writes, batch).rows.where("is_score OR NOT lead_in")
         return [
             lambda: self.table.upsert(points.with_score_in_force(affected), batch),
-            *self._journal.index_writes(writes, batch),
+            *self._journal.writes(writes, batch),
         ]
 
     def result(self) -> DataFrame:

@@ -8,17 +8,28 @@ from pulseward.plans.runs import Action
 from pulseward.relational import project
 from pulseward.sources.outputs import state_table
 from pulseward.streaming.job import AggregateJob, StreamJob
+from pulseward.vocabulary import Limits
 
 
 class CollectorStream(StreamJob):
     """Standardizes each message, and routes it to the record topic or the dead letters."""
 
-    def __init__(self, spark: SparkSession, output: str, *, timed: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        limits: Limits | None = None,
+        *,
+        redact_secrets: bool = False,
+        timed: bool = False,
+    ):
         super().__init__(spark, output, timed=timed)
         self.outputs = CollectorOutputs(spark, output)
+        self._limits, self._redact_secrets = limits, redact_secrets
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        return [lambda: self.outputs.write(messages.route(rows, ["frame_id"]), ("frame_id",), batch)]
+        routed = messages.route(rows, ["frame_id"], self._limits)
+        return [lambda: self.outputs.write(routed, ("frame_id",), batch, redact_secrets=self._redact_secrets)]
 
     def result(self) -> DataFrame:
         return project(

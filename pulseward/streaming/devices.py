@@ -9,37 +9,38 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.operators import devices, documents
+from pulseward.operators import alerts, devices, documents
 from pulseward.operators.messages import MESSAGE_TYPES
 from pulseward.operators.timeline import Timeline, latest
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
 from pulseward.sources.outputs import Feed, state_table
+from pulseward.sources.stores import Store
 from pulseward.streaming.job import ClockedJob, StreamJob
 from pulseward.streaming.journal import Journal
 from pulseward.vocabulary import UNKNOWN
 
 
-def _event_journal(spark: SparkSession, output: str) -> Journal:
-    return Journal(spark, f"{output}/state/events", "device_id", "event_kind", ["event_id"])
+def _event_journal(spark: SparkSession, output: str, buckets: int) -> Journal:
+    return Journal(spark, f"{output}/state/events", "device_id", "event_kind", ["event_id"], buckets)
 
 
 class DeviceStatus(StreamJob):
     """Keeps each device's status since its latest login: online or not, last data and message count."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = 8):
         super().__init__(spark, output)
         self.table = state_table(spark, f"{output}/status", ["device_id"])
-        self._journal = _event_journal(spark, output)
+        self._journal = _event_journal(spark, output, buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return devices.usable(events).drop("device_type")
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events = self._journal.add(rows, batch)
+        events = self.store(rows)
         return [
-            lambda: self.table.upsert(self._statuses(self._journal.context(events, batch), batch), batch),
-            *self._journal.index_writes(events, batch),
+            lambda: self.table.upsert(self._statuses(self._journal.context(events, batch).rows, batch), batch),
+            *self._journal.writes(events, batch),
         ]
 
     def result(self) -> DataFrame:
@@ -74,49 +75,60 @@ class _SilenceWatch(ClockedJob):
     """Reports silences under the event that they follow, and withdraws those that a late event fills.
 
     Every batch looks at the tail of every device, which is what notices one that never sends again.
-    Only changes are written: to the ``alerts`` topic, keyed by patient, and from there into ``table``.
+    Only changes are written: to the ``alerts`` topic, keyed by patient, and into ``table``. A batch
+    compares with each device's latest silence, and only for late events with the table's older ones.
     """
 
     interval = f"{devices.CHECK_SECONDS} seconds"
     kinds = MESSAGE_TYPES
 
-    def __init__(self, spark: SparkSession, output: str, as_of: datetime | None = None):
+    def __init__(self, spark: SparkSession, output: str, as_of: datetime | None = None, buckets: int = 8):
         super().__init__(spark, output, as_of)
         self.alerts = Feed(spark, f"{output}/alerts")
-        self.table = state_table(spark, f"{output}/silences", ["event_id"])
-        self._journal = _event_journal(spark, output)
+        self._journal = _event_journal(spark, output, buckets)
+        self.table = Store(spark, f"{output}/silences", ["event_id"], self._journal.partition, sort=True)
+        self._findings = Feed(spark, f"{output}/state/findings")
 
     @abstractmethod
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
         """The silences among ``events``, with the ``device_id``, ``ts`` and ``event_id`` of their start."""
 
+    @abstractmethod
+    def entries(self, changes: DataFrame) -> DataFrame:
+        """The topic entries that announce or withdraw silences."""
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return devices.usable(events, self.kinds)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events = self._journal.add(rows, batch)
-        return [lambda: self._report(events, batch), *self._journal.index_writes(events, batch)]
+        events = self.store(rows)
+        self._findings.discard_before(batch - 1)
+        # Findings depend on the clock, so they are fixed first, and a repeated batch publishes the same.
+        changes = self._findings.publish(self._find(events, batch), batch).where("is_change").drop("is_change")
+        entries = derive(self.entries(changes), entry_id=f"xxhash64(event_id, {batch})")
+        return [
+            lambda: self.alerts.write(entries, batch),
+            lambda: self.table.upsert(changes, batch),
+            *self._journal.writes(events, batch),
+        ]
 
-    def _report(self, events: DataFrame, batch: int) -> None:
+    def _find(self, events: DataFrame, batch: int) -> DataFrame:
+        """The changed silences and each device's latest, from its last lead-in event on; before that are gaps."""
         context = self._journal.context(events, batch, every_key=True)
-        found = derive(self.silences(context, self.now()), withdrawn="false")
-        stored = self.table.before(batch)
-        changes = found if stored is None else self._changes(found, stored.where("NOT withdrawn"), context)
-        entries = documents.with_entry(
-            changes, key=f"coalesce(patient_id, '{UNKNOWN}')", ts="ts", identity=("event_id", str(batch))
-        )
-        self.table.upsert(self.alerts.publish(entries, batch).select(found.columns), batch)
-
-    def _changes(self, found: DataFrame, stored: DataFrame, context: DataFrame) -> DataFrame:
-        """Compare from each device's last lead-in event on; before it, the context has gaps."""
-        starts = aggregate(context.where("lead_in"), ["device_id"], since="max(struct(ts, event_id))")
+        starts = aggregate(context.rows.where("lead_in"), ["device_id"], since="max(struct(ts, event_id))")
+        found = derive(self.silences(context.rows, self.now()), withdrawn="false")
 
         def judged_again(silences: DataFrame) -> DataFrame:
             joined = silences.join(starts, "device_id", "left")
             return joined.where("(struct(ts, event_id) < since) IS NOT TRUE").select(found.columns)
 
-        now, before = self.store(judged_again(found), "silences"), judged_again(stored)
-        return stack(now.subtract(before), derive(before.join(now, "event_id", "left_anti"), withdrawn="true"))
+        changes = now = self.store(judged_again(found), "silences")
+        if batch:
+            older = self.table.read(context.partitions, before=batch).where("NOT withdrawn")
+            before = judged_again(stack(self._findings.read_batch(batch - 1).where("NOT is_change"), older)).distinct()
+            changes = stack(now.subtract(before), derive(before.join(now, "event_id", "left_anti"), withdrawn="true"))
+        newest = newest_per_key(now, ["device_id"], "struct(ts, event_id)")
+        return stack(derive(changes, is_change="true"), derive(newest, is_change="false"))
 
 
 class DeviceHealth(_SilenceWatch):
@@ -125,6 +137,9 @@ class DeviceHealth(_SilenceWatch):
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
         return devices.idle_warnings(events, now)
 
+    def entries(self, changes: DataFrame) -> DataFrame:
+        return documents.with_entry(changes, key=f"coalesce(patient_id, '{UNKNOWN}')", ts="ts", identity=("event_id",))
+
     def result(self) -> DataFrame:
         return project(
             self.table.read().where("NOT withdrawn"),
@@ -137,13 +152,18 @@ class SignalLoss(_SilenceWatch):
 
     kinds = ("vitals", "disconnect")
 
-    def __init__(self, spark: SparkSession, output: str, device_types: DataFrame, as_of: datetime | None = None):
-        super().__init__(spark, output, as_of)
+    def __init__(
+        self, spark: SparkSession, output: str, device_types: DataFrame, as_of: datetime | None = None, buckets: int = 8
+    ):
+        super().__init__(spark, output, as_of, buckets)
         self._device_types = device_types
 
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
         return devices.signal_losses(events, self._device_types, now)
 
+    def entries(self, changes: DataFrame) -> DataFrame:
+        return documents.alert_entries(alerts.signal_loss_alerts(changes), "event_id", "next_event_ts", "withdrawn")
+
     def result(self) -> DataFrame:
         return project(
             self.table.read().where("NOT withdrawn"),

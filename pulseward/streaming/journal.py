@@ -1,47 +1,51 @@
 """Remembering a stream's rows, so that results can be corrected however late a row comes.
 
 A watermark would drop late rows, and a state store that never forgets would hold a key's whole
-history in one value. A journal keeps the rows in a table, together with each key's last row of every
-kind and hour. For rows that come in order those marks are enough. Only late rows make a batch read
-the table, and only back to their own hour.
+history in one value. A journal keeps the rows in a table that is split by day and key bucket, and
+beside it one *head* per key and kind: its last row, and the days on which it has any. Rows that come
+in order need only the heads. A late row reads only its own key's bucket, back to the day before it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.functions.times import HOUR, floor_to
+from pulseward.functions.times import utc_date
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
-from pulseward.sources.outputs import BATCH, Feed, KeyedTable, state_table
+from pulseward.sources.outputs import KeyedTable
 from pulseward.sources.scratch import materialize
+from pulseward.sources.stores import Store
+
+
+class Context(NamedTuple):
+    """A batch with the earlier rows that it needs, and the journal's partitions that had to be read for them."""
+
+    rows: DataFrame
+    partitions: set[str]
 
 
 class Journal:
-    """The rows of a stream by ``key``, of several kinds, ordered by ``ts`` and then ``tie_breakers``."""
+    """The rows of a stream by ``key``, of several kinds, ordered by ``ts`` and then ``tie_breakers``.
 
-    def __init__(self, spark: SparkSession, path: str, key: str, kind: str, tie_breakers: Sequence[str]):
-        self._key, self._kind = key, kind
+    More ``buckets`` make late rows cheaper and batches write more files. The number must never change.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, kind: str, tie_breakers: Sequence[str], buckets: int):
+        self._key, self._kind, self._buckets = key, kind, buckets
         self._position = f"struct(ts, {', '.join(tie_breakers)})"
-        self._rows = Feed(spark, f"{path}/rows")
-        self._marks = KeyedTable(
-            spark, f"{path}/marks", [key, kind, "hour_start"], merge=self._of_last_row, merge_every=8
-        )
-        self._reach = state_table(spark, f"{path}/reach", ["batch_no"])
-
-    def add(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch, and return it as read back."""
-        return self._rows.publish(rows, batch)
-
-    def index_writes(self, rows: DataFrame, batch: int) -> list[Action]:
-        """The writes by which later batches find an added batch."""
-        marks = self._marks.combine(derive(rows, hour_start=floor_to("ts", HOUR)))
-        return [
-            lambda: self._marks.upsert(marks, batch),
-            lambda: self._reach.upsert(project(rows, batch_no=str(batch), newest_ts="max(ts)"), batch),
-        ]
-
-    def context(self, rows: DataFrame, batch: int, *, every_key: bool = False) -> DataFrame:
+        self.partition = self._partition_of(utc_date("ts"))
+        identity = [key, "ts", kind, *tie_breakers]
+        self._rows = Store(spark, f"{path}/rows-in-{buckets}-buckets", identity, self.partition, sort=True)
+        self._heads = KeyedTable(spark, f"{path}/heads", [key, kind], merge=self._merge_heads, merge_every=8)
+
+    def writes(self, rows: DataFrame, batch: int) -> list[Action]:
+        """The writes that add a batch."""
+        heads = self._heads.combine(derive(rows, days=f"array({utc_date('ts')})"))
+        return [lambda: self._rows.upsert(rows, batch), lambda: self._heads.upsert(heads, batch)]
+
+    def context(self, rows: DataFrame, batch: int, *, every_key: bool = False) -> Context:
         """A batch together with the earlier rows that are needed to make sense of it.
 
         For each key these are all rows from its oldest new one on, and as ``lead_in`` the last row
@@ -50,27 +54,31 @@ class Journal:
         """
         new = derive(rows, seen="false", lead_in="false")
         if batch == 0:
-            return new
+            return Context(new, set())
+        if not self._rows.versions():
+            raise ValueError(f"{self._rows.path} is missing; was the job started with another number of buckets?")
         touched = aggregate(rows, [self._key], oldest_new="min(ts)")
-        known = derive(
-            self._known(touched, batch).join(touched, self._key, "left" if every_key else "inner"),
-            seen="true",
-            lead_in="(ts >= oldest_new) IS NOT TRUE",
-        ).drop("oldest_new")
+        heads = self._heads.before(batch).join(touched, self._key, "left" if every_key else "inner")
+        overtaken = heads.where("ts >= oldest_new")
+        known, partitions = heads.where("(ts >= oldest_new) IS NOT TRUE").drop("days"), self._partitions_for(overtaken)
+        if partitions:
+            late = overtaken.select(self._key, self._kind, "oldest_new")
+            known = stack(known, self._rows.read(partitions, before=batch).join(late, [self._key, self._kind]))
+        known = derive(known, seen="true", lead_in="(ts >= oldest_new) IS NOT TRUE").drop("oldest_new")
         lead_in = newest_per_key(known.where("lead_in"), [self._key, self._kind], self._position)
-        return materialize(stack(new, known.where("NOT lead_in"), lead_in), "context")
-
-    def _known(self, touched: DataFrame, batch: int) -> DataFrame:
-        """The marks of earlier batches, and their rows from the hour of the oldest late row on."""
-        marks = self._marks.before(batch).drop("hour_start")
-        overtaken = marks.join(touched, self._key).where("ts >= oldest_new")
-        (micros,) = project(overtaken, f"unix_micros({floor_to('min(oldest_new)', HOUR)})").first()
-        if micros is None:
-            return marks
-        start = f"timestamp_micros({micros}L)"
-        overlapping = self._reach.before(batch).where(f"newest_ts >= {start}").collect()
-        recent = self._rows.read(row.batch_no for row in overlapping).where(f"ts >= {start}").drop(BATCH)
-        return stack(marks.where(f"ts < {start}"), recent)
-
-    def _of_last_row(self, column: str) -> str:
+        return Context(materialize(stack(new, known.where("NOT lead_in"), lead_in), "context"), partitions)
+
+    def _partition_of(self, day: str) -> str:
+        return f"concat({day}, '_', pmod(xxhash64({self._key}), {self._buckets}))"
+
+    def _partitions_for(self, overtaken: DataFrame) -> set[str]:
+        """The days from each late row on, and the last before it. There are at most days times buckets."""
+        first_day = utc_date("oldest_new")
+        days = f"filter(days, (day, at) -> (get(days, at + 1) < {first_day}) IS NOT TRUE)"
+        needed = project(project(overtaken, self._key, day=f"explode({days})"), self._partition_of("day"))
+        return {row[0] for row in needed.distinct().collect()}
+
+    def _merge_heads(self, column: str) -> str:
+        if column == "days":
+            return "sort_array(array_distinct(flatten(collect_set(days))))"
         return f"max_by({column}, {self._position})"

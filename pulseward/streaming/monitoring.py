@@ -1,7 +1,8 @@
 """Live monitoring of the record topic (``schemas.TOPIC``), and its simpler fallback.
 
 Both take records in arrival order and at their arrival time, so a wrong device clock can't reorder
-a patient's history.
+a patient's history. An entry that comes in a later batch than its patient's next one can't take
+effect in that order. It goes to the ``quarantine``, as malformed entries do, with its ``reason``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward.operators import alerts, diagnostics, documents, fusion, records, silencing, tracking
 from pulseward.operators.timeline import Timeline
 from pulseward.plans.monitoring import MonitoringOutputs
-from pulseward.plans.runs import Action, concurrently
+from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
 from pulseward.sources.outputs import BATCH, Feed, state_table
+from pulseward.streaming.arrivals import split_by_order
 from pulseward.streaming.job import StreamJob
 from pulseward.vocabulary import VITAL_COLUMNS
 
 _PATIENT = ["patient_id"]
 _ARRIVAL = ["event_ts", "entry_id"]
+_POSITION = "struct(event_ts, entry_id)"
 
 
 def _arrivals(entries: DataFrame) -> DataFrame:
@@ -30,19 +33,23 @@ def _arrivals(entries: DataFrame) -> DataFrame:
     return derive(snapshots, event_ts="published_at")
 
 
-def _readable(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("unreadable IS NULL").drop("unreadable", "published_at")
-
-
-def _malformed(arrivals: DataFrame) -> DataFrame:
-    return project(arrivals.where("unreadable IS NOT NULL"), "entry_id", "unreadable.*", "published_at")
+def _sort_out(arrivals: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The snapshots that continue their patient, and the entries for the quarantine."""
+    readable = arrivals.where("unreadable IS NULL").drop("unreadable", "published_at")
+    usable, overtaken = split_by_order(readable, state, _PATIENT, _POSITION, "last_arrival")
+    malformed = project(arrivals.where("unreadable IS NOT NULL"), "entry_id", "unreadable.*", "published_at")
+    as_read = project(
+        overtaken, "entry_id", msg_key="patient_id", msg_value="to_json(struct(*))", published_at="event_ts"
+    )
+    return usable, stack(derive(malformed, reason="'malformed'"), derive(as_read, reason="'out_of_order'"))
 
 
 class MonitoringStream(StreamJob):
     """Scores each record, follows trends and baselines, and publishes diagnostics and silenced alerts.
 
     Only the first delivery of a message counts. Ids are kept for good, or with ``remember`` (such as
-    ``"7 days"``) for that long; then an entry that arrives further behind the newest is dropped too.
+    ``"7 days"``) for that long on the job's own clock. So no entry is ever too late, but a copy that
+    comes after that time counts again.
     """
 
     def __init__(self, spark: SparkSession, output: str, remember: str | None = None, *, timed: bool = False):
@@ -59,53 +66,57 @@ class MonitoringStream(StreamJob):
         # reports which ids are new, and the batch picks their earliest entries. Both sides of the
         # union read the same shuffle, so the JSON is parsed once.
         identity = "coalesce(concat('message ', message_id), concat('entry ', entry_id))"
-        keyed = project(_arrivals(entries), identity=identity, arrived_at="published_at", entry="struct(*)")
+        keyed = project(_arrivals(entries), identity=identity, read_at="current_timestamp()", entry="struct(*)")
         shuffled = keyed.repartition("identity")
         if self._remember:
-            new = shuffled.withWatermark("arrived_at", self._remember).dropDuplicatesWithinWatermark(["identity"])
+            new = shuffled.withWatermark("read_at", self._remember).dropDuplicatesWithinWatermark(["identity"])
         else:
             new = shuffled.dropDuplicates(["identity"])
-        return stack(derive(shuffled, is_new="false"), derive(new, is_new="true"))
+        # The entry is blanked, as dropping its column would give this side a shuffle of its own.
+        return stack(shuffled, derive(new, entry="IF(identity IS NULL, entry, NULL)"))
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        earliest = "min_by(entry, struct(arrived_at, entry.entry_id))"
-        deliveries = aggregate(rows, ["identity"], entry=earliest, is_new="bool_or(is_new)")
-        arrivals = self.store(project(deliveries.where("is_new"), "entry.*"))
-        seeded = tracking.with_seeds(_readable(arrivals), self._series.before(batch), _PATIENT, VITAL_COLUMNS)
+        earliest = "min_by(entry, struct(entry.published_at, entry.entry_id)) FILTER (WHERE entry IS NOT NULL)"
+        deliveries = aggregate(rows, ["identity"], is_new="bool_or(entry IS NULL)", first=earliest)
+        series = self._series.before(batch)
+        usable, set_aside = _sort_out(self.store(project(deliveries.where("is_new"), "first.*")), series)
+        seeded = tracking.with_seeds(usable, series, _PATIENT, VITAL_COLUMNS)
         assessed = self.store(diagnostics.assess(Timeline.of(seeded, _PATIENT, _ARRIVAL), keep_state=True), "assessed")
+        raised = alerts.raise_alerts(assessed, "entry_id", "anomaly_count")
+        line = silencing.arrange(raised, order=("ts", "entry_id"), state=self._silences.before(batch))
+        marked = self.store(silencing.mark(line), "alerts")
+
+        def keep_series() -> None:
+            states = tracking.final_states(assessed, _PATIENT, VITAL_COLUMNS, last_arrival=f"max({_POSITION})")
+            self._series.upsert(states, batch)
+
         return [
-            lambda: self._alert(assessed, batch),
+            *self.outputs.alert_writes(marked.where("sent"), batch, "entry_id"),
             *self.outputs.record_writes(assessed, batch, "entry_id"),
-            lambda: self._series.upsert(tracking.final_states(assessed, _PATIENT, VITAL_COLUMNS), batch),
-            lambda: self.quarantine.write(_malformed(arrivals), batch),
+            keep_series,
+            lambda: self._silences.upsert(silencing.final_state(marked), batch),
+            lambda: self.decisions.write(_decisions(assessed, marked), batch),
+            lambda: self.quarantine.write(set_aside, batch),
         ]
 
     def result(self) -> DataFrame:
         return self.decisions.read().drop(BATCH)
 
-    def _alert(self, assessed: DataFrame, batch: int) -> None:
-        raised = alerts.raise_alerts(assessed, "entry_id", "anomaly_count")
-        line = silencing.arrange(raised, order=("ts", "entry_id"), state=self._silences.before(batch))
-        marked = self.store(silencing.mark(line), "alerts")
-        ids = ("message_id", "trace_id", "patient_id")
-        decisions = stack(
-            project(
-                marked,
-                *ids, "ts", "mews_score AS total_score", "risk_level", "anomaly_count", "alert_type", "trigger_param",
-                alert_sent="sent",
-            ),
-            project(
-                assessed.where("risk_level = 'STABLE'"),
-                *ids, "event_ts AS ts", "total_score", "risk_level", "anomaly_count",
-                alert_sent="false",
-            ),
-        )
-        concurrently(
-            self.spark,
-            *self.outputs.alert_writes(marked.where("sent"), batch, "entry_id"),
-            lambda: self._silences.upsert(silencing.final_state(marked), batch),
-            lambda: self.decisions.write(decisions, batch),
-        )
+
+def _decisions(assessed: DataFrame, marked: DataFrame) -> DataFrame:
+    ids = ("message_id", "trace_id", "patient_id")
+    return stack(
+        project(
+            marked,
+            *ids, "ts", "mews_score AS total_score", "risk_level", "anomaly_count", "alert_type", "trigger_param",
+            alert_sent="sent",
+        ),
+        project(
+            assessed.where("risk_level = 'STABLE'"),
+            *ids, "event_ts AS ts", "total_score", "risk_level", "anomaly_count",
+            alert_sent="false",
+        ),
+    )
 
 
 class FallbackStream(StreamJob):
@@ -119,9 +130,11 @@ class FallbackStream(StreamJob):
         self._current = state_table(spark, f"{output}/state/current", _PATIENT)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        arrivals = self.store(_arrivals(rows))
+        state = self._current.before(batch)
+        usable, set_aside = _sort_out(self.store(_arrivals(rows)), state)
         # A patient's stored values join as a row without an arrival time, which sorts first.
-        known = stack(fusion.with_origins(_readable(arrivals)), self._current.before(batch))
+        stored = None if state is None else state.join(usable.select(*_PATIENT).distinct(), _PATIENT, "semi")
+        known = stack(fusion.with_origins(usable), stored).drop("last_arrival")
         carried = fusion.carry_forward(Timeline.of(known, _PATIENT, _ARRIVAL), *fusion.ORIGIN_COLUMNS)
         fused = self.store(carried.where("entry_id IS NOT NULL").result(), "fused")
 
@@ -130,12 +143,12 @@ class FallbackStream(StreamJob):
             assessed, "entry_id", "patient_id", "event_ts AS ts", *VITAL_COLUMNS, "total_score", "risk_level"
         )
         values = project(fused, *_PATIENT, *_ARRIVAL, *VITAL_COLUMNS, *fusion.ORIGIN_COLUMNS)
-        current = newest_per_key(values, _PATIENT, f"struct({', '.join(_ARRIVAL)})").drop(*_ARRIVAL)
+        current = derive(newest_per_key(values, _PATIENT, _POSITION), last_arrival=_POSITION).drop(*_ARRIVAL)
         return [
             *self.outputs.record_writes(assessed, batch, "entry_id"),
             lambda: self.scores.write(scores, batch),
             lambda: self._current.upsert(current, batch),
-            lambda: self.quarantine.write(_malformed(arrivals), batch),
+            lambda: self.quarantine.write(set_aside, batch),
         ]
 
     def result(self) -> DataFrame:
@@ -143,22 +156,30 @@ class FallbackStream(StreamJob):
 
 
 class AlertReminders(StreamJob):
-    """Silences a time-ordered stream of alerts per patient, type and cause, and marks reminders."""
+    """Silences a time-ordered stream of alerts per patient, type and cause, and marks reminders.
+
+    An alert that comes in a later batch than a newer one of its group goes to ``out_of_order``.
+    """
 
     _GROUP = (*silencing.BY_TYPE, "trigger_param")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.sent = Feed(spark, f"{output}/sent")
+        self.out_of_order = Feed(spark, f"{output}/out_of_order")
         self._silences = state_table(spark, f"{output}/state/silences", self._GROUP)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        line = silencing.arrange(self.store(rows), self._GROUP, state=self._silences.before(batch))
+        state = self._silences.before(batch)
+        usable, overtaken = split_by_order(self.store(rows), state, self._GROUP, "struct(ts, alert_id)", "last_alert")
+        line = silencing.arrange(usable, self._GROUP, state=state)
         marked = self.store(silencing.mark_reminders(line), "alerts")
         sent = documents.alert_entries(marked.where("sent"), "alert_id", *self._GROUP, "ts", "severity", "updated")
+        silences = silencing.final_state(marked, self._GROUP, last_alert="max(struct(ts, alert_id))")
         return [
             lambda: self.sent.write(sent, batch),
-            lambda: self._silences.upsert(silencing.final_state(marked, self._GROUP), batch),
+            lambda: self._silences.upsert(silences, batch),
+            lambda: self.out_of_order.write(overtaken, batch),
         ]
 
     def result(self) -> DataFrame:

@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
-from pulseward.functions.times import MILLISECOND, SECOND, micros_between
+from pulseward.functions.times import MILLISECOND, SECOND, micros_between, utc_date
 from pulseward.operators import fusion, records
 from pulseward.operators.timeline import Timeline, earlier_max
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, project, stack
-from pulseward.sources.outputs import Feed, KeyedTable, state_table
-from pulseward.sources.scratch import reusable
-from pulseward.streaming.job import AggregateJob, StreamJob
+from pulseward.sources.outputs import Feed, state_table
+from pulseward.sources.stores import Store
+from pulseward.streaming.arrivals import not_delivered_before, split_by_order, with_delivery_counts
+from pulseward.streaming.job import StreamJob
+
+_POSITION = f"struct({', '.join(records.ARRIVAL_ORDER)})"
 
 
 class RedeliveryMerge(StreamJob):
     """Turns the at-least-once record topic into a table with each message once.
 
     First delivery, count and last arrival can all be merged from parts, so the table's merge rule
-    does the work and the stream needs no state, however far apart the copies are.
+    does the work and the stream needs no state, however far apart the copies are. Ids tell no day,
+    so the table has one partition, which is compacted every ``merge_after`` batches.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, merge_after: int = 256):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/records", ["message_id"], merge=_merge_deliveries)
+        self.table = Store(spark, f"{output}/records", ["message_id"], merge=_merge_deliveries, merge_after=merge_after)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         deliveries = project(
@@ -53,7 +57,8 @@ class LateRecordSplit(StreamJob):
     one device whose clock runs ahead doesn't make the whole hospital late.
 
     Redelivered copies count once. Ids are kept for good, or with ``remember`` (such as ``"7 days"``)
-    for that much arrival time.
+    for that much arrival time. A record that comes in a later batch than its patient's next one can't be
+    judged, and goes to ``out_of_order``.
     """
 
     output_mode = "update"
@@ -62,56 +67,60 @@ class LateRecordSplit(StreamJob):
         super().__init__(spark, output)
         self.in_time = Feed(spark, f"{output}/in_time")
         self.late = Feed(spark, f"{output}/late")
+        self.out_of_order = Feed(spark, f"{output}/out_of_order")
         self._newest = state_table(spark, f"{output}/state/newest", ["patient_id"])
         self._tolerance = tolerance_seconds * SECOND
         self._remember = remember
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Unlike dropping duplicates, counting combines copies before its shuffle and moves only ids.
-        watched = stream.withWatermark("published_at", self._remember) if self._remember else stream
-        counts = aggregate(watched, records.ARRIVAL_ORDER, deliveries="count(*)")
-        return stack(records.with_patient_and_time(stream), counts)
+        return with_delivery_counts(records.with_patient_and_time(stream), stream, self._remember)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
+        new, state = not_delivered_before(self.store(rows)), self._newest.before(batch)
+        usable, overtaken = split_by_order(new, state, ["patient_id"], _POSITION, "last_arrival")
         # A patient's stored newest time joins as a row without an arrival time, which sorts first.
-        known = stack(_not_delivered_before(self.store(rows)), self._newest.before(batch))
+        known = stack(usable, state).drop("last_arrival")
         line = Timeline.of(known, ["patient_id"], records.ARRIVAL_ORDER, distinct=True)
         behind = micros_between("event_ts", "newest_seen_ts")
         compared = line.scan(newest_seen_ts=earlier_max("event_ts")).where("message_id IS NOT NULL")
         judged = self.store(compared.derive(is_late=f"({behind} > {self._tolerance}) IS TRUE").result(), "judged")
         late = project(judged.where("is_late"), "* EXCEPT (is_late)", behind_ms=f"{behind} div {MILLISECOND}")
-        newest = aggregate(judged, ["patient_id"], event_ts="max(greatest(event_ts, newest_seen_ts))")
+        newest = aggregate(
+            judged, ["patient_id"], event_ts="max(greatest(event_ts, newest_seen_ts))", last_arrival=f"max({_POSITION})"
+        )
         return [
             lambda: self.in_time.write(project(judged.where("NOT is_late"), *schemas.RECORD_COLUMNS), batch),
             lambda: self.late.write(late, batch),
             lambda: self._newest.upsert(newest, batch),
+            lambda: self.out_of_order.write(project(records.once(overtaken), *schemas.RECORD_COLUMNS), batch),
         ]
 
     def result(self) -> DataFrame:
         return project(self.late.read(), "message_id", "patient_id", "event_ts", "newest_seen_ts", "behind_ms")
 
 
-def _not_delivered_before(counted: DataFrame) -> DataFrame:
-    """Of a batch's records and running delivery counts, the records whose deliveries are all in the batch."""
-    messages = aggregate(counted, ["message_id"], earlier="max(deliveries) - count_if(deliveries IS NULL)")
-    repeats = reusable(messages.where("earlier > 0"), "repeats")
-    return counted.where("deliveries IS NULL").drop("deliveries").join(repeats, "message_id", "left_anti")
-
-
-class WindowFusion(AggregateJob):
+class WindowFusion(StreamJob):
     """Keeps one fused snapshot per patient and two-second window, corrected when a late record comes.
 
-    By default every record counts, however late, so windows stay open. ``max_lateness`` (such as
-    ``"6 hours"``) sets a watermark that closes them, bounds the state and drops what comes later.
+    Every record counts, however late it is or however wrong its clock. A window can be merged from
+    parts, so the table's merge rule does that, and the stream only remembers ids: for good, or with
+    ``remember`` (such as ``"7 days"``) for that much arrival time, after which a copy counts again.
     """
 
-    def __init__(self, spark: SparkSession, output: str, max_lateness: str | None = None):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, output: str, remember: str | None = None):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/windows", ["patient_id", "window_start"])
-        self._max_lateness = max_lateness
+        keys = ["patient_id", "window_start"]
+        self.table = Store(spark, f"{output}/windows", keys, utc_date("window_start"), merge=fusion.merge_shares)
+        self._remember = remember
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        snapshots = records.snapshots(stream).drop("device_id")
-        if self._max_lateness:
-            snapshots = snapshots.withWatermark("event_ts", self._max_lateness)
-        return fusion.windows(snapshots.dropDuplicates(["message_id", "event_ts"]))
+        return with_delivery_counts(records.snapshots(stream).drop("device_id"), stream, self._remember)
+
+    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
+        shares = fusion.window_shares(not_delivered_before(self.store(rows)).distinct())
+        return [lambda: self.table.upsert(self.table.combine(shares), batch)]
+
+    def result(self) -> DataFrame:
+        return fusion.windows(self.table.read())

@@ -25,6 +25,9 @@ VITALS = (HEART_RATE, SYS_BP, DIA_BP, SPO2, RESP_RATE, TEMPERATURE)
 VITAL_COLUMNS = tuple(vital.column for vital in VITALS)
 PARAMETERS = tuple(vital.parameter for vital in VITALS)
 
+# Plausible ranges by code, in place of those above.
+Limits = dict[str, tuple[float, float]]
+
 # The order in which a diagnostic lists anomalies; the first one becomes the cause of an alert.
 REPORT_ORDER = (HEART_RATE, RESP_RATE, SPO2, SYS_BP, DIA_BP, TEMPERATURE)
 

@@ -68,6 +68,11 @@ SCHEMAS = {
     ),
     "patients": _strings("patient_id ward_id bed_id mrn"),
     "device_types": {"device_type": pa.string(), "period_ms": pa.int32()},
+    "topic_entries": {"entry_id": pa.int64()} | _strings("topic msg_key msg_value") | {"published_at": _TIME},
+    "patient_requests": (
+        {"request_id": pa.int64(), "patient_id": pa.string(), "start_ts": _TIME, "end_ts": _TIME}
+        | {"parameters": pa.list_(pa.string()), "severity": pa.string(), "page_size": pa.int32()}
+    ),
 }
 
 _PATIENTS = ["P0"] * 5 + ["P1", "P2", "p1", "P1 ", "", "ER_4", "unknown", "Zoë, b=7\n"]
@@ -115,6 +120,8 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "device_types": [
             {"device_type": "Monitor", "period_ms": 1000}, {"device_type": "TempSensor", "period_ms": 15000}
         ],
+        "topic_entries": [draw.traced_entry(ts) for ts in draw.times(40) * 8],
+        "patient_requests": [draw.request(number) for number in range(150)],
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -270,6 +277,33 @@ class _Draw(random.Random):
             "published_at": ts,
         }
 
+    def traced_entry(self, ts: datetime) -> dict:
+        topics = "standardized.vitals ai.diagnostic.input ai.alerts device.status AI.ALERTS".split()
+        text = json.dumps({"traceId": self.mostly(f"é{self.randrange(90)}", "", None, 7, ["t"]), "_hash": "x"})
+        age = timedelta(
+            days=self.choice([0, 0, 1.5, 3, 5.5, 7, 30]), microseconds=self.choice([0, 0, 159_999, 160_000])
+        )
+        return {
+            "entry_id": self.number(),
+            "topic": self.mostly(self.choice(topics), "validation.alert", "dead.letter.queue", ""),
+            "msg_value": self.mostly(text, None, "", text[:-1], f"[{text}]", text + text, f'{{"inner": {text}}}'),
+            "published_at": ts - age,
+        }
+
+    def request(self, number: int) -> dict:
+        start, end = sorted(self.sample(self.times(50), 2), reverse=self.mostly(False, True))
+        return {
+            "request_id": number,
+            "patient_id": self.choice([*_PATIENTS, "nobody"]),
+            "start_ts": self.choice([start, None]),
+            "end_ts": self.choice([end, None]),
+            "parameters": self.choice(
+                [None, [], [None], ["HeartRate"], ["spo2", None, "spo2"], ["sysBP", "heartRate"]]
+            ),
+            "severity": self.choice([None, "", *_LEVELS]),
+            "page_size": self.choice([None, None, -1, 0, 1, 7, 1000, 1001, 10_000, 10_001]),
+        }
+
     def point(self, ts: datetime) -> dict:
         parameter = self.mostly(self.choice([*_TYPICAL, "heartRate", "heartRate"]), "HeartRate", "")
         return {

@@ -37,6 +37,8 @@ either_way = pytest.mark.parametrize("slicing", [{}, TINY_SLICES], ids=["whole",
 
 def data_dir(scale: str) -> str:
     """One of the folders of tables below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

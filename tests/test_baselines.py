@@ -2,12 +2,14 @@
 
 import random
 from datetime import timedelta
+from functools import reduce
 
 import pytest
 
 from pulseward.operators import baselines, tracking, trends
 from pulseward.operators.points import point_timeline
-from pulseward.plans.incremental import SeriesState
+from pulseward.operators.timeline import MIN_SLICE_SETTING
+from pulseward.plans.incremental import SeriesState, advance_series
 from pulseward.queries import REPORT_TIME
 from pulseward.sources.tables import read_table
 from tests import awkward_tables
@@ -17,6 +19,7 @@ from tests.support import (
     apply_settings,
     assert_matches_sql,
     assert_same_rows,
+    column,
     either_way,
     file_states,
     run_sql,
@@ -87,6 +90,39 @@ def test_the_last_ten_values_are_carried_past_skipped_slices(spark, tmp_path):
     assert_same_rows(rates, run_sql(EXPECTED_SQL["trend_change_rate"], tmp_path).select(rates.columns))
 
 
+def test_sparse_spikes_add_no_jobs(spark, tmp_path):
+    apply_settings(spark, TINY_SLICES | {MIN_SLICE_SETTING: "2000"})
+    draw, jobs = random.Random(7), []
+    calm = [round(draw.gauss(70, 2), 1) for _ in range(20_000)]
+    spiky = [900.0 if place % 500 == 499 else value for place, value in enumerate(calm)]
+    for name, values in {"calm": calm, "spiky": spiky}.items():
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{tmp_path}/{name}")
+        rows = baselines.rounded(points(spark, tmp_path / name, patient=values))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        expected = reduce(lambda state, value: step(*state, value), values, (0, 0.0, 0.0))
+        assert last_rows(rows, "sample_count", "baseline_mean", "baseline_stddev") == {"patient": expected}
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{tmp_path}/{name}")))
+    assert jobs[1] <= jobs[0] + 1
+
+
+def test_a_growing_folder_counts_each_point_once_and_sets_late_ones_aside(spark, tmp_path):
+    for delivery, seconds in enumerate([(1, 2, 4), (3, 5)]):
+        rows = [
+            {
+                "write_id": at,
+                "patient_id": "p",
+                "parameter": "spo2",
+                "value": 90.0,
+                "ts": REPORT_TIME + timedelta(0, at),
+            }
+            for at in seconds
+        ]
+        awkward_tables.write(tmp_path / "input" / str(delivery), {"vital_points": rows})
+        state = advance_series(spark, f"{tmp_path}/input/*/vital_points.parquet", f"{tmp_path}/state")
+    assert column(state, "(sample_count, new_points)") == [(4, 1)]
+    assert column(SeriesState(spark, f"{tmp_path}/state").late.read(), "write_id") == [3]
+
+
 def test_clipping_by_jobs_equals_clipping_in_tasks(spark, awkward):
     clipped = baselines.clipped(read_table(spark, awkward, "vital_points"), max_values_in_task=25)
     assert_matches_sql(clipped, "clipped_baseline", awkward)

@@ -1,6 +1,7 @@
 """What the batch jobs write, and that running them again leaves it alone."""
 
 import json
+import os
 from collections import defaultdict
 from datetime import UTC, datetime
 
@@ -9,17 +10,28 @@ import pytest
 
 from pulseward import cli, schemas
 from pulseward.functions.times import Period
-from pulseward.operators import documents, history, wide
-from pulseward.plans import collector, exports, monitoring, stores
+from pulseward.operators import documents, history, messages, records, wide
+from pulseward.plans import audit, collector, exports, monitoring, stores
+from pulseward.queries import REPORT_TIME
 from pulseward.queries import alerts as alert_queries
 from pulseward.queries import records as record_queries
 from pulseward.queries.alerts_sql import MARKED_ALERTS
 from pulseward.queries.stores import RETENTION_TIME
-from pulseward.sources.outputs import Feed
-from pulseward.sources.tables import read_table, table_path
+from pulseward.sources.outputs import Feed, Snapshot
+from pulseward.sources.tables import read_parquet, read_table, stream_table, table_path
+from pulseward.streaming.collector import CollectorStream
 from pulseward.vocabulary import VITALS
 from tests.awkward_tables import as_document, iso
-from tests.support import apply_settings, assert_same_rows, column, either_way, file_states, run_sql
+from tests.support import (
+    EXPECTED_SQL,
+    QUERIES,
+    apply_settings,
+    assert_same_rows,
+    column,
+    either_way,
+    file_states,
+    run_sql,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -34,6 +46,12 @@ INPUTS = {
     "export-alerts": {"alert-events": "alert_events"},
     "export-diagnostics": {"archive": "vital_records"},
     "export-typed-alerts": {"archive": "vital_records"},
+    "export-alert-topic": {
+        "archive": "vital_records", "device-events": "device_events", "device-types": "device_types"
+    },
+    "export-ward-displays": {"vital-points": "vital_points", "mews-points": "mews_points", "patients": "patients"},
+    "audit-traces": {"topic-entries": "topic_entries"},
+    "load-topics": {"topic-entries": "topic_entries"},
     "export-findings": {"frames": "device_frames"},
     "export-status-changes": {"device-events": "device_events"},
     "export-line-protocol": {"vital-points": "vital_points", "mews-points": "mews_points"},
@@ -59,7 +77,7 @@ def stored(folder, table):
 def test_a_rerun_from_the_command_line_touches_no_file(spark, awkward, tmp_path, command):
     argv = [command, "--table" if command.startswith(("load", "upsert")) else "--output", str(tmp_path)]
     argv += [f"--{option}={table_path(awkward, table)}" for option, table in INPUTS[command].items()]
-    if command in ("export-status-changes", "apply-retention"):
+    if command in ("export-status-changes", "export-alert-topic", "export-ward-displays", "apply-retention"):
         argv += ["--as-of", "2026-04-18T00:00"]
     if command == "apply-retention":
         argv += ["--data-dir", awkward]
@@ -158,7 +176,7 @@ def test_line_files_hold_the_returned_lines(spark, awkward, tmp_path):
     inputs = table_path(awkward, "vital_points"), table_path(awkward, "mews_points")
     lines = exports.export_line_protocol(spark, *inputs, str(tmp_path)).collect()
     for measurement in ("vitals", "mews"):
-        files = tmp_path.glob(f"batch=0/measurement={measurement}/part-*")
+        files = tmp_path.glob(f"run-0/measurement={measurement}/part-*")
         written = [line for file in files for line in file.read_text("utf-8").splitlines()]
         assert sorted(written) == sorted(row.line_text for row in lines if row.measurement == measurement)
 
@@ -168,7 +186,7 @@ def test_the_ordered_log_keeps_patients_together_and_in_order(spark, slicing, aw
     apply_settings(spark, slicing)
     exports.export_ordered_log(spark, table_path(awkward, "vital_records"), str(tmp_path), partitions=3)
     patients, homes = defaultdict(list), defaultdict(set)
-    for folder in tmp_path.glob("batch=0/partition_no=[012]"):
+    for folder in tmp_path.glob("run-0/partition_no=[012]"):
         rows = [row for file in sorted(folder.glob("part-*")) for row in pq.ParquetFile(file).read().to_pylist()]
         assert [row["log_offset"] for row in rows] == list(range(len(rows)))
         for row in rows:
@@ -193,14 +211,16 @@ def test_migrating_twice_changes_nothing_and_no_row_is_lost(spark, awkward, tmp_
     once = stores.migrate_wide_keys(spark, table_path(awkward, "wide_rows"), f"{tmp_path}/once")
     twice = stores.migrate_wide_keys(spark, f"{tmp_path}/once/migrated", f"{tmp_path}/twice")
     assert_same_rows(twice.drop("merged_rows"), once.drop("merged_rows"))
-    quarantined = Feed(spark, f"{tmp_path}/once/quarantine").read().count()
+    quarantined = Snapshot(spark, f"{tmp_path}/once/quarantine").read().count()
     assert quarantined and quarantined + sum(column(once, "merged_rows")) == len(stored(awkward, "wide_rows"))
 
 
 def test_retention_clears_only_the_values_of_expired_wide_rows(spark, awkward, tmp_path):
-    stores.apply_retention(spark, awkward, str(tmp_path), RETENTION_TIME)
+    for as_of in (REPORT_TIME, RETENTION_TIME):
+        stores.apply_retention(spark, awkward, str(tmp_path), as_of)
+    assert read_parquet(spark, f"{tmp_path}/vital_records", schemas.VITAL_RECORDS).isEmpty()
     before = wide.with_key_parts(read_table(spark, awkward, "wide_rows"))
-    after = wide.with_key_parts(Feed(spark, f"{tmp_path}/wide_rows").read_newest())
+    after = wide.with_key_parts(Snapshot(spark, f"{tmp_path}/wide_rows").read().drop("row_day"))
     expired = "(row_ts < TIMESTAMP '2026-03-19 00:00:00Z') IS TRUE"
     assert_same_rows(after.drop(*schemas.VALUE_CELLS), before.drop(*schemas.VALUE_CELLS))
     assert_same_rows(after.where(f"NOT {expired}"), before.where(f"NOT {expired}"))
@@ -208,14 +228,141 @@ def test_retention_clears_only_the_values_of_expired_wide_rows(spark, awkward, t
 
 
 def test_a_topic_entry_stays_until_just_after_its_time_to_live(spark, awkward, tmp_path):
-    options = ["--topic", table_path(awkward, "record_topic"), "--output", str(tmp_path), "--as-of", "2026-04-17"]
-    cli.main(["expire-topic", "--name", "standardized.vitals", *options], spark)
+    stores.load_topics(spark, table_path(awkward, "topic_entries"), str(tmp_path))
+    for as_of in ("2026-04-12", "2026-04-17", "2026-04-17"):
+        before = file_states(tmp_path)
+        cli.main(["expire-topics", "--table", str(tmp_path), "--as-of", as_of], spark)
+    assert file_states(tmp_path) == before
     limit = datetime(2026, 4, 10, tzinfo=UTC)
-    kept = [entry for entry in stored(awkward, "record_topic") if entry["published_at"] >= limit]
+    entries = [entry for entry in stored(awkward, "topic_entries") if entry["topic"] == "standardized.vitals"]
+    kept = [entry for entry in entries if entry["published_at"] >= limit]
     assert min(entry["published_at"] for entry in kept) == limit
-    assert column(Feed(spark, str(tmp_path)).read(), "entry_id") == sorted(entry["entry_id"] for entry in kept)
-    with pytest.raises(ValueError, match="unknown topic"):
-        cli.main(["expire-topic", "--name", "other", *options], spark)
+    remaining = stores.topic_table(spark, str(tmp_path)).read().where("topic = 'standardized.vitals'")
+    assert column(remaining, "entry_id") == sorted(entry["entry_id"] for entry in kept)
+
+
+def test_values_expire_in_a_wide_table_that_the_library_wrote(spark, awkward, tmp_path):
+    stores.load_wide_rows(spark, table_path(awkward, "wide_rows"), str(tmp_path))
+    expected = stores.RETENTION["wide_rows"].apply(read_table(spark, awkward, "wide_rows"), RETENTION_TIME)
+    for _ in range(2):
+        table = stores.expire_wide_vitals(spark, str(tmp_path), RETENTION_TIME)
+    assert_same_rows(table.read(), expected)
+    assert table.versions() == [(0, 0), (0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "kind", "output"),
+    [
+        (collector.replay_dead_letters, "dead_letters", Feed, "recovered"),
+        (collector.replay_dead_letters, "dead_letters", Snapshot, "parked"),
+        (exports.export_findings, "device_frames", Snapshot, ""),
+        (monitoring.devices_to_alerts, "device_frames", Snapshot, monitoring.ALERT_TOPIC),
+        (monitoring.backfill, "vital_records", stores.wide_table, "wide_alerts"),
+    ],
+)
+def test_grown_and_touched_input_gives_the_output_of_one_clean_run(spark, awkward, tmp_path, job, table, kind, output):
+    rows, source = pq.read_table(table_path(awkward, table)), tmp_path / "input"
+    source.mkdir()
+    for name, part in {"a": rows[:30], "b": rows[30:]}.items():
+        pq.write_table(part, source / f"{name}.parquet")
+        os.utime(source / "a.parquet")
+        job(spark, str(source), f"{tmp_path}/grown")
+    job(spark, str(source), f"{tmp_path}/clean")
+    grown, clean = (kind(spark, f"{tmp_path}/{run}/{output}").read().drop("batch") for run in ("grown", "clean"))
+    assert column(grown, "to_json(struct(*))") == column(clean, "to_json(struct(*))") != []
+
+
+def test_replays_release_what_the_collector_would_have_written_once(spark, awkward, tmp_path):
+    right = CollectorStream(spark, f"{tmp_path}/right")
+    right.drain(stream_table(spark, awkward, "device_frames"))
+    options = ["--device-frames", table_path(awkward, "device_frames"), "--limits", "8867-4=0:80", "--redact-secrets"]
+    cli.main(["stream-collector", *options, "--output", f"{tmp_path}/wrong", "--once"], spark)
+    replays = [collector.replay_collector(spark, f"{tmp_path}/wrong") for _ in range(2)]
+    assert [replay.where("dlq_reason IS NULL").isEmpty() for replay in replays] == [False, True]
+
+    mended = collector.CollectorOutputs(spark, f"{tmp_path}/wrong")
+    followed = read_parquet(spark, mended.record_location(), schemas.TOPIC)
+    for published in (mended.records(), followed):
+        assert_same_rows(published.select(followed.columns), right.outputs.records().select(followed.columns))
+    parked = [(entry_id, 2) for entry_id in column(right.outputs.dead_letters(), "entry_id")]
+    assert column(mended.dead_letters(), "(entry_id, retry_count)") == parked
+    assert mended.dead_letters().where("msg_value LIKE '%made-up%'").isEmpty()
+    with pytest.raises(ValueError, match="letter_id"):
+        collector.replay_dead_letters(spark, f"{tmp_path}/wrong/routed", f"{tmp_path}/refused")
+
+
+def test_no_further_property_changes_a_verdict(spark):
+    extras = ['"_hash": "abc"', '"_hash": {"a": [1]}', '"_error": 1', '"_list": 2', '"sequence": {"a": 1, "a": 2}']
+    known = '"type": "vitals", "deviceId": "d", "deviceType": "t", "patientId": "p", "messageId": "m"'
+    texts = spark.createDataFrame(
+        [(f"{{{known}, {extra}}}",) * 2 for extra in extras], "payload string, msg_value string"
+    )
+    assert set(column(messages.parse(texts), "verdict")) == set(
+        column(records.read_entries(texts), "read_state")
+    ) == {"ok"}
+
+
+def test_all_five_alert_types_share_one_document(spark, awkward):
+    typed, losses, fused, scores, anomalies = (
+        run_sql(EXPECTED_SQL[name], awkward).to_pylist()
+        for name in ("typed_alert_feed", "signal_loss_stream", "fuse_latest", "mews_fused", "record_anomalies")
+    )
+    expected, last_sent = [tuple(alert.values()) for alert in typed], {}
+    for loss in sorted(losses, key=lambda loss: (loss["alert_ts"], loss["event_id"])):
+        patient, ts = "unknown" if loss["patient_id"] is None else loss["patient_id"], loss["alert_ts"]
+        if patient not in last_sent or (ts - last_sent[patient]).total_seconds() >= 30:
+            last_sent[patient] = ts
+            expected.append((str(loss["event_id"]), "SIGNAL_LOSS", loss["device_id"], patient, ts, "WARNING"))
+    rows = QUERIES["alert_topic_job"](spark, awkward).toArrow().to_pylist()
+    assert sorted(tuple(row.values())[:6] for row in rows) == sorted(expected)
+    assert len({row["alert_type"] for row in rows}) == 5 and len({row["alert_id"] for row in rows}) == len(rows)
+
+    latest = {(row["message_id"], vital.parameter): row[vital.column] for row in fused for vital in VITALS}
+    totals = {row["message_id"]: row["total_score"] for row in scores}
+    firsts = {row["message_id"]: row["parameter"] for row in anomalies if row["anomaly_no"] == 1}
+    for row in rows:
+        source = row["source_id"]
+        special = {
+            "MEWS_THRESHOLD": firsts.get(source, "heartRate"), "CROSS_PARAMETER": "heartRate", "SIGNAL_LOSS": None
+        }
+        assert row["trigger_param"] == special.get(row["alert_type"], row["cause"])
+        assert source not in totals or row["trigger_value"] == latest[source, row["trigger_param"]]
+        assert row["mews_score"] == totals.get(source) and row["cause"] in row["description"]
+
+
+def test_ward_documents_hold_the_wall_display(spark, awkward):
+    shown = sorted(run_sql(EXPECTED_SQL["bigscreen_overview"], awkward).to_pylist(), key=lambda row: row["patient_id"])
+    wards = {row["patient_id"]: row["ward_id"] for row in stored(awkward, "patients")}
+    rows = QUERIES["ward_display_export"](spark, awkward, total_beds=1).collect()
+    assert sorted(row.ward_id for row in rows) == sorted(set(wards.values()) - {None})
+    for row in rows:
+        own, document = [
+            card for card in shown if wards.get(card["patient_id"]) == row.ward_id
+        ], json.loads(row.document)
+        assert (row.occupied_beds, row.free_beds, document["timestamp"]) == (len(own), not own, iso(REPORT_TIME))
+        assert row.patient_scores == ",".join(f"{card['patient_id']}={card['total_score']}" for card in own)
+        assert row.critical == sum(card["risk_level"] == "CRITICAL" for card in own)
+        for written, card in zip(document["patients"], own, strict=True):
+            assert written["vitals"] == {vital.parameter: card[vital.column] for vital in VITALS}
+            assert ",".join(f"{step['t']}={step['s']}" for step in written["mewsTrend"]) == card["score_trend"]
+    assert column(QUERIES["ward_display_export"](spark, awkward, ward_id="W1"), "ward_id") == ["W1"]
+
+
+def test_every_audited_entry_is_in_a_chain_or_in_the_quarantine(spark, awkward, tmp_path):
+    chains = audit.audit_traces(spark, table_path(awkward, "topic_entries"), str(tmp_path))
+    quarantine = Snapshot(spark, f"{tmp_path}/quarantine").read()
+    entries = read_table(spark, awkward, "topic_entries").where("topic LIKE 'ai.%' OR topic = 'standardized.vitals'")
+    assert 0 < quarantine.count() == entries.count() - sum(column(chains, "records + diagnostics + alerts"))
+    assert quarantine.exceptAll(entries).isEmpty()
+
+
+def test_one_patient_can_be_asked_about_from_the_command_line(spark, awkward, tmp_path):
+    options = ["--patient-id", "P0", "--end", "2026-04-10", "--parameters", "heartRate, spo2", "--page-size", "5"]
+    cli.main(["patient", "--data-dir", awkward, *options, "--save-to", f"{tmp_path}/page"], spark)
+    expected = run_sql(f"FROM ({EXPECTED_SQL['vitals_series']}) WHERE patient_id = 'P0' AND entry_no <= 5", awkward)
+    page = spark.read.parquet(f"{tmp_path}/page")
+    assert_same_rows(page.where("section = 'vitals'").select(expected.column_names), expected)
+    assert page.count() == 15
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, awkward, tmp_path):
@@ -225,6 +372,5 @@ def test_queries_and_streams_run_from_the_command_line(spark, awkward, tmp_path)
     assert column(spark.read.parquet(f"{tmp_path}/q"), "patient_count") == [0, 0, 0, 0]
     tables = [f"--{name.replace('_', '-')}={table_path(awkward, name)}" for name in ("device_events", "device_types")]
     cli.main(["stream-signal-loss", *tables, "--output", f"{tmp_path}/s", "--once"], spark)
-    assert set(
-        column(Feed(spark, f"{tmp_path}/s/alerts").read(), "get_json_object(msg_value, '$.alertType')")
-    ) == {"SIGNAL_LOSS"}
+    published = documents.read(Feed(spark, f"{tmp_path}/s/alerts").read(), schemas.ALERT_DOCUMENT)
+    assert set(column(published, "concat(document.type, length(document.alertId))")) == {"SIGNAL_LOSS30"}

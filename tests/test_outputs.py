@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from pulseward.operators.timeline import Timeline
 from pulseward.plans.runs import concurrently, run_number
 from pulseward.sources import scratch
 from pulseward.sources.folders import Folder
-from pulseward.sources.outputs import Feed, KeyedTable, last_cell
-from tests.support import column
+from pulseward.sources.outputs import Feed, KeyedTable, Snapshot, last_cell
+from pulseward.sources.stores import Store
+from pulseward.sources.tables import read_parquet
+from tests.support import column, file_states
 
 pytestmark = pytest.mark.side_by_side
 
@@ -30,6 +33,7 @@ def test_a_batch_is_written_once_and_a_failed_one_stays_invisible(spark, tmp_pat
     with pytest.raises(PySparkException):
         feed.write(spark.range(80).selectExpr("IF(id = 79, raise_error('lost'), id) AS id"), 1)
     assert column(Feed(spark, str(tmp_path)).read(), "id") == [0, 1]
+    assert not list(tmp_path.glob("_draft-*/part-*"))
     assert feed.write(spark.range(7, 8), 1)
     assert (feed.batches(), column(feed.read_newest(), "id")) == ([0, 1], [7])
 
@@ -57,12 +61,52 @@ def test_state_is_read_as_of_a_batch_and_from_few_folders(spark, tmp_path):
     assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"batch=6", "batch=7"}
 
 
-def test_changed_input_or_settings_start_a_new_run(spark, tmp_path):
+@pytest.mark.parametrize(("cumulative", "expected"), [(False, [0, 0, 1, 2, 3]), (True, [0, 0, 1, 0, 2])])
+def test_changed_input_or_settings_start_a_new_run(spark, tmp_path, cumulative, expected):
     source, output = tmp_path / "input.bin", str(tmp_path / "output")
     source.write_bytes(b"a")
-    numbers = [run_number(spark, output, [str(source)], setting) for setting in (4, 4, 5, 4)]
+    numbers = [run_number(spark, output, [str(source)], setting, cumulative=cumulative) for setting in (4, 4, 5, 4)]
     os.utime(source, (1, 1))
-    assert [*numbers, run_number(spark, output, [str(source)], 4)] == [0, 0, 1, 0, 2]
+    assert [*numbers, run_number(spark, output, [str(source)], 4, cumulative=cumulative)] == expected
+
+
+def test_only_the_last_run_of_a_snapshot_can_be_read(spark, tmp_path):
+    for run in (2, 10):
+        Snapshot(spark, str(tmp_path)).write(spark.range(run, run + 1), run)
+    assert column(Snapshot(spark, str(tmp_path)).read(), "id") == [10]
+    assert column(read_parquet(spark, str(tmp_path), "id long"), "id") == [10]
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the columns name"):
+        read_parquet(spark, str(tmp_path), "id long, name string")
+
+
+def test_a_store_merges_and_compacts_only_changed_partitions(spark, tmp_path):
+    table = Store(spark, str(tmp_path), ["key"], "left(key, 1)", merge=last_cell, merge_after=2)
+    table.upsert(cells(spark, ("a1", 0, 0), ("a2", 0, 0), ("b1", 0, 0), (None, 0, 0)), 0)
+    for batch in range(1, 5):
+        table.upsert(cells(spark, ("a1", None, batch), (None, batch, None)), batch)
+    assert not table.upsert(cells(spark, ("a1", 9, 9)), 4)
+    assert contents(table.read()) == {"a1": (0, 4), "a2": (0, 0), "b1": (0, 0), None: (4, 0)}
+    assert contents(table.read(["a"], before=4)) == {"a1": (0, 3), "a2": (0, 0)}
+    assert table.versions() == [(0, 0), (3, 0), (4, 0)] and not table.superseded()
+    assert "Exchange" not in table.read(["b"])._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_rewrite_leaves_other_partitions_and_the_files_of_earlier_runs_alone(spark, tmp_path):
+    def opened():
+        return Store(spark, str(tmp_path), ["key"], "left(key, 1)")
+
+    opened().upsert(cells(spark, ("a1", 1, 0), ("b1", 1, 0), ("b2", 2, 0), ("c1", 3, 0)), 0)
+    before = file_states(tmp_path)
+    for _ in range(2):
+        opened().rewrite("a = 1", lambda rows: rows.where("a <> 1"))
+    assert sorted(contents(opened().read())) == ["b2", "c1"] and opened().versions() == [(0, 0), (0, 1)]
+    assert before.items() < file_states(tmp_path).items()
+    assert sorted(path[-1] for path in opened().superseded()) == ["a", "b"]
+    opened().rewrite("true", lambda rows: rows.limit(0))
+    assert opened().read().isEmpty() and opened().upsert(cells(spark, ("a2", 5, 5)), 1)
+    assert contents(opened().read()) == {"a2": (5, 5)}
 
 
 def test_a_scope_removes_only_what_was_made_in_it(spark):
@@ -82,3 +126,7 @@ def test_a_cluster_must_name_its_shared_folder():
     ).startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.new_path(cluster({}), "test")
+    tiny_table = SimpleNamespace(sparkSession=cluster({}))
+    for use in (lambda: scratch.reusable(tiny_table, "test"), lambda: Timeline.of(tiny_table, ["key"], ["ts"])):
+        with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+            use()

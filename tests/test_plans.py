@@ -25,7 +25,8 @@ SHUFFLES = {
           wide_preview_scan""",
     1: """frame_decode record_snapshots fuse_latest active_devices fuse_sessions mews_fused risk_levels alert_candidates
           trend_change_rate baseline_rounded baseline_exact risk_episodes device_binding binding_history
-          binding_mismatches latest_vitals discover_patients""",
+          binding_mismatches latest_vitals discover_patients diagnostic_fused cross_parameter_alerts
+          trend_five_minutes""",
 }
 
 
@@ -43,6 +44,10 @@ def test_shuffle_count(spark, awkward, name, shuffles):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
+def test_joint_movements_need_no_python(spark, awkward):
+    assert "Python" not in plan_of(QUERIES["cross_parameter_alerts"](spark, awkward))
+
+
 def test_snapshots_read_only_the_fields_that_they_use(spark, awkward):
     with settings(spark, AS_IF_LARGE):
         schema = plan_of(QUERIES["risk_levels"](spark, awkward)).split("ReadSchema")[1]

@@ -20,8 +20,10 @@ from pulseward.streaming.boards import LiveBoard, PointsWithScore
 from pulseward.streaming.collector import CollectorCounters, CollectorStream
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
 from pulseward.streaming.job import ClockedJob
+from pulseward.streaming.journal import Journal
 from pulseward.streaming.monitoring import AlertReminders, FallbackStream, MonitoringStream
 from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge, WindowFusion
+from pulseward.streaming.tracing import run_traced
 from tests import awkward_tables
 from tests.support import TINY_SLICES, assert_matches_sql, assert_same_rows, column, run_sql, settings
 
@@ -139,7 +141,7 @@ def test_stored_state_continues_into_sliced_batches(spark, awkward, tmp_path, na
     [
         ("monitoring_stream_job", {"remember": "30 days"}),
         ("late_records_stream", {"remember": "1 hour"}),
-        ("fuse_tumbling_stream", {"max_lateness": "10000 days"}),
+        ("fuse_tumbling_stream", {"remember": "10000 days"}),
     ],
 )
 def test_bounded_state_gives_the_same_result_within_its_limit(spark, awkward, tmp_path, name, limit):
@@ -169,6 +171,60 @@ def test_published_outputs_do_not_depend_on_batch_borders(spark, awkward, tmp_pa
     assert whole.outputs.diagnostics.read().count() == results.count()
 
 
+def test_a_clock_that_runs_ahead_costs_no_record_its_window(spark, awkward, tmp_path):
+    archive = {
+        record["message_id"]: record for record in pq.read_table(table_path(awkward, "vital_records")).to_pylist()
+    }
+    ahead = {
+        "message_id": "ahead",
+        "published_at": REPORT_TIME,
+        "observations": [{"effective_ts": REPORT_TIME + timedelta(3)}],
+    }
+    source = awkward_tables.write(tmp_path / "source", {"vital_records": [ahead, *archive.values()]})
+    replay = Replay(spark, source, tmp_path, CASES["fuse_tumbling_stream"], remember="1 minute")
+    assert_matches_sql(replay.run_all(), "fuse_tumbling_stream", source)
+
+
+def test_a_first_delivery_is_never_too_late(spark, tmp_path):
+    entries = [
+        {"entry_id": days, "published_at": REPORT_TIME - timedelta(days)}
+        | {"msg_value": f'{{"messageId": "m{days}", "patient": {{"patientId": "p{days}"}}}}'}
+        for days in range(5)
+    ]
+    source = awkward_tables.write(tmp_path / "source", {"record_topic": entries})
+    assert Replay(spark, source, tmp_path, CASES["monitoring_stream_job"], remember="1 hour").run_all().count() == 5
+
+
+@pytest.mark.parametrize("name", [name for name, case in CASES.items() if case.order])
+def test_rows_of_unordered_files_are_set_aside(spark, tmp_path, name):
+    rows = [
+        dict.fromkeys(("published_at", "ts"), REPORT_TIME + timedelta(minutes=minute))
+        | dict.fromkeys(("message_id", "alert_id"), str(minute))
+        | {"entry_id": minute, "msg_value": f'{{"messageId": "{minute}"}}', "patient_id": "p", "alert_type": "t"}
+        for minute in (1, 3, 5, 2, 6)
+    ]
+    source = awkward_tables.write(tmp_path / "source", {CASES[name].tables[0]: rows})
+    replay = Replay(spark, source, tmp_path, CASES[name]._replace(order=()), parts=2)
+    replay.run_all()
+    job = replay.job()
+    aside = job.out_of_order.read() if hasattr(job, "out_of_order") else job.quarantine.read()
+    assert column(aside, f"int({aside.columns[0]})") == [2]
+
+
+def test_only_a_late_row_reads_the_journal_and_only_its_own_partitions(spark, tmp_path):
+    def events(devices, hours):
+        rows = spark.range(devices).selectExpr("id AS device", f"explode(array({hours})) AS hour")
+        return rows.selectExpr("device", "'data' AS kind", "timestamp_seconds(hour * 3600) AS ts", "hour AS event_id")
+
+    journal = Journal(spark, str(tmp_path), "device", "kind", ["event_id"], buckets=4)
+    for write in journal.writes(events(40, "1, 25, 73, 75, 97"), 0):
+        write()
+    in_order, late = (journal.context(events(1, hour), 1) for hour in (98, 72))
+    assert (in_order.partitions, column(in_order.rows, "event_id")) == (set(), [97, 98])
+    assert column(late.rows, "event_id") == [25, 72, 73, 75, 97]
+    assert len(late.partitions) == 3 and len({name[-1] for name in late.partitions}) == 1
+
+
 def test_a_late_event_withdraws_the_alert_for_the_silence_that_it_fills(spark, awkward, tmp_path):
     events = [
         {"event_id": back, "device_id": "d", "device_type": "Monitor", "event_kind": "vitals"}
@@ -215,9 +271,12 @@ def test_on_the_wall_clock_a_silence_is_noticed_without_new_data(spark, awkward,
     source = awkward_tables.write(tmp_path / "source", {"device_events": [event]})
     query = job.start(stream_table(spark, source, "device_events"), interval="100 milliseconds")
 
+    def last_batch():
+        return max((batch for batch, _ in job.table.versions()), default=-1)
+
     def wait_for_batches(count):
-        wanted, deadline = len(job.table.changes.batches()) + count, time.monotonic() + 120
-        while len(job.table.changes.batches()) < wanted:
+        wanted, deadline = last_batch() + count, time.monotonic() + 120
+        while last_batch() < wanted:
             assert time.monotonic() < deadline and not query.awaitTermination(0.2)
 
     try:
@@ -255,6 +314,16 @@ def test_output_without_its_checkpoint_is_refused(spark, awkward, tmp_path):
         job.drain(stream_table(spark, awkward, "device_frames"))
 
 
+def test_each_batch_gives_its_traces_their_own_times(spark, awkward, tmp_path):
+    replay = Replay(
+        spark, awkward, tmp_path, Case(CollectorStream, ("device_frames",), ("received_at", "frame_id")), parts=2
+    )
+    for part in range(2):
+        replay.deliver(part)
+    frames = stream_parquet(spark, f"{tmp_path}/device_frames", schemas.DEVICE_FRAMES, files_per_batch=1)
+    assert len(set(column(run_traced(spark, frames, f"{tmp_path}/traced"), "end_to_end_ms"))) == 2
+
+
 def test_every_trace_is_timed_through_both_jobs(spark, awkward):
     traces = trace_latency_stream(spark, awkward).collect()
     passed = run_sql(f"FROM ({STANDARDIZE_MESSAGES}) WHERE validation_status <> 'failed'", awkward)

@@ -163,11 +163,13 @@ class Page(HTMLParser):
                 *element.landmarks,
                 f"nearest={element.nearest}",
                 f"furniture={not element.landmarks <= {CONTENT}}",
+                f"marked={block.is_marked_as_content()},{element.tag == 'article' or 'under=article' in element.tags}",
                 f"place={place}",
                 f"story={element.below_story},{place}",
                 f"share={share}",
                 f"size={size}",
                 f"linked={linked}",
+                f"linked={linked},{element.tag}",
                 f"sentence={text.endswith(_SENTENCE_ENDS)}",
                 f"copyright={'©' in text}",
                 f"container size={bisect((20, 60, 150), container.prose / container.blocks)}",

@@ -43,7 +43,7 @@ def extract(pages: DataFrame, model: ChainModel) -> DataFrame:
     return pages.withColumn("text", F.arrow_udf(articles, "string")(text_of("html")))
 
 
-def fit(labelled: DataFrame, *, max_chains: int = 2000, penalty: float = 1.0) -> ChainModel:
+def fit(labelled: DataFrame, *, max_chains: int = 2000, penalty: float = 0.3) -> ChainModel:
     """Learn from at most ``max_chains`` chains of up to :data:`CHAIN_BLOCKS` blocks, chosen by hash.
 
     Rows with a null ``html`` or ``main_text`` are left out. A model that saw no page extracts nothing.

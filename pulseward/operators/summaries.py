@@ -6,17 +6,16 @@ from pulseward.functions.clinical import normal_range, risk_band
 from pulseward.functions.times import HOUR, floor_to
 from pulseward.operators.points import SERIES, current_points, score_timeline
 from pulseward.operators.timeline import upcoming
-from pulseward.relational import aggregate, derive, project
+from pulseward.relational import aggregate, derive, project, salted_join
 from pulseward.vocabulary import LEVEL_FROM_SCORE, PARAMETERS, UNASSIGNED
 
 
 def with_ward(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Add each patient's ``ward_id``; ``unassigned`` for patients without one or not on the register.
 
-    The register grows, so it isn't forced into a broadcast. Spark broadcasts it while it is small,
-    and beyond that adaptive execution splits the partitions of hot patients.
+    The register grows, so it isn't forced into a broadcast, and the rows of hot patients are salted.
     """
-    joined = rows.join(patients.select("patient_id", "ward_id"), "patient_id", "left")
+    joined = salted_join(rows, patients.select("patient_id", "ward_id"), "patient_id", "left")
     return derive(joined, ward_id=f"coalesce(ward_id, '{UNASSIGNED}')")
 
 
@@ -39,7 +38,7 @@ def hourly(vital_points: DataFrame) -> DataFrame:
 def ward_quantiles(vital_points: DataFrame, patients: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The 5th, 50th and 95th percentile per ward and parameter, with a rank error of 1/``accuracy``."""
     sketched = aggregate(
-        with_ward(current_points(vital_points), patients),
+        with_ward(current_points(vital_points).select(*SERIES, "ts", "value"), patients),
         ["ward_id", "parameter"],
         points="count(*)",
         found=f"percentile_approx(value, array(0.05, 0.5, 0.95), {accuracy})",

@@ -9,18 +9,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self.path = path
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it doesn't exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The names directly inside the folder that start with ``prefix``; none if it doesn't exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        return [status.getPath().getName() for status in self._files.listStatus(self._path, wanted)]
 
     def create(self) -> None:
         """Make the folder and its parents."""

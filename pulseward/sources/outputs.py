@@ -62,8 +62,8 @@ class Feed:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        parts = (name.partition(self._prefix) for name in Folder(self.spark, self.path).names())
-        return sorted(int(number) for before, _, number in parts if not before and number.isdigit())
+        numbers = (name.removeprefix(self._prefix) for name in Folder(self.spark, self.path).names(self._prefix))
+        return sorted(int(number) for number in numbers if number.isdigit())
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Add ``rows`` as a batch. Returns false, and does nothing, if the batch is already there."""

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.llm.frames import checkpoint, salted_join
+from pulseward.llm.frames import checkpoint
+from pulseward.relational import salted_join
 
 
 def component_roots(links: DataFrame) -> DataFrame:

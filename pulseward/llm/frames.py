@@ -60,22 +60,6 @@ def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
     return joined.withColumns({name: found[name] for name in results.columns if name not in DOCUMENT_KEY}).drop(holder)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``table``, which has one row per ``key``, to rows of which any share may have the same key.
-
-    The rows of a key are spread by their other columns. Only the salts that occur get a copy of the
-    table's row, so rare keys cost no replication.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
-
-
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     """Store ``rows`` in the shared checkpoint folder, and free the shuffle files that led to them."""
     spark = rows.sparkSession

@@ -102,7 +102,7 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
         self._headline = self._find_headline()
-        self._survey()
+        self._relate_elements()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen or tag in _UNSEEN:
@@ -198,7 +198,7 @@ class Page(HTMLParser):
             return max(in_title, key=lambda block: len(block.text))
         return min((block for block in headings if block.prose), key=lambda block: block.element.tag, default=None)
 
-    def _survey(self) -> None:
+    def _relate_elements(self) -> None:
         """Sum the text from the leaves up, then hand each element what its ancestors say about it."""
         for block in self.blocks:
             block.element.prose += block.prose

@@ -19,8 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.llm.frames import checkpoint, salted_join, text_hash, text_of, unused_name
+from pulseward.llm.frames import checkpoint, text_hash, text_of, unused_name
 from pulseward.llm.spans import find_all, let, span, substitute
+from pulseward.relational import salted_join
 
 TERM = "term"
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"

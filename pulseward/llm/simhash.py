@@ -18,9 +18,10 @@ from xxhash import xxh64_intdigest
 
 from pulseward.llm.arrays import bounded_batches, ranges
 from pulseward.llm.components import component_roots, spanning_links
-from pulseward.llm.frames import DOCUMENT_KEY, checkpoint, document_key, salted_join, text_of, unused_name, with_results
+from pulseward.llm.frames import DOCUMENT_KEY, checkpoint, document_key, text_of, unused_name, with_results
 from pulseward.llm.tiles import load_pairs, pack_tiles
 from pulseward.llm.words import folded_words
+from pulseward.relational import salted_join
 
 SHINGLE_SEED = 42
 _MAX_SEGMENTS = 16
@@ -108,7 +109,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = 512
             yield pa.record_batch(list(spanning_links(*np.hstack(links))), names=["a", "b"])
 
     loaded = load_pairs(pairs, tiles, tiles).selectExpr("left.fingerprint AS a", "right.fingerprint AS b")
-    return loaded.mapInArrow(compare, "a long, b long")
+    # Which links stand for a group depends on the batch borders, and a repeated task may draw those
+    # differently. So each task's links are stored whole before any shuffle can mix two attempts.
+    return checkpoint(loaded.mapInArrow(compare, "a long, b long"), "close-links")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

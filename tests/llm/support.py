@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "\n\t \r\n",
     "one",
     "  Leading and trailing  ",
-    "It's 1234, I'LL say: ΟΔΟΣ İstanbul Straße é ﬁ 😀👍🏽",
-    "wide   spaces　 and\u0085 more   \x1c\x1f ᠎ ​ ﻿ end",
+    "It's 1234, I'LL say: ΟΔΟΣ İstanbul Straße e\u0301 ﬁ 😀👍🏽",
+    "wide\u00a0 \u2003spaces\u3000 and\u0085 more \u2028 \x1c\x1f \u180e \u200b \ufeff end",
     "日本語の文には空白がない。",
     "null\x00byte and\x0bvertical\x0ctab",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|>",

@@ -34,7 +34,7 @@ def assert_encodes_alike(name, texts):
 
 @either_vocabulary
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text() | st.text("ast' \n\t1.!Σ  ́\x85\x1c  "), max_size=5))
+@given(st.lists(st.text() | st.text("ast' \n\t1.!Σ\u00a0\u2003\u0301\x85\x1c\u1680\u205f"), max_size=5))
 def test_any_text_is_encoded_as_by_the_package(name, texts):
     assert_encodes_alike(name, texts)
 

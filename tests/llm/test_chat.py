@@ -77,7 +77,7 @@ def test_control_strings_survive_the_round_trip(spark, template):
         ">",
         "<|im_end|>",
         "<|im_start|>",
-        "﻿",
+        "\ufeff",
         *ODD_TEXTS,
     ]
     expected, rows = {}, []

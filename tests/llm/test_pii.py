@@ -132,7 +132,7 @@ def test_revealing_terms_are_generalized_or_removed(spark):
 def test_nulls_long_runs_overlaps_repeated_rows_and_clashing_columns(spark):
     unchanged = [(None, None), (1, "a" * 300_000 + " @ " + "7" * 300_000 + " .1"), *enumerate(ODD_TEXTS, 10)]
     changed = [
-        (None, "﻿😀 +30569309025904 x", "﻿😀 [PHONE] x"),
+        (None, "\ufeff😀 +30569309025904 x", "\ufeff😀 [PHONE] x"),
         *[(2, "1.2.3.4@example.org 1.2.3.4", "[EMAIL] [IP]")] * 2,
         (3, "é 10.0.0.1 " * 20_000, "é [IP] " * 20_000),
         (4, "a@b" + ".c" * 50_000, "[EMAIL]"),

@@ -32,7 +32,21 @@ def edit_log(spark, rows):
 def test_random_edits_of_stored_trees(spark, tmp_path, name, leaf_words):
     (codec, recount), dice = counters(name), random.Random(leaf_words)
     pieces = [
-        " ", "  ", "\n", " ", "'s", "the", "ing", "é", "́", "12", "😀", "<|endoftext|>", "<|endo", ".", " a b c d e f"
+        " ",
+        "  ",
+        "\n",
+        "\u00a0",
+        "'s",
+        "the",
+        "ing",
+        "e\u0301",
+        "\u0301",
+        "12",
+        "😀",
+        "<|endoftext|>",
+        "<|endo",
+        ".",
+        " a b c d e f",
     ]
     texts = dict(enumerate(ODD_TEXTS * 5 + ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(400)]))
     counted = count_tokens(documents(spark, list(texts.items())), codec, leaf_words=leaf_words)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.llm import bpe, decontamination, pii, quality, simhash
-from pulseward.llm.frames import checkpoint
+from pulseward.llm.frames import checkpoint, unused_name
 from pulseward.llm.queries import TOKENIZER_FILE, training_labels
 from pulseward.llm.tables import read_corpus_table
 from pulseward.session import get_session
@@ -36,9 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal data and the words that disclose it. ``n_chars``, if there, becomes the new text's length."""
-    sanitized = pii.sanitize(docs)
-    return sanitized.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else sanitized
+    """Mask personal data and the words that disclose it. Where a text's length changes, any ``n_chars`` follows."""
+    if "n_chars" not in docs.columns:
+        return pii.sanitize(docs)
+    before = unused_name(docs, "length")
+    length = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
+    return pii.sanitize(docs.withColumn(before, F.length("text"))).withColumn("n_chars", length).drop(before)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

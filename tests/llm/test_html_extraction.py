@@ -7,6 +7,8 @@ from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from pulseward.llm import html_extraction
 from pulseward.llm.crf import ChainModel, Step, fit_chains
@@ -15,6 +17,8 @@ from pulseward.llm.tables import read_corpus_table
 from tests.llm.support import collect_passed_through, prose, with_clashing_columns
 from tests.support import data_dir
 
+FRAGMENTS = "<p> </p> <h1> </h1> <article> </div> <td> <a href> </a> <br> <title> <![x <!-- <? < > & &#x \" = word".split()
+
 
 def made_up_page(dice):
     """An invented page with all kinds of furniture, and its article."""
@@ -46,6 +50,14 @@ def test_blocks(markup, blocks):
     assert [block.text for block in page.blocks] == blocks and len(page.steps()) == len(blocks)
 
 
+@given(st.lists(st.sampled_from([*FRAGMENTS, " ", "<div class>", "<a href=x>"]), max_size=30))
+def test_any_broken_markup_gives_a_chain(fragments):
+    page = Page("".join(fragments))
+    assert len(page.steps()) == len(page.blocks) and all(
+        block.text == block.text.strip() != "" for block in page.blocks
+    )
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     dice = random.Random(0)
     for _ in range(50):

@@ -194,6 +194,8 @@ class Codec:
         self._memo_chunks = pa.concat_arrays([self._memo_chunks, new])
         self._memo_offsets = np.append(self._memo_offsets, offsets[1:] + len(self._memo_ids))
         self._memo_ids = np.append(self._memo_ids, ids)
+        # Arrow would keep the pages of its hash tables and of the old memo, which are as large as the memo.
+        pa.default_memory_pool().release_unused()
         starts, ends, indices = self._memo_offsets[entries], self._memo_offsets[entries + 1], coded.indices.to_numpy()
         return starts[indices], (ends - starts)[indices]
 

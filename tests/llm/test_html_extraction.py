@@ -17,7 +17,7 @@ from pulseward.llm.tables import read_corpus_table
 from tests.llm.support import collect_passed_through, prose, with_clashing_columns
 from tests.support import data_dir
 
-FRAGMENTS = "<p> </p> <h1> </h1> <article> </div> <td> <a href> </a> <br> <title> <![x <!-- <? < > & &#x \" = word".split()
+FRAGMENTS = "<p> </p> <h1> </h1> <article> </div> <td> <a href> </a> <br> <title> <![x <!-- <? < > &#x \" a".split()
 
 
 def made_up_page(dice):

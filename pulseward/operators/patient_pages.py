@@ -12,7 +12,7 @@ from pulseward.functions.sql import literal, struct
 from pulseward.functions.times import Period
 from pulseward.operators.points import current_scores, measured
 from pulseward.operators.timeline import Timeline, running_sum
-from pulseward.relational import aggregate, derive, project, stack
+from pulseward.relational import aggregate, derive, project, salted_join, stack
 from pulseward.sources.scratch import materialize
 from pulseward.vocabulary import PARAMETERS, TERM_COLUMNS, VITAL_COLUMNS, VITALS
 
@@ -92,7 +92,7 @@ def _entries(sections: DataFrame, vital_points: DataFrame, mews_points: DataFram
     }
     rows = stack(*(derive(entries, section=literal(section)) for section, entries in known.items()))
     asked = aggregate(sections, _LIST[:2], choices="collect_set(choice)", low="min(low)", high="max(high)")
-    placed = derive(rows, position="IF(section = 'vitals', 1, -1) * unix_micros(ts)").join(asked, list(_LIST[:2]))
+    placed = salted_join(derive(rows, position="IF(section = 'vitals', 1, -1) * unix_micros(ts)"), asked, _LIST[:2])
     listed = derive(placed.where("position >= low AND position < high"), choice="explode(choices)")
     chosen = derive(
         listed, **{v.column: f"IF(find_in_set('{v.parameter}', choice) > 0, {v.column}, NULL)" for v in VITALS}

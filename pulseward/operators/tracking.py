@@ -31,6 +31,7 @@ _ARROW_STATE = pa.struct(
 
 # The states from which a key's series continue, as JSON: Spark is slow to put nested columns into Arrow.
 _SEED = "_seed"
+_VALUES_PER_STEP = 100_000
 
 
 def track(line: Timeline, values: Sequence[str], *, keep_state: bool = False, carry: bool = False) -> Timeline:
@@ -159,12 +160,18 @@ def _write_seed(states: Sequence[State]) -> str:
     return json.dumps([state._asdict() for state in states])
 
 
+def _state_after(state: State, numbers: np.ndarray) -> State:
+    for first in range(0, len(numbers), _VALUES_PER_STEP):
+        _, state = advance(state, numbers[first : first + _VALUES_PER_STEP])
+    return state
+
+
 def _summarize(rows: pa.Table, keys: list[str], values: Sequence[str]) -> pa.Table:
     """A slice's outlines, and how it would end if it were its key's first, where no baseline is settled yet."""
     stored = next(iter(rows[_SEED].drop_null().to_pylist()), None)
     series = [rows[value].drop_null().to_numpy() for value in values]
     seeds = _read_seed(stored, len(values))
-    ends = [advance(seed, numbers)[1] if len(numbers) else seed for seed, numbers in zip(seeds, series)]
+    ends = list(map(_state_after, seeds, series))
     summary = rows.select([*keys, SLICE]).slice(0, 1)
     described = {_SEED: stored, "_outlines": json.dumps(list(map(outline, series))), "_end_if_first": _write_seed(ends)}
     for name, text in described.items():

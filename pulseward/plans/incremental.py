@@ -9,7 +9,7 @@ from pulseward.operators import tracking
 from pulseward.operators.points import POINT_KEY, SERIES, measured
 from pulseward.operators.timeline import Timeline
 from pulseward.plans.runs import concurrently, ledger_path
-from pulseward.relational import aggregate, derive, project
+from pulseward.relational import aggregate, derive, project, salted_join
 from pulseward.sources.folders import Folder
 from pulseward.sources.outputs import Feed, state_table
 from pulseward.sources.scratch import reusable, scratch_scope
@@ -79,7 +79,7 @@ class SeriesState:
             ends = state.select(*SERIES, "last_ts")
             starts = aggregate(writes, SERIES, first_ts="min(ts)")
             if not starts.join(ends, list(SERIES)).where("first_ts <= last_ts").isEmpty():
-                judged = writes.join(ends, list(SERIES), "left")
+                judged = salted_join(writes, ends, SERIES, "left")
                 late = judged.where("ts <= last_ts").join(self._write_ids.read(range(run)), "write_id", "anti")
                 return judged.where("(ts <= last_ts) IS NOT TRUE"), late.select(writes.columns)
         return writes, writes.limit(0)

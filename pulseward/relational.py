@@ -49,16 +49,17 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``table``, which has one row per ``key``, to rows of which any share may have the same key.
+def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``table``, which has one row per key, to rows of which any share may have the same key.
 
     The rows of a key are spread by their other columns. Only the salts that occur get a copy of the
     table's row, so rare keys cost no replication.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pulseward.sources.stores import Store
 
 
 class Context(NamedTuple):
-    """A batch with the earlier rows that it needs, and the journal's partitions that had to be read for them."""
+    """A batch with the earlier rows that it needs, and the partitions that hold those of its late keys."""
 
     rows: DataFrame
     partitions: set[str]
@@ -60,7 +60,8 @@ class Journal:
         touched = aggregate(rows, [self._key], oldest_new="min(ts)")
         heads = self._heads.before(batch).join(touched, self._key, "left" if every_key else "inner")
         overtaken = heads.where("ts >= oldest_new")
-        known, partitions = heads.where("(ts >= oldest_new) IS NOT TRUE").drop("days"), self._partitions_for(overtaken)
+        known = heads.where("(ts >= oldest_new) IS NOT TRUE").drop("days")
+        partitions = self._partitions_for(heads.join(overtaken.select(self._key), self._key, "semi"))
         if partitions:
             late = overtaken.select(self._key, self._kind, "oldest_new")
             known = stack(known, self._rows.read(partitions, before=batch).join(late, [self._key, self._kind]))
@@ -71,11 +72,11 @@ class Journal:
     def _partition_of(self, day: str) -> str:
         return f"concat({day}, '_', pmod(xxhash64({self._key}), {self._buckets}))"
 
-    def _partitions_for(self, overtaken: DataFrame) -> set[str]:
-        """The days from each late row on, and the last before it. There are at most days times buckets."""
+    def _partitions_for(self, late_heads: DataFrame) -> set[str]:
+        """The days from each late row on, and each kind's last before it. There are at most days times buckets."""
         first_day = utc_date("oldest_new")
         days = f"filter(days, (day, at) -> (get(days, at + 1) < {first_day}) IS NOT TRUE)"
-        needed = project(project(overtaken, self._key, day=f"explode({days})"), self._partition_of("day"))
+        needed = project(project(late_heads, self._key, day=f"explode({days})"), self._partition_of("day"))
         return {row[0] for row in needed.distinct().collect()}
 
     def _merge_heads(self, column: str) -> str:

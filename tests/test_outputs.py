@@ -31,9 +31,9 @@ def test_a_batch_is_written_once_and_a_failed_one_stays_invisible(spark, tmp_pat
     assert feed.write(spark.range(2), 0)
     assert not feed.write(spark.range(5), 0)
     with pytest.raises(PySparkException):
-        feed.write(spark.range(80).selectExpr("IF(id = 79, raise_error('lost'), id) AS id"), 1)
+        feed.write(spark.range(80, numPartitions=1).selectExpr("IF(id = 79, raise_error('lost'), id) AS id"), 1)
     assert column(Feed(spark, str(tmp_path)).read(), "id") == [0, 1]
-    assert not list(tmp_path.glob("_draft-*/part-*"))
+    assert not list(tmp_path.glob("_draft-*"))
     assert feed.write(spark.range(7, 8), 1)
     assert (feed.batches(), column(feed.read_newest(), "id")) == ([0, 1], [7])
 

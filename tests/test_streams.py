@@ -238,6 +238,17 @@ def test_a_late_event_withdraws_the_alert_for_the_silence_that_it_fills(spark, a
     assert column(replay.job().alerts.read(), "(event_id, withdrawn)", by="batch") == [(4, False), (4, True)]
 
 
+def test_a_late_event_fills_a_silence_that_another_kind_began_the_day_before(spark, tmp_path):
+    midnight = REPORT_TIME - timedelta(days=1)
+    events = [
+        {"event_id": second, "device_id": "d", "event_kind": kind, "ts": midnight + timedelta(seconds=second)}
+        for kind, second in [("auth", -15), ("vitals", 35), ("vitals", 10)]
+    ]
+    source = awkward_tables.write(tmp_path / "source", {"device_events": events})
+    replay = Replay(spark, source, tmp_path, CASES["device_health_stream_job"], parts=2)
+    assert_matches_sql(replay.run_all(), "device_health_stream_job", source)
+
+
 def test_a_record_that_comes_again_in_a_later_batch_is_stored_once(spark, awkward, tmp_path):
     replay = Replay(spark, awkward, tmp_path, CASES["late_records_stream"], parts=2)
     archive = replay.tables["vital_records"]

@@ -49,6 +49,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert the digits of an endless character reference.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»)")
 
 
@@ -98,7 +99,8 @@ class Page(HTMLParser):
         self._unseen: list[str] = []
         self._after_break = False
         self._title = ""
-        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+        cut_off = _MARKUP_START.search(html, html.rfind(">") + 1)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html[: cut_off.start()] if cut_off else html))
         self.close()
         self._end_block()
         self._headline = self._find_headline()
@@ -143,6 +145,10 @@ class Page(HTMLParser):
         elif self._unseen[0] == "title":
             self._title += data
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a comment. The base class raises an error for keywords that it doesn't know."""
+        return self.parse_bogus_comment(i)
+
     def steps(self) -> list[Step]:
         """The features of each block, and how it is linked to the one before."""
         prose_in = Counter()

@@ -42,8 +42,9 @@ def made_up_page(dice):
         ("<svg><svg></svg><text>no</text></svg><ul><li>a<li>b</ul><table><tr><td>c<td>d", ["a", "b", "c", "d"]),
         ("<div>" * 20_000 + "deep" + "</section>" * 20_000, ["deep"]),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["� A"]),
+        ("<![x]>a<![if !IE]>b " + "<a " * 50_000, ["ab"]),
     ],
-    ids=["empty", "flow", "unseen", "implied ends", "deep", "endless references"],
+    ids=["empty", "flow", "unseen", "implied ends", "deep", "endless references", "cut off"],
 )
 def test_blocks(markup, blocks):
     page = Page(markup)

@@ -8,19 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseward.functions.sql import struct
 from pulseward.functions.times import Period
 from pulseward.operators.paging import first_page
 from pulseward.operators.points import current_scores, measured
 from pulseward.relational import aggregate, project
 from pulseward.vocabulary import TERM_COLUMNS, VITAL_COLUMNS, VITALS, Vital
 
+# Time, then write id, as one number. Unlike a struct it has a fixed width, so aggregates on it need no sort.
+_WRITE_ORDER = f"CAST(unix_micros(ts) AS decimal(18)) * {2**64}BD + write_id"
+
 
 def newest_points(vitals: Sequence[Vital] = VITALS) -> dict[str, str]:
     """Aggregates over writes: each vital's latest point, as a struct with ``ts`` and ``value``."""
-    return {
-        vital.column: f"max(struct(ts, write_id, value)) FILTER (WHERE parameter = '{vital.parameter}')"
-        for vital in vitals
-    }
+
+    def newest(vital: Vital) -> str:
+        own = f"FILTER (WHERE parameter = '{vital.parameter}')"
+        return struct(ts=f"max(ts) {own}", value=f"max_by(value, {_WRITE_ORDER}) {own}")
+
+    return {vital.column: newest(vital) for vital in vitals}
 
 
 def latest_vitals(vital_points: DataFrame, period: Period, vitals: Sequence[Vital] = VITALS) -> DataFrame:

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pulseward.relational import derive
+from pulseward.relational import aggregate, derive
 
 _SALTS = 1024
+# The longest page that Spark cuts in each task before the shuffle.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_page(
@@ -14,19 +16,16 @@ def first_page(
 ) -> DataFrame:
     """Keep the first ``size`` rows of each key by the SQL ``order``, numbered from 1 in ``number``.
 
-    ``total_entries`` counts the key's rows before the limit. A key is salted by its ``row_id``
-    column and each part is cut to a page first, so no task ranks more than a fixed number of pages.
+    ``total_entries`` counts the key's rows before the limit, and is null for a null key. Each task cuts
+    its rows to a page before the shuffle, so a hot key arrives cut down. Spark does that only for short
+    pages; for longer ones a key is salted by its ``row_id`` column, and each part is cut first.
     """
-    by_key = f"PARTITION BY {', '.join(keys)}"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    parts = derive(
-        derive(rows, _salt=f"pmod(xxhash64({row_id}), {_SALTS})"),
-        _part_no=f"row_number() OVER ({by_key}, _salt ORDER BY {order})",
-        _part_size=f"count(*) OVER ({by_key}, _salt ORDER BY {order} {whole})",
-    ).where(f"_part_no <= {size}")
-    pages = derive(
-        parts,
-        **{number: f"row_number() OVER ({by_key} ORDER BY {order})"},
-        total_entries=f"sum(IF(_part_no = 1, _part_size, 0)) OVER ({by_key} ORDER BY {order} {whole})",
-    )
-    return pages.where(f"{number} <= {size}").drop("_salt", "_part_no", "_part_size")
+
+    def cut(candidates: DataFrame, *groups: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {order})"
+        return derive(candidates, **{number: rank}).where(f"{number} <= {size}")
+
+    totals = aggregate(rows, keys, total_entries="count(*)")
+    if size > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        rows = cut(rows, *keys, f"pmod(xxhash64({row_id}), {_SALTS})")
+    return cut(rows, *keys).join(totals, list(keys), "left")

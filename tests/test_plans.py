@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pulseward.functions.times import Period
-from pulseward.operators import history, wide
+from pulseward.operators import history, paging, wide
 from pulseward.queries import REPORT_TIME
 from pulseward.sources.tables import SMALL_INPUT_SETTING, read_table, stream_table
 from pulseward.streaming.monitoring import MonitoringStream
@@ -44,6 +44,32 @@ def test_shuffle_count(spark, awkward, name, shuffles):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["latest_vitals", "current_snapshot"])
+def test_latest_points_are_found_without_sorting_them(spark, awkward, name):
+    assert "SortAggregate" not in plan_of(QUERIES[name](spark, awkward))
+
+
+def test_a_later_microsecond_outweighs_any_write_id(spark):
+    writes = spark.sql(
+        f"""SELECT 'P1' AS patient_id, 'spo2' AS parameter, timestamp_micros(micros) AS ts, write_id, value
+        FROM VALUES (0, {2**63 - 1}L, 90D), (1, {2 - 2**63}L, 91D), (1, {1 - 2**63}L, 92D) t(micros, write_id, value)"""
+    )
+    assert writes.selectExpr(*history.newest_points([SPO2]).values()).first()[0].value == 91
+
+
+@pytest.mark.parametrize("name", ["vitals_series", "mews_history", "alert_history"])
+def test_pages_are_cut_before_the_shuffle(spark, awkward, name):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, awkward)))
+
+
+@pytest.mark.parametrize("size", [1000, 1001])
+def test_short_and_long_pages_keep_their_totals(spark, size):
+    rows = spark.range(3000).selectExpr("id", "id < 2995 AS hot")
+    pages = paging.first_page(rows, ["hot"], "id", size=size, row_id="id", number="entry_no")
+    expected = [(n, n + 1, 2995) for n in range(size)] + [(2995 + n, n + 1, 5) for n in range(5)]
+    assert sorted(pages.select("id", "entry_no", "total_entries").collect()) == expected
+
+
 def test_joint_movements_need_no_python(spark, awkward):
     assert "Python" not in plan_of(QUERIES["cross_parameter_alerts"](spark, awkward))
 

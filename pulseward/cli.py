@@ -52,6 +52,7 @@ BATCH_JOBS = {
     "expire-wide-vitals": stores.expire_wide_vitals,
     "expire-wide-alerts": stores.expire_wide_alerts,
     "advance-series": incremental.advance_series,
+    "repair-series": incremental.repair_series,
     "learn-ranges": learning.learn_ranges,
     "train-deterioration": learning.train_deterioration,
     "predict-deterioration": learning.predict_deterioration,

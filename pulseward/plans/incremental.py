@@ -9,24 +9,27 @@ from pulseward.operators import tracking
 from pulseward.operators.points import POINT_KEY, SERIES, measured
 from pulseward.operators.timeline import Timeline
 from pulseward.plans.runs import concurrently, ledger_path
-from pulseward.relational import aggregate, derive, project, salted_join
+from pulseward.relational import aggregate, derive, project, salted_join, stack
 from pulseward.sources.folders import Folder
-from pulseward.sources.outputs import Feed, state_table
-from pulseward.sources.scratch import reusable, scratch_scope
+from pulseward.sources.outputs import BATCH, Feed, state_table
+from pulseward.sources.scratch import materialize, reusable, scratch_scope
 from pulseward.sources.tables import read_parquet
 
+_WRITE = (*POINT_KEY, "value", "write_id")
+
 
 class SeriesState:
     """A table with each series' baseline and last ten values, advanced by numbered runs.
 
     A baseline can't take in a point from before its last one. Such a write is skipped if an earlier run
-    had it, and otherwise goes to ``late``, where it waits for its series to be recomputed.
+    had it, and otherwise goes to ``late``, where it waits for :meth:`recompute`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.late = Feed(spark, f"{path}/late")
         self._table = state_table(spark, f"{path}/series", SERIES)
         self._write_ids = Feed(spark, f"{path}/write_ids")
+        self._recomputed = Feed(spark, f"{path}/recomputed")
 
     def next_run(self) -> int:
         """The number after that of the last complete run."""
@@ -41,22 +44,41 @@ class SeriesState:
         """Continue from the state that run ``run - 1`` left. Runs count from 0, and repeating one changes nothing."""
         with scratch_scope():
             writes, late = self._unseen(vital_points, run)
-            writes = reusable(project(writes, *POINT_KEY, "value", "write_id"), "new-points")
+            writes = reusable(project(writes, *_WRITE), "new-points")
             seeded = tracking.with_seeds(writes, self._table.before(run), SERIES, ["value"])
-            line = Timeline.of(derive(seeded, write_id="coalesce(write_id, 0)"), SERIES, ["ts"], version="write_id")
-            states = aggregate(
-                tracking.track(line, ["value"], keep_state=True).rows,
-                SERIES,
-                value_state="max(value_state)",
-                last_ts="max(ts)",
-                run_points="count(*)",
-            )
+            states = _final_states(derive(seeded, write_id="coalesce(write_id, 0)"))
             write_ids = writes.select("write_id").union(late.select("write_id"))
             concurrently(
                 late.sparkSession, lambda: self.late.write(late, run), lambda: self._write_ids.write(write_ids, run)
             )
             self._table.upsert(derive(states, run=str(run)), run)
 
+    def waiting(self) -> DataFrame:
+        """The late writes that no state has taken in yet."""
+        since = max(self._recomputed.batches(), default=-1)
+        return self.late.read().where(f"{BATCH} > {since} AND {BATCH} < {self.next_run()}").drop(BATCH)
+
+    def recompute(self, history: DataFrame) -> None:
+        """In a run of its own, start the series with waiting writes anew. The other series aren't touched.
+
+        ``history`` holds the writes of all earlier runs; those that no run had are left for :meth:`advance`.
+        A history that would leave a baseline with fewer samples than it has, as after expiry, is refused.
+        """
+        run = self.next_run()
+        if not run or (waiting := self.waiting()).isEmpty():
+            return
+        series = waiting.select(*SERIES).distinct()
+        with scratch_scope():
+            affected = salted_join(project(measured(history), *_WRITE), series, SERIES)
+            writes = stack(affected.join(self._seen_ids(run), "write_id", "semi"), waiting.select(*_WRITE))
+            states = materialize(_final_states(reusable(writes.distinct(), "history")), "states")
+            stored = project(self._table.before(run), *SERIES, stored_samples="value_state.sample_count")
+            if not states.join(stored, list(SERIES)).where("value_state.sample_count < stored_samples").isEmpty():
+                raise ValueError("the history lacks points that the baselines have taken in")
+            self._table.upsert(derive(states, run=str(run)), run)
+        # This comes last, so that after a failure the writes still wait.
+        self._recomputed.write(series, run)
+
     def read(self) -> DataFrame:
         """Each series' latest value, baseline and trend, and its ``new_points`` in the last run."""
         last_run = self.next_run() - 1
@@ -72,6 +94,9 @@ class SeriesState:
             new_points=f"IF(run = {last_run}, run_points, 0)",
         )
 
+    def _seen_ids(self, run: int) -> DataFrame:
+        return self._write_ids.read(earlier for earlier in self._write_ids.batches() if earlier < run)
+
     def _unseen(self, vital_points: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
         """The writes that continue their series, and the older ones that no run had. Only those need the ids."""
         writes, state = measured(vital_points), self._table.before(run)
@@ -80,11 +105,17 @@ class SeriesState:
             starts = aggregate(writes, SERIES, first_ts="min(ts)")
             if not starts.join(ends, list(SERIES)).where("first_ts <= last_ts").isEmpty():
                 judged = salted_join(writes, ends, SERIES, "left")
-                late = judged.where("ts <= last_ts").join(self._write_ids.read(range(run)), "write_id", "anti")
+                late = judged.where("ts <= last_ts").join(self._seen_ids(run), "write_id", "anti")
                 return judged.where("(ts <= last_ts) IS NOT TRUE"), late.select(writes.columns)
         return writes, writes.limit(0)
 
 
+def _final_states(writes: DataFrame) -> DataFrame:
+    line = Timeline.of(writes, SERIES, ["ts"], version="write_id")
+    tracked = tracking.track(line, ["value"], keep_state=True).rows
+    return aggregate(tracked, SERIES, value_state="max(value_state)", last_ts="max(ts)", run_points="count(*)")
+
+
 def advance_series(spark: SparkSession, vital_points: str, output: str) -> DataFrame:
     """Advance the stored trends and baselines by the points that they haven't seen. Returns the state."""
     Folder(spark, ledger_path(spark, output, "series")).create()
@@ -92,3 +123,14 @@ def advance_series(spark: SparkSession, vital_points: str, output: str) -> DataF
     if not state.has_seen(writes):
         state.advance(writes, state.next_run())
     return state.read()
+
+
+def repair_series(spark: SparkSession, vital_points: str, output: str) -> DataFrame:
+    """Advance the stored trends and baselines, then recompute those with late points. Returns the state.
+
+    Unlike for :func:`advance_series`, ``vital_points`` must hold the whole history.
+    """
+    advance_series(spark, vital_points, output)
+    state = SeriesState(spark, output)
+    state.recompute(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
+    return state.read()

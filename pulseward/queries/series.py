@@ -42,6 +42,17 @@ def baseline_state_merge(spark: SparkSession, data_dir: str, cut: datetime = REP
     return state.read()
 
 
+def late_points_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' state after two runs over the writes as they arrived, and the repair of those that came late."""
+    writes = read_table(spark, data_dir, "vital_points")
+    middle = writes.selectExpr("coalesce(bigint(avg(write_id)), 0)").first()[0]
+    state = SeriesState(spark, new_path(spark, "series-state"))
+    state.advance(writes.where(f"write_id < {middle}"), run=0)
+    state.advance(writes.where(f"write_id >= {middle}"), run=1)
+    state.recompute(writes)
+    return state.read().drop("new_points")
+
+
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' baseline after its outliers have been removed."""
     return baselines.clipped(read_table(spark, data_dir, "vital_points"))

@@ -37,6 +37,8 @@ SELECT patient_id, parameter, ts AS last_ts, value AS latest_value, sample_count
 FROM ({with_baseline(POINTS, "ts")}) WINDOW whole AS (PARTITION BY patient_id, parameter)
 QUALIFY ts = max(ts) OVER whole"""
 
+LATE_POINTS_RECOMPUTE = f"SELECT * EXCLUDE (new_points) FROM ({BASELINE_STATE_MERGE})"
+
 CLIPPED_BASELINE = f"""
 WITH RECURSIVE passes(patient_id, parameter, points, rounds, remaining) AS (
     SELECT patient_id, parameter, count(*), 0, list(value) FROM ({POINTS}) GROUP BY patient_id, parameter

@@ -139,3 +139,27 @@ def test_state_does_not_depend_on_the_cuts_and_a_repeated_run_changes_nothing(sp
     assert file_states(tmp_path) == written
     expected = run_sql(EXPECTED_SQL["baseline_state_merge"], awkward)
     assert_same_rows(state.read().drop("new_points"), expected.drop_columns("new_points"))
+
+
+def test_recomputing_takes_in_late_writes_and_touches_no_other_series(spark, tmp_path):
+    writes = spark.sql(
+        """SELECT write_id, patient_id, 'spo2' AS parameter, '%' AS unit, value, timestamp_seconds(second) AS ts
+        FROM VALUES (1L, 'P1', 90D, 10), (2L, 'P1', 92D, 30), (3L, 'P1', 94D, 40), (4L, 'P2', 99D, 10),
+            (5L, 'P1', 80D, 20), (6L, 'P1', 96D, 40), (7L, 'P1', 97D, 50) t(write_id, patient_id, value, second)"""
+    )
+    state, clean = (SeriesState(spark, f"{tmp_path}/{name}") for name in ("repaired", "clean"))
+    state.advance(writes.where("write_id <= 4"), 0)
+    state.advance(writes.where("write_id IN (5, 6)"), 1)
+    with pytest.raises(ValueError, match="lacks points"):
+        state.recompute(writes.where("write_id > 2"))
+    assert column(state.waiting(), "write_id") == [5, 6]
+
+    state.recompute(writes)
+    state.recompute(writes)
+    assert state.waiting().isEmpty() and state.next_run() == 3
+    assert column(state.read(), "new_points", by="patient_id") == [4, 0]
+
+    state.advance(writes, 3)
+    clean.advance(writes, 0)
+    assert state.waiting().isEmpty()
+    assert_same_rows(state.read().drop("new_points"), clean.read().drop("new_points"))

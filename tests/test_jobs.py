@@ -64,6 +64,7 @@ INPUTS = {
     "migrate-wide-keys": {"wide-rows": "wide_rows"},
     "apply-retention": {},
     "advance-series": {"vital-points": "vital_points"},
+    "repair-series": {"vital-points": "vital_points"},
     "learn-ranges": {"vital-points": "vital_points"},
     "train-deterioration": {"mews-points": "mews_points"},
 }

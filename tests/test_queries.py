@@ -12,7 +12,7 @@ ORDERED_QUERIES = """
     active_connections_series binding_history binding_mismatches device_binding device_health_stream_job
     device_status_changes device_status_stream signal_loss_stream late_records_stream active_devices fuse_sessions
     snapshot_previous_score baseline_exact points_with_score_stream risk_episodes trend_change_rate wide_range_scan
-    cross_parameter_alerts diagnostic_fused trend_five_minutes patient_page
+    cross_parameter_alerts diagnostic_fused trend_five_minutes patient_page late_points_recompute
 """.split()
 
 

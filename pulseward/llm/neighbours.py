@@ -8,24 +8,30 @@ coordinate brings rows of any length onto the sphere without changing their orde
 
 How many probes a recall needs depends on the data, so it is measured: a sample of the queries is
 answered by brute force, and the search takes as many probes as would have found those answers.
+
+The index stores each vector once, with its bucket in every table. The tables are searched one after
+the other, so only one table's copy of the vectors is in shuffle files at a time, and a lost executor
+costs no more than that table.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseward.llm.arrays import changes, offsets_from, pack, ranges, row_numbers, unpack
+from pulseward.llm.arrays import as_lists, changes, offsets_from, pack, ranges, row_numbers, unpack
 from pulseward.llm.frames import checkpoint
-from pulseward.llm.tiles import load_pairs, pack_tiles
-from pulseward.relational import stack
+from pulseward.relational import aggregate, derive, stack
 
 _SCORED = "query_id long, vec_id long, score double"
-_TILE_BYTES = 1 << 18
+_SCORED_IN_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_TILE_ROWS = 1024
+_MAX_CROWDED_BUCKETS = 1 << 20
 _WORKING_VALUES = 1 << 19
 
 
@@ -92,6 +98,7 @@ def nearest_neighbours(
     sample_queries: int = 200,
     tables: int = 8,
     bucket_rows: int = 256,
+    part_bytes: int = 2 << 20,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the ``k`` rows of ``vectors`` with the largest inner products that the index finds.
@@ -104,34 +111,41 @@ def nearest_neighbours(
     Ties go to the smaller id. Rows take no part if the id is null, or the vector is null, zero, or holds
     a null or non-finite value. Shorter vectors are padded with zeros. A repeated row counts once; of
     different vectors under one id, the greatest counts. Other columns are ignored.
+
+    Buckets are made to hold about ``bucket_rows`` rows. One whose rows or queries exceed both
+    ``part_bytes`` and a millionth of their table is shared among tasks, which changes no result.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
-    # Of the copies of a vector, only the first k + 1 can be anyone's neighbours.
-    copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
-    numbered = _usable(vectors).withColumn("copy", copy_number)
-    rows = checkpoint(numbered.where(F.col("copy") <= k + 1).drop("copy"), "rows")
-    asking = checkpoint(_usable(queries), "queries")
+    rows, asking = _usable(vectors), checkpoint(_one_per_id(_usable(queries)), "queries")
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    n_rows, dimension, radius = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
-    query_dimension = asking.agg(F.max(F.size("embedding"))).first()[0]
-    if not n_rows or not query_dimension:
+    n_rows, n_different, dimension, radius = rows.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64("embedding")), F.max(F.size("embedding")), F.max(length)
+    ).first()
+    n_queries, query_dimension = asking.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not n_rows or not n_queries:
         return _ranked(vectors.sparkSession.createDataFrame([], _SCORED), k).withColumn("sample_recall", F.lit(1.0))
 
     single = all(dict(table.dtypes)["embedding"] == "array<float>" for table in (rows, asking))
     space = _Space(max(dimension, query_dimension), np.dtype(np.float32 if single else np.float64))
-    hashing = CrossPolytopeHash(space.dimension, radius, tables, round(math.log2(n_rows / bucket_rows)), seed)
+    hashing = CrossPolytopeHash(space.dimension, radius, tables, round(math.log2(n_different / bucket_rows)), seed)
+    # Of the copies of a vector, only the first k + 1 can be anyone's neighbours.
+    numbered = _one_per_id(rows).withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("id")))
+    index = _with_buckets(numbered.where(F.col("copy") <= k + 1).drop("copy"), space, hashing, None)
     sample = asking.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
-    probes, sample_recall = _probes_for_recall(rows, sample, space, hashing, k, recall)
-    index = _file_in_buckets(rows, space, hashing, None)
+    probes, sample_recall = _probes_for_recall(index, sample, space, hashing, k, recall)
 
     answers = []
     while True:
-        visiting = _file_in_buckets(asking, space, hashing, probes)
-        found = checkpoint(_ranked(_meet(visiting, index, space, k), k), "found")
+        entries = stack(index, _with_buckets(asking, space, hashing, probes))
+        part_rows = math.ceil(max(part_bytes / space.row_bytes, (n_rows + n_queries * probes) / _MAX_CROWDED_BUCKETS))
+        found = None
+        for table in range(tables):
+            scored = _meet(_in_parts(_in_table(entries, table, tables), part_rows), space, k)
+            found = checkpoint(_ranked(stack(scored, found), k), "found")
         satisfied = found.where(F.col("rank") == k).select("query_id")
         asking = asking.join(satisfied.toDF("id"), "id", "anti")
-        if probes == hashing.buckets_per_table or asking.isEmpty():
+        if probes == hashing.buckets_per_table or not (n_queries := asking.count()):
             return stack(found, *answers).withColumn("sample_recall", F.lit(sample_recall))
         answers.append(found.join(satisfied, "query_id", "semi"))
         probes = min(4 * probes, hashing.buckets_per_table)
@@ -144,6 +158,10 @@ class _Space:
     dimension: int
     dtype: np.dtype
 
+    @property
+    def row_bytes(self) -> int:
+        return self.dimension * self.dtype.itemsize
+
     def matrix(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
         lists = pa.chunked_array([embeddings]).combine_chunks()
         sizes = lists.value_lengths().to_numpy()
@@ -151,16 +169,19 @@ class _Space:
         matrix[row_numbers(offsets_from(sizes)), ranges(np.zeros_like(sizes), sizes)] = lists.flatten().to_numpy()
         return matrix
 
-    def tile(self, tile: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-        return tile["id"].values.to_numpy(), unpack(tile["vector"].values, self.dtype)[0].reshape(-1, self.dimension)
+    def unpacked(self, entries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return entries["id"].to_numpy(), unpack(entries["vector"], self.dtype)[0].reshape(-1, self.dimension)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = rows.where(F.col("id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy("id").agg(F.max("embedding").alias("embedding"))
+    return rows.where(F.col("id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("embedding").alias("embedding"))
 
 
 def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,20 +191,20 @@ def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _probes_for_recall(
-    rows: DataFrame, sample: pa.Table, space: _Space, hashing: CrossPolytopeHash, k: int, recall: float
+    index: DataFrame, sample: pa.Table, space: _Space, hashing: CrossPolytopeHash, k: int, recall: float
 ) -> tuple[int, float]:
     """The fewest probes per table that reach ``recall`` on the sample's true neighbours, and the recall reached."""
     sample_ids, sample_vectors = sample["id"].to_numpy(), space.matrix(sample["embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _best_of(sample_ids, sample_vectors, batch["id"].to_numpy(), space.matrix(batch["embedding"]), k)
+            yield _best_of(sample_ids, sample_vectors, *space.unpacked(batch), k)
 
-    nearest = _ranked(rows.mapInArrow(brute_force, _SCORED), k).select("query_id", F.col("vec_id").alias("id"))
-    truth = rows.join(F.broadcast(nearest), "id").toArrow()
+    nearest = _ranked(index.mapInArrow(brute_force, _SCORED), k).select("query_id", F.col("vec_id").alias("id"))
+    truth = index.select("id", "buckets").join(F.broadcast(nearest), "id").toArrow()
     if not len(truth):
         return hashing.buckets_per_table, 1.0
-    asked_by, homes = truth["query_id"].to_numpy(), hashing.buckets(space.matrix(truth["embedding"]))
+    asked_by, homes = truth["query_id"].to_numpy(), np.array(truth["buckets"].to_pylist())[:, :, None]
 
     limit = 64
     while True:
@@ -196,36 +217,61 @@ def _probes_for_recall(
         limit *= 4
 
 
-def _file_in_buckets(rows: DataFrame, space: _Space, hashing: CrossPolytopeHash, probes: int | None) -> DataFrame:
-    """Tiles of the rows in their own buckets or, as queries, in the ``probes`` buckets per table that they visit."""
-    copies = hashing.tables * (probes or 1)
-    step = max(_WORKING_VALUES // (copies * hashing.padded), 1)
+def _with_buckets(rows: DataFrame, space: _Space, hashing: CrossPolytopeHash, probes: int | None) -> DataFrame:
+    """Stored entries: each row with its bucket in every table or, as a query, with ``probes`` buckets in each."""
+    per_row = hashing.tables * (probes or 1)
+    step = max(_WORKING_VALUES // (per_row * hashing.padded), 1)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(step):
-                matrix = space.matrix(part["embedding"])
+                matrix, borders = space.matrix(part["embedding"]), np.arange(part.num_rows + 1)
                 buckets = (hashing.probes(matrix, probes) if probes else hashing.buckets(matrix)).ravel()
-                vectors = pack(np.repeat(matrix, copies, axis=0), space.dimension * np.arange(len(buckets) + 1))
-                yield pa.record_batch(
-                    {"bucket": buckets, "id": np.repeat(part["id"].to_numpy(), copies), "vector": vectors}
-                )
+                columns = [part["id"], pack(matrix, space.dimension * borders), as_lists(buckets, per_row * borders)]
+                yield pa.record_batch(columns, names=["id", "vector", "buckets"])
+
+    entries = rows.mapInArrow(file, "id long, vector binary, buckets array<long>")
+    return checkpoint(entries, "entries").withColumn("is_query", F.lit(probes is not None))
+
+
+def _in_table(entries: DataFrame, table: int, tables: int) -> DataFrame:
+    """Each entry once for every ``bucket`` that it has in one of the tables."""
+    share = f"int(size(buckets) div {tables})"
+    return derive(entries, bucket=f"explode(slice(buckets, {table} * {share} + 1, {share}))").drop("buckets")
 
-    tile_rows = min(max(_TILE_BYTES // (space.dimension * space.dtype.itemsize), 64), 1024)
-    return pack_tiles(rows.mapInArrow(file, "bucket long, id long, vector binary"), "bucket", "id", tile_rows)
 
+def _in_parts(entries: DataFrame, part_rows: int) -> DataFrame:
+    """Deal each bucket's rows and queries into parts of about ``part_rows``, and give every two parts a ``meeting``.
 
-def _meet(asking: DataFrame, index: DataFrame, space: _Space, k: int) -> DataFrame:
+    A bucket needs more than ``part_rows`` entries to be split, which bounds the broadcast list of those that are.
+    """
+    crowded = aggregate(
+        entries,
+        ["bucket"],
+        row_parts=f"ceil(count_if(NOT is_query) / {part_rows})",
+        query_parts=f"ceil(count_if(is_query) / {part_rows})",
+    ).where("row_parts * query_parts > 1")
+    sized = entries.join(F.broadcast(crowded), "bucket", "left").fillna(1, ["row_parts", "query_parts"])
+    paired = derive(sized, other="explode(sequence(0, IF(is_query, row_parts, query_parts) - 1))")
+    return derive(
+        paired,
+        own="pmod(xxhash64(id), IF(is_query, query_parts, row_parts))",
+        meeting="IF(is_query, own * row_parts + other, other * row_parts + own)",
+    ).select(*entries.columns, "meeting")
+
+
+def _meet(entries: DataFrame, space: _Space, k: int) -> DataFrame:
     """Each query's best rows in each tile of the buckets that it probes."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for queries, rows in zip(*batch.columns):
-                yield _best_of(*space.tile(queries), *space.tile(rows), k)
+    def tiles(side: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [space.unpacked(side.slice(start, _TILE_ROWS)) for start in range(0, side.num_rows, _TILE_ROWS)]
+
+    def score(met: pa.Table) -> pa.Table:
+        is_query = met["is_query"].to_numpy()
+        pairs = product(tiles(met.filter(is_query)), tiles(met.filter(~is_query)))
+        return pa.Table.from_batches([_best_of(*queries, *rows, k) for queries, rows in pairs], _SCORED_IN_ARROW)
 
-    visits = asking.selectExpr("bucket", "tile AS left_tile")
-    pairs = visits.join(index.selectExpr("bucket", "tile AS right_tile"), "bucket")
-    return load_pairs(pairs, asking, index).mapInArrow(score, _SCORED)
+    return entries.groupBy("bucket", "meeting").applyInArrow(score, _SCORED)
 
 
 def _best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:

@@ -52,6 +52,18 @@ def test_recall_beyond_the_sample_with_unequal_lengths_and_a_hot_vector(spark):
     assert measured_recall(found, vectors, range(0, 3000, 10), 5) >= 0.9
 
 
+def test_splitting_crowded_buckets_changes_no_result(spark):
+    dice = np.random.default_rng(1)
+    matrix = dice.normal(size=(900, 6))
+    matrix[::3] = 3 + dice.normal(size=(300, 6)) / 1000
+    table = embeddings(spark, list(enumerate(matrix.tolist())))
+    whole, split = (
+        sorted(nearest_neighbours(table, table.where("vec_id % 2 = 0"), k=5, tables=2, part_bytes=size).collect())
+        for size in (1 << 20, 2000)
+    )
+    assert len(whole) == 450 * 5 and split == whole
+
+
 def test_unusable_short_and_repeated_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [

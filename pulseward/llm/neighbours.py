@@ -112,8 +112,8 @@ def nearest_neighbours(
     a null or non-finite value. Shorter vectors are padded with zeros. A repeated row counts once; of
     different vectors under one id, the greatest counts. Other columns are ignored.
 
-    Buckets are made to hold about ``bucket_rows`` rows. One whose rows or queries exceed both
-    ``part_bytes`` and a millionth of their table is shared among tasks, which changes no result.
+    Buckets are made to hold about ``bucket_rows`` rows. One whose rows or queries exceed ``part_bytes`` or
+    a task's fair share is split, into parts of at least a millionth of its table. That changes no result.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
@@ -135,10 +135,12 @@ def nearest_neighbours(
     sample = asking.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
     probes, sample_recall = _probes_for_recall(index, sample, space, hashing, k, recall)
 
-    answers = []
+    answers, tasks = [], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         entries = stack(index, _with_buckets(asking, space, hashing, probes))
-        part_rows = math.ceil(max(part_bytes / space.row_bytes, (n_rows + n_queries * probes) / _MAX_CROWDED_BUCKETS))
+        per_table = n_rows + n_queries * probes
+        wanted_rows = min(part_bytes / space.row_bytes, max(per_table / tasks, bucket_rows / 2))
+        part_rows = math.ceil(max(wanted_rows, per_table / _MAX_CROWDED_BUCKETS))
         found = None
         for table in range(tables):
             scored = _meet(_in_parts(_in_table(entries, table, tables), part_rows), space, k)

@@ -10,7 +10,8 @@ of the information in an entity ``e``: nothing if they are independent, and all
 Where that reaches a threshold, the term is generalized to its first letters, or removed if those
 still disclose as much.
 
-Everything here is built from DataFrame functions. Only documents that hold an entity are shuffled.
+Everything here is built from DataFrame functions. Only documents that hold an entity are shuffled, and
+the copies of one text are spread over the tasks by their ``doc_id``, if the table has one.
 """
 
 from collections.abc import Callable
@@ -124,11 +125,26 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.9, min_support: int =
     beside, a term must meet the entity in ``min_support`` different texts. An entity that is in every
     document holds no information, so nothing discloses it.
     """
-    total = docs.count()
+    return _disclosures(docs, _carriers(docs), threshold, min_support)
+
+
+def _salted_key(docs: DataFrame) -> Column:
+    salts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("doc_id" if "doc_id" in docs.columns else F.lit(0)), F.lit(salts))
+    return F.struct(text_hash().alias("text_hash"), salt.alias("salt"))
+
+
+def _carriers(docs: DataFrame) -> DataFrame:
+    """Each distinct text with ``entities``: its ``terms``, and the ``count`` and the ``salts`` of its rows."""
     entities = F.array_distinct(find_entities(text_of())["entity"])
-    carriers = docs.select(text_hash().alias("text_hash"), "text", F.explode(F.array(entities)).alias("entities"))
-    carriers = carriers.where(F.size("entities") > 0).groupBy("text_hash", "entities", "text").count()
-    carriers = checkpoint(carriers.withColumn("terms", _terms_of(text_of())).drop("text"), "carriers")
+    found = docs.select(_salted_key(docs).alias("key"), "text", F.explode(F.array(entities)).alias("entities"))
+    texts = found.where(F.size("entities") > 0).groupBy("key.text_hash", "entities", "text")
+    texts = texts.agg(F.count("*").alias("count"), F.collect_set("key.salt").alias("salts"))
+    return checkpoint(texts.withColumn("terms", _terms_of(text_of())).drop("text"), "carriers")
+
+
+def _disclosures(docs: DataFrame, carriers: DataFrame, threshold: float, min_support: int) -> DataFrame:
+    total = docs.count()
     mentions = checkpoint(_mentions(carriers, total, min_support), "mentions")
 
     frequencies = docs.select(F.explode(_terms_of(text_of())).alias("term")).groupBy("term")
@@ -177,8 +193,10 @@ def _terms_of(text: Column) -> Column:
 def _with_spans(docs: DataFrame, threshold: float, min_support: int) -> tuple[DataFrame, str]:
     """The documents with a working column of their spans, and that column's name."""
     spans, revealing = unused_name(docs, "spans"), unused_name(docs, "revealing")
-    terms = revealing_terms(docs, threshold, min_support)
+    texts = _carriers(docs)
+    terms = _disclosures(docs, texts, threshold, min_support)
     by_text = terms.groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
+    by_text = by_text.join(texts.select("text_hash", F.explode("salts").alias("salt")), "text_hash")
     by_text = checkpoint(by_text.select(F.struct("*").alias(revealing)), "revealing")
 
     def masked(entity: Column) -> Column:
@@ -186,9 +204,11 @@ def _with_spans(docs: DataFrame, threshold: float, min_support: int) -> tuple[Da
 
     # A column that comes out of a generator is not computed again for the filters on it.
     marked = docs.withColumn(spans, F.explode(F.array(F.transform(find_entities(text_of()), masked).cast(_SPANS))))
-    carriers = marked.where(F.size(spans) > 0).join(by_text, text_hash() == F.col(revealing)["text_hash"], "left")
-    added = _term_spans(text_of(), F.col(spans), F.col(revealing)["terms"])
-    complete = F.when(F.col(revealing).isNull(), F.col(spans)).otherwise(F.concat(spans, added))
+    own, known = _salted_key(docs), F.col(revealing)
+    same = (own["text_hash"] == known["text_hash"]) & (own["salt"] == known["salt"])
+    carriers = marked.where(F.size(spans) > 0).join(by_text, same, "left")
+    added = _term_spans(text_of(), F.col(spans), known["terms"])
+    complete = F.when(known.isNull(), F.col(spans)).otherwise(F.concat(spans, added))
     carriers = carriers.withColumn(spans, _in_order(complete)).drop(revealing)
     return marked.where(F.size(spans) == 0).union(carriers), spans
 

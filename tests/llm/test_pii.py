@@ -129,6 +129,21 @@ def test_revealing_terms_are_generalized_or_removed(spark):
     ]
 
 
+def test_the_copies_of_a_text_are_masked_in_many_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The name and the address are made up for the test.
+    texts = [f"{word} Zyxt at mz@example.org" for word in ["Tell", "Thank", *["Ask"] * 400]]
+    masked = pii.sanitize(documents(spark, list(enumerate(texts + ["Ask at example org"] * 800))))
+    tasks = masked.groupBy("text", F.spark_partition_id()).count().collect()
+    shares = [task["count"] for task in tasks if task.text == "Ask [REMOVED] at [EMAIL]"]
+    assert sum(shares) == 400 and max(shares) < 200
+
+
+def test_texts_need_no_ids(spark):
+    assert pii.sanitize(documents(spark, [(1, "from 10.0.0.1")]).drop("doc_id")).first().text == "from [IP]"
+
+
 def test_nulls_long_runs_overlaps_repeated_rows_and_clashing_columns(spark):
     unchanged = [(None, None), (1, "a" * 300_000 + " @ " + "7" * 300_000 + " .1"), *enumerate(ODD_TEXTS, 10)]
     changed = [

@@ -4,7 +4,8 @@ A hash table turns a unit vector by random signs and fast Hadamard transforms, a
 the signed axis that it ends up nearest to. A query probes its own bucket and the next likeliest in
 each table, and the rows that it meets there are ranked by their exact inner products. One added
 coordinate brings rows of any length onto the sphere without changing their order for any query
-(Neyshabur and Srebro, ICML 2015).
+(Neyshabur and Srebro, ICML 2015). A single very long row would push all others to that coordinate's
+pole, and so into one bucket. So such strays are left outside the sphere, and every query meets them.
 
 How many probes a recall needs depends on the data, so it is measured: a sample of the queries is
 answered by brute force, and the search takes as many probes as would have found those answers.
@@ -25,13 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.llm.arrays import as_lists, changes, offsets_from, pack, ranges, row_numbers, unpack
-from pulseward.llm.frames import checkpoint
+from pulseward.llm.frames import checkpoint, share
 from pulseward.relational import aggregate, derive, stack
 
 _SCORED = "query_id long, vec_id long, score double"
 _SCORED_IN_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _TILE_ROWS = 1024
 _MAX_CROWDED_BUCKETS = 1 << 20
+_STRAY_SHARE, _STRAY_FACTOR = 0.01, 1.25
 _WORKING_VALUES = 1 << 19
 
 
@@ -52,7 +54,7 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row and table, the bucket that holds it. Bucket numbers differ between tables."""
-        scaled = vectors.astype(float) / self.radius
+        scaled = np.clip(vectors.astype(float), -self.radius, self.radius) / self.radius
         lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1, keepdims=True), 0))
         return self._likeliest(np.hstack([scaled, lift]), 1)
 
@@ -118,9 +120,8 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     rows, asking = _usable(vectors), checkpoint(_one_per_id(_usable(queries)), "queries")
-    length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    n_rows, n_different, dimension, radius = rows.agg(
-        F.count("*"), F.approx_count_distinct(F.xxhash64("embedding")), F.max(F.size("embedding")), F.max(length)
+    n_rows, n_different, dimension = rows.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64("embedding")), F.max(F.size("embedding"))
     ).first()
     n_queries, query_dimension = asking.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_rows or not n_queries:
@@ -128,12 +129,13 @@ def nearest_neighbours(
 
     single = all(dict(table.dtypes)["embedding"] == "array<float>" for table in (rows, asking))
     space = _Space(max(dimension, query_dimension), np.dtype(np.float32 if single else np.float64))
+    radius, stray_ids = enclosing_sphere(rows, min(int(_STRAY_SHARE * n_rows), _TILE_ROWS))
     hashing = CrossPolytopeHash(space.dimension, radius, tables, round(math.log2(n_different / bucket_rows)), seed)
     # Of the copies of a vector, only the first k + 1 can be anyone's neighbours.
     numbered = _one_per_id(rows).withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("id")))
     index = _with_buckets(numbered.where(F.col("copy") <= k + 1).drop("copy"), space, hashing, None)
     sample = asking.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
-    probes, sample_recall = _probes_for_recall(index, sample, space, hashing, k, recall)
+    probes, sample_recall = _probes_for_recall(index, sample, stray_ids, space, hashing, k, recall)
 
     answers, tasks = [], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
@@ -141,7 +143,7 @@ def nearest_neighbours(
         per_table = n_rows + n_queries * probes
         wanted_rows = min(part_bytes / space.row_bytes, max(per_table / tasks, bucket_rows / 2))
         part_rows = math.ceil(max(wanted_rows, per_table / _MAX_CROWDED_BUCKETS))
-        found = None
+        found = _meet_strays(entries, stray_ids, space, k) if stray_ids else None
         for table in range(tables):
             scored = _meet(_in_parts(_in_table(entries, table, tables), part_rows), space, k)
             found = checkpoint(_ranked(stack(scored, found), k), "found")
@@ -153,6 +155,14 @@ def nearest_neighbours(
         probes = min(4 * probes, hashing.buckets_per_table)
 
 
+def enclosing_sphere(rows: DataFrame, max_strays: int) -> tuple[float, list[int]]:
+    """The greatest ordinary length of an ``embedding``, and the ``id`` of at most ``max_strays`` much longer ones."""
+    length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    longest = rows.select("id", length.alias("length")).orderBy(F.desc("length"), "id").take(max_strays + 1)
+    radius = next(row.length for row in longest if row.length <= _STRAY_FACTOR * longest[-1].length)
+    return radius, [row.id for row in longest if row.length > radius]
+
+
 @dataclass(frozen=True)
 class _Space:
     """The common length and number type of all vectors."""
@@ -193,7 +203,13 @@ def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _probes_for_recall(
-    index: DataFrame, sample: pa.Table, space: _Space, hashing: CrossPolytopeHash, k: int, recall: float
+    index: DataFrame,
+    sample: pa.Table,
+    stray_ids: list[int],
+    space: _Space,
+    hashing: CrossPolytopeHash,
+    k: int,
+    recall: float,
 ) -> tuple[int, float]:
     """The fewest probes per table that reach ``recall`` on the sample's true neighbours, and the recall reached."""
     sample_ids, sample_vectors = sample["id"].to_numpy(), space.matrix(sample["embedding"])
@@ -206,13 +222,14 @@ def _probes_for_recall(
     truth = index.select("id", "buckets").join(F.broadcast(nearest), "id").toArrow()
     if not len(truth):
         return hashing.buckets_per_table, 1.0
-    asked_by, homes = truth["query_id"].to_numpy(), np.array(truth["buckets"].to_pylist())[:, :, None]
+    sought = ~np.isin(truth["id"].to_numpy(), stray_ids)
+    asked_by, homes = truth["query_id"].to_numpy()[sought], np.array(truth["buckets"].to_pylist())[sought, :, None]
 
     limit = 64
     while True:
         tried = hashing.probes(sample_vectors, limit)
         hits = np.vstack([(homes[asked_by == query] == own).any(axis=1) for query, own in zip(sample_ids, tried)])
-        found = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
+        found = (np.logical_or.accumulate(hits, axis=1).sum(axis=0) + (~sought).sum()) / len(truth)
         if found[-1] >= recall:
             last = int(np.searchsorted(found, recall))
             return last + 1, float(found[last])
@@ -276,6 +293,19 @@ def _meet(entries: DataFrame, space: _Space, k: int) -> DataFrame:
     return entries.groupBy("bucket", "meeting").applyInArrow(score, _SCORED)
 
 
+def _meet_strays(entries: DataFrame, stray_ids: list[int], space: _Space, k: int) -> DataFrame:
+    """Each query's best rows among the strays, which fill at most one tile."""
+    strays = entries.where(~F.col("is_query") & F.col("id").isin(stray_ids))
+    shared = share(entries.sparkSession, space.unpacked(strays.toArrow()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for queries in pa.table(batch).to_batches(_TILE_ROWS):
+                yield _best_of(*space.unpacked(queries), *shared.value, k)
+
+    return entries.where("is_query").select("id", "vector").mapInArrow(score, _SCORED)
+
+
 def _best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:
     """Each query's ``k`` best rows.
 

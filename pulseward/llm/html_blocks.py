@@ -8,14 +8,16 @@ from html.parser import HTMLParser
 
 from pulseward.llm.crf import Step
 
-# How a block relates to the one before: in the same container, in a related one, or elsewhere.
-LINKS = 3
+# How a block relates to the one before: in the same container, in a related one, elsewhere, or under other landmarks.
+LINKS = 4
 
 # Elements by how they take part in the flow of text. All others start and end a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var wbr".split()
 )
+_EMPTY_INLINE = frozenset(("img", "input", "wbr"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base col embed hr link meta param source track".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 # Elements that only group the items of a list, table or quotation inside their container.
@@ -34,18 +36,32 @@ _ENDED_BY = {
 # Words in tags, classes, ids and roles, by the part of a page that they point to.
 CONTENT = "content"
 _LANDMARK_WORDS = {
-    "advert": "ad ads adsense advert advertisement advertising adverts promo promoted sponsor sponsored",
+    "advert": "ad ads adsbygoogle adsense advert advertisement advertising adverts promo promoted sponsor sponsored",
     "comment": "comment comments discussion disqus feedback replies reply respond responses",
     "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "form": "button fieldset form label login newsletter search signup subscribe",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip tags toolbar",
-    "side": "aside complementary popular rail recommended related share sharing side sidebar social trending widget",
+    "side": "aside complementary popular rail recommended related share sharing side sidebar social trending",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "header": "banner header logo masthead topbar",
+    "header": "header logo masthead topbar",
+    # What these two mean depends on where they stand.
+    "banner": "banner",
+    "widget": "widget widgets",
     CONTENT: "article content entry main post story",
 }
 _LANDMARK_OF = {word: landmark for landmark, words in _LANDMARK_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names are often run together, as in ``mainmenu`` and ``commentlist``.
+_COMPOUND = re.compile(
+    f"(?:article|bottom|left|main|page|post|reader|right|site|sub|top|user)?({'|'.join(_LANDMARK_OF)})"
+    "(?:area|banner|bar|block|body|box|container|form|links|list|posts|section|slot|text|unit|wrap|wrapper)?"
+)
+# Classes that tell a state or a topic, such as ``has-sidebar`` and ``tag-social``, and not what an element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|comments-(?:open|closed)|ad-free)")
+_COMMENTS_TITLE = re.compile(
+    r"[\W\d]*(?:reader |user )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert the digits of an endless character reference.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -63,12 +79,17 @@ class Element:
     prose: int = 0
     blocks: int = 0
     has_headline: bool = False
+    first_block: int | None = None
+    # For an inline element that is used as a box, the open elements of its own tag inside it.
+    nested: int = 0
     # Filled in from the top down, once the whole page is known.
     container: "Element | None" = None
     tags: frozenset[str] = frozenset()
     landmarks: frozenset[str] = frozenset()
     nearest: str | None = None
     below_story: int | None = None
+    # Whether it lies in a part of the page that opens with a heading of its own.
+    titled: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -83,6 +104,10 @@ class Block:
         """Whether the page's own markup puts it in the article and in no furniture."""
         return self.element.landmarks == {CONTENT}
 
+    def is_in_article_element(self) -> bool:
+        """Whether an ``article`` element encloses it."""
+        return self.element.tag == "article" or "under=article" in self.element.tags
+
 
 class Page(HTMLParser):
     """The leaf ``blocks`` of a page, in order. Broken markup is read much as a browser would."""
@@ -97,6 +122,7 @@ class Page(HTMLParser):
         self._link_chars = 0
         self._link_holder: Element | None = None
         self._unseen: list[str] = []
+        self._hidden_inline: list[str] = []
         self._after_break = False
         self._title = ""
         cut_off = _MARKUP_START.search(html, html.rfind(">") + 1)
@@ -104,12 +130,16 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
         self._headline = self._find_headline()
-        self._relate_elements()
+        self._sum_up()
+        self._story = self._find_story()
+        self._hand_down()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen or tag in _UNSEEN:
             if not self._unseen or tag == self._unseen[0]:
                 self._unseen.append(tag)
+        elif tag in self._hidden_inline[:1] or not self._hidden_inline and _hides_inline_text(tag, attrs):
+            self._hidden_inline.append(tag)
         elif tag == "a":
             self._link_holder = self._open[-1] if any(name == "href" for name, _ in attrs) else None
         elif tag == "br":
@@ -117,7 +147,9 @@ class Page(HTMLParser):
                 self._end_block()
             self._pieces.append(" ")
             self._after_break = True
-        elif tag not in _INLINE:
+        elif tag in _INLINE and tag == self._open[-1].tag:
+            self._open[-1].nested += 1
+        elif tag not in _INLINE or self._stands_alone(tag, attrs):
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close_element()
@@ -130,25 +162,35 @@ class Page(HTMLParser):
         if self._unseen:
             if tag == self._unseen[0]:
                 self._unseen.pop()
+        elif tag in self._hidden_inline[:1]:
+            self._hidden_inline.pop()
         elif tag == "a":
             self._link_holder = None
+        elif self._open[-1].nested and tag == self._open[-1].tag:
+            self._open[-1].nested -= 1
         elif self._open_tags[tag] or tag == "p":
             self._end_block()
             while self._open_tags[tag] and self._close_element() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if self._unseen[:1] == ["title"]:
+            self._title += data
+        elif not self._unseen and not self._hidden_inline and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             self._link_chars += len(data) if self._link_holder else 0
             self._after_break &= data.isspace()
-        elif self._unseen[0] == "title":
-            self._title += data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a comment. The base class raises an error for keywords that it doesn't know."""
         return self.parse_bogus_comment(i)
 
+    def marked_article(self) -> list[bool]:
+        """Which blocks the markup calls the article. An ``article`` element says it more exactly than ``main``."""
+        marked = [block.is_marked_as_content() for block in self.blocks]
+        enclosed = [is_marked and block.is_in_article_element() for block, is_marked in zip(self.blocks, marked)]
+        return enclosed if any(enclosed) else marked
+
     def steps(self) -> list[Step]:
         """The features of each block, and how it is linked to the one before."""
         prose_in = Counter()
@@ -156,12 +198,18 @@ class Page(HTMLParser):
             prose_in[block.element.container] += block.prose
         most_prose = max(prose_in.values(), default=0) or 1
         place = "before" if self._headline else "unknown"
-        steps, previous = [], None
+        story_size = bisect((3, 5), self._story.blocks) if self._story else None
+        any_marked = any(block.is_marked_as_content() for block in self.blocks)
+        steps, previous, in_comments = [], None, False
         for block in self.blocks:
             element, container, text = block.element, block.element.container, block.text
             place = "headline" if block is self._headline else "after" if place == "headline" else place
+            in_comments &= place != "headline"
             size, linked = bisect((12, 30, 80, 200), len(text)), bisect((0.05, 0.5, 0.9), 1 - block.prose / len(text))
             share = bisect((0.1, 0.3, 0.6, 1), prose_in[container] / most_prose)
+            in_comments |= place != "headline" and _is_comments_title(block)
+            opening = self.blocks[container.first_block]
+            marked, titled = block.is_marked_as_content(), element.titled
             features = [
                 f"tag={element.tag}",
                 f"container={container.tag}",
@@ -169,9 +217,17 @@ class Page(HTMLParser):
                 *element.landmarks,
                 f"nearest={element.nearest}",
                 f"furniture={not element.landmarks <= {CONTENT}}",
-                f"marked={block.is_marked_as_content()},{element.tag == 'article' or 'under=article' in element.tags}",
+                f"marked={marked},{block.is_in_article_element()}",
+                f"marked={marked},{any_marked},titled={titled}",
+                f"marked={marked},{any_marked},{place}",
+                f"opens short={len(opening.text) < 30 and opening is not self._headline},{min(container.blocks, 4)}",
+                f"titled={titled},{marked},{element.below_story}",
                 f"place={place}",
+                f"place={place},{element.tag},{linked},{element.landmarks <= {CONTENT}}",
                 f"story={element.below_story},{place}",
+                f"outside={element.below_story is None},{place},{story_size},{titled}",
+                f"after comments title={in_comments}",
+                f"last={block is self.blocks[-1]},{'©' in text}",
                 f"share={share}",
                 f"size={size}",
                 f"linked={linked}",
@@ -180,10 +236,15 @@ class Page(HTMLParser):
                 f"copyright={'©' in text}",
                 f"container size={bisect((20, 60, 150), container.prose / container.blocks)}",
             ]
-            steps.append(Step(features, _link(previous, container)))
-            previous = container
+            steps.append(Step(features, _link(previous, element)))
+            previous = element
         return steps
 
+    def _stands_alone(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an inline element is used as a box of its own between blocks."""
+        between_blocks = not self._pieces and self._open[-1].tag != "p" and self._open[-1].tag not in _HEADINGS
+        return between_blocks and tag not in _EMPTY_INLINE and _landmark(tag, attrs) in ("advert", "notice")
+
     def _close_element(self) -> str:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
@@ -194,7 +255,7 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(self._open[-1], text, max(len(text) - self._link_chars, 0)))
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+        self._pieces, self._hidden_inline, self._link_chars, self._after_break = [], [], 0, False
 
     def _find_headline(self) -> Block | None:
         """The longest heading that the title repeats, or else the first of the highest rank that isn't a link."""
@@ -202,34 +263,45 @@ class Page(HTMLParser):
         title = " ".join(self._title.split())
         if in_title := [block for block in headings if block.text in title]:
             return max(in_title, key=lambda block: len(block.text))
-        return min((block for block in headings if block.prose), key=lambda block: block.element.tag, default=None)
+        own = [block for block in headings if block.prose and not _is_comments_title(block)]
+        return min(own, key=lambda block: block.element.tag, default=None)
 
-    def _relate_elements(self) -> None:
-        """Sum the text from the leaves up, then hand each element what its ancestors say about it."""
-        for block in self.blocks:
+    def _sum_up(self) -> None:
+        """Tell each element about the blocks inside it."""
+        for number, block in enumerate(self.blocks):
+            element = block.element
+            while element and element.first_block is None:
+                element.first_block, element = number, element.parent
             block.element.prose += block.prose
             block.element.blocks += 1
             block.element.has_headline |= block is self._headline
-        root, *inner = self._elements
-        for element in reversed(inner):
+        for element in reversed(self._elements[1:]):
             element.parent.prose += element.prose
             element.parent.blocks += element.blocks
             element.parent.has_headline |= element.has_headline
 
-        # The story is the innermost element that has the headline and is more than its header.
+    def _find_story(self) -> Element | None:
+        """The innermost element that has the headline and is more than its header."""
         around = [element for element in self._elements if element.has_headline and element.blocks > 1]
         bodies = [
             e
             for e in around
-            if e.landmark != "header" and (e.landmark == CONTENT or e.prose > self._headline.prose + 60)
+            if e.landmark not in ("header", "banner") and (e.landmark == CONTENT or e.prose > self._headline.prose + 60)
         ]
-        story = (bodies or around or [None])[-1]
+        return (bodies or around or [None])[-1]
+
+    def _hand_down(self) -> None:
+        """Tell each element what its ancestors say about it."""
+        (root, *inner), story = self._elements, self._story
+        built_of_widgets = any(element.landmark == "widget" and element.has_headline for element in inner)
         root.container, root.below_story = root, 0 if root is story else None
         for element in inner:
-            parent, landmark = element.parent, element.landmark
-            wraps_story = element.has_headline and parent.below_story is None and 2 * element.prose > root.prose
-            if landmark != CONTENT and (wraps_story or landmark == "header" and parent.nearest == CONTENT):
-                landmark = None
+            parent, landmark = element.parent, _landmark_in_place(element, root, built_of_widgets)
+            element.titled = parent.titled
+            if element.blocks > 1 and not element.has_headline:
+                opening = self.blocks[element.first_block]
+                element.titled |= _is_title(opening)
+                landmark = "comment" if _is_comments_title(opening) else landmark
             element.container = element if element.blocks > 1 and element.tag not in _GROUPING else parent.container
             element.tags = parent.tags | {f"under={parent.tag}"} if len(parent.tags) < 32 else parent.tags
             element.landmarks = parent.landmarks | {landmark} if landmark else parent.landmarks
@@ -240,10 +312,49 @@ class Page(HTMLParser):
                 element.below_story = min(parent.below_story + (element.container is element), 3)
 
 
-def _link(previous: Element | None, container: Element) -> int:
-    if previous is None or previous is container:
+def _link(previous: Element | None, element: Element) -> int:
+    if previous and previous.landmarks - {CONTENT} != element.landmarks - {CONTENT}:
+        return 3
+    before, container = (previous or element).container, element.container
+    if before is container:
         return 0
-    return 1 if previous.parent in (container, container.parent) or container.parent is previous else 2
+    return 1 if before.parent in (container, container.parent) or container.parent is before else 2
+
+
+def _is_title(block: Block) -> bool:
+    return block.element.tag in _HEADINGS and block.prose > 0
+
+
+def _is_comments_title(block: Block) -> bool:
+    return _is_title(block) and len(block.text) < 40 and bool(_COMMENTS_TITLE.fullmatch(block.text))
+
+
+def _landmark_in_place(element: Element, root: Element, built_of_widgets: bool) -> str | None:
+    """What an element's name means where it stands. A wrapper of the story or of the whole page is no furniture."""
+    landmark, in_content = element.landmark, element.parent.nearest == CONTENT
+    if landmark in (None, CONTENT):
+        return landmark
+    wraps_story = element.has_headline and element.parent.below_story is None and 2 * element.prose > root.prose
+    wraps_page = element.tag == "form" and element.blocks == root.blocks and element.prose > 400
+    if wraps_story or wraps_page:
+        return None
+    if landmark == "widget":
+        return None if built_of_widgets else "side"
+    if landmark == "banner" and not element.has_headline:
+        return "advert"
+    if landmark in ("header", "banner"):
+        in_story = element.has_headline or element.parent.below_story is not None or not root.has_headline
+        return None if in_content and in_story else "header"
+    return landmark
+
+
+def _is_hidden(values: dict[str, str | None]) -> bool:
+    styled = _HIDING_STYLE.search(values.get("style") or "")
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(styled)
+
+
+def _hides_inline_text(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return bool(attrs) and tag in _INLINE and tag not in _EMPTY_INLINE and _is_hidden(dict(attrs))
 
 
 def _landmark(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
@@ -251,8 +362,12 @@ def _landmark(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
     if not attrs or tag in ("html", "body"):
         return _LANDMARK_OF.get(tag)
     values = {name: value or "" for name, value in attrs}
-    if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
+    if _is_hidden(values):
         return "hidden"
+    # Such ids are anchors made of the heading's words, whatever those are.
+    if tag in _HEADINGS or tag == "section" and values.get("id", "").count("-") > 1:
+        values.pop("id", None)
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    found = {_LANDMARK_OF.get(word.lower()) for word in _NAME_WORD.findall(names)}
+    words = (_COMPOUND.fullmatch(word.lower()) for word in _NAME_WORD.findall(_MODIFIER.sub("", names)))
+    found = {_LANDMARK_OF[word[1]] for word in words if word}
     return next((landmark for landmark in _LANDMARK_WORDS if landmark in found), None)

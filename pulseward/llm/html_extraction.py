@@ -31,8 +31,8 @@ def extract(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Add ``text``: the blocks of ``html`` that the model takes for the article, in order, with blank lines between.
 
     Character references are decoded, and white space inside a block, a single line break included,
-    becomes one space. Scripts, styles, embedded objects and the title are never text. A page that is
-    null, empty or without an article gives an empty text.
+    becomes one space. Scripts, styles, embedded objects, hidden inline elements and the title are never
+    text. A page that is null, empty or without an article gives an empty text.
     """
 
     def articles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,9 +60,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
     def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
             parsed = map(Page, htmls.to_pylist())
-            yield pa.array(
-                [_joined(page, [block.is_marked_as_content() for block in page.blocks]) for page in parsed], pa.string()
-            )
+            yield pa.array([_joined(page, page.marked_article()) for page in parsed], pa.string())
 
     candidates = pages.select(text_of("html").alias("html")).where(F.col("html").rlike(r"<(?i:article|main)[\s>]"))
     sample = candidates.orderBy(F.xxhash64("html")).limit(max_pages).distinct()

@@ -18,6 +18,7 @@ from tests.llm.support import collect_passed_through, prose, with_clashing_colum
 from tests.support import data_dir
 
 FRAGMENTS = "<p> </p> <h1> </h1> <article> </div> <td> <a href> </a> <br> <title> <![x <!-- <? < > &#x \" a".split()
+TAGS_WITH_ATTRIBUTES = ["<div class>", "<a href=x>", "<b hidden>", "<b class=ad>", "</b x>"]
 
 
 def made_up_page(dice):
@@ -43,15 +44,41 @@ def made_up_page(dice):
         ("<div>" * 20_000 + "deep" + "</section>" * 20_000, ["deep"]),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["� A"]),
         ("<![x]>a<![if !IE]>b " + "<a " * 50_000, ["ab"]),
+        ("<p>a<span hidden>no<span>no</span>no</span> <img hidden>b<i style='display: none'>no<p>c", ["a b", "c"]),
+        ("<div> <span class=ad>a <span>b</span> c</span>d</div><p>e <span class=ad>f</span>", ["a b c", "d", "e f"]),
     ],
-    ids=["empty", "flow", "unseen", "implied ends", "deep", "endless references", "cut off"],
+    ids=["empty", "flow", "unseen", "implied ends", "deep", "endless references", "cut off", "hidden", "inline box"],
 )
 def test_blocks(markup, blocks):
     page = Page(markup)
     assert [block.text for block in page.blocks] == blocks and len(page.steps()) == len(blocks)
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS, " ", "<div class>", "<a href=x>"]), max_size=30))
+@pytest.mark.parametrize(
+    ("markup", "landmarks"),
+    [
+        ('<div class="layout has-sidebar"><article class="post tag-social comments-open">x', {"content"}),
+        ('<div id="maincontent"><div id="commentlist">x', {"content", "comment"}),
+        ('<div class="shadow download address">x', set()),
+        ('<main><section id="search-the-index"><h3 id="social-history">x', {"content"}),
+        ('<article><div class="banner">x', {"content", "advert"}),
+        ('<div class="widget">x', {"side"}),
+        ('<div class="widget"><h1>Head</h1></div><div class="widget">x', set()),
+        ("<form>x", {"form"}),
+        ("<form>" + "<p>The whole page is one form." * 20, set()),
+    ],
+    ids=["states", "compounds", "other words", "anchors", "banner", "widget", "page of widgets", "form", "page form"],
+)
+def test_what_the_names_around_a_block_mean(markup, landmarks):
+    assert Page(markup).blocks[-1].element.landmarks == landmarks
+
+
+def test_an_article_element_labels_more_exactly_than_main():
+    assert Page("<nav>a</nav><main><article>b</article><div>c</div></main>").marked_article() == [False, True, False]
+    assert Page("<nav>a</nav><main>b</main>").marked_article() == [False, True]
+
+
+@given(st.lists(st.sampled_from([*FRAGMENTS, " ", *TAGS_WITH_ATTRIBUTES]), max_size=30))
 def test_any_broken_markup_gives_a_chain(fragments):
     page = Page("".join(fragments))
     assert len(page.steps()) == len(page.blocks) and all(

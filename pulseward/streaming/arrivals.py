@@ -2,7 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseward.operators.records import ARRIVAL_ORDER
 from pulseward.relational import aggregate, attach, derive, stack
@@ -27,6 +31,23 @@ def not_delivered_before(counted: DataFrame) -> DataFrame:
     return counted.where("deliveries IS NULL").drop("deliveries").join(repeats, "message_id", "left_anti")
 
 
+def thin_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Keep only the first row by ``order`` of each ``key`` among the thousands that a task reads together.
+
+    A stream's deduplication combines nothing before its shuffle. After this step it gets few copies of
+    any message, and always the earliest. Only the named columns leave the JVM.
+    """
+
+    def is_first(keys: pa.Array, *positions: pa.Array) -> pa.Array:
+        ascending = pc.sort_indices(pa.table(list(positions), order), [(name, "ascending") for name in order])
+        numbers = pc.dictionary_encode(keys, "encode").indices.take(ascending).to_numpy()
+        first = np.zeros(len(keys), bool)
+        first[ascending.to_numpy()[np.unique(numbers, return_index=True)[1]]] = True
+        return pa.array(first)
+
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key, *order))
+
+
 def split_by_order(
     rows: DataFrame, state: DataFrame | None, keys: Sequence[str], position: str, reached: str
 ) -> tuple[DataFrame, DataFrame]:

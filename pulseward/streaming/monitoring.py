@@ -13,7 +13,7 @@ from pulseward.plans.monitoring import MonitoringOutputs
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
 from pulseward.sources.outputs import BATCH, Feed, state_table
-from pulseward.streaming.arrivals import split_by_order
+from pulseward.streaming.arrivals import split_by_order, thin_copies
 from pulseward.streaming.job import StreamJob
 from pulseward.vocabulary import VITAL_COLUMNS
 
@@ -67,7 +67,7 @@ class MonitoringStream(StreamJob):
         # union read the same shuffle, so the JSON is parsed once.
         identity = "coalesce(concat('message ', message_id), concat('entry ', entry_id))"
         keyed = project(_arrivals(entries), identity=identity, read_at="current_timestamp()", entry="struct(*)")
-        shuffled = keyed.repartition("identity")
+        shuffled = thin_copies(keyed, "identity", ["entry.published_at", "entry.entry_id"]).repartition("identity")
         if self._remember:
             new = shuffled.withWatermark("read_at", self._remember).dropDuplicatesWithinWatermark(["identity"])
         else:

@@ -16,6 +16,7 @@ from pulseward.queries import REPORT_TIME
 from pulseward.queries.collector_sql import STANDARDIZE_MESSAGES
 from pulseward.queries.records import trace_latency_stream
 from pulseward.sources.tables import read_table, stream_parquet, stream_table, table_path
+from pulseward.streaming.arrivals import thin_copies
 from pulseward.streaming.boards import LiveBoard, PointsWithScore
 from pulseward.streaming.collector import CollectorCounters, CollectorStream
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
@@ -185,6 +186,13 @@ def test_a_clock_that_runs_ahead_costs_no_record_its_window(spark, awkward, tmp_
     assert_matches_sql(replay.run_all(), "fuse_tumbling_stream", source)
 
 
+def test_copies_are_thinned_before_their_shuffle_and_the_earliest_stays(spark):
+    rows = spark.range(0, 6000, 1, 2).selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS key", "-id div 10 AS ts")
+    thinned = thin_copies(rows, "key", ["ts", "id"])
+    assert sorted(column(thinned.where("key IS NULL"), "id")) == [2991, 5991]
+    assert thinned.count() == 4002
+
+
 def test_a_first_delivery_is_never_too_late(spark, tmp_path):
     entries = [
         {"entry_id": days, "published_at": REPORT_TIME - timedelta(days)}

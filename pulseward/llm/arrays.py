@@ -111,3 +111,25 @@ def bounded_batches(batches: Iterator[pa.Array], max_bytes: int = 1 << 19) -> It
     for texts in batches:
         for part in bounded_slices(texts, max_bytes):
             yield texts[part]
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches that are sorted by the integer column ``key``, cut anew so that no key is in two of them."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_group := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)

@@ -1,13 +1,30 @@
-"""Reports of the corpus operators over a folder of tables, each a function of ``(spark, data_dir)``.
+"""Reports of the corpus operators, most of them functions of ``(spark, data_dir)`` over a folder of tables.
 
 They give one small row per input row, with digests in place of whole texts, so that two runs or two
 versions of a corpus are cheap to compare. Call the operators for the texts themselves.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.llm import bpe, decontamination, neighbours, pii, quality, simhash, substring_dedup
+from pulseward.llm import (
+    bpe,
+    decontamination,
+    neighbours,
+    periodic_runs,
+    pii,
+    prefix_trie,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from pulseward.llm.tables import read_corpus_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,8 +43,18 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier document has."""
     deduplicated = substring_dedup.remove_repeats(_texts(spark, data_dir), window=13)
-    kept = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
-    return deduplicated.select("doc_id", "n_words", "n_removed", _digest(kept, "kept"), "longest_repeat")
+    return deduplicated.select("doc_id", "n_words", "n_removed", _digest(_single_spaced(), "kept"), "longest_repeat")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice, first copies included."""
+    return suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), min_bytes=200, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        _digest(F.col("kept_bytes"), "kept"),
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +120,49 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of 12 words or more each document has, its longest one, and what collapsing leaves."""
+    ranked = F.transform("runs", lambda run: F.struct((-run["length"]).alias("order"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    collapsed = periodic_runs.collapse_runs(docs.select("doc_id", "text"), min_words=12)
+    return collapsed.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        _digest(F.array_join(lines, ""), "runs"),
+        _digest(_single_spaced(), "collapsed"),
+    )
+
+
+def trie_report(trie: prefix_trie.Trie) -> DataFrame:
+    """The nodes of a trie of conversations, each with a digest of the ids of those that end there."""
+    key = list(prefix_trie.NODE_KEY)
+    listed = trie.endings.select(*key, "part", F.array_join(F.col("members").cast("array<string>"), ",").alias("ids"))
+    in_order = listed.repartition(*key).sortWithinPartitions(*key, "part")
+    digests = in_order.mapInArrow(_digest_endings, "conv_id long, depth long, ends_sha256 string")
+    return trie.nodes.join(digests, key, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
+def _digest_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 can't be computed from parts, so a node's lists pass through it in turn and are never held together."""
+
+    def digests() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (conv_id, depth), parts in groupby(rows, itemgetter("conv_id", "depth")):
+            digest = hashlib.sha256(next(parts)["ids"].encode())
+            for part in parts:
+                digest.update(f",{part['ids']}".encode())
+            yield {"conv_id": conv_id, "depth": depth, "ends_sha256": digest.hexdigest()}
+
+    for rows in batched(digests(), 10_000):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _single_spaced() -> Column:
+    return F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -33,7 +33,7 @@ from pulseward.llm.arrays import (
     unpack,
 )
 from pulseward.llm.frames import DOCUMENT_KEY, checkpoint, document_key, text_of, with_fields, with_results
-from pulseward.llm.words import hash_words, split_words
+from pulseward.llm.words import cut_words, hash_words, split_words
 from pulseward.relational import stack
 
 # A stretch of a document's words. It has a text if the next level must search it.
@@ -233,20 +233,10 @@ def _cut(texts: pa.Array, copied: pa.ListArray) -> pa.StructArray:
     words = split_words(texts)
     flat, rows = copied.flatten(), row_numbers(offsets_from(copied.value_lengths().fill_null(0).to_numpy()))
     starts, ends = (flat.field(name).to_numpy() + words.offsets[rows] for name in ("start", "end"))
-    order = np.argsort(starts)
-    rows, starts, reach = rows[order], starts[order], np.maximum.accumulate(ends[order])
-    opens = changes(rows) | (starts > np.roll(reach, 1))
-    rows, starts, ends = rows[opens], starts[opens], reach[np.roll(opens, -1)]
-    cuts = np.searchsorted(rows, np.arange(len(texts) + 1))
-
-    # The words' data has one more byte than the texts' for each text before.
-    data, borders = unpack(texts)
-    edges = np.column_stack([words.starts[starts] - rows, words.ends[ends - 1] - rows])
-    pieces = np.diff(edges.ravel(), prepend=0, append=len(data))
-    kept = data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
+    cut = cut_words(texts, words, starts, ends)
     return as_structs(
-        text=pack(kept, borders - offsets_from(pieces[1::2])[cuts], pa.string()),
+        text=cut.texts,
         n_words=np.diff(words.offsets),
-        n_removed=np.diff(offsets_from(ends - starts)[cuts]),
-        removed_words=as_lists(as_structs(start=starts - words.offsets[rows], end=ends - words.offsets[rows]), cuts),
+        n_removed=cut.n_removed,
+        removed_words=as_lists(as_structs(start=cut.starts, end=cut.ends), cut.offsets),
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pulseward.llm.arrays import mix, offsets_from, ranges, unpack
+from pulseward.llm.arrays import changes, mix, offsets_from, pack, ranges, unpack
 
 # The bytes that can separate words.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -55,3 +55,36 @@ def hash_words(words: Words) -> np.ndarray:
     rest = lanes[words.starts[word] + skipped] & _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
     np.add.at(hashes, word, mix(skipped.view(np.uint64), rest))
     return hashes
+
+
+class Cut(NamedTuple):
+    """Texts without some of their words, and as a ragged array the ranges that each lost, numbered from its start."""
+
+    texts: pa.Array
+    n_removed: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+
+def cut_words(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> Cut:
+    """Take ranges of the batch's words, which may overlap, out of their texts. The white space around a cut stays."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    rows = np.searchsorted(words.offsets, starts, "right") - 1
+    opens = changes(rows) | (starts > np.roll(reach, 1))
+    rows, starts, ends = rows[opens], starts[opens], reach[np.roll(opens, -1)]
+    cuts = np.searchsorted(rows, np.arange(len(texts) + 1))
+
+    # The words' data has one more byte than the texts' for each text before.
+    data, borders = unpack(texts)
+    edges = np.column_stack([words.starts[starts] - rows, words.ends[ends - 1] - rows])
+    pieces = np.diff(edges.ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
+    return Cut(
+        pack(kept, borders - offsets_from(pieces[1::2])[cuts], pa.string()),
+        np.diff(offsets_from(ends - starts)[cuts]),
+        starts - words.offsets[rows],
+        ends - words.offsets[rows],
+        cuts,
+    )

@@ -10,20 +10,37 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import queries, schemas
-from pulseward.plans import audit, collector, exports, incremental, learning, lookups, monitoring, stores
+from pulseward.plans import (
+    audit,
+    captures,
+    collector,
+    exports,
+    incremental,
+    learning,
+    lookups,
+    monitoring,
+    stores,
+    wide_requests,
+)
 from pulseward.session import get_session
 from pulseward.sources import kafka
 from pulseward.sources.scratch import scratch_scope
 from pulseward.sources.tables import read_parquet, stream_parquet
+from pulseward.streaming.alerts import AlertReminders, AlertSilences
 from pulseward.streaming.boards import LiveBoard, PointsWithScore
 from pulseward.streaming.collector import CollectorCounters, CollectorStream
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
-from pulseward.streaming.monitoring import AlertReminders, FallbackStream, MonitoringStream
+from pulseward.streaming.intake import DiagnosisIntake
+from pulseward.streaming.monitoring import FallbackStream, MonitoringStream
+from pulseward.streaming.ordered import OrderedStream
 from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge, WindowFusion
+from pulseward.streaming.sessions import SessionFusion
 from pulseward.vocabulary import Limits
 
 BATCH_JOBS = {
     "collect-capture": collector.collect_capture,
+    "export-captures": captures.export_captures,
+    "decode-captures": captures.decode_captures,
     "replay-dead-letters": collector.replay_dead_letters,
     "replay-collector": collector.replay_collector,
     "backfill": monitoring.backfill,
@@ -67,6 +84,9 @@ STREAM_JOBS = {
     "stream-redeliveries": (RedeliveryMerge, ["record_topic"]),
     "stream-late-records": (LateRecordSplit, ["vital_records"]),
     "stream-windows": (WindowFusion, ["vital_records"]),
+    "stream-sessions": (SessionFusion, ["vital_records"]),
+    "stream-intake": (DiagnosisIntake, ["topic_entries"]),
+    "stream-silences": (AlertSilences, ["alert_events"]),
     "stream-reminders": (AlertReminders, ["alert_events"]),
     "stream-device-status": (DeviceStatus, ["device_events"]),
     "stream-device-health": (DeviceHealth, ["device_events"]),
@@ -75,6 +95,18 @@ STREAM_JOBS = {
     "stream-scored-points": (PointsWithScore, ["vital_points", "mews_points"]),
 }
 
+REPAIR_JOBS = {
+    name.replace("stream-", "repair-"): (job_class, tables[0])
+    for name, (job_class, tables) in STREAM_JOBS.items()
+    if issubclass(job_class, OrderedStream)
+}
+
+LOOKUPS = {
+    "patient": lookups.ask_about_patient,
+    "wide-history": wide_requests.wide_history,
+    "wide-requests": wide_requests.answer_wide_requests,
+}
+
 _OPTION_HELP = {name: f"Parquet file or folder of {name.replace('_', ' ')}" for name in schemas.TABLES} | {
     "archive": "Parquet file or folder of standardized records",
     "chunks": "Parquet file or folder of connection bytes",
@@ -85,10 +117,16 @@ _OPTION_HELP = {name: f"Parquet file or folder of {name.replace('_', ' ')}" for
     "table": "folder of the table to change",
     "model": "output folder of train-deterioration",
     "as_of": "ISO time that counts as now; UTC unless it names a zone",
-    "remember": "how long message ids are kept, such as '7 days'; else for good",
+    "captures": "folder of capture files",
+    "part_bytes": "how much of a file one task reads at a time",
+    "vitals_table": "folder of the wide vitals table",
+    "alerts_table": "folder of the wide alert table",
+    "already_sent": "the alerts have been silenced already",
+    "hold_late": "let overtaken rows wait for the job's repair command",
+    "publish_to": "Kafka servers that also get the diagnostic and alert topics",
     "limits": "plausible ranges in place of the usual ones, like 8867-4=0:250,8310-5=25:45",
     "redact_secrets": "blank login secrets in the dead letters",
-    "buckets": "key buckets of the journal; fixed once the job has run",
+    "buckets": "key buckets of a new table; by default one for every 16 cores",
     "parameters": "vital signs to show, like heartRate,spo2; else all",
     "timed": "note when each batch starts and ends",
 }
@@ -106,17 +144,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         BATCH_JOBS[command](spark, **options)
     elif command in STREAM_JOBS:
         _run_stream(spark, command, **options)
-    elif command == "patient":
-        _run_query(spark, lookups.ask_about_patient, **options)
+    elif command in REPAIR_JOBS:
+        job_class, table = REPAIR_JOBS[command]
+        further = options.pop(table)
+        job_class(spark, **options).repair(further and read_parquet(spark, further, schemas.TABLES[table]))
+    elif command in LOOKUPS:
+        _run_query(spark, LOOKUPS[command], **options)
     else:
         _run_query(spark, queries.by_name()[options.pop("name")], **options)
 
 
-def _run_stream(
-    spark: SparkSession, command: str, once: bool, interval: str | None, files_per_batch: int | None, **options: object
-) -> None:
+def _run_stream(spark: SparkSession, command: str, once: bool, interval: str | None, **options: object) -> None:
     job_class, tables = STREAM_JOBS[command]
-    streams = [_open_stream(spark, options.pop(table), table, files_per_batch) for table in tables]
+    limits = options.pop("files_per_batch"), options.pop("entries_per_batch")
+    streams = [_open_stream(spark, options.pop(table), table, *limits) for table in tables]
     for table in options.keys() & schemas.TABLES.keys():
         options[table] = read_parquet(spark, options[table], schemas.TABLES[table])
     job = job_class(spark, **options)
@@ -124,10 +165,10 @@ def _run_stream(
     query.awaitTermination()
 
 
-def _open_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None) -> DataFrame:
+def _open_stream(spark: SparkSession, location: str, table: str, files: int | None, entries: int) -> DataFrame:
     if table == "record_topic" and location.startswith("kafka://"):
-        return kafka.subscribe(spark, *location.removeprefix("kafka://").split("/", 1))
-    return stream_parquet(spark, location, schemas.TABLES[table], files_per_batch)
+        return kafka.subscribe(spark, *location.removeprefix("kafka://").split("/", 1), entries_per_batch=entries)
+    return stream_parquet(spark, location, schemas.TABLES[table], files)
 
 
 def _run_query(spark: SparkSession, query: Callable[..., DataFrame], save_to: str | None, **options: object) -> None:
@@ -153,7 +194,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--once", action="store_true", help="stop when the input so far is processed")
         command.add_argument("--interval", help=f"time between batches (default: {job_class.interval})")
         command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
-    _add_query_options(commands.add_parser("patient", **_help(lookups.ask_about_patient)), lookups.ask_about_patient)
+        command.add_argument(
+            "--entries-per-batch", type=int, default=kafka.ENTRIES_PER_BATCH, help="most Kafka entries in one"
+        )
+    for name, (job_class, table) in REPAIR_JOBS.items():
+        command = commands.add_parser(name, **_help(job_class.repair))
+        command.add_argument(_flag(table), help="Parquet file or folder of further rows, such as released dead letters")
+        _add_options(command, job_class)
+    for name, lookup in LOOKUPS.items():
+        _add_query_options(commands.add_parser(name, **_help(lookup)), lookup)
     names = commands.add_parser("query", help="Run a query over a folder of tables.")
     names = names.add_subparsers(dest="name", required=True, metavar="name")
     for name, query in queries.by_name().items():

@@ -29,6 +29,11 @@ def is_number(value: str) -> str:
     return f"(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)')"
 
 
+def string_in(value: str) -> str:
+    """The text in the variant ``value``; null unless it is a JSON string."""
+    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+
+
 def json_line(document: str) -> str:
     """The struct ``document`` as one line of JSON that keeps its null properties."""
     return f"to_json({document}, map('ignoreNullFields', 'false'))"

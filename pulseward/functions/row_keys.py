@@ -1,6 +1,6 @@
 """Keys of the wide tables: patient id, ``_`` and a reversed time, so that newer rows sort first."""
 
-from pulseward.functions.sql import matches
+from pulseward.functions.sql import literal, matches
 
 _LARGEST_BIGINT = 9223372036854775807
 _LAST_MILLISECOND_OF_9999 = 253402300799999
@@ -24,3 +24,13 @@ def key_time(key: str) -> str:
 def key_patient(key: str) -> str:
     """The patient id in a well-formed key. It may itself contain ``_``."""
     return f"left({key}, length({key}) - length(substring_index({key}, '_', -1)) - 1)"
+
+
+def keys_between(key: str, patient_id: str, after_millis: int, until_millis: int) -> str:
+    """Bounds, which reach the scan, on the padded and the unpadded keys of a patient's rows in a period."""
+    newest, oldest = (
+        _LARGEST_BIGINT - min(max(millis, 0), _LAST_MILLISECOND_OF_9999) for millis in (until_millis, after_millis + 1)
+    )
+    prefixes = (f"{patient_id}_0", f"{patient_id}_")
+    spans = (f"{key} >= {literal(f'{start}{newest}')} AND {key} <= {literal(f'{start}{oldest}')}" for start in prefixes)
+    return f"({' OR '.join(spans)})"

@@ -1,6 +1,6 @@
 """General building blocks of SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 Constant = str | int | float | datetime
@@ -8,12 +8,17 @@ Constant = str | int | float | datetime
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def epoch_micros(time: datetime) -> int:
+    """An instant as Spark counts it."""
+    return (time - _EPOCH) // timedelta(microseconds=1)
+
+
 def literal(value: Constant) -> str:
     """A Python constant as SQL. Floats become doubles; datetimes must carry a time zone."""
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, datetime):
-        return f"timestamp_micros({(value - _EPOCH) // timedelta(microseconds=1)}L)"
+        return f"timestamp_micros({epoch_micros(value)}L)"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 
@@ -22,6 +27,14 @@ def one_of(value: str, allowed: Iterable[Constant]) -> str:
     return f"{value} IN ({', '.join(map(literal, allowed))})"
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """Whether any condition holds. They are nested by halves, as a long chain would overflow the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({any_of(conditions[:middle])} OR {any_of(conditions[middle:])})"
+
+
 def lookup(key: str, table: Mapping[Constant, Constant], default: str = "NULL") -> str:
     """Translate ``key`` through a small table of constants."""
     cases = " ".join(f"WHEN {literal(known)} THEN {literal(found)}" for known, found in table.items())

@@ -51,6 +51,11 @@ def utc_date(ts: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({ts}) / 86400)))"
 
 
+def day_order(day: str) -> tuple[int, ...]:
+    """A sort key for a date as Spark writes it, whose year can have a sign and more than four digits."""
+    return tuple(map(int, day.rsplit("-", 2)))
+
+
 def utc_text(ts: str) -> str:
     """``ts`` like ``2026-04-10 09:05:00``."""
     return f"string(timestampadd(SECOND, unix_seconds({ts}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"

@@ -45,6 +45,22 @@ _FINDINGS = {
 }
 
 
+def main_cause() -> str:
+    """An assessed record's first anomaly, or else its heart rate, with value, threshold and trend."""
+    causes = " ".join(
+        f"WHEN {vital.column}_{sign} THEN {_cause(vital.parameter, vital.column, LEVEL_FROM_SCORE[severity])}"
+        for vital in REPORT_ORDER
+        for sign, severity in (("rapid", "WARNING"), ("deviates", "CRITICAL"))
+    )
+    return f"CASE {causes} ELSE {_cause(HEART_RATE.parameter, HEART_RATE.column, 0)} END"
+
+
+def type_of_alert(by_score: bool = False) -> str:
+    """The type of the alert that an assessed record raises; see :func:`raise_alerts`."""
+    is_threshold = f"total_score >= {LEVEL_FROM_SCORE['WARNING']}" if by_score else "anomaly_count > 0"
+    return f"IF({is_threshold}, 'MEWS_THRESHOLD', 'TREND_ABNORMAL')"
+
+
 def raise_alerts(assessed: DataFrame, *kept: str, type_by_score: bool = False) -> DataFrame:
     """One alert, in the columns of ``schemas.ALERT_EVENTS``, for every record that isn't stable.
 
@@ -52,15 +68,7 @@ def raise_alerts(assessed: DataFrame, *kept: str, type_by_score: bool = False) -
     Consumers know alerts with anomalies as ``MEWS_THRESHOLD`` and those without as
     ``TREND_ABNORMAL``. ``type_by_score`` instead names what raised the level: the score or a trend.
     """
-    causes = " ".join(
-        f"WHEN {vital.column}_{sign} THEN {_cause(vital.parameter, vital.column, LEVEL_FROM_SCORE[severity])}"
-        for vital in REPORT_ORDER
-        for sign, severity in (("rapid", "WARNING"), ("deviates", "CRITICAL"))
-    )
-    raised = derive(
-        assessed.where("risk_level <> 'STABLE'"),
-        cause=f"CASE {causes} ELSE {_cause(HEART_RATE.parameter, HEART_RATE.column, 0)} END",
-    )
+    raised = derive(assessed.where("risk_level <> 'STABLE'"), cause=main_cause())
     contributing = array_of(
         (
             f"({vital.column}_rapid OR {vital.column}_deviates) AND cause.parameter <> '{vital.parameter}'",
@@ -73,13 +81,12 @@ def raise_alerts(assessed: DataFrame, *kept: str, type_by_score: bool = False) -
         )
         for vital in REPORT_ORDER
     )
-    is_threshold = f"total_score >= {LEVEL_FROM_SCORE['WARNING']}" if type_by_score else "anomaly_count > 0"
     return project(
         raised,
         "message_id", "trace_id", "patient_id", "risk_level", *kept,
         alert_id=stable_id("alert", "message_id"),
         ts="event_ts",
-        alert_type=f"IF({is_threshold}, 'MEWS_THRESHOLD', 'TREND_ABNORMAL')",
+        alert_type=type_of_alert(type_by_score),
         severity="risk_level",
         mews_score="total_score",
         trigger_param="cause.parameter",

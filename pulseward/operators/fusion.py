@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pulseward.functions.sql import last_known, struct
 from pulseward.functions.times import SECOND, floor_to, micros_between, shift
 from pulseward.operators.records import EVENT_ORDER
-from pulseward.operators.timeline import Timeline, latest, previous
-from pulseward.relational import aggregate, derive, project
+from pulseward.operators.timeline import Timeline, earlier_max, latest, previous
+from pulseward.relational import aggregate, derive, project, stack
 from pulseward.vocabulary import VITAL_COLUMNS
 
 FUSION_SECONDS = 2
@@ -73,7 +73,7 @@ def window_shares(snapshots: DataFrame) -> DataFrame:
         "patient_id",
         window_start=floor_to("event_ts", FUSION_SECONDS * SECOND),
         records="1L",
-        **{c: f"IF({c} IS NULL, NULL, struct({', '.join(EVENT_ORDER)}, {c} AS value))" for c in VITAL_COLUMNS},
+        **_placed_readings(),
     )
 
 
@@ -91,5 +91,38 @@ def windows(merged: DataFrame) -> DataFrame:
     )
 
 
+def session_shares(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot as a session of its own, whose readings keep their place in event order."""
+    return project(
+        snapshots,
+        "patient_id", "message_id", "device_id", "event_ts AS session_start",
+        session_end=shift("event_ts", FUSION_SECONDS * SECOND),
+        records="1L",
+        **_placed_readings(),
+    )
+
+
+def join_sessions(shares: DataFrame) -> DataFrame:
+    """Add ``merged_start``, which is the same for all of a patient's sessions that overlap or touch in a chain."""
+    line = Timeline.of(shares, ["patient_id"], ["session_start", "message_id"])
+    opened = latest("IF(session_start <= _reach, NULL, session_start)")
+    return line.scan(_reach=earlier_max("session_end")).scan(merged_start=opened).result().drop("_reach")
+
+
+def merged_sessions(joined: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each chain of joined sessions. ``members`` has one row for each of its devices."""
+    return aggregate(
+        stack(derive(joined, session_start="merged_start").drop("device_id"), members),
+        ["patient_id", "session_start"],
+        session_end="max(session_end)",
+        devices="count(device_id)",
+        **{column: merge_shares(column) for column in ("records", *VITAL_COLUMNS)},
+    )
+
+
+def _placed_readings() -> dict[str, str]:
+    return {c: f"IF({c} IS NULL, NULL, struct({', '.join(EVENT_ORDER)}, {c} AS value))" for c in VITAL_COLUMNS}
+
+
 def _last_readings() -> dict[str, str]:
     return {column: last_known(column, f"struct({', '.join(EVENT_ORDER)})") for column in VITAL_COLUMNS}

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import SECOND
-from pulseward.operators.timeline import OPENS, SLICE, Batch, Timeline, previous
-from pulseward.relational import aggregate, attach, project
+from pulseward.operators.timeline import OPENS, SLICE, Batch, Timeline, attach_spread, previous
+from pulseward.relational import aggregate, project
 from pulseward.vocabulary import SILENCE_SECONDS
 
 BY_TYPE = ("patient_id", "alert_type")
@@ -37,7 +37,8 @@ def arrange(
 
     ``state``, from :func:`final_state`, continues the silences of earlier alerts.
     """
-    return Timeline.of(alerts if state is None else attach(alerts, state, keys), keys, order, distinct=True)
+    seeded = alerts if state is None else attach_spread(alerts, state, keys, order)
+    return Timeline.of(seeded, keys, order, distinct=True)
 
 
 def mark(line: Timeline, seconds: int = SILENCE_SECONDS) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseward.functions.sql import last_known
-from pulseward.relational import aggregate, attach, derive, newest_per_key, project
+from pulseward.relational import aggregate, attach, derive, join_null_safe, newest_per_key, project
 from pulseward.sources.scratch import materialize, shared_root
 from pulseward.sources.tables import is_small
 
@@ -253,6 +253,19 @@ class Timeline:
         return replace(self, rows=whole.unionByName(slices).drop("_hot_no"), is_sliced=True)
 
 
+def attach_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Like ``attach``, for rows of which any share may have the same key: they are salted by ``spread_by``.
+
+    Only the salts that occur get a copy of the table's rows, and a small input needs none.
+    """
+    if is_small(rows):
+        return attach(rows, table, keys)
+    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = derive(rows, _salt=f"pmod(xxhash64({', '.join(spread_by)}), {salts})")
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return attach(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def _find_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> pa.Table:
     """The keys that outgrow a slice, and how many ``_slices`` each fills.
 

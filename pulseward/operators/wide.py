@@ -1,6 +1,6 @@
 """The wide tables: one row per patient and second, with every cell stored as text.
 
-Files are written in key order, which keeps a patient's rows together and the newest first.
+Files are sorted, which keeps a patient's rows together and the newest first.
 """
 
 from datetime import datetime
@@ -19,30 +19,41 @@ from pulseward.operators.timeline import Timeline, running_sum
 from pulseward.relational import aggregate, derive, derive_once, project
 from pulseward.vocabulary import SCORE_TERMS, VITAL_COLUMNS
 
-_SCORE_READS = {
+# For each cell of a row, the position of the write that it stems from.
+WRITTEN = "_written"
+WRITTEN_TYPE = "array<struct<ts timestamp, id string>>"
+
+SCORE_READS = {
     "total_score": f"IF({matches('m_total_score', '[0-9]{1,9}')}, try_cast(m_total_score AS int), NULL)",
     "risk_level": "m_risk_level",
 }
-_VALUE_READS = {column: parse_decimal(f"v_{column}") for column in VITAL_COLUMNS}
+VALUE_READS = {column: parse_decimal(f"v_{column}") for column in VITAL_COLUMNS}
 
 
-def vitals_cells(scored: DataFrame, later: str = "message_id") -> DataFrame:
+def vitals_cells(scored: DataFrame, later: str = "message_id", *, versioned: bool = False) -> DataFrame:
     """The cells that scored snapshots write, one row per key; null where they write nothing.
 
     Every snapshot writes its score, and one with readings also those and the details. Within a
-    second the last write of each cell wins, by ``event_ts`` and then ``later``.
+    second the last write of each cell wins, by ``event_ts`` and then ``later``. ``versioned`` adds
+    those positions as :data:`WRITTEN`, so that loads can be merged in any order.
     """
     position = f"struct(event_ts, {later})"
     has_readings = f"coalesce({', '.join(VITAL_COLUMNS)}) IS NOT NULL"
     points = {"total_score": "total_score"} | {term.vital.column: term.column for term in SCORE_TERMS}
     points["avpu"] = "avpu_score"
+    # The score cells are written together, and so are the details, so each family has one position.
+    writers = {f"v_{column}": f"{column} IS NOT NULL" for column in VITAL_COLUMNS} | {"m": "true", "d": has_readings}
+    positions = {f"{cells}_at": f"max({position}) FILTER (WHERE {writes})" for cells, writes in writers.items()}
+    written = ", ".join(f"{cell if cell in writers else cell[0]}_at" for cell in schemas.WIDE_CELLS)
     seconds = aggregate(
         scored,
         ["patient_id", f"{floor_to('event_ts', SECOND)} AS row_ts"],
         **{column: last_known(column, position) for column in VITAL_COLUMNS},
         score=f"max_by(struct({', '.join(points.values())}), {position})",
         device_id=last_known(f"IF({has_readings}, coalesce(device_id, ''), NULL)", position),
+        **(positions if versioned else {}),
     )
+    versions = {WRITTEN: f"CAST(array({written}) AS {WRITTEN_TYPE})"} if versioned else {}
     cells = project(
         seconds,
         row_key=row_key("patient_id", "row_ts"),
@@ -52,11 +63,12 @@ def vitals_cells(scored: DataFrame, later: str = "message_id") -> DataFrame:
         d_device_ids="device_id",
         d_timestamp=f"IF(device_id IS NULL, NULL, {iso_text('row_ts')})",
         d_data_quality="IF(device_id IS NULL, NULL, 'good')",
+        **versions,
     )
-    return project(cells, "row_key", *schemas.WIDE_CELLS)
+    return project(cells, "row_key", *schemas.WIDE_CELLS, *versions)
 
 
-def alert_cells(alerts: DataFrame, later: str = "alert_id") -> DataFrame:
+def alert_cells(alerts: DataFrame, later: str = "alert_id", *, versioned: bool = False) -> DataFrame:
     """The cells that alerts write, one row per key. Nulls write nothing, and the last write wins."""
     texts = {
         "a_type": "alert_type",
@@ -74,7 +86,9 @@ def alert_cells(alerts: DataFrame, later: str = "alert_id") -> DataFrame:
     }
     usable = derive(alerts, trigger_value=finite_or_null("trigger_value"))
     writes = project(usable, row_key=row_key("patient_id", "ts"), position=f"struct(ts, {later})", **texts)
-    return aggregate(writes, ["row_key"], **{cell: last_known(cell, "position") for cell in texts})
+    written = ", ".join(f"max(position) FILTER (WHERE {cell} IS NOT NULL)" for cell in schemas.ALERT_CELLS)
+    versions = {WRITTEN: f"CAST(array({written}) AS {WRITTEN_TYPE})"} if versioned else {}
+    return aggregate(writes, ["row_key"], **{cell: last_known(cell, "position") for cell in texts}, **versions)
 
 
 def with_key_parts(rows: DataFrame) -> DataFrame:
@@ -99,21 +113,21 @@ def newest_rows(wide_rows: DataFrame, limit: int = 5) -> DataFrame:
         row_id="row_key",
         number="recency",
     )
-    return project(pages, "row_key", "patient_id", "recency", "row_ts", **_VALUE_READS, **_SCORE_READS)
+    return project(pages, "row_key", "patient_id", "recency", "row_ts", **VALUE_READS, **SCORE_READS)
 
 
 def rows_between(wide_rows: DataFrame, after: datetime, until: datetime) -> DataFrame:
     """The decoded rows with values in a time range. Keys run backwards, so ``until`` is included."""
     with_values = wide_rows.where(" OR ".join(f"{cell} IS NOT NULL" for cell in schemas.VALUE_CELLS))
     in_range = with_key_parts(with_values).where(f"row_ts > {literal(after)} AND row_ts <= {literal(until)}")
-    decoded = project(in_range, "row_key", "patient_id", "row_ts", age="-unix_millis(row_ts)", **_VALUE_READS)
+    decoded = project(in_range, "row_key", "patient_id", "row_ts", age="-unix_millis(row_ts)", **VALUE_READS)
     numbered = Timeline.of(decoded, ["patient_id"], ["age", "row_key"]).scan(recency=running_sum("1"))
     return project(numbered.rows, "row_key", "patient_id", "recency", "row_ts", *VITAL_COLUMNS)
 
 
 def preview(wide_rows: DataFrame, limit: int = 50) -> DataFrame:
     """The first rows of the vitals table in key order, with values rounded for reading."""
-    first = project(_first_rows(wide_rows, limit), "row_key", "scan_no", "key_prefix", **_VALUE_READS, **_SCORE_READS)
+    first = project(_first_rows(wide_rows, limit), "row_key", "scan_no", "key_prefix", **VALUE_READS, **SCORE_READS)
     rounded = {column: nearest_tenth(column) for column in VITAL_COLUMNS}
     return derive(first, **rounded).select(first.columns)
 

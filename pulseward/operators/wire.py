@@ -20,6 +20,7 @@ from pulseward.sources.scratch import materialize, reusable
 
 HEADER_BYTES = 4
 MAX_FRAME_BYTES = 1_048_576
+LINKS = "conn_id bigint, entry bigint, exit bigint, frames bigint"
 # A block holds several frames of the greatest size, so no frame passes over a whole block.
 _FRAMES_PER_BLOCK = 8
 
@@ -132,7 +133,7 @@ def _sliced_at_frame_borders(line: Timeline, max_frame_bytes: int) -> Timeline:
     pieces = materialize(derive(placed.result(), block=f"explode({blocks})"), "blocks")
 
     entered = pieces.where(f"start < (block + 1) * {size}").join(
-        _block_entries(pieces, size, max_frame_bytes), ["conn_id", "block"], "left"
+        _entries_of(pieces, size, max_frame_bytes), ["conn_id", "block"], "left"
     )
     # A block that no frame leads to lies behind an oversize length, and only completes that length.
     cut = derive(
@@ -159,14 +160,18 @@ def _sliced_at_frame_borders(line: Timeline, max_frame_bytes: int) -> Timeline:
     return Timeline(stack(line.rows.where(f"{SLICE} = 0"), hot), line.keys, ("chunk_no", "block"), is_sliced=True)
 
 
-def _block_entries(pieces: DataFrame, size: int, max_frame_bytes: int) -> DataFrame:
+def _entries_of(pieces: DataFrame, size: int, max_frame_bytes: int) -> DataFrame:
     """Where the first frame of each later block starts, and how many frames come before it."""
 
     def link(block: pa.Table) -> pa.Table:
         return _block_links(block, size, max_frame_bytes)
 
     blocks = pieces.select("conn_id", "block", "start", "chunk").groupBy("conn_id", "block")
-    links = blocks.applyInArrow(link, "conn_id bigint, entry bigint, exit bigint, frames bigint")
+    return block_entries(blocks.applyInArrow(link, LINKS), size)
+
+
+def block_entries(links: DataFrame, size: int) -> DataFrame:
+    """Follow :func:`frame_links` from byte 0 to each later ``block``'s true ``entry``, counting ``frames_before``."""
     links = materialize(links, "links")
     # A link matters only if another leads to it, which leaves a handful for each block.
     exits = project(links, "conn_id", entry="exit").distinct()
@@ -179,11 +184,18 @@ def _block_entries(pieces: DataFrame, size: int, max_frame_bytes: int) -> DataFr
 
 
 def _block_links(block: pa.Table, size: int, max_frame_bytes: int) -> pa.Table:
-    """For each place where a block's first frame could start: where its frames leave the block."""
     block = block.sort_by("start")
     origin = block["block"][0].as_py() * size
     skipped = origin - block["start"][0].as_py()
     data = b"".join(block["chunk"].to_pylist())[skipped : skipped + size + HEADER_BYTES - 1]
+    return frame_links(data, block["conn_id"][0].as_py(), origin, size, max_frame_bytes)
+
+
+def frame_links(data: bytes, conn_id: int, origin: int, size: int, max_frame_bytes: int) -> pa.Table:
+    """For each place where a block's first frame could start: where its frames leave the block.
+
+    ``data`` is the ``size`` bytes from ``origin`` on, and the three after them.
+    """
     lengths = np.ndarray(max(len(data) - HEADER_BYTES + 1, 0), ">u4", data, strides=(1,))
     starts = np.flatnonzero(lengths <= max_frame_bytes)
     ends = starts + HEADER_BYTES + lengths[starts]
@@ -197,7 +209,7 @@ def _block_links(block: pa.Table, size: int, max_frame_bytes: int) -> pa.Table:
 
     kept = (starts < HEADER_BYTES + max_frame_bytes) & (ends[last] >= size)
     return pa.table({
-        "conn_id": np.full(kept.sum(), block["conn_id"][0].as_py(), np.int64),
+        "conn_id": np.full(kept.sum(), conn_id, np.int64),
         "entry": origin + starts[kept],
         "exit": origin + ends[last][kept],
         "frames": hops[kept] + 1,

@@ -1,5 +1,7 @@
 """Monitoring as batch jobs: a backfill from the record archive, and the whole way from raw messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
@@ -9,13 +11,14 @@ from pulseward.functions.times import utc_date
 from pulseward.operators import alerts, diagnostics, documents, messages, points, records, silencing, wide
 from pulseward.operators.timeline import Timeline
 from pulseward.plans.collector import CollectorOutputs
-from pulseward.plans.runs import Action, concurrently, is_recomputed, run_number
-from pulseward.plans.stores import wide_table
+from pulseward.plans.runs import concurrently, is_recomputed, run_number
+from pulseward.plans.stores import wide_alerts_table, wide_vitals_table
 from pulseward.relational import aggregate, derive, project
-from pulseward.sources.outputs import Feed, Snapshot
+from pulseward.sources.outputs import Feed, Publication, RevisableFeed, Snapshot, View
 from pulseward.sources.scratch import materialize, scratch_scope
 from pulseward.sources.stores import Store
 from pulseward.sources.tables import read_parquet
+from pulseward.sources.topics import ENTRY_KEY, Topic
 from pulseward.vocabulary import VITAL_COLUMNS
 
 # The names of the topics that downstream diagnosis systems read.
@@ -28,55 +31,69 @@ class MonitoringOutputs:
 
     The time series have the columns of the stored tables, with the batch number as ``write_id``, so
     the history and board operators read them as they are. ``by_day`` splits every output by UTC day.
-    A stream adds to its outputs, and each run of a batch job replaces them.
+    A stream adds to its outputs and can revise them, and also sends both topics to the Kafka servers in
+    ``publish_to``. Each run of a batch job replaces its outputs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, by_day: bool = False):
-        days, recomputed = ["event_date"] if by_day else [], is_recomputed(spark, root)
-        kind = Snapshot if recomputed else Feed
-        self._by_day = by_day
-        self._write_cells = Store.overwrite if recomputed else Store.upsert
-        self.diagnostics = kind(spark, f"{root}/{DIAGNOSTIC_TOPIC}", partition_by=days)
-        self.alerts = kind(spark, f"{root}/{ALERT_TOPIC}", partition_by=days)
-        self.vital_points = kind(spark, f"{root}/vital_points", partition_by=days)
-        self.mews_points = kind(spark, f"{root}/mews_points", partition_by=days)
-        self.wide_vitals = wide_table(spark, f"{root}/wide_vitals", bulk=False)
-        self.wide_alerts = wide_table(spark, f"{root}/wide_alerts", bulk=False)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        by_day: bool = False,
+        publish_to: str | None = None,
+        buckets: int | None = None,
+    ):
+        self._by_day, self._recomputed = by_day, is_recomputed(spark, root)
+
+        def opened(kind: type[Feed], name: str, *options: object) -> Feed:
+            kind, options = (Snapshot, ()) if self._recomputed else (kind, options)
+            return kind(spark, f"{root}/{name}", *options, partition_by=["event_date"] if by_day else [])
+
+        self.diagnostics = opened(Topic, DIAGNOSTIC_TOPIC, publish_to)
+        self.alerts = opened(Topic, ALERT_TOPIC, publish_to)
+        self.vital_points = opened(RevisableFeed, "vital_points", points.POINT_KEY)
+        self.mews_points = opened(RevisableFeed, "mews_points", points.SCORE_KEY)
+        self.wide_vitals = wide_vitals_table(spark, f"{root}/wide_vitals", buckets)
+        self.wide_alerts = wide_alerts_table(spark, f"{root}/wide_alerts", buckets)
+
+    def of_records(self, later: str) -> list[Publication]:
+        """The diagnostics, points, scores and wide rows of assessed records. ``later`` orders equal times."""
+
+        def scores(assessed: DataFrame) -> DataFrame:
+            return points.score_points(derive(assessed, risk_level=risk_band("total_score")), later)
 
-    def record_writes(self, assessed: DataFrame, batch: int, later: str) -> list[Action]:
-        """The writes of diagnostics, points, scores and wide rows. ``later`` orders equal times."""
+        return [
+            self.diagnostic_topic(later),
+            self._series(self.vital_points, points.POINT_KEY, partial(points.reading_points, later=later)),
+            self._series(self.mews_points, points.SCORE_KEY, scores),
+            self._wide(self.wide_vitals, partial(wide.vitals_cells, later=later)),
+        ]
 
-        def series(rows: DataFrame) -> DataFrame:
-            return self._dated(derive(rows, write_id=f"{batch}L"), "ts")
+    def of_alerts(self, later: str) -> list[Publication]:
+        """The documents and the wide rows of sent alerts."""
+        return [self.alert_topic(), self._wide(self.wide_alerts, partial(wide.alert_cells, later=later))]
 
-        def scores() -> DataFrame:
-            return series(points.score_points(derive(assessed, risk_level=risk_band("total_score")), later))
+    def diagnostic_topic(self, identity: str) -> Publication:
+        """One diagnostic document per assessed row; the ``identity`` column tells them apart."""
+        return self._topic(self.diagnostics, partial(documents.diagnostic_entries, entry_id=f"xxhash64({identity})"))
 
-        return [
-            lambda: self.write_diagnostics(assessed, batch, later),
-            lambda: self.vital_points.write(series(points.reading_points(assessed, later)), batch),
-            lambda: self.mews_points.write(scores(), batch),
-            lambda: self._write_wide(self.wide_vitals, wide.vitals_cells(assessed, later), batch),
-        ]
+    def alert_topic(self) -> Publication:
+        """One document per sent alert."""
+        return self._topic(self.alerts, documents.alert_entries)
 
-    def alert_writes(self, sent: DataFrame, batch: int, later: str) -> list[Action]:
-        """The writes of sent alerts as documents and as wide rows."""
-        return [
-            lambda: self.write_alerts(sent, batch),
-            lambda: self._write_wide(self.wide_alerts, wide.alert_cells(sent, later), batch),
-        ]
+    def _topic(self, feed: Feed, view: View) -> Publication:
+        return Publication(ENTRY_KEY, view, lambda rows, batch: feed.write(self._dated(rows, "published_at"), batch))
 
-    def write_diagnostics(self, assessed: DataFrame, batch: int, identity: str) -> None:
-        """Publish one diagnostic document per assessed row; the ``identity`` column tells them apart."""
-        entries = documents.diagnostic_entries(assessed, f"xxhash64({identity})")
-        self.diagnostics.write(self._dated(entries, "published_at"), batch)
+    def _series(self, feed: Feed, keys: tuple[str, ...], view: View) -> Publication:
+        def write(rows: DataFrame, batch: int) -> None:
+            feed.write(self._dated(derive(rows, write_id=f"{batch}L"), "ts"), batch)
 
-    def write_alerts(self, sent: DataFrame, batch: int) -> None:
-        """Publish one document per sent alert."""
-        self.alerts.write(self._dated(documents.alert_entries(sent), "published_at"), batch)
+        return Publication(keys, view, write)
 
-    def _write_wide(self, table: Store, cells: DataFrame, batch: int) -> None:
-        self._write_cells(table, self._dated(cells, key_time("row_key")), batch)
+    def _wide(self, table: Store, view: View) -> Publication:
+        write = table.overwrite if self._recomputed else table.upsert
+        return Publication(table.keys, view, lambda rows, batch: write(self._dated(rows, key_time("row_key")), batch))
 
     def _dated(self, rows: DataFrame, ts: str) -> DataFrame:
         return derive(rows, event_date=utc_date(ts)) if self._by_day else rows
@@ -98,11 +115,12 @@ def backfill(spark: SparkSession, archive: str, output: str) -> DataFrame:
             sent = materialize(sent, "sent")
             concurrently(
                 spark,
-                *outputs.alert_writes(sent, run, "message_id"),
+                *(partial(output.add, sent, run) for output in outputs.of_alerts("message_id")),
                 lambda: report.write(_daily_report(assessed, sent), run),
             )
 
-        concurrently(spark, alert_and_report, *outputs.record_writes(assessed, run, "message_id"))
+        writes = (partial(output.add, assessed, run) for output in outputs.of_records("message_id"))
+        concurrently(spark, alert_and_report, *writes)
     return report.read_batch(run)
 
 
@@ -127,8 +145,8 @@ def devices_to_alerts(spark: SparkSession, frames: str, output: str) -> DataFram
             sent = silencing.sent_alerts(alerts.raise_alerts(assessed, "frame_id"), order=("ts", "frame_id"))
             concurrently(
                 spark,
-                lambda: monitored.write_alerts(sent_alerts.publish(sent, run), run),
-                lambda: monitored.write_diagnostics(assessed, run, "frame_id"),
+                lambda: monitored.alert_topic().add(sent_alerts.publish(sent, run), run),
+                lambda: monitored.diagnostic_topic("frame_id").add(assessed, run),
             )
 
         concurrently(spark, monitor, lambda: collected.write(routed, ("frame_id",), run))

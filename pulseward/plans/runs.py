@@ -53,11 +53,10 @@ def run_number(
     return len(runs)
 
 
-def concurrently(spark: SparkSession, *actions: Action) -> None:
-    """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
+def concurrently(spark: SparkSession, *actions: Action) -> list:
+    """Run independent Spark actions side by side. Waits for all, then gives their results or the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]

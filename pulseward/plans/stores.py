@@ -1,21 +1,22 @@
 """Jobs that maintain the stores: upserts, key migration and retention."""
 
 import logging
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward import schemas
-from pulseward.functions.row_keys import key_time
+from pulseward.functions.row_keys import key_patient, key_time
 from pulseward.functions.sql import literal, lookup
-from pulseward.functions.times import utc_date
+from pulseward.functions.times import HOUR, day_order, shift, utc_date
 from pulseward.operators import points, records, scoring, silencing, wide
 from pulseward.plans.runs import concurrently, run_number
 from pulseward.relational import aggregate, derive, project, stack
-from pulseward.sources.outputs import Snapshot, last_cell
+from pulseward.sources.outputs import BATCH, WITHDRAWN, Snapshot
 from pulseward.sources.scratch import scratch_scope
-from pulseward.sources.stores import Store
+from pulseward.sources.stores import UNDATED, Store
 from pulseward.sources.tables import read_parquet, read_table, table_path
 from pulseward.vocabulary import UNKNOWN
 
@@ -33,6 +34,10 @@ class Retention(NamedTuple):
         """Whether a row's time lies more than the limit back; null if it has none."""
         return f"{self.time} < {literal(as_of - timedelta(days=self.days))}"
 
+    def border_day(self, as_of: datetime) -> str:
+        """The UTC day on which the limit falls."""
+        return (as_of.astimezone(UTC) - timedelta(days=self.days)).date().isoformat()
+
     def apply(self, rows: DataFrame, as_of: datetime) -> DataFrame:
         """The rows without what has expired."""
         if not self.cells:
@@ -59,58 +64,138 @@ TOPIC_RETENTION_DAYS = {
     "ai.diagnostic.input": 7,
     "ai.alerts": 30,
 }
+_TOPIC_RETENTION = Retention(0, shift("published_at", f"{lookup('topic', TOPIC_RETENTION_DAYS)} * {24 * HOUR}"))
+
+
+class ExpiringStore(Store):
+    """A table that is split by the day of its ``retention`` time, and remembers how far it has expired.
+
+    Every later write loses what is that old, so no load brings expired rows or cells back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], retention: Retention, **options: object):
+        super().__init__(spark, path, keys, utc_date(retention.time), **options)
+        self.retention = retention
+
+    def expired_as_of(self) -> datetime | None:
+        """The latest time as of which the table was expired."""
+        noted = self.notes().get("expired_as_of")
+        return noted and datetime.fromisoformat(noted)
+
+    def upsert(self, rows: DataFrame, batch: int, **options: object) -> bool:
+        as_of = self.expired_as_of()
+        return super().upsert(self.retention.apply(rows, as_of) if as_of else rows, batch, **options)
+
+    def expire(self, as_of: datetime) -> "ExpiringStore":
+        """Take out what has expired, and return the table.
+
+        Only the day on which the limit falls is searched. The days before it are dropped unread, or
+        rewritten once if their rows outlive some cells.
+        """
+        rule, done = self.retention, self.expired_as_of()
+        if done and done >= as_of:
+            return self
+        days, border = [day for day in self.parts() if day != UNDATED], rule.border_day(as_of)
+        first = day_order(rule.border_day(done)) if done else ()
+        passed = [day for day in days if first <= day_order(day) < day_order(border)]
+        holds_any = " OR ".join(f"{cell} IS NOT NULL" for cell in rule.cells) or "true"
+        cut = border in days and not self.read([border]).where(f"{rule.expired(as_of)} AND ({holds_any})").isEmpty()
+        self.rewrite(
+            [border] * cut + (passed if rule.cells else []),
+            lambda rows: rule.apply(rows, as_of),
+            dropping=() if rule.cells else passed,
+            expired_as_of=as_of.isoformat(),
+        )
+        return self
+
+
+class WideTable(ExpiringStore):
+    """A wide table, split by day and bucketed by patient, in which each cell keeps its newest write.
+
+    Writes are ordered by their ``wide.WRITTEN`` positions, whichever load brought them. Rows without
+    those are older than all that have them, and among each other the later batch wins.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, cells: Sequence[str], retention: Retention, buckets: int | None):
+        patient = key_patient("row_key")
+        super().__init__(spark, path, ["row_key"], retention, bucket_by=patient, buckets=buckets, merge=self._newest)
+        self._cells = cells
+
+    def upsert(self, rows: DataFrame, batch: int, **options: object) -> bool:
+        unversioned = {} if wide.WRITTEN in rows.columns else {wide.WRITTEN: f"CAST(NULL AS {wide.WRITTEN_TYPE})"}
+        return super().upsert(derive(rows, **unversioned), batch, **options)
+
+    def _newest(self, column: str) -> str:
+        if column == wide.WRITTEN:
+            return f"array({', '.join(f'max(get({column}, {index}))' for index in range(len(self._cells)))})"
+        if column not in self._cells:
+            return f"max({column})"
+        position = f"struct(get({wide.WRITTEN}, {self._cells.index(column)}), {BATCH})"
+        written = f"IF({WITHDRAWN}, NULL, {column})"
+        return f"max_by({written}, {position}) FILTER (WHERE {column} IS NOT NULL OR {WITHDRAWN} IS NOT NULL)"
 
 
-def point_table(spark: SparkSession, path: str) -> Store:
-    """The table of measurements: one point per patient, parameter and time, split by day."""
-    return Store(spark, path, points.POINT_KEY, "point_date", merge_after=1, sort=True)
+def point_table(spark: SparkSession, path: str, buckets: int | None = None) -> Store:
+    """The table of measurements, split by day and bucketed by patient. Of a point's writes the newest counts."""
+    newest = f"max_by({{}}, struct(from_record, _write_id, _message_id, {BATCH}))"
+    return Store(spark, path, points.POINT_KEY, "point_date", buckets=buckets, merge=newest.format)
 
 
-def wide_table(spark: SparkSession, path: str, *, bulk: bool = True) -> Store:
-    """A wide table, split by day, in which the last write of each cell counts. Streams don't write in ``bulk``."""
-    options = {"merge_after": 1, "sort": True} if bulk else {}
-    return Store(spark, path, ["row_key"], utc_date(key_time("row_key")), merge=last_cell, **options)
+def wide_vitals_table(spark: SparkSession, path: str, buckets: int | None = None) -> WideTable:
+    """The wide table of readings and scores. Its values expire after 30 days."""
+    return WideTable(spark, path, schemas.WIDE_CELLS, RETENTION["wide_rows"], buckets)
 
 
-def topic_table(spark: SparkSession, path: str) -> Store:
-    """The entries of all topics, split by day and time to live, so that whole partitions expire together."""
-    partition = f"concat({utc_date('published_at')}, '_', {lookup('topic', TOPIC_RETENTION_DAYS, default='0')})"
-    return Store(spark, path, ["topic", "entry_id"], partition, merge_after=1, sort=True)
+def wide_alerts_table(spark: SparkSession, path: str, buckets: int | None = None) -> WideTable:
+    """The wide table of sent alerts. Its rows expire after 90 days."""
+    return WideTable(spark, path, schemas.ALERT_CELLS, WIDE_ALERT_RETENTION, buckets)
 
 
-def load_topics(spark: SparkSession, topic_entries: str, table: str) -> Store:
+def topic_table(spark: SparkSession, path: str, buckets: int | None = None) -> ExpiringStore:
+    """The entries of all topics, split by the day on which they expire. Topics without a time to live keep theirs."""
+    return ExpiringStore(spark, path, ["entry_id", "topic"], _TOPIC_RETENTION, buckets=buckets)
+
+
+def load_topics(spark: SparkSession, topic_entries: str, table: str, buckets: int | None = None) -> ExpiringStore:
     """Upsert the entries of any topics, whole, into a topic table. Returns the table."""
-    return _upsert(topic_table(spark, table), read_parquet(spark, topic_entries, schemas.TOPIC_ENTRIES), topic_entries)
+    entries = read_parquet(spark, topic_entries, schemas.TOPIC_ENTRIES)
+    return _upsert(topic_table(spark, table, buckets), entries, topic_entries)
 
 
-def load_points(spark: SparkSession, vital_points: str, table: str) -> Store:
-    """Upsert a log of time-series writes into a point table. Returns the table."""
+def load_points(spark: SparkSession, vital_points: str, table: str, buckets: int | None = None) -> Store:
+    """Upsert a log of time-series writes into a point table, where the greatest write id wins. Returns the table."""
     stored = points.current_points(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
-    return _upsert(point_table(spark, table), _by_day(stored, from_record=False), vital_points)
+    return _upsert(point_table(spark, table, buckets), _versioned_points(stored, write_id="write_id"), vital_points)
 
 
-def upsert_readings(spark: SparkSession, archive: str, table: str) -> Store:
-    """Upsert the readings of records into a point table, touching only their days. Returns the table."""
+def upsert_readings(spark: SparkSession, archive: str, table: str, buckets: int | None = None) -> Store:
+    """Upsert the readings of records into a point table, where they replace logged writes. Returns the table."""
     snapshots = records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS), units=True)
-    return _upsert(point_table(spark, table), _by_day(points.reading_points(snapshots), from_record=True), archive)
+    writes = records.readings(snapshots, "event_ts AS ts", "message_id")
+    target = point_table(spark, table, buckets)
+    return _upsert(target, target.combine(_versioned_points(writes, message_id="message_id")), archive)
 
 
-def load_wide_rows(spark: SparkSession, wide_rows: str, table: str) -> Store:
-    """Upsert stored wide rows into a wide vitals table. Returns the table."""
-    return _upsert(wide_table(spark, table), read_parquet(spark, wide_rows, schemas.WIDE_ROWS), wide_rows)
+def load_wide_rows(spark: SparkSession, wide_rows: str, table: str, buckets: int | None = None) -> WideTable:
+    """Upsert stored wide rows into a wide vitals table, below all writes of records. Returns the table."""
+    rows = read_parquet(spark, wide_rows, schemas.WIDE_ROWS)
+    return _upsert(wide_vitals_table(spark, table, buckets), rows, wide_rows)
 
 
-def upsert_wide_vitals(spark: SparkSession, archive: str, table: str) -> Store:
-    """Upsert the readings and scores of records into a wide vitals table. Returns the table."""
+def upsert_wide_vitals(spark: SparkSession, archive: str, table: str, buckets: int | None = None) -> WideTable:
+    """Upsert the readings and scores of records into a wide vitals table, in event order. Returns the table."""
     scored = scoring.score(records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS)))
-    return _upsert(wide_table(spark, table), wide.vitals_cells(scored), archive)
+    return _upsert(wide_vitals_table(spark, table, buckets), wide.vitals_cells(scored, versioned=True), archive)
 
 
-def upsert_wide_alerts(spark: SparkSession, alert_events: str, table: str) -> Store:
-    """Silence raised alerts, and upsert the sent ones into a wide alert table. Returns the table."""
+def upsert_wide_alerts(
+    spark: SparkSession, alert_events: str, table: str, buckets: int | None = None, already_sent: bool = False
+) -> WideTable:
+    """Silence raised alerts, and upsert the sent ones into a wide alert table, in time order. Returns the table."""
+    alerts = read_parquet(spark, alert_events, schemas.ALERT_EVENTS)
     with scratch_scope():
-        sent = silencing.sent_alerts(read_parquet(spark, alert_events, schemas.ALERT_EVENTS))
-        return _upsert(wide_table(spark, table), wide.alert_cells(sent), alert_events)
+        cells = wide.alert_cells(alerts if already_sent else silencing.sent_alerts(alerts), versioned=True)
+        return _upsert(wide_alerts_table(spark, table, buckets), cells, alert_events)
 
 
 def migrate_wide_keys(spark: SparkSession, wide_rows: str, output: str) -> DataFrame:
@@ -156,36 +241,19 @@ def apply_retention(spark: SparkSession, data_dir: str, output: str, as_of: date
     return project(counts, "store", f"coalesce(string(day), '{UNKNOWN}') AS row_day", "* EXCEPT (store, day)")
 
 
-def expire_rows(table: Store, rule: Retention, as_of: datetime) -> Store:
-    """Take what has expired out of a table, rewriting only the days that hold any. Returns the table."""
-    holds_any = " OR ".join(f"{cell} IS NOT NULL" for cell in rule.cells) or "true"
-    table.rewrite(f"{rule.expired(as_of)} AND ({holds_any})", lambda rows: rule.apply(rows, as_of))
-    return table
-
-
-def expire_entries(table: Store, as_of: datetime) -> Store:
-    """Take the expired entries out of a topic table. Topics without a time to live keep theirs. Returns the table."""
-    expired = " OR ".join(
-        f"topic = '{topic}' AND {Retention(days, 'published_at').expired(as_of)}"
-        for topic, days in TOPIC_RETENTION_DAYS.items()
-    )
-    table.rewrite(expired, lambda rows: rows.where(f"({expired}) IS NOT TRUE"))
-    return table
-
-
 def expire_topics(spark: SparkSession, table: str, as_of: datetime) -> Store:
     """Apply each topic's time to live to a topic table."""
-    return _reported(expire_entries(topic_table(spark, table), as_of))
+    return _reported(topic_table(spark, table).expire(as_of))
 
 
 def expire_wide_vitals(spark: SparkSession, table: str, as_of: datetime) -> Store:
     """Clear the values that are over 30 days old in a wide vitals table."""
-    return _reported(expire_rows(wide_table(spark, table), RETENTION["wide_rows"], as_of))
+    return _reported(wide_vitals_table(spark, table).expire(as_of))
 
 
 def expire_wide_alerts(spark: SparkSession, table: str, as_of: datetime) -> Store:
     """Remove the rows that are over 90 days old from a wide alert table."""
-    return _reported(expire_rows(wide_table(spark, table), WIDE_ALERT_RETENTION, as_of))
+    return _reported(wide_alerts_table(spark, table).expire(as_of))
 
 
 def _reported(table: Store) -> Store:
@@ -194,13 +262,18 @@ def _reported(table: Store) -> Store:
     return table
 
 
-def _by_day(point_rows: DataFrame, *, from_record: bool) -> DataFrame:
+def _versioned_points(writes: DataFrame, write_id: str = "bigint(NULL)", message_id: str = "string(NULL)") -> DataFrame:
     return project(
-        point_rows, *points.POINT_KEY, "unit", "value", from_record=str(from_record), point_date=utc_date("ts")
+        writes,
+        *points.POINT_KEY, "unit", "value",
+        from_record=f"{message_id} IS NOT NULL",
+        point_date=utc_date("ts"),
+        _write_id=write_id,
+        _message_id=message_id,
     )
 
 
-def _upsert(table: Store, rows: DataFrame, source: str) -> Store:
+def _upsert[Table: Store](table: Table, rows: DataFrame, source: str) -> Table:
     """A run that failed and was then overtaken by another can't keep its number, and takes a new one."""
     run = run_number(table.spark, table.path, [source], cumulative=True)
     while not table.upsert(rows, run) and (run, 0) not in table.versions():

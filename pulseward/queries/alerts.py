@@ -11,7 +11,8 @@ from pulseward.queries import REPORT_TIME
 from pulseward.relational import project
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
-from pulseward.streaming.monitoring import AlertReminders
+from pulseward.streaming.alerts import AlertReminders, AlertSilences
+from pulseward.streaming.intake import DiagnosisIntake
 
 
 def alert_silence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,18 @@ def alert_renotify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return AlertReminders(spark, new_path(spark, "reminders")).drain(stream_table(spark, data_dir, "alert_events"))
 
 
+def silence_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient and type: the alerts that the stream sent and dropped, and the silences that it ended or holds."""
+    job = AlertSilences(spark, new_path(spark, "silences"))
+    job.drain(stream_table(spark, data_dir, "alert_events"))
+    return job.tally()
+
+
+def diagnosis_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert on the topics once, with the first diagnostic of its trace and patient."""
+    return DiagnosisIntake(spark, new_path(spark, "intake")).drain(stream_table(spark, data_dir, "topic_entries"))
+
+
 def alert_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sent alerts as keyed JSON documents, read back from the exported files."""
     return project(

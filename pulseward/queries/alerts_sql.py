@@ -1,6 +1,6 @@
 """The expected results of the queries over raised alerts, in DuckDB SQL."""
 
-from pulseward.queries.common_sql import POINTS, utc, with_sent, within
+from pulseward.queries.common_sql import POINTS, each_vital, utc, with_sent, within
 
 _ALERTS = "SELECT DISTINCT ON (alert_id) * FROM alert_events"
 
@@ -16,6 +16,43 @@ SELECT alert_id, patient_id, alert_type, trigger_param, ts, severity,
     coalesce(lag(ts) OVER (PARTITION BY group_no ORDER BY turn) >= ts - INTERVAL 30 SECOND, false) AS updated
 FROM ({with_sent(_ALERTS, "patient_id, alert_type, trigger_param", "ts", "alert_id")}) QUALIFY sent"""
 
+SILENCE_EXPIRY_STREAM = f"""
+SELECT patient_id, alert_type, count(due) AS sent, count(*) - count(due) AS dropped,
+    count(*) FILTER (due <= clock) AS released, max(due) FILTER (due <= clock) AS last_released_ts,
+    max(due) FILTER (due > clock) AS held_until
+FROM (
+    SELECT patient_id, alert_type, CASE WHEN sent THEN ts + INTERVAL 30 SECOND END AS due, max(ts) OVER () AS clock
+    FROM ({MARKED_ALERTS}))
+GROUP BY ALL"""
+
+
+def _text(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '$.{path}') = 'VARCHAR' THEN doc ->> '$.{path}' END"
+
+
+_VITAL_VALUES = each_vital(
+    """CASE WHEN json_type(doc, '$.vitals.{parameter}.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(doc ->> '$.vitals.{parameter}.value' AS DOUBLE) END AS {column}"""
+)
+
+DIAGNOSIS_INTAKE_STREAM = f"""
+WITH traced AS (
+    SELECT *, {_text("traceId")} AS trace_id, {_text("patientId")} AS patient_id, {_text("alertId")} AS alert_id
+    FROM (SELECT *, TRY_CAST(msg_value AS JSON) AS doc FROM topic_entries) WHERE trace_id <> ''),
+alerts AS (
+    SELECT alert_id, trace_id, patient_id, {_text("type")} AS alert_type, {_text("severity")} AS severity,
+        published_at AS alert_ts, coalesce(severity IN ('CRITICAL', 'EMERGENCY'), false) AS urgent
+    FROM traced WHERE topic = 'ai.alerts' AND alert_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY published_at, entry_id) = 1),
+diagnostics AS (
+    SELECT trace_id, patient_id, {_text("messageId")} AS diagnostic_id, published_at AS diagnostic_ts,
+        CASE WHEN json_type(doc, '$.mews.totalScore') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(doc ->> '$.mews.totalScore' AS INTEGER) END AS total_score,
+        {_text("mews.riskLevel")} AS risk_level, {_VITAL_VALUES}
+    FROM traced WHERE topic = 'ai.diagnostic.input'
+    QUALIFY row_number() OVER (PARTITION BY trace_id, patient_id ORDER BY published_at, entry_id) = 1)
+SELECT * FROM alerts LEFT JOIN diagnostics USING (trace_id, patient_id)"""
+
 ALERT_HISTORY = f"""
 SELECT alert_id, patient_id, severity, CAST(row_number() OVER (page ORDER BY ts DESC, alert_id) AS INTEGER) AS recency,
     ts, alert_type, mews_score, description, count(*) OVER page AS total_entries

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators import history, messages, wire
-from pulseward.plans import collector, exports
+from pulseward.plans import captures, collector, exports
 from pulseward.relational import project
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
@@ -21,6 +21,15 @@ def connection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.audit_connections(read_table(spark, data_dir, "tcp_chunks"))
 
 
+def capture_files_read(spark: SparkSession, data_dir: str, part_bytes: int = 4 << 20) -> DataFrame:
+    """Export the connections as capture files, and read their messages and their unreadable ends back from those."""
+    folder = captures.export_captures(spark, table_path(data_dir, "tcp_chunks"), new_path(spark, "captures"))
+    return project(
+        captures.read_frames(spark, folder, part_bytes),
+        "conn_id", "int(frame_no) AS frame_no", "byte_offset", "read_state", "payload_bytes", "payload",
+    )
+
+
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device message's verdict and, if it is accepted, who sent it for whom."""
     fields = {

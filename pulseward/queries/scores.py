@@ -9,6 +9,7 @@ from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table
 from pulseward.streaming.monitoring import FallbackStream
 from pulseward.streaming.records import WindowFusion
+from pulseward.streaming.sessions import SessionFusion
 from pulseward.vocabulary import TERM_COLUMNS, VITAL_COLUMNS
 
 _RECORD = ("message_id", "patient_id", "event_ts")
@@ -39,6 +40,11 @@ def fuse_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.sessions(_timeline(spark, data_dir))
 
 
+def fuse_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's scored sessions, after streaming all records."""
+    return SessionFusion(spark, new_path(spark, "sessions")).drain(stream_table(spark, data_dir, "vital_records"))
+
+
 def fuse_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fused snapshot per patient and two-second window, after streaming all records."""
     return WindowFusion(spark, new_path(spark, "windows")).drain(stream_table(spark, data_dir, "vital_records"))

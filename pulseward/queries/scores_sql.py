@@ -33,6 +33,8 @@ FROM (
     FROM (SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER ({IN_EVENT_ORDER}) AS gap FROM ({SNAPSHOTS})))
 GROUP BY patient_id, session_no"""
 
+FUSE_SESSIONS_STREAM = f"SELECT * EXCLUDE (hr_score, sbp_score, rr_score, temp_score) FROM ({scored(FUSE_SESSIONS)})"
+
 FUSE_TUMBLING_STREAM = f"""
 SELECT patient_id, window_start, window_start + INTERVAL 2 SECOND AS window_end, count(*) AS records, {_LAST_READINGS}
 FROM (SELECT *, to_timestamp(epoch_us(event_ts) // 2000000 * 2) AS window_start FROM ({SNAPSHOTS}))

@@ -9,7 +9,8 @@ from pulseward import schemas
 from pulseward.functions.times import utc_date
 from pulseward.operators import wide
 from pulseward.operators.points import SERIES
-from pulseward.plans import exports, stores
+from pulseward.plans import exports, stores, wide_requests
+from pulseward.plans.runs import concurrently
 from pulseward.queries import REPORT_TIME
 from pulseward.relational import aggregate, project
 from pulseward.sources.scratch import materialize, new_path
@@ -72,6 +73,17 @@ def wide_range_scan(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     return wide.rows_between(read_table(spark, data_dir, "wide_rows"), as_of - timedelta(hours=1), as_of)
 
 
+def wide_history_requests(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Store both wide tables, and answer every request from them: latest row, vitals of a period, newest alerts."""
+    vitals, alerts = new_path(spark, "wide-vitals"), new_path(spark, "wide-alerts")
+    concurrently(
+        spark,
+        lambda: stores.load_wide_rows(spark, table_path(data_dir, "wide_rows"), vitals),
+        lambda: stores.upsert_wide_alerts(spark, table_path(data_dir, "alert_events"), alerts),
+    )
+    return wide_requests.answer_wide_requests(spark, vitals, alerts, table_path(data_dir, "patient_requests"), as_of)
+
+
 def wide_preview_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 wide rows in key order, with readable values."""
     return wide.preview(read_table(spark, data_dir, "wide_rows"))
@@ -105,11 +117,8 @@ def topic_retention(
             oldest_kept_ts="min(published_at)",
         )
 
-    report = _expire_twice(
-        census, ["topic", "entry_date"], lambda time: stores.expire_entries(table, time), as_of, then
-    )
     return project(
-        report,
+        _expire_twice(census, ["topic", "entry_date"], table.expire, as_of, then),
         "topic", "entry_date", "before AS entries_before", "expired_first", "expired_second", "after AS entries_after",
         "coalesce(bytes, 0) AS bytes_after", "oldest_kept_ts",
     )
@@ -126,11 +135,8 @@ def wide_alerts_retention(
         oldest = "min_by(struct(row_key, a_type), row_ts)"
         return aggregate(wide.with_key_parts(table.read()), [patient], held="count(*)", oldest=oldest)
 
-    def expire(time: datetime) -> None:
-        stores.expire_rows(table, stores.WIDE_ALERT_RETENTION, time)
-
     return project(
-        _expire_twice(census, ["patient_id"], expire, as_of, then),
+        _expire_twice(census, ["patient_id"], table.expire, as_of, then),
         "patient_id", "before AS rows_before", "expired_first", "expired_second", "after AS rows_after",
         "oldest.row_key AS oldest_row_key", "oldest.a_type AS oldest_type",
     )

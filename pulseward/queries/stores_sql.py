@@ -25,14 +25,14 @@ _OTHER_CELLS = """m_total_score m_risk_level m_heart_rate m_sys_bp m_resp_rate m
 _ALERT_CELLS = """a_type a_severity a_mews_score a_risk_level a_description a_suggested_action a_timestamp
                   a_trace_id a_trigger_param a_trigger_value a_vital_snapshot""".split()
 
-_KEY_PARTS = r"""
+KEY_PARTS = r"""
     regexp_extract(row_key, '(?s)^(.*)_', 1) AS patient_id,
     9223372036854775807 - TRY_CAST(regexp_extract(row_key, '_(\d{19,20})$', 1) AS HUGEINT) AS millis,
     CASE WHEN millis BETWEEN 0 AND 253402300799999
          THEN TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(millis AS BIGINT)) END AS row_ts"""
 
 _DECODED = rf"""
-SELECT *, {_KEY_PARTS},
+SELECT *, {KEY_PARTS},
     {each_vital(plain_decimal("v_{column}") + " AS {column}")},
     CASE WHEN regexp_full_match(m_total_score, '\d{{1,9}}') THEN TRY_CAST(m_total_score AS INTEGER) END AS total_score,
     m_risk_level AS risk_level
@@ -117,6 +117,25 @@ SELECT row_key, patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY
 FROM ({_DECODED})
 WHERE row_ts > {NOW} - INTERVAL 1 HOUR AND row_ts <= {NOW} AND coalesce({each_vital("v_{column}")}) IS NOT NULL"""
 
+WIDE_HISTORY_REQUESTS = f"""
+WITH vitals AS (FROM ({_DECODED}) WHERE row_ts IS NOT NULL),
+asked AS (
+    SELECT request_id, patient_id, coalesce(end_ts, {NOW}) AS until,
+        coalesce(start_ts, until - INTERVAL 1 HOUR) AS since
+    FROM patient_requests)
+SELECT request_id, section, row_key,
+    row_number() OVER (PARTITION BY request_id, section ORDER BY row_ts DESC, row_key) AS recency,
+    patient_id, row_ts, {each_vital("{column}")}, total_score, risk_level, severity, description
+FROM (
+    SELECT 'latest' AS section, * FROM asked JOIN vitals USING (patient_id)
+    UNION ALL BY NAME
+    SELECT 'range' AS section, * EXCLUDE (total_score, risk_level) FROM asked JOIN vitals USING (patient_id)
+    WHERE row_ts > since AND row_ts <= until AND coalesce({each_vital("v_{column}")}) IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'alerts' AS section, *, a_severity AS severity, a_description AS description
+    FROM asked JOIN (SELECT *, {KEY_PARTS} FROM ({WIDE_ALERTS_UPSERT})) USING (patient_id) WHERE row_ts IS NOT NULL)
+QUALIFY section = 'range' OR recency <= CASE section WHEN 'latest' THEN 1 ELSE 10 END"""
+
 WIDE_PREVIEW_SCAN = f"""
 SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS scan_no,
     split_part(row_key, '_', 1) AS key_prefix,
@@ -164,7 +183,7 @@ SELECT CASE WHEN row_ts IS NULL THEN 'unknown' ELSE patient_id END AS patient_id
     count(*) FILTER (fate = 3) AS rows_after, arg_min(row_key, row_ts) FILTER (fate = 3) AS oldest_row_key,
     arg_min(a_type, row_ts) FILTER (fate = 3) AS oldest_type
 FROM (
-    SELECT *, {_KEY_PARTS},
+    SELECT *, {KEY_PARTS},
         CASE WHEN {utc("row_ts")} < TIMESTAMP '2026-01-10' THEN 1
              WHEN {utc("row_ts")} < TIMESTAMP '2026-04-09 12:00' THEN 2 ELSE 3 END AS fate
     FROM ({WIDE_ALERTS_UPSERT}))

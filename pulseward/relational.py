@@ -44,9 +44,14 @@ def stack(*parts: DataFrame | None) -> DataFrame:
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on ``keys`` in which a null key matches a null key."""
+    return join_null_safe(rows, other, keys, "left")
+
+
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` so that a null key matches a null key. The keys come from ``rows``."""
     renamed = {key: f"_other_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items())
-    return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -52,6 +52,10 @@ SCORE_CELLS = (
 DETAIL_CELLS = ("d_device_ids", "d_timestamp", "d_data_quality")
 WIDE_CELLS = VALUE_CELLS + SCORE_CELLS + DETAIL_CELLS
 WIDE_ROWS = ", ".join(f"{column} string" for column in ("row_key", *WIDE_CELLS))
+ALERT_CELLS = (
+    "a_type", "a_severity", "a_mews_score", "a_risk_level", "a_description", "a_suggested_action", "a_timestamp",
+    "a_trace_id", "a_trigger_param", "a_trigger_value", "a_vital_snapshot", "a_alert_id",
+)
 
 ALERT_EVENTS = """
     alert_id string, trace_id string, patient_id string, ts timestamp, alert_type string,

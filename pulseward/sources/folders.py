@@ -1,5 +1,8 @@
 """The few file-system calls that the jobs need, on whatever storage Spark is configured for."""
 
+from collections import Counter
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,10 @@ class Folder:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self, prefix: str = "") -> list[str]:
         """The names directly inside the folder that start with ``prefix``; none if it doesn't exist."""
         if not self.exists():
@@ -24,6 +31,23 @@ class Folder:
         wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
         return [status.getPath().getName() for status in self._files.listStatus(self._path, wanted)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each subfolder whose relative path matches a glob pattern, by that path."""
+        sizes, depth = Counter(), pattern.count("/") + 1
+        for status in self._files.globStatus(self._inner(f"{pattern}/*")) or ():
+            sizes["/".join(status.getPath().toString().split("/")[-depth - 1 : -1])] += status.getLen()
+        return sizes
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._files.open(self._inner(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder."""
+        with closing(self._files.create(self._inner(name), False)) as stream:
+            stream.write(text.encode())
+
     def create(self) -> None:
         """Make the folder and its parents."""
         if not self._files.mkdirs(self._path):
@@ -37,3 +61,6 @@ class Folder:
     def discard(self) -> None:
         """Delete the folder. Only for scratch folders that this run made."""
         self._files.delete(self._path, True)
+
+    def _inner(self, name: str) -> object:
+        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(self._path, name)

@@ -1,15 +1,19 @@
 """Kafka topics as input and output. Needs Spark's ``spark-sql-kafka-0-10`` connector on the class path."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pulseward.relational import project
 
+ENTRIES_PER_BATCH = 5_000_000
 _MAX_PARTITIONS = 65_536
 
 
 def subscribe(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", entries_per_batch: int = 5_000_000
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    entries_per_batch: int = ENTRIES_PER_BATCH,
 ) -> DataFrame:
     """A topic as a stream of entries (``schemas.TOPIC``). A backlog is worked off in batches of bounded size."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
@@ -17,10 +21,9 @@ def subscribe(
     return as_entries(spark.readStream.format("kafka").options(**options).load())
 
 
-def publish(entries: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Send a stream of entries, such as a job's output folder, to a topic at least once."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
-    return as_messages(entries).writeStream.format("kafka").options(**options).start()
+def publish(entries: DataFrame, servers: str, topic: str) -> None:
+    """Send a batch of entries to a topic, at least once."""
+    as_messages(entries).write.format("kafka").options(topic=topic, **{"kafka.bootstrap.servers": servers}).save()
 
 
 def as_entries(messages: DataFrame) -> DataFrame:

@@ -9,15 +9,20 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pulseward.functions.sql import last_known
-from pulseward.relational import aggregate, derive, stack
+from pulseward.relational import aggregate, attach, derive, project, stack
 from pulseward.sources.folders import Folder
 
 BATCH = "batch"
+# Null on ordinary rows. A row that stands in for all earlier ones of its key has false, and true takes those back.
+WITHDRAWN = "withdrawn"
+
+View = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -118,6 +123,67 @@ class Snapshot(Feed):
         return self.spark.read.load(self.batch_path(max(runs, default=0)), self._file_format, self._schema)
 
 
+class RevisableFeed(Feed):
+    """A feed in which a later batch can correct or withdraw the row of a key, as its ``withdrawn`` column tells."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options: object):
+        super().__init__(spark, path, **options)
+        self.keys = list(keys)
+
+    def write(self, rows: DataFrame, batch: int) -> bool:
+        marked = rows if WITHDRAWN in rows.columns else derive(rows, **{WITHDRAWN: "boolean(NULL)"})
+        return super().write(marked, batch)
+
+    def log(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """All that was published, as a consumer gets it."""
+        return super().read(batches)
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows that hold after all revisions."""
+        log = self.log(batches)
+        revised = aggregate(log.where(f"{WITHDRAWN} IS NOT NULL"), self.keys, _revised=f"max({BATCH})")
+        standing = f"{WITHDRAWN} IS NOT TRUE AND ({BATCH} < _revised) IS NOT TRUE"
+        return attach(log, revised, self.keys).where(standing).drop(WITHDRAWN, "_revised")
+
+
+def revisions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns published rows into others: the new and the changed ones, and a withdrawal of each that is gone.
+
+    Both sides have at most one row per key. A withdrawal repeats the row that it takes back.
+    """
+    whole = f"struct({', '.join(after.columns)})"
+    sides = stack(project(before, *keys, _old=whole), project(after, *keys, _new=whole))
+    pairs = aggregate(sides, keys, _old="any_value(_old, true)", _new="any_value(_new, true)")
+    changed = pairs.where("NOT _old <=> _new")
+    changed = project(changed, row="coalesce(_new, _old)", gone="IF(_old IS NULL, NULL, _new IS NULL)")
+    return project(changed, "row.*", **{WITHDRAWN: "gone"})
+
+
+class Publication(NamedTuple):
+    """An output with its ``keys``: how to ``view`` a job's rows for it, and how to ``write`` those as a batch."""
+
+    keys: Sequence[str]
+    view: View
+    write: Callable[[DataFrame, int], object]
+
+    @classmethod
+    def to(cls, feed: RevisableFeed, view: View) -> "Publication":
+        """The publication of a view in a feed."""
+        return cls(feed.keys, view, feed.write)
+
+    def after(self, step: View) -> "Publication":
+        """The same output for rows that have to go through ``step`` first."""
+        return self._replace(view=lambda rows: self.view(step(rows)))
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Publish new rows."""
+        self.write(self.view(rows), batch)
+
+    def revise(self, before: DataFrame, after: DataFrame, batch: int) -> None:
+        """Publish what changes if rows that were published ``before`` are replaced by those ``after``."""
+        self.write(revisions(self.view(before), self.view(after), self.keys), batch)
+
+
 def last_write(column: str) -> str:
     """Merge rule: the last batch that wrote the key gives the whole row."""
     return f"max_by({column}, {BATCH})"
@@ -128,12 +194,6 @@ def last_cell(column: str) -> str:
     return last_known(column, BATCH)
 
 
-def merge_writes(writes: DataFrame, keys: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
-    """Reduce writes to one row per key, with the aggregate that ``rule`` gives for each column."""
-    columns = [name for name in writes.columns if name != BATCH]
-    return aggregate(writes, keys, **{name: rule(name) for name in columns if name not in keys}).selectExpr(columns)
-
-
 class KeyedTable:
     """An output with one row per key, changed by upserts.
 
@@ -141,7 +201,7 @@ class KeyedTable:
     Reading combines the writes of a key with the aggregate that ``merge`` gives for each column.
     With ``merge_every``, every n-th batch holds the whole table, which bounds what a reader opens and
     what a running job keeps; that suits state, whose size follows the number of patients or devices.
-    Tables that grow with time are a ``Store`` instead.
+    Tables that grow with time, or of which a batch needs only some keys, are a ``Store`` instead.
     """
 
     def __init__(
@@ -177,7 +237,9 @@ class KeyedTable:
 
     def combine(self, writes: DataFrame) -> DataFrame:
         """Reduce writes to one row per key by the table's merge rule."""
-        return merge_writes(writes, self.keys, self._merge_rule)
+        columns = writes.drop(BATCH).columns
+        rules = {name: self._merge_rule(name) for name in columns if name not in self.keys}
+        return aggregate(writes, self.keys, **rules).selectExpr(columns)
 
     def _last_whole(self, batch: int) -> int:
         """The last batch up to ``batch`` that holds the whole table."""

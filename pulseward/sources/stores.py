@@ -1,38 +1,62 @@
-"""Keyed tables that keep growing, split into partitions so that a change costs only those that it touches.
+"""Keyed tables of partitioned Parquet, in which a change costs what it holds and not what the table does.
 
-Every change is a new ``version-<n>`` folder, which appears whole or not at all. For a partition it
-holds either the changed rows, or all rows, which supersedes the older versions, or a mark that the
-partition is gone. A table has one writer at a time.
+Every change is a new ``version=<n>`` folder, which appears whole or not at all. Its rows are
+partitioned by ``part``, such as a day, and by ``bucket``, a range of their key's hash, and are sorted
+by that hash and the key. Its ``_contents.json`` lists the folders, old and new, that now make up the
+table. Spark does all reading, merging and pruning. A table has one writer at a time.
 """
 
+import json
+import math
 import re
 from collections.abc import Callable, Collection, Sequence
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulseward.relational import derive, stack
+from pulseward.functions.sql import any_of, one_of
+from pulseward.relational import aggregate, derive, derive_once, join_null_safe, project, stack
 from pulseward.sources.folders import Folder
-from pulseward.sources.outputs import BATCH, draft_for, last_write, merge_writes
+from pulseward.sources.outputs import BATCH, WITHDRAWN, draft_for, last_write
 
-_PART = "_part"
-_VERSION = re.compile(r"version-(\d+)\.(\d+)")
-_CONTENT = re.compile(r"part=(changes|whole|dropped)_(.*)")
-# A version without rows has an empty file here, so that an empty table still knows its columns.
-_COLUMNS = "columns"
+PART, BUCKET = "part", "bucket"
+# The partition of the rows for which its expression is null.
+UNDATED = "none"
+# Up to this many keys are handed to the scan, which then skips the pages of all others.
+MAX_PUSHED_KEYS = 500
+# Parquet checks a longer list of values only by its least and greatest.
+_KEYS_PER_LIST = 10
+_PAGE_ROWS = 2000
+_HASH = "_key_hash"
+_VERSION = re.compile(r"version=(\d+)\.(\d+)")
+_PLACE = re.compile(rf"{PART}=(.*)/{BUCKET}=(\d+)")
 
 # The writer's batch number, and how often the table has been rewritten since that batch.
 Version = tuple[int, int]
+Parts = Collection[str] | Callable[[str], bool] | None
+
+
+class Layer(NamedTuple):
+    """The rows that one version holds for one bucket of one partition."""
+
+    folder: str
+    part: str
+    bucket: int
+    size: int
 
 
 class Store:
-    """A table with one row per key. ``partition`` is an expression, such as a day, that a key never changes.
+    """A table with one row per key. ``partition`` and ``bucket_by`` are expressions that a key never changes.
 
-    An upsert appends only its rows. Reading merges them into the rows of the same keys by the aggregate
-    that ``merge`` gives for each column, and shuffles nothing of the other partitions. Changes that are
-    ``merge_after`` batches old are merged into their partition for good. With ``sort``, rows are sorted
-    before each write, which gives few files per partition and lets filters on the key skip most of them.
+    An upsert appends only its rows. Reading merges a key's writes by the aggregate that ``merge`` gives
+    for each column. A row whose ``withdrawn`` is true removes its key, and columns that start with an
+    underscore are stored for the merge rule but not read. The newest layers of a bucket are merged for
+    good once they are ``merge_after`` many and together as large as the oldest of them, so a row is
+    rewritten only when its layer doubles. The first write fixes the number of ``buckets``, by default
+    one for every 16 cores.
     """
 
     def __init__(
@@ -42,144 +66,215 @@ class Store:
         keys: Sequence[str],
         partition: str = "'all'",
         *,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
         merge: Callable[[str], str] = last_write,
-        merge_after: int = 64,
-        sort: bool = False,
+        merge_after: int = 8,
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self._partition, self._merge_rule, self._merge_after, self._sort = partition, merge, merge_after, sort
-        self._schema: StructType | None = None
-        self._listings: dict[Version, list[str]] = {}
-        self._written_here: set[Version] = set()
+        self._partition, self._bucket_by = partition, bucket_by or keys[0]
+        self._buckets = buckets or min(math.ceil(spark.sparkContext.defaultParallelism / 16), 256)
+        self._merge_rule, self._merge_after = merge, merge_after
+        self._contents: dict[Version, dict] = {}
+        self._written_here: set[str] = set()
+
+    def versions(self, before: int | None = None) -> list[Version]:
+        """The complete versions, ascending; all of them or those that the batch ``before`` finds."""
+        found = map(_VERSION.fullmatch, Folder(self.spark, self.path).names("version="))
+        versions = sorted((int(match[1]), int(match[2])) for match in found if match)
+        return [version for version in versions if before is None or version[0] < before]
+
+    def notes(self, before: int | None = None) -> dict:
+        """What the writers have noted about the table, such as how far it has expired."""
+        return self._as_of(before)["notes"]
+
+    def parts(self, before: int | None = None) -> list[str]:
+        """The partitions that hold rows, ascending."""
+        return sorted({layer.part for layer in self._as_of(before)["layers"]})
+
+    def read(self, parts: Parts = None, *, before: int | None = None) -> DataFrame:
+        """All partitions, the named ones or those that pass a test; now or as the batch ``before`` finds them."""
+        return self.scan(parts, before=before).drop(PART, BUCKET)
+
+    def scan(self, parts: Parts = None, *, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, with the partition columns ``part`` and ``bucket``, on which filters prune."""
+        table = self._as_of(before)
+        buckets = _by_bucket(_chosen(table["layers"], parts))
+        rows = self._load(table, [layers[0] for layers in buckets if len(layers) == 1])
+        if changed := [layers for layers in buckets if len(layers) > 1]:
+            older = self._load(table, [layers[0] for layers in changed])
+            changes = self._load(table, [layer for layers in changed for layer in layers[1:]])
+            # Spark broadcasts the changed keys while they are few, and then the older rows aren't shuffled either.
+            touched, untouched = (join_null_safe(older, changes, self.keys, how) for how in ("semi", "anti"))
+            rows = stack(rows, untouched, self._merged(stack(touched, changes)))
+        return _visible(rows)
 
-    def versions(self) -> list[Version]:
-        """The complete versions, ascending."""
-        found = map(_VERSION.fullmatch, Folder(self.spark, self.path).names())
-        return sorted((int(match[1]), int(match[2])) for match in found if match)
+    def lookup(
+        self, wanted: DataFrame, parts: Parts = None, *, before: int | None = None, where: str = "true"
+    ) -> DataFrame | None:
+        """The rows whose ``bucket_by`` is in the first column of ``wanted``; None if nothing was ever written.
 
-    def read(self, partitions: Collection[str] | None = None, *, before: int | None = None) -> DataFrame:
-        """All partitions or the named ones, as they are now or as the batch ``before`` finds them."""
-        versions = [version for version in self.versions() if before is None or version[0] < before]
-        return self._read(versions, partitions).drop(_PART)
+        Only those keys' buckets are opened, and if ``wanted`` has a ``part``, only in those partitions.
+        ``where`` narrows the scan further, and may use only the key columns.
+        """
+        table = self._as_of(before)
+        if table["columns"] is None:
+            return None
+        layers, name = _chosen(table["layers"], parts), f"`{wanted.columns[0]}`"
+        part = f"string({PART})" if PART in wanted.columns else "string(NULL)"
+        keys = project(wanted, key=name, part=part, **_hashed(name, table["buckets"])).distinct()
+        few = keys.limit(MAX_PUSHED_KEYS + 1).collect() if layers else []
+        places = few if len(few) <= MAX_PUSHED_KEYS else keys.select(PART, BUCKET).distinct().collect()
+        places = {(place[PART], place[BUCKET]) for place in places}
+        layers = [layer for layer in layers if {(layer.part, layer.bucket), (None, layer.bucket)} & places]
+        rows = self._load(table, layers).where(where)
+        if len(few) <= MAX_PUSHED_KEYS:
+            hashes = batched(sorted({row[_HASH] for row in few}), _KEYS_PER_LIST)
+            rows = rows.where(any_of([one_of(_HASH, some) for some in hashes]))
+            rows = rows.where(_is_among(self._bucket_by, {row.key for row in few}))
+        else:
+            rows = join_null_safe(derive(rows, _key=self._bucket_by), project(keys, _key="key"), ["_key"], "semi")
+        return _visible(self._merged(rows) if len(_by_bucket(layers)) < len(layers) else rows).drop(PART, BUCKET)
 
     def combine(self, writes: DataFrame) -> DataFrame:
-        """Reduce writes to one row per key by the table's merge rule."""
-        return merge_writes(writes, self.keys, self._merge_rule)
+        """Reduce the writes of one batch to one row per key by the table's merge rule."""
+        rules = {name: self._merge_rule(name) for name in writes.columns if name not in self.keys}
+        return aggregate(derive(writes, **{BATCH: "0L"}), self.keys, **rules).select(writes.columns)
 
-    def upsert(self, rows: DataFrame, batch: int) -> bool:
-        """Apply ``rows``, at most one per key, as a batch. Returns false, and does nothing, if that is not new."""
+    def upsert(self, rows: DataFrame, batch: int, *, replacing: Parts = (), **notes: object) -> bool:
+        """Apply ``rows``, at most one per key, as a batch. Returns false, and does nothing, if that is not new.
+
+        The stored rows of the partitions in ``replacing`` are dropped unread.
+        """
         versions = self.versions()
         if versions and versions[-1][0] >= batch:
             return False
-        layout, rows = self._layout(versions), self._labelled(rows)
-        due = [name for name, held in layout.items() if len(held) > 1 and held[1][0][0] <= batch - self._merge_after]
-        if due:
-            stored = self._load(versions, [place for name in due for place in layout[name]])
-            merging = stack(derive(rows, **{BATCH: f"{batch}L"}).where(F.col(_PART).isin(due)), stored)
-            rows = stack(rows.where(~F.col(_PART).isin(due)), self._merged(merging))
-        self._write(rows, (batch, 0), due)
+        table = self._last_of(versions)
+        dropped = set(_chosen(table["layers"], replacing))
+        kept = [layer for layer in table["layers"] if layer not in dropped]
+        rows = self._placed(rows, table, batch)
+        if due := {layer for layers in _by_bucket(kept) for layer in self._due(layers)}:
+            places = list({f"{layer.part}/{layer.bucket}" for layer in due})
+            merging = F.concat_ws("/", PART, BUCKET).isin(places)
+            rows = stack(rows.where(~merging), self._merged(stack(rows.where(merging), self._load(table, due))))
+            kept = [layer for layer in kept if layer not in due]
+            # A withdrawal has done its work once no older layer is left.
+            older = list({f"{layer.part}/{layer.bucket}" for layer in kept})
+            rows = rows.where(F.expr(f"{WITHDRAWN} IS NOT TRUE") | F.concat_ws("/", PART, BUCKET).isin(older))
+        self._write(rows, (batch, 0), table | {"layers": kept, "notes": table["notes"] | notes})
         # What this batch supersedes stays until the next, in case the batch has to run again.
-        self._discard_own(versions)
+        self._discard_own(*versions[-1:], (batch, 0))
         return True
 
     def overwrite(self, rows: DataFrame, batch: int) -> bool:
         """Like :meth:`upsert`, but ``rows`` become the whole table."""
-        versions = self.versions()
-        if versions and versions[-1][0] >= batch:
-            return False
-        self._write(self._labelled(rows), (batch, 0), list(self._layout(versions)))
-        return True
+        return self.upsert(rows, batch, replacing=None)
 
-    def rewrite(self, condition: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions in which any row meets ``condition`` by what ``change`` makes of their rows."""
+    def rewrite(
+        self, parts: Parts, change: Callable[[DataFrame], DataFrame], *, dropping: Parts = (), **notes: object
+    ) -> None:
+        """Replace some partitions by what ``change`` makes of their rows, and drop others unread."""
         versions = self.versions()
-        affected = [row[0] for row in self._read(versions).where(condition).select(_PART).distinct().collect()]
-        if affected:
-            batch, rewrites = versions[-1]
-            self._write(change(self._read(versions, affected)), (batch, rewrites + 1), affected)
-            self._discard_own(self.versions())
+        table, (batch, rewrites) = self._last_of(versions), versions[-1]
+        changed, dropped = (_chosen(table["layers"], chosen) for chosen in (parts, dropping))
+        rows = change(self._merged(self._load(table, changed)).where(f"{WITHDRAWN} IS NOT TRUE"))
+        gone = {*changed, *dropped}
+        kept = [layer for layer in table["layers"] if layer not in gone]
+        self._write(rows, (batch, rewrites + 1), table | {"layers": kept, "notes": table["notes"] | notes})
+        self._discard_own((batch, rewrites + 1))
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more. Those of earlier runs are left for their owner to delete."""
-        return [f"{self._version_path(version)}/{folder}" for version, folder in self._unused(self.versions())]
-
-    def _version_path(self, version: Version) -> str:
-        return f"{self.path}/version-{version[0]}.{version[1]}"
-
-    def _folders(self, version: Version) -> list[str]:
-        if version not in self._listings:
-            self._listings[version] = Folder(self.spark, self._version_path(version)).names()
-        return self._listings[version]
-
-    def _layout(self, versions: list[Version]) -> dict[str, list[tuple[Version, str]]]:
-        """For each partition, the folder with its oldest rows that still count, then those with later changes."""
-        layout = {}
-        for version in versions:
-            for content in filter(None, map(_CONTENT.fullmatch, self._folders(version))):
-                kind, name = content.groups()
-                if kind != "changes":
-                    layout.pop(name, None)
-                if kind != "dropped":
-                    layout.setdefault(name, []).append((version, content[0]))
-        return layout
-
-    def _unused(self, versions: list[Version]) -> list[tuple[Version, str]]:
-        used = {place for held in self._layout(versions).values() for place in held}
-        places = ((version, _CONTENT.fullmatch(folder)) for version in versions for folder in self._folders(version))
-        with_rows = [(version, content[0]) for version, content in places if content and content[1] != "dropped"]
-        return [place for place in with_rows if place not in used]
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, **{_PART: f"coalesce(string({self._partition}), 'none')"})
+        used = {layer.folder for layer in self._as_of(None)["layers"]}
+        stored = Folder(self.spark, self.path).sizes(f"version=*/{PART}=*/{BUCKET}=*")
+        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
+
+    def _as_of(self, before: int | None) -> dict:
+        return self._last_of(self.versions(before))
+
+    def _last_of(self, versions: list[Version]) -> dict:
+        if not versions:
+            return {"columns": None, "buckets": self._buckets, "layers": [], "notes": {}}
+        if versions[-1] not in self._contents:
+            table = json.loads(Folder(self.spark, f"{self.path}/{_folder(versions[-1])}").read_text("_contents.json"))
+            self._contents[versions[-1]] = table | {"layers": [Layer(*layer) for layer in table["layers"]]}
+        return self._contents[versions[-1]]
+
+    def _due(self, layers: list[Layer]) -> list[Layer]:
+        for oldest in range(len(layers) - self._merge_after + 1):
+            if sum(layer.size for layer in layers[oldest + 1 :]) >= layers[oldest].size:
+                return layers[oldest:]
+        return []
+
+    def _placed(self, rows: DataFrame, table: dict, batch: int) -> DataFrame:
+        added = {} if WITHDRAWN in rows.columns else {WITHDRAWN: "boolean(NULL)"}
+        # If Spark could tell that the partition is a constant, it would drop the sort before the write.
+        parted = derive_once(rows, PART, f"coalesce(string({self._partition}), '{UNDATED}')")
+        return derive(parted, **added, **{BATCH: f"{batch}L"}, **_hashed(self._bucket_by, table["buckets"]))
 
     def _merged(self, writes: DataFrame) -> DataFrame:
-        return merge_writes(writes, [_PART, *self.keys], self._merge_rule)
-
-    def _load(self, versions: list[Version], places: list[tuple[Version, str]]) -> DataFrame:
-        if self._schema is None:
-            if not versions:
-                raise ValueError(f"there is no table at {self.path}")
-            version, folder = next(iter(self._layout(versions).values()), [(versions[-1], _COLUMNS)])[0]
-            self._schema = self.spark.read.parquet(f"{self._version_path(version)}/{folder}").schema
-        paths = [f"{self._version_path(version)}/{folder}" for version, folder in places]
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _read(self, versions: list[Version], partitions: Collection[str] | None = None) -> DataFrame:
-        chosen = [held for name, held in self._layout(versions).items() if partitions is None or name in partitions]
-        rows = self._load(versions, [held[0] for held in chosen if len(held) == 1])
-        if changed := [held for held in chosen if len(held) > 1]:
-            older = self._load(versions, [held[0] for held in changed])
-            changes = self._load(versions, [place for held in changed for place in held[1:]])
-            # Spark broadcasts the changed keys while they are few, and then the older rows aren't shuffled either.
-            keys, same = changes.select(F.struct(*self.keys).alias("_key")), F.struct(*self.keys) == F.col("_key")
-            rewritten = self._merged(stack(older.join(keys, same, "semi"), changes))
-            rows = stack(rows, older.join(keys, same, "anti"), rewritten)
-        return rows.drop(BATCH)
-
-    def _write(self, rows: DataFrame, version: Version, whole: list[str]) -> None:
-        rows = derive(rows, **{BATCH: f"{version[0]}L"})
-        self._schema = rows.schema
-        kind = F.when(F.col(_PART).isin(whole), "whole_").otherwise("changes_")
-        placed = rows.withColumn("part", F.concat(kind, _PART))
-        placed = (placed.orderBy if self._sort else placed.sortWithinPartitions)("part", *self.keys)
-        with draft_for(self.spark, self._version_path(version)) as draft:
-            placed.write.partitionBy("part").parquet(draft)
-            written = [name for name in Folder(self.spark, draft).names() if _CONTENT.fullmatch(name)]
-            if not written:
-                rows.limit(0).write.parquet(f"{draft}/{_COLUMNS}")
-            for name in whole:
-                if f"part=whole_{name}" not in written:
-                    Folder(self.spark, f"{draft}/part=dropped_{name}").create()
-        self._written_here.add(version)
-
-    def _discard_own(self, versions: list[Version]) -> None:
-        """Delete superseded rows, but only those that this very object wrote."""
-        for version, folder in self._unused(versions):
-            if version in self._written_here:
-                Folder(self.spark, f"{self._version_path(version)}/{folder}").discard()
-                self._listings[version].remove(folder)
-        for version in self._written_here.intersection(versions[:-1]):
-            if not any(map(_CONTENT.fullmatch, self._listings[version])):
-                Folder(self.spark, self._version_path(version)).discard()
-                self._written_here.remove(version)
-                del self._listings[version]
+        keys = [PART, BUCKET, _HASH, *self.keys]
+        rules = {name: self._merge_rule(name) for name in writes.columns if name not in (*keys, BATCH, WITHDRAWN)}
+        gone = f"IF(count({WITHDRAWN}) > 0, coalesce({last_write(WITHDRAWN)}, false), NULL)"
+        return aggregate(writes, keys, **rules, **{WITHDRAWN: gone, BATCH: f"max({BATCH})"}).select(writes.columns)
+
+    def _load(self, table: dict, layers: Collection[Layer]) -> DataFrame:
+        if table["columns"] is None:
+            raise ValueError(f"there is no table at {self.path}")
+        schema = StructType.fromJson(table["columns"]).add("version", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{layer.folder}" for layer in layers)).drop("version")
+
+    def _write(self, rows: DataFrame, version: Version, table: dict) -> None:
+        # Rebalancing gives a small bucket one file, and splits a hot one among tasks.
+        placed = rows.hint("rebalance", PART, BUCKET).sortWithinPartitions(PART, BUCKET, _HASH, *self.keys)
+        with draft_for(self.spark, f"{self.path}/{_folder(version)}") as draft:
+            placed.write.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(PART, BUCKET).parquet(draft)
+            sizes = Folder(self.spark, draft).sizes(f"{PART}=*/{BUCKET}=*")
+            places = ((_PLACE.fullmatch(place), size) for place, size in sizes.items())
+            added = [Layer(f"{_folder(version)}/{place[0]}", place[1], int(place[2]), size) for place, size in places]
+            table = table | {"columns": rows.schema.jsonValue(), "layers": table["layers"] + added}
+            Folder(self.spark, draft).write_text("_contents.json", json.dumps(table))
+        self._contents[version] = table
+        self._written_here |= {_folder(version), *(layer.folder for layer in added)}
+
+    def _discard_own(self, *needed: Version) -> None:
+        """Delete what none of the ``needed`` versions reads, but only if this very object wrote it."""
+        self._contents = {version: self._contents[version] for version in needed}
+        used = {layer.folder for table in self._contents.values() for layer in table["layers"]}
+        used |= {folder.partition("/")[0] for folder in used} | set(map(_folder, needed))
+        for folder in self._written_here - used:
+            Folder(self.spark, f"{self.path}/{folder}").discard()
+        self._written_here &= used
+
+
+def _folder(version: Version) -> str:
+    return f"version={version[0]}.{version[1]}"
+
+
+def _hashed(key: str, buckets: int) -> dict[str, str]:
+    bucket = f"int(shiftright(shiftrightunsigned(xxhash64({key}), 32) * {buckets}, 32))"
+    return {_HASH: f"xxhash64({key})", BUCKET: bucket}
+
+
+def _chosen(layers: list[Layer], parts: Parts) -> list[Layer]:
+    if parts is None:
+        return layers
+    return [layer for layer in layers if (parts(layer.part) if callable(parts) else layer.part in parts)]
+
+
+def _by_bucket(layers: list[Layer]) -> list[list[Layer]]:
+    buckets = {}
+    for layer in layers:
+        buckets.setdefault((layer.part, layer.bucket), []).append(layer)
+    return list(buckets.values())
+
+
+def _is_among(key: str, values: set) -> str:
+    named = [one_of(key, values - {None})] if values - {None} else []
+    return any_of(named + [f"{key} IS NULL"] * (None in values))
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    hidden = (name for name in rows.columns if name.startswith("_"))
+    return rows.where(f"{WITHDRAWN} IS NOT TRUE").drop(WITHDRAWN, BATCH, *hidden)

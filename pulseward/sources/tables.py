@@ -59,18 +59,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def read_capture_files(spark: SparkSession, path: str, chunk_bytes: int = 65_536) -> DataFrame:
-    """Raw capture files of up to 2 GB, one per connection, as chunks (``schemas.TCP_CHUNKS``)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    starts = f"sequence(1, greatest(int(length), 1), {chunk_bytes})"
-    chunks = files.selectExpr(
-        "xxhash64(path) AS conn_id",
-        "modificationTime AS received_at",
-        f"posexplode(transform({starts}, start -> substring(content, start, {chunk_bytes}))) AS (chunk_no, chunk)",
-    )
-    return chunks.select("conn_id", "chunk_no", "received_at", "chunk")
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` reads is little work for one task. Runs no job.
 

@@ -59,9 +59,9 @@ class PointsWithScore(StreamJob):
     none here: a late score rewrites the patient's points from its own time on.
     """
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = 4):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         super().__init__(spark, output)
-        self.table = Store(spark, f"{output}/points", points.POINT_KEY, utc_date("ts"), sort=True)
+        self.table = Store(spark, f"{output}/points", points.POINT_KEY, utc_date("ts"), buckets=buckets)
         self._journal = Journal(spark, f"{output}/state/writes", "patient_id", "is_score", ["write_id"], buckets)
 
     def prepare(self, vital_points: DataFrame, mews_points: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ class PointsWithScore(StreamJob):
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         writes = self.store(rows)
-        affected = self._journal.context(writes, batch).rows.where("is_score OR NOT lead_in")
+        affected = self.store(self._journal.context(writes, batch).where("is_score OR NOT lead_in"), "context")
         return [
             lambda: self.table.upsert(points.with_score_in_force(affected), batch),
             *self._journal.writes(writes, batch),

@@ -5,32 +5,37 @@ that it can affect, so a late event corrects what was reported before.
 """
 
 from abc import abstractmethod
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseward.functions.sql import epoch_micros, literal
+from pulseward.functions.times import SECOND, floor_to, shift, utc_date
 from pulseward.operators import alerts, devices, documents
 from pulseward.operators.messages import MESSAGE_TYPES
-from pulseward.operators.timeline import Timeline, latest
+from pulseward.operators.timeline import Timeline, attach_spread, latest
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
-from pulseward.sources.outputs import Feed, state_table
+from pulseward.sources.outputs import Feed, revisions
 from pulseward.sources.stores import Store
 from pulseward.streaming.job import ClockedJob, StreamJob
 from pulseward.streaming.journal import Journal
+from pulseward.streaming.timers import Timers
 from pulseward.vocabulary import UNKNOWN
 
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
-def _event_journal(spark: SparkSession, output: str, buckets: int) -> Journal:
+
+def _event_journal(spark: SparkSession, output: str, buckets: int | None) -> Journal:
     return Journal(spark, f"{output}/state/events", "device_id", "event_kind", ["event_id"], buckets)
 
 
 class DeviceStatus(StreamJob):
     """Keeps each device's status since its latest login: online or not, last data and message count."""
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         super().__init__(spark, output)
-        self.table = state_table(spark, f"{output}/status", ["device_id"])
+        self.table = Store(spark, f"{output}/status", ["device_id"], buckets=buckets)
         self._journal = _event_journal(spark, output, buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -38,10 +43,8 @@ class DeviceStatus(StreamJob):
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         events = self.store(rows)
-        return [
-            lambda: self.table.upsert(self._statuses(self._journal.context(events, batch).rows, batch), batch),
-            *self._journal.writes(events, batch),
-        ]
+        context = self.store(self._journal.context(events, batch), "context")
+        return [lambda: self.table.upsert(self._statuses(context, batch), batch), *self._journal.writes(events, batch)]
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -58,7 +61,7 @@ class DeviceStatus(StreamJob):
             counted="count_if(event_kind = 'vitals' AND NOT (seen AND login.seen))",
         )
         current = newest_per_key(logins, ["device_id"], "login")
-        stored = self.table.before(batch)
+        stored = self.table.lookup(context.select("device_id"), before=batch)
         if stored is not None:
             current = derive(
                 current.join(stored.select("device_id", "data_count"), "device_id", "left"),
@@ -74,25 +77,29 @@ class DeviceStatus(StreamJob):
 class _SilenceWatch(ClockedJob):
     """Reports silences under the event that they follow, and withdraws those that a late event fills.
 
-    Every batch looks at the tail of every device, which is what notices one that never sends again.
-    Only changes are written: to the ``alerts`` topic, keyed by patient, and into ``table``. A batch
-    compares with each device's latest silence, and only for late events with the table's older ones.
+    Each device has a timer for the moment at which its silence will have to be reported, which is what
+    notices one that never sends again. So a batch works only on the devices that have events or are
+    due. Only changes are written: to the ``alerts`` topic, keyed by patient, and into ``table``.
     """
 
     interval = f"{devices.CHECK_SECONDS} seconds"
     kinds = MESSAGE_TYPES
 
-    def __init__(self, spark: SparkSession, output: str, as_of: datetime | None = None, buckets: int = 8):
+    def __init__(self, spark: SparkSession, output: str, as_of: datetime | None = None, buckets: int | None = None):
         super().__init__(spark, output, as_of)
         self.alerts = Feed(spark, f"{output}/alerts")
+        self.table = Store(spark, f"{output}/silences", ["device_id", "event_id"], utc_date("ts"), buckets=buckets)
+        self.timers = Timers(spark, f"{output}/state/timers", ["device_id"], slot_seconds=30, buckets=buckets)
         self._journal = _event_journal(spark, output, buckets)
-        self.table = Store(spark, f"{output}/silences", ["event_id"], self._journal.partition, sort=True)
-        self._findings = Feed(spark, f"{output}/state/findings")
 
     @abstractmethod
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
         """The silences among ``events``, with the ``device_id``, ``ts`` and ``event_id`` of their start."""
 
+    @abstractmethod
+    def next_report(self, now: datetime) -> str:
+        """When a silence, as it is at the end of time, next looks different than it does ``now``; null if never."""
+
     @abstractmethod
     def entries(self, changes: DataFrame) -> DataFrame:
         """The topic entries that announce or withdraw silences."""
@@ -101,35 +108,36 @@ class _SilenceWatch(ClockedJob):
         return devices.usable(events, self.kinds)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events = self.store(rows)
-        self._findings.discard_before(batch - 1)
-        # Findings depend on the clock, so they are fixed first, and a repeated batch publishes the same.
-        changes = self._findings.publish(self._find(events, batch), batch).where("is_change").drop("is_change")
-        entries = derive(self.entries(changes), entry_id=f"xxhash64(event_id, {batch})")
+        events, now = self.store(rows), self.time_of(batch)
+        ending = woken = self.timers.due(epoch_micros(now), batch)
+        if ending is not None:
+            ending = stack(ending, self.timers.lookup(events.select("device_id"), before=batch))
+            woken = project(ending, "device_id", ts=shift("ts", 1))
+        context = self.store(self._journal.context(events, batch, woken), "context")
+        # Before a device's last lead-in event, the context has gaps.
+        starts = aggregate(context.where("lead_in"), ["device_id"], since="max(struct(ts, event_id))")
+
+        def judged_again(silences: DataFrame) -> DataFrame:
+            joined = attach_spread(silences, starts, ["device_id"], ["event_id"])
+            return joined.where("(struct(ts, event_id) < since) IS NOT TRUE").drop("since")
+
+        found = judged_again(self.silences(context, now))
+        known = self.table.lookup(project(context.where("seen"), "device_id", part=utc_date("ts")), before=batch)
+        changes = revisions(found.limit(0) if known is None else judged_again(known), found, self.table.keys)
+        changes = self.store(derive(changes, withdrawn="withdrawn IS TRUE"), "changes")
+
+        def set_timers() -> None:
+            ahead = derive(judged_again(self.silences(context, _END_OF_TIME)), due_at=self.next_report(now))
+            timers = aggregate(ahead.where("due_at IS NOT NULL"), ["device_id"], due_at="min(due_at)", ts="min(ts)")
+            self.timers.advance(epoch_micros(now), batch, timers, ending)
+
         return [
-            lambda: self.alerts.write(entries, batch),
+            lambda: self.alerts.write(derive(self.entries(changes), entry_id=f"xxhash64(event_id, {batch})"), batch),
             lambda: self.table.upsert(changes, batch),
+            set_timers,
             *self._journal.writes(events, batch),
         ]
 
-    def _find(self, events: DataFrame, batch: int) -> DataFrame:
-        """The changed silences and each device's latest, from its last lead-in event on; before that are gaps."""
-        context = self._journal.context(events, batch, every_key=True)
-        starts = aggregate(context.rows.where("lead_in"), ["device_id"], since="max(struct(ts, event_id))")
-        found = derive(self.silences(context.rows, self.now()), withdrawn="false")
-
-        def judged_again(silences: DataFrame) -> DataFrame:
-            joined = silences.join(starts, "device_id", "left")
-            return joined.where("(struct(ts, event_id) < since) IS NOT TRUE").select(found.columns)
-
-        changes = now = self.store(judged_again(found), "silences")
-        if batch:
-            older = self.table.read(context.partitions, before=batch).where("NOT withdrawn")
-            before = judged_again(stack(self._findings.read_batch(batch - 1).where("NOT is_change"), older)).distinct()
-            changes = stack(now.subtract(before), derive(before.join(now, "event_id", "left_anti"), withdrawn="true"))
-        newest = newest_per_key(now, ["device_id"], "struct(ts, event_id)")
-        return stack(derive(changes, is_change="true"), derive(newest, is_change="false"))
-
 
 class DeviceHealth(_SilenceWatch):
     """The health check: every ten seconds, warn about connected devices that have fallen silent."""
@@ -137,12 +145,17 @@ class DeviceHealth(_SilenceWatch):
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
         return devices.idle_warnings(events, now)
 
+    def next_report(self, now: datetime) -> str:
+        step = devices.CHECK_SECONDS * SECOND
+        check = f"greatest(first_warning_ts, {shift(floor_to(literal(now), step), step)})"
+        return f"IF({check} <= last_warning_ts, {check}, NULL)"
+
     def entries(self, changes: DataFrame) -> DataFrame:
         return documents.with_entry(changes, key=f"coalesce(patient_id, '{UNKNOWN}')", ts="ts", identity=("event_id",))
 
     def result(self) -> DataFrame:
         return project(
-            self.table.read().where("NOT withdrawn"),
+            self.table.read(),
             "device_id", "ts AS last_activity_ts", "patient_id", "first_warning_ts", "last_warning_ts", "warnings",
         )
 
@@ -153,7 +166,12 @@ class SignalLoss(_SilenceWatch):
     kinds = ("vitals", "disconnect")
 
     def __init__(
-        self, spark: SparkSession, output: str, device_types: DataFrame, as_of: datetime | None = None, buckets: int = 8
+        self,
+        spark: SparkSession,
+        output: str,
+        device_types: DataFrame,
+        as_of: datetime | None = None,
+        buckets: int | None = None,
     ):
         super().__init__(spark, output, as_of, buckets)
         self._device_types = device_types
@@ -161,11 +179,14 @@ class SignalLoss(_SilenceWatch):
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
         return devices.signal_losses(events, self._device_types, now)
 
+    def next_report(self, now: datetime) -> str:
+        return f"IF(next_event_ts IS NULL AND alert_ts >= {literal(now)}, {shift('alert_ts', 1)}, NULL)"
+
     def entries(self, changes: DataFrame) -> DataFrame:
         return documents.alert_entries(alerts.signal_loss_alerts(changes), "event_id", "next_event_ts", "withdrawn")
 
     def result(self) -> DataFrame:
         return project(
-            self.table.read().where("NOT withdrawn"),
+            self.table.read(),
             "event_id", "device_id", "device_type", "patient_id", "alert_ts", "next_event_ts", "severity",
         )

@@ -1,10 +1,10 @@
 """The frame that every streaming job fills in.
 
-Counts, windows and the memory of seen ids use Spark's own state store. State that must be advanced
-in order, such as a patient's baseline, lives in tables instead: ``applyInPandasWithState`` would
-hand all rows of a hot patient to one task, unsorted, while a micro-batch can run the same skew-safe
-operators as the batch jobs. A batch reads its state as the batch before left it, so running it
-again after a failure gives the same output.
+Counts use Spark's own state store. State that must be advanced in order or corrected later, such as
+a patient's baseline, lives in tables instead: ``applyInPandasWithState`` would hand all rows of a hot
+patient to one task, unsorted, while a micro-batch can run the same skew-safe operators as the batch
+jobs. A batch reads its state as the batch before left it, so running it again after a failure gives
+the same output.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +17,7 @@ from pulseward.functions.sql import literal
 from pulseward.plans.runs import Action, concurrently, ledger_path
 from pulseward.relational import project, stack
 from pulseward.session import set_defaults
+from pulseward.sources.folders import Folder
 from pulseward.sources.outputs import Feed, KeyedTable
 from pulseward.sources.scratch import materialize, scratch_scope
 
@@ -71,6 +72,14 @@ class StreamJob(ABC):
         self.catch_up(*streams).awaitTermination()
         return self.result()
 
+    def next_batch(self) -> int:
+        """The number of the batch with which the stream will go on. It must have ended its last one."""
+        logs = (Folder(self.spark, f"{self.output}/_checkpoint/{name}") for name in ("offsets", "commits"))
+        begun, ended = (max(map(int, log.names("[0-9]")), default=-1) for log in logs)
+        if ended < 0 or begun > ended:
+            raise ValueError(f"the stream at {self.output} has no batch or is in the middle of one; let it catch up")
+        return ended + 1
+
     def store(self, rows: DataFrame, purpose: str = "batch") -> DataFrame:
         """Compute rows once, and hand them to the job's session, where adaptive execution is on."""
         return materialize(rows, purpose, self.spark)
@@ -116,11 +125,23 @@ class ClockedJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, as_of: datetime | None = None):
         super().__init__(spark, output)
         self._as_of = as_of
+        self._noted_time: Folder | None = None
 
     def now(self) -> datetime:
         """The time at which the current batch looks at the data."""
         return self._as_of or datetime.now(UTC)
 
+    def time_of(self, batch: int) -> datetime:
+        """The time :meth:`now` when ``batch`` first ran, so that it finds the same if it has to run again."""
+        clock = Folder(self.spark, f"{self.output}/state/clock")
+        if not clock.names(f"{batch}_"):
+            if self._noted_time:
+                self._noted_time.discard()
+            now = self.now().astimezone(UTC)
+            self._noted_time = Folder(self.spark, f"{clock.path}/{batch}_{now:%Y%m%dT%H%M%S.%fZ}")
+            self._noted_time.create()
+        return datetime.fromisoformat(clock.names(f"{batch}_")[0].partition("_")[2])
+
     def _source(self, streams: tuple[DataFrame, ...]) -> DataFrame:
         rows = self.prepare(*streams)
         if self._as_of:

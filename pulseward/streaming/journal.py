@@ -3,81 +3,57 @@
 A watermark would drop late rows, and a state store that never forgets would hold a key's whole
 history in one value. A journal keeps the rows in a table that is split by day and key bucket, and
 beside it one *head* per key and kind: its last row, and the days on which it has any. Rows that come
-in order need only the heads. A late row reads only its own key's bucket, back to the day before it.
+in order need only their keys' heads. A late row reads only its own key's rows, back to the day before it.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.functions.times import utc_date
+from pulseward.operators.timeline import attach_spread
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
-from pulseward.sources.outputs import KeyedTable
-from pulseward.sources.scratch import materialize
 from pulseward.sources.stores import Store
 
 
-class Context(NamedTuple):
-    """A batch with the earlier rows that it needs, and the partitions that hold those of its late keys."""
-
-    rows: DataFrame
-    partitions: set[str]
-
-
 class Journal:
-    """The rows of a stream by ``key``, of several kinds, ordered by ``ts`` and then ``tie_breakers``.
+    """The rows of a stream by ``key``, of several kinds, ordered by ``ts`` and then ``tie_breakers``."""
 
-    More ``buckets`` make late rows cheaper and batches write more files. The number must never change.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, kind: str, tie_breakers: Sequence[str], buckets: int):
-        self._key, self._kind, self._buckets = key, kind, buckets
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, kind: str, tie_breakers: Sequence[str], buckets: int | None
+    ):
+        self._key, self._kind = key, kind
         self._position = f"struct(ts, {', '.join(tie_breakers)})"
-        self.partition = self._partition_of(utc_date("ts"))
-        identity = [key, "ts", kind, *tie_breakers]
-        self._rows = Store(spark, f"{path}/rows-in-{buckets}-buckets", identity, self.partition, sort=True)
-        self._heads = KeyedTable(spark, f"{path}/heads", [key, kind], merge=self._merge_heads, merge_every=8)
+        self._rows = Store(spark, f"{path}/rows", [key, "ts", kind, *tie_breakers], utc_date("ts"), buckets=buckets)
+        self._heads = Store(spark, f"{path}/heads", [key, kind], buckets=buckets, merge=self._merge_heads)
 
     def writes(self, rows: DataFrame, batch: int) -> list[Action]:
         """The writes that add a batch."""
         heads = self._heads.combine(derive(rows, days=f"array({utc_date('ts')})"))
         return [lambda: self._rows.upsert(rows, batch), lambda: self._heads.upsert(heads, batch)]
 
-    def context(self, rows: DataFrame, batch: int, *, every_key: bool = False) -> Context:
+    def context(self, rows: DataFrame, batch: int, woken: DataFrame | None = None) -> DataFrame:
         """A batch together with the earlier rows that are needed to make sense of it.
 
         For each key these are all rows from its oldest new one on, and as ``lead_in`` the last row
-        of each kind before that. ``seen`` marks rows of earlier batches. With ``every_key``, keys
-        without new rows appear with their lead-in.
+        of each kind before that. ``seen`` marks rows of earlier batches. ``woken`` names further keys,
+        each as if it had a new row at ``ts``.
         """
-        new = derive(rows, seen="false", lead_in="false")
-        if batch == 0:
-            return Context(new, set())
-        if not self._rows.versions():
-            raise ValueError(f"{self._rows.path} is missing; was the job started with another number of buckets?")
-        touched = aggregate(rows, [self._key], oldest_new="min(ts)")
-        heads = self._heads.before(batch).join(touched, self._key, "left" if every_key else "inner")
-        overtaken = heads.where("ts >= oldest_new")
-        known = heads.where("(ts >= oldest_new) IS NOT TRUE").drop("days")
-        partitions = self._partitions_for(heads.join(overtaken.select(self._key), self._key, "semi"))
-        if partitions:
-            late = overtaken.select(self._key, self._kind, "oldest_new")
-            known = stack(known, self._rows.read(partitions, before=batch).join(late, [self._key, self._kind]))
-        known = derive(known, seen="true", lead_in="(ts >= oldest_new) IS NOT TRUE").drop("oldest_new")
-        lead_in = newest_per_key(known.where("lead_in"), [self._key, self._kind], self._position)
-        return Context(materialize(stack(new, known.where("NOT lead_in"), lead_in), "context"), partitions)
-
-    def _partition_of(self, day: str) -> str:
-        return f"concat({day}, '_', pmod(xxhash64({self._key}), {self._buckets}))"
-
-    def _partitions_for(self, late_heads: DataFrame) -> set[str]:
-        """The days from each late row on, and each kind's last before it. There are at most days times buckets."""
-        first_day = utc_date("oldest_new")
-        days = f"filter(days, (day, at) -> (get(days, at + 1) < {first_day}) IS NOT TRUE)"
-        needed = project(project(late_heads, self._key, day=f"explode({days})"), self._partition_of("day"))
-        return {row[0] for row in needed.distinct().collect()}
+        new, key = derive(rows, seen="false", lead_in="false"), self._key
+        touched = aggregate(stack(rows.select(key, "ts"), woken), [key], oldest_new="min(ts)")
+        if (heads := self._heads.lookup(touched, before=batch)) is None:
+            return new
+        heads = heads.join(touched, key)
+        overtaken = heads.where("ts >= oldest_new").select(key, self._kind, "oldest_new", "days")
+        # The days from the late row on, and the last before it.
+        days = f"filter(days, (day, at) -> (get(days, at + 1) < {utc_date('oldest_new')}) IS NOT TRUE)"
+        stored = self._rows.lookup(project(overtaken, key, part=f"explode({days})"), before=batch)
+        earlier = attach_spread(stored, overtaken.drop("days"), [key, self._kind], ["ts"])
+        known = stack(heads.where("ts < oldest_new").drop("days"), earlier.where("oldest_new IS NOT NULL"))
+        known = derive(known, seen="true", lead_in="ts < oldest_new").drop("oldest_new")
+        lead_in = newest_per_key(known.where("lead_in"), [key, self._kind], self._position)
+        return stack(new, known.where("NOT lead_in"), lead_in)
 
     def _merge_heads(self, column: str) -> str:
         if column == "days":

@@ -1,186 +1,165 @@
 """Live monitoring of the record topic (``schemas.TOPIC``), and its simpler fallback.
 
 Both take records in arrival order and at their arrival time, so a wrong device clock can't reorder
-a patient's history. An entry that comes in a later batch than its patient's next one can't take
-effect in that order. It goes to the ``quarantine``, as malformed entries do, with its ``reason``.
+a patient's history. An entry that comes after later ones of its patient, such as a replayed dead
+letter, takes effect at its own arrival time all the same: see ``streaming.ordered``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.operators import alerts, diagnostics, documents, fusion, records, silencing, tracking
+from pulseward.operators import alerts, diagnostics, fusion, records, silencing, tracking
 from pulseward.operators.timeline import Timeline
 from pulseward.plans.monitoring import MonitoringOutputs
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
-from pulseward.sources.outputs import BATCH, Feed, state_table
-from pulseward.streaming.arrivals import split_by_order, thin_copies
-from pulseward.streaming.job import StreamJob
+from pulseward.sources.outputs import BATCH, Feed, Publication, RevisableFeed
+from pulseward.sources.scratch import reusable
+from pulseward.streaming.ordered import OrderedStream
+from pulseward.streaming.seen import IDENTITY, SeenIds
 from pulseward.vocabulary import VITAL_COLUMNS
 
-_PATIENT = ["patient_id"]
-_ARRIVAL = ["event_ts", "entry_id"]
 _POSITION = "struct(event_ts, entry_id)"
+_RAW = ("msg_key", "msg_value", "published_at")
+# The columns of a patient's state that tell when an alert of each type was last sent.
+_LAST_SENT = {"MEWS_THRESHOLD": "threshold_sent_micros", "TREND_ABNORMAL": "trend_sent_micros"}
 
 
-def _arrivals(entries: DataFrame) -> DataFrame:
-    """Entries as snapshots at their arrival time. Malformed ones keep their text as ``unreadable``."""
-    snapshots = records.snapshots(
-        records.read_entries(entries).where("read_state <> 'empty'"),
-        "trace_id", "entry_id", "published_at",
-        "IF(read_state = 'malformed', struct(msg_key, msg_value), NULL) AS unreadable",
-        units=True,
-    )
-    return derive(snapshots, event_ts="published_at")
+class _RecordTopicStream(OrderedStream):
+    """Reads entries as snapshots at their arrival time. Malformed ones go to the ``quarantine`` with their text."""
 
+    order = ("event_ts", "entry_id")
 
-def _sort_out(arrivals: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The snapshots that continue their patient, and the entries for the quarantine."""
-    readable = arrivals.where("unreadable IS NULL").drop("unreadable", "published_at")
-    usable, overtaken = split_by_order(readable, state, _PATIENT, _POSITION, "last_arrival")
-    malformed = project(arrivals.where("unreadable IS NOT NULL"), "entry_id", "unreadable.*", "published_at")
-    as_read = project(
-        overtaken, "entry_id", msg_key="patient_id", msg_value="to_json(struct(*))", published_at="event_ts"
-    )
-    return usable, stack(derive(malformed, reason="'malformed'"), derive(as_read, reason="'out_of_order'"))
+    def __init__(self, spark: SparkSession, output: str, publish_to: str | None, **options: object):
+        super().__init__(spark, output, **options)
+        self.outputs = MonitoringOutputs(spark, output, publish_to=publish_to, buckets=options["buckets"])
+        self.quarantine = Feed(spark, f"{output}/quarantine")
+
+    def arrivals(self, rows: DataFrame) -> DataFrame:
+        read = records.read_entries(rows).where("read_state <> 'empty'")
+        snapshots = records.snapshots(read, "trace_id", "entry_id", "read_state", *_RAW, units=True)
+        return derive(snapshots, event_ts="published_at")
+
+    def admit(self, arrived: DataFrame, step: int) -> DataFrame:
+        return arrived.where("read_state = 'ok'").drop("read_state", *_RAW)
 
+    def side_writes(self, arrived: DataFrame, applied: DataFrame, step: int) -> list[Action]:
+        malformed = project(arrived.where("read_state <> 'ok'"), "entry_id", *_RAW, reason="read_state")
+        return [lambda: self.quarantine.write(malformed, step)]
 
-class MonitoringStream(StreamJob):
+
+class MonitoringStream(_RecordTopicStream):
     """Scores each record, follows trends and baselines, and publishes diagnostics and silenced alerts.
 
-    Only the first delivery of a message counts. Ids are kept for good, or with ``remember`` (such as
-    ``"7 days"``) for that long on the job's own clock. So no entry is ever too late, but a copy that
-    comes after that time counts again.
+    Only the first delivery of a message counts, however long after it a copy comes. If an earlier
+    delivery turns up later, it takes the place of the one that counted so far.
     """
 
-    def __init__(self, spark: SparkSession, output: str, remember: str | None = None, *, timed: bool = False):
-        super().__init__(spark, output, timed=timed)
-        self.outputs = MonitoringOutputs(spark, output)
-        self.quarantine = Feed(spark, f"{output}/quarantine")
-        self.decisions = Feed(spark, f"{output}/decisions")
-        self._series = state_table(spark, f"{output}/state/series", _PATIENT)
-        self._silences = state_table(spark, f"{output}/state/silences", silencing.BY_TYPE)
-        self._remember = remember
-
-    def prepare(self, entries: DataFrame) -> DataFrame:
-        # Deduplication keeps an arbitrary copy within a batch, and copies can differ. So it only
-        # reports which ids are new, and the batch picks their earliest entries. Both sides of the
-        # union read the same shuffle, so the JSON is parsed once.
-        identity = "coalesce(concat('message ', message_id), concat('entry ', entry_id))"
-        keyed = project(_arrivals(entries), identity=identity, read_at="current_timestamp()", entry="struct(*)")
-        shuffled = thin_copies(keyed, "identity", ["entry.published_at", "entry.entry_id"]).repartition("identity")
-        if self._remember:
-            new = shuffled.withWatermark("read_at", self._remember).dropDuplicatesWithinWatermark(["identity"])
-        else:
-            new = shuffled.dropDuplicates(["identity"])
-        # The entry is blanked, as dropping its column would give this side a shuffle of its own.
-        return stack(shuffled, derive(new, entry="IF(identity IS NULL, entry, NULL)"))
-
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        earliest = "min_by(entry, struct(entry.published_at, entry.entry_id)) FILTER (WHERE entry IS NOT NULL)"
-        deliveries = aggregate(rows, ["identity"], is_new="bool_or(entry IS NULL)", first=earliest)
-        series = self._series.before(batch)
-        usable, set_aside = _sort_out(self.store(project(deliveries.where("is_new"), "first.*")), series)
-        seeded = tracking.with_seeds(usable, series, _PATIENT, VITAL_COLUMNS)
-        assessed = self.store(diagnostics.assess(Timeline.of(seeded, _PATIENT, _ARRIVAL), keep_state=True), "assessed")
-        raised = alerts.raise_alerts(assessed, "entry_id", "anomaly_count")
-        line = silencing.arrange(raised, order=("ts", "entry_id"), state=self._silences.before(batch))
-        marked = self.store(silencing.mark(line), "alerts")
-
-        def keep_series() -> None:
-            states = tracking.final_states(assessed, _PATIENT, VITAL_COLUMNS, last_arrival=f"max({_POSITION})")
-            self._series.upsert(states, batch)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        *,
+        publish_to: str | None = None,
+        hold_late: bool = False,
+        buckets: int | None = None,
+        timed: bool = False,
+    ):
+        super().__init__(spark, output, publish_to, hold_late=hold_late, buckets=buckets, timed=timed)
+        self.decisions = RevisableFeed(spark, f"{output}/decisions", ["message_id"])
+        self.seen = SeenIds(spark, f"{output}/state/messages", buckets=buckets)
+
+    def admit(self, arrived: DataFrame, step: int) -> DataFrame:
+        readable = derive(super().admit(arrived, step), **{IDENTITY: "message_id"})
+        return self.store(self.seen.first_deliveries(readable, step, _POSITION).drop(IDENTITY), "admitted")
+
+    def side_writes(self, arrived: DataFrame, applied: DataFrame, step: int) -> list[Action]:
+        counted = project(applied, f"message_id AS {IDENTITY}", *self.keys, *self.order)
+        return super().side_writes(arrived, applied, step) + self.seen.writes(counted, step)
+
+    def advance(self, rows: DataFrame, state: DataFrame | None) -> DataFrame:
+        line = Timeline.of(tracking.with_seeds(rows, state, self.keys, VITAL_COLUMNS), self.keys, self.order)
+        assessed = reusable(diagnostics.assess(line, keep_state=True), "assessed")
+        typed = derive(assessed, alert_type=f"IF(risk_level = 'STABLE', NULL, {alerts.type_of_alert()})")
+        if state is not None:
+            pairs = ", ".join(f"'{alert_type}', {column}" for alert_type, column in _LAST_SENT.items())
+            state = project(state, *self.keys, f"stack({len(_LAST_SENT)}, {pairs}) AS (alert_type, last_sent_micros)")
+        marked = silencing.mark(silencing.arrange(typed, order=self.order, state=state))
+        return derive(marked, sent="sent AND alert_type IS NOT NULL")
+
+    def states(self, worked: DataFrame, state: DataFrame | None) -> DataFrame:
+        series = [f"{column}_state" for column in VITAL_COLUMNS]
+        sent = {column: f"IF(alert_type = '{name}', sent_micros, NULL)" for name, column in _LAST_SENT.items()}
+        earlier = None if state is None else state.select(*self.keys, *sent)
+        merged = aggregate(
+            stack(project(worked, *self.keys, *self.order, *series, **sent), earlier),
+            self.keys,
+            event_ts="max(event_ts)",
+            entry_id=f"max_by(entry_id, {_POSITION})",
+            **{column: f"max({column})" for column in (*series, *sent)},
+        )
+        return merged.where("event_ts IS NOT NULL")
+
+    def publications(self) -> list[Publication]:
+        def sent_alerts(worked: DataFrame) -> DataFrame:
+            return alerts.raise_alerts(worked.where("sent"), "entry_id")
+
+        def decisions(worked: DataFrame) -> DataFrame:
+            return project(
+                worked,
+                "message_id", "trace_id", "patient_id", "event_ts AS ts", "total_score", "risk_level", "anomaly_count",
+                "alert_type",
+                trigger_param=f"IF(alert_type IS NULL, NULL, ({alerts.main_cause()}).parameter)",
+                alert_sent="sent",
+            )
 
         return [
-            *self.outputs.alert_writes(marked.where("sent"), batch, "entry_id"),
-            *self.outputs.record_writes(assessed, batch, "entry_id"),
-            keep_series,
-            lambda: self._silences.upsert(silencing.final_state(marked), batch),
-            lambda: self.decisions.write(_decisions(assessed, marked), batch),
-            lambda: self.quarantine.write(set_aside, batch),
+            *(output.after(sent_alerts) for output in self.outputs.of_alerts("entry_id")),
+            *self.outputs.of_records("entry_id"),
+            Publication.to(self.decisions, decisions),
         ]
 
     def result(self) -> DataFrame:
         return self.decisions.read().drop(BATCH)
 
 
-def _decisions(assessed: DataFrame, marked: DataFrame) -> DataFrame:
-    ids = ("message_id", "trace_id", "patient_id")
-    return stack(
-        project(
-            marked,
-            *ids, "ts", "mews_score AS total_score", "risk_level", "anomaly_count", "alert_type", "trigger_param",
-            alert_sent="sent",
-        ),
-        project(
-            assessed.where("risk_level = 'STABLE'"),
-            *ids, "event_ts AS ts", "total_score", "risk_level", "anomaly_count",
-            alert_sent="false",
-        ),
-    )
-
-
-class FallbackStream(StreamJob):
+class FallbackStream(_RecordTopicStream):
     """Keeps each patient's latest vitals and scores them once they suffice. No trends, no alerts."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.outputs = MonitoringOutputs(spark, output)
-        self.quarantine = Feed(spark, f"{output}/quarantine")
-        self.scores = Feed(spark, f"{output}/scores")
-        self._current = state_table(spark, f"{output}/state/current", _PATIENT)
-
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        state = self._current.before(batch)
-        usable, set_aside = _sort_out(self.store(_arrivals(rows)), state)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        *,
+        publish_to: str | None = None,
+        hold_late: bool = False,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, output, publish_to, hold_late=hold_late, buckets=buckets)
+        self.scores = RevisableFeed(spark, f"{output}/scores", ["entry_id"])
+
+    def advance(self, rows: DataFrame, state: DataFrame | None) -> DataFrame:
+        own = derive(fusion.with_origins(rows), readings=f"struct({', '.join(VITAL_COLUMNS)})")
         # A patient's stored values join as a row without an arrival time, which sorts first.
-        stored = None if state is None else state.join(usable.select(*_PATIENT).distinct(), _PATIENT, "semi")
-        known = stack(fusion.with_origins(usable), stored).drop("last_arrival")
-        carried = fusion.carry_forward(Timeline.of(known, _PATIENT, _ARRIVAL), *fusion.ORIGIN_COLUMNS)
-        fused = self.store(carried.where("entry_id IS NOT NULL").result(), "fused")
-
-        assessed = diagnostics.assess_without_history(fusion.describe_origins(fused.where(fusion.READY)))
-        scores = project(
-            assessed, "entry_id", "patient_id", "event_ts AS ts", *VITAL_COLUMNS, "total_score", "risk_level"
-        )
-        values = project(fused, *_PATIENT, *_ARRIVAL, *VITAL_COLUMNS, *fusion.ORIGIN_COLUMNS)
-        current = derive(newest_per_key(values, _PATIENT, _POSITION), last_arrival=_POSITION).drop(*_ARRIVAL)
-        return [
-            *self.outputs.record_writes(assessed, batch, "entry_id"),
-            lambda: self.scores.write(scores, batch),
-            lambda: self._current.upsert(current, batch),
-            lambda: self.quarantine.write(set_aside, batch),
-        ]
+        known = stack(own, None if state is None else state.drop(*self.order))
+        line = Timeline.of(known, self.keys, self.order, distinct=True)
+        return fusion.carry_forward(line, *fusion.ORIGIN_COLUMNS).where("entry_id IS NOT NULL").result()
 
-    def result(self) -> DataFrame:
-        return self.scores.read().drop(BATCH)
+    def as_admitted(self, worked: DataFrame) -> DataFrame:
+        return derive(worked, **{column: f"readings.{column}" for column in VITAL_COLUMNS})
 
+    def states(self, worked: DataFrame, state: DataFrame | None) -> DataFrame:
+        values = project(worked, *self.keys, *self.order, *VITAL_COLUMNS, *fusion.ORIGIN_COLUMNS)
+        return newest_per_key(values, self.keys, _POSITION)
 
-class AlertReminders(StreamJob):
-    """Silences a time-ordered stream of alerts per patient, type and cause, and marks reminders.
+    def publications(self) -> list[Publication]:
+        def assessed(worked: DataFrame) -> DataFrame:
+            return diagnostics.assess_without_history(fusion.describe_origins(worked.where(fusion.READY)))
 
-    An alert that comes in a later batch than a newer one of its group goes to ``out_of_order``.
-    """
+        def scores(rows: DataFrame) -> DataFrame:
+            return project(rows, "entry_id", *self.keys, "event_ts AS ts", *VITAL_COLUMNS, "total_score", "risk_level")
 
-    _GROUP = (*silencing.BY_TYPE, "trigger_param")
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.sent = Feed(spark, f"{output}/sent")
-        self.out_of_order = Feed(spark, f"{output}/out_of_order")
-        self._silences = state_table(spark, f"{output}/state/silences", self._GROUP)
-
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        state = self._silences.before(batch)
-        usable, overtaken = split_by_order(self.store(rows), state, self._GROUP, "struct(ts, alert_id)", "last_alert")
-        line = silencing.arrange(usable, self._GROUP, state=state)
-        marked = self.store(silencing.mark_reminders(line), "alerts")
-        sent = documents.alert_entries(marked.where("sent"), "alert_id", *self._GROUP, "ts", "severity", "updated")
-        silences = silencing.final_state(marked, self._GROUP, last_alert="max(struct(ts, alert_id))")
-        return [
-            lambda: self.sent.write(sent, batch),
-            lambda: self._silences.upsert(silences, batch),
-            lambda: self.out_of_order.write(overtaken, batch),
-        ]
+        outputs = [*self.outputs.of_records("entry_id"), Publication.to(self.scores, scores)]
+        return [output.after(assessed) for output in outputs]
 
     def result(self) -> DataFrame:
-        return project(self.sent.read(), "alert_id", *self._GROUP, "ts", "severity", "updated")
+        return self.scores.read().drop(BATCH)

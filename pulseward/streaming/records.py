@@ -7,26 +7,26 @@ from pulseward.functions.times import MILLISECOND, SECOND, micros_between, utc_d
 from pulseward.operators import fusion, records
 from pulseward.operators.timeline import Timeline, earlier_max
 from pulseward.plans.runs import Action
-from pulseward.relational import aggregate, project, stack
-from pulseward.sources.outputs import Feed, state_table
+from pulseward.relational import aggregate, derive, project, stack
+from pulseward.sources.outputs import Publication, RevisableFeed
 from pulseward.sources.stores import Store
-from pulseward.streaming.arrivals import not_delivered_before, split_by_order, with_delivery_counts
 from pulseward.streaming.job import StreamJob
+from pulseward.streaming.ordered import OrderedStream
+from pulseward.streaming.seen import IDENTITY, SeenIds
 
-_POSITION = f"struct({', '.join(records.ARRIVAL_ORDER)})"
+_BEHIND = micros_between("event_ts", "newest_seen_ts")
 
 
 class RedeliveryMerge(StreamJob):
     """Turns the at-least-once record topic into a table with each message once.
 
     First delivery, count and last arrival can all be merged from parts, so the table's merge rule
-    does the work and the stream needs no state, however far apart the copies are. Ids tell no day,
-    so the table has one partition, which is compacted every ``merge_after`` batches.
+    does the work and the stream needs no state, however far apart the copies are.
     """
 
-    def __init__(self, spark: SparkSession, output: str, merge_after: int = 256):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         super().__init__(spark, output)
-        self.table = Store(spark, f"{output}/records", ["message_id"], merge=_merge_deliveries, merge_after=merge_after)
+        self.table = Store(spark, f"{output}/records", ["message_id"], buckets=buckets, merge=_merge_deliveries)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
         deliveries = project(
@@ -50,49 +50,53 @@ def _merge_deliveries(column: str) -> str:
     return totals.get(column, f"min_by({column}, struct(published_at, entry_id))")
 
 
-class LateRecordSplit(StreamJob):
+class LateRecordSplit(OrderedStream):
     """Splits a stream of records, in arrival order, into ``in_time`` and ``late``.
 
     Lateness is judged against the patient's own newest record, not against a global watermark, so
     one device whose clock runs ahead doesn't make the whole hospital late.
 
-    Redelivered copies count once. Ids are kept for good, or with ``remember`` (such as ``"7 days"``)
-    for that much arrival time. A record that comes in a later batch than its patient's next one can't be
-    judged, and goes to ``out_of_order``.
+    Redelivered copies count once. A record that was overtaken on its way is judged at its own place in
+    arrival order, and can turn records after it from in time to late.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output: str, tolerance_seconds: int = 10, remember: str | None = None):
-        super().__init__(spark, output)
-        self.in_time = Feed(spark, f"{output}/in_time")
-        self.late = Feed(spark, f"{output}/late")
-        self.out_of_order = Feed(spark, f"{output}/out_of_order")
-        self._newest = state_table(spark, f"{output}/state/newest", ["patient_id"])
+    order = records.ARRIVAL_ORDER
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        tolerance_seconds: int = 10,
+        *,
+        hold_late: bool = False,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, output, hold_late=hold_late, buckets=buckets)
+        self.in_time = RevisableFeed(spark, f"{output}/in_time", ["message_id"])
+        self.late = RevisableFeed(spark, f"{output}/late", ["message_id"])
         self._tolerance = tolerance_seconds * SECOND
-        self._remember = remember
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_delivery_counts(records.with_patient_and_time(stream), stream, self._remember)
+    def arrivals(self, rows: DataFrame) -> DataFrame:
+        return records.with_patient_and_time(rows)
 
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        new, state = not_delivered_before(self.store(rows)), self._newest.before(batch)
-        usable, overtaken = split_by_order(new, state, ["patient_id"], _POSITION, "last_arrival")
+    def advance(self, rows: DataFrame, state: DataFrame | None) -> DataFrame:
         # A patient's stored newest time joins as a row without an arrival time, which sorts first.
-        known = stack(usable, state).drop("last_arrival")
-        line = Timeline.of(known, ["patient_id"], records.ARRIVAL_ORDER, distinct=True)
-        behind = micros_between("event_ts", "newest_seen_ts")
+        known = stack(rows, None if state is None else state.drop(*self.order))
+        line = Timeline.of(known, self.keys, self.order, distinct=True)
         compared = line.scan(newest_seen_ts=earlier_max("event_ts")).where("message_id IS NOT NULL")
-        judged = self.store(compared.derive(is_late=f"({behind} > {self._tolerance}) IS TRUE").result(), "judged")
-        late = project(judged.where("is_late"), "* EXCEPT (is_late)", behind_ms=f"{behind} div {MILLISECOND}")
-        newest = aggregate(
-            judged, ["patient_id"], event_ts="max(greatest(event_ts, newest_seen_ts))", last_arrival=f"max({_POSITION})"
-        )
+        return compared.derive(is_late=f"({_BEHIND} > {self._tolerance}) IS TRUE").result()
+
+    def states(self, worked: DataFrame, state: DataFrame | None) -> DataFrame:
+        last = {name: f"max_by({name}, struct({', '.join(self.order)}))" for name in self.order}
+        return aggregate(worked, self.keys, event_ts="max(greatest(event_ts, newest_seen_ts))", **last)
+
+    def publications(self) -> list[Publication]:
+        def late(worked: DataFrame) -> DataFrame:
+            return project(worked.where("is_late"), "* EXCEPT (is_late)", behind_ms=f"{_BEHIND} div {MILLISECOND}")
+
         return [
-            lambda: self.in_time.write(project(judged.where("NOT is_late"), *schemas.RECORD_COLUMNS), batch),
-            lambda: self.late.write(late, batch),
-            lambda: self._newest.upsert(newest, batch),
-            lambda: self.out_of_order.write(project(records.once(overtaken), *schemas.RECORD_COLUMNS), batch),
+            Publication.to(self.in_time, lambda worked: worked.where("NOT is_late").select(*schemas.RECORD_COLUMNS)),
+            Publication.to(self.late, late),
         ]
 
     def result(self) -> DataFrame:
@@ -103,24 +107,22 @@ class WindowFusion(StreamJob):
     """Keeps one fused snapshot per patient and two-second window, corrected when a late record comes.
 
     Every record counts, however late it is or however wrong its clock. A window can be merged from
-    parts, so the table's merge rule does that, and the stream only remembers ids: for good, or with
-    ``remember`` (such as ``"7 days"``) for that much arrival time, after which a copy counts again.
+    parts, so the table's merge rule does that, and the stream only has to know which ids it has had.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output: str, remember: str | None = None):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         super().__init__(spark, output)
-        keys = ["patient_id", "window_start"]
-        self.table = Store(spark, f"{output}/windows", keys, utc_date("window_start"), merge=fusion.merge_shares)
-        self._remember = remember
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_delivery_counts(records.snapshots(stream).drop("device_id"), stream, self._remember)
+        keys, day = ["patient_id", "window_start"], utc_date("window_start")
+        self.table = Store(spark, f"{output}/windows", keys, day, buckets=buckets, merge=fusion.merge_shares)
+        self._seen = SeenIds(spark, f"{output}/state/messages", buckets=buckets)
 
     def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        shares = fusion.window_shares(not_delivered_before(self.store(rows)).distinct())
-        return [lambda: self.table.upsert(self.table.combine(shares), batch)]
+        arrived = self.store(derive(records.snapshots(rows).drop("device_id"), **{IDENTITY: "message_id"}))
+        new = self.store(self._seen.unseen(arrived, batch), "new")
+        return [
+            lambda: self.table.upsert(self.table.combine(fusion.window_shares(new)), batch),
+            *self._seen.writes(new.select(IDENTITY), batch),
+        ]
 
     def result(self) -> DataFrame:
         return fusion.windows(self.table.read())

@@ -6,7 +6,7 @@ from pulseward import schemas
 from pulseward.functions.sql import array_of, literal
 from pulseward.operators.metrics import BUDGETS_MS, elapsed_ms
 from pulseward.relational import project
-from pulseward.sources.outputs import BATCH
+from pulseward.sources.outputs import BATCH, WITHDRAWN
 from pulseward.sources.tables import stream_parquet
 from pulseward.streaming.collector import CollectorStream
 from pulseward.streaming.job import StreamJob
@@ -44,7 +44,8 @@ def trace_latencies(collector: CollectorStream, monitor: MonitoringStream) -> Da
     if not monitor.timings.batches():
         return monitor.spark.createDataFrame([], _LATENCIES)
     collected = _with_times(collector.outputs.records().select("trace_id", "frame_id", BATCH), collector, "collector")
-    monitored = _with_times(monitor.decisions.read().select("trace_id", "patient_id", BATCH), monitor, "monitor")
+    first_decided = monitor.decisions.log().where(f"{WITHDRAWN} IS NULL")
+    monitored = _with_times(first_decided.select("trace_id", "patient_id", BATCH), monitor, "monitor")
     exceeded = array_of((f"{stage}_ms >= {BUDGETS_MS[stage]}", literal(stage)) for stage in _STAGES)
     return project(
         collected.join(monitored, "trace_id"),

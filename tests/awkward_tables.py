@@ -279,7 +279,8 @@ class _Draw(random.Random):
 
     def traced_entry(self, ts: datetime) -> dict:
         topics = "standardized.vitals ai.diagnostic.input ai.alerts device.status AI.ALERTS".split()
-        text = json.dumps({"traceId": self.mostly(f"é{self.randrange(90)}", "", None, 7, ["t"]), "_hash": "x"})
+        traced = {"traceId": self.mostly(f"é{self.randrange(90)}", "", None, 7, ["t"]), "_hash": "x"}
+        text = json.dumps(traced | _Draw(f"{ts} {traced}").findings())
         age = timedelta(
             days=self.choice([0, 0, 1.5, 3, 5.5, 7, 30]), microseconds=self.choice([0, 0, 159_999, 160_000])
         )
@@ -290,6 +291,19 @@ class _Draw(random.Random):
             "published_at": ts - age,
         }
 
+    def findings(self) -> dict:
+        vitals = {name: self.mostly({"value": self.mostly(self.value(name), "72", None, 7)}, 3) for name in _TYPICAL}
+        score = {"totalScore": self.mostly(self.randrange(12), "7", 7.5, 2**40), "riskLevel": self.choice(_LEVELS)}
+        return {
+            "alertId": self.mostly(f"a{self.randrange(40)}", "", None, 5),
+            "messageId": self.mostly(f"m{self.number()}", None, 5),
+            "patientId": self.mostly("P0", "P0 ", "", None, 0),
+            "type": self.mostly("MEWS_THRESHOLD", None, []),
+            "severity": self.mostly(self.choice(_LEVELS), None),
+            "mews": self.mostly(score, None, json.dumps(score)),
+            "vitals": self.mostly(vitals, [vitals]),
+        }
+
     def request(self, number: int) -> dict:
         start, end = sorted(self.sample(self.times(50), 2), reverse=self.mostly(False, True))
         return {

@@ -96,6 +96,18 @@ def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and tell how many rows its scans have read. Adaptive execution must be off."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def apply_settings(spark: SparkSession, changed: dict[str, str]) -> None:
     """Change the settings of a session that the test has to itself."""
     for key, value in changed.items():

@@ -38,6 +38,7 @@ pytestmark = pytest.mark.side_by_side
 # The option through which each job takes each table.
 INPUTS = {
     "collect-capture": {"chunks": "tcp_chunks"},
+    "export-captures": {"chunks": "tcp_chunks"},
     "replay-dead-letters": {"dead-letters": "dead_letters"},
     "backfill": {"archive": "vital_records"},
     "devices-to-alerts": {"frames": "device_frames"},
@@ -258,7 +259,7 @@ def test_values_expire_in_a_wide_table_that_the_library_wrote(spark, awkward, tm
         (collector.replay_dead_letters, "dead_letters", Snapshot, "parked"),
         (exports.export_findings, "device_frames", Snapshot, ""),
         (monitoring.devices_to_alerts, "device_frames", Snapshot, monitoring.ALERT_TOPIC),
-        (monitoring.backfill, "vital_records", stores.wide_table, "wide_alerts"),
+        (monitoring.backfill, "vital_records", stores.wide_alerts_table, "wide_alerts"),
     ],
 )
 def test_grown_and_touched_input_gives_the_output_of_one_clean_run(spark, awkward, tmp_path, job, table, kind, output):

@@ -85,11 +85,12 @@ def test_a_store_merges_and_compacts_only_changed_partitions(spark, tmp_path):
     table = Store(spark, str(tmp_path), ["key"], "left(key, 1)", merge=last_cell, merge_after=2)
     table.upsert(cells(spark, ("a1", 0, 0), ("a2", 0, 0), ("b1", 0, 0), (None, 0, 0)), 0)
     for batch in range(1, 5):
-        table.upsert(cells(spark, ("a1", None, batch), (None, batch, None)), batch)
+        table.upsert(cells(spark, ("a1", None, batch), ("a3" * 20, 3, 3), (None, batch, 0)), batch)
     assert not table.upsert(cells(spark, ("a1", 9, 9)), 4)
-    assert contents(table.read()) == {"a1": (0, 4), "a2": (0, 0), "b1": (0, 0), None: (4, 0)}
-    assert contents(table.read(["a"], before=4)) == {"a1": (0, 3), "a2": (0, 0)}
-    assert table.versions() == [(0, 0), (3, 0), (4, 0)] and not table.superseded()
+    assert contents(table.read()) == {"a1": (0, 4), "a2": (0, 0), "a3" * 20: (3, 3), "b1": (0, 0), None: (4, 0)}
+    assert contents(table.read(["a"], before=4)) == {"a1": (0, 3), "a2": (0, 0), "a3" * 20: (3, 3)}
+    assert table.versions() == [(0, 0), (2, 0), (3, 0), (4, 0)] and not table.superseded()
+    assert [name.split("/")[-3] for name in table.read().inputFiles() if "version=0.0" in name] == ["part=b"]
     assert "Exchange" not in table.read(["b"])._jdf.queryExecution().executedPlan().toString()
 
 
@@ -99,12 +100,11 @@ def test_a_rewrite_leaves_other_partitions_and_the_files_of_earlier_runs_alone(s
 
     opened().upsert(cells(spark, ("a1", 1, 0), ("b1", 1, 0), ("b2", 2, 0), ("c1", 3, 0)), 0)
     before = file_states(tmp_path)
-    for _ in range(2):
-        opened().rewrite("a = 1", lambda rows: rows.where("a <> 1"))
+    opened().rewrite(["a", "b"], lambda rows: rows.where("a <> 1"))
     assert sorted(contents(opened().read())) == ["b2", "c1"] and opened().versions() == [(0, 0), (0, 1)]
     assert before.items() < file_states(tmp_path).items()
-    assert sorted(path[-1] for path in opened().superseded()) == ["a", "b"]
-    opened().rewrite("true", lambda rows: rows.limit(0))
+    assert sorted(path.split("/")[-2] for path in opened().superseded()) == ["part=a", "part=b"]
+    opened().rewrite(None, lambda rows: rows.limit(0))
     assert opened().read().isEmpty() and opened().upsert(cells(spark, ("a2", 5, 5)), 1)
     assert contents(opened().read()) == {"a2": (5, 5)}
 

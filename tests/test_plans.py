@@ -7,10 +7,10 @@ import pytest
 from pulseward.functions.times import Period
 from pulseward.operators import history, paging, wide
 from pulseward.queries import REPORT_TIME
-from pulseward.sources.tables import SMALL_INPUT_SETTING, read_table, stream_table
+from pulseward.sources.tables import SMALL_INPUT_SETTING, read_table
 from pulseward.streaming.monitoring import MonitoringStream
 from pulseward.vocabulary import SPO2
-from tests.support import QUERIES, column, settings
+from tests.support import QUERIES, column, plan_of, settings
 
 pytestmark = pytest.mark.side_by_side
 
@@ -30,10 +30,6 @@ SHUFFLES = {
 }
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     ("name", "shuffles"), [(name, count) for count, names in SHUFFLES.items() for name in names.split()]
 )
@@ -107,7 +103,8 @@ def test_a_key_prefix_reaches_the_scan_and_does_not_catch_longer_ids(spark, awkw
 
 
 def test_monitoring_parses_a_batch_once(spark, awkward, tmp_path):
-    rows = MonitoringStream(spark, str(tmp_path)).prepare(stream_table(spark, awkward, "record_topic"))
-    query = rows.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path))
-    query.awaitTermination()
-    assert "ReusedExchange" in query._jsq.explainInternal(False)
+    job, plans = MonitoringStream(spark, str(tmp_path)), []
+    store = job.store
+    job.store = lambda rows, *purpose: plans.append(plan_of(rows)) or store(rows, *purpose)
+    job.compute(read_table(spark, awkward, "record_topic"), 0)
+    assert [plan.count("FileScan") for plan in plans if "from_json" in plan] == [1]

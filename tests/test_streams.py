@@ -1,9 +1,7 @@
 """Streams give their batch result, whatever the batch borders, restarts and crashes."""
 
-import os
 import time
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,98 +14,17 @@ from pulseward.queries import REPORT_TIME
 from pulseward.queries.collector_sql import STANDARDIZE_MESSAGES
 from pulseward.queries.records import trace_latency_stream
 from pulseward.sources.tables import read_table, stream_parquet, stream_table, table_path
-from pulseward.streaming.arrivals import thin_copies
-from pulseward.streaming.boards import LiveBoard, PointsWithScore
-from pulseward.streaming.collector import CollectorCounters, CollectorStream
-from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
-from pulseward.streaming.job import ClockedJob
+from pulseward.streaming.collector import CollectorStream
+from pulseward.streaming.devices import SignalLoss
 from pulseward.streaming.journal import Journal
-from pulseward.streaming.monitoring import AlertReminders, FallbackStream, MonitoringStream
-from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge, WindowFusion
 from pulseward.streaming.tracing import run_traced
 from tests import awkward_tables
-from tests.support import TINY_SLICES, assert_matches_sql, assert_same_rows, column, run_sql, settings
+from tests.replays import CASES, JOURNALED, Case, Replay, crashing
+from tests.support import TINY_SLICES, assert_matches_sql, assert_same_rows, column, plan_of, run_sql, settings
 
 pytestmark = pytest.mark.side_by_side
 
 
-class Case(NamedTuple):
-    """A job, its input tables, and the order in which their rows must come; any order if none."""
-
-    job: type
-    tables: tuple[str, ...]
-    order: tuple[str, ...] = ()
-
-
-CASES = {
-    "monitoring_stream_job": Case(MonitoringStream, ("record_topic",), ("published_at", "entry_id")),
-    "bridge_stream_job": Case(FallbackStream, ("record_topic",), ("published_at", "entry_id")),
-    "device_health_stream_job": Case(DeviceHealth, ("device_events",)),
-    "signal_loss_stream": Case(SignalLoss, ("device_events",)),
-    "device_status_stream": Case(DeviceStatus, ("device_events",)),
-    "points_with_score_stream": Case(PointsWithScore, ("vital_points", "mews_points")),
-    "live_board_stream": Case(LiveBoard, ("vital_points", "mews_points")),
-    "collector_stream_job": Case(CollectorStream, ("device_frames",)),
-    "collector_counters_stream": Case(CollectorCounters, ("device_frames",)),
-    "redelivery_merge_stream": Case(RedeliveryMerge, ("record_topic",)),
-    "late_records_stream": Case(LateRecordSplit, ("vital_records",), ("published_at", "message_id")),
-    "fuse_tumbling_stream": Case(WindowFusion, ("vital_records",)),
-    "alert_renotify_stream": Case(AlertReminders, ("alert_events",), ("ts", "alert_id")),
-}
-JOURNALED = ["device_health_stream_job", "signal_loss_stream", "device_status_stream", "points_with_score_stream"]
-
-
-class Replay:
-    """Feeds tables to a job in parts, with a new instance of the job for every run."""
-
-    def __init__(self, spark, source, workdir, case, parts=3, **options):
-        self.spark, self.workdir, self.case, self.parts, self.options = spark, workdir, case, parts, options
-        self.tables = {name: pq.read_table(table_path(source, name)) for name in case.tables}
-        if case.order:
-            keys = [(name, "ascending") for name in case.order]
-            self.tables = {name: table.sort_by(keys) for name, table in self.tables.items()}
-        if issubclass(case.job, ClockedJob):
-            options["as_of"] = REPORT_TIME
-        if case.job is SignalLoss:
-            options["device_types"] = read_table(spark, source, "device_types")
-
-    def deliver(self, part):
-        for name, table in self.tables.items():
-            size = table.num_rows // self.parts + 1
-            path = self.workdir / name / f"{part}.parquet"
-            path.parent.mkdir(exist_ok=True)
-            pq.write_table(table.slice(part * size, size), path)
-            os.utime(path, (1000 + part, 1000 + part))
-
-    def job(self):
-        return self.case.job(self.spark, str(self.workdir / "output"), **self.options)
-
-    def run(self, job=None):
-        streams = (
-            stream_parquet(self.spark, str(self.workdir / name), schemas.TABLES[name], 1) for name in self.tables
-        )
-        return (job or self.job()).drain(*streams)
-
-    def run_all(self):
-        for part in range(self.parts):
-            self.deliver(part)
-        return self.run()
-
-
-def crashing(job):
-    """Make a job die in its next batch, after all of its writes but the first, or after its only one."""
-    compute = job.compute
-
-    def compute_and_crash(rows, batch):
-        writes = compute(rows, batch)
-        for write in writes[1:] or writes:
-            write()
-        raise RuntimeError("power cut")
-
-    job.compute = compute_and_crash
-    return job
-
-
 @pytest.mark.parametrize("name", CASES)
 def test_restarts_and_a_crash_change_nothing(spark, awkward, tmp_path, name):
     replay = Replay(spark, awkward, tmp_path, CASES[name])
@@ -137,21 +54,11 @@ def test_stored_state_continues_into_sliced_batches(spark, awkward, tmp_path, na
         assert_matches_sql(Replay(spark, awkward, tmp_path, CASES[name], parts=2).run_all(), name, awkward)
 
 
-@pytest.mark.parametrize(
-    ("name", "limit"),
-    [
-        ("monitoring_stream_job", {"remember": "30 days"}),
-        ("late_records_stream", {"remember": "1 hour"}),
-        ("fuse_tumbling_stream", {"remember": "10000 days"}),
-    ],
-)
-def test_bounded_state_gives_the_same_result_within_its_limit(spark, awkward, tmp_path, name, limit):
-    assert_matches_sql(Replay(spark, awkward, tmp_path, CASES[name], parts=2, **limit).run_all(), name, awkward)
-
-
 @pytest.mark.parametrize("name", ["monitoring_stream_job", "bridge_stream_job"])
-def test_published_outputs_do_not_depend_on_batch_borders(spark, awkward, tmp_path, name):
-    replay = Replay(spark, awkward, tmp_path, CASES[name], parts=2)
+@pytest.mark.parametrize("in_order", [True, False], ids=["in order", "shuffled"])
+def test_published_outputs_do_not_depend_on_batch_borders(spark, awkward, tmp_path, name, in_order):
+    case = CASES[name] if in_order else CASES[name]._replace(order=())
+    replay = Replay(spark, awkward, tmp_path, case, parts=2, buckets=2)
     replay.run_all()
     parts, whole = replay.job(), CASES[name].job(spark, f"{tmp_path}/whole")
     results = whole.drain(stream_table(spark, awkward, "record_topic"))
@@ -182,17 +89,10 @@ def test_a_clock_that_runs_ahead_costs_no_record_its_window(spark, awkward, tmp_
         "observations": [{"effective_ts": REPORT_TIME + timedelta(3)}],
     }
     source = awkward_tables.write(tmp_path / "source", {"vital_records": [ahead, *archive.values()]})
-    replay = Replay(spark, source, tmp_path, CASES["fuse_tumbling_stream"], remember="1 minute")
+    replay = Replay(spark, source, tmp_path, CASES["fuse_tumbling_stream"])
     assert_matches_sql(replay.run_all(), "fuse_tumbling_stream", source)
 
 
-def test_copies_are_thinned_before_their_shuffle_and_the_earliest_stays(spark):
-    rows = spark.range(0, 6000, 1, 2).selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS key", "-id div 10 AS ts")
-    thinned = thin_copies(rows, "key", ["ts", "id"])
-    assert sorted(column(thinned.where("key IS NULL"), "id")) == [2991, 5991]
-    assert thinned.count() == 4002
-
-
 def test_a_first_delivery_is_never_too_late(spark, tmp_path):
     entries = [
         {"entry_id": days, "published_at": REPORT_TIME - timedelta(days)}
@@ -200,23 +100,7 @@ def test_a_first_delivery_is_never_too_late(spark, tmp_path):
         for days in range(5)
     ]
     source = awkward_tables.write(tmp_path / "source", {"record_topic": entries})
-    assert Replay(spark, source, tmp_path, CASES["monitoring_stream_job"], remember="1 hour").run_all().count() == 5
-
-
-@pytest.mark.parametrize("name", [name for name, case in CASES.items() if case.order])
-def test_rows_of_unordered_files_are_set_aside(spark, tmp_path, name):
-    rows = [
-        dict.fromkeys(("published_at", "ts"), REPORT_TIME + timedelta(minutes=minute))
-        | dict.fromkeys(("message_id", "alert_id"), str(minute))
-        | {"entry_id": minute, "msg_value": f'{{"messageId": "{minute}"}}', "patient_id": "p", "alert_type": "t"}
-        for minute in (1, 3, 5, 2, 6)
-    ]
-    source = awkward_tables.write(tmp_path / "source", {CASES[name].tables[0]: rows})
-    replay = Replay(spark, source, tmp_path, CASES[name]._replace(order=()), parts=2)
-    replay.run_all()
-    job = replay.job()
-    aside = job.out_of_order.read() if hasattr(job, "out_of_order") else job.quarantine.read()
-    assert column(aside, f"int({aside.columns[0]})") == [2]
+    assert Replay(spark, source, tmp_path, CASES["monitoring_stream_job"]).run_all().count() == 5
 
 
 def test_only_a_late_row_reads_the_journal_and_only_its_own_partitions(spark, tmp_path):
@@ -228,9 +112,13 @@ def test_only_a_late_row_reads_the_journal_and_only_its_own_partitions(spark, tm
     for write in journal.writes(events(40, "1, 25, 73, 75, 97"), 0):
         write()
     in_order, late = (journal.context(events(1, hour), 1) for hour in (98, 72))
-    assert (in_order.partitions, column(in_order.rows, "event_id")) == (set(), [97, 98])
-    assert column(late.rows, "event_id") == [25, 72, 73, 75, 97]
-    assert len(late.partitions) == 3 and len({name[-1] for name in late.partitions}) == 1
+    files = (rows.inputFiles() for rows in (in_order, late))
+    read = [{tuple(path.split("/")[-3:-1]) for path in paths if "/rows/" in path} for paths in files]
+    assert (read[0], column(in_order, "event_id")) == (set(), [97, 98])
+    assert column(late, "event_id") == [25, 72, 73, 75, 97]
+    assert len(read[1]) == 3 and len({bucket for _, bucket in read[1]}) == 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert all("EqualTo(device,0)" in scan for scan in plan_of(late.select("*")).split("FileScan")[1:])
 
 
 def test_a_late_event_withdraws_the_alert_for_the_silence_that_it_fills(spark, awkward, tmp_path):

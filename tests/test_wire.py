@@ -12,7 +12,8 @@ import pytest
 from pulseward.operators import wire
 from pulseward.queries import REPORT_TIME, collector
 from pulseward.queries.collector_sql import JUDGED_FRAMES
-from pulseward.sources.tables import read_capture_files, read_table
+from pulseward.sources.captures import read_capture_files
+from pulseward.sources.tables import read_table
 from tests import awkward_tables
 from tests.support import TINY_SLICES, assert_same_rows, column, data_dir, run_sql, settings
 

@@ -13,13 +13,13 @@ length with the least hash (Roberts et al., 2004), and equal windows have equal
    pieces are combined before the shuffle, and enter a suffix array as their first and last copy.
 3. An anchor with too many different pieces, such as part of a very common line, is replaced by
    longer ones, in the end by the windows themselves.
-4. The pieces of some thousand anchors form a shard, whose suffixes are sorted by their bytes.
+4. The pieces of some hundred anchors form a shard, whose suffixes are sorted by their bytes.
 
 Hashes only decide which windows meet, so a collision costs time and never changes the result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -47,6 +47,8 @@ _PASSAGE_WINDOWS = 1 << 16
 _HASHED_BYTES, _SORTED_BYTES = 1 << 16, 1 << 19
 # The windows of a crowded anchor are divided among this many longer anchors.
 _FAN_OUT = 12
+_BROADCAST_ANCHORS = 1_000_000
+_SHARD_BYTES = 1 << 17
 
 _ANCHORED = "doc_id long, text_hash long, start long, n_windows long, anchor long"
 _WINDOWS = "doc_id long, text_hash long, start long, end long"
@@ -75,7 +77,8 @@ def remove_repeated_bytes(
     removals = checkpoint(_removed_spans(candidates, spared, min_bytes), "removals")
 
     spans = F.col("removed_spans")
-    marked = with_results(docs, removals).withColumn("removed_spans", F.coalesce(spans, F.array().cast(_SPANS)))
+    marked = with_results(docs, removals.hint("shuffle_hash"))
+    marked = marked.withColumn("removed_spans", F.coalesce(spans, F.array().cast(_SPANS)))
     cut = marked.withColumns(
         {
             "n_bytes": F.length(_bytes()).cast("long"),
@@ -138,12 +141,6 @@ def _anchor_bytes(length: int) -> int:
     return 1 << max(length // 3, 1).bit_length() - 1
 
 
-def _gaps(starts: Column, ends: Column, size: Column) -> Column:
-    """What disjoint spans with these ascending starts and ends leave of ``0 .. size``."""
-    gaps = F.zip_with(F.array_prepend(ends, F.lit(0).cast("long")), F.array_append(starts, size.cast("long")), _span)
-    return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
-
-
 def _span(start: Column, end: Column) -> Column:
     return span(start, end)
 
@@ -154,7 +151,8 @@ def _part(data: Column, start: Column, size: Column) -> Column:
 
 def _without(data: Column, spans: Column) -> Column:
     def rest(whole: Column) -> Column:
-        gaps = _gaps(spans["start"], spans["end"], F.length(whole))
+        zero, size = F.lit(0).cast("long"), F.length(whole).cast("long")
+        gaps = F.zip_with(F.array_prepend(spans["end"], zero), F.array_append(spans["start"], size), _span)
         return F.transform(gaps, lambda gap: _part(whole, gap["start"], gap["end"] - gap["start"]).cast("string"))
 
     return F.array_join(let(data, rest), "").cast("binary")
@@ -173,36 +171,49 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
 
 def _candidates(passages: DataFrame, length: int) -> DataFrame:
     """The stretches of the passages in which every window has an anchor that occurs more than once."""
-    anchored = passages.mapInArrow(partial(_anchored_pieces, length, False), _ANCHORED)
-    place = {name: f"any_value({name})" for name in anchored.columns if name != "anchor"}
-    unique = aggregate(anchored, ["anchor"], copies="count(*)", **place).where("copies = 1")
-    within = f"start % {_PASSAGE_WINDOWS}"
+    anchored = passages.mapInArrow(partial(_announced_anchors, length), f"{_ANCHORED}, known boolean")
+    shared = anchored.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_windows, _WINDOWS)
     lists = aggregate(
-        unique.repartition(*DOCUMENT_KEY),
-        [*DOCUMENT_KEY, f"start - {within} AS passage"],
-        starts=f"sort_array(collect_list({within}))",
-        ends=f"sort_array(collect_list({within} + n_windows))",
+        shared.repartition(*DOCUMENT_KEY),
+        [*DOCUMENT_KEY, f"start - start % {_PASSAGE_WINDOWS} AS passage"],
+        starts="sort_array(collect_set(start))",
+        ends="sort_array(collect_set(end))",
     )
-    # Unique windows come in long rows, so the gaps between them are far fewer than their anchors.
-    gaps = _gaps(F.col("starts"), F.col("ends"), F.lit(_PASSAGE_WINDOWS))
-    shared = checkpoint(lists.select(*DOCUMENT_KEY, F.col("passage").alias("start"), gaps.alias("gaps")), "anchors")
-
-    def stretches(data: Column) -> Column:
-        everything = F.array(span(F.lit(0), F.lit(_PASSAGE_WINDOWS))).cast(_SPANS)
-        inside = F.filter(F.coalesce("gaps", everything), lambda gap: gap["start"] + length <= F.length(data))
-        return F.transform(
-            inside,
-            lambda gap: F.struct(
-                (F.col("start") + gap["start"]).alias("first_window"),
-                _part(data, gap["start"], gap["end"] - gap["start"] + length - 1).alias("stretch"),
-            ),
-        )
-
-    joined = passages.join(shared, [*DOCUMENT_KEY, "start"], "left")
-    return joined.select(*DOCUMENT_KEY, F.inline(let(F.col("data"), stretches))).toDF(*passages.columns).distinct()
-
-
-def _anchored_pieces(length: int, with_data: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Where one piece ends and the next starts, both borders cancel.
+    runs = F.zip_with(F.array_except("starts", "ends"), F.array_except("ends", "starts"), _span)
+    runs = checkpoint(lists.select(*DOCUMENT_KEY, F.col("passage").alias("start"), runs.alias("runs")), "anchors")
+
+    def stretch(data: Column, run: Column) -> Column:
+        text = _part(data, run["start"] - F.col("start"), run["end"] - run["start"] + length - 1)
+        return F.struct(run["start"].alias("first_window"), text.alias("stretch"))
+
+    stretches = let(F.col("data"), lambda data: F.transform("runs", lambda run: stretch(data, run)))
+    joined = passages.join(runs.hint("shuffle_hash"), [*DOCUMENT_KEY, "start"])
+    return joined.select(*DOCUMENT_KEY, F.inline(stretches)).toDF(*passages.columns)
+
+
+def _announced_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces without their bytes. A batch sends an anchor twice at most, and scatters the rest as ``known``."""
+    for batch in filter(len, batches):
+        pieces = pa.Table.from_batches(_anchored_pieces(length, False, [batch]))
+        anchors = pieces["anchor"].to_numpy()
+        order, known = np.argsort(anchors), np.zeros(len(pieces), bool)
+        known[order[2:]] = anchors[order[2:]] == anchors[order[:-2]]
+        scattered = mix(pieces["doc_id"].to_numpy().view(np.uint64), np.arange(len(pieces), dtype=np.uint64))
+        routes = np.where(known, scattered.view(np.int64), anchors)
+        routed = pieces.drop_columns("anchor").append_column("anchor", [routes]).append_column("known", [known])
+        yield from routed.combine_chunks().to_batches()
+
+
+def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in whole_groups(batches, "anchor"):
+        first = changes(pieces["anchor"].to_numpy())
+        shared = pieces.filter(pieces["known"].to_numpy() | ~(first & np.roll(first, -1)))
+        ends = shared["start"].to_numpy() + shared["n_windows"].to_numpy()
+        yield from shared.select([*DOCUMENT_KEY, "start"]).append_column("end", [ends]).to_batches()
+
+
+def _anchored_pieces(length: int, with_data: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in bounded_slices(batch["data"], _HASHED_BYTES):
             yield _cut_at_anchors(batch[part], length, with_data)
@@ -249,9 +260,12 @@ def _balanced_pieces(candidates: DataFrame, length: int, max_pieces: int) -> Dat
             return stack(*settled, pieces)
         pieces = checkpoint(pieces, "pieces")
         crowded = checkpoint(pieces.groupBy("anchor").count().where(F.col("count") > max_pieces), "crowded")
-        if crowded.isEmpty():
+        if not (n_crowded := crowded.count()):
             return stack(*settled, pieces)
-        judged = salted_join(pieces, crowded, "anchor", "left")
+        if n_crowded <= _BROADCAST_ANCHORS:
+            judged = pieces.join(F.broadcast(crowded), "anchor", "left")
+        else:
+            judged = salted_join(pieces, crowded, "anchor", "left")
         settled.append(judged.where("count IS NULL").drop("count"))
         choices = math.ceil(choices / _FAN_OUT)
         pieces = _with_longer_anchors(judged.where("count IS NOT NULL"), length, choices)
@@ -282,7 +296,8 @@ def _with_longer_anchors(pieces: DataFrame, length: int, choices: int) -> DataFr
 
 
 def _spared_windows(length: int, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "anchor"):
+    slices = (batch[part] for batch in batches for part in bounded_slices(batch["data"], _SHARD_BYTES))
+    for shard in whole_groups(slices, "anchor"):
         yield _judge_shard(shard.flatten(), length, keep_first)
 
 
@@ -319,7 +334,7 @@ def _judge_shard(shard: pa.Table, length: int, keep_first: bool) -> pa.RecordBat
 def _removed_spans(candidates: DataFrame, spared: DataFrame, length: int) -> DataFrame:
     """For each document, the maximal runs of bytes under its candidate windows that weren't spared."""
     edges = stack(
-        project(candidates, *DOCUMENT_KEY, opens="start", closes=f"start + length(data) - {length - 1}"),
+        project(candidates, *DOCUMENT_KEY, opens="start", closes=f"start + length(data) - {length - 1}").distinct(),
         project(spared, *DOCUMENT_KEY, opens="end", closes="start"),
     )
     lists = aggregate(

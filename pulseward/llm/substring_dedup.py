@@ -122,7 +122,8 @@ def _search_level(passages: DataFrame, blocks: int, length: int, next_length: in
         found = windows.stretches(shared, window, text_from=max(window, next_length))
         return pa.concat_tables([found, windows.stretches(copied, window, text_from=None)]) if deciding else found
 
-    block_number = F.pmod(F.xxhash64(*DOCUMENT_KEY, "first_word"), F.lit(blocks))
+    # A document stays in one block, or its passages would be taken for those of different documents.
+    block_number = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
     by_block = passages.withColumn("block", block_number).groupBy("block")
     answers = by_block.applyInArrow(announce, _ANNOUNCEMENT).groupBy("bucket").applyInArrow(answer, _ANSWER)
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(select, _PASSAGE)

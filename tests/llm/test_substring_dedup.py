@@ -95,3 +95,11 @@ def test_cuts_keep_the_layout_and_doubling_ends_with_the_last_candidate(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+@pytest.mark.side_by_side
+def test_a_repeat_inside_one_document_is_not_shared_however_many_blocks_there_are(spark):
+    words = [f"w{number}" for number in range(26)]
+    own_repeats = " ".join(" ".join([*words, f"gap{number}"]) for number in range(6))
+    docs = documents(spark, [(1, own_repeats), (2, " ".join(words[:20])), (3, " ".join(words[6:]))])
+    assert {row.longest_repeat for row in remove_repeats(docs, block_bytes=50).collect()} == {13}

@@ -159,6 +159,7 @@ def recognize(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     The fingerprint is the hash of those of the record's field paths that some layout names, so further
     fields and the order of fields don't matter. A record that is null, isn't JSON, names a field twice,
     or fits no layout or several has a null layout and null turns. Null roles and texts become empty.
+    Spark reads no JSON string of over 20 million characters, so such a text must come as an array of parts.
     """
     selects = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints()}
     if len(selects) < sum(len(layout.fingerprints()) for layout in layouts):
@@ -199,8 +200,15 @@ def field_paths(value: Column, depth: int) -> Column:
 
 
 def canonical_turns(recognized: DataFrame, *keys: str) -> DataFrame:
-    """One row per turn of the recognized records: the ``keys``, ``position`` in the record, ``role`` and ``text``."""
-    rows = recognized.select(*keys, F.posexplode("turns").alias("position", "said"))
+    """One row per turn of the recognized records: the ``keys``, ``position`` in the record, ``role`` and ``text``.
+
+    A null or blank record has no turns. Any other that has no layout fails the job, so that none is lost
+    unnoticed; set those aside first with ``where("layout IS NULL")`` if some are expected.
+    """
+    complaint = F.concat(F.lit("no layout fits the record "), F.to_json(F.struct(*keys, "fingerprint")))
+    is_lost = F.col("layout").isNull() & F.col("record").rlike(r"\S")
+    turns = F.when(is_lost, F.raise_error(complaint)).otherwise(F.col("turns"))
+    rows = recognized.select(*keys, F.posexplode(turns).alias("position", "said"))
     return rows.select(*keys, "position", "said.role", "said.text")
 
 

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pulseward.llm import chat
@@ -52,7 +53,10 @@ def test_fingerprints_select_the_layouts(spark):
     assert found == [(layout, turns) for _, layout, turns in RECORDS] + [(None, None)] * 3
     assert rows[0]["_parsed"] == "_parsed"
 
-    formatted = chat.format_turns(chat.canonical_turns(recognized, "number"), keys=["number"], order=["position"])
+    with pytest.raises(PySparkException, match='no layout fits the record {"number":9'):
+        chat.canonical_turns(recognized.where("number = 9"), "number").collect()
+    accepted = recognized.where("layout IS NOT NULL OR ifnull(record, '') = ''")
+    formatted = chat.format_turns(chat.canonical_turns(accepted, "number"), keys=["number"], order=["position"])
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
     row = formatted.where("number = 1").first()
     assert (row.formatted, list(map(tuple, row.loss_spans))) == (

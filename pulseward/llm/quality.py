@@ -2,13 +2,12 @@
 
 A text is the set of its hashed n-grams, both of words and of word shapes. Each indicator is scaled
 by the log ratio of its counts in the two classes, and the hinge loss is minimized by dual coordinate
-descent (Hsieh et al., ICML 2008). Spark extracts the features and counts them, and each task solves
-one shard of bounded size; the shards' weights are averaged. A sigmoid, fitted on rows that took no
-part in any of that, turns the margin into a probability.
+descent (Hsieh et al., ICML 2008). Spark extracts the features of a bounded sample and counts them, and
+one task solves the whole sample, so the model is the same on any cluster. A sigmoid, fitted on rows
+that took no part in any of that, turns the margin into a probability.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -37,6 +36,9 @@ _CALIBRATION_SHARE = 5
 # The sigmoid's slope and offset that few calibration rows leave in force. A margin of 1 then scores 0.95.
 _USUAL_SIGMOID = np.array([3.0, 0.0])
 
+# A row's features, their values, and its label as -1 or 1.
+Example = tuple[np.ndarray, np.ndarray, float]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -70,14 +72,15 @@ def fit(
     *,
     max_rows: int = 40_000,
     cost: float = 0.3,
-    shard_features: int = 4_000_000,
+    max_indicators: int = 32_000_000,
 ) -> QualityModel:
     """Learn from the texts of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and the column ``label``. Null ids, labels other than 0 and 1, and ids with
     both labels are left out, and an id counts once however often it occurs. With one class only, every
     text gets that class; with no labels, every text scores 0.5. ``cost`` weighs the hinge loss against
-    the size of the weights, and a task holds about ``shard_features`` indicators.
+    the size of the weights. The solver takes the sample's rows, in the order of a hash, until they have
+    ``max_indicators`` features together, each of which takes 8 bytes.
     """
     usable = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna().where("label IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
@@ -90,9 +93,8 @@ def fit(
     with scratch_scope():
         examples = checkpoint(texts.select(lot, "label", features), "examples")
         training = examples.where(F.col("lot") % _CALIBRATION_SHARE != 0)
-        ratios, indicators = _log_count_ratios(training)
-        weights = _averaged_machines(training, ratios, math.ceil(indicators / shard_features) or 1, cost)
-        model = QualityModel(ratios, weights, _USUAL_SIGMOID)
+        ratios = _log_count_ratios(training)
+        model = QualityModel(ratios, _fit_machine(training, ratios, cost, max_indicators), _USUAL_SIGMOID)
         return replace(model, sigmoid=_calibrate(examples.where(F.col("lot") % _CALIBRATION_SHARE == 0), model))
 
 
@@ -110,21 +112,13 @@ def drop_rejected(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     return docs.where(model.probability(docs.sparkSession, text_of()) >= threshold)
 
 
-def solve_dual(
-    features: np.ndarray,
-    values: np.ndarray,
-    offsets: np.ndarray,
-    signs: np.ndarray,
-    cost: float,
-    tolerance: float = 0.05,
-) -> np.ndarray:
+def solve_dual(rows: Sequence[Example], cost: float, tolerance: float = 0.05) -> np.ndarray:
     """The weights, bias last, that minimize ``|w|² / 2 + cost * hinge loss`` on sparse rows with labels ±1.
 
     Each step moves one row's dual variable to its best value within ``[0, cost]``. Between passes over
     all rows, it visits only those whose variable can still move.
     """
-    rows = list(zip(np.split(features, offsets[1:-1]), np.split(values, offsets[1:-1]), signs.tolist()))
-    curvatures = (np.bincount(row_numbers(offsets), values**2, len(rows)) + 1).tolist()
+    curvatures = [float(values @ values) + 1 for _, values, _ in rows]
     weights, bias, duals = np.zeros(_FEATURES), 0.0, [0.0] * len(rows)
     shuffler, visited = np.random.default_rng(0), range(len(rows))
     while True:
@@ -186,8 +180,8 @@ def _ragged(examples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     return lists.flatten().to_numpy(), offsets_from(lists.value_lengths().to_numpy())
 
 
-def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, int]:
-    """Per feature, the log ratio of the smoothed shares of good and bad rows with it; and the sum of all counts."""
+def _log_count_ratios(examples: DataFrame) -> np.ndarray:
+    """Per feature, the log ratio of the smoothed shares of good and bad rows with it."""
     indicators = examples.select("label", F.explode(F.array_append("features", _FEATURES)).alias("feature"))
     counted = indicators.groupBy("feature").agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).toArrow()
     counts = np.zeros((2, _FEATURES + 1))
@@ -195,22 +189,26 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, int]:
     counts, class_sizes = counts[:, :-1], counts[:, -1:] + 1
     # The same share is added in both classes, so that a feature that was never seen says nothing.
     shares = counts / class_sizes + 1 / class_sizes.min()
-    return np.log(shares[1] / shares[0]), int(counts.sum())
-
-
-def _averaged_machines(examples: DataFrame, ratios: np.ndarray, shards: int, cost: float) -> np.ndarray:
-    def solve(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("lot")
-        features, offsets = _ragged(shard)
-        weights = solve_dual(
-            features, _scaled(features, offsets, ratios), offsets, 2 * shard["label"].to_numpy() - 1, cost
-        )
-        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0] / shards})
-
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("lot"), F.lit(shards)))
-    solved = sharded.groupBy("shard").applyInArrow(solve, "feature long, weight double")
-    summed = solved.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow()
-    return np.bincount(summed["feature"].to_numpy(), summed["weight"].to_numpy(), _FEATURES + 1)
+    return np.log(shares[1] / shares[0])
+
+
+def _fit_machine(examples: DataFrame, ratios: np.ndarray, cost: float, max_indicators: int) -> np.ndarray:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
+        room = max_indicators
+        for part in (part for batch in batches for part in pa.table(batch).to_batches(100)):
+            features, offsets = _ragged(part)
+            values = _scaled(features, offsets, ratios).astype(np.float32)
+            for start, end, label in zip(offsets, offsets[1:], part["label"].to_pylist()):
+                if start < room:
+                    yield features[start:end], values[start:end], 2 * label - 1
+            room -= len(features)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = solve_dual(list(sample(batches)), cost)
+        yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+    solved = examples.repartition(1).sortWithinPartitions("lot").mapInArrow(solve, "feature long, weight double")
+    return np.bincount(*(column.to_numpy() for column in solved.toArrow().columns), _FEATURES + 1)
 
 
 def _calibrate(examples: DataFrame, model: QualityModel) -> np.ndarray:

@@ -46,11 +46,36 @@ def test_the_solver_reaches_the_least_hinge_loss():
     def objective(weights):
         return weights @ weights / 2 + np.maximum(1 - signs * (points @ weights[:2] + weights[2]), 0).sum()
 
-    solved = quality.solve_dual(np.tile([0, 1], 60), points.ravel(), np.arange(0, 121, 2), signs, 1.0, 1e-7)[[0, 1, -1]]
+    solved = quality.solve_dual([(np.arange(2), *row) for row in zip(points, signs)], 1.0, 1e-7)[[0, 1, -1]]
     assert all(objective(solved) <= objective(solved + step) + 1e-5 for step in dice.normal(size=(500, 3)) / 50)
 
 
-def test_shards_odd_labels_and_odd_rows(spark):
+def test_ratios_and_margins_are_those_of_a_dense_fit(spark):
+    dice = random.Random(1)
+    texts = [made_up_text(dice, doc_id % 3) for doc_id in range(150)]
+    good = np.array([(doc_id % 3 > 0) != (doc_id % 17 == 0) for doc_id in range(150)])
+    docs = documents(spark, list(enumerate(texts)))
+    model = quality.fit(docs, labels_of(spark, list(enumerate(good.astype(int).tolist()))))
+
+    trained = [row.doc_id for row in docs.where("abs(shiftright(xxhash64('lot', doc_id), 1)) % 5 > 0").collect()]
+    features, offsets = quality._features(pa.array(texts))
+    used, signs = np.unique(features), 2 * good[trained] - 1
+    dense = np.array([np.isin(used, own) for own in np.split(features, offsets[1:-1])])
+    smoothing = 1 / (min((signs > 0).sum(), (signs < 0).sum()) + 1)
+    shares = [dense[trained][signs == sign].sum(axis=0) / ((signs == sign).sum() + 1) + smoothing for sign in (1, -1)]
+    assert np.allclose(model.ratios[used], np.log(shares[0] / shares[1]))
+
+    families = np.split(dense * model.ratios[used], [np.searchsorted(used, 1 << 18)], axis=1)
+    points = np.hstack([*(part / np.sqrt((part**2).sum(1, keepdims=True) + 1) for part in families), np.ones((150, 1))])
+    signed, duals = points[trained] * signs[:, None], np.zeros(len(trained))
+    kernel = signed @ signed.T
+    step = 1 / np.linalg.eigvalsh(kernel)[-1]
+    for _ in range(5000):
+        duals = np.clip(duals - step * (kernel @ duals - 1), 0, 0.3)
+    assert np.allclose(model.margins(features, offsets), points @ (duals @ signed), atol=0.05)
+
+
+def test_bounds_odd_labels_and_odd_rows(spark):
     dice = random.Random(0)
     rows = [(doc_id, made_up_text(dice, doc_id % 3)) for doc_id in range(240)]
     labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(200)] + [
@@ -58,7 +83,7 @@ def test_shards_odd_labels_and_odd_rows(spark):
     ]
     odd = [(None, None), rows[4], (500, prose(dice, 100_000)), *enumerate(ODD_TEXTS, 600)]
     docs = with_clashing_columns(documents(spark, rows + odd))
-    model = quality.fit(docs, with_clashing_columns(labels_of(spark, labels)), max_rows=150, shard_features=2500)
+    model = quality.fit(docs, with_clashing_columns(labels_of(spark, labels)), max_rows=150, max_indicators=6000)
 
     scored = collect_passed_through(quality.classify(docs, model))
     assert len(scored) == len(rows + odd) and all(0 <= row["score"] <= 1 for row in scored)

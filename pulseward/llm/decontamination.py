@@ -1,9 +1,10 @@
 """Finding benchmark text in a training corpus with suffix arrays over the corpus.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and looks up
-the benchmark's suffixes in it by binary search, one word deeper at a time. The places that drop out
-of a suffix's range at some depth match it for exactly that many words. Words are compared as they
-are, not by hash, and the corpus is never shuffled.
+the benchmark's suffixes in it by binary search, one word deeper at a time. Whenever a suffix's range is
+about to shrink, its places match for that many words. Suffixes that share a range share that work, so
+a phrase in many items and at many places costs their sum, not their product. Words are compared as
+they are, not by hash, and while the benchmark fits one block the corpus is never shuffled.
 """
 
 import math
@@ -13,14 +14,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm.arrays import as_lists, as_structs, bounded_batches, changes, pack, ranges, sort_order
-from pulseward.llm.frames import checkpoint, share, text_of, unused_name, with_fields
+from pulseward.llm.frames import (
+    DOCUMENT_KEY,
+    checkpoint,
+    document_key,
+    share,
+    text_of,
+    unused_name,
+    with_fields,
+    with_results,
+)
 from pulseward.llm.words import NOT_ALPHANUMERIC, folded_words
+from pulseward.relational import stack
 
-_FOUND = "n_words long, matches array<struct<start: long, length: long, item_id: string, item_start: long>>"
+_FOUND = """n_words long, hits array<struct<start: long, length: long>>,
+            matches array<struct<start: long, length: long, item_id: string, item_start: long>>"""
 
 
 def find_overlaps(
@@ -31,9 +44,10 @@ def find_overlaps(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters and digits and of
     characters beyond ASCII, with A-Z in lower case. Adds
 
-    * ``matches``: every verbatim match that can't be extended, with its ``start`` and ``length`` in the
-      document's words, its ``item_id`` as a string, and its ``item_start``;
-    * ``n_words``, ``n_hit`` (the words inside any match), ``longest_match`` and ``contaminated``;
+    * ``matches``: each matched item's longest verbatim match, the first if several are as long, with its
+      ``start`` and ``length`` in the document's words, its ``item_id`` as a string, and its ``item_start``;
+    * ``hits``: the ``start`` and ``length`` of stretches, which can overlap, that cover all matches of all items;
+    * ``n_words``, ``n_hit`` (the words inside any hit), ``longest_match`` and ``contaminated``;
     * ``item_ids``: the distinct ids of the matched items, sorted as strings.
 
     Items without words match nothing. An item without an id counts for all but ``item_ids``. The
@@ -46,7 +60,7 @@ def find_overlaps(
         .drop(found)
         .withColumns(
             {
-                "n_hit": _words_covered(matches),
+                "n_hit": _words_covered(F.col("hits")),
                 "longest_match": F.coalesce(F.array_max(matches["length"]), F.lit(0)),
                 "contaminated": F.size(matches) > 0,
                 "item_ids": F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
@@ -82,21 +96,27 @@ def _search(
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_of().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
-    found, earlier = unused_name(docs, "found"), unused_name(docs, "earlier")
-    matches = F.col(found)["matches"]
-    searched = docs.withColumn(earlier, F.array())
-    for block in range(blocks):
-        if block:
-            searched = checkpoint(searched.withColumn(earlier, matches).drop(found), "overlaps")
-        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        searched = searched.withColumn(found, _block_search(in_block, window, shard_bytes))
-        searched = searched.withColumn(
-            found, F.col(found).withField("matches", F.sort_array(F.concat(earlier, matches)))
-        )
-    return searched.drop(earlier), found
-
-
-def _block_search(items: DataFrame, window: int, shard_bytes: int) -> Column:
+    found, earlier, findings = unused_name(docs, "found"), unused_name(docs, "earlier"), []
+    in_block = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+    for block in in_block[1:]:
+        search, shared = _block_search(block, window, shard_bytes)
+        matched = docs.select(*document_key(), F.inline(F.array(search))).where(F.size("matches") > 0)
+        findings.append(checkpoint(matched, "overlaps"))
+        shared.unpersist()
+    searched = docs.withColumn(found, _block_search(in_block[0], window, shard_bytes)[0])
+    if not findings:
+        return searched, found
+
+    lists = {name: F.flatten(F.collect_set(name)).alias(name) for name in ("hits", "matches")}
+    gathered = stack(*findings).groupBy(*DOCUMENT_KEY).agg(F.struct(*lists.values()).alias(earlier))
+    merged = F.col(found)
+    for name in lists:
+        both = F.concat(F.col(found)[name], F.coalesce(F.col(earlier)[name], F.array()))
+        merged = merged.withField(name, F.sort_array(both))
+    return with_results(searched, gathered).withColumn(found, merged).drop(earlier), found
+
+
+def _block_search(items: DataFrame, window: int, shard_bytes: int) -> tuple[Column, Broadcast]:
     block = items.toArrow()
     shared = share(items.sparkSession, (block["item_id"].combine_chunks(), _number_words(block["text"])))
 
@@ -104,7 +124,7 @@ def _block_search(items: DataFrame, window: int, shard_bytes: int) -> Column:
         for texts in bounded_batches(batches, shard_bytes):
             yield _search_shard(_number_words(texts), *shared.value, window)
 
-    return F.arrow_udf(search, _FOUND)(text_of())
+    return F.arrow_udf(search, _FOUND)(text_of()), shared
 
 
 def _words_covered(matches: Column) -> Column:
@@ -158,26 +178,50 @@ def _search_shard(shard: _Numbered, item_ids: pa.Array, items: _Numbered, window
     needed = np.clip(items.n_words, 1, window)
     n_suffixes = items.n_words - needed + 1
     suffixes = suffix_array(shard.symbols, int(items.n_words.max(initial=0)) + 1)
-    found = _matches(shard.symbols, suffixes, needles, ranges(items.starts, n_suffixes), np.repeat(needed, n_suffixes))
-
-    matches = np.hstack([np.empty((3, 0), np.int64), *found])
-    places, origins, lengths = matches[:, np.argsort(matches[0])]
+    sought = ranges(items.starts, n_suffixes), np.repeat(needed, n_suffixes)
+
+    longest, found = np.zeros(len(suffixes), np.int64), [np.empty((3, 0), np.int64)]
+    for depth, origins, low, high in _matching_ranges(shard.symbols, suffixes, needles, *sought):
+        # The ranges of one depth are equal or disjoint. Of each, a document's first place stands for the others.
+        _, distinct, own_range = np.unique(low, return_index=True, return_inverse=True)
+        sizes = (high - low)[distinct]
+        keys = np.repeat(np.arange(len(sizes)), sizes) * len(suffixes) + suffixes[ranges(low[distinct], sizes)]
+        in_range, places = np.divmod(np.sort(keys), len(suffixes))
+        longest[places] = depth
+        firsts = changes(in_range) | changes(np.searchsorted(shard.starts, places, "right"))
+        borders = np.searchsorted(in_range[firsts], np.arange(len(sizes) + 1))
+        counts = np.diff(borders)[own_range]
+        places = places[firsts][ranges(borders[own_range], counts)]
+        found.append(np.stack([places, np.repeat(origins, counts), np.full_like(places, depth)]))
+
+    places, origins, lengths = np.hstack(found)
     docs = np.searchsorted(shard.starts, places, "right") - 1
     matched = np.searchsorted(items.starts, origins, "right") - 1
-    described = as_structs(
-        start=places - shard.starts[docs],
-        length=lengths,
-        item_id=item_ids.take(matched),
-        item_start=origins - items.starts[matched],
+    order = np.lexsort((origins, places, -lengths, matched, docs))
+    best, rows = order[changes(docs[order]) | changes(matched[order])], np.arange(len(shard.starts) + 1)
+    matches = as_structs(
+        start=places[best] - shard.starts[docs[best]],
+        length=lengths[best],
+        item_id=item_ids.take(matched[best]),
+        item_start=origins[best] - items.starts[matched[best]],
+    )
+    hit_at = np.flatnonzero((longest > 0) & (longest >= np.roll(longest, 1)))
+    hit_in = np.searchsorted(shard.starts, hit_at, "right") - 1
+    hits = as_structs(start=hit_at - shard.starts[hit_in], length=longest[hit_at])
+    return as_structs(
+        n_words=shard.n_words,
+        hits=as_lists(hits, np.searchsorted(hit_in, rows)),
+        matches=as_lists(matches, np.searchsorted(docs[best], rows)),
     )
-    offsets = np.searchsorted(docs, np.arange(len(shard.starts) + 1))
-    return as_structs(n_words=shard.n_words, matches=as_lists(described, offsets))
 
 
-def _matches(
+def _matching_ranges(
     symbols: np.ndarray, suffixes: np.ndarray, needles: np.ndarray, origins: np.ndarray, needed: np.ndarray
-) -> Iterator[np.ndarray]:
-    """The place, origin and length of each maximal match of ``needles[origin:]`` that has the ``needed`` length."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For rising depths, each ``needles[origin:]`` with a match that ends there and has the ``needed`` length.
+
+    With it comes the range of the suffixes that match it at least that far.
+    """
 
     def lower_bound(low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
         low, high = low.copy(), high.copy()
@@ -192,10 +236,7 @@ def _matches(
         wanted = needles[origins + depth]
         next_low = lower_bound(low, high, depth, wanted)
         next_high = lower_bound(next_low, high, depth, wanted + 1)
-        for start, end in ((low, next_low), (next_high, high)):
-            sizes = np.where(depth >= needed, end - start, 0)
-            places, ended = suffixes[ranges(start, sizes)], np.repeat(origins, sizes)
-            maximal = symbols[places - 1] != needles[ended - 1]
-            yield np.stack([places, ended, np.full_like(places, depth)])[:, maximal]
+        if (ending := (depth >= needed) & (next_high - next_low < high - low)).any():
+            yield depth, origins[ending], low[ending], high[ending]
         going = next_low < next_high
         origins, needed, low, high, depth = origins[going], needed[going], next_low[going], next_high[going], depth + 1

@@ -110,6 +110,15 @@ def test_longest_matches_and_their_places(spark):
     assert list(map(tuple, decontamination.leaked_items(overlaps).collect())) == [("7", 4, 2, 2, 0, 3)]
 
 
+@pytest.mark.side_by_side
+def test_an_opening_of_many_items_at_many_places_gives_their_sum_and_not_their_product(spark):
+    opening = prose(random.Random(2), 12)
+    items = benchmark(spark, [(number, f"{opening} question{number}") for number in range(2000)])
+    docs = documents(spark, [(1, " ".join(f"{opening} question{2 * number}" for number in range(2000)))])
+    found = decontamination.find_overlaps(docs, items).first()
+    assert (len(found.matches), len(found.hits), found.n_hit, found.longest_match) == (2000, 2000, 25_000, 13)
+
+
 @pytest.mark.side_by_side
 def test_empty_tables(spark):
     assert decontamination.find_overlaps(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []

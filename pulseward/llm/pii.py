@@ -8,7 +8,7 @@ probabilities as shares of all documents, a term ``t`` discloses
 
 of the information in an entity ``e``: nothing if they are independent, and all if ``t`` implies ``e``.
 Where that reaches a threshold, the term is generalized to its first letters, or removed if those
-still disclose as much.
+still disclose as much. Passwords, keys and other secrets are not sought.
 
 Everything here is built from DataFrame functions. Only documents that hold an entity are shuffled, and
 the copies of one text are spread over the tasks by their ``doc_id``, if the table has one.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm.frames import checkpoint, text_hash, text_of, unused_name
-from pulseward.llm.spans import find_all, let, span, substitute
+from pulseward.llm.spans import count_below, find_all, let, running, span, substitute
 from pulseward.relational import salted_join
 
 TERM = "term"
@@ -104,7 +104,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_support: int
 
     A span has ``start``, ``end``, one of the :data:`KINDS` and its ``replacement``. Spans are sorted by
     start and then by kind, and only those of different entities can overlap. A document without an
-    entity has none. See :func:`revealing_terms` for the parameters.
+    entity has none, and one with thousands takes about n log n steps. See
+    :func:`revealing_terms` for the parameters.
     """
     found, spans = _with_spans(docs, threshold, min_support)
     return found.withColumn("spans", F.col(spans)).drop(spans)
@@ -195,7 +196,7 @@ def _with_spans(docs: DataFrame, threshold: float, min_support: int) -> tuple[Da
     spans, revealing = unused_name(docs, "spans"), unused_name(docs, "revealing")
     texts = _carriers(docs)
     terms = _disclosures(docs, texts, threshold, min_support)
-    by_text = terms.groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
+    by_text = terms.groupBy("text_hash").agg(F.sort_array(F.collect_list("term")).alias("terms"))
     by_text = by_text.join(texts.select("text_hash", F.explode("salts").alias("salt")), "text_hash")
     by_text = checkpoint(by_text.select(F.struct("*").alias(revealing)), "revealing")
 
@@ -214,17 +215,27 @@ def _with_spans(docs: DataFrame, threshold: float, min_support: int) -> tuple[Da
 
 
 def _term_spans(text: Column, entities: Column, revealing: Column) -> Column:
-    def is_exposed(word: Column) -> Column:
-        masked = F.exists(entities, lambda entity: (entity["start"] < word["end"]) & (word["start"] < entity["end"]))
-        return F.array_contains(revealing, F.lower(word["value"])) & ~masked
+    """The ``revealing`` terms, a sorted array, outside the entities. Each word is found in both by binary search."""
+
+    def reveals(term: Column) -> Column:
+        return let(term, lambda bound: F.get(revealing, count_below(revealing, bound)).eqNullSafe(bound))
+
+    def exposed(starts: Column, reach: Column) -> Column:
+        def is_exposed(word: Column) -> Column:
+            masked_until = F.coalesce(F.get(reach, count_below(starts, word["end"]) - 1), F.lit(0))
+            return reveals(F.lower(word["value"])) & (masked_until <= word["start"])
+
+        return F.filter(let(text, lambda bound: find_all(bound, _TERM_PATTERN)), is_exposed)
 
     def describe(word: Column) -> Column:
         value = word["value"]
-        vague = (F.length(value) > _KEPT_LETTERS) & ~F.array_contains(revealing, _generalized(F.lower(value)))
+        vague = (F.length(value) > _KEPT_LETTERS) & ~reveals(_generalized(F.lower(value)))
         replacement = F.when(vague, _generalized(value)).otherwise("[REMOVED]")
         return span(word["start"], word["end"], kind=F.lit(TERM), replacement=replacement)
 
-    return F.transform(F.filter(let(text, lambda bound: find_all(bound, _TERM_PATTERN)), is_exposed), describe)
+    by_start = F.sort_array(entities)
+    ends = running(by_start["end"], F.greatest)
+    return F.transform(let(by_start["start"], lambda starts: let(ends, lambda reach: exposed(starts, reach))), describe)
 
 
 def _in_order(spans: Column) -> Column:

@@ -33,6 +33,17 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than ``value``, by binary search. Both are read at every step."""
+
+    def narrow(passed: Column, level: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), level)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(passed)
+
+    highest = F.log2(F.size(ascending) + 1.5).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), narrow)
+
+
 def find_all(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches nothing, each with its ``value``."""
 

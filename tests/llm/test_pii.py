@@ -140,6 +140,14 @@ def test_the_copies_of_a_text_are_masked_in_many_tasks(spark):
     assert sum(shares) == 400 and max(shares) < 200
 
 
+def test_a_directory_of_thousands_of_addresses_is_masked_whole(spark):
+    directory = "\n".join(f"Name{number} user{number}@example.org" for number in range(3000))
+    rows = [(version, f"{directory}\nversion {version}") for version in range(3)]
+    rows += [(doc_id, f"version {doc_id % 3}") for doc_id in range(3, 30)]
+    masked = pii.sanitize(documents(spark, rows)).where("doc_id = 0").first().text
+    assert Counter(masked.split("\n")) == {"[REMOVED] [EMAIL]": 3000, "version 0": 1}
+
+
 def test_texts_need_no_ids(spark):
     assert pii.sanitize(documents(spark, [(1, "from 10.0.0.1")]).drop("doc_id")).first().text == "from [IP]"
 

@@ -4,11 +4,12 @@ A hash table turns a unit vector by random signs and fast Hadamard transforms, a
 the signed axis that it ends up nearest to. A query probes its own bucket and the next likeliest in
 each table, and the rows that it meets there are ranked by their exact inner products. One added
 coordinate brings rows of any length onto the sphere without changing their order for any query
-(Neyshabur and Srebro, ICML 2015). A single very long row would push all others to that coordinate's
-pole, and so into one bucket. So such strays are left outside the sphere, and every query meets them.
+(Neyshabur and Srebro, ICML 2015). Long rows would push short ones to that coordinate's pole, and so
+into one bucket. So the rows are divided into bands of similar length, each with a sphere and buckets
+of its own (Yan et al., NeurIPS 2018).
 
 How many probes a recall needs depends on the data, so it is measured: a sample of the queries is
-answered by brute force, and the search takes as many probes as would have found those answers.
+answered by brute force, and each band gets the probes that would have found those answers most cheaply.
 
 The index stores each vector once, with its bucket in every table. The tables are searched one after
 the other, so only one table's copy of the vectors is in shuffle files at a time, and a lost executor
@@ -16,7 +17,7 @@ costs no more than that table.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -26,14 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.llm.arrays import as_lists, changes, offsets_from, pack, ranges, row_numbers, unpack
-from pulseward.llm.frames import checkpoint, share
+from pulseward.llm.frames import checkpoint
 from pulseward.relational import aggregate, derive, stack
 
 _SCORED = "query_id long, vec_id long, score double"
 _SCORED_IN_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _TILE_ROWS = 1024
 _MAX_CROWDED_BUCKETS = 1 << 20
-_STRAY_SHARE, _STRAY_FACTOR = 0.01, 1.25
+# Within a band, no row is this many times as long as another. Doubles span fewer than 4,000 such bands.
+_BAND_RATIO = 1.5
 _WORKING_VALUES = 1 << 19
 
 
@@ -79,6 +81,59 @@ class CrossPolytopeHash:
         return np.stack(found, axis=1)
 
 
+class BandedHash:
+    """A :class:`CrossPolytopeHash` for each band of lengths, given as its number, radius and count of rows."""
+
+    def __init__(self, bands: Iterable[tuple], dimension: int, tables: int, bucket_rows: int, seed: int):
+        self.tables = tables
+        self.numbers, radii, counts = zip(*sorted(bands))
+        self.hashes = [
+            CrossPolytopeHash(dimension, radius, tables, round(math.log2(count / bucket_rows)), seed)
+            for radius, count in zip(radii, counts)
+        ]
+        self.all_probes = np.array([hashing.buckets_per_table for hashing in self.hashes])
+        self.rows_per_probe = np.array(counts) / self.all_probes
+
+    def buckets(self, vectors: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """For each row and table, the bucket that holds it. Its remainder by the number of bands tells the band."""
+        found, places = np.empty((len(vectors), self.tables, 1), np.int64), np.searchsorted(self.numbers, bands)
+        for place in np.unique(places):
+            found[places == place] = self.hashes[place].buckets(vectors[places == place]) * len(self.hashes) + place
+        return found
+
+    def probes(self, queries: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each query and table, the likeliest buckets of every band, as many as ``counts`` says."""
+        found = (hashing.probes(queries, count) for hashing, count in zip(self.hashes, counts))
+        return np.concatenate([buckets * len(self.hashes) + place for place, buckets in enumerate(found)], axis=2)
+
+    def tune(
+        self, queries: np.ndarray, asked_by: np.ndarray, homes: np.ndarray, recall: float
+    ) -> tuple[np.ndarray, float]:
+        """Probes for each band with which queries find a share ``recall`` of their true neighbours, and that share.
+
+        Each true neighbour has the place of the query that it is ``asked_by``, and its bucket in every table.
+        """
+        homes, bands = np.divmod(homes, len(self.hashes))
+        limit, needed = 256, np.full(len(homes), np.inf)
+        while np.isfinite(needed).mean() < recall:
+            for place in np.unique(bands[:, 0]):
+                tried = self.hashes[place].probes(queries, limit)
+                for row in np.flatnonzero(bands[:, 0] == place):
+                    hits = (tried[asked_by[row]] == homes[row, :, None]).any(axis=0)
+                    needed[row] = hits.argmax() + 1 if hits.any() else np.inf
+            limit *= 4
+
+        counts = np.ones(len(self.hashes), np.int64)
+        while (found := needed <= counts[bands[:, 0]]).mean() < recall:
+            offers = []
+            for place in np.unique(bands[~found & np.isfinite(needed), 0]):
+                steps = np.sort(needed[~found & (bands[:, 0] == place)])[: math.ceil(recall * len(found)) - found.sum()]
+                yields = np.arange(1, len(steps) + 1) / (steps - counts[place]) / self.rows_per_probe[place]
+                offers.append((yields.max(), place, steps[yields.argmax()]))
+            _, place, counts[place] = max(offers)
+        return counts, float(found.mean())
+
+
 def pseudo_rotate(points: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Pad the rows with zeros, and for each column vector of ``signs`` multiply by it and by the Hadamard matrix."""
     columns = np.zeros((signs.shape[1], len(points)), np.float32)
@@ -120,47 +175,39 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     rows, asking = _usable(vectors), checkpoint(_one_per_id(_usable(queries)), "queries")
-    n_rows, n_different, dimension = rows.agg(
-        F.count("*"), F.approx_count_distinct(F.xxhash64("embedding")), F.max(F.size("embedding"))
-    ).first()
+    length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    n_rows, longest, dimension = rows.agg(F.count("*"), F.max(length), F.max(F.size("embedding"))).first()
     n_queries, query_dimension = asking.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_rows or not n_queries:
         return _ranked(vectors.sparkSession.createDataFrame([], _SCORED), k).withColumn("sample_recall", F.lit(1.0))
 
     single = all(dict(table.dtypes)["embedding"] == "array<float>" for table in (rows, asking))
     space = _Space(max(dimension, query_dimension), np.dtype(np.float32 if single else np.float64))
-    radius, stray_ids = enclosing_sphere(rows, min(int(_STRAY_SHARE * n_rows), _TILE_ROWS))
-    hashing = CrossPolytopeHash(space.dimension, radius, tables, round(math.log2(n_different / bucket_rows)), seed)
+    band = F.floor((math.log(longest) - F.log(length)) / math.log(_BAND_RATIO) + 1e-9)
+    bands = rows.groupBy(band.alias("band")).agg(F.max(length), F.approx_count_distinct(F.xxhash64("embedding")))
+    hashing = BandedHash(bands.collect(), space.dimension, tables, bucket_rows, seed)
     # Of the copies of a vector, only the first k + 1 can be anyone's neighbours.
     numbered = _one_per_id(rows).withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("id")))
-    index = _with_buckets(numbered.where(F.col("copy") <= k + 1).drop("copy"), space, hashing, None)
+    index = _with_buckets(numbered.where(F.col("copy") <= k + 1).withColumn("band", band), space, hashing, None)
     sample = asking.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
-    probes, sample_recall = _probes_for_recall(index, sample, stray_ids, space, hashing, k, recall)
+    probes, sample_recall = _probes_for_recall(index, sample, space, hashing, k, recall)
 
     answers, tasks = [], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         entries = stack(index, _with_buckets(asking, space, hashing, probes))
-        per_table = n_rows + n_queries * probes
+        per_table = n_rows + n_queries * int(probes.sum())
         wanted_rows = min(part_bytes / space.row_bytes, max(per_table / tasks, bucket_rows / 2))
         part_rows = math.ceil(max(wanted_rows, per_table / _MAX_CROWDED_BUCKETS))
-        found = _meet_strays(entries, stray_ids, space, k) if stray_ids else None
+        found = None
         for table in range(tables):
             scored = _meet(_in_parts(_in_table(entries, table, tables), part_rows), space, k)
             found = checkpoint(_ranked(stack(scored, found), k), "found")
         satisfied = found.where(F.col("rank") == k).select("query_id")
         asking = asking.join(satisfied.toDF("id"), "id", "anti")
-        if probes == hashing.buckets_per_table or not (n_queries := asking.count()):
+        if (probes == hashing.all_probes).all() or not (n_queries := asking.count()):
             return stack(found, *answers).withColumn("sample_recall", F.lit(sample_recall))
         answers.append(found.join(satisfied, "query_id", "semi"))
-        probes = min(4 * probes, hashing.buckets_per_table)
-
-
-def enclosing_sphere(rows: DataFrame, max_strays: int) -> tuple[float, list[int]]:
-    """The greatest ordinary length of an ``embedding``, and the ``id`` of at most ``max_strays`` much longer ones."""
-    length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    longest = rows.select("id", length.alias("length")).orderBy(F.desc("length"), "id").take(max_strays + 1)
-    radius = next(row.length for row in longest if row.length <= _STRAY_FACTOR * longest[-1].length)
-    return radius, [row.id for row in longest if row.length > radius]
+        probes = np.minimum(4 * probes, hashing.all_probes)
 
 
 @dataclass(frozen=True)
@@ -203,15 +250,10 @@ def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _probes_for_recall(
-    index: DataFrame,
-    sample: pa.Table,
-    stray_ids: list[int],
-    space: _Space,
-    hashing: CrossPolytopeHash,
-    k: int,
-    recall: float,
-) -> tuple[int, float]:
-    """The fewest probes per table that reach ``recall`` on the sample's true neighbours, and the recall reached."""
+    index: DataFrame, sample: pa.Table, space: _Space, hashing: BandedHash, k: int, recall: float
+) -> tuple[np.ndarray, float]:
+    """Each band's probes per table that reach ``recall`` on the sample's true neighbours, and the recall reached."""
+    sample = sample.sort_by("id")
     sample_ids, sample_vectors = sample["id"].to_numpy(), space.matrix(sample["embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,31 +263,24 @@ def _probes_for_recall(
     nearest = _ranked(index.mapInArrow(brute_force, _SCORED), k).select("query_id", F.col("vec_id").alias("id"))
     truth = index.select("id", "buckets").join(F.broadcast(nearest), "id").toArrow()
     if not len(truth):
-        return hashing.buckets_per_table, 1.0
-    sought = ~np.isin(truth["id"].to_numpy(), stray_ids)
-    asked_by, homes = truth["query_id"].to_numpy()[sought], np.array(truth["buckets"].to_pylist())[sought, :, None]
+        return hashing.all_probes, 1.0
+    asked_by = np.searchsorted(sample_ids, truth["query_id"].to_numpy())
+    return hashing.tune(sample_vectors, asked_by, np.array(truth["buckets"].to_pylist()), recall)
 
-    limit = 64
-    while True:
-        tried = hashing.probes(sample_vectors, limit)
-        hits = np.vstack([(homes[asked_by == query] == own).any(axis=1) for query, own in zip(sample_ids, tried)])
-        found = (np.logical_or.accumulate(hits, axis=1).sum(axis=0) + (~sought).sum()) / len(truth)
-        if found[-1] >= recall:
-            last = int(np.searchsorted(found, recall))
-            return last + 1, float(found[last])
-        limit *= 4
 
-
-def _with_buckets(rows: DataFrame, space: _Space, hashing: CrossPolytopeHash, probes: int | None) -> DataFrame:
-    """Stored entries: each row with its bucket in every table or, as a query, with ``probes`` buckets in each."""
-    per_row = hashing.tables * (probes or 1)
-    step = max(_WORKING_VALUES // (per_row * hashing.padded), 1)
+def _with_buckets(rows: DataFrame, space: _Space, hashing: BandedHash, probes: np.ndarray | None) -> DataFrame:
+    """Stored entries: each row with its bucket in every table or, as a query, with its ``probes`` in each."""
+    per_row = hashing.tables * (1 if probes is None else int(probes.sum()))
+    step = max(_WORKING_VALUES // (per_row * hashing.hashes[0].padded), 1)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(step):
                 matrix, borders = space.matrix(part["embedding"]), np.arange(part.num_rows + 1)
-                buckets = (hashing.probes(matrix, probes) if probes else hashing.buckets(matrix)).ravel()
+                if probes is None:
+                    buckets = hashing.buckets(matrix, part["band"].to_numpy()).ravel()
+                else:
+                    buckets = hashing.probes(matrix, probes).ravel()
                 columns = [part["id"], pack(matrix, space.dimension * borders), as_lists(buckets, per_row * borders)]
                 yield pa.record_batch(columns, names=["id", "vector", "buckets"])
 
@@ -293,19 +328,6 @@ def _meet(entries: DataFrame, space: _Space, k: int) -> DataFrame:
     return entries.groupBy("bucket", "meeting").applyInArrow(score, _SCORED)
 
 
-def _meet_strays(entries: DataFrame, stray_ids: list[int], space: _Space, k: int) -> DataFrame:
-    """Each query's best rows among the strays, which fill at most one tile."""
-    strays = entries.where(~F.col("is_query") & F.col("id").isin(stray_ids))
-    shared = share(entries.sparkSession, space.unpacked(strays.toArrow()))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for queries in pa.table(batch).to_batches(_TILE_ROWS):
-                yield _best_of(*space.unpacked(queries), *shared.value, k)
-
-    return entries.where("is_query").select("id", "vector").mapInArrow(score, _SCORED)
-
-
 def _best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:
     """Each query's ``k`` best rows.
 

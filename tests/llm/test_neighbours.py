@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pulseward.llm import queries
-from pulseward.llm.neighbours import CrossPolytopeHash, enclosing_sphere, nearest_neighbours, pseudo_rotate
+from pulseward.llm.neighbours import BandedHash, CrossPolytopeHash, nearest_neighbours, pseudo_rotate
 from tests.llm.support import given_rows, with_clashing_columns
 from tests.support import data_dir
 
@@ -52,24 +52,35 @@ def test_recall_beyond_the_sample_with_unequal_lengths_and_a_hot_vector(spark):
     assert measured_recall(found, vectors, range(0, 3000, 10), 5) >= 0.9
 
 
-def test_a_few_very_long_rows_are_found_and_leave_the_others_spread_over_the_buckets(spark):
+def test_a_few_very_long_rows_are_found(spark):
     matrix = np.random.default_rng(2).normal(size=(2000, 12))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     matrix[:3] *= [[1e60], [1e3], [50]]
     vectors = dict(enumerate(matrix.tolist()))
     table = embeddings(spark, list(vectors.items()))
 
-    radius, stray_ids = enclosing_sphere(table.withColumnRenamed("vec_id", "id"), max_strays=20)
-    assert radius == pytest.approx(1) and stray_ids == [0, 1, 2]
-    buckets = CrossPolytopeHash(12, radius, tables=1, bits=5, seed=0).buckets(matrix)
-    assert np.bincount(buckets.ravel()).max() < len(matrix) / 10
-
     found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5, tables=3).collect()
     assert measured_recall(found, vectors, range(0, 2000, 20), 5) == pytest.approx(found[0].sample_recall)
     facing = {query_id for query_id in range(20, 2000, 20) if matrix[query_id] @ matrix[0] > 0}
     assert found[0].sample_recall >= 0.97 and {row.query_id for row in found if row.vec_id == 0} == facing
 
 
+@pytest.mark.parametrize("n_long", [3, 201, 1000])
+def test_long_rows_leave_the_others_spread_over_the_buckets(n_long):
+    dice = np.random.default_rng(3)
+    matrix = dice.normal(size=(200, 64))[dice.integers(200, size=20_000)] + dice.normal(size=(20_000, 64)) / 4
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[:n_long] *= 10
+    hashing = BandedHash([(0, 10, n_long), (5, 1, len(matrix) - n_long)], 64, tables=8, bucket_rows=256, seed=0)
+    buckets = hashing.buckets(matrix, 5 * (np.arange(len(matrix)) >= n_long))[:, :, 0]
+    asked = matrix[-200:]
+    nearest = np.argsort(-asked @ matrix.T)[:, :20].ravel()
+    counts, recall = hashing.tune(asked, np.repeat(np.arange(200), 20), buckets[nearest], 0.97)
+    sizes = np.bincount(buckets.ravel(), minlength=1 << 16)
+    assert recall >= 0.97 and sizes.max() < len(matrix) / 10
+    assert sizes[hashing.probes(asked, counts)].sum() / len(asked) < 0.2 * len(matrix)
+
+
 def test_splitting_crowded_buckets_changes_no_result(spark):
     dice = np.random.default_rng(1)
     matrix = dice.normal(size=(900, 6))

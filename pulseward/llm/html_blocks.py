@@ -3,7 +3,7 @@
 import re
 from bisect import bisect
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 from pulseward.llm.crf import Step
@@ -11,15 +11,22 @@ from pulseward.llm.crf import Step
 # How a block relates to the one before: in the same container, in a related one, elsewhere, or under other landmarks.
 LINKS = 4
 
-# Elements by how they take part in the flow of text. All others start and end a block.
+# The elements that start and end a block. All others, unknown ones too, are part of the flow of text.
+_BLOCK = frozenset(
+    "address article aside blockquote body button caption center col colgroup dd details dialog dir div dl dt"
+    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu"
+    " nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var wbr".split()
 )
-_EMPTY_INLINE = frozenset(("img", "input", "wbr"))
+_EMPTY_INLINE = frozenset("area base embed img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_EMPTY = frozenset("area base col embed hr link meta param source track".split())
-_UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_EMPTY = frozenset(("col", "hr"))
+_UNSEEN = frozenset(
+    "annotation audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that only group the items of a list, table or quotation inside their container.
 _GROUPING = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 # Besides an open paragraph, the open elements that a start tag ends.
@@ -76,6 +83,7 @@ class Element:
     tag: str
     parent: "Element | None" = None
     landmark: str | None = None
+    names: dict[str, str] = field(default_factory=dict)
     prose: int = 0
     blocks: int = 0
     has_headline: bool = False
@@ -90,6 +98,8 @@ class Element:
     below_story: int | None = None
     # Whether it lies in a part of the page that opens with a heading of its own.
     titled: bool = False
+    # Those of the nearest box around it that has a name or several blocks, and isn't the story or around that.
+    traits: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True, eq=False)
@@ -138,7 +148,7 @@ class Page(HTMLParser):
         if self._unseen or tag in _UNSEEN:
             if not self._unseen or tag == self._unseen[0]:
                 self._unseen.append(tag)
-        elif tag in self._hidden_inline[:1] or not self._hidden_inline and _hides_inline_text(tag, attrs):
+        elif tag in self._hidden_inline[:1] or not self._hidden_inline and self._hides_inline_text(tag, attrs):
             self._hidden_inline.append(tag)
         elif tag == "a":
             self._link_holder = self._open[-1] if any(name == "href" for name, _ in attrs) else None
@@ -147,14 +157,14 @@ class Page(HTMLParser):
                 self._end_block()
             self._pieces.append(" ")
             self._after_break = True
-        elif tag in _INLINE and tag == self._open[-1].tag:
+        elif tag not in _BLOCK and tag == self._open[-1].tag:
             self._open[-1].nested += 1
-        elif tag not in _INLINE or self._stands_alone(tag, attrs):
+        elif tag in _BLOCK or self._stands_alone(tag, attrs):
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close_element()
             if tag not in _EMPTY:
-                self._elements.append(Element(tag, self._open[-1], _landmark(tag, attrs)))
+                self._elements.append(Element(tag, self._open[-1], _landmark(tag, attrs), _names(attrs)))
                 self._open.append(self._elements[-1])
                 self._open_tags[tag] += 1
 
@@ -191,6 +201,10 @@ class Page(HTMLParser):
         enclosed = [is_marked and block.is_in_article_element() for block, is_marked in zip(self.blocks, marked)]
         return enclosed if any(enclosed) else marked
 
+    def has_doubtful_parts(self) -> bool:
+        """Whether the story holds boxes with titles of their own. Those can be chapters or furniture."""
+        return any(block.element.titled and block.element.below_story is not None for block in self.blocks)
+
     def steps(self) -> list[Step]:
         """The features of each block, and how it is linked to the one before."""
         prose_in = Counter()
@@ -200,14 +214,17 @@ class Page(HTMLParser):
         place = "before" if self._headline else "unknown"
         story_size = bisect((3, 5), self._story.blocks) if self._story else None
         any_marked = any(block.is_marked_as_content() for block in self.blocks)
-        steps, previous, in_comments = [], None, False
+        steps, previous, in_comments, thread_rank, thread_word = [], None, False, "", ""
         for block in self.blocks:
             element, container, text = block.element, block.element.container, block.text
             place = "headline" if block is self._headline else "after" if place == "headline" else place
             in_comments &= place != "headline"
             size, linked = bisect((12, 30, 80, 200), len(text)), bisect((0.05, 0.5, 0.9), 1 - block.prose / len(text))
             share = bisect((0.1, 0.3, 0.6, 1), prose_in[container] / most_prose)
-            in_comments |= place != "headline" and _is_comments_title(block)
+            if place != "headline" and _is_comments_title(block):
+                in_comments, thread_rank, thread_word = True, element.tag, _NAME_WORD.findall(text.lower())[-1]
+            elif _is_title(block) and element.tag <= thread_rank:
+                in_comments = False
             opening = self.blocks[container.first_block]
             marked, titled = block.is_marked_as_content(), element.titled
             features = [
@@ -215,6 +232,8 @@ class Page(HTMLParser):
                 f"container={container.tag}",
                 *element.tags,
                 *element.landmarks,
+                *element.traits,
+                *(f"story {trait}" for trait in element.traits if element.below_story is not None),
                 f"nearest={element.nearest}",
                 f"furniture={not element.landmarks <= {CONTENT}}",
                 f"marked={marked},{block.is_in_article_element()}",
@@ -227,7 +246,9 @@ class Page(HTMLParser):
                 f"story={element.below_story},{place}",
                 f"outside={element.below_story is None},{place},{story_size},{titled}",
                 f"after comments title={in_comments}",
+                f"after comments title={in_comments and (thread_word, element.below_story)}",
                 f"last={block is self.blocks[-1]},{'©' in text}",
+                f"last={block is self.blocks[-1]},{'©' in text},{element.tag},{container.tag}",
                 f"share={share}",
                 f"size={size}",
                 f"linked={linked}",
@@ -243,7 +264,12 @@ class Page(HTMLParser):
     def _stands_alone(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         """Whether an inline element is used as a box of its own between blocks."""
         between_blocks = not self._pieces and self._open[-1].tag != "p" and self._open[-1].tag not in _HEADINGS
-        return between_blocks and tag not in _EMPTY_INLINE and _landmark(tag, attrs) in ("advert", "notice")
+        landmark = between_blocks and tag not in _EMPTY_INLINE and _landmark(tag, attrs)
+        return landmark in ("advert", "notice") or bool(landmark) and tag not in _INLINE
+
+    def _hides_inline_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        is_inline = bool(attrs) and tag not in _BLOCK and tag not in _EMPTY_INLINE
+        return is_inline and _is_hidden(dict(attrs)) and not self._stands_alone(tag, attrs)
 
     def _close_element(self) -> str:
         element = self._open.pop()
@@ -294,6 +320,7 @@ class Page(HTMLParser):
         """Tell each element what its ancestors say about it."""
         (root, *inner), story = self._elements, self._story
         built_of_widgets = any(element.landmark == "widget" and element.has_headline for element in inner)
+        twins = Counter(map(_build_of, inner))
         root.container, root.below_story = root, 0 if root is story else None
         for element in inner:
             parent, landmark = element.parent, _landmark_in_place(element, root, built_of_widgets)
@@ -303,7 +330,12 @@ class Page(HTMLParser):
                 element.titled |= _is_title(opening)
                 landmark = "comment" if _is_comments_title(opening) else landmark
             element.container = element if element.blocks > 1 and element.tag not in _GROUPING else parent.container
-            element.tags = parent.tags | {f"under={parent.tag}"} if len(parent.tags) < 32 else parent.tags
+            element.tags = parent.tags | {f"under={parent.tag}"} if parent.tag in _BLOCK else parent.tags
+            element.traits = parent.traits
+            is_box = element.container is element or element.blocks and (landmark or element.names)
+            if is_box and not element.has_headline and (landmark or parent.landmarks <= {CONTENT}):
+                opening = self.blocks[element.first_block]
+                element.traits = _traits(element, landmark, opening, twins[_build_of(element)])
             element.landmarks = parent.landmarks | {landmark} if landmark else parent.landmarks
             element.nearest = landmark or parent.nearest
             if element is story:
@@ -321,6 +353,10 @@ def _link(previous: Element | None, element: Element) -> int:
     return 1 if before.parent in (container, container.parent) or container.parent is before else 2
 
 
+def _build_of(element: Element) -> tuple:
+    return element.parent, element.tag, element.names.get("class"), element.blocks > 1
+
+
 def _is_title(block: Block) -> bool:
     return block.element.tag in _HEADINGS and block.prose > 0
 
@@ -353,8 +389,27 @@ def _is_hidden(values: dict[str, str | None]) -> bool:
     return "hidden" in values or values.get("aria-hidden") == "true" or bool(styled)
 
 
-def _hides_inline_text(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    return bool(attrs) and tag in _INLINE and tag not in _EMPTY_INLINE and _is_hidden(dict(attrs))
+def _names(attrs: list[tuple[str, str | None]]) -> dict[str, str]:
+    return {name: value.lower() for name, value in attrs if value and name in ("class", "id")}
+
+
+def _traits(element: Element, landmark: str | None, opening: Block, twins: int) -> frozenset[str]:
+    """What tells how far to trust a box's name: where that comes from, and what the box is built like."""
+    words = _NAME_WORD.findall(" ".join(element.names.values()))
+    if list(element.names) == ["id"] and words == _NAME_WORD.findall(opening.text[:200].lower()):
+        source = "heading"
+    elif words:
+        source = f"{'class' if 'class' in element.names else 'id'},{all(map(_COMPOUND.fullmatch, words))}"
+    else:
+        source = "tag" if element.landmark else "none"
+    opens = opening.element.tag if _is_title(opening) else "short" if len(opening.text) < 30 else "long"
+    kind, blocks = landmark and (landmark == "comment", landmark == CONTENT), min(element.blocks, 3)
+    views = [(source,), (source, opens), (source, opens, element.tag), (source, twins > 1, blocks)]
+    views += [(opens, min(twins, 3), blocks), ("prose", opens, bisect((1, 40), element.prose - opening.prose))]
+    views += [(source, element.tag, opening.element.tag, twins > 1)]
+    title = _NAME_WORD.findall(opening.text.lower()) if _is_comments_title(opening) else []
+    telling = (found[1] for found in map(_COMPOUND.fullmatch, words + title) if found)
+    return frozenset([*(f"box={kind},{view}" for view in views), *(f"box word={word}" for word in telling)])
 
 
 def _landmark(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:

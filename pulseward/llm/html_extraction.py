@@ -32,7 +32,8 @@ def extract(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     Character references are decoded, and white space inside a block, a single line break included,
     becomes one space. Scripts, styles, embedded objects, hidden inline elements and the title are never
-    text. A page that is null, empty or without an article gives an empty text.
+    text, and an unknown element inside a sentence doesn't end it. A page that is null, empty or without
+    an article gives an empty text.
     """
 
     def articles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -55,12 +56,17 @@ def fit(labelled: DataFrame, *, max_chains: int = 2000, penalty: float = 0.3) ->
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
-    """Labelled pages for free: at most ``max_pages``, chosen by hash, of those that mark up their own article."""
+    """Labelled pages for free: at most ``max_pages``, chosen by hash, of those that mark up their own article.
+
+    Where the markup leaves doubt about a part of the article, ``main_text`` is null.
+    """
+
+    def label(page: Page) -> str | None:
+        return None if page.has_doubtful_parts() else _joined(page, page.marked_article())
 
     def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
-            parsed = map(Page, htmls.to_pylist())
-            yield pa.array([_joined(page, page.marked_article()) for page in parsed], pa.string())
+            yield pa.array([label(Page(html)) for html in htmls.to_pylist()], pa.string())
 
     candidates = pages.select(text_of("html").alias("html")).where(F.col("html").rlike(r"<(?i:article|main)[\s>]"))
     sample = candidates.orderBy(F.xxhash64("html")).limit(max_pages).distinct()

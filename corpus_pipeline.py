@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal data and the words that disclose it. Where a text's length changes, any ``n_chars`` follows."""
+    """Mask personal data, but no secrets, and the words that disclose it. Any ``n_chars`` follows a changed length."""
     if "n_chars" not in docs.columns:
         return pii.sanitize(docs)
     before = unused_name(docs, "length")

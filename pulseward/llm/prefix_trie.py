@@ -8,6 +8,10 @@ iterative traversal.
 
 Only the nodes on a shard's first and last sequence can go on in another shard. Each shard is told the
 sequences just outside it, and counts such a boundary node so that merging its parts is a plain sum.
+
+A very long conversation is cut into *bands* of turns. Each band is a sequence of its own, which begins
+with a *stem*: a digest of all turns before it. The totals below the stems are found first, and are
+carried into the nodes at which the bands above them end.
 """
 
 import hashlib
@@ -26,12 +30,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulseward.llm.arrays import pack, unpack
 from pulseward.llm.frames import checkpoint, text_of
+from pulseward.operators.timeline import Timeline, running_sum
 from pulseward.relational import aggregate, derive, project, stack
 
 NODE_KEY = ("conv_id", "depth")
 
 _DIGEST_BYTES = 16
-_TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+_CARRIED = ("n_children", "n_leaves", "saved_tokens")
+_TOTALS = ("n_convs", *_CARRIED)
+_SEQUENCE = ["conv_id", "band"]
 # A shard's part of a node. Boundary nodes have a ``prefix``, which is the same in all their shards.
 _PART = pa.schema(
     dict.fromkeys(("shard", *NODE_KEY, "parent_conv_id", *_TOTALS), pa.int64())
@@ -59,6 +66,7 @@ def build_trie(
     *,
     tokens: Column | None = None,
     shard_turns: int = 100_000,
+    band_turns: int = 4096,
 ) -> Trie:
     """One node for each distinct sequence of first turns, from the empty one at depth 0.
 
@@ -70,20 +78,22 @@ def build_trie(
 
     Every row is a turn, repeated ones too. Null turn numbers come first, and equal ones are ordered by
     a digest. A null role or text is empty. Rows without an id and other columns are ignored, and without
-    conversations there is no root. Turns are compared by 128 bits of SHA-256. A conversation takes 24 bytes
-    a turn however long its texts are, and a task holds about ``shard_turns``.
+    conversations there is no root. Turns are compared by 128 bits of SHA-256. A task holds about
+    ``shard_turns``, and at most ``band_turns`` in one piece, however long a conversation or its texts are.
     """
-    paths = checkpoint(_paths(turns, conversations, F.octet_length(text_of()) if tokens is None else tokens), "paths")
-    total = paths.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
-    shards = max(math.ceil(total / shard_turns), turns.sparkSession.sparkContext.defaultParallelism)
-    # Range limits are sampled anew whenever they are computed, so the shards are stored. Each limit is
-    # a row of its own shard, so no shard between two others is empty.
-    ranged = paths.repartitionByRange(shards, "path", "conv_id")
-    ranged = checkpoint(derive(ranged, shard="bigint(spark_partition_id())", side=str(_INSIDE)), "shards")
-    borders = aggregate(ranged, ["shard"], first="min(path)", last="max(path)")
-    outside = f"stack(2, shard + 1, {_BEFORE}, last, shard - 1, {_AFTER}, first) AS (shard, side, path)"
-    grouped = stack(ranged, project(borders, outside)).repartition(shards, "shard").groupBy("shard")
-    return _merge(checkpoint(grouped.applyInArrow(_shard_parts, from_arrow_schema(_PART)), "nodes"))
+    size = F.octet_length(text_of()) if tokens is None else tokens
+    sequences = checkpoint(_sequences(turns, conversations, size, band_turns), "sequences")
+    stem, carried = f"X'{'00' * _DIGEST_BYTES}'", "CAST(NULL AS array<bigint>)"
+    continued = sequences.where(f"size(sizes) = {band_turns}")
+    if continued.isEmpty():
+        sequences = derive(sequences, path=f"concat({stem}, path)", carried=carried)
+    else:
+        stemmed = sequences.join(_stems(continued), _SEQUENCE, "left")
+        sequences = derive(stemmed, path=f"concat(coalesce(stem, {stem}), path)").drop("stem")
+        deeper = _forest(derive(sequences.where("band > 0"), carried=carried), shard_turns, band_turns).nodes
+        sequences = sequences.join(_totals_below(continued, deeper, band_turns), _SEQUENCE, "left")
+    nodes, endings = _forest(sequences, shard_turns, band_turns)
+    return Trie(nodes.where("depth = 0 OR parent_conv_id IS NOT NULL"), endings)
 
 
 class TernaryTree:
@@ -129,14 +139,52 @@ class TernaryTree:
         return path
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: Column) -> DataFrame:
-    """Each conversation's digests in one value, and the ``sizes`` of its turns."""
+def _sequences(turns: DataFrame, conversations: DataFrame | None, size: Column, band_turns: int) -> DataFrame:
+    """The digests of each band in one value, and the ``sizes`` of its turns. A conversation's last band isn't full."""
     conv_id, role = F.col("conv_id").cast("long"), text_of("role")
     digest = F.left(F.sha2(F.concat(F.octet_length(role), F.lit(":"), role, text_of()), 256), F.lit(2 * _DIGEST_BYTES))
-    said = F.struct("turn", digest.alias("digest"), F.coalesce(tokens, F.lit(0)).cast("long").alias("size"))
-    rows = stack(turns.select(conv_id, said.alias("said")), conversations and conversations.select(conv_id))
-    gathered = aggregate(rows.where("conv_id IS NOT NULL"), ["conv_id"], said="sort_array(collect_list(said))")
-    return project(gathered, "conv_id", path="unhex(array_join(said.digest, ''))", sizes="said.size")
+    said = F.struct(digest.alias("digest"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    digests = checkpoint(turns.select(conv_id, "turn", said.alias("said")), "digests")
+    ids = stack(digests.select("conv_id"), conversations and conversations.select(conv_id)).distinct()
+    rows = stack(derive(digests, is_end="false"), derive(ids, is_end="true")).where("conv_id IS NOT NULL")
+    numbered = Timeline.of(rows, ["conv_id"], ["is_end", "turn", "said"]).scan(place=running_sum("1")).result()
+    in_order = "sort_array(collect_list(struct(place, said)) FILTER (WHERE NOT is_end)).said"
+    bands = aggregate(numbered, ["conv_id", f"(place - 1) div {band_turns} AS band"], said=in_order)
+    return project(bands, *_SEQUENCE, path="unhex(array_join(said.digest, ''))", sizes="said.size")
+
+
+def _stems(continued: DataFrame) -> DataFrame:
+    """For the band after each full one, the exclusive-or of digests of all bands before it, each with its number."""
+    digests = project(continued, *_SEQUENCE, digest="sha2(concat(binary(string(band)), path), 256)")
+    halves = (
+        f"lpad(hex(bit_xor(bigint(conv(substring(digest, {start}, 16), 16, -10))) "
+        "OVER (PARTITION BY conv_id ORDER BY band)), 16, '0')"
+        for start in (1, 17)
+    )
+    return derive(project(digests, *_SEQUENCE, stem=f"unhex(concat({', '.join(halves)}))"), band="band + 1")
+
+
+def _totals_below(continued: DataFrame, deeper: DataFrame, band_turns: int) -> DataFrame:
+    """What is ``carried`` into the end of each full band. A stem's totals go up through its smallest member."""
+    stems = project(deeper.where("parent_conv_id IS NULL"), "conv_id", *_CARRIED, band=f"depth div {band_turns} - 1")
+    below = continued.select(*_SEQUENCE).join(stems, _SEQUENCE, "left").fillna(0)
+    sums = (f"sum({name}) OVER (PARTITION BY conv_id ORDER BY band DESC)" for name in _CARRIED[1:])
+    return project(below, *_SEQUENCE, carried=f"array(n_children, {', '.join(sums)})")
+
+
+def _forest(sequences: DataFrame, shard_turns: int, band_turns: int) -> Trie:
+    """The tries of the sequences, one for each stem. A stem is a node without a parent."""
+    total = sequences.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
+    shards = max(math.ceil(total / shard_turns), sequences.sparkSession.sparkContext.defaultParallelism)
+    # Range limits are sampled anew whenever they are computed, so the shards are stored. Each limit is
+    # a row of its own shard, so no shard between two others is empty.
+    ranged = sequences.repartitionByRange(shards, "path", "conv_id")
+    ranged = checkpoint(derive(ranged, shard="bigint(spark_partition_id())", side=str(_INSIDE)), "shards")
+    borders = aggregate(ranged, ["shard"], first="min(path)", last="max(path)")
+    outside = f"stack(2, shard + 1, {_BEFORE}, last, shard - 1, {_AFTER}, first) AS (shard, side, path)"
+    grouped = stack(ranged, project(borders, outside)).repartition(shards, "shard").groupBy("shard")
+    parts = grouped.applyInArrow(lambda rows: _shard_parts(rows, band_turns), from_arrow_schema(_PART))
+    return _merge(checkpoint(parts, "nodes"))
 
 
 def _encoded(paths: pa.ChunkedArray) -> list[tuple[int, ...]]:
@@ -151,8 +199,7 @@ def _shared_prefixes(nodes: list[int], path: bytes, neighbour: bytes | None) ->
     """The nodes of a path that the neighbouring sequence passes too, each with a digest of its turns."""
     if neighbour is None:
         return {}
-    prefix = hashlib.sha256()
-    shared = {_ROOT: prefix.digest()}
+    prefix, shared = hashlib.sha256(), {}
     for node, start in zip(nodes[1:], range(0, len(path), _DIGEST_BYTES)):
         turn = path[start : start + _DIGEST_BYTES]
         if turn != neighbour[start : start + _DIGEST_BYTES]:
@@ -162,44 +209,48 @@ def _shared_prefixes(nodes: list[int], path: bytes, neighbour: bytes | None) ->
     return shared
 
 
-def _shard_parts(rows: pa.Table) -> pa.Table:
+def _shard_parts(rows: pa.Table, band_turns: int) -> pa.Table:
     """A shard's nodes. One that an earlier shard has too is not a child here, and one that a later has is no leaf."""
     outside = rows.filter(pc.field("side") != _INSIDE)
     neighbours = dict(zip(outside["side"].to_pylist(), outside["path"].to_pylist()))
     rows = rows.filter(pc.field("side") == _INSIDE).sort_by([("path", "ascending"), ("conv_id", "ascending")])
     if not len(rows):
         return _PART.empty_table()
-    conversations = zip(_encoded(rows["path"]), rows["conv_id"].to_pylist(), rows["sizes"].to_pylist())
-    copies = [list(group) for _, group in groupby(conversations, itemgetter(0))]
-    tree = TernaryTree([group[0][0] for group in copies])
+    described = zip(_encoded(rows["path"]), rows.select([*_SEQUENCE, "sizes", "carried"]).to_pylist())
+    copies = {sequence: [row for _, row in group] for sequence, group in groupby(described, itemgetter(0))}
+    tree = TernaryTree(list(copies))
     earlier = _shared_prefixes(tree.paths[0], rows["path"][0].as_py(), neighbours.get(_BEFORE))
     later = _shared_prefixes(tree.paths[-1], rows["path"][-1].as_py(), neighbours.get(_AFTER))
 
     nodes = range(len(tree.symbol))
     depth, size, n_convs, n_children, n_leaves, saved = ([0] * len(nodes) for _ in range(6))
     smallest, parents, members = [math.inf] * len(nodes), [None] * len(nodes), [None] * len(nodes)
-    for path, group in zip(tree.paths, copies):
-        for level, (node, turn_size) in enumerate(zip(path[1:], group[0][2]), 1):
+    for (_, *path), group in zip(tree.paths, copies.values()):
+        first, end = group[0], path[-1]
+        for level, (node, turn_size) in enumerate(zip(path, [0, *first["sizes"]]), first["band"] * band_turns):
             depth[node], size[node] = level, turn_size
-        members[path[-1]] = [conv_id for _, conv_id, _ in group]
-        n_convs[path[-1]], smallest[path[-1]] = len(group), group[0][1]
-    for node, parent in [*tree.bottom_up(), (_ROOT, None)]:
-        n_leaves[node] += tree.equal[node] == _ROOT and node not in later
+        n_convs[end], smallest[end] = len(group), first["conv_id"]
+        if len(first["sizes"]) < band_turns:
+            members[end] = [row["conv_id"] for row in group]
+            n_leaves[end] = int(tree.equal[end] == _ROOT and end not in later)
+        elif first["carried"]:
+            n_children[end], n_leaves[end], saved[end] = map(sum, zip(*(row["carried"] for row in group)))
+    for node, parent in tree.bottom_up():
         saved[node] += (n_convs[node] - (node not in earlier)) * size[node]
-        if parent is not None:
-            parents[node], smallest[parent] = parent, min(smallest[parent], smallest[node])
-            n_children[parent] += node not in earlier
-            for total in (n_convs, n_leaves, saved):
-                total[parent] += total[node]
+        parents[node], smallest[parent] = parent, min(smallest[parent], smallest[node])
+        n_children[parent] += node not in earlier
+        for total in (n_convs, n_leaves, saved):
+            total[parent] += total[node]
 
+    # The tree's own root only holds the stems together.
     prefixes = earlier | later
     columns = [
         pa.repeat(rows["shard"][0], len(nodes)), smallest, depth,
-        [None if parent is None else smallest[parent] for parent in parents],
+        [smallest[parent] if parent else None for parent in parents],
         n_convs, n_children, n_leaves, saved,
         list(map(prefixes.get, nodes)), list(map(prefixes.get, parents)), members,
     ]
-    return pa.table(columns, _PART)
+    return pa.table(columns, _PART)[1:]
 
 
 def _merge(parts: DataFrame) -> Trie:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from pulseward.llm.prefix_trie import TernaryTree, build_trie
 from pulseward.llm.queries import trie_report
+from pulseward.operators.timeline import MIN_SLICE_SETTING
+from pulseward.sources.tables import SMALL_INPUT_SETTING
 from tests.llm.support import given_rows, in_any_order, sha256, with_clashing_columns
+from tests.support import apply_settings
 
 side_by_side = pytest.mark.side_by_side
 TURNS = "conv_id long, turn int, role string, text string"
@@ -45,12 +48,13 @@ def assert_right(trie, conversations):
 
 
 @side_by_side
-@pytest.mark.parametrize("shard_turns", [100_000, 20])
-def test_shard_borders_change_nothing(spark, shard_turns):
+@pytest.mark.parametrize(("shard_turns", "band_turns"), [(100_000, 4096), (20, 4096), (60, 2), (100_000, 1)])
+def test_shard_and_band_borders_change_nothing(spark, shard_turns, band_turns):
     dice = random.Random(shard_turns)
     choices = [("user", "hi"), ("assistant", "hi"), ("user", "größe"), ("", "")]
     conversations = {key: dice.choices(choices, [6, 2, 1, 1], k=dice.randrange(7)) for key in range(-90, 120)}
-    assert_right(build_trie(*as_tables(spark, conversations), shard_turns=shard_turns), conversations)
+    trie = build_trie(*as_tables(spark, conversations), shard_turns=shard_turns, band_turns=band_turns)
+    assert_right(trie, conversations)
 
 
 @side_by_side
@@ -87,7 +91,8 @@ def test_without_turns_there_is_at_most_a_root(spark, conversations):
 
 
 @side_by_side
-def test_a_very_long_conversation_needs_no_recursion(spark):
+def test_very_long_conversations_are_numbered_in_slices_and_cut_into_bands(spark):
+    apply_settings(spark, {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "3000"})
     turns = spark.range(40_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "'ok' AS text")
     root = build_trie(turns).nodes.where("depth = 0").first()
     assert (root.n_convs, root.n_children, root.n_leaves, root.saved_tokens) == (2, 1, 1, 40_000)

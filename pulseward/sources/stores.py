@@ -21,6 +21,7 @@ from pulseward.functions.sql import any_of, one_of
 from pulseward.relational import aggregate, derive, derive_once, join_null_safe, project, stack
 from pulseward.sources.folders import Folder
 from pulseward.sources.outputs import BATCH, WITHDRAWN, draft_for, last_write
+from pulseward.sources.tables import gathered, is_small
 
 PART, BUCKET = "part", "bucket"
 # The partition of the rows for which its expression is null.
@@ -105,7 +106,10 @@ class Store:
             older = self._load(table, [layers[0] for layers in changed])
             changes = self._load(table, [layer for layers in changed for layer in layers[1:]])
             # Spark broadcasts the changed keys while they are few, and then the older rows aren't shuffled either.
-            touched, untouched = (join_null_safe(older, changes, self.keys, how) for how in ("semi", "anti"))
+            # Joining on the partition as well carries a filter on it over to the changes.
+            keys = project(changes, _part=PART, _key=f"struct({', '.join(self.keys)})")
+            same = F.expr(f"{PART} = _part AND struct({', '.join(self.keys)}) = _key")
+            touched, untouched = (older.join(keys, same, how) for how in ("semi", "anti"))
             rows = stack(rows, untouched, self._merged(stack(touched, changes)))
         return _visible(rows)
 
@@ -127,7 +131,7 @@ class Store:
         places = few if len(few) <= MAX_PUSHED_KEYS else keys.select(PART, BUCKET).distinct().collect()
         places = {(place[PART], place[BUCKET]) for place in places}
         layers = [layer for layer in layers if {(layer.part, layer.bucket), (None, layer.bucket)} & places]
-        rows = self._load(table, layers).where(where)
+        rows = gathered(self._load(table, layers)).where(where)
         if len(few) <= MAX_PUSHED_KEYS:
             hashes = batched(sorted({row[_HASH] for row in few}), _KEYS_PER_LIST)
             rows = rows.where(any_of([one_of(_HASH, some) for some in hashes]))
@@ -227,7 +231,8 @@ class Store:
 
     def _write(self, rows: DataFrame, version: Version, table: dict) -> None:
         # Rebalancing gives a small bucket one file, and splits a hot one among tasks.
-        placed = rows.hint("rebalance", PART, BUCKET).sortWithinPartitions(PART, BUCKET, _HASH, *self.keys)
+        placed = rows.coalesce(1) if is_small(rows) else rows.hint("rebalance", PART, BUCKET)
+        placed = placed.sortWithinPartitions(PART, BUCKET, _HASH, *self.keys)
         with draft_for(self.spark, f"{self.path}/{_folder(version)}") as draft:
             placed.write.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(PART, BUCKET).parquet(draft)
             sizes = Folder(self.spark, draft).sizes(f"{PART}=*/{BUCKET}=*")

@@ -75,3 +75,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if is_small(rows):
         return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 16))
     return rows
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Keep a small input in one task, so that its groupings and windows need no shuffle. Large ones stay."""
+    return rows.coalesce(1) if is_small(rows) else rows

@@ -20,6 +20,7 @@ from pulseward.session import set_defaults
 from pulseward.sources.folders import Folder
 from pulseward.sources.outputs import Feed, KeyedTable
 from pulseward.sources.scratch import materialize, scratch_scope
+from pulseward.sources.tables import gathered
 
 # RocksDB lets state outgrow memory, and with a changelog a commit uploads only what changed.
 # No job emits rows when a watermark moves, so that needs no batch of its own.
@@ -82,7 +83,7 @@ class StreamJob(ABC):
 
     def store(self, rows: DataFrame, purpose: str = "batch") -> DataFrame:
         """Compute rows once, and hand them to the job's session, where adaptive execution is on."""
-        return materialize(rows, purpose, self.spark)
+        return gathered(materialize(rows, purpose, self.spark))
 
     def _source(self, streams: tuple[DataFrame, ...]) -> DataFrame:
         return self.prepare(*streams)

@@ -125,8 +125,11 @@ class OrderedStream(StreamJob):
 
     def _step(self, rows: DataFrame, step: int, *, is_repair: bool) -> list[Action]:
         arrived = self.store(self.arrivals(rows))
-        new = self.admit(arrived, step)
-        stored = self.state.lookup(self._with_displaced(new), before=step)
+        new, stored = concurrently(
+            self.spark,
+            lambda: self.admit(arrived, step),
+            lambda: self.state.lookup(arrived.select(*self.keys), before=step),
+        )
         columns, writes, rewind = new.drop("displaces").columns, [], None
         if stored is not None and (judged := self._judge(new, stored, step)) is not None:
             new, late = judged, judged.where("_late")
@@ -141,7 +144,7 @@ class OrderedStream(StreamJob):
         writes += self.side_writes(arrived, new, step)
         if rewind is None:
             return self._continue(new.select(columns), stored, step) + writes
-        return self._rework(new, columns, stored, rewind, step) + writes
+        return self._rework(new, columns, rewind, step) + writes
 
     def _with_displaced(self, rows: DataFrame) -> DataFrame:
         """The keys and positions of rows and of those that they displace."""
@@ -154,11 +157,12 @@ class OrderedStream(StreamJob):
 
     def _judge(self, new: DataFrame, stored: DataFrame, step: int) -> DataFrame | None:
         """The rows that the journal doesn't have yet, each marked if ``_late``; None if all continue their keys."""
-        starts = aggregate(self._with_displaced(new), self.keys, _start=f"min({self._position})")
+        displacing = "displaces IS NOT NULL" if "displaces" in new.columns else "false"
+        starts = aggregate(new, self.keys, _start=f"min({self._position})", _displacing=f"bool_or({displacing})")
         reached = project(stored, *self.keys, _reached=self._position)
-        if attach(starts, reached, self.keys).where(self._is_behind("_start", step)).isEmpty():
+        if attach(starts, reached, self.keys).where(f"{self._is_behind('_start', step)} OR _displacing").isEmpty():
             return None
-        late = self._is_behind(self._position, step) + " OR displaces IS NOT NULL" * ("displaces" in new.columns)
+        late = f"{self._is_behind(self._position, step)} OR {displacing}"
         judged = derive(attach_spread(new, reached, self.keys, self.order), _late=late).drop("_reached")
         wanted = project(judged.where("_late"), self.keys[0], part=utc_date(self._time))
         known = self.journal.lookup(wanted, before=step).select(self._row_key)
@@ -192,9 +196,8 @@ class OrderedStream(StreamJob):
             lambda: self._keep(states, stored, None, step),
         ]
 
-    def _rework(
-        self, new: DataFrame, columns: list[str], stored: DataFrame, rewind: _Rewind, step: int
-    ) -> list[Action]:
+    def _rework(self, new: DataFrame, columns: list[str], rewind: _Rewind, step: int) -> list[Action]:
+        stored = self.state.lookup(self._with_displaced(new), before=step)
         early = f"{self._time} < _since"
         lead_in, undone = rewind.history.where(early), rewind.history.where(f"NOT {early}").drop("_since")
         # The state just before the change becomes a checkpoint too, so steady lateness doesn't rewind ever further.

@@ -104,6 +104,7 @@ REPAIR_JOBS = {
 LOOKUPS = {
     "patient": lookups.ask_about_patient,
     "wide-history": wide_requests.wide_history,
+    "wide-range": wide_requests.wide_range,
     "wide-requests": wide_requests.answer_wide_requests,
 }
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward import schemas
 from pulseward.functions.clinical import history_change, trend_name
 from pulseward.functions.numbers import nearest_tenth
+from pulseward.functions.times import utc_date
 from pulseward.operators import tracking
 from pulseward.operators.points import POINT_KEY, SERIES, measured
 from pulseward.operators.timeline import Timeline
@@ -13,6 +14,7 @@ from pulseward.relational import aggregate, derive, project, salted_join, stack
 from pulseward.sources.folders import Folder
 from pulseward.sources.outputs import BATCH, Feed, state_table
 from pulseward.sources.scratch import materialize, reusable, scratch_scope
+from pulseward.sources.stores import Store
 from pulseward.sources.tables import read_parquet
 
 _WRITE = (*POINT_KEY, "value", "write_id")
@@ -28,7 +30,7 @@ class SeriesState:
     def __init__(self, spark: SparkSession, path: str):
         self.late = Feed(spark, f"{path}/late")
         self._table = state_table(spark, f"{path}/series", SERIES)
-        self._write_ids = Feed(spark, f"{path}/write_ids")
+        self._write_ids = Store(spark, f"{path}/write_ids", ["patient_id", "write_id"], "point_date")
         self._recomputed = Feed(spark, f"{path}/recomputed")
 
     def next_run(self) -> int:
@@ -47,9 +49,9 @@ class SeriesState:
             writes = reusable(project(writes, *_WRITE), "new-points")
             seeded = tracking.with_seeds(writes, self._table.before(run), SERIES, ["value"])
             states = _final_states(derive(seeded, write_id="coalesce(write_id, 0)"))
-            write_ids = writes.select("write_id").union(late.select("write_id"))
+            write_ids = project(stack(writes, late), "patient_id", "write_id", point_date=utc_date("ts"))
             concurrently(
-                late.sparkSession, lambda: self.late.write(late, run), lambda: self._write_ids.write(write_ids, run)
+                late.sparkSession, lambda: self.late.write(late, run), lambda: self._write_ids.upsert(write_ids, run)
             )
             self._table.upsert(derive(states, run=str(run)), run)
 
@@ -70,7 +72,7 @@ class SeriesState:
         series = waiting.select(*SERIES).distinct()
         with scratch_scope():
             affected = salted_join(project(measured(history), *_WRITE), series, SERIES)
-            writes = stack(affected.join(self._seen_ids(run), "write_id", "semi"), waiting.select(*_WRITE))
+            writes = stack(affected.join(self._seen_ids(series, run), "write_id", "semi"), waiting.select(*_WRITE))
             states = materialize(_final_states(reusable(writes.distinct(), "history")), "states")
             stored = project(self._table.before(run), *SERIES, stored_samples="value_state.sample_count")
             if not states.join(stored, list(SERIES)).where("value_state.sample_count < stored_samples").isEmpty():
@@ -94,8 +96,9 @@ class SeriesState:
             new_points=f"IF(run = {last_run}, run_points, 0)",
         )
 
-    def _seen_ids(self, run: int) -> DataFrame:
-        return self._write_ids.read(earlier for earlier in self._write_ids.batches() if earlier < run)
+    def _seen_ids(self, wanted: DataFrame, run: int) -> DataFrame:
+        """The ids that earlier runs had of the patients in ``wanted``; if it has a ``part``, only on those days."""
+        return self._write_ids.lookup(wanted, before=run).select("write_id")
 
     def _unseen(self, vital_points: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
         """The writes that continue their series, and the older ones that no run had. Only those need the ids."""
@@ -105,7 +108,9 @@ class SeriesState:
             starts = aggregate(writes, SERIES, first_ts="min(ts)")
             if not starts.join(ends, list(SERIES)).where("first_ts <= last_ts").isEmpty():
                 judged = salted_join(writes, ends, SERIES, "left")
-                late = judged.where("ts <= last_ts").join(self._seen_ids(run), "write_id", "anti")
+                older = judged.where("ts <= last_ts")
+                seen = self._seen_ids(project(older, "patient_id", part=utc_date("ts")), run)
+                late = older.join(seen, "write_id", "anti")
                 return judged.where("(ts <= last_ts) IS NOT TRUE"), late.select(writes.columns)
         return writes, writes.limit(0)
 

@@ -18,7 +18,7 @@ from pulseward.operators.timeline import Timeline, attach_spread, running_sum
 from pulseward.plans.stores import wide_alerts_table, wide_vitals_table
 from pulseward.relational import derive, project, stack
 from pulseward.sources.scratch import materialize
-from pulseward.sources.stores import UNDATED, Store
+from pulseward.sources.stores import PART, UNDATED, Store
 from pulseward.sources.tables import read_parquet
 from pulseward.vocabulary import VITAL_COLUMNS
 
@@ -57,6 +57,12 @@ def wide_history(
     return rows.drop("request_id").orderBy("section", "recency")
 
 
+def wide_range(spark: SparkSession, vitals_table: str, start: datetime, end: datetime) -> DataFrame:
+    """The values of all patients after ``start`` and up to ``end``. Only those days of the wide table are read."""
+    days = f"try_cast({PART} AS date) BETWEEN {utc_date(literal(start))} AND {utc_date(literal(end))}"
+    return wide.rows_between(wide_vitals_table(spark, vitals_table).scan().where(days), start, end)
+
+
 def answer(requests: DataFrame, vitals: Store, alerts: Store, as_of: datetime | None = None) -> DataFrame:
     """One row per request, ``section`` and stored row, numbered from the newest by ``recency``.
 

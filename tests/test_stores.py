@@ -151,6 +151,16 @@ def test_a_period_becomes_partitions_and_key_bounds(spark, tmp_path):
     assert column(newest, "row_key", by="recency") == [wide_key("P1", ts) for ts in times[:2]]
 
 
+def test_a_range_of_all_patients_is_a_partition_filter_on_every_scan(spark, awkward, tmp_path):
+    apply_settings(spark, PLAIN_PLANS)
+    for load in newest_first(pq.read_table(table_path(awkward, "wide_rows")), ["row_key"], tmp_path, parts=2):
+        table = stores.load_wide_rows(spark, load, f"{tmp_path}/table")
+    hour = wide_requests.wide_range(spark, table.path, REPORT_TIME - timedelta(hours=1), REPORT_TIME)
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(hour))
+    assert filters and all("2026-04-09" in pruned for pruned in filters)
+    assert_matches_sql(hour, "wide_range_scan", awkward)
+
+
 def test_one_patients_wide_history_from_the_command_line(spark, awkward, tmp_path):
     vitals = stores.load_wide_rows(spark, table_path(awkward, "wide_rows"), f"{tmp_path}/vitals")
     alerts = stores.upsert_wide_alerts(spark, table_path(awkward, "alert_events"), f"{tmp_path}/alerts")

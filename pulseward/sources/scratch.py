@@ -41,11 +41,13 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, reader: SparkSession | None = None, *, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there, cutting the lineage."""
     spark = reader or rows.sparkSession
     path = new_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

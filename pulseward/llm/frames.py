@@ -14,10 +14,7 @@ from pulseward.sources.scratch import materialize
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 # Nothing reads a job's shuffle files once its result is stored, so they need not wait for a garbage collection.
-_CHECKPOINT_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_CHECKPOINT_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_of(column: str = "text") -> Column:
@@ -61,11 +58,14 @@ def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
 
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store ``rows`` in the shared checkpoint folder, and free the shuffle files that led to them."""
+    """Store ``rows`` in the shared checkpoint folder, and free the shuffle files that led to them.
+
+    Spark offers that cleanup only for a whole session. Where jobs share one, set it to keep it from being switched.
+    """
     spark = rows.sparkSession
     applied = set_defaults(spark, _CHECKPOINT_SETTINGS)
     try:
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, compression="zstd")
     finally:
         for key in applied:
             spark.conf.unset(key)

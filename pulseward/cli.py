@@ -32,7 +32,7 @@ from pulseward.streaming.collector import CollectorCounters, CollectorStream
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
 from pulseward.streaming.intake import DiagnosisIntake
 from pulseward.streaming.monitoring import FallbackStream, MonitoringStream
-from pulseward.streaming.ordered import OrderedStream
+from pulseward.streaming.ordered import HISTORY_DAYS, OrderedStream
 from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge, WindowFusion
 from pulseward.streaming.sessions import SessionFusion
 from pulseward.vocabulary import Limits
@@ -101,6 +101,8 @@ REPAIR_JOBS = {
     if issubclass(job_class, OrderedStream)
 }
 
+TRIM_JOBS = {name.replace("repair-", "trim-"): job_class for name, (job_class, _) in REPAIR_JOBS.items()}
+
 LOOKUPS = {
     "patient": lookups.ask_about_patient,
     "wide-history": wide_requests.wide_history,
@@ -124,6 +126,7 @@ _OPTION_HELP = {name: f"Parquet file or folder of {name.replace('_', ' ')}" for
     "alerts_table": "folder of the wide alert table",
     "already_sent": "the alerts have been silenced already",
     "hold_late": "let overtaken rows wait for the job's repair command",
+    "keep_days": f"for how many days back a late row can still take effect (default: {HISTORY_DAYS})",
     "publish_to": "Kafka servers that also get the diagnostic and alert topics",
     "limits": "plausible ranges in place of the usual ones, like 8867-4=0:250,8310-5=25:45",
     "redact_secrets": "blank login secrets in the dead letters",
@@ -149,6 +152,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         job_class, table = REPAIR_JOBS[command]
         further = options.pop(table)
         job_class(spark, **options).repair(further and read_parquet(spark, further, schemas.TABLES[table]))
+    elif command in TRIM_JOBS:
+        _run_trim(spark, command, **options)
     elif command in LOOKUPS:
         _run_query(spark, LOOKUPS[command], **options)
     else:
@@ -166,6 +171,15 @@ def _run_stream(spark: SparkSession, command: str, once: bool, interval: str | N
     query.awaitTermination()
 
 
+def _run_trim(
+    spark: SparkSession, command: str, as_of: datetime, keep_days: int = HISTORY_DAYS, **options: object
+) -> None:
+    job = TRIM_JOBS[command](spark, **options)
+    job.trim(as_of, keep_days)
+    for folder in job.journal.superseded() + job.checkpoints.superseded():
+        logging.getLogger(__name__).info("%s is no longer read", folder)
+
+
 def _open_stream(spark: SparkSession, location: str, table: str, files: int | None, entries: int) -> DataFrame:
     if table == "record_topic" and location.startswith("kafka://"):
         return kafka.subscribe(spark, *location.removeprefix("kafka://").split("/", 1), entries_per_batch=entries)
@@ -202,6 +216,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, **_help(job_class.repair))
         command.add_argument(_flag(table), help="Parquet file or folder of further rows, such as released dead letters")
         _add_options(command, job_class)
+    for name, job_class in TRIM_JOBS.items():
+        command = commands.add_parser(name, **_help(job_class.trim))
+        _add_options(command, job_class.trim)
+        _add_options(command, job_class)
     for name, lookup in LOOKUPS.items():
         _add_query_options(commands.add_parser(name, **_help(lookup)), lookup)
     names = commands.add_parser("query", help="Run a query over a folder of tables.")

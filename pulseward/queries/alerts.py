@@ -8,11 +8,12 @@ from pulseward.functions.times import Period
 from pulseward.operators import alert_review, history, silencing
 from pulseward.plans import exports
 from pulseward.queries import REPORT_TIME
-from pulseward.relational import project
+from pulseward.relational import aggregate, project, stack
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
 from pulseward.streaming.alerts import AlertReminders, AlertSilences
 from pulseward.streaming.intake import DiagnosisIntake
+from pulseward.streaming.ordered import HISTORY_DAYS
 
 
 def alert_silence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,23 @@ def silence_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.tally()
 
 
+def journal_expiry_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, keep_days: int = HISTORY_DAYS
+) -> DataFrame:
+    """Per patient and type: the alerts left in the trimmed silencing journal, and the state that replaces the rest."""
+    job = AlertSilences(spark, new_path(spark, "silences"))
+    job.drain(stream_table(spark, data_dir, "alert_events"))
+    job.trim(as_of, keep_days)
+    folded = job.checkpoints.read(set(job.checkpoints.parts()) - set(job.journal.parts()))
+    return aggregate(
+        stack(job.journal.read().select(*job.keys, "alert_id"), folded.select(*job.keys, "ts", "last_sent_micros")),
+        job.keys,
+        kept_alerts="count(alert_id)",
+        trimmed_through="max(ts)",
+        trimmed_last_sent="timestamp_micros(max(last_sent_micros))",
+    )
+
+
 def diagnosis_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert on the topics once, with the first diagnostic of its trace and patient."""
     return DiagnosisIntake(spark, new_path(spark, "intake")).drain(stream_table(spark, data_dir, "topic_entries"))

@@ -25,6 +25,14 @@ FROM (
     FROM ({MARKED_ALERTS}))
 GROUP BY ALL"""
 
+JOURNAL_EXPIRY_JOB = f"""
+SELECT patient_id, alert_type, count(*) FILTER (kept) AS kept_alerts,
+    max(ts) FILTER (NOT kept) AS trimmed_through, max(ts) FILTER (sent AND NOT kept) AS trimmed_last_sent
+FROM (
+    SELECT *, utc_day >= least(DATE '2026-04-10' - 30, max(utc_day) OVER ()) AS kept
+    FROM (SELECT *, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS utc_day FROM ({MARKED_ALERTS})))
+GROUP BY ALL"""
+
 
 def _text(path: str) -> str:
     return f"CASE WHEN json_type(doc, '$.{path}') = 'VARCHAR' THEN doc ->> '$.{path}' END"

@@ -187,6 +187,11 @@ class Store:
         self._write(rows, (batch, rewrites + 1), table | {"layers": kept, "notes": table["notes"] | notes})
         self._discard_own((batch, rewrites + 1))
 
+    def replace(self, parts: Parts, rows: DataFrame | None = None, **notes: object) -> None:
+        """Between two batches, drop some partitions unread and write any ``rows`` of theirs in their place."""
+        placed = None if rows is None else self._placed(rows, self._as_of(None), self.versions()[-1][0])
+        self.rewrite((), lambda nothing: stack(nothing, placed), dropping=parts, **notes)
+
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more. Those of earlier runs are left for their owner to delete."""
         used = {layer.folder for layer in self._as_of(None)["layers"]}

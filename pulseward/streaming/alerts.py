@@ -42,7 +42,10 @@ class AlertSilences(ForgettingStream):
         return self.sent.read().select(*self._headers)
 
     def tally(self) -> DataFrame:
-        """For each key: its sent and dropped alerts, the silences that have left the state, and the one still held."""
+        """For each key: its sent and dropped alerts, the silences that have left the state, and the one still held.
+
+        Trimmed days don't count.
+        """
         due = shift("ts", _SILENCE)
         held = project(self.state.read(), *self.keys, held_until="due_at")
         counts = aggregate(
@@ -54,7 +57,7 @@ class AlertSilences(ForgettingStream):
         )
         return project(
             attach(counts, held, self.keys),
-            *self.keys, "started AS sent", "dropped", "started - int(held_until IS NOT NULL) AS released",
+            *self.keys, "started AS sent", "dropped", "greatest(started - int(held_until IS NOT NULL), 0) AS released",
             "last_released_ts", "held_until",
         )
 

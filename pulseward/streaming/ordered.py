@@ -5,10 +5,12 @@ state after every batch as a *checkpoint*. Rows that continue their key need onl
 that was overtaken rewinds its key to the last checkpoint before it, and the key's journal is worked
 through again from there. The outputs then get what differs: added and corrected rows, and a
 withdrawal for each that no longer holds. All three tables are bucketed and sorted by patient, so a
-batch reads only its own patients.
+batch reads only its own patients. Journal and checkpoints are partitioned by day, and trimming folds
+their old days into one checkpoint per key.
 """
 
 from abc import abstractmethod
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +27,8 @@ from pulseward.sources.stores import Store
 from pulseward.streaming.job import StreamJob
 from pulseward.streaming.timers import Timers
 
+HISTORY_DAYS = 30
+
 
 class _Rewind(NamedTuple):
     """The rewound ``keys``, the checkpoints that they go back to, and the journal rows and checkpoints after those.
@@ -54,9 +58,12 @@ class OrderedStream(StreamJob):
         self._time, self._position = self.order[0], f"struct({', '.join(self.order)})"
         self._row_key, self._hold_late = [*self.keys, *self.order], hold_late
         self.state = Store(spark, f"{output}/state/live", self.keys, buckets=buckets)
-        self.journal = Store(spark, f"{output}/state/journal", self._row_key, utc_date(self._time), buckets=buckets)
-        self.checkpoints = Store(spark, f"{output}/state/checkpoints", self._row_key, buckets=buckets)
+        self.journal, self.checkpoints = (
+            Store(spark, f"{output}/state/{name}", self._row_key, utc_date(self._time), buckets=buckets)
+            for name in ("journal", "checkpoints")
+        )
         self.overtaken = Feed(spark, f"{output}/overtaken")
+        self.too_late = Feed(spark, f"{output}/too_late")
         self._repairs = Feed(spark, f"{output}/repairs")
 
     def arrivals(self, rows: DataFrame) -> DataFrame:
@@ -110,6 +117,40 @@ class OrderedStream(StreamJob):
             self._finish_repair()
         return self.result()
 
+    def trim(self, as_of: datetime, keep_days: int = HISTORY_DAYS) -> None:
+        """Fold the history before the last ``keep_days`` whole UTC days into one checkpoint per key.
+
+        No output changes, and rows of the kept days still take effect however late they come. A row of a
+        trimmed day can't any more, and is kept whole in ``too_late``. The stream must be stopped. Waiting
+        rows take effect first, the newest day that the stream has reached is always kept, and a trim
+        that failed can be run again.
+        """
+        if keep_days < 0:
+            raise ValueError("keep_days must not be negative")
+        self.repair()
+        if not (days := self.journal.parts()):
+            return
+        wanted = str((as_of.astimezone(UTC) - timedelta(days=keep_days)).date())
+        horizon = min(wanted, max(days, key=day_order), key=day_order)
+
+        def is_old(day: str) -> bool:
+            return day_order(day) < day_order(horizon)
+
+        if not any(map(is_old, days)):
+            return
+        with scratch_scope():
+            bases = self.store(self._latest(self.checkpoints.read(is_old)), "bases")
+            resumes = project(bases, *self.keys, _resumes=self._position)
+            rest = attach_spread(self.journal.read(is_old), resumes, self.keys, self.order)
+            rest = self.store(rest.where(f"({self._position} <= _resumes) IS NOT TRUE").drop("_resumes"), "history")
+            # With a whole journal any choice of checkpoints is right, so a failure between the two does no harm.
+            self.checkpoints.replace(is_old, self._caught_up(bases, rest, self.journal.notes()["admitted"]))
+            self.journal.replace(is_old, horizon=horizon)
+
+    def horizon(self, step: int | None = None) -> str | None:
+        """The first UTC day whose rows can still take effect; None if nothing has been trimmed."""
+        return self.journal.notes(step).get("horizon")
+
     def _step_of(self, batch: int) -> int:
         """Outputs are numbered by step: the stream's batches with the repairs in between."""
         for repair in self._repairs.batches():
@@ -124,13 +165,17 @@ class OrderedStream(StreamJob):
                 done.create()
 
     def _step(self, rows: DataFrame, step: int, *, is_repair: bool) -> list[Action]:
-        arrived = self.store(self.arrivals(rows))
+        arrived, writes = self.store(self.arrivals(rows)), []
+        if horizon := self.horizon(step):
+            trimmed = f"({utc_date(self._time)} < DATE '{horizon}') IS TRUE"
+            writes.append(partial(self.too_late.write, arrived.where(trimmed).select(rows.columns), step))
+            arrived = arrived.where(f"NOT {trimmed}")
         new, stored = concurrently(
             self.spark,
             lambda: self.admit(arrived, step),
             lambda: self.state.lookup(arrived.select(*self.keys), before=step),
         )
-        columns, writes, rewind = new.drop("displaces").columns, [], None
+        columns, rewind = new.drop("displaces").columns, None
         if stored is not None and (judged := self._judge(new, stored, step)) is not None:
             new, late = judged, judged.where("_late")
             if not late.isEmpty():
@@ -191,7 +236,7 @@ class OrderedStream(StreamJob):
         states = self.states(worked, stored)
         return [
             *(partial(output.add, worked, step) for output in self.publications()),
-            lambda: self.journal.upsert(worked, step),
+            lambda: self.journal.upsert(worked, step, admitted=rows.columns),
             lambda: self.checkpoints.upsert(states, step),
             lambda: self._keep(states, stored, None, step),
         ]
@@ -201,8 +246,7 @@ class OrderedStream(StreamJob):
         early = f"{self._time} < _since"
         lead_in, undone = rewind.history.where(early), rewind.history.where(f"NOT {early}").drop("_since")
         # The state just before the change becomes a checkpoint too, so steady lateness doesn't rewind ever further.
-        caught_up = self.states(self.advance(self.as_admitted(lead_in).select(columns), rewind.bases), rewind.bases)
-        resumed = self.store(self._latest(rewind.bases, caught_up), "resumed")
+        resumed = self._caught_up(rewind.bases, lead_in, columns)
         state = stack(join_null_safe(stored, rewind.keys, self.keys, "anti"), resumed)
 
         again = join_null_safe(self.as_admitted(undone), self._with_displaced(new), self._row_key, "anti")
@@ -215,6 +259,11 @@ class OrderedStream(StreamJob):
             lambda: self._keep(self._latest(resumed, states), stored, rewind.keys, step),
         ]
 
+    def _caught_up(self, bases: DataFrame, journaled: DataFrame, columns: list[str]) -> DataFrame:
+        """Each key's state after the journal rows that follow its checkpoint, if it has either."""
+        states = self.states(self.advance(self.as_admitted(journaled).select(columns), bases), bases)
+        return self.store(self._latest(bases, states), "resumed")
+
     def _latest(self, *states: DataFrame) -> DataFrame:
         return newest_per_key(stack(*states), self.keys, self._position)
 

@@ -216,7 +216,7 @@ class OrderedStream(StreamJob):
     def _rewind(self, changed: DataFrame, step: int) -> _Rewind:
         """Take keys back to the start of the second of their first changed row."""
         keys = aggregate(changed, self.keys, _since=floor_to(f"min({self._time})", SECOND))
-        checkpoints = join_null_safe(self.checkpoints.lookup(keys, before=step), keys, self.keys)
+        checkpoints = self._checkpoints_for(keys, step)
         early, columns = f"{self._time} < _since", checkpoints.drop("_since").columns
         last = f"max_by(struct({', '.join(columns)}), {self._position})"
         plan = self.store(attach(keys, aggregate(checkpoints.where(early), self.keys, _base=last), self.keys), "plan")
@@ -231,6 +231,21 @@ class OrderedStream(StreamJob):
         bases = plan.where("_base IS NOT NULL").select("_base.*")
         return _Rewind(plan.select(*self.keys), bases, history, checkpoints.where(f"NOT {early}").drop("_since"))
 
+    def _checkpoints_for(self, keys: DataFrame, step: int) -> DataFrame:
+        """The keys' checkpoints from the first changed day on, and older ones only where none precedes ``_since``."""
+
+        def of(wanted: DataFrame, days: set[str]) -> DataFrame:
+            return join_null_safe(self.checkpoints.lookup(wanted, days, before=step), wanted, self.keys)
+
+        days = set(self.checkpoints.parts(step))
+        first = keys.selectExpr(f"string({utc_date('min(_since)')})").first()[0]
+        older = {day for day in days if day_order(day) < day_order(first)}
+        recent = of(keys, days - older)
+        if not older:
+            return recent
+        based = recent.where(f"{self._time} < _since").select(*self.keys).distinct()
+        return stack(recent, of(join_null_safe(keys, based, self.keys, "anti"), older))
+
     def _continue(self, rows: DataFrame, stored: DataFrame | None, step: int) -> list[Action]:
         worked = self.store(self.advance(rows, stored), "worked")
         states = self.states(worked, stored)

@@ -116,6 +116,23 @@ def test_steady_lateness_rewinds_only_to_the_last_checkpoint_before_it(spark, tm
     assert column(job.result(), "int(alert_id)") == [-1, 0, 90, 190, 300]
 
 
+@side_by_side
+def test_a_rewind_opens_earlier_days_only_for_a_patient_without_a_later_checkpoint(spark, tmp_path):
+    job, opened = AlertSilences(spark, str(tmp_path)), []
+    store = job.store
+
+    def watching(rows, purpose="batch"):
+        if purpose == "plan":
+            opened.append(any(f"part={at(-1).date()}" in path for path in rows.inputFiles()))
+        return store(rows, purpose)
+
+    job.store = watching
+    for batch, second in enumerate([-10, 100, 200, 110, 5]):
+        run_batch(job, "alert_events", alerts(second), batch)
+    assert opened == [False, True]
+    assert column(job.result(), "int(alert_id)") == [-10, 100, 200]
+
+
 def test_missed_alerts_are_published_and_those_that_no_longer_hold_are_withdrawn(spark, tmp_path, monkeypatch):
     broker = {}
 

@@ -202,8 +202,16 @@ class Page(HTMLParser):
         return enclosed if any(enclosed) else marked
 
     def has_doubtful_parts(self) -> bool:
-        """Whether the story holds boxes with titles of their own. Those can be chapters or furniture."""
-        return any(block.element.titled and block.element.below_story is not None for block in self.blocks)
+        """Whether the markup may be calling furniture the article.
+
+        That goes for titled boxes in the story, for marked blocks outside it, and for those that are mostly links.
+        """
+        marked = [block for block, is_marked in zip(self.blocks, self.marked_article()) if is_marked]
+        return (
+            any(block.element.titled and block.element.below_story is not None for block in self.blocks)
+            or any(self._story and block.element.below_story is None for block in marked)
+            or any(2 * block.prose < len(block.text) for block in marked)
+        )
 
     def steps(self) -> list[Step]:
         """The features of each block, and how it is linked to the one before."""
@@ -237,6 +245,7 @@ class Page(HTMLParser):
                 f"nearest={element.nearest}",
                 f"furniture={not element.landmarks <= {CONTENT}}",
                 f"marked={marked},{block.is_in_article_element()}",
+                f"in article={block.is_in_article_element()},outside={element.below_story is None},{place}",
                 f"marked={marked},{any_marked},titled={titled}",
                 f"marked={marked},{any_marked},{place}",
                 f"opens short={len(opening.text) < 30 and opening is not self._headline},{min(container.blocks, 4)}",

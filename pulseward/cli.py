@@ -31,10 +31,12 @@ from pulseward.streaming.boards import LiveBoard, PointsWithScore
 from pulseward.streaming.collector import CollectorCounters, CollectorStream
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
 from pulseward.streaming.intake import DiagnosisIntake
+from pulseward.streaming.journal import JournaledStream
 from pulseward.streaming.monitoring import FallbackStream, MonitoringStream
-from pulseward.streaming.ordered import HISTORY_DAYS, OrderedStream
+from pulseward.streaming.ordered import OrderedStream
 from pulseward.streaming.records import LateRecordSplit, RedeliveryMerge, WindowFusion
 from pulseward.streaming.sessions import SessionFusion
+from pulseward.streaming.trimming import HISTORY_DAYS
 from pulseward.vocabulary import Limits
 
 BATCH_JOBS = {
@@ -101,7 +103,11 @@ REPAIR_JOBS = {
     if issubclass(job_class, OrderedStream)
 }
 
-TRIM_JOBS = {name.replace("repair-", "trim-"): job_class for name, (job_class, _) in REPAIR_JOBS.items()}
+TRIM_JOBS = {
+    name.replace("stream-", "trim-"): job_class
+    for name, (job_class, _) in STREAM_JOBS.items()
+    if issubclass(job_class, OrderedStream | JournaledStream)
+}
 
 LOOKUPS = {
     "patient": lookups.ask_about_patient,
@@ -164,9 +170,7 @@ def _run_stream(spark: SparkSession, command: str, once: bool, interval: str | N
     job_class, tables = STREAM_JOBS[command]
     limits = options.pop("files_per_batch"), options.pop("entries_per_batch")
     streams = [_open_stream(spark, options.pop(table), table, *limits) for table in tables]
-    for table in options.keys() & schemas.TABLES.keys():
-        options[table] = read_parquet(spark, options[table], schemas.TABLES[table])
-    job = job_class(spark, **options)
+    job = job_class(spark, **_with_tables(spark, options))
     query = job.catch_up(*streams) if once else job.start(*streams, interval=interval)
     query.awaitTermination()
 
@@ -174,12 +178,18 @@ def _run_stream(spark: SparkSession, command: str, once: bool, interval: str | N
 def _run_trim(
     spark: SparkSession, command: str, as_of: datetime, keep_days: int = HISTORY_DAYS, **options: object
 ) -> None:
-    job = TRIM_JOBS[command](spark, **options)
+    job = TRIM_JOBS[command](spark, **_with_tables(spark, options))
     job.trim(as_of, keep_days)
-    for folder in job.journal.superseded() + job.checkpoints.superseded():
+    for folder in job.superseded():
         logging.getLogger(__name__).info("%s is no longer read", folder)
 
 
+def _with_tables(spark: SparkSession, options: dict[str, object]) -> dict[str, object]:
+    """The options, with each one that names a table read from its path."""
+    tables = options.keys() & schemas.TABLES.keys()
+    return options | {table: read_parquet(spark, options[table], schemas.TABLES[table]) for table in tables}
+
+
 def _open_stream(spark: SparkSession, location: str, table: str, files: int | None, entries: int) -> DataFrame:
     if table == "record_topic" and location.startswith("kafka://"):
         return kafka.subscribe(spark, *location.removeprefix("kafka://").split("/", 1), entries_per_batch=entries)
@@ -218,8 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(command, job_class)
     for name, job_class in TRIM_JOBS.items():
         command = commands.add_parser(name, **_help(job_class.trim))
-        _add_options(command, job_class.trim)
-        _add_options(command, job_class)
+        _add_options(command, job_class, job_class.trim)
     for name, lookup in LOOKUPS.items():
         _add_query_options(commands.add_parser(name, **_help(lookup)), lookup)
     names = commands.add_parser("query", help="Run a query over a folder of tables.")
@@ -234,8 +243,10 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> Non
     command.add_argument("--save-to", help="new folder for the result as Parquet; else its first rows are shown")
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
-    for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
+def _add_options(command: argparse.ArgumentParser, *functions: Callable) -> None:
+    """One option for each parameter but the first. If several functions share a name, the last decides."""
+    parameters = (item for function in functions for item in list(inspect.signature(function).parameters.items())[1:])
+    for name, parameter in dict(parameters).items():
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is bool:
             reading = {"action": "store_true"}

@@ -13,7 +13,7 @@ from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
 from pulseward.streaming.alerts import AlertReminders, AlertSilences
 from pulseward.streaming.intake import DiagnosisIntake
-from pulseward.streaming.ordered import HISTORY_DAYS
+from pulseward.streaming.trimming import HISTORY_DAYS
 
 
 def alert_silence(spark: SparkSession, data_dir: str) -> DataFrame:

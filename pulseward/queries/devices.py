@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward.operators import devices, metrics
 from pulseward.plans import exports
 from pulseward.queries import REPORT_TIME
-from pulseward.relational import project
+from pulseward.relational import aggregate, project
 from pulseward.sources.scratch import new_path
 from pulseward.sources.tables import read_table, stream_table, table_path
 from pulseward.streaming.devices import DeviceHealth, DeviceStatus, SignalLoss
+from pulseward.streaming.trimming import is_trimmed
 
 
 def device_binding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,20 @@ def signal_loss_stream(spark: SparkSession, data_dir: str, as_of: datetime = REP
     """The signal-loss alerts of devices that missed twice their reporting period."""
     job = SignalLoss(spark, new_path(spark, "signal-loss"), read_table(spark, data_dir, "device_types"), as_of)
     return job.drain(stream_table(spark, data_dir, "device_events"))
+
+
+def device_journal_expiry_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, keep_days: int = 1
+) -> DataFrame:
+    """Per device and kind: the events left in the trimmed status journal, and the one that stands for the rest."""
+    job = DeviceStatus(spark, new_path(spark, "device-status"))
+    job.drain(stream_table(spark, data_dir, "device_events"))
+    job.trim(as_of, keep_days)
+    old = is_trimmed("ts", horizon) if (horizon := job.journal.horizon()) else "false"
+    return aggregate(
+        job.journal.read(),
+        ["device_id", "event_kind"],
+        kept_events=f"count(DISTINCT event_id) FILTER (WHERE NOT {old})",
+        trimmed_through=f"min(ts) FILTER (WHERE {old})",
+        last_trimmed_event_id=f"min(event_id) FILTER (WHERE {old})",
+    )

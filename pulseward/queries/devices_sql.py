@@ -113,3 +113,11 @@ FROM (SELECT *, lead(ts) OVER (PARTITION BY device_id ORDER BY n) AS next_event_
 WHERE event_kind <> 'auth')
 JOIN device_types USING (device_type)
 WHERE event_kind = 'vitals' AND (next_event_ts > alert_ts OR next_event_ts IS NULL AND alert_ts < {NOW})"""
+
+DEVICE_JOURNAL_EXPIRY_JOB = f"""{_EVENTS}
+SELECT device_id, event_kind, count(*) FILTER (kept) AS kept_events,
+    max(ts) FILTER (NOT kept) AS trimmed_through, arg_max(event_id, n) FILTER (NOT kept) AS last_trimmed_event_id
+FROM (
+    SELECT *, utc_day >= least(DATE '2026-04-10' - 1, max(utc_day) OVER ()) AS kept
+    FROM (SELECT *, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS utc_day FROM events))
+GROUP BY ALL"""

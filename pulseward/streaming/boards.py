@@ -11,8 +11,8 @@ from pulseward.plans.runs import Action
 from pulseward.relational import derive, newest_per_key, stack
 from pulseward.sources.outputs import Feed
 from pulseward.sources.stores import Store
-from pulseward.streaming.job import ClockedJob, StreamJob
-from pulseward.streaming.journal import Journal
+from pulseward.streaming.job import ClockedJob
+from pulseward.streaming.journal import Journal, JournaledStream
 
 # A replaced board stays for this many batches, for readers that are still at it.
 _BOARDS_KEPT = 20
@@ -52,7 +52,7 @@ class LiveBoard(ClockedJob):
         return self.board.read_newest()
 
 
-class PointsWithScore(StreamJob):
+class PointsWithScore(JournaledStream):
     """Gives every measurement the latest score that its patient had at that time.
 
     A stream-stream join needs a limit on how old that score and how late a row can be. There is
@@ -62,18 +62,14 @@ class PointsWithScore(StreamJob):
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         super().__init__(spark, output)
         self.table = Store(spark, f"{output}/points", points.POINT_KEY, utc_date("ts"), buckets=buckets)
-        self._journal = Journal(spark, f"{output}/state/writes", "patient_id", "is_score", ["write_id"], buckets)
+        self.journal = Journal(spark, f"{output}/state/writes", "patient_id", "is_score", ["write_id"], buckets)
 
     def prepare(self, vital_points: DataFrame, mews_points: DataFrame) -> DataFrame:
         return derive(points.interleave(vital_points, mews_points), is_score="parameter IS NULL")
 
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        writes = self.store(rows)
-        affected = self.store(self._journal.context(writes, batch).where("is_score OR NOT lead_in"), "context")
-        return [
-            lambda: self.table.upsert(points.with_score_in_force(affected), batch),
-            *self._journal.writes(writes, batch),
-        ]
+    def apply(self, rows: DataFrame, batch: int) -> list[Action]:
+        affected = self.store(self.journal.context(rows, batch).where("is_score OR NOT lead_in"), "context")
+        return [lambda: self.table.upsert(points.with_score_in_force(affected), batch)]
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -18,9 +18,10 @@ from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
 from pulseward.sources.outputs import Feed, revisions
 from pulseward.sources.stores import Store
-from pulseward.streaming.job import ClockedJob, StreamJob
-from pulseward.streaming.journal import Journal
+from pulseward.streaming.job import ClockedJob
+from pulseward.streaming.journal import Journal, JournaledStream
 from pulseward.streaming.timers import Timers
+from pulseward.streaming.trimming import HISTORY_DAYS
 from pulseward.vocabulary import UNKNOWN
 
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
@@ -30,21 +31,20 @@ def _event_journal(spark: SparkSession, output: str, buckets: int | None) -> Jou
     return Journal(spark, f"{output}/state/events", "device_id", "event_kind", ["event_id"], buckets)
 
 
-class DeviceStatus(StreamJob):
+class DeviceStatus(JournaledStream):
     """Keeps each device's status since its latest login: online or not, last data and message count."""
 
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         super().__init__(spark, output)
         self.table = Store(spark, f"{output}/status", ["device_id"], buckets=buckets)
-        self._journal = _event_journal(spark, output, buckets)
+        self.journal = _event_journal(spark, output, buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return devices.usable(events).drop("device_type")
 
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events = self.store(rows)
-        context = self.store(self._journal.context(events, batch), "context")
-        return [lambda: self.table.upsert(self._statuses(context, batch), batch), *self._journal.writes(events, batch)]
+    def apply(self, events: DataFrame, batch: int) -> list[Action]:
+        context = self.store(self.journal.context(events, batch), "context")
+        return [lambda: self.table.upsert(self._statuses(context, batch), batch)]
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -74,7 +74,7 @@ class DeviceStatus(StreamJob):
         )
 
 
-class _SilenceWatch(ClockedJob):
+class _SilenceWatch(ClockedJob, JournaledStream):
     """Reports silences under the event that they follow, and withdraws those that a late event fills.
 
     Each device has a timer for the moment at which its silence will have to be reported, which is what
@@ -90,7 +90,7 @@ class _SilenceWatch(ClockedJob):
         self.alerts = Feed(spark, f"{output}/alerts")
         self.table = Store(spark, f"{output}/silences", ["device_id", "event_id"], utc_date("ts"), buckets=buckets)
         self.timers = Timers(spark, f"{output}/state/timers", ["device_id"], slot_seconds=30, buckets=buckets)
-        self._journal = _event_journal(spark, output, buckets)
+        self.journal = _event_journal(spark, output, buckets)
 
     @abstractmethod
     def silences(self, events: DataFrame, now: datetime) -> DataFrame:
@@ -107,13 +107,18 @@ class _SilenceWatch(ClockedJob):
     def prepare(self, events: DataFrame) -> DataFrame:
         return devices.usable(events, self.kinds)
 
-    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
-        events, now = self.store(rows), self.time_of(batch)
+    def trim(self, as_of: datetime, keep_days: int = HISTORY_DAYS) -> None:
+        # Pending timers need every event that the job's own clock hasn't passed yet.
+        clock = datetime.fromtimestamp((self.timers.clock() or 0) // SECOND, UTC)
+        super().trim(min(as_of.astimezone(UTC), clock), keep_days)
+
+    def apply(self, events: DataFrame, batch: int) -> list[Action]:
+        now = self.time_of(batch)
         ending = woken = self.timers.due(epoch_micros(now), batch)
         if ending is not None:
             ending = stack(ending, self.timers.lookup(events.select("device_id"), before=batch))
             woken = project(ending, "device_id", ts=shift("ts", 1))
-        context = self.store(self._journal.context(events, batch, woken), "context")
+        context = self.store(self.journal.context(events, batch, woken), "context")
         # Before a device's last lead-in event, the context has gaps.
         starts = aggregate(context.where("lead_in"), ["device_id"], since="max(struct(ts, event_id))")
 
@@ -135,7 +140,6 @@ class _SilenceWatch(ClockedJob):
             lambda: self.alerts.write(derive(self.entries(changes), entry_id=f"xxhash64(event_id, {batch})"), batch),
             lambda: self.table.upsert(changes, batch),
             set_timers,
-            *self._journal.writes(events, batch),
         ]
 
 

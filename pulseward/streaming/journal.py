@@ -4,9 +4,13 @@ A watermark would drop late rows, and a state store that never forgets would hol
 history in one value. A journal keeps the rows in a table that is split by day and key bucket, and
 beside it one *head* per key and kind: its last row, and the days on which it has any. Rows that come
 in order need only their keys' heads. A late row reads only its own key's rows, back to the day before it.
+Trimming reduces the old days to the last row of each key and kind, which is all that a later row asks of them.
 """
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +18,10 @@ from pulseward.functions.times import utc_date
 from pulseward.operators.timeline import attach_spread
 from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
+from pulseward.sources.outputs import Feed
 from pulseward.sources.stores import Store
+from pulseward.streaming.job import StreamJob
+from pulseward.streaming.trimming import HISTORY_DAYS, first_kept_day, is_trimmed, is_trimmed_day
 
 
 class Journal:
@@ -46,8 +53,7 @@ class Journal:
             return new
         heads = heads.join(touched, key)
         overtaken = heads.where("ts >= oldest_new").select(key, self._kind, "oldest_new", "days")
-        # The days from the late row on, and the last before it.
-        days = f"filter(days, (day, at) -> (get(days, at + 1) < {utc_date('oldest_new')}) IS NOT TRUE)"
+        days = _days_needed(utc_date("oldest_new"))
         stored = self._rows.lookup(project(overtaken, key, part=f"explode({days})"), before=batch)
         earlier = attach_spread(stored, overtaken.drop("days"), [key, self._kind], ["ts"])
         known = stack(heads.where("ts < oldest_new").drop("days"), earlier.where("oldest_new IS NOT NULL"))
@@ -55,7 +61,72 @@ class Journal:
         lead_in = newest_per_key(known.where("lead_in"), [key, self._kind], self._position)
         return stack(new, known.where("NOT lead_in"), lead_in)
 
+    def read(self) -> DataFrame:
+        """All rows that the journal still holds."""
+        return self._rows.read()
+
+    def horizon(self, batch: int | None = None) -> str | None:
+        """The first UTC day of which the journal has all rows; None if nothing has been trimmed."""
+        return self._rows.notes(batch).get("horizon")
+
+    def trim(self, as_of: datetime, keep_days: int) -> None:
+        """Of the days before the last ``keep_days`` whole ones, keep only the last row of each key and kind."""
+        horizon, reached = first_kept_day(self._rows.parts(), as_of, keep_days), self.horizon()
+        if horizon is None or (reached and not is_trimmed_day(reached, horizon)):
+            return
+        is_old = partial(is_trimmed_day, horizon=horizon)
+        lasts = newest_per_key(self._rows.read(is_old), [self._key, self._kind], self._position)
+        self._rows.replace(is_old, lasts, horizon=horizon)
+        # A head that lists too many days is still right, so a failure before this step does no harm.
+        self._heads.rewrite(None, lambda heads: derive(heads, days=_days_needed(f"DATE '{horizon}'")))
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read."""
+        return self._rows.superseded() + self._heads.superseded()
+
     def _merge_heads(self, column: str) -> str:
         if column == "days":
             return "sort_array(array_distinct(flatten(collect_set(days))))"
         return f"max_by({column}, {self._position})"
+
+
+class JournaledStream(StreamJob):
+    """A job that judges each batch together with the rows of its ``journal`` that the batch can affect."""
+
+    journal: Journal
+
+    @property
+    def too_late(self) -> Feed:
+        """The rows that came after their day had been trimmed."""
+        return Feed(self.spark, f"{self.output}/too_late")
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> list[Action]:
+        """The writes by which a batch takes effect, but for those of the journal. Its rows are already stored."""
+
+    def compute(self, rows: DataFrame, batch: int) -> list[Action]:
+        arrived, set_aside = self.store(rows), []
+        if horizon := self.journal.horizon(batch):
+            trimmed = is_trimmed("ts", horizon)
+            set_aside.append(partial(self.too_late.write, arrived.where(trimmed), batch))
+            arrived = arrived.where(f"NOT {trimmed}")
+        return [*self.apply(arrived, batch), *self.journal.writes(arrived, batch), *set_aside]
+
+    def trim(self, as_of: datetime, keep_days: int = HISTORY_DAYS) -> None:
+        """Reduce the journal before the last ``keep_days`` whole UTC days to one row per key and kind.
+
+        No output changes, and rows of the kept days still take effect however late they come. A row of a
+        trimmed day can't any more, and goes to ``too_late``. The stream must be stopped between two batches.
+        The newest day that it has reached is always kept, and a trim that failed can be run again.
+        """
+        self.next_batch()
+        self.journal.trim(as_of, keep_days)
+
+    def superseded(self) -> list[str]:
+        """The folders of the history that are no longer read."""
+        return self.journal.superseded()
+
+
+def _days_needed(first_day: str) -> str:
+    """Of a head's ``days``, those from ``first_day`` on and the last before it."""
+    return f"filter(days, (day, at) -> (get(days, at + 1) < {first_day}) IS NOT TRUE)"

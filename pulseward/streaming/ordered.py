@@ -10,7 +10,7 @@ their old days into one checkpoint per key.
 """
 
 from abc import abstractmethod
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -26,8 +26,7 @@ from pulseward.sources.scratch import scratch_scope
 from pulseward.sources.stores import Store
 from pulseward.streaming.job import StreamJob
 from pulseward.streaming.timers import Timers
-
-HISTORY_DAYS = 30
+from pulseward.streaming.trimming import HISTORY_DAYS, first_kept_day, is_trimmed, is_trimmed_day
 
 
 class _Rewind(NamedTuple):
@@ -125,19 +124,10 @@ class OrderedStream(StreamJob):
         rows take effect first, the newest day that the stream has reached is always kept, and a trim
         that failed can be run again.
         """
-        if keep_days < 0:
-            raise ValueError("keep_days must not be negative")
         self.repair()
-        if not (days := self.journal.parts()):
-            return
-        wanted = str((as_of.astimezone(UTC) - timedelta(days=keep_days)).date())
-        horizon = min(wanted, max(days, key=day_order), key=day_order)
-
-        def is_old(day: str) -> bool:
-            return day_order(day) < day_order(horizon)
-
-        if not any(map(is_old, days)):
+        if (horizon := first_kept_day(self.journal.parts(), as_of, keep_days)) is None:
             return
+        is_old = partial(is_trimmed_day, horizon=horizon)
         with scratch_scope():
             bases = self.store(self._latest(self.checkpoints.read(is_old)), "bases")
             resumes = project(bases, *self.keys, _resumes=self._position)
@@ -151,6 +141,10 @@ class OrderedStream(StreamJob):
         """The first UTC day whose rows can still take effect; None if nothing has been trimmed."""
         return self.journal.notes(step).get("horizon")
 
+    def superseded(self) -> list[str]:
+        """The folders of the history that are no longer read."""
+        return self.journal.superseded() + self.checkpoints.superseded()
+
     def _step_of(self, batch: int) -> int:
         """Outputs are numbered by step: the stream's batches with the repairs in between."""
         for repair in self._repairs.batches():
@@ -167,7 +161,7 @@ class OrderedStream(StreamJob):
     def _step(self, rows: DataFrame, step: int, *, is_repair: bool) -> list[Action]:
         arrived, writes = self.store(self.arrivals(rows)), []
         if horizon := self.horizon(step):
-            trimmed = f"({utc_date(self._time)} < DATE '{horizon}') IS TRUE"
+            trimmed = is_trimmed(self._time, horizon)
             writes.append(partial(self.too_late.write, arrived.where(trimmed).select(rows.columns), step))
             arrived = arrived.where(f"NOT {trimmed}")
         new, stored = concurrently(

@@ -1,4 +1,4 @@
-"""Trimming bounds the history of the ordered streams and changes no result. All rows are made up."""
+"""Trimming bounds the history of the streams and changes no result. All rows are made up."""
 
 import json
 from datetime import timedelta
@@ -9,10 +9,12 @@ import pytest
 
 from pulseward import cli, schemas
 from pulseward.queries import REPORT_TIME
-from pulseward.sources.tables import stream_parquet
+from pulseward.sources.tables import stream_parquet, table_path
 from pulseward.streaming.alerts import AlertSilences
+from pulseward.streaming.boards import PointsWithScore
+from pulseward.streaming.devices import DeviceHealth, DeviceStatus
 from tests import awkward_tables
-from tests.replays import CASES
+from tests.replays import CASES, Replay, crashing
 from tests.support import assert_matches_sql, column, file_states
 
 pytestmark = pytest.mark.side_by_side
@@ -42,12 +44,22 @@ def record(second, patient="p"):
     return ids | {"published_at": at(second), "observations": [observation]}
 
 
+def event(second, kind="vitals", device="d"):
+    ids = {"event_id": second, "device_id": device, "device_type": "monitor", "patient_id": "p"}
+    return ids | {"event_kind": kind, "ts": at(second)}
+
+
 def deliver(job, folder, table, rows):
     """Add a file to the job's input and let the job catch up."""
+    return job.drain(extended(job.spark, folder, table, rows))
+
+
+def extended(spark, folder, table, rows):
+    """The stream of a folder, with one more file."""
     folder.mkdir(exist_ok=True)
     rows = pa.Table.from_pylist(rows, pa.schema(awkward_tables.SCHEMAS[table]))
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-    return job.drain(stream_parquet(job.spark, str(folder), schemas.TABLES[table]))
+    return stream_parquet(spark, str(folder), schemas.TABLES[table])
 
 
 @pytest.mark.parametrize("name", [name for name, case in CASES.items() if case.order and "expiry" not in name])
@@ -99,3 +111,83 @@ def test_waiting_rows_take_effect_first_and_a_failed_trim_can_be_repeated(spark,
     assert column(job.result(), "int(alert_id)") == [-20, 15]
     assert column(job.journal.read(), "int(alert_id)") == [15]
     assert column(job.checkpoints.read(), "int(alert_id)") == [-10, 15]
+
+
+@pytest.mark.parametrize(
+    ("name", "command"),
+    [
+        ("device_status_stream", "trim-device-status"),
+        ("device_health_stream_job", "trim-device-health"),
+        ("signal_loss_stream", "trim-signal-loss"),
+    ],
+)
+def test_a_late_event_finds_what_led_to_it_among_the_trimmed_days(spark, tmp_path, name, command):
+    old = [event(-3 * DAY, "auth"), event(-3 * DAY + 5, "disconnect"), event(-3 * DAY + 9, "auth")]
+    old += [*(event(-DAY - back) for back in (900, 300, 100)), event(-2 * DAY, "auth", "idle")]
+    kept, late = [event(-DAY + 500), event(-DAY + 900)], [event(-DAY), event(-DAY + 500), event(-50, device="idle")]
+    types = [{"device_type": "monitor", "period_ms": 1000}]
+    source = awkward_tables.write(tmp_path, {"device_events": old + kept + late, "device_types": types})
+    replay = Replay(spark, source, tmp_path, CASES[name])
+    deliver(replay.job(), tmp_path / "input", "device_events", old + kept)
+
+    tables = ["--device-types", table_path(source, "device_types")] if "device_types" in replay.options else []
+    cli.main([command, "--output", replay.job().output, "--as-of", str(at(0)), "--keep-days", "1", *tables], spark)
+    # The watch for signal loss takes no logins.
+    logins = [] if name == "signal_loss_stream" else [-3 * DAY + 9, -2 * DAY]
+    lasts = [-3 * DAY + 5, *logins, -DAY - 100]
+    assert column(replay.job().journal.read(), "event_id") == [*lasts, -DAY + 500, -DAY + 900]
+    assert_matches_sql(deliver(replay.job(), tmp_path / "input", "device_events", late), name, source)
+
+
+def test_a_late_point_gets_the_last_score_of_the_trimmed_days(spark, tmp_path):
+    def writes(seconds, **values):
+        return [{"write_id": second, "patient_id": "p", "ts": at(second)} | values for second in seconds]
+
+    def run(**tables):
+        return job.drain(*(extended(spark, tmp_path / table, table, rows) for table, rows in tables.items()))
+
+    points, late = (writes(seconds, parameter="spo2", value=97.0) for seconds in ((-30, -20, 20, 40), (10,)))
+    scores = writes([-3 * DAY], total_score=1) + writes([-2 * DAY], total_score=6) + writes([30], total_score=9)
+    job = PointsWithScore(spark, f"{tmp_path}/output")
+    run(vital_points=points, mews_points=scores)
+    job.trim(REPORT_TIME, keep_days=0)
+    assert column(job.journal.read(), "write_id") == [-2 * DAY, -20, 20, 30, 40]
+
+    source = awkward_tables.write(tmp_path, {"vital_points": points + late, "mews_points": scores})
+    assert_matches_sql(run(vital_points=late, mews_points=[]), "points_with_score_stream", source)
+
+
+def test_a_journal_stays_flat_and_a_copy_of_a_trimmed_event_does_not_count_again(spark, tmp_path):
+    job, sizes = DeviceStatus(spark, f"{tmp_path}/output"), []
+    for day in range(3):
+        events = [event(day * DAY + second, "vitals" if day or second else "auth") for second in range(5)]
+        deliver(job, tmp_path / "input", "device_events", events)
+        job.trim(at(day * DAY), keep_days=0)
+        sizes.append(job.journal.read().count())
+    assert sizes == [5, 7, 7]
+
+    before = file_states(tmp_path)
+    for as_of in (at(DAY), at(9 * DAY)):
+        job.trim(as_of, keep_days=0)
+    assert file_states(tmp_path) == before and job.journal.horizon() == str(at(2 * DAY).date())
+
+    assert column(deliver(job, tmp_path / "input", "device_events", [event(2)]), "data_count") == [14]
+    assert column(job.too_late.read(), "event_id") == [2]
+
+
+def test_events_ahead_of_the_clock_of_a_watch_are_not_trimmed(spark, tmp_path):
+    events = [event(-3 * DAY, "auth"), event(-2 * DAY), event(-2 * DAY + 100), event(-2 * DAY + 200), event(-100)]
+    job = DeviceHealth(spark, f"{tmp_path}/output", at(-3 * DAY + 60))
+    deliver(job, tmp_path / "input", "device_events", events)
+    job.trim(REPORT_TIME, keep_days=0)
+
+    result = deliver(DeviceHealth(spark, job.output, REPORT_TIME), tmp_path / "input", "device_events", [])
+    assert_matches_sql(result, "device_health_stream_job", awkward_tables.write(tmp_path, {"device_events": events}))
+
+
+def test_a_journal_is_not_trimmed_in_the_middle_of_a_batch(spark, tmp_path):
+    job = crashing(DeviceStatus(spark, f"{tmp_path}/output"))
+    with pytest.raises(Exception, match="power cut"):
+        deliver(job, tmp_path / "input", "device_events", [event(-9, "auth"), event(9)])
+    with pytest.raises(ValueError, match="catch up"):
+        job.trim(REPORT_TIME, keep_days=0)

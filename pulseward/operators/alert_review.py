@@ -42,7 +42,8 @@ def urgent_context(
 
     Pairing every alert with every point of its hour would multiply a hot patient's rows. Instead,
     points are summarized per minute, and an alert takes those summaries for its whole minutes and
-    single points only for the two minutes that it cuts through.
+    single points only for the two minutes that it cuts through. It finds the summaries in the two
+    stretches of ``minutes`` that it overlaps, so neither join has more than two rows per alert and vital.
     """
     parameters = tuple(vital.parameter for vital in vitals)
     urgent = project(
@@ -52,8 +53,7 @@ def urgent_context(
         until="ts",
         parameter=f"explode(array({', '.join(map(literal, parameters))}))",
     )
-    steps = derive(materialize(urgent, "urgent-alerts"), step=f"explode(sequence(0, {minutes}))")
-    wanted = derive(steps, minute_start=shift(floor_to("since", MINUTE), f"step * {MINUTE}L"))
+    urgent = materialize(urgent, "urgent-alerts")
     points = project(current_points(vital_points, parameters), *POINT_KEY, "value", minute_start=floor_to("ts", MINUTE))
     points = reusable(points, "context-points")
 
@@ -66,13 +66,18 @@ def urgent_context(
         "last_ts": "max(ts)",
         "last_value": "max_by(value, ts)",
     }
-    is_cut = f"step IN (0, {minutes})"
-    cut = wanted.where(is_cut).join(points, cell).where("ts >= since AND ts < until")
-    parts = stack(
-        wanted.where("step = 0"),
-        wanted.where(f"NOT {is_cut}").join(aggregate(points, cell, **figures), cell),
-        aggregate(cut, ["alert_id", *SERIES], **figures),
-    )
+
+    def at_both_ends(name: str, length: int) -> DataFrame:
+        starts = f"array_distinct(array({floor_to('since', length)}, {floor_to('until', length)}))"
+        # Spark takes exploded rows to be as small as their compressed file, and would broadcast them.
+        return derive(urgent, **{name: f"explode({starts})"}).hint("merge")
+
+    stretch = max(minutes, 1) * MINUTE
+    summaries = derive(aggregate(points, cell, **figures), stretch_start=floor_to("minute_start", stretch))
+    is_whole = f"minute_start > since AND minute_start < {floor_to('until', MINUTE)}"
+    whole = at_both_ends("stretch_start", stretch).join(summaries, [*SERIES, "stretch_start"]).where(is_whole)
+    cut = at_both_ends("minute_start", MINUTE).join(points, cell).where("ts >= since AND ts < until")
+    parts = stack(urgent, whole, aggregate(cut, ["alert_id", *SERIES], **figures))
     return aggregate(
         parts,
         ["alert_id", "parameter", "patient_id"],

@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from pulseward.operators import alerts, diagnostics, history, records, scoring, silencing
+from pulseward.operators import alert_review, alerts, diagnostics, history, records, scoring, silencing
 from pulseward.operators.timeline import Timeline
 from pulseward.vocabulary import VITAL_COLUMNS
-from tests.support import apply_settings, column, either_way
+from tests.support import apply_settings, column, either_way, plan_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -87,3 +87,22 @@ def test_the_capped_store_matches_a_list(spark):
                 del store[:3]
         kept = history.capped_alert_store(raised_at(spark, range(total)), capacity=10, evicted=3)
         assert column(kept, "alert_id", by="store_no") == store
+
+
+@pytest.mark.parametrize("minutes", [1, 7, 60])
+def test_context_counts_each_point_once_and_broadcasts_nothing(spark, minutes):
+    times = [7200, 7290, 10_799]
+    raised = spark.createDataFrame([(time,) for time in times], "at long").selectExpr(
+        "string(at) AS alert_id", "'P1' AS patient_id", "'t' AS alert_type", "timestamp_seconds(at) AS ts",
+        "'CRITICAL' AS severity",
+    )
+    points = spark.range(0, 12_000, 10).selectExpr(
+        "id AS write_id", "'P1' AS patient_id", "'spo2' AS parameter", "double(id) AS value",
+        "timestamp_seconds(id) AS ts",
+    )
+    context = alert_review.urgent_context(raised, points, minutes=minutes)
+    assert "Broadcast" not in plan_of(context)
+    found = {int(row.alert_id): row[3:] for row in context.where("parameter = 'spo2'").collect()}
+    for time in times:
+        values = [value for value in range(0, 12_000, 10) if time - 60 * minutes <= value < time]
+        assert found[time] == (len(values), values[0], values[-1], sum(values) / len(values), values[-1])

@@ -262,7 +262,8 @@ def attach_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
         return attach(rows, table, keys)
     salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     salted = derive(rows, _salt=f"pmod(xxhash64({', '.join(spread_by)}), {salts})")
-    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    # Both sides grow with the input, however small their compressed files make them look.
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct().hint("merge"), table, keys)
     return attach(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 

@@ -3,6 +3,9 @@
 A period opens only its own days, in its patient's bucket, and becomes bounds on the row key, by which
 Parquet skips all other pages. The newest rows are sought from the last day backwards, and only for the
 patients who don't have enough yet.
+
+Whatever grows with the requests is joined by a shuffle. Left to itself, Spark would judge it by the size
+of a compressed file and broadcast it.
 """
 
 from datetime import UTC, datetime
@@ -17,7 +20,7 @@ from pulseward.operators import wide
 from pulseward.operators.timeline import Timeline, attach_spread, running_sum
 from pulseward.plans.stores import wide_alerts_table, wide_vitals_table
 from pulseward.relational import derive, project, stack
-from pulseward.sources.scratch import materialize
+from pulseward.sources.scratch import materialize, reusable
 from pulseward.sources.stores import PART, UNDATED, Store
 from pulseward.sources.tables import read_parquet
 from pulseward.vocabulary import VITAL_COLUMNS
@@ -78,7 +81,7 @@ def answer(requests: DataFrame, vitals: Store, alerts: Store, as_of: datetime |
     latest = project(newest_rows(vitals, patients, 1), *_ROW, "recency", **wide.VALUE_READS, **wide.SCORE_READS)
     alerted = newest_rows(alerts, patients, NEWEST_ALERTS)
     alerted = project(alerted, *_ROW, "recency", severity="a_severity", description="a_description")
-    shared = stack(derive(latest, section="'latest'"), derive(alerted, section="'alerts'"))
+    shared = stack(derive(latest, section="'latest'"), derive(alerted, section="'alerts'")).hint("merge")
     per_request = attach_spread(periods, shared, ["patient_id"], ["request_id"]).where("section IS NOT NULL")
     return project(
         stack(per_request, derive(rows_in_periods(vitals, periods), section="'range'")),
@@ -99,7 +102,7 @@ def newest_rows(table: Store, patients: DataFrame, limit: int) -> DataFrame:
         if not days:
             return found
         found = materialize(found, "newest")
-        short = patients.join(found.where(f"recency = {limit}"), "patient_id", "anti")
+        short = patients.join(found.where(f"recency = {limit}").hint("merge"), "patient_id", "anti")
         if short.isEmpty():
             return found
 
@@ -113,13 +116,17 @@ def scan_periods(table: Store, periods: DataFrame) -> DataFrame:
 
 
 def rows_in_periods(table: Store, periods: DataFrame) -> DataFrame:
-    """The decoded rows with values in each request's period. The range join is an equi-join on patient and hour."""
+    """The decoded rows with values in each request's period.
+
+    The range join is an equi-join on patient and hour, to which a period brings only its hours that hold rows.
+    """
     with_values = scan_periods(table, periods).where(any_of([f"{cell} IS NOT NULL" for cell in schemas.VALUE_CELLS]))
     rows = project(wide.with_key_parts(with_values), *_ROW, hour=_hour("row_ts"), **wide.VALUE_READS)
-    first = f"greatest({_hour('after')}, unix_date(part) * 24L)"
-    last = f"least({_hour('until')}, unix_date(part) * 24L + 23)"
-    hours = derive(_by_day(periods, table), hour=f"explode(sequence({first}, {last}))")
-    matched = attach_spread(rows, hours, ["patient_id", "hour"], ["row_key"])
+    rows = reusable(rows, "period-rows")
+    filled = project(rows, "patient_id", "hour", part=utc_date("row_ts")).distinct()
+    hours = _by_day(periods, table).hint("merge").join(filled, ["patient_id", "part"]).drop("part")
+    hours = hours.where(f"hour BETWEEN {_hour('after')} AND {_hour('until')}")
+    matched = attach_spread(rows, hours.hint("merge"), ["patient_id", "hour"], ["row_key"])
     inside = matched.where("row_ts > after AND row_ts <= until")
     aged = project(inside, "request_id", *_ROW, *VITAL_COLUMNS, age="-unix_millis(row_ts)")
     return Timeline.of(aged, ["request_id"], ["age", "row_key"]).scan(recency=running_sum("1")).result().drop("age")

@@ -28,6 +28,8 @@ PART, BUCKET = "part", "bucket"
 UNDATED = "none"
 # Up to this many keys are handed to the scan, which then skips the pages of all others.
 MAX_PUSHED_KEYS = 500
+# Up to this many are broadcast, and more are shuffled.
+MAX_BROADCAST_KEYS = 100_000
 # Parquet checks a longer list of values only by its least and greatest.
 _KEYS_PER_LIST = 10
 _PAGE_ROWS = 2000
@@ -128,8 +130,8 @@ class Store:
         part = f"string({PART})" if PART in wanted.columns else "string(NULL)"
         keys = project(wanted, key=name, part=part, **_hashed(name, table["buckets"])).distinct()
         few = keys.limit(MAX_PUSHED_KEYS + 1).collect() if layers else []
-        places = few if len(few) <= MAX_PUSHED_KEYS else keys.select(PART, BUCKET).distinct().collect()
-        places = {(place[PART], place[BUCKET]) for place in places}
+        tallies = few if len(few) <= MAX_PUSHED_KEYS else aggregate(keys, [PART, BUCKET], size="count(*)").collect()
+        places = {(place[PART], place[BUCKET]) for place in tallies}
         layers = [layer for layer in layers if {(layer.part, layer.bucket), (None, layer.bucket)} & places]
         rows = gathered(self._load(table, layers)).where(where)
         if len(few) <= MAX_PUSHED_KEYS:
@@ -137,7 +139,9 @@ class Store:
             rows = rows.where(any_of([one_of(_HASH, some) for some in hashes]))
             rows = rows.where(_is_among(self._bucket_by, {row.key for row in few}))
         else:
-            rows = join_null_safe(derive(rows, _key=self._bucket_by), project(keys, _key="key"), ["_key"], "semi")
+            strategy = "broadcast" if sum(place.size for place in tallies) <= MAX_BROADCAST_KEYS else "merge"
+            named = project(wanted, _key=name).distinct().hint(strategy)
+            rows = join_null_safe(derive(rows, _key=self._bucket_by), named, ["_key"], "semi")
         return _visible(self._merged(rows) if len(_by_bucket(layers)) < len(layers) else rows).drop(PART, BUCKET)
 
     def combine(self, writes: DataFrame) -> DataFrame:

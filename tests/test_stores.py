@@ -171,3 +171,19 @@ def test_one_patients_wide_history_from_the_command_line(spark, awkward, tmp_pat
     answer = spark.read.parquet(f"{tmp_path}/answer")
     assert set(column(answer, "section")) == {"latest", "range", "alerts"}
     assert_matches_sql(answer.selectExpr("0L AS request_id", "*"), "wide_history_requests", asked)
+
+
+def test_requests_and_their_hours_are_not_broadcast(spark, awkward, tmp_path):
+    vitals = stores.load_wide_rows(spark, table_path(awkward, "wide_rows"), f"{tmp_path}/vitals")
+    alerts = stores.upsert_wide_alerts(spark, table_path(awkward, "alert_events"), f"{tmp_path}/alerts")
+    requests = table_path(awkward, "patient_requests")
+    answers = wide_requests.answer_wide_requests(spark, vitals.path, alerts.path, requests, REPORT_TIME)
+    assert "Broadcast" not in plan_of(answers)
+    assert_matches_sql(answers, "wide_history_requests", awkward)
+
+
+def test_a_lookup_of_very_many_keys_does_not_broadcast_them(spark, tmp_path):
+    table = Store(spark, str(tmp_path), ["key"])
+    table.upsert(numbered(spark, -10, 1000), 0)
+    found = table.lookup(numbered(spark, 0, 150_000))
+    assert "Broadcast" not in plan_of(found) and found.count() == 1000

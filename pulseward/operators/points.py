@@ -1,5 +1,7 @@
 """The two time-series stores. Both are logs of writes in which the greatest ``write_id`` counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pulseward.functions.numbers import is_finite
@@ -26,9 +28,14 @@ def measured(vital_points: DataFrame, parameters: tuple[str, ...] | None = None)
     return usable if parameters is None else usable.where(one_of("parameter", parameters))
 
 
-def current_points(vital_points: DataFrame, parameters: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per patient, parameter and time: the write that overwrote the others."""
-    return newest_per_key(measured(vital_points, parameters), POINT_KEY, "write_id")
+def current_points(
+    vital_points: DataFrame, parameters: tuple[str, ...] | None = None, *, key: Sequence[str] = POINT_KEY
+) -> DataFrame:
+    """One row per patient, parameter and time: the write that overwrote the others.
+
+    ``key`` can add columns that follow from those three, such as the layout of a store.
+    """
+    return newest_per_key(measured(vital_points, parameters), key, "write_id")
 
 
 def current_scores(mews_points: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Files are sorted, which keeps a patient's rows together and the newest first.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pulseward.operators.timeline import Timeline, running_sum
 from pulseward.relational import aggregate, derive, derive_once, project
 from pulseward.vocabulary import SCORE_TERMS, VITAL_COLUMNS
 
-# For each cell of a row, the position of the write that it stems from.
+# For each cell of a row, the position of the write that it stems from. A row from one write holds just that one.
 WRITTEN = "_written"
 WRITTEN_TYPE = "array<struct<ts timestamp, id string>>"
 
@@ -30,12 +31,26 @@ SCORE_READS = {
 VALUE_READS = {column: parse_decimal(f"v_{column}") for column in VITAL_COLUMNS}
 
 
-def vitals_cells(scored: DataFrame, later: str = "message_id", *, versioned: bool = False) -> DataFrame:
+def with_row_key(writes: DataFrame, ts: str) -> DataFrame:
+    """Add the ``row_key`` that each write goes to, unless it is there."""
+    return writes if "row_key" in writes.columns else derive(writes, row_key=row_key("patient_id", ts))
+
+
+def written_at(cell: str, cells: Sequence[str]) -> str:
+    """The position that :data:`WRITTEN` holds for one of a table's ``cells``."""
+    sole = f"IF({cell} IS NULL, NULL, get({WRITTEN}, 0))"
+    return f"IF(size({WRITTEN}) = 1, {sole}, get({WRITTEN}, {cells.index(cell)}))"
+
+
+def vitals_cells(
+    scored: DataFrame, later: str = "message_id", *, versioned: bool = False, key: Sequence[str] = ("row_key",)
+) -> DataFrame:
     """The cells that scored snapshots write, one row per key; null where they write nothing.
 
     Every snapshot writes its score, and one with readings also those and the details. Within a
     second the last write of each cell wins, by ``event_ts`` and then ``later``. ``versioned`` adds
-    those positions as :data:`WRITTEN`, so that loads can be merged in any order.
+    those positions as :data:`WRITTEN`, so that loads can be merged in any order. ``key`` can add columns
+    that follow from the row key, such as the layout of a store.
     """
     position = f"struct(event_ts, {later})"
     has_readings = f"coalesce({', '.join(VITAL_COLUMNS)}) IS NOT NULL"
@@ -45,18 +60,20 @@ def vitals_cells(scored: DataFrame, later: str = "message_id", *, versioned: boo
     writers = {f"v_{column}": f"{column} IS NOT NULL" for column in VITAL_COLUMNS} | {"m": "true", "d": has_readings}
     positions = {f"{cells}_at": f"max({position}) FILTER (WHERE {writes})" for cells, writes in writers.items()}
     written = ", ".join(f"{cell if cell in writers else cell[0]}_at" for cell in schemas.WIDE_CELLS)
+    positions["first_at"] = f"min({position})"
     seconds = aggregate(
-        scored,
-        ["patient_id", f"{floor_to('event_ts', SECOND)} AS row_ts"],
+        with_row_key(scored, "event_ts"),
+        key,
+        row_ts=floor_to("min(event_ts)", SECOND),
         **{column: last_known(column, position) for column in VITAL_COLUMNS},
         score=f"max_by(struct({', '.join(points.values())}), {position})",
         device_id=last_known(f"IF({has_readings}, coalesce(device_id, ''), NULL)", position),
         **(positions if versioned else {}),
     )
-    versions = {WRITTEN: f"CAST(array({written}) AS {WRITTEN_TYPE})"} if versioned else {}
+    versions = {WRITTEN: _positions("first_at", "m_at", written)} if versioned else {}
     cells = project(
         seconds,
-        row_key=row_key("patient_id", "row_ts"),
+        *key,
         **{f"v_{column}": decimal_text(column) for column in VITAL_COLUMNS},
         **{f"m_{cell}": f"string(score.{column})" for cell, column in points.items()},
         m_risk_level=risk_band("score.total_score"),
@@ -65,10 +82,12 @@ def vitals_cells(scored: DataFrame, later: str = "message_id", *, versioned: boo
         d_data_quality="IF(device_id IS NULL, NULL, 'good')",
         **versions,
     )
-    return project(cells, "row_key", *schemas.WIDE_CELLS, *versions)
+    return project(cells, *key, *schemas.WIDE_CELLS, *versions)
 
 
-def alert_cells(alerts: DataFrame, later: str = "alert_id", *, versioned: bool = False) -> DataFrame:
+def alert_cells(
+    alerts: DataFrame, later: str = "alert_id", *, versioned: bool = False, key: Sequence[str] = ("row_key",)
+) -> DataFrame:
     """The cells that alerts write, one row per key. Nulls write nothing, and the last write wins."""
     texts = {
         "a_type": "alert_type",
@@ -85,10 +104,10 @@ def alert_cells(alerts: DataFrame, later: str = "alert_id", *, versioned: bool =
         "a_alert_id": "alert_id",
     }
     usable = derive(alerts, trigger_value=finite_or_null("trigger_value"))
-    writes = project(usable, row_key=row_key("patient_id", "ts"), position=f"struct(ts, {later})", **texts)
+    writes = project(with_row_key(usable, "ts"), *key, position=f"struct(ts, {later})", **texts)
     written = ", ".join(f"max(position) FILTER (WHERE {cell} IS NOT NULL)" for cell in schemas.ALERT_CELLS)
-    versions = {WRITTEN: f"CAST(array({written}) AS {WRITTEN_TYPE})"} if versioned else {}
-    return aggregate(writes, ["row_key"], **{cell: last_known(cell, "position") for cell in texts}, **versions)
+    versions = {WRITTEN: _positions("min(position)", "max(position)", written)} if versioned else {}
+    return aggregate(writes, key, **{cell: last_known(cell, "position") for cell in texts}, **versions)
 
 
 def with_key_parts(rows: DataFrame) -> DataFrame:
@@ -168,6 +187,10 @@ def malformed_rows(wide_rows: DataFrame) -> DataFrame:
     return wide_rows.where(f"{key_time('row_key')} IS NULL")
 
 
+def _positions(first: str, last: str, per_cell: str) -> str:
+    return f"CAST(IF({first} = {last}, array({last}), array({per_cell})) AS {WRITTEN_TYPE})"
+
+
 def _first_rows(rows: DataFrame, limit: int) -> DataFrame:
     """A distributed top-k; only its ``limit`` rows are numbered in one task."""
     first = rows.orderBy("row_key").limit(limit)

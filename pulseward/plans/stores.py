@@ -15,7 +15,7 @@ from pulseward.operators import points, records, scoring, silencing, wide
 from pulseward.plans.runs import concurrently, run_number
 from pulseward.relational import aggregate, derive, project, stack
 from pulseward.sources.outputs import BATCH, WITHDRAWN, Snapshot
-from pulseward.sources.scratch import scratch_scope
+from pulseward.sources.scratch import reusable, scratch_scope
 from pulseward.sources.stores import UNDATED, Store
 from pulseward.sources.tables import read_parquet, read_table, table_path
 from pulseward.vocabulary import UNKNOWN
@@ -127,10 +127,12 @@ class WideTable(ExpiringStore):
 
     def _newest(self, column: str) -> str:
         if column == wide.WRITTEN:
-            return f"array({', '.join(f'max(get({column}, {index}))' for index in range(len(self._cells)))})"
+            alike = f"count({column}) = count(*) AND min({column}) = max({column})"
+            per_cell = ", ".join(f"max({wide.written_at(cell, self._cells)})" for cell in self._cells)
+            return f"IF({alike}, max({column}), array({per_cell}))"
         if column not in self._cells:
             return f"max({column})"
-        position = f"struct(get({wide.WRITTEN}, {self._cells.index(column)}), {BATCH})"
+        position = f"struct({wide.written_at(column, self._cells)}, {BATCH})"
         written = f"IF({WITHDRAWN}, NULL, {column})"
         return f"max_by({written}, {position}) FILTER (WHERE {column} IS NOT NULL OR {WITHDRAWN} IS NOT NULL)"
 
@@ -138,7 +140,7 @@ class WideTable(ExpiringStore):
 def point_table(spark: SparkSession, path: str, buckets: int | None = None) -> Store:
     """The table of measurements, split by day and bucketed by patient. Of a point's writes the newest counts."""
     newest = f"max_by({{}}, struct(from_record, _write_id, _message_id, {BATCH}))"
-    return Store(spark, path, points.POINT_KEY, "point_date", buckets=buckets, merge=newest.format)
+    return Store(spark, path, points.POINT_KEY, utc_date("ts"), buckets=buckets, merge=newest.format)
 
 
 def wide_vitals_table(spark: SparkSession, path: str, buckets: int | None = None) -> WideTable:
@@ -164,8 +166,10 @@ def load_topics(spark: SparkSession, topic_entries: str, table: str, buckets: in
 
 def load_points(spark: SparkSession, vital_points: str, table: str, buckets: int | None = None) -> Store:
     """Upsert a log of time-series writes into a point table, where the greatest write id wins. Returns the table."""
-    stored = points.current_points(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
-    return _upsert(point_table(spark, table, buckets), _versioned_points(stored, write_id="write_id"), vital_points)
+    target = point_table(spark, table, buckets)
+    writes = target.arrange(read_parquet(spark, vital_points, schemas.VITAL_POINTS))
+    stored = points.current_points(writes, key=target.layout)
+    return _upsert(target, _versioned_points(stored, target.layout, write_id="write_id"), vital_points)
 
 
 def upsert_readings(spark: SparkSession, archive: str, table: str, buckets: int | None = None) -> Store:
@@ -173,7 +177,7 @@ def upsert_readings(spark: SparkSession, archive: str, table: str, buckets: int
     snapshots = records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS), units=True)
     writes = records.readings(snapshots, "event_ts AS ts", "message_id")
     target = point_table(spark, table, buckets)
-    return _upsert(target, target.combine(_versioned_points(writes, message_id="message_id")), archive)
+    return _upsert(target, target.combine(_versioned_points(writes, target.keys, message_id="message_id")), archive)
 
 
 def load_wide_rows(spark: SparkSession, wide_rows: str, table: str, buckets: int | None = None) -> WideTable:
@@ -184,8 +188,10 @@ def load_wide_rows(spark: SparkSession, wide_rows: str, table: str, buckets: int
 
 def upsert_wide_vitals(spark: SparkSession, archive: str, table: str, buckets: int | None = None) -> WideTable:
     """Upsert the readings and scores of records into a wide vitals table, in event order. Returns the table."""
-    scored = scoring.score(records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS)))
-    return _upsert(wide_vitals_table(spark, table, buckets), wide.vitals_cells(scored, versioned=True), archive)
+    target = wide_vitals_table(spark, table, buckets)
+    snapshots = records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS))
+    scored = scoring.score(target.arrange(wide.with_row_key(snapshots, "event_ts")))
+    return _upsert(target, wide.vitals_cells(scored, versioned=True, key=target.layout), archive)
 
 
 def upsert_wide_alerts(
@@ -193,9 +199,11 @@ def upsert_wide_alerts(
 ) -> WideTable:
     """Silence raised alerts, and upsert the sent ones into a wide alert table, in time order. Returns the table."""
     alerts = read_parquet(spark, alert_events, schemas.ALERT_EVENTS)
+    target = wide_alerts_table(spark, table, buckets)
     with scratch_scope():
-        cells = wide.alert_cells(alerts if already_sent else silencing.sent_alerts(alerts), versioned=True)
-        return _upsert(wide_alerts_table(spark, table, buckets), cells, alert_events)
+        sent = alerts if already_sent else reusable(silencing.sent_alerts(alerts), "sent")
+        writes = target.arrange(wide.with_row_key(sent, "ts"))
+        return _upsert(target, wide.alert_cells(writes, versioned=True, key=target.layout), alert_events)
 
 
 def migrate_wide_keys(spark: SparkSession, wide_rows: str, output: str) -> DataFrame:
@@ -262,10 +270,12 @@ def _reported(table: Store) -> Store:
     return table
 
 
-def _versioned_points(writes: DataFrame, write_id: str = "bigint(NULL)", message_id: str = "string(NULL)") -> DataFrame:
+def _versioned_points(
+    writes: DataFrame, key: Sequence[str], write_id: str = "bigint(NULL)", message_id: str = "string(NULL)"
+) -> DataFrame:
     return project(
         writes,
-        *points.POINT_KEY, "unit", "value",
+        *key, "unit", "value",
         from_record=f"{message_id} IS NOT NULL",
         point_date=utc_date("ts"),
         _write_id=write_id,

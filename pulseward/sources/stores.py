@@ -33,6 +33,8 @@ MAX_BROADCAST_KEYS = 100_000
 # Parquet checks a longer list of values only by its least and greatest.
 _KEYS_PER_LIST = 10
 _PAGE_ROWS = 2000
+# A read broadcasts the keys of at most this much of stored changes. In memory they take about thirty times that.
+_MAX_BROADCAST_BYTES = 1024 * 1024
 _HASH = "_key_hash"
 _VERSION = re.compile(r"version=(\d+)\.(\d+)")
 _PLACE = re.compile(rf"{PART}=(.*)/{BUCKET}=(\d+)")
@@ -75,7 +77,8 @@ class Store:
         merge_after: int = 8,
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self._partition, self._bucket_by = partition, bucket_by or keys[0]
+        self.layout = [PART, BUCKET, _HASH, *keys]
+        self._partition, self._bucket_by = f"coalesce(string({partition}), '{UNDATED}')", bucket_by or keys[0]
         self._buckets = buckets or min(math.ceil(spark.sparkContext.defaultParallelism / 16), 256)
         self._merge_rule, self._merge_after = merge, merge_after
         self._contents: dict[Version, dict] = {}
@@ -104,10 +107,14 @@ class Store:
         table = self._as_of(before)
         buckets = _by_bucket(_chosen(table["layers"], parts))
         rows = self._load(table, [layers[0] for layers in buckets if len(layers) == 1])
-        if changed := [layers for layers in buckets if len(layers) > 1]:
-            older = self._load(table, [layers[0] for layers in changed])
-            changes = self._load(table, [layer for layers in changed for layer in layers[1:]])
-            # Spark broadcasts the changed keys while they are few, and then the older rows aren't shuffled either.
+        lightly, heavily = _by_extent_of_change([layers for layers in buckets if len(layers) > 1])
+        if heavily:
+            writes = self._load(table, [layer for layers in heavily for layer in layers])
+            rows = stack(rows, self._merged(self._in_ranges(writes, self.layout)))
+        if lightly:
+            older = self._load(table, [layers[0] for layers in lightly])
+            changes = self._load(table, [layer for layers in lightly for layer in layers[1:]])
+            # Spark broadcasts these few changed keys, so the older rows aren't shuffled.
             # Joining on the partition as well carries a filter on it over to the changes.
             keys = project(changes, _part=PART, _key=f"struct({', '.join(self.keys)})")
             same = F.expr(f"{PART} = _part AND struct({', '.join(self.keys)}) = _key")
@@ -144,6 +151,16 @@ class Store:
             rows = join_null_safe(derive(rows, _key=self._bucket_by), named, ["_key"], "semi")
         return _visible(self._merged(rows) if len(_by_bucket(layers)) < len(layers) else rows).drop(PART, BUCKET)
 
+    def arrange(self, writes: DataFrame) -> DataFrame:
+        """Deal writes out as the table's files will hold them, and add the columns of its ``layout``.
+
+        Grouping by that layout and then upserting needs no further shuffle or sort, so a load moves its
+        rows once. The writes are read twice, first for a sample, and should be cheap to compute.
+        """
+        places = {PART: self._partition} | _hashed(self._bucket_by, self._as_of(None)["buckets"])
+        # The added columns are computed again after the shuffle, which costs less than moving them.
+        return derive(self._in_ranges(writes, [places.get(name, name) for name in self.layout]), **places)
+
     def combine(self, writes: DataFrame) -> DataFrame:
         """Reduce the writes of one batch to one row per key by the table's merge rule."""
         rules = {name: self._merge_rule(name) for name in writes.columns if name not in self.keys}
@@ -160,7 +177,7 @@ class Store:
         table = self._last_of(versions)
         dropped = set(_chosen(table["layers"], replacing))
         kept = [layer for layer in table["layers"] if layer not in dropped]
-        rows = self._placed(rows, table, batch)
+        arranged, rows = _HASH in rows.columns, self._placed(rows, table, batch)
         if due := {layer for layers in _by_bucket(kept) for layer in self._due(layers)}:
             places = list({f"{layer.part}/{layer.bucket}" for layer in due})
             merging = F.concat_ws("/", PART, BUCKET).isin(places)
@@ -169,7 +186,8 @@ class Store:
             # A withdrawal has done its work once no older layer is left.
             older = list({f"{layer.part}/{layer.bucket}" for layer in kept})
             rows = rows.where(F.expr(f"{WITHDRAWN} IS NOT TRUE") | F.concat_ws("/", PART, BUCKET).isin(older))
-        self._write(rows, (batch, 0), table | {"layers": kept, "notes": table["notes"] | notes})
+        table = table | {"layers": kept, "notes": table["notes"] | notes}
+        self._write(rows, (batch, 0), table, arranged=arranged and not due)
         # What this batch supersedes stays until the next, in case the batch has to run again.
         self._discard_own(*versions[-1:], (batch, 0))
         return True
@@ -185,10 +203,12 @@ class Store:
         versions = self.versions()
         table, (batch, rewrites) = self._last_of(versions), versions[-1]
         changed, dropped = (_chosen(table["layers"], chosen) for chosen in (parts, dropping))
-        rows = change(self._merged(self._load(table, changed)).where(f"{WITHDRAWN} IS NOT TRUE"))
+        writes = self._in_ranges(self._load(table, changed), self.layout)
+        rows = change(self._merged(writes).where(f"{WITHDRAWN} IS NOT TRUE"))
         gone = {*changed, *dropped}
         kept = [layer for layer in table["layers"] if layer not in gone]
-        self._write(rows, (batch, rewrites + 1), table | {"layers": kept, "notes": table["notes"] | notes})
+        table = table | {"layers": kept, "notes": table["notes"] | notes}
+        self._write(rows, (batch, rewrites + 1), table, arranged=bool(changed))
         self._discard_own((batch, rewrites + 1))
 
     def replace(self, parts: Parts, rows: DataFrame | None = None, **notes: object) -> None:
@@ -221,12 +241,20 @@ class Store:
 
     def _placed(self, rows: DataFrame, table: dict, batch: int) -> DataFrame:
         added = {} if WITHDRAWN in rows.columns else {WITHDRAWN: "boolean(NULL)"}
+        added[BATCH] = f"{batch}L"
+        if _HASH in rows.columns:
+            return project(rows, f"* EXCEPT ({PART}, {_HASH}, {BUCKET})", PART, _HASH, BUCKET, **added)
         # If Spark could tell that the partition is a constant, it would drop the sort before the write.
-        parted = derive_once(rows, PART, f"coalesce(string({self._partition}), '{UNDATED}')")
-        return derive(parted, **added, **{BATCH: f"{batch}L"}, **_hashed(self._bucket_by, table["buckets"]))
+        parted = derive_once(rows, PART, self._partition)
+        return derive(parted, **added, **_hashed(self._bucket_by, table["buckets"]))
+
+    @staticmethod
+    def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Ranges keep a key's writes together, and still split a hot day or patient among tasks."""
+        return rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*map(F.expr, order))
 
     def _merged(self, writes: DataFrame) -> DataFrame:
-        keys = [PART, BUCKET, _HASH, *self.keys]
+        keys = self.layout
         rules = {name: self._merge_rule(name) for name in writes.columns if name not in (*keys, BATCH, WITHDRAWN)}
         gone = f"IF(count({WITHDRAWN}) > 0, coalesce({last_write(WITHDRAWN)}, false), NULL)"
         return aggregate(writes, keys, **rules, **{WITHDRAWN: gone, BATCH: f"max({BATCH})"}).select(writes.columns)
@@ -238,12 +266,15 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{layer.folder}" for layer in layers)).drop("version")
 
-    def _write(self, rows: DataFrame, version: Version, table: dict) -> None:
-        # Rebalancing gives a small bucket one file, and splits a hot one among tasks.
-        placed = rows.coalesce(1) if is_small(rows) else rows.hint("rebalance", PART, BUCKET)
-        placed = placed.sortWithinPartitions(PART, BUCKET, _HASH, *self.keys)
+    def _write(self, rows: DataFrame, version: Version, table: dict, *, arranged: bool) -> None:
+        placed = rows
+        if not arranged:
+            # Rebalancing gives a small bucket one file, and splits a hot one among tasks.
+            placed = rows.coalesce(1) if is_small(rows) else rows.hint("rebalance", PART, BUCKET)
+        writer = placed.sortWithinPartitions(self.layout).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         with draft_for(self.spark, f"{self.path}/{_folder(version)}") as draft:
-            placed.write.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(PART, BUCKET).parquet(draft)
+            # Bulk loads and rewrites repay tighter packing. A stream's batches keep the session's faster codec.
+            writer.partitionBy(PART, BUCKET).parquet(draft, compression="zstd" if arranged else None)
             sizes = Folder(self.spark, draft).sizes(f"{PART}=*/{BUCKET}=*")
             places = ((_PLACE.fullmatch(place), size) for place, size in sizes.items())
             added = [Layer(f"{_folder(version)}/{place[0]}", place[1], int(place[2]), size) for place, size in places]
@@ -284,6 +315,18 @@ def _by_bucket(layers: list[Layer]) -> list[list[Layer]]:
     return list(buckets.values())
 
 
+def _by_extent_of_change(buckets: list[list[Layer]]) -> tuple[list[list[Layer]], list[list[Layer]]]:
+    """The least changed buckets, as many as have changes that can be broadcast together, and the others."""
+    lightly, heavily, room = [], [], _MAX_BROADCAST_BYTES
+    for layers in sorted(buckets, key=lambda layers: sum(layer.size for layer in layers) / layers[0].size):
+        if (changes := sum(layer.size for layer in layers[1:])) <= room:
+            lightly.append(layers)
+            room -= changes
+        else:
+            heavily.append(layers)
+    return lightly, heavily
+
+
 def _is_among(key: str, values: set) -> str:
     named = [one_of(key, values - {None})] if values - {None} else []
     return any_of(named + [f"{key} IS NULL"] * (None in values))

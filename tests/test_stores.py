@@ -13,7 +13,7 @@ from pulseward.queries import REPORT_TIME
 from pulseward.queries.alerts_sql import MARKED_ALERTS
 from pulseward.queries.common_sql import POINTS
 from pulseward.sources.stores import MAX_PUSHED_KEYS, Store
-from pulseward.sources.tables import table_path
+from pulseward.sources.tables import SMALL_INPUT_SETTING, table_path
 from tests import awkward_tables
 from tests.support import (
     apply_settings,
@@ -48,6 +48,15 @@ def wide_key(patient, ts):
     return f"{patient}_{2**63 - 1 - int(ts.timestamp() * 1000):020}"
 
 
+def shuffles_in(spark, load, source, table):
+    """Run a load as if it were large, and tell how many shuffles its longest job has."""
+    apply_settings(spark, PLAIN_PLANS | {SMALL_INPUT_SETTING: "0"})
+    spark.sparkContext.setJobGroup(table, "load")
+    load(spark, source, table, buckets=3)
+    tracker = spark.sparkContext.statusTracker()
+    return max(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(table)) - 1
+
+
 def test_the_greatest_write_id_wins_whichever_load_brings_it(spark, awkward, tmp_path):
     for load in newest_first(pq.read_table(table_path(awkward, "vital_points")), ["write_id"], tmp_path):
         table = stores.load_points(spark, load, f"{tmp_path}/table", buckets=3)
@@ -187,3 +196,22 @@ def test_a_lookup_of_very_many_keys_does_not_broadcast_them(spark, tmp_path):
     table.upsert(numbered(spark, -10, 1000), 0)
     found = table.lookup(numbered(spark, 0, 150_000))
     assert "Broadcast" not in plan_of(found) and found.count() == 1000
+
+
+def test_large_loads_shuffle_their_rows_once(spark, awkward, tmp_path):
+    assert shuffles_in(spark, stores.load_points, table_path(awkward, "vital_points"), f"{tmp_path}/points") == 1
+    expected = run_sql(f"SELECT patient_id, parameter, ts, unit, value FROM ({POINTS})", awkward)
+    assert_same_rows(stores.point_table(spark, f"{tmp_path}/points").read().select(expected.column_names), expected)
+
+    assert shuffles_in(spark, stores.upsert_wide_vitals, table_path(awkward, "vital_records"), f"{tmp_path}/wide") == 1
+    table = stores.load_wide_rows(spark, table_path(awkward, "wide_rows"), f"{tmp_path}/wide")
+    assert_matches_sql(table.read(), "wide_vitals_upsert", awkward)
+
+
+def test_a_large_change_is_merged_in_one_shuffle_without_a_broadcast(spark, tmp_path):
+    apply_settings(spark, PLAIN_PLANS | {SMALL_INPUT_SETTING: "0"})
+    table = Store(spark, str(tmp_path), ["key"])
+    table.upsert(numbered(spark, 0, 150_000).selectExpr("key", "0L AS value"), 0)
+    table.upsert(numbered(spark, 50_000, 200_000), 1)
+    assert re.findall(r"\w*Exchange", plan_of(table.read())) == ["Exchange"]
+    assert tuple(table.read().selectExpr("count(*)", "count_if(value = 0)").first()) == (200_000, 50_000)

@@ -175,9 +175,9 @@ def load_points(spark: SparkSession, vital_points: str, table: str, buckets: int
 def upsert_readings(spark: SparkSession, archive: str, table: str, buckets: int | None = None) -> Store:
     """Upsert the readings of records into a point table, where they replace logged writes. Returns the table."""
     snapshots = records.snapshots(read_parquet(spark, archive, schemas.VITAL_RECORDS), units=True)
-    writes = records.readings(snapshots, "event_ts AS ts", "message_id")
     target = point_table(spark, table, buckets)
-    return _upsert(target, target.combine(_versioned_points(writes, target.keys, message_id="message_id")), archive)
+    writes = target.arrange(records.readings(snapshots, "event_ts AS ts", "message_id"))
+    return _upsert(target, target.combine(_versioned_points(writes, target.layout, message_id="message_id")), archive)
 
 
 def load_wide_rows(spark: SparkSession, wide_rows: str, table: str, buckets: int | None = None) -> WideTable:

@@ -162,9 +162,10 @@ class Store:
         return derive(self._in_ranges(writes, [places.get(name, name) for name in self.layout]), **places)
 
     def combine(self, writes: DataFrame) -> DataFrame:
-        """Reduce the writes of one batch to one row per key by the table's merge rule."""
-        rules = {name: self._merge_rule(name) for name in writes.columns if name not in self.keys}
-        return aggregate(derive(writes, **{BATCH: "0L"}), self.keys, **rules).select(writes.columns)
+        """Reduce the writes of one batch to one row per key by the table's merge rule. Arranged ones stay so."""
+        keys = self.layout if _HASH in writes.columns else self.keys
+        rules = {name: self._merge_rule(name) for name in writes.columns if name not in keys}
+        return aggregate(derive(writes, **{BATCH: "0L"}), keys, **rules).select(writes.columns)
 
     def upsert(self, rows: DataFrame, batch: int, *, replacing: Parts = (), **notes: object) -> bool:
         """Apply ``rows``, at most one per key, as a batch. Returns false, and does nothing, if that is not new.

@@ -215,3 +215,10 @@ def test_a_large_change_is_merged_in_one_shuffle_without_a_broadcast(spark, tmp_
     table.upsert(numbered(spark, 50_000, 200_000), 1)
     assert re.findall(r"\w*Exchange", plan_of(table.read())) == ["Exchange"]
     assert tuple(table.read().selectExpr("count(*)", "count_if(value = 0)").first()) == (200_000, 50_000)
+
+
+def test_a_large_upsert_of_readings_shuffles_them_once(spark, awkward, tmp_path):
+    archive = table_path(awkward, "vital_records")
+    expected = stores.upsert_readings(spark, archive, f"{tmp_path}/small").read().toArrow()
+    assert shuffles_in(spark, stores.upsert_readings, archive, f"{tmp_path}/large") == 1
+    assert_same_rows(stores.point_table(spark, f"{tmp_path}/large").read(), expected)

@@ -8,8 +8,8 @@ from pulseward.functions.numbers import is_finite
 from pulseward.functions.sql import literal, one_of, struct
 from pulseward.operators import records
 from pulseward.operators.timeline import Timeline, latest
-from pulseward.relational import derive, newest_per_key, project, stack
-from pulseward.vocabulary import SCORE_COMPONENTS
+from pulseward.relational import aggregate, derive, newest_per_key, project, stack
+from pulseward.vocabulary import SCORE_COMPONENTS, VITAL_COLUMNS
 
 SERIES = ("patient_id", "parameter")
 POINT_KEY = (*SERIES, "ts")
@@ -58,9 +58,19 @@ def score_timeline(mews_points: DataFrame) -> Timeline:
 
 
 def reading_points(snapshots: DataFrame, later: str = "message_id") -> DataFrame:
-    """The readings of snapshots with units as points. At equal times the greatest ``later`` wins."""
-    readings = records.readings(snapshots, "event_ts AS ts", later)
-    return newest_per_key(readings, POINT_KEY, later).drop(later)
+    """The readings of snapshots with units as points. At equal times the greatest ``later`` wins.
+
+    That is settled among the snapshots, which are several times fewer than their readings.
+    """
+    newest = {
+        name: f"max_by({name}, {later}) FILTER (WHERE {column} IS NOT NULL)"
+        for column in VITAL_COLUMNS
+        for name in (column, f"{column}_unit")
+        if name in snapshots.columns
+    }
+    return records.readings(aggregate(snapshots, ["patient_id", "event_ts AS ts"], **newest), "ts").selectExpr(
+        *POINT_KEY, f"* EXCEPT ({', '.join(POINT_KEY)})"
+    )
 
 
 def score_points(scored: DataFrame, later: str = "message_id") -> DataFrame:

@@ -28,11 +28,13 @@ ALLOWED_VALUES = {
 }
 
 
-def read_entries(entries: DataFrame) -> DataFrame:
+def read_entries(entries: DataFrame, *, device_times: bool = True) -> DataFrame:
     """Add to topic entries their ``read_state`` and, where that is ``ok``, the record's columns.
 
     An entry is ``empty`` without text, and ``malformed`` unless it is one JSON object with a message
     id, objects and lists where the schema has them, and numbers as values. Neither stops the job.
+    Spark can't leave unused fields of a list uncomputed, so a job that goes by arrival time turns
+    ``device_times`` off, and the two times of each observation stay null.
     """
     # The processing details are read as text first, so that an ill-typed one doesn't spoil the record.
     details = """processing struct<receivedAt string, processingLatencyMs string, validationStatus string,
@@ -44,10 +46,10 @@ def read_entries(entries: DataFrame) -> DataFrame:
         read_state=f"CASE WHEN {fits} THEN 'ok' WHEN msg_value <> '' THEN 'malformed' ELSE 'empty' END",
         r="IF(read_state = 'ok', _record, NULL)",
     )
-    return project(judged, "* EXCEPT (_record, r)", **_record_columns())
+    return project(judged, "* EXCEPT (_record, r)", **_record_columns(device_times))
 
 
-def _record_columns() -> dict[str, str]:
+def _record_columns(device_times: bool) -> dict[str, str]:
     """The columns of a stored record, from the parsed document ``r``."""
     source = struct(
         device_id="r.source.deviceId",
@@ -62,8 +64,8 @@ def _record_columns() -> dict[str, str]:
         display_name="o.displayName",
         value="o.value",
         unit="o.unit",
-        effective_ts=parse_iso("o.effectiveTimestamp"),
-        device_ts=parse_iso("o.deviceTimestamp"),
+        effective_ts=parse_iso("o.effectiveTimestamp") if device_times else "timestamp(NULL)",
+        device_ts=parse_iso("o.deviceTimestamp") if device_times else "timestamp(NULL)",
         status="o.status",
         body_site="o.bodySite",
         method="o.method",

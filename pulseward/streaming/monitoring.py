@@ -14,6 +14,7 @@ from pulseward.plans.runs import Action
 from pulseward.relational import aggregate, derive, newest_per_key, project, stack
 from pulseward.sources.outputs import BATCH, Feed, Publication, RevisableFeed
 from pulseward.sources.scratch import reusable
+from pulseward.sources.tables import is_small
 from pulseward.streaming.ordered import OrderedStream
 from pulseward.streaming.seen import IDENTITY, SeenIds
 from pulseward.vocabulary import VITAL_COLUMNS
@@ -35,7 +36,7 @@ class _RecordTopicStream(OrderedStream):
         self.quarantine = Feed(spark, f"{output}/quarantine")
 
     def arrivals(self, rows: DataFrame) -> DataFrame:
-        read = records.read_entries(rows).where("read_state <> 'empty'")
+        read = records.read_entries(rows, device_times=False).where("read_state <> 'empty'")
         snapshots = records.snapshots(read, "trace_id", "entry_id", "read_state", *_RAW, units=True)
         return derive(snapshots, event_ts="published_at")
 
@@ -83,8 +84,12 @@ class MonitoringStream(_RecordTopicStream):
         if state is not None:
             pairs = ", ".join(f"'{alert_type}', {column}" for alert_type, column in _LAST_SENT.items())
             state = project(state, *self.keys, f"stack({len(_LAST_SENT)}, {pairs}) AS (alert_type, last_sent_micros)")
-        marked = silencing.mark(silencing.arrange(typed, order=self.order, state=state))
-        return derive(marked, sent="sent AND alert_type IS NOT NULL")
+        # Stable records have nothing to silence, so in a large batch they pass by its shuffle and fold.
+        stable = None if is_small(typed) else typed.where("alert_type IS NULL")
+        raised = typed if stable is None else typed.where("alert_type IS NOT NULL")
+        marked = stack(silencing.mark(silencing.arrange(raised, order=self.order, state=state)), stable)
+        sent_micros = "IF(alert_type IS NULL, NULL, sent_micros)"
+        return derive(marked, sent_micros=sent_micros, sent="sent AND alert_type IS NOT NULL")
 
     def states(self, worked: DataFrame, state: DataFrame | None) -> DataFrame:
         series = [f"{column}_state" for column in VITAL_COLUMNS]

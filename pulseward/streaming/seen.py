@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.plans.runs import Action
-from pulseward.relational import aggregate, derive, newest_per_key, project
+from pulseward.relational import derive, newest_per_key, project
 from pulseward.sources.scratch import reusable
 from pulseward.sources.stores import Store
 
@@ -60,8 +60,9 @@ class SeenIds:
         If ids are stored, ``displaces`` holds what was noted of the delivery that counted so far. The
         notes must include the columns of the position.
         """
-        firsts = aggregate(rows, [IDENTITY], first=f"min_by(struct({', '.join(rows.columns)}), {position})")
-        firsts, found = firsts.select("first.*"), self.find(rows, batch)
+        # Spark cuts each task's rows to one per id before the shuffle, without copying them into a buffer.
+        numbered = derive(rows, _delivery=f"row_number() OVER (PARTITION BY {IDENTITY} ORDER BY {position})")
+        firsts, found = numbered.where("_delivery = 1").drop("_delivery"), self.find(rows, batch)
         if found is None:
             return firsts
         counted = project(found, IDENTITY, _counted=position, displaces=f"struct({', '.join(found.columns)})")

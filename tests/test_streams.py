@@ -13,10 +13,11 @@ from pulseward.operators import points
 from pulseward.queries import REPORT_TIME
 from pulseward.queries.collector_sql import STANDARDIZE_MESSAGES
 from pulseward.queries.records import trace_latency_stream
-from pulseward.sources.tables import read_table, stream_parquet, stream_table, table_path
+from pulseward.sources.tables import SMALL_INPUT_SETTING, read_table, stream_parquet, stream_table, table_path
 from pulseward.streaming.collector import CollectorStream
 from pulseward.streaming.devices import SignalLoss
 from pulseward.streaming.journal import Journal
+from pulseward.streaming.monitoring import MonitoringStream
 from pulseward.streaming.tracing import run_traced
 from tests import awkward_tables
 from tests.replays import CASES, JOURNALED, Case, Replay, crashing
@@ -239,3 +240,12 @@ def test_every_trace_is_timed_through_both_jobs(spark, awkward):
         assert trace.queue_ms >= 0 and min(trace.publish_ms, trace.compute_ms, trace.output_ms) > 0
         assert trace.end_to_end_ms > trace.queue_ms + trace.compute_ms + trace.output_ms
         assert trace.within_budget == ("end_to_end" not in trace.stages_over_budget)
+
+
+def test_monitoring_parses_no_device_times_and_shuffles_no_single_readings(spark, awkward, tmp_path):
+    job = MonitoringStream(spark, f"{tmp_path}/monitor")
+    arrived = job.arrivals(read_table(spark, awkward, "record_topic"))
+    assert "RLIKE" not in plan_of(arrived)
+    with settings(spark, {SMALL_INPUT_SETTING: "0"}):
+        plan = plan_of(points.reading_points(job.store(arrived), "entry_id"))
+    assert plan.index("Generate") < plan.index("Exchange")

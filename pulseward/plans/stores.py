@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseward import schemas
 from pulseward.functions.row_keys import key_patient, key_time
 from pulseward.functions.sql import literal, lookup
-from pulseward.functions.times import HOUR, day_order, shift, utc_date
+from pulseward.functions.times import HOUR, MINUTE, day_order, shift, utc_date
 from pulseward.operators import points, records, scoring, silencing, wide
 from pulseward.plans.runs import concurrently, run_number
 from pulseward.relational import aggregate, derive, project, stack
@@ -117,8 +117,9 @@ class WideTable(ExpiringStore):
     """
 
     def __init__(self, spark: SparkSession, path: str, cells: Sequence[str], retention: Retention, buckets: int | None):
-        patient = key_patient("row_key")
-        super().__init__(spark, path, ["row_key"], retention, bucket_by=patient, buckets=buckets, merge=self._newest)
+        # Keys that differ only in their last six digits lie within a thousand seconds.
+        layout = {"bucket_by": key_patient("row_key"), "run_by": ["left(row_key, length(row_key) - 6)"]}
+        super().__init__(spark, path, ["row_key"], retention, **layout, buckets=buckets, merge=self._newest)
         self._cells = cells
 
     def upsert(self, rows: DataFrame, batch: int, **options: object) -> bool:
@@ -140,7 +141,8 @@ class WideTable(ExpiringStore):
 def point_table(spark: SparkSession, path: str, buckets: int | None = None) -> Store:
     """The table of measurements, split by day and bucketed by patient. Of a point's writes the newest counts."""
     newest = f"max_by({{}}, struct(from_record, _write_id, _message_id, {BATCH}))"
-    return Store(spark, path, points.POINT_KEY, utc_date("ts"), buckets=buckets, merge=newest.format)
+    runs = ["parameter", f"unix_micros(ts) div {10 * MINUTE}"]
+    return Store(spark, path, points.POINT_KEY, utc_date("ts"), run_by=runs, buckets=buckets, merge=newest.format)
 
 
 def wide_vitals_table(spark: SparkSession, path: str, buckets: int | None = None) -> WideTable:

@@ -62,6 +62,9 @@ class Store:
     good once they are ``merge_after`` many and together as large as the oldest of them, so a row is
     rewritten only when its layer doubles. The first write fixes the number of ``buckets``, by default
     one for every 16 cores.
+
+    ``run_by`` are expressions of the key that cut the keys of one ``bucket_by`` value into short runs of
+    neighbours. With them, a read merges large changes without first sampling the files.
     """
 
     def __init__(
@@ -72,6 +75,7 @@ class Store:
         partition: str = "'all'",
         *,
         bucket_by: str | None = None,
+        run_by: Sequence[str] = (),
         buckets: int | None = None,
         merge: Callable[[str], str] = last_write,
         merge_after: int = 8,
@@ -80,7 +84,7 @@ class Store:
         self.layout = [PART, BUCKET, _HASH, *keys]
         self._partition, self._bucket_by = f"coalesce(string({partition}), '{UNDATED}')", bucket_by or keys[0]
         self._buckets = buckets or min(math.ceil(spark.sparkContext.defaultParallelism / 16), 256)
-        self._merge_rule, self._merge_after = merge, merge_after
+        self._merge_rule, self._merge_after, self._run_by = merge, merge_after, run_by
         self._contents: dict[Version, dict] = {}
         self._written_here: set[str] = set()
 
@@ -110,7 +114,7 @@ class Store:
         lightly, heavily = _by_extent_of_change([layers for layers in buckets if len(layers) > 1])
         if heavily:
             writes = self._load(table, [layer for layers in heavily for layer in layers])
-            rows = stack(rows, self._merged(self._in_ranges(writes, self.layout)))
+            rows = stack(rows, self._merged_for_reading(writes))
         if lightly:
             older = self._load(table, [layers[0] for layers in lightly])
             changes = self._load(table, [layer for layers in lightly for layer in layers[1:]])
@@ -254,8 +258,15 @@ class Store:
         """Ranges keep a key's writes together, and still split a hot day or patient among tasks."""
         return rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*map(F.expr, order))
 
-    def _merged(self, writes: DataFrame) -> DataFrame:
-        keys = self.layout
+    def _merged_for_reading(self, writes: DataFrame) -> DataFrame:
+        """A reader needs no order. Like ranges, whole runs compress well in the shuffle and split a hot patient."""
+        if not self._run_by or is_small(writes):
+            return self._merged(self._in_ranges(writes, self.layout))
+        run = f"xxhash64({_HASH}, {', '.join(self._run_by)})"
+        return self._merged(derive(writes.repartition(F.expr(run)), _run=run), "_run")
+
+    def _merged(self, writes: DataFrame, *more_keys: str) -> DataFrame:
+        keys = [*self.layout, *more_keys]
         rules = {name: self._merge_rule(name) for name in writes.columns if name not in (*keys, BATCH, WITHDRAWN)}
         gone = f"IF(count({WITHDRAWN}) > 0, coalesce({last_write(WITHDRAWN)}, false), NULL)"
         return aggregate(writes, keys, **rules, **{WITHDRAWN: gone, BATCH: f"max({BATCH})"}).select(writes.columns)

@@ -7,7 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from pulseward import cli
+from pulseward import cli, schemas
+from pulseward.functions.row_keys import row_key
+from pulseward.functions.sql import literal
 from pulseward.plans import stores, wide_requests
 from pulseward.queries import REPORT_TIME
 from pulseward.queries.alerts_sql import MARKED_ALERTS
@@ -217,6 +219,45 @@ def test_a_large_change_is_merged_in_one_shuffle_without_a_broadcast(spark, tmp_
     assert tuple(table.read().selectExpr("count(*)", "count_if(value = 0)").first()) == (200_000, 50_000)
 
 
+def delivered_twice(spark, table, rows):
+    """A table whose second layer repeats the first with other values, and is too large to be broadcast."""
+    table.upsert(rows(0), 0)
+    table.upsert(rows(1), 1)
+    expected = table.read().toArrow()
+    apply_settings(spark, PLAIN_PLANS | {SMALL_INPUT_SETTING: "0"})
+    read = table.read()
+    assert re.findall(r"\w*Exchange", plan_of(read)) == ["Exchange"]
+    assert "rangepartitioning" not in plan_of(read) and rows_scanned(read) == 2 * expected.num_rows
+    assert_same_rows(read, expected)
+    sizes = column(table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert len(sizes) == 8 and max(sizes) < expected.num_rows / 4
+    return read
+
+
+def test_reloaded_points_of_a_hot_patient_are_read_once_and_by_all_tasks(spark, tmp_path):
+    def points(load):
+        return spark.range(-80_000, 80_000).selectExpr(
+            "CASE WHEN id % 1000 = 1 THEN NULL WHEN id < 0 THEN concat('P', id) ELSE 'P1' END AS patient_id",
+            "IF(id % 1000 = 2, NULL, 'spo2') AS parameter", "IF(id < 0, NULL, timestamp_seconds(id)) AS ts",
+            f"double(xxhash64(id, {load})) AS value", "false AS from_record",
+            f"xxhash64({load}, id) AS _write_id", "string(NULL) AS _message_id",
+        )
+
+    assert delivered_twice(spark, stores.point_table(spark, str(tmp_path)), points).count() == 160_000
+
+
+def test_reloaded_wide_rows_of_a_hot_patient_are_read_once_and_by_all_tasks(spark, tmp_path):
+    def rows(load):
+        # The malformed keys are made up for the test.
+        odd = "CASE id WHEN -1 THEN NULL WHEN -2 THEN '' WHEN -3 THEN 'P' ELSE concat(id, ' is malformed') END"
+        key = f"IF(id < 0, {odd}, {row_key(literal('P1'), 'timestamp_seconds(id)')})"
+        cells = (f"IF(id % 3 = {load}, NULL, string(xxhash64(id, '{cell}'))) AS {cell}" for cell in schemas.ALERT_CELLS)
+        return spark.range(-20_000, 40_000).selectExpr(f"{key} AS row_key", *cells)
+
+    merged = delivered_twice(spark, stores.wide_alerts_table(spark, str(tmp_path)), rows)
+    assert merged.where("a_alert_id IS NOT NULL").count() == 60_000
+
+
 def test_a_large_upsert_of_readings_shuffles_them_once(spark, awkward, tmp_path):
     archive = table_path(awkward, "vital_records")
     expected = stores.upsert_readings(spark, archive, f"{tmp_path}/small").read().toArrow()

Shuffle less when patient_page fills its pages

Symptom: patient_page shuffled about ten times the size of its input.
Evidence: At ten times sf0.1, the salted join computed the merged readings twice, and the last join read 119 MB because every page sent one row per entry. Each entry also carried its time twice.
Fix: The merged readings are stored once, a page asks for its entries in blocks of 16, and the time is restored from the entry's position at the end. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1689 -> 1555 s, shuffle 5.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 638 -> 705 MB; at 6 GB of input CPU 6890 -> 5863 s, shuffle 37.77 -> 25.27 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 11.91 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 537 -> 705 MB; with hot keys, at 1 GB of input CPU 1790 -> 1485 s, shuffle 5.40 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.88 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -7,13 +7,14 @@ a request costs only the entries on its page.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseward.functions.sql import literal, struct
 from pulseward.functions.times import Period
 from pulseward.operators.points import current_scores, measured
 from pulseward.operators.timeline import Timeline, running_sum
 from pulseward.relational import aggregate, derive, project, salted_join, stack
-from pulseward.sources.scratch import materialize
+from pulseward.sources.scratch import materialize, reusable
 from pulseward.vocabulary import PARAMETERS, TERM_COLUMNS, VITAL_COLUMNS, VITALS
 
 # The tables that :func:`answer` takes after the requests.
@@ -24,7 +25,11 @@ PAGE_SIZES = {"vitals": (1_000, 10_000), "mews": (1_000, 10_000), "alerts": (100
 # Requests that agree in these read the same list of entries. A choice names vitals or a severity.
 _LIST = ("patient_id", "section", "choice")
 _ALERT_COLUMNS = ("alert_id", "alert_type", "severity", "mews_score", "description")
-_ENTRY_COLUMNS = ("ts", *VITAL_COLUMNS, "total_score", "risk_level", *TERM_COLUMNS, *_ALERT_COLUMNS)
+_ENTRY_COLUMNS = (*VITAL_COLUMNS, "total_score", "risk_level", *TERM_COLUMNS, *_ALERT_COLUMNS)
+# An entry's position is its time in microseconds times this, so the time itself needn't be shuffled.
+_DIRECTION = "IF(section = 'vitals', 1, -1)"
+# A page asks for its entries in blocks of this many. Short blocks keep a much-requested list spread over tasks.
+_BLOCK = 16
 
 
 def answer(
@@ -48,12 +53,21 @@ def answer(
         skipped="min(number)",
         total_entries="IF(page_size IS NULL, NULL, max(number) - min(number))",
     )
-    shown = "int(coalesce(least(total_entries, page_size), 0))"
-    wanted = derive(pages, entry_no=f"explode(IF({shown} > 0, sequence(1, {shown}), array(0)))")
-    found = derive(wanted, number="skipped + nullif(entry_no, 0)").join(
-        numbered.where("is_entry = 1").select(*_LIST, "number", *_ENTRY_COLUMNS), [*_LIST, "number"], "left"
+    return project(
+        _filled(pages, numbered.where("is_entry = 1")),
+        "request_id", "section", "int(coalesce(number - skipped, 0)) AS entry_no", "patient_id", "total_entries",
+        f"timestamp_micros({_DIRECTION} * position) AS ts", *_ENTRY_COLUMNS,
     )
-    return found.select("request_id", "section", "entry_no", "patient_id", "total_entries", *_ENTRY_COLUMNS)
+
+
+def _filled(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each page with the entries that it shows, which follow its ``skipped`` ones. An empty page keeps one row."""
+    blocks = f"sequence(skipped div {_BLOCK}, (last_shown - 1) div {_BLOCK})"
+    wanted = derive(pages, last_shown="skipped + coalesce(least(total_entries, page_size), 0)")
+    wanted = derive(wanted, block=f"explode_outer(IF(last_shown > skipped, {blocks}, NULL))")
+    listed = project(entries, "number", "position", *_ENTRY_COLUMNS, **{f"_{name}": name for name in _LIST})
+    same_block = [*(f"{name} = _{name}" for name in _LIST), f"block = (number - 1) div {_BLOCK}"]
+    return wanted.join(listed, F.expr(" AND ".join([*same_block, "number > skipped", "number <= last_shown"])), "left")
 
 
 def _sections(requests: DataFrame, usual: Period) -> DataFrame:
@@ -91,8 +105,10 @@ def _entries(sections: DataFrame, vital_points: DataFrame, mews_points: DataFram
         "alerts": alerts.select("patient_id", "ts", *_ALERT_COLUMNS).dropDuplicates(["alert_id"]),
     }
     rows = stack(*(derive(entries, section=literal(section)) for section, entries in known.items()))
+    # The salted join reads its rows twice, and would repeat the shuffles above.
+    rows = reusable(derive(rows, position=f"{_DIRECTION} * unix_micros(ts)").drop("ts"), "known")
     asked = aggregate(sections, _LIST[:2], choices="collect_set(choice)", low="min(low)", high="max(high)")
-    placed = salted_join(derive(rows, position="IF(section = 'vitals', 1, -1) * unix_micros(ts)"), asked, _LIST[:2])
+    placed = salted_join(rows, asked, _LIST[:2])
     listed = derive(placed.where("position >= low AND position < high"), choice="explode(choices)")
     chosen = derive(
         listed, **{v.column: f"IF(find_in_set('{v.parameter}', choice) > 0, {v.column}, NULL)" for v in VITALS}
